@@ -1,0 +1,136 @@
+"""How well the service answers: success rates, weekly quality, reply sizes and response times.
+
+Bodies are the bulk of the responses. Each is reduced to a few figures where it is read, and only
+those are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from statlake.functions.measures import rounded_percent
+from statlake.operators.frames import add_up, local_frame
+from statlake.operators.gaps import ENDPOINT_TABLE
+from statlake.operators.joins import join_summary
+from statlake.session import materialize
+from statlake.sources import replies
+
+GOOD_PERCENT_TARGET = 99.5
+
+# A percentile's rank is off by at most one part in this many.
+PERCENTILE_ACCURACY = 10_000
+
+
+def success_rates(responses: DataFrame, leagues: Sequence[str], endpoints: Sequence[str]) -> DataFrame:
+    """Requests per league and endpoint: how many got data, were retried, or needed the retry."""
+    requests = (
+        replies.with_datasets(responses)
+        .withColumn("has_data", F.expr(replies.HAS_DATA))
+        .groupBy(*ENDPOINT_TABLE, "request_id")
+        .agg(
+            F.expr("max(attempt) AS last_try"),
+            F.expr("min(if(has_data, attempt, NULL)) AS first_success"),
+        )
+        .selectExpr(
+            *ENDPOINT_TABLE,
+            "1 AS attempted",
+            "int(first_success IS NOT NULL) AS processed",
+            "int(first_success IS NULL) AS failed",
+            "int(last_try > 1) AS retried",
+            "int(first_success > 1) AS rescued",
+        )
+    )
+    catalog = local_frame(
+        responses.sparkSession,
+        [(league, endpoint) for league in leagues for endpoint in endpoints],
+        "league_name string, endpoint_name string",
+    )
+    rate = F.coalesce(rounded_percent(F.col("processed"), F.col("attempted")), F.lit(0.0))
+    return add_up([catalog, requests], ENDPOINT_TABLE).withColumn("success_rate", rate)
+
+
+def weekly_quality(responses: DataFrame) -> DataFrame:
+    """Calls by outcome per week and endpoint, and per week in total under a null endpoint."""
+    calls = (
+        replies.with_datasets(responses)
+        .groupBy(
+            "response_id",
+            F.expr("date_sub(date(fetched_at), weekday(date(fetched_at))) AS week_start"),
+            "endpoint_name",
+            F.expr("error_message IS NOT NULL AS failed"),
+            F.expr(f"if(error_message IS NULL, {replies.DATA_ROWS}, NULL) AS row_count"),
+            F.expr("landed_at - fetched_at > INTERVAL 1 HOUR AS late"),
+        )
+        .agg(F.count("*").alias("deliveries"))
+    )
+    week, endpoint = F.col("week_start"), F.col("endpoint_name")
+    return (
+        calls.groupingSets([[week, endpoint], [week]], week, endpoint)
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(failed) AS errors"),
+            F.expr("count_if(NOT failed AND row_count IS NULL) AS unreadable"),
+            F.expr("count_if(row_count = 0) AS empty_replies"),
+            F.expr("count_if(row_count > 0) AS good"),
+            F.expr("coalesce(sum(row_count), 0) AS data_rows"),
+            F.expr("count_if(late) AS late_calls"),
+            F.expr("sum(deliveries - 1) AS repeated_rows"),
+        )
+        .withColumn("good_pct", F.expr("100 * good / calls"))
+        .withColumn("meets_target", F.col("good_pct") >= GOOD_PERCENT_TARGET)
+    )
+
+
+def median_per_key(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The exact lower median of a whole-number column, from a histogram of its distinct values."""
+    histogram = rows.groupBy(key, value).count()
+    up_to_here = F.sum("count").over(Window.partitionBy(key).orderBy(value))
+    total = F.sum("count").over(Window.partitionBy(key))
+    upper_half = histogram.withColumn("past_middle", up_to_here * 2 >= total).where("past_middle")
+    return upper_half.groupBy(key).agg(F.min(value).alias(name))
+
+
+def size_anomalies(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    """Readable replies with no rows, under half or over twice their endpoint's median."""
+    sizes = materialize(
+        replies.with_datasets(replies.of_endpoints(responses, endpoints))
+        .where("datasets IS NOT NULL")
+        .selectExpr("response_id", "endpoint_name", "league_name", f"{replies.DATA_ROWS} row_count")
+        .distinct()
+    )
+    medians = median_per_key(sizes.where("row_count > 0"), "endpoint_name", "row_count", "median_rows")
+    anomaly = """CASE WHEN row_count = 0 THEN 'empty'
+                      WHEN 2 * row_count < median_rows THEN 'small'
+                      WHEN row_count > 2 * median_rows THEN 'large' END"""
+    return (
+        join_summary(sizes, medians, ["endpoint_name"], "inner")
+        .selectExpr(*sizes.columns, "median_rows", f"{anomaly} AS anomaly")
+        .where("anomaly IS NOT NULL")
+    )
+
+
+def latency_percentiles(responses: DataFrame) -> DataFrame:
+    """Estimated response-time percentiles per endpoint, for failed and other calls apart."""
+    return (
+        responses.where("elapsed_ms IS NOT NULL")
+        .selectExpr("response_id", "endpoint_name", "isnotnull(error_message) failed", "elapsed_ms")
+        .distinct()
+        .groupBy("endpoint_name", "failed")
+        .agg(
+            F.count("*").alias("calls"),
+            F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("at"),
+            F.max("elapsed_ms").alias("max_ms"),
+        )
+        .selectExpr(
+            "endpoint_name",
+            "failed",
+            "calls",
+            "at[0] AS p50_ms",
+            "at[1] AS p95_ms",
+            "at[2] AS p99_ms",
+            "max_ms",
+        )
+    )

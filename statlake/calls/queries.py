@@ -1,0 +1,75 @@
+"""Queries on the calls in the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.calls import failures, health, usage, validation
+from statlake.catalog import names
+from statlake.sources.lake import Lake
+
+
+def validate_request_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request checked by the strict and the loose rules, naming bad parameters."""
+    return validation.validate_requests(Lake(spark, data_dir).read("api_responses"))
+
+
+def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed call as permanent or retryable, with its likely cause."""
+    return failures.classify(Lake(spark, data_dir).read("api_responses"))
+
+
+def upsert_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure log after merging in the requests whose last try failed."""
+    log = failures.log_failed_requests(Lake(spark, data_dir).branch())
+    return log.select(*failures.FAILURE_KEY, "id", "error_message", "failed_at")
+
+
+def purge_resolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the failure log of entries whose data is stored after all; report every entry."""
+    marked = failures.purge_resolved(Lake(spark, data_dir).branch())
+    return marked.select("id", *failures.FAILURE_KEY, "resolved")
+
+
+def endpoint_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The success rate per league and endpoint, and how many requests a retry rescued."""
+    lake = Lake(spark, data_dir)
+    return health.success_rates(
+        lake.read("api_responses"), names(lake.leagues), names(lake.endpoints)
+    )
+
+
+def weekly_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors, unreadable and empty replies, and late and doubled deliveries, week by week."""
+    return health.weekly_quality(Lake(spark, data_dir).read("api_responses"))
+
+
+def response_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies that are unusually small or large for their endpoint. Listings vary by nature."""
+    lake = Lake(spark, data_dir)
+    endpoints = names(endpoint for endpoint in lake.endpoints if endpoint.master is None)
+    return health.size_anomalies(lake.read("api_responses"), endpoints)
+
+
+def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response-time percentiles per endpoint and outcome, for tuning pauses and timeouts."""
+    return health.latency_percentiles(Lake(spark, data_dir).read("api_responses"))
+
+
+def rate_limit_usage(
+    spark: SparkSession, data_dir: str, *, calls_per_minute: int = defaults.CALLS_PER_MINUTE
+) -> DataFrame:
+    """Each worker's daily peak of calls in any sixty seconds, against the rate limit."""
+    return usage.daily_peaks(Lake(spark, data_dir).read("api_responses"), calls_per_minute)
+
+
+def redundant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of calls wasted on games that were already stored or answered."""
+    lake = Lake(spark, data_dir)
+    return usage.redundancy(lake.read("api_responses"), lake.read("game_stats"))
+
+
+def frequent_requests(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
+    """Requests that the collector makes over and over, such as those for a fallback id."""
+    return usage.repeated_requests(Lake(spark, data_dir).read("api_responses"), min_share)

@@ -1,0 +1,116 @@
+"""What the calls cost: the pace against the rate limit, and calls that need not have been made."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from statlake.functions.times import period_start
+from statlake.operators.frames import add_up
+from statlake.operators.gaps import ENDPOINT_TABLE, PRIMARY_DATASET
+from statlake.operators.joins import join_skewed
+from statlake.session import materialize
+from statlake.sources import replies
+
+REDUNDANT_PERCENT_TARGET = 10
+
+
+def call_loads(responses: DataFrame) -> DataFrame:
+    """Per worker and instant: its `calls`, and as `load` those of the last sixty seconds.
+
+    A call is entered twice: when it is made, and a minute later when it expires. The calls that
+    expire during a clock minute are exactly those in force at its start, so each minute of each
+    worker is a running sum of its own. No task sees more than two minutes of one worker.
+    """
+    entries = (
+        responses.where("worker_ip IS NOT NULL")
+        .select("response_id", "worker_ip", "fetched_at")
+        .distinct()
+        .selectExpr(
+            "worker_ip",
+            "stack(2, fetched_at, 1, 0, fetched_at + INTERVAL 1 MINUTE, 0, 1)"
+            " AS (instant, calls, expiring)",
+        )
+    )
+    minute = Window.partitionBy("worker_ip", "minute")
+    change = F.expr("sum(calls - expiring)").over(minute.orderBy("instant"))
+    return (
+        add_up([entries], ["worker_ip", "instant"])
+        .withColumn("minute", period_start(F.col("instant"), timedelta(minutes=1)))
+        .withColumn("load", F.sum("expiring").over(minute) + change)
+        .where("calls > 0")
+        .select("worker_ip", "instant", "calls", "load")
+    )
+
+
+def daily_peaks(responses: DataFrame, calls_per_minute: int) -> DataFrame:
+    """Per worker and day: calls, the peak load and when it was first reached, and calls over it."""
+    over_limit = F.when(F.col("load") > calls_per_minute, F.col("calls")).otherwise(0)
+    return (
+        call_loads(responses)
+        .groupBy("worker_ip", F.expr("date(instant) AS call_date"))
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.max("load").alias("peak_load"),
+            F.expr("min(struct(-load, instant)).instant AS peak_at"),
+            F.sum(over_limit).alias("calls_over_limit"),
+        )
+    )
+
+
+def redundancy(responses: DataFrame, game_stats: DataFrame) -> DataFrame:
+    """Per league and endpoint, the calls for games that were stored or answered already."""
+    game = [*ENDPOINT_TABLE, "game_id"]
+    game_calls = (
+        replies.with_parameters(responses)
+        .withColumn("game_id", replies.parameter("game_id"))
+        .where("game_id IS NOT NULL")
+    )
+    calls = materialize(
+        replies.with_datasets(game_calls)
+        .select(
+            *game,
+            F.struct(*replies.RESPONSE_ORDER).alias("place"),
+            F.expr(replies.HAS_DATA).alias("has_data"),
+        )
+        .distinct()
+    )
+    stored = game_stats.where(F.col("dataset") == PRIMARY_DATASET).select(*game).distinct()
+    known = (
+        calls.groupBy(*game)
+        .agg(F.expr("min(if(has_data, place, NULL)) AS first_answer"))
+        .join(stored.withColumn("stored", F.lit(True)), game, "left")
+    )
+    return (
+        join_skewed(calls, known, game)
+        .groupBy(*ENDPOINT_TABLE)
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count(stored) AS already_stored"),
+            F.expr("count_if(stored IS NULL AND place > first_answer) AS already_answered"),
+        )
+        .withColumn("redundant_pct", F.expr("100 * (already_stored + already_answered) / calls"))
+        .withColumn("meets_target", F.col("redundant_pct") < REDUNDANT_PERCENT_TARGET)
+    )
+
+
+def repeated_requests(responses: DataFrame, min_share: float) -> DataFrame:
+    """The requests that make up more than `min_share` of all first tries.
+
+    Repeated deliveries must be shuffled out anyway, after which exact counts are as cheap as a
+    sketch, so `approx_calls` has no error.
+    """
+    request = [*ENDPOINT_TABLE, "params"]
+    counts = materialize(
+        responses.where("attempt = 1 AND params IS NOT NULL")
+        .select("response_id", *request)
+        .distinct()
+        .groupBy(*request)
+        .agg(F.count("*").alias("approx_calls"))
+    )
+    total = counts.agg(F.sum("approx_calls")).scalar()
+    return counts.withColumn("total_calls", total).where(
+        F.col("approx_calls") > F.col("total_calls") * min_share
+    )

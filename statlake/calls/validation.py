@@ -1,0 +1,61 @@
+"""Checking a request's parameters, by the strict rules and by the older loose ones.
+
+Under both, a null value is bad and a player or team id must be a positive whole number. The
+strict rules look at exact names and want a game id as text of at least ten characters. The loose
+rules look at every name that contains an id's, and let a game id pass unquoted or as at least
+eight digits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.sources import replies
+
+_POSITIVE_ID = r"\A0*+[1-9][0-9]*\z"
+
+Rule = Callable[[Column, Column, Column], Column]
+
+
+def _breaks_strict_rules(name: Column, text: Column, is_quoted: Column) -> Column:
+    bad_game = (name == "game_id") & ~(is_quoted & (F.length(text) >= 10))
+    return bad_game | (name.isin("player_id", "team_id") & ~text.rlike(_POSITIVE_ID))
+
+
+def _breaks_loose_rules(name: Column, text: Column, is_quoted: Column) -> Column:
+    bad_game = name.contains("game_id") & is_quoted & ~text.rlike(r"\A[0-9]{8,}\z")
+    return bad_game | (name.rlike("player_id|team_id") & ~text.rlike(_POSITIVE_ID))
+
+
+def _offending_names(breaks_rules: Rule) -> Column:
+    def is_bad(name: Column, text: Column) -> Column:
+        is_quoted = F.schema_of_variant(F.try_element_at("typed", name)) == "STRING"
+        return text.isNull() | breaks_rules(name, text, is_quoted)
+
+    return F.sort_array(F.array_distinct(F.map_keys(F.map_filter("parameters", is_bad))))
+
+
+def validate_requests(responses: DataFrame) -> DataFrame:
+    """One row per endpoint and parameter text: its requests, both verdicts and the bad names.
+
+    Each distinct text is parsed once, after the counting.
+    """
+    texts = responses.groupBy("endpoint_name", "params").agg(
+        F.count_distinct("request_id").alias("requests")
+    )
+    return (
+        replies.with_parameters(texts)
+        .withColumn("typed", F.from_json("params", "map<string, variant>"))
+        .withColumn("strict_bad", _offending_names(_breaks_strict_rules))
+        .withColumn("loose_bad", _offending_names(_breaks_loose_rules))
+        .selectExpr(
+            *texts.columns,
+            "size(strict_bad) = 0 AS strict_valid",
+            "strict_bad",
+            "size(loose_bad) = 0 AND size(parameters) > 0 AS loose_valid",
+            "loose_bad",
+        )
+    )

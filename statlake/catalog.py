@@ -1,0 +1,165 @@
+"""The collection's configuration: its leagues, its endpoints and the profiles that select them.
+
+The catalog is written by hand and doesn't grow with the data. Holding it as plain objects lets
+jobs turn it into literal filters, which reach the Parquet scans of the large tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Row
+
+from statlake.functions.names import NULLABLE_ENDING
+from statlake.functions.seasons import TWO_YEAR, format_season, rollover_month
+from statlake.operators.frames import collect_bounded
+
+MAX_CATALOG_ROWS = 5_000
+
+# The master table that lists each kind of id.
+MASTER_TABLES = {
+    "game_id": "master_games",
+    "player_id": "master_players",
+    "team_id": "master_teams",
+}
+
+
+@dataclass(frozen=True)
+class League:
+    """A league and the calendar by which it names its seasons."""
+
+    name: str
+    league_id: str
+    season_format: str = TWO_YEAR
+    start_year: int = 0
+
+    def season_label(self, start_year: int) -> str:
+        """The label of the season that starts in `start_year`."""
+        return format_season(start_year, self.season_format)
+
+    def season_year(self, day: date) -> int:
+        """The start year of the season in progress on `day`."""
+        return day.year if day.month >= rollover_month(self.season_format) else day.year - 1
+
+
+@dataclass(frozen=True)
+class Endpoint:
+    """One endpoint of the statistics service and how it is to be called."""
+
+    name: str
+    position: int = 0
+    priority: str | None = None
+    latest_version: bool = False
+    required_params: tuple[str | None, ...] = ()
+    policy: str | None = None
+    master: str | None = None
+    shard_count: int = 1
+    combination_type: str | None = None
+    dependencies: tuple[str, ...] = ()
+    param_sources: tuple[tuple[str, str], ...] = ()
+    expected_datasets: tuple[tuple[str, tuple[str, ...] | None], ...] = ()
+
+    @classmethod
+    def from_row(cls, row: Row) -> Endpoint:
+        """Read a row of the `endpoints` table. Null lists are empty; null entries are skipped."""
+        return cls(
+            name=row.endpoint_name,
+            position=row.catalog_pos,
+            priority=row.priority,
+            latest_version=bool(row.latest_version),
+            required_params=tuple(row.required_params or ()),
+            policy=row.policy,
+            master=row.master,
+            shard_count=max(row.shard_count or 1, 1),
+            combination_type=row.combination_type,
+            dependencies=tuple(name for name in row.dependencies or () if name is not None),
+            param_sources=tuple(
+                tuple(entry)
+                for entry in row.param_sources or ()
+                if entry is not None and None not in tuple(entry)
+            ),
+            expected_datasets=tuple(
+                (entry.dataset_name, None if entry.headers is None else tuple(entry.headers))
+                for entry in row.expected_data or ()
+                if entry is not None and entry.dataset_name is not None
+            ),
+        )
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The required parameters, each once and without the ending `_nullable`."""
+        required = (name for name in self.required_params if name is not None)
+        return tuple(dict.fromkeys(name.removesuffix(NULLABLE_ENDING) for name in required))
+
+    @property
+    def is_per_game(self) -> bool:
+        """Whether it is called once per game."""
+        return "game_id" in self.required_params
+
+    @property
+    def is_prioritised(self) -> bool:
+        """Whether it has a priority at all; the text 'None' switches an endpoint off."""
+        return self.priority not in (None, "None")
+
+    @property
+    def is_core(self) -> bool:
+        """Whether it belongs to the high-priority set: priority high, in its latest version."""
+        return self.priority == "high" and self.latest_version
+
+    @property
+    def is_regular(self) -> bool:
+        """Whether a full run collects it into tables of its own, after the masters."""
+        return self.master is None and self.is_prioritised
+
+    @property
+    def feeds_master(self) -> bool:
+        """Whether its replies list games, players or teams."""
+        return self.master in MASTER_TABLES
+
+
+PROFILES: dict[str, Callable[[Endpoint], bool]] = {
+    "prioritised": lambda endpoint: endpoint.is_prioritised,
+    "high_priority": lambda endpoint: endpoint.is_core,
+    "full": lambda endpoint: endpoint.latest_version,
+}
+
+
+def read_leagues(leagues: DataFrame) -> tuple[League, ...]:
+    """The rows of the `leagues` table, by name."""
+    rows = collect_bounded(leagues, MAX_CATALOG_ROWS, "leagues")
+    return tuple(
+        League(row.league_name, row.league_id, row.season_format, row.start_year)
+        for row in sorted(rows, key=lambda row: row.league_name)
+    )
+
+
+def read_endpoints(endpoints: DataFrame) -> tuple[Endpoint, ...]:
+    """The rows of the `endpoints` table, in catalog order."""
+    entries = map(Endpoint.from_row, collect_bounded(endpoints, MAX_CATALOG_ROWS, "endpoints"))
+    return tuple(sorted(entries, key=lambda endpoint: (endpoint.position, endpoint.name)))
+
+
+def names(entries: Iterable[Endpoint | League]) -> list[str]:
+    """The names of leagues or endpoints."""
+    return [entry.name for entry in entries]
+
+
+def game_endpoints(endpoints: Iterable[Endpoint]) -> list[Endpoint]:
+    """The endpoints that are called once per game."""
+    return [endpoint for endpoint in endpoints if endpoint.is_per_game]
+
+
+def core_game_endpoints(endpoints: Iterable[Endpoint]) -> list[Endpoint]:
+    """The per-game endpoints that are expected to hold every game."""
+    return [endpoint for endpoint in game_endpoints(endpoints) if endpoint.is_core]
+
+
+def find_endpoints(endpoints: Iterable[Endpoint], wanted: Iterable[str]) -> list[Endpoint]:
+    """The named endpoints, in the order asked for. An unknown name is an error."""
+    by_name = {endpoint.name: endpoint for endpoint in endpoints}
+    wanted = list(dict.fromkeys(wanted))
+    if unknown := [name for name in wanted if name not in by_name]:
+        raise ValueError(f"Not in the endpoint catalog: {', '.join(unknown)}")
+    return [by_name[name] for name in wanted]

@@ -1,0 +1,32 @@
+"""Defaults that describe the collection: its clock, its seasons and its well-known endpoints.
+
+Every job takes these as arguments. No job reads the wall clock, so a run can be repeated.
+"""
+
+from datetime import datetime
+
+# The moment that reports treat as "now" unless the caller names another.
+AS_OF = datetime(2026, 3, 1)
+
+# Seasons, by start year: those played so far, and those asked for, which include the next one.
+CURRENT_SEASON = 2025
+PLAYED_SEASONS = range(1996, CURRENT_SEASON + 1)
+REQUESTED_SEASONS = range(1996, CURRENT_SEASON + 2)
+
+BOX_SCORE = "GameBoxBasicV3"
+ADVANCED_BOX_SCORE = "GameBoxAdvancedV3"
+WORKLOAD_BOX_SCORE = "GameBoxWorkloadV3"
+PLAY_BY_PLAY = "GamePlaysV3"
+SPLITS_DASHBOARD = "PlayerSplitsDashboard"
+CLUTCH_DASHBOARD = "PlayerClutchDashboard"
+PLAYER_CAREER = "PlayerCareer"
+SHOT_TRACKING = "PlayerShotMotion"
+
+# How the fleet paces its calls, and how long a worker lets one job run.
+PAUSE_SECONDS = 1.8
+CALLS_PER_MINUTE = 33
+JOB_LIMIT_HOURS = 24
+
+# Characters of an error message that are stored, and that a report shows.
+STORED_ERROR_LENGTH = 500
+SHOWN_ERROR_LENGTH = 60

@@ -1,0 +1,52 @@
+"""Fleet queries over the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.fleet import queue, runs
+from statlake.sources.lake import Lake
+
+
+def enqueue_jobs(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF) -> DataFrame:
+    """Queue the high-priority endpoints in their season shards, skipping jobs already active."""
+    lake = Lake(spark, data_dir).branch()
+    return queue.enqueue(lake, [endpoint for endpoint in lake.endpoints if endpoint.is_core], as_of)
+
+
+def reset_stale_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    timeout_hours: float = defaults.JOB_LIMIT_HOURS,
+) -> DataFrame:
+    """The queue after putting jobs that have run for too long back to pending."""
+    updated = queue.reset_stale(Lake(spark, data_dir).branch(), as_of, timeout_hours)
+    return updated.select(
+        "id", "endpoint_name", "status", "worker_ip", "started_at", "was_reset", "previous_worker"
+    )
+
+
+def apply_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue after marking running jobs completed or failed as their workers logged."""
+    updated = queue.apply_outcomes(Lake(spark, data_dir).branch())
+    return updated.select("id", "status", "completed_at", "error_message", "changed")
+
+
+def queue_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job's status, season range, duration and short error."""
+    return queue.status_report(Lake(spark, data_dir).read(queue.QUEUE))
+
+
+def fleet_monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's progress and state from its runner log, with a fleet total."""
+    return runs.worker_progress(Lake(spark, data_dir).read("worker_logs"))
+
+
+def endpoint_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per endpoint run in the runner logs, with outcome, exit code and duration."""
+    return runs.endpoint_runs(Lake(spark, data_dir).read("worker_logs"))

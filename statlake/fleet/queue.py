@@ -1,0 +1,186 @@
+"""Maintaining the job queue, which has one row per run of an endpoint."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.catalog import Endpoint
+from statlake.functions.measures import seconds_between
+from statlake.functions.seasons import format_season, season_shards
+from statlake.functions.times import moment
+from statlake.operators.frames import local_frame
+from statlake.operators.joins import join_summary
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import materialize
+from statlake.sources import logs
+from statlake.sources.lake import Lake
+from statlake.sources.schemas import conform
+
+QUEUE = "job_queue"
+
+
+def argument(option: str) -> Column:
+    """The value that follows an option such as `--since-season` in `extra_args`, or null."""
+    return F.nullif(F.regexp_extract("extra_args", rf"{option}\s+(\S+)", 1), F.lit(""))
+
+
+def job_arguments(shard_count: int, extra_args: str, years: range) -> Iterator[str]:
+    """The arguments of an endpoint's jobs: one per season shard, or a single one if unsharded."""
+    if shard_count <= 1:
+        yield extra_args
+        return
+    for run in season_shards(years, shard_count):
+        bounds = f"--since-season {format_season(run[0])} --until-season {format_season(run[-1])}"
+        yield f"{extra_args} {bounds}".strip()
+
+
+def enqueue(
+    lake: Lake,
+    endpoints: Sequence[Endpoint],
+    as_of: datetime,
+    *,
+    extra_args: str = "",
+    shard_count: int | None = None,
+    years: range = defaults.PLAYED_SEASONS,
+) -> DataFrame:
+    """Add a pending job per endpoint and shard, unless the same one is pending or running.
+
+    `shard_count` overrides the catalog's. Returns each candidate with its `active_jobs` and the
+    `action` taken.
+    """
+    job = ["endpoint_name", "extra_args"]
+    queue = lake.read(QUEUE)
+    wanted = [
+        (endpoint.name, arguments)
+        for endpoint in endpoints
+        for arguments in job_arguments(shard_count or endpoint.shard_count, extra_args, years)
+    ]
+    first_id = (queue.agg(F.max("id")).first()[0] or 0) + 1
+    candidates = local_frame(
+        lake.spark,
+        [(job_id, *candidate) for job_id, candidate in enumerate(wanted, start=first_id)],
+        "id bigint, endpoint_name string, extra_args string",
+    )
+    active = queue.where("status IN ('pending', 'running')").groupBy(*job).count()
+    decisions = materialize(
+        candidates.join(active, job, "left").selectExpr(
+            "id",
+            *job,
+            "coalesce(count, 0) AS active_jobs",
+            "if(count IS NULL, 'added', 'skipped') AS action",
+        )
+    )
+    added = decisions.where("action = 'added'").withColumns(
+        {"status": F.lit("pending"), "created_at": moment(as_of)}
+    )
+    with lake.commit() as change:
+        change.append(QUEUE, conform(added, QUEUE))
+    return decisions.drop("id")
+
+
+def without_stale_claims(queue: DataFrame, as_of: datetime, timeout_hours: float) -> DataFrame:
+    """The queue with overdue running jobs pending again; adds was_reset and previous_worker."""
+    deadline = moment(as_of - timedelta(hours=timeout_hours))
+    overdue = (F.col("status") == "running") & (F.col("started_at") < deadline)
+    return queue.withColumn("was_reset", overdue.eqNullSafe(True)).withColumns(
+        {
+            "previous_worker": F.expr("if(was_reset, worker_ip, NULL)"),
+            "status": F.expr("if(was_reset, 'pending', status)"),
+            "worker_ip": F.expr("if(was_reset, NULL, worker_ip)"),
+            "started_at": F.expr("if(was_reset, NULL, started_at)"),
+        }
+    )
+
+
+def reset_stale(lake: Lake, as_of: datetime, timeout_hours: float) -> DataFrame:
+    """Release the jobs of dead workers, and return the queue as in `without_stale_claims`."""
+    queue = lake.read(QUEUE, undeclared_columns=True)
+    updated = without_stale_claims(queue, as_of, timeout_hours)
+    with lake.commit() as change:
+        change.replace(QUEUE, updated.select(*queue.columns))
+    return updated
+
+
+def logged_outcomes(worker_logs: DataFrame) -> DataFrame:
+    """Per job and worker, the status, time and error of the last outcome that the worker logged."""
+    outcome = F.col("outcome")
+    error = (
+        F.when(outcome == "timed out", f"Timed out after {defaults.JOB_LIMIT_HOURS} hours")
+        .when(
+            outcome.rlike(r"\Afailed with exit code -?\d+\z"),
+            F.regexp_replace(outcome, "failed with exit", "Exit"),
+        )
+        .when(
+            outcome.startswith("error: "),
+            outcome.substr(len("error: ") + 1, defaults.STORED_ERROR_LENGTH),
+        )
+    )
+    lines = (
+        logs.job_events(worker_logs)
+        .select(
+            F.col("job_id").alias("id"),
+            "worker_ip",
+            "line_no",
+            F.when(outcome == logs.SUCCESS, "completed").otherwise("failed").alias("status"),
+            F.col("logged_at").alias("completed_at"),
+            error.alias("error_message"),
+        )
+        .where("status = 'completed' OR error_message IS NOT NULL")
+    )
+    return greatest_per_key(lines, ["id", "worker_ip"], ["line_no"]).drop("line_no")
+
+
+def with_outcomes(queue: DataFrame, worker_logs: DataFrame) -> DataFrame:
+    """The queue with running jobs ended as their own worker logged; adds `changed`."""
+    ending = ["status", "completed_at", "error_message"]
+    outcomes = logged_outcomes(worker_logs).select("id", "worker_ip", F.struct(*ending).alias("logged"))
+    return (
+        queue.join(outcomes, ["id", "worker_ip"], "left")
+        .withColumn("changed", F.expr("status = 'running' AND logged IS NOT NULL"))
+        .withColumns({name: F.expr(f"if(changed, logged.{name}, {name})") for name in ending})
+        .select(*queue.columns, "changed")
+    )
+
+
+def apply_outcomes(lake: Lake) -> DataFrame:
+    """Write the logged outcomes to the queue, and return it as in `with_outcomes`."""
+    queue = lake.read(QUEUE, undeclared_columns=True)
+    updated = materialize(with_outcomes(queue, lake.read("worker_logs")))
+    with lake.commit() as change:
+        change.replace(QUEUE, updated.drop("changed"))
+    return updated
+
+
+def status_report(queue: DataFrame) -> DataFrame:
+    """Each job as shown to an operator, with the number of jobs that share its status."""
+    per_status = queue.groupBy("status").agg(F.count("*").alias("jobs_in_status"))
+    hours = seconds_between(F.col("started_at"), F.col("completed_at")) / 3600
+    return (
+        join_summary(queue, per_status, ["status"])
+        .withColumns(
+            {
+                "since": argument("--since-season"),
+                "until": argument("--until-season"),
+                "duration_hours": F.round(hours, 1).cast("double"),
+            }
+        )
+        .selectExpr(
+            "id",
+            "endpoint_name",
+            "status",
+            "worker_ip",
+            "jobs_in_status",
+            "decode(status, 'pending', ' ', 'running', '>', 'completed', '+', 'failed', 'X', '?')"
+            " AS icon",
+            "coalesce(since, nvl2(until, '...', NULL)) AS since_season",
+            "coalesce(until, nvl2(since, '...', NULL)) AS until_season",
+            "duration_hours",
+            "if(completed_at IS NULL, substr(string(started_at), 6, 11), NULL) AS running_since",
+            f"nullif(left(error_message, {defaults.SHOWN_ERROR_LENGTH}), '') AS error_text",
+        )
+    )

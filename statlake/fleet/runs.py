@@ -1,0 +1,77 @@
+"""What the runner logs say about each worker and each of its endpoint runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.measures import seconds_between
+from statlake.operators.frames import union_all
+from statlake.operators.ordering import SLICE, with_least_following
+from statlake.sources import logs
+
+LINES_PER_SLICE = 4096
+
+
+def worker_progress(worker_logs: DataFrame) -> DataFrame:
+    """Each worker's counts, current endpoint and state, and a fleet total under a null worker.
+
+    Lines are only searched for fragments, so that cut-off and foreign lines still count.
+    """
+    is_runner = F.col("log_name") == logs.RUNNER_LOG
+    lines = (
+        worker_logs.select(
+            "worker_ip",
+            F.when(is_runner, F.col("line_no")).alias("line_no"),
+            F.when(is_runner, F.col("log_line")).alias("line"),
+        )
+        .selectExpr(
+            "worker_ip",
+            "line_no",
+            r"substr(regexp_substr(line, r'Starting \S*'), length('Starting ') + 1) AS starting",
+            "contains(line, 'Completed ') AS completed",
+            "contains(line, 'FAILED ') AS failed",
+            r"regexp_substr(line, r'(?<=\d/)\d+') AS out_of",
+        )
+        .distinct()
+    )
+    workers = lines.groupBy("worker_ip").agg(
+        F.expr("count(starting) AS started"),
+        F.expr("count_if(completed) AS completed"),
+        F.expr("count_if(failed) AS failed"),
+        F.expr("try_cast(min_by(out_of, nvl2(out_of, line_no, NULL)) AS bigint) AS assigned"),
+        F.expr("max_by(starting, nvl2(starting, line_no, NULL)) AS current_endpoint"),
+    )
+    numbers = ("started", "completed", "failed", "assigned")
+    total = workers.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in numbers))
+    state = """CASE WHEN started = 0 THEN 'IDLE'
+                    WHEN started > completed + failed THEN 'RUNNING'
+                    ELSE 'DONE' END"""
+    return union_all([workers.withColumn("state", F.expr(state)), total])
+
+
+def endpoint_runs(worker_logs: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
+    """One row per 'Starting' line. The worker's next line ends it if it names the same endpoint."""
+    events = logs.runner_events(worker_logs).distinct()
+    sliced = events.withColumn(SLICE, F.expr(f"line_no div {lines_per_slice:d}"))
+    line = F.struct("line_no", "verb", "endpoint_name", "logged_at", "exit_code")
+    ends_run = "next.verb != 'Starting' AND next.endpoint_name = endpoint_name"
+    return (
+        with_least_following(sliced, ["worker_ip"], ["line_no"], line, "next")
+        .where("verb = 'Starting'")
+        .withColumn("ending", F.expr(f"if({ends_run}, next, NULL)"))
+        .selectExpr(
+            "worker_ip",
+            "line_no",
+            "endpoint_name",
+            "logged_at AS started_at",
+            "ending.logged_at AS ended_at",
+            "decode(ending.verb, 'Completed', 'completed', 'FAILED', 'failed', 'unfinished')"
+            " AS outcome",
+            "if(ending.verb = 'Completed', 0, ending.exit_code) AS exit_code",
+        )
+        .withColumn(
+            "duration_seconds",
+            seconds_between(F.col("started_at"), F.col("ended_at")).cast("bigint"),
+        )
+    )

@@ -1,0 +1,86 @@
+"""Reading the cells of a reply: conversion from text, and the JSON kind that a cell was sent as.
+
+Spark hands over every JSON scalar as text, so `12` and `"12"` look alike once parsed. Where the
+difference matters, `mark_text` first puts an apostrophe before any string that could pass for a
+number or a boolean, as a spreadsheet does. `cell_kind` and `cell_text` read such marked cells.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Kinds are bit flags, so that those of a whole column combine with `bit_or`.
+WHOLE, FRACTION, BOOLEAN, TEXT, OVERSIZED = 1, 2, 4, 8, 16
+
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
+
+# What a text must look like to be read as each type. Spark's own casts accept more, such as
+# padding, `1.5d` or `yes`.
+_ACCEPTED = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": r"\A[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]+)?\z",
+    "boolean": r"(?i)\A(true|false)\z",
+    "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
+
+def convert(text: Column, data_type: str) -> Column:
+    """Read text as `data_type`, or as null if it isn't one. A date may be followed by a time."""
+    if data_type == "string":
+        return text
+    value = text.substr(1, 10) if data_type == "date" else text
+    return F.when(text.rlike(_ACCEPTED[data_type]), value.try_cast(data_type))
+
+
+def mark_text(json: Column) -> Column:
+    """Mark the strings of a JSON text that begin like a number, a boolean, an escape or a mark.
+
+    None of these characters can follow a closing quote, so an unescaped quote before one of them
+    always opens a string.
+    """
+    return F.regexp_replace(json, r""""(?<!\\")(?=[-0-9tf\\'])""", "\"'")
+
+
+def cell_text(cell: Column) -> Column:
+    """The text of a marked cell."""
+    return F.when(cell.startswith("'"), F.substr(cell, F.lit(2))).otherwise(cell)
+
+
+def cell_kind(cell: Column) -> Column:
+    """The kind of a marked cell, 0 for null. OVERSIZED is a whole number beyond 64 bits."""
+    first = F.ascii(cell)
+    number = (
+        F.when(cell.contains("."), FRACTION)
+        .when(cell.try_cast("bigint").isNotNull(), WHOLE)
+        .otherwise(OVERSIZED)
+    )
+    return (
+        F.when(cell.isNull(), 0)
+        .when(first.between(ord("0"), ord("9")) | (first == ord("-")), number)
+        .when(cell.isin("true", "false"), BOOLEAN)
+        .otherwise(TEXT)
+    )
+
+
+def column_kinds(rows: Column, position: Column) -> Column:
+    """The kinds of all marked cells at `position` in a dataset's rows, combined."""
+    cells = F.transform(rows, lambda row: F.get(row, position))
+    return F.aggregate(cells, F.lit(0), lambda kinds, cell: kinds.bitwiseOR(cell_kind(cell)))
+
+
+def type_for_kinds(kinds: Column) -> Column:
+    """The narrowest type that suits all the given kinds; null if there are none."""
+
+    def only(allowed: int) -> Column:
+        return kinds.bitwiseOR(allowed) == allowed
+
+    return (
+        F.when(kinds == 0, None)
+        .when(only(WHOLE | OVERSIZED), "bigint")
+        .when(only(WHOLE | OVERSIZED | FRACTION), "double")
+        .when(only(BOOLEAN), "boolean")
+        .otherwise("string")
+    )

@@ -1,0 +1,49 @@
+"""What an error message says about a failed call. Fragments match anywhere, in any case."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Fragments of messages after which a retry cannot succeed: those that both of the collector's
+# lists share, then those that only the narrow or only the broad list has.
+PERMANENT_FRAGMENTS = (
+    "invalid game id",
+    "invalid player id",
+    "invalid team id",
+    "bad request",
+    "400",
+    "401",
+    "403",
+    "unauthorized",
+    "forbidden",
+    "parameter",
+    "missing required",
+    "list index out of range",
+    "expecting value",
+)
+NARROW_FRAGMENTS = ("'nonetype' object has no attribute",)
+BROAD_FRAGMENTS = ("nonetype", "keys", "missing 1 required positional argument")
+
+# Fragments that put the blame on the request, and on the content of the reply.
+PARAMETER_FRAGMENTS = ("invalid", "parameter", "required")
+DATA_FRAGMENTS = ("nonetype", "keys")
+
+
+def _mentions(message: Column, fragments: Iterable[str]) -> Column:
+    return F.lower(message).rlike("|".join(rf"\Q{fragment}\E" for fragment in fragments))
+
+
+def is_permanent(message: Column, *, broad: bool = False) -> Column:
+    """Whether retrying is pointless. The broad list also gives up on any reply that lacks data."""
+    extra = BROAD_FRAGMENTS if broad else NARROW_FRAGMENTS
+    return _mentions(message, PERMANENT_FRAGMENTS + extra)
+
+
+def error_cause(message: Column) -> Column:
+    """The likely cause: 'parameter', 'data' or, for anything else, 'system'."""
+    return (
+        F.when(_mentions(message, PARAMETER_FRAGMENTS), "parameter")
+        .when(_mentions(message, DATA_FRAGMENTS), "data")
+        .otherwise("system")
+    )

@@ -1,0 +1,33 @@
+"""Percentages, verdicts and time spans, computed exactly."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rounded_percent(part: Column, whole: Column) -> Column:
+    """`part` in percent of `whole`, rounded half up to one decimal; null if `whole` is 0.
+
+    Whole-number arithmetic keeps exact halves from being lost to binary fractions.
+    """
+    tenths = F.call_function("div", part * 2000 + whole, whole * 2)
+    return F.when(whole > 0, tenths / 10)
+
+
+def coverage_verdict(universe: Column, present: Column, missing: Column) -> Column:
+    """'EMPTY', 'complete' or 'gaps (P%)', P being the share present, rounded down."""
+    percent = F.call_function("div", present * 100, universe)
+    return (
+        F.when(universe == 0, "EMPTY")
+        .when(missing == 0, "complete")
+        .otherwise(F.format_string("gaps (%d%%)", percent))
+    )
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds between two zone-less times, as a decimal, whatever the session's time zone."""
+    return (end - start).cast("decimal(20,6)")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """The unrounded hours between two zone-less times."""
+    return seconds_between(start, end).cast("double") / 3600

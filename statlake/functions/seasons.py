@@ -1,0 +1,65 @@
+"""Season labels, their start years, season types and season shards.
+
+A label is `YYYY-YY` in leagues that play across New Year and `YYYY` in the others. Labels of the
+two formats don't sort together, so ranges always apply to the start year.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+TWO_YEAR = "two_year"
+SINGLE_YEAR = "single_year"
+
+# Every season type that an endpoint may be asked for. Endpoints differ in how they spell preseason.
+SEASON_TYPES = ("Regular Season", "Playoffs", "Pre Season", "Preseason", "All Star", "IST")
+
+_LABEL = r"([0-9]{4})(-[0-9]{2})?"
+
+
+def rollover_month(season_format: str) -> int:
+    """The month in which a new season begins: October, or May for single-year leagues."""
+    return 10 if season_format == TWO_YEAR else 5
+
+
+def format_season(year: int, season_format: str = TWO_YEAR) -> str:
+    """The label for a start year: 1999 is `1999-00`, or `1999` in a single-year league."""
+    return f"{year:04d}-{(year + 1) % 100:02d}" if season_format == TWO_YEAR else f"{year:04d}"
+
+
+def parse_season(label: str) -> int:
+    """The start year of a label given as an argument."""
+    match = re.fullmatch(_LABEL, label)
+    if not match:
+        raise ValueError(f"{label!r} is not a season label such as 2024-25 or 2024")
+    return int(match[1])
+
+
+def season_shards(years: range, shard_count: int) -> list[range]:
+    """Cut `years` into at most `shard_count` equal runs, of which only the last may be shorter."""
+    length = max(math.ceil(len(years) / max(shard_count, 1)), 1)
+    return [years[start : start + length] for start in range(0, len(years), length)]
+
+
+def start_year(season: Column) -> Column:
+    """The start year of a season label; null for any other text, such as a season id."""
+    return F.when(season.rlike(rf"\A{_LABEL}\z"), season.substr(1, 4).try_cast("int"))
+
+
+def season_label(year: Column, season_format: Column) -> Column:
+    """The column form of `format_season`."""
+    first = F.when(year < 1000, F.lpad(year, 4, "0")).otherwise(year.cast("string"))
+    two_year = F.concat(first, F.lit("-"), F.lpad((year % 100 + 1) % 100, 2, "0"))
+    return F.when(season_format == TWO_YEAR, two_year).when(season_format.isNotNull(), first)
+
+
+def season_of(day: Column, season_format: Column) -> Column:
+    """The label of the season that `day` falls in."""
+    first_month = F.when(season_format == TWO_YEAR, rollover_month(TWO_YEAR)).otherwise(
+        rollover_month(SINGLE_YEAR)
+    )
+    return season_label(F.year(day) - (F.month(day) < first_month).cast("int"), season_format)

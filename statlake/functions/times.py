@@ -1,0 +1,19 @@
+"""Zone-less times. Spark's `date_trunc`, `window` and Python literals go through the session's
+time zone, which shifts times around a daylight-saving change; these expressions never do."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def moment(value: datetime) -> Column:
+    """A zone-less time as a literal."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def period_start(time: Column, length: timedelta) -> Column:
+    """The start of the period that holds `time`, for a `length` that divides a day."""
+    origin = moment(datetime.min)
+    step = F.lit(length)
+    return origin + step * F.call_function("div", time - origin, step)

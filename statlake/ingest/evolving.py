@@ -1,0 +1,61 @@
+"""Appending a per-game endpoint's replies of all leagues to one table, as its layout changes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.cells import convert
+from statlake.functions.names import first_of_each, plain_name, plain_text
+from statlake.ingest import loader
+from statlake.ingest.collection import LOADED_COLUMNS
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+
+# Ids and labels have a fixed type, and so do counts: widened to a fraction, 7 would read as 7.0.
+FIXED_TYPES = {
+    "gameid": "string",
+    "teamid": "bigint",
+    "playerid": "bigint",
+    "jersey": "string",
+    "pace": "bigint",
+}
+
+
+def append_replies(lake: Lake, table: str, responses: DataFrame) -> None:
+    """Append the first dataset of each readable response that `table` doesn't hold yet.
+
+    Columns get their plain names, and the request supplies the game id where a reply has none. A
+    load is stored with the columns and types that it has; reading the table reconciles them.
+    """
+    loaded = lake.read(loader.LEDGER).where(F.col("table_name") == table).select("response_id")
+    new = responses.select(*LOADED_COLUMNS).distinct().join(loaded, "response_id", "left_anti")
+    first = replies.only_first(replies.with_datasets(replies.with_parameters(new), marked=True))
+    named = replies.filled_datasets(first, marked=True).withColumn(
+        "columns", F.explode(F.array(F.transform("headers", plain_name)))
+    )
+    requested_game = F.when(~F.array_contains("columns", "gameid"), "gameid")
+    datasets = loader.with_leading_cells(
+        named.withColumn("columns", F.array_prepend(first_of_each(F.col("columns")), requested_game)),
+        F.array(F.concat(F.lit("'"), replies.parameter("game_id"))),
+    )
+    with lake.commit() as change:
+        loader.append_datasets(change, datasets.withColumn("table_name", F.lit(table)), FIXED_TYPES)
+
+
+def read_as(lake: Lake, table: str, wanted: Mapping[str, str]) -> DataFrame:
+    """A loaded table in fixed columns and types, whichever of them its loads have had so far."""
+    stored = lake.read(table) if lake.has(table) else lake.spark.range(0).select()
+    stored_types = {plain_text(name): (name, data_type) for name, data_type in stored.dtypes}
+
+    def column(name: str, data_type: str) -> Column:
+        source, stored_type = stored_types.get(plain_text(name), (None, None))
+        if source is None:
+            return F.lit(None).cast(data_type)
+        if stored_type == data_type:
+            return F.col(source)
+        return convert(F.col(source).cast("string"), data_type)
+
+    return stored.select(*(column(*entry).alias(entry[0]) for entry in wanted.items()))

@@ -1,0 +1,63 @@
+"""Taking stock of a landing folder before anything in it is loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.names import dataset_suffix
+from statlake.ingest.loader import quarantine_unreadable
+from statlake.session import run_concurrently
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.sources.landing import read_landing_files
+
+INVENTORY = "landed_datasets"
+BROKEN_LINES = "quarantined_lines"
+
+_SHAPES = """transform(datasets, dataset -> struct(
+    size(dataset.headers) AS column_count,
+    bigint(size(dataset.rows)) AS row_count,
+    bigint(size(filter(dataset.rows, r -> size(r) != size(dataset.headers)))) AS ragged_rows))"""
+
+
+def dataset_inventory(parsed: DataFrame) -> DataFrame:
+    """One row per dataset with its shape, or per reply if it is unreadable or has no datasets.
+
+    A response that was delivered twice is listed once, with the first of its source files.
+    """
+    status = """CASE WHEN datasets IS NULL THEN 'unreadable'
+                     WHEN shape IS NULL THEN 'no_datasets'
+                     WHEN shape.row_count = 0 THEN 'empty'
+                     ELSE 'ok' END"""
+    shapes = (
+        parsed.where("body IS NOT NULL")
+        .selectExpr("*", f"posexplode_outer({_SHAPES}) AS (dataset_pos, shape)")
+        .select(
+            "response_id",
+            "dataset_pos",
+            "endpoint_name",
+            F.expr(status).alias("status"),
+            dataset_suffix("dataset_pos").alias("suffix"),
+            "shape.*",
+            "source_file",
+        )
+    )
+    return shapes.groupBy(*shapes.columns[:-1]).agg(F.min("source_file").alias("source_file"))
+
+
+def inspect_landing(lake: Lake, folder: str) -> DataFrame:
+    """Write and return a folder's inventory; quarantine unreadable replies and broken lines."""
+    landed = read_landing_files(lake.spark, folder)
+    parsed = replies.with_datasets(landed.where("broken_line IS NULL"))
+    broken = landed.where("broken_line IS NOT NULL")
+    with lake.commit() as change:
+        inventory, *_ = run_concurrently(
+            lake.spark,
+            [
+                lambda: change.replace(INVENTORY, dataset_inventory(parsed)),
+                lambda: quarantine_unreadable(lake, change, parsed),
+                lambda: change.replace(BROKEN_LINES, broken),
+            ],
+        )
+    return inventory

@@ -1,0 +1,151 @@
+"""Appending datasets of any layout to typed tables, many tables at a time.
+
+The datasets are parsed once and staged, clustered by table. One aggregate then infers every
+table's schema, and tables that turn out alike are written by a single job, which skips the other
+tables' staged rows by their Parquet statistics.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint
+from statlake.functions import cells
+from statlake.functions.names import COLLECTION_TIME, canonical_names
+from statlake.ingest.request_keys import with_absent_keys
+from statlake.operators.evolution import UNKNOWN
+from statlake.operators.frames import collect_bounded
+from statlake.operators.ordering import least_per_key
+from statlake.session import run_concurrently, scratch_folder
+from statlake.sources.lake import Change, Lake
+from statlake.sources.schemas import conform
+
+LEDGER = "loaded_datasets"
+QUARANTINE = "quarantined_responses"
+MAX_COLUMNS = 500_000
+
+# Codes that stay text even if a reply sends them unquoted, since their leading zeros matter.
+TEXT_KEYS = {"game_id": "string", "league_id": "string", "season": "string"}
+
+Schema = tuple[tuple[str, str], ...]
+
+
+def with_leading_cells(datasets: DataFrame, values: Column) -> DataFrame:
+    """Put a list of marked values in front of every row."""
+    return (
+        datasets.withColumn("_lead", F.explode(F.array(values)))
+        .withColumn("rows", F.expr("transform(rows, cells -> concat(_lead, cells))"))
+        .drop("_lead")
+    )
+
+
+def canonical_layout(datasets: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """Put the absent request keys in front of marked datasets, and name their `columns`."""
+    values = F.expr(
+        r"""zip_with(added_keys, added_values, (key, value) ->
+            if(key IN ('player_id', 'team_id') AND value RLIKE r'\A(0|-?[1-9][0-9]*)\z',
+               value, concat('\'', value)))"""
+    )
+    named = with_absent_keys(datasets, endpoints).withColumn(
+        "columns", canonical_names(F.concat("added_keys", "headers"))
+    )
+    return with_leading_cells(named, values)
+
+
+def _stage(datasets: DataFrame) -> DataFrame:
+    kinds = F.transform("columns", lambda _, position: cells.column_kinds(F.col("rows"), position))
+    described = datasets.withColumns(
+        {
+            "columns": F.expr("transform(columns, name -> if(name = '', '_0', name))"),
+            "kinds": kinds,
+            "row_count": F.size("rows"),
+        }
+    )
+    staged = conform(described, LEDGER, "columns", "kinds", "rows")
+    spark = datasets.sparkSession
+    folder = scratch_folder(spark, "datasets")
+    staged.hint("rebalance", "table_name").sortWithinPartitions("table_name").write.parquet(folder)
+    return spark.read.schema(staged.schema).parquet(folder)
+
+
+def _infer_schemas(staged: DataFrame, declared: Mapping[str, str]) -> dict[str, Schema]:
+    """Each table's columns, in the order of its replies, typed so that no value is lost."""
+    kinds = F.col("kinds")
+    data_type = F.when(kinds.bitwiseAND(cells.OVERSIZED) > 0, "string").otherwise(
+        F.coalesce(cells.type_for_kinds(kinds), F.lit(UNKNOWN))
+    )
+    columns = (
+        staged.selectExpr("table_name", "kinds", "posexplode_outer(columns) AS (position, name)")
+        .groupBy("table_name", "name")
+        .agg(F.expr("min(position) AS position"), F.expr("bit_or(kinds[position]) AS kinds"))
+        .select("table_name", "position", "name", data_type)
+    )
+    found = collect_bounded(columns, MAX_COLUMNS, "columns in one load")
+    schemas = {row.table_name: [] for row in found}
+    for table, _, name, inferred in sorted(r for r in found if r.name not in (None, COLLECTION_TIME)):
+        schemas[table].append((name, declared.get(name, inferred)))
+    return {table: tuple(schema) for table, schema in schemas.items()}
+
+
+def _typed_rows(staged: DataFrame, schema: Schema, declared: Mapping[str, str]) -> DataFrame:
+    """Column names hold only letters, digits and underscores here, so they are safe in SQL."""
+
+    def value(index: int, name: str, data_type: str) -> Column:
+        cell = f"try_element_at(cells, int(at_{index}))"
+        if name in declared or data_type in ("string", "timestamp_ntz"):
+            return cells.convert(cells.cell_text(F.expr(cell)), data_type)
+        return F.expr("NULL" if data_type == UNKNOWN else f"CAST({cell} AS {data_type})")
+
+    wanted = [*(name for name, _ in schema), COLLECTION_TIME]
+    positions = [f"nullif(array_position(columns, '{n}'), 0) AS at_{i}" for i, n in enumerate(wanted)]
+    own_time = value(len(schema), COLLECTION_TIME, "timestamp_ntz")
+    return (
+        staged.selectExpr("*", *positions)
+        .selectExpr("*", "posexplode(rows) AS (source_row, cells)")
+        .select(
+            *(value(index, *column).alias(column[0]) for index, column in enumerate(schema)),
+            F.coalesce(own_time, "fetched_at").alias(COLLECTION_TIME),
+            "league_name",
+            F.expr("response_id AS source_response"),
+            "source_row",
+            "table_name",
+        )
+    )
+
+
+def append_datasets(
+    change: Change, datasets: DataFrame, declared: Mapping[str, str] = TEXT_KEYS
+) -> None:
+    """Append each dataset's rows to its `table_name`, and enter it in the ledger.
+
+    `datasets` has the ledger's columns, marked `rows`, and the name of each position in `columns`,
+    where null drops it. Types are inferred unless `declared`. Every row also gets its collection
+    time, its league, and the response and position that it came from.
+    """
+    staged = _stage(datasets)
+    alike = defaultdict(list)
+    for table, schema in _infer_schemas(staged, declared).items():
+        alike[schema].append(table)
+
+    def write(schema: Schema, tables: list[str]) -> None:
+        rows = _typed_rows(staged.where(F.col("table_name").isin(tables)), schema, declared)
+        change.append_split(rows, "table_name", tables)
+
+    writes = [partial(write, *group) for group in alike.items()]
+    if writes:
+        writes.append(partial(change.append, LEDGER, conform(staged, LEDGER)))
+    run_concurrently(datasets.sparkSession, writes)
+
+
+def quarantine_unreadable(lake: Lake, change: Change, replies: DataFrame) -> DataFrame:
+    """Set aside, once each, the parsed replies whose body cannot be read; return the new ones."""
+    unreadable = conform(replies.where("body IS NOT NULL AND datasets IS NULL"), QUARANTINE)
+    new = least_per_key(unreadable, ["response_id"], ["source_file"]).join(
+        lake.read(QUARANTINE).select("response_id"), "response_id", "left_anti"
+    )
+    return change.append(QUARANTINE, new)

@@ -1,0 +1,98 @@
+"""Naming the datasets of a dashboard reply, which arrive unlabelled and in any order.
+
+Four passes each offer every dataset a list of candidate names: by its width, by the splits in its
+GROUP_VALUE column, by its number of rows, and from whatever is left. A dataset takes the first
+offer that no other has taken. All of it happens within the reply's own row.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint
+from statlake.operators.frames import literal, look_up, text_array
+from statlake.sources import replies
+
+# The splits that give a dataset away, in the order in which they are tried.
+CONTENT_HINTS = {
+    "Overall": ["Overall"],
+    "ByHalf": ["1st Half", "2nd Half"],
+    "ByPeriod": ["1st Quarter", "2nd Quarter", "3rd Quarter", "4th Quarter"],
+    "ByScoreMargin": ["Behind", "Ahead", "Tied"],
+    "ByActualMargin": ["Lost", "Won"],
+}
+
+# The datasets that always have the same number of rows.
+NAMES_BY_ROWS = {1: "Overall", 2: "ByHalf", 4: "ByPeriod"}
+
+_TAKE_OFFERS = """
+    aggregate(
+        filter(offers, offer -> size(offer.names) > 0),
+        CAST(array() AS array<struct<dataset_pos: int, dataset_name: string, matched_by: string>>),
+        (named, offer) -> if(
+            array_contains(named.dataset_pos, offer.dataset_pos),
+            named,
+            concat(named, transform(
+                slice(array_except(offer.names, named.dataset_name), 1, 1),
+                name -> struct(
+                    offer.dataset_pos AS dataset_pos,
+                    name AS dataset_name,
+                    offer.matched_by AS matched_by)))))"""
+
+
+def _by_number(number: Column, names: dict[int, str]) -> Column:
+    offers = {str(count): [name.lower()] for count, name in names.items()}
+    return look_up(number.cast("string"), offers, "array<string>")
+
+
+def _by_content(dataset: Column) -> Column:
+    """No hint holds a line break, so searching the joined cells finds exactly the same hints."""
+    position = F.array_position(dataset["headers"], "GROUP_VALUE").cast("int")
+    splits = F.array_join(F.transform(dataset["rows"], lambda row: F.get(row, position - 1)), "\n")
+    hints = literal(
+        [{"name": name.lower(), "texts": texts} for name, texts in CONTENT_HINTS.items()],
+        "array<struct<name: string, texts: array<string>>>",
+    )
+
+    def hinted(text: Column) -> Column:
+        return F.filter(hints, lambda hint: F.exists(hint["texts"], lambda h: text.contains(h)))["name"]
+
+    return F.flatten(F.transform(F.array(splits), hinted))
+
+
+def _offers(endpoint: Endpoint) -> Column:
+    widths = [(len(headers), name) for name, headers in endpoint.expected_datasets if headers is not None]
+    frequency = Counter(width for width, _ in widths)
+    unique_widths = {width: name for width, name in widths if frequency[width] == 1}
+    documented = text_array(name.lower() for name, _ in endpoint.expected_datasets)
+    passes = {
+        "width": lambda dataset, _: _by_number(F.size(dataset["headers"]), unique_widths),
+        "content": lambda dataset, _: _by_content(dataset),
+        "rows": lambda dataset, _: _by_number(F.size(dataset["rows"]), NAMES_BY_ROWS),
+        "leftover": lambda _, at: F.array_append(documented, F.concat(F.lit("dataframe_"), at)),
+    }
+
+    def one_pass(name: str) -> Column:
+        return F.transform(
+            "datasets",
+            lambda dataset, at: F.struct(
+                at.alias("dataset_pos"),
+                passes[name](dataset, at).alias("names"),
+                F.lit(name).alias("matched_by"),
+            ),
+        )
+
+    return F.concat(*map(one_pass, passes))
+
+
+def name_datasets(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Per readable response and dataset: its lower-case name and the pass that chose it."""
+    parsed = replies.with_datasets(replies.of_endpoints(responses, [endpoint.name]))
+    return (
+        parsed.select("response_id", _offers(endpoint).alias("offers"))
+        .selectExpr("response_id", f"inline({_TAKE_OFFERS})")
+        .distinct()
+    )

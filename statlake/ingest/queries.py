@@ -1,0 +1,144 @@
+"""Ingest queries over the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.catalog import Endpoint
+from statlake.functions.times import moment
+from statlake.ingest import collection, evolving, layouts, matching, request_keys, stacked
+from statlake.operators.gaps import GAME, PLAYER_SEASON, PRIMARY_DATASET
+from statlake.sources.lake import Lake
+from statlake.sources.replies import of_endpoints
+
+# The day on which the service changed the layout of several replies.
+LAYOUT_CHANGE = datetime(2026, 2, 14)
+
+ADVANCED_BOX_COLUMNS = {
+    "source_response": "bigint",
+    "source_row": "int",
+    "league_name": "string",
+    "game_id": "string",
+    "team_id": "bigint",
+    "player_id": "bigint",
+    "jersey": "string",
+    "rating": "double",
+    "pace": "bigint",
+    "starter": "boolean",
+    "usg": "double",
+    "data_collected_date": "timestamp_ntz",
+}
+
+
+def full_collection_run(
+    spark: SparkSession, data_dir: str, *, selection: collection.Selection | None = None
+) -> DataFrame:
+    """Load the masters and then every prioritised endpoint, and report each table's size."""
+    return collection.run_collection(Lake(spark, data_dir).branch(), selection)
+
+
+def collect_game_endpoint(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = defaults.BOX_SCORE,
+    seasons: range = defaults.PLAYED_SEASONS,
+) -> DataFrame:
+    """Load the replies for the games that a per-game endpoint lacks; return the new player rows."""
+    appended = stacked.collect_games(Lake(spark, data_dir).branch(), endpoint, seasons)
+    return appended.where(F.col("dataset") == PRIMARY_DATASET).select(
+        *GAME,
+        "row_pos",
+        "team_id",
+        "player_id",
+        "time_played",
+        "points",
+        "rebounds",
+        "assists",
+        "turnovers",
+        "data_collected_date",
+    )
+
+
+def collect_player_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = defaults.SPLITS_DASHBOARD,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Load a dashboard for each listed player-season that lacks one, and report every outcome."""
+    return stacked.collect_dashboards(Lake(spark, data_dir).branch(), endpoint, as_of)
+
+
+def apply_refresh_policy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = defaults.CLUTCH_DASHBOARD,
+    current_season: int = defaults.CURRENT_SEASON,
+) -> DataFrame:
+    """A table of running totals after replacing the current season and filling in the others."""
+    table = stacked.refresh_cumulative(Lake(spark, data_dir).branch(), endpoint, current_season)
+    return table.select(
+        *PLAYER_SEASON,
+        "group_value",
+        "games_played",
+        "minutes_played",
+        "points",
+        "data_collected_date",
+    )
+
+
+def append_evolving_schema(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = LAYOUT_CHANGE
+) -> DataFrame:
+    """All advanced box scores in one table, loaded up to `cutoff` and then from it on."""
+    lake = Lake(spark, data_dir).branch()
+    responses = of_endpoints(lake.read("api_responses"), [defaults.ADVANCED_BOX_SCORE])
+    table = defaults.ADVANCED_BOX_SCORE.lower()
+    is_early = F.col("fetched_at") < moment(cutoff)
+    for load in (responses.where(is_early), responses.where(~is_early)):
+        evolving.append_replies(lake, table, load)
+    return evolving.read_as(lake, table, ADVANCED_BOX_COLUMNS).withColumnsRenamed(
+        {"source_response": "response_id", "source_row": "row_pos"}
+    )
+
+
+def canonical_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header of every landed layout with the column name that it is stored under."""
+    return layouts.canonical_name_map(Lake(spark, data_dir).read("api_responses"))
+
+
+def compact_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which headers fold into each column name of the older loaders, and where they clash."""
+    return layouts.compact_name_map(Lake(spark, data_dir).read("api_responses"))
+
+
+def infer_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint table's column types, inferred from all of its landed rows and saved."""
+    return layouts.save_schemas(Lake(spark, data_dir).branch())
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that replies add, omit or retype compared with each table's first dataset."""
+    return layouts.schema_drift(Lake(spark, data_dir).read("api_responses"))
+
+
+def add_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request keys and the time that must be added to make each landed dataset traceable."""
+    lake = Lake(spark, data_dir)
+    return request_keys.added_keys_report(lake.read("api_responses"), lake.endpoints)
+
+
+def match_dataset_names(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.SPLITS_DASHBOARD
+) -> DataFrame:
+    """A name for each unlabelled dataset of a dashboard's replies, by width, content or rows."""
+    lake = Lake(spark, data_dir)
+    entry = next((known for known in lake.endpoints if known.name == endpoint), Endpoint(endpoint))
+    return matching.name_datasets(lake.read("api_responses"), entry)

@@ -1,0 +1,57 @@
+"""Replies often leave out the game, player or season they were asked for. These are put back."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint, names
+from statlake.functions.names import COLLECTION_TIME, plain_name, plain_text
+from statlake.operators.frames import look_up
+from statlake.sources import replies
+
+
+def _spellings(key: str) -> list[str]:
+    """The plain headers under which a reply may hold a request key."""
+    stems = [plain_text(key), "seasonid"] if key == "season" else [plain_text(key)]
+    return [stem + ending for stem in stems for ending in ("", "nullable")]
+
+
+def with_absent_keys(datasets: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """Add `added_keys`, the endpoint's keys that no header gives, and their `added_values`.
+
+    Each key goes in front of those before it, so the last required parameter comes first.
+    """
+    required = {
+        endpoint.name: [{"name": key, "spellings": _spellings(key)} for key in endpoint.keys[::-1]]
+        for endpoint in endpoints
+    }
+    key_type = "array<struct<name: string, spellings: array<string>>>"
+    absent = "filter(_keys, key -> NOT arrays_overlap(key.spellings, _names)).name"
+    return (
+        datasets.withColumn("_keys", look_up(F.col("endpoint_name"), required, key_type))
+        .withColumn("_names", F.explode(F.array(F.transform("headers", plain_name))))
+        .withColumn("added_keys", F.expr(f"coalesce({absent}, array())"))
+        .withColumn("added_values", F.transform("added_keys", replies.parameter))
+        .drop("_keys", "_names")
+    )
+
+
+def added_keys_report(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """What a load puts into each non-empty dataset: absent keys, and the time if it has none."""
+    calls = replies.with_parameters(replies.of_endpoints(responses, names(endpoints)))
+    has_time = f"exists(headers, header -> lower(header) = '{COLLECTION_TIME}')"
+    return (
+        with_absent_keys(replies.filled_datasets(replies.with_datasets(calls)), endpoints)
+        .selectExpr(
+            "response_id",
+            "dataset_pos",
+            "endpoint_name",
+            "added_keys",
+            "added_values",
+            f"if({has_time}, NULL, fetched_at) AS added_time",
+        )
+        .distinct()
+    )

@@ -1,0 +1,75 @@
+"""Building the master tables from nothing, out of every listing that has landed."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.times import moment
+from statlake.masters import listings
+from statlake.masters.listings import MASTERS, ROW_ORDER, Master
+from statlake.operators.frames import add_up, local_frame, union_all
+from statlake.operators.gaps import in_leagues
+from statlake.operators.merge import has_null, last_write_wins
+from statlake.session import materialize, run_concurrently
+from statlake.sources.lake import Lake
+
+log = logging.getLogger(__name__)
+
+_SUMMARY = (
+    "stage string, league_name string, batch_rows bigint, null_key_rows bigint, table_rows bigint"
+)
+
+
+@dataclass(frozen=True)
+class Backfill:
+    """A summary per stage and league, with null counts for the stages in `errors`."""
+
+    summary: DataFrame
+    errors: dict[str, Exception]
+
+
+def build_master(lake: Lake, master: Master, as_of: datetime) -> DataFrame:
+    """Replace one master with the last listed row of each key; return its counts per league."""
+    arrived = listings.listing_responses(lake.read("api_responses"), [master.listing])
+    batch = materialize(listings.listed_rows(arrived, master))
+    winners = last_write_wins(batch, master.keys, ROW_ORDER)
+    table = listings.as_new_rows(winners, master, moment(as_of))
+    own_entries = {"table_name": master.table}
+    entries = listings.ledger_entries(arrived, master)
+    with lake.commit() as change:
+        written, _ = run_concurrently(
+            lake.spark,
+            [
+                lambda: change.replace(master.table, table),
+                lambda: change.replace_where(listings.LEDGER, own_entries, entries),
+            ],
+        )
+    read = batch.select(
+        "league_name",
+        F.lit(1).alias("batch_rows"),
+        has_null(master.keys).cast("int").alias("null_key_rows"),
+    )
+    leagues = local_frame(lake.spark, [(lg.name,) for lg in lake.leagues], "league_name string")
+    counts = [leagues, read, written.selectExpr("league_name", "1 AS table_rows")]
+    return in_leagues(add_up(counts, ["league_name"]), lake.leagues)
+
+
+def backfill_masters(lake: Lake, as_of: datetime, stages: Iterable[str] = MASTERS) -> Backfill:
+    """Run the stages in turn. Each commits by itself, and one that fails doesn't stop the rest."""
+    summaries, errors = [], {}
+    for master in [MASTERS[stage] for stage in stages]:
+        try:
+            counts = build_master(lake, master, as_of)
+        except Exception as error:
+            log.exception("The %s stage failed; %s is unchanged", master.stage, master.table)
+            errors[master.stage] = error
+        else:
+            summaries.append(counts.withColumn("stage", F.lit(master.stage)))
+    unknown = [(stage, lg.name, None, None, None) for stage in errors for lg in lake.leagues]
+    return Backfill(union_all([local_frame(lake.spark, unknown, _SUMMARY), *summaries]), errors)

@@ -1,0 +1,88 @@
+"""The player directory: a fixed-schema table with one checked row per league and player."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import run_concurrently
+from statlake.sources.lake import Lake
+from statlake.sources.schemas import conform
+
+DIRECTORY = "player_directory"
+REJECTS = "player_directory_rejects"
+MAX_NAME_LENGTH = 200
+
+# Each directory column and the master column it is made of, in the order that breaks ties.
+_CONVERTED = {
+    "playername": "trim(player_name)",
+    "birthdate": "birth_date",
+    "college": "college",
+    "country": "country",
+    "height": "height",
+    "weight": "weight",
+    "court_position": "court_position",
+    "draftyear": r"if(draft_year RLIKE r'\A[0-9]{4}\z', try_cast(draft_year AS int), NULL)",
+}
+
+
+def reject_reason() -> Column:
+    """Why a master row cannot enter the directory; null if it can."""
+    length = F.expr("coalesce(length(trim(player_name)), 0)")
+    return (
+        F.when(F.isnull("player_id"), "no player id")
+        .when(length == 0, "no name")
+        .when(length > MAX_NAME_LENGTH, f"name over {MAX_NAME_LENGTH} characters")
+    )
+
+
+def directory_rows(master_players: DataFrame, current_season: int) -> DataFrame:
+    """Each player as last listed. They are active unless their career ended in an earlier season.
+
+    The first word of the name is the first name and the rest, if any, the last name.
+    """
+    converted = master_players.where(reject_reason().isNull()).selectExpr(
+        "league_name AS league",
+        "player_id AS playerid",
+        "season",
+        "last_updated",
+        *(f"{source} AS {name}" for name, source in _CONVERTED.items()),
+        "to_year",
+    )
+    latest = greatest_per_key(
+        converted, ["league", "playerid"], ["season", "last_updated", *_CONVERTED, "to_year"]
+    )
+    words = F.split("playername", " +", 2)
+    derived = {
+        "firstname": F.get(words, 0),
+        "lastname": F.get(words, 1),
+        "isactive": F.isnull("to_year") | (F.col("to_year") >= current_season),
+    }
+    return conform(latest.withColumns(derived), DIRECTORY)
+
+
+def check_directory(directory: DataFrame) -> None:
+    """Fail if a key repeats or a name is empty."""
+    offender = (
+        directory.groupBy("league", "playerid")
+        .agg(F.expr("count(*) AS rows"), F.expr("count_if(length(playername) > 0) AS named"))
+        .where("rows > 1 OR named < rows OR playerid IS NULL")
+        .first()
+    )
+    if offender:
+        raise ValueError(f"The player directory would be invalid at {offender}")
+
+
+def rebuild_directory(lake: Lake, current_season: int) -> DataFrame:
+    """Replace the directory and its rejects, once the written rows pass the checks; return it."""
+    master = lake.read("master_players")
+    rows = directory_rows(master, current_season)
+    rejects = master.withColumn("reason", reject_reason()).where("reason IS NOT NULL")
+    with lake.commit() as change:
+        written, _ = run_concurrently(
+            lake.spark,
+            [lambda: change.replace(DIRECTORY, rows), lambda: change.replace(REJECTS, rejects)],
+        )
+        check_directory(written)
+    return written

@@ -1,0 +1,146 @@
+"""What each master table consists of, and how a listing reply becomes its rows."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import MASTER_TABLES
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.sources.replies import Field
+from statlake.sources.schemas import conform
+
+DATA_SOURCE = "stats_api"
+LEDGER = "applied_listings"
+
+# One listed row is later than another by these columns.
+ROW_ORDER = [*replies.RESPONSE_ORDER, "row_pos"]
+
+
+@dataclass(frozen=True)
+class Master:
+    """A master table and the listing endpoint that feeds it.
+
+    `fields` are read from the listing's rows, the id first, and `parameters` from its request.
+    `mark` is the column whose greatest value shows how far the table has got.
+    """
+
+    stage: str
+    listing: str
+    keys: tuple[str, ...]
+    fields: tuple[Field, ...]
+    parameters: tuple[str, ...] = ()
+    mark: str = "last_updated"
+
+    @property
+    def id_column(self) -> str:
+        """The name under which the id is stored, whatever the listing calls it."""
+        return self.fields[0].name
+
+    @property
+    def table(self) -> str:
+        """The table's name in the lake."""
+        return MASTER_TABLES[self.id_column]
+
+    def on_write(self, time: Column) -> dict[str, Column]:
+        """The tracking columns that every update and insert sets."""
+        touched = ["updated_at", "last_updated"] if self.mark == "last_updated" else ["updated_at"]
+        return dict.fromkeys(touched, time)
+
+    def on_insert(self, time: Column) -> dict[str, Column]:
+        """The tracking columns that only an insert sets."""
+        return {"data_source": F.lit(DATA_SOURCE), "created_at": time}
+
+
+TEAMS = Master(
+    stage="teams",
+    listing="TeamListing",
+    keys=("league_name", "team_id"),
+    fields=(
+        Field("team_id", "bigint", ("teamid", "id")),
+        Field("full_name"),
+        Field("abbreviation"),
+        Field("city"),
+        Field("year_founded", "int"),
+    ),
+)
+PLAYERS = Master(
+    stage="players",
+    listing="PlayerListing",
+    keys=("league_name", "player_id", "season"),
+    fields=(
+        Field("player_id", "bigint", ("personid", "playerid", "id")),
+        Field("player_name"),
+        Field("team_id", "bigint"),
+        Field("weight"),
+        Field("from_year", "int"),
+        Field("to_year", "int"),
+    ),
+    parameters=("season",),
+)
+GAMES = Master(
+    stage="games",
+    listing="GameListing",
+    keys=("league_name", "game_id"),
+    fields=(
+        Field("game_id", "string", ("gameid",)),
+        Field("season_id"),
+        Field("game_date", "date"),
+        Field("home_team_id", "bigint"),
+        Field("away_team_id", "bigint"),
+        Field("home_points", "bigint"),
+        Field("away_points", "bigint"),
+    ),
+    parameters=("season", "season_type"),
+    mark="game_date",
+)
+
+# In the order in which they are built: players refer to teams, and games to both.
+MASTERS = {master.stage: master for master in (TEAMS, PLAYERS, GAMES)}
+
+LISTING_COLUMNS = [
+    *replies.RESPONSE_ORDER,
+    "endpoint_name",
+    "league_name",
+    "collection_run_id",
+    "params",
+    "body",
+]
+
+
+def listing_responses(responses: DataFrame, endpoints: list[str]) -> DataFrame:
+    """The responses of some listing endpoints that have a body, each once."""
+    listings = replies.of_endpoints(responses, endpoints).where("body IS NOT NULL")
+    return listings.select(*LISTING_COLUMNS).distinct()
+
+
+def unapplied(lake: Lake, listings: DataFrame) -> DataFrame:
+    """The listings that no earlier run has written to a master."""
+    return listings.join(lake.read(LEDGER), "response_id", "left_anti")
+
+
+def ledger_entries(listings: DataFrame, master: Master) -> DataFrame:
+    """The ledger rows that record `listings` as applied."""
+    return listings.select(F.lit(master.table).alias("table_name"), "response_id")
+
+
+def master_rows(datasets: DataFrame, master: Master) -> DataFrame:
+    """The typed rows of listing datasets, with the request's keys and their place in ROW_ORDER."""
+    requested = {name: replies.parameter(name) for name in master.parameters}
+    keyed = replies.with_parameters(datasets).withColumns(requested) if requested else datasets
+    rows = replies.dataset_rows(keyed, master.fields)
+    return rows.drop("endpoint_name", "dataset_pos", "params", "parameters")
+
+
+def listed_rows(listings: DataFrame, master: Master) -> DataFrame:
+    """`master_rows` for the first dataset of each readable listing."""
+    first = replies.only_first(replies.with_datasets(listings))
+    return master_rows(replies.each_dataset(first), master)
+
+
+def as_new_rows(rows: DataFrame, master: Master, time: Column) -> DataFrame:
+    """Listed rows in the master's declared columns, as if inserted at `time`."""
+    return conform(rows.withColumns(master.on_write(time) | master.on_insert(time)), master.table)

@@ -1,0 +1,105 @@
+"""Master-table queries over the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.masters import backfill, directory, refresh, routing
+from statlake.masters.listings import GAMES, MASTERS, PLAYERS, TEAMS
+from statlake.sources.lake import Lake
+
+
+def collect_master_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the master endpoints' replies to the masters, and report the ids they listed."""
+    return routing.append_master_replies(Lake(spark, data_dir).branch())
+
+
+def refresh_master_games(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, lookback_days: int = 0
+) -> DataFrame:
+    """The games master after merging the listed games that are newer than the stored ones."""
+    table = refresh.refresh_master(Lake(spark, data_dir).branch(), GAMES, as_of, lookback_days)
+    return table.select(
+        "game_id",
+        "league_name",
+        "season",
+        "season_type",
+        "game_date",
+        "home_team_id",
+        "away_team_id",
+        "home_points",
+        "away_points",
+        "data_source",
+        "created_at",
+        "updated_at",
+    )
+
+
+def refresh_master_players(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """The players master after merging the season listings by league, player and season."""
+    table = refresh.refresh_master(Lake(spark, data_dir).branch(), PLAYERS, as_of)
+    return table.select(
+        "player_id",
+        "league_name",
+        "season",
+        "player_name",
+        "team_id",
+        "weight",
+        "from_year",
+        "to_year",
+        "college",
+        "data_source",
+        "last_updated",
+        "created_at",
+        "updated_at",
+    )
+
+
+def refresh_master_teams(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """The teams master after merging the team listings. Teams no longer listed are kept."""
+    table = refresh.refresh_master(Lake(spark, data_dir).branch(), TEAMS, as_of)
+    return table.select(
+        "team_id",
+        "league_name",
+        "full_name",
+        "abbreviation",
+        "city",
+        "year_founded",
+        "data_source",
+        "last_updated",
+        "created_at",
+        "updated_at",
+    )
+
+
+def master_backfill(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Build all three masters from nothing, and summarise each stage per league."""
+    return backfill.backfill_masters(Lake(spark, data_dir).branch(), as_of).summary
+
+
+def rebuild_player_directory(
+    spark: SparkSession, data_dir: str, *, current_season: int = defaults.CURRENT_SEASON
+) -> DataFrame:
+    """The fixed-schema player table, recreated with one checked row per league and player."""
+    return directory.rebuild_directory(Lake(spark, data_dir).branch(), current_season)
+
+
+def master_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master's size, distinct ids, last update and high-water mark, per league."""
+    lake = Lake(spark, data_dir)
+    return refresh.summarise({master: lake.read(master.table) for master in MASTERS.values()})
+
+
+def late_games_lookback(spark: SparkSession, data_dir: str, *, lookback_days: int = 3) -> DataFrame:
+    """Listed games that a refresh by date would never take, and which a lookback recovers."""
+    lake = Lake(spark, data_dir)
+    return refresh.late_games(lake.read("api_responses"), lake.read("master_games"), lookback_days)

@@ -1,0 +1,102 @@
+"""Incremental refresh of a master table, and the games that such a refresh passes over."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.times import moment
+from statlake.masters import listings
+from statlake.masters.listings import GAMES, ROW_ORDER, Master
+from statlake.operators.frames import union_all
+from statlake.operators.gaps import GAME
+from statlake.operators.joins import join_summary
+from statlake.operators.merge import last_write_wins, new_rows, upsert
+from statlake.session import materialize, run_concurrently
+from statlake.sources.lake import Lake
+
+
+def _with_mark(rows: DataFrame, master_games: DataFrame) -> DataFrame:
+    """Add `mark`, the date of the league's newest stored game."""
+    marks = master_games.groupBy("league_name").agg(F.max("game_date").alias("mark"))
+    return join_summary(rows, marks, ["league_name"])
+
+
+def _is_picked_up(lookback_days: int) -> Column:
+    return F.isnull("mark") | (F.col("game_date") > F.date_sub("mark", lookback_days))
+
+
+def refresh_master(lake: Lake, master: Master, as_of: datetime, lookback_days: int = 0) -> DataFrame:
+    """Merge the listings that have arrived since the last run into a master; return the table.
+
+    Games are only taken if they are dated after the league's newest stored game, less
+    `lookback_days`. The ledger of applied listings is committed with the table, so a run that
+    stops or is repeated applies no listing twice.
+    """
+    stored = lake.read(master.table, undeclared_columns=True)
+    arrived = listings.listing_responses(lake.read("api_responses"), [master.listing])
+    fresh = listings.unapplied(lake, arrived)
+    rows = listings.listed_rows(fresh, master)
+    if master is GAMES:
+        rows = _with_mark(rows, stored).where(_is_picked_up(lookback_days)).drop("mark")
+
+    time = moment(as_of)
+    batch = materialize(last_write_wins(rows, master.keys, ROW_ORDER).drop(*ROW_ORDER))
+    merged = upsert(
+        stored, batch.withColumns(master.on_write(time)), master.keys, master.on_insert(time)
+    )
+    with lake.commit() as change:
+        written, _ = run_concurrently(
+            lake.spark,
+            [
+                lambda: change.replace(master.table, merged),
+                lambda: change.append(listings.LEDGER, listings.ledger_entries(fresh, master)),
+            ],
+        )
+    return written
+
+
+def late_games(responses: DataFrame, master_games: DataFrame, lookback_days: int) -> DataFrame:
+    """Listed games that the master lacks but that are too old for a refresh by date.
+
+    `recovered` says whether a refresh that looks `lookback_days` back would take the game.
+    """
+    listed = (
+        listings.listed_rows(listings.listing_responses(responses, [GAMES.listing]), GAMES)
+        .dropna(subset=["game_id", "game_date"])
+        .groupBy(*GAME)
+        .agg(F.max("game_date").alias("game_date"))
+    )
+    return (
+        _with_mark(new_rows(master_games, listed, GAME), master_games)
+        .where(~_is_picked_up(0))
+        .select(
+            *GAME,
+            "game_date",
+            F.datediff("mark", "game_date").alias("days_behind"),
+            _is_picked_up(lookback_days).alias("recovered"),
+        )
+    )
+
+
+def summarise(tables: Mapping[Master, DataFrame]) -> DataFrame:
+    """Per master and league: rows, distinct ids, last update and the next increment's start."""
+    rows = union_all(
+        table.selectExpr(
+            f"'{master.table}' AS table_name",
+            "league_name",
+            f"string({master.id_column}) AS id",
+            "updated_at",
+            f"CAST({master.mark} AS timestamp_ntz) AS mark",
+        )
+        for master, table in tables.items()
+    )
+    return rows.groupBy("table_name", "league_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.max("updated_at").alias("last_updated_at"),
+        F.max("mark").alias("high_water_mark"),
+    )

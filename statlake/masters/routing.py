@@ -1,0 +1,75 @@
+"""Appending the replies of all master endpoints to the master tables, as they were listed.
+
+Unlike a refresh, this follows the catalog, so it also takes secondary listings, and it keeps
+every listed row instead of merging by key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import MASTER_TABLES, names
+from statlake.masters import listings
+from statlake.masters.listings import MASTERS, Master
+from statlake.operators.frames import look_up, union_all
+from statlake.session import materialize, run_concurrently
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.sources.replies import Field
+
+
+def _routed_rows(datasets: DataFrame, master: Master) -> DataFrame:
+    """A master's rows, and the id's own text. Secondary listings may call the key just `id`."""
+    key, *others = master.fields
+    spellings = tuple(dict.fromkeys([*key.headers, "id"]))
+    fields = (replace(key, headers=spellings), *others, Field("entity_id", "string", spellings))
+    return listings.master_rows(datasets, replace(master, fields=fields))
+
+
+def _ids_found(rows: dict[Master, DataFrame], before: dict[str, DataFrame]) -> DataFrame:
+    entity = ["master", "league_name", "entity_id"]
+    listed = union_all(
+        routed.selectExpr(f"'{master.id_column}' AS master", *entity[1:], "fetched_at")
+        for master, routed in rows.items()
+    )
+    known = union_all(
+        table.selectExpr(f"'{key}' AS master", "league_name", f"string({key}) AS entity_id")
+        for key, table in before.items()
+    )
+    return (
+        listed.where("entity_id IS NOT NULL")
+        .groupBy(*entity)
+        .agg(F.count("*").alias("listed_rows"), F.max("fetched_at").alias("last_fetched_at"))
+        .join(known.distinct().withColumn("is_new", F.lit(False)), entity, "left")
+        .fillna({"is_new": True})
+    )
+
+
+def append_master_replies(lake: Lake) -> DataFrame:
+    """Append each new reply's first non-empty dataset to its master; report the ids it listed."""
+    feeders = [endpoint for endpoint in lake.endpoints if endpoint.feeds_master]
+    arrived = listings.listing_responses(lake.read("api_responses"), names(feeders))
+    first = replies.only_first_filled(replies.with_datasets(listings.unapplied(lake, arrived)))
+    datasets = materialize(replies.each_dataset(first))
+    rows = {
+        master: _routed_rows(
+            replies.of_endpoints(datasets, names(e for e in feeders if e.master == master.id_column)),
+            master,
+        )
+        for master in MASTERS.values()
+    }
+    report = _ids_found(rows, lake.masters())
+
+    fed_table = look_up(F.col("endpoint_name"), {e.name: MASTER_TABLES[e.master] for e in feeders})
+    appended = {
+        master.table: listings.as_new_rows(routed, master, F.col("fetched_at"))
+        for master, routed in rows.items()
+    }
+    appended[listings.LEDGER] = datasets.select(fed_table.alias("table_name"), "response_id")
+    with lake.commit() as change:
+        run_concurrently(lake.spark, [partial(change.append, *item) for item in appended.items()])
+    return report

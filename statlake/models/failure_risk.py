@@ -1,0 +1,65 @@
+"""The chance that a request fails, so that the collector can make promising calls first.
+
+Most failures are not accidents: an endpoint has no data for early seasons, an id is malformed, a
+worker is being throttled or the service is busy at that hour. The features say just these things,
+and all are known before the call is made.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.models import store
+from statlake.sources import replies
+
+MODEL = "failure_risk_model"
+
+_FEATURES = ["endpoint_name", "league_endpoint", "endpoint_season", "shape", "worker_ip", "hour"]
+
+
+def first_tries(responses: DataFrame) -> DataFrame:
+    """The distinct first tries, and whether each `failed`. Retries would count failures twice."""
+    return (
+        responses.where("attempt = 1")
+        .selectExpr(
+            "response_id",
+            "endpoint_name",
+            "league_name",
+            "params",
+            "worker_ip",
+            "fetched_at",
+            "error_message IS NOT NULL AS failed",
+        )
+        .distinct()
+    )
+
+
+def _with_features(calls: DataFrame) -> DataFrame:
+    """A game id has its season's last two digits after the league code and a type digit."""
+    year = F.coalesce(
+        replies.parameter("season").substr(3, 2), replies.parameter("game_id").substr(4, 2)
+    )
+    return replies.with_parameters(calls).withColumns(
+        {
+            "league_endpoint": F.concat_ws(" ", "league_name", "endpoint_name"),
+            "endpoint_season": F.concat_ws(" ", "endpoint_name", year),
+            "shape": F.expr("coalesce(translate(params, '0123456789 ', '9999999999'), '')"),
+            "hour": F.expr("string(hour(fetched_at))"),
+        }
+    )
+
+
+def train(calls: DataFrame) -> PipelineModel:
+    """Learn from calls as given by `first_tries`. Hashing keeps the model's size fixed."""
+    examples = _with_features(calls).selectExpr(*_FEATURES, "double(failed) AS label")
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1 << 15)
+    return store.fit_classifier(examples, hasher, penalty=1e-4)
+
+
+def score(model: PipelineModel, calls: DataFrame) -> DataFrame:
+    """Add `risk` to calls that have an endpoint, league, params, worker and `fetched_at`."""
+    scored = model.transform(_with_features(calls))
+    return scored.select(*calls.columns, store.predicted_chance().alias("risk"))

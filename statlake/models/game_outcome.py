@@ -1,0 +1,78 @@
+"""The chance of a home win, from how both teams have done on earlier days."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from statlake.models import store
+from statlake.operators.gaps import GAME
+from statlake.operators.joins import join_skewed
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import materialize
+
+MODEL = "game_outcome_model"
+
+# The days over which a team's form is measured: about one season, a few, and a generation.
+HORIZONS = (240, 1100, 4000)
+
+# A team's mean margin counts this many drawn games too, so that a few results say little.
+PRIOR_GAMES = 5
+
+_FEATURES = [f"lead_{days}" for days in HORIZONS]
+
+
+def finished_games(master_games: DataFrame) -> DataFrame:
+    """One row per game with a date, teams and a score, and whether the home team won."""
+    facts = ["game_date", "home_points", "away_points", "home_team_id", "away_team_id"]
+    games = greatest_per_key(master_games.select(*GAME, *facts).dropna(), GAME, facts)
+    return games.withColumn("home_won", F.expr("home_points > away_points"))
+
+
+def _team_form(games: DataFrame) -> DataFrame:
+    """Per team and day played, its mean margins before that day. The window sees a row per day."""
+    days = (
+        games.selectExpr(
+            "league_name",
+            "game_date",
+            "stack(2, home_team_id, home_points - away_points,"
+            " away_team_id, away_points - home_points) AS (team_id, margin)",
+        )
+        .groupBy("league_name", "team_id", "game_date")
+        .agg(F.sum("margin").alias("margin"), F.count("*").alias("games"))
+    )
+    by_day = Window.partitionBy("league_name", "team_id").orderBy(F.unix_date("game_date"))
+
+    def mean_margin(horizon: int) -> Column:
+        earlier = by_day.rangeBetween(-horizon, -1)
+        mean = F.sum("margin").over(earlier) / (F.sum("games").over(earlier) + PRIOR_GAMES)
+        return F.coalesce(mean, F.lit(0.0))
+
+    form = F.array(*map(mean_margin, HORIZONS))
+    return days.select("league_name", "game_date", "team_id", form.alias("form"))
+
+
+def with_features(games: DataFrame) -> DataFrame:
+    """Add to finished games by how much the home team's form leads, for each horizon."""
+    games = materialize(games)
+    form = materialize(_team_form(games))
+    for side in ("home", "away"):
+        keys = ["league_name", "game_date", f"{side}_team_id"]
+        games = join_skewed(games, form.toDF(*keys, f"{side}_form"), keys)
+    leads = {name: F.expr(f"home_form[{n}] - away_form[{n}]") for n, name in enumerate(_FEATURES)}
+    return games.withColumns(leads).drop("home_form", "away_form")
+
+
+def train(games: DataFrame) -> PipelineModel:
+    """Learn from games as given by `with_features`."""
+    examples = games.selectExpr(*_FEATURES, "double(home_won) AS label")
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    return store.fit_classifier(examples, assembler, penalty=1e-2)
+
+
+def score(model: PipelineModel, games: DataFrame) -> DataFrame:
+    """Add `home_win_chance` to games as given by `with_features`."""
+    chance = store.predicted_chance().alias("home_win_chance")
+    return model.transform(games).select(*games.columns, chance)

@@ -1,0 +1,67 @@
+"""How long a queued job will take, for planning shards and forecasting the backlog.
+
+A job's time is roughly a product: the endpoint's pace, the league's size and the number of
+seasons. Its logarithm is therefore fitted as a sum.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.fleet.queue import argument
+from statlake.functions.measures import hours_between
+from statlake.functions.seasons import start_year
+from statlake.models import store
+
+MODEL = "job_duration_model"
+
+_FEATURES = ["endpoint", "league", "bounds", "log_seasons", "is_test", "log_items"]
+
+
+def with_actual_hours(queue: DataFrame) -> DataFrame:
+    """Add `actual_hours`, for jobs that completed after they started."""
+    hours = hours_between(F.col("started_at"), F.col("completed_at"))
+    return queue.withColumn(
+        "actual_hours", F.when((F.col("status") == "completed") & (hours > 0), hours)
+    )
+
+
+def _with_features(jobs: DataFrame) -> DataFrame:
+    """A test run stops after a few items, so nothing but their number describes it."""
+    played = defaults.PLAYED_SEASONS
+    parsed = jobs.withColumns(
+        {
+            "is_test": F.expr("coalesce(contains(extra_args, '--test-mode'), false)"),
+            "since": start_year(argument("--since-season")),
+            "until": start_year(argument("--until-season")),
+            "items": argument("--max-items").try_cast("int"),
+        }
+    )
+    seasons = F.expr(f"coalesce(until, {played[-1]}) - coalesce(since, {played[0]}) + 1")
+    of_full_run = {
+        "endpoint": F.lower("endpoint_name"),
+        "league": argument("--league"),
+        "bounds": F.expr("concat_ws(' ', isnull(extra_args), isnull(since), isnull(until))"),
+        "log_seasons": F.log(F.greatest(seasons, F.lit(1))),
+    }
+    features = {name: F.when(~F.col("is_test"), value) for name, value in of_full_run.items()}
+    return parsed.withColumns({**features, "log_items": F.expr("ln(greatest(items, 1))")})
+
+
+def train(jobs: DataFrame) -> PipelineModel:
+    """Learn from the jobs that have `actual_hours`."""
+    finished = _with_features(jobs.where("actual_hours IS NOT NULL"))
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1 << 10)
+    examples = finished.selectExpr(*_FEATURES, "ln(actual_hours) AS label")
+    return store.fit_regression(examples, hasher, penalty=1e-4)
+
+
+def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
+    """Add `predicted_hours` to jobs that have an `endpoint_name` and `extra_args`."""
+    hours = F.exp(F.round("prediction", store.DECIMALS))
+    scored = model.transform(_with_features(jobs))
+    return scored.select(*jobs.columns, hours.alias("predicted_hours"))

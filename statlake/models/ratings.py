@@ -1,0 +1,107 @@
+"""Team ratings: margins of victory, adjusted for the strength of the opponents.
+
+Within a league and season, a team's strength is its mean margin plus DAMPING times the mean
+strength of its opponents. Games are first added up per pairing, so the size of that linear system
+depends on the teams and not on the games.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.seasons import start_year
+from statlake.operators.joins import join_summary
+from statlake.session import materialize
+
+DAMPING = 0.8
+BASE_RATING = 100
+TOLERANCE = 1e-7
+
+# A season of up to this many teams is solved exactly, in one task and a matrix of at most 8 MB.
+MAX_TEAMS_PER_TASK = 1_000
+STEPS_PER_CHECKPOINT = 6
+
+_SEASON = ["league_name", "season"]
+_TEAM = [*_SEASON, "team_id"]
+_STRENGTHS = "league_name string, season string, team_id bigint, strength double"
+
+
+def pairings(master_games: DataFrame) -> DataFrame:
+    """Per season, team and opponent: their distinct games and the team's total margin."""
+    sides = ["home_team_id", "away_team_id", "home_points", "away_points"]
+    return (
+        master_games.select(*_SEASON, "game_id", *sides)
+        .dropna()
+        .where(start_year(F.col("season")).isNotNull())
+        .where("home_team_id != away_team_id")
+        .distinct()
+        .selectExpr(
+            *_SEASON,
+            "stack(2, home_team_id, away_team_id, home_points - away_points,"
+            " away_team_id, home_team_id, away_points - home_points)"
+            " AS (team_id, opponent_id, margin)",
+        )
+        .groupBy(*_TEAM, "opponent_id")
+        .agg(F.count("*").alias("meetings"), F.sum("margin").alias("margin"))
+    )
+
+
+def _solve_exactly(pairs: DataFrame) -> DataFrame:
+    """The solver is a local function, so that executors don't need this package installed."""
+
+    def solve(season: pa.Table) -> pa.Table:
+        team, opponent, meetings, margin = (
+            season[name].to_numpy() for name in ("team_id", "opponent_id", "meetings", "margin")
+        )
+        teams, first_rows, row = np.unique(team, return_index=True, return_inverse=True)
+        system = np.diag(np.bincount(row, meetings))
+        system[row, np.searchsorted(teams, opponent)] = -DAMPING * meetings
+        strength = np.linalg.solve(system, np.bincount(row, margin))
+        return season.select(_TEAM).take(first_rows).append_column("strength", pa.array(strength))
+
+    return pairs.groupBy(*_SEASON).applyInArrow(solve, _STRENGTHS)
+
+
+def _solve_by_iteration(pairs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each join passes strengths on to the opponents and shrinks the error by DAMPING."""
+    weights = materialize(
+        pairs.join(teams, _TEAM).selectExpr(
+            *_TEAM, "opponent_id", "mean_margin", "meetings / games AS weight"
+        )
+    )
+    error = max(teams.agg(F.expr("max(abs(mean_margin))")).first()[0] / (1 - DAMPING), TOLERANCE)
+    strengths = teams.selectExpr(*_TEAM, "mean_margin AS strength")
+    passed_on = F.max("mean_margin") + DAMPING * F.expr("sum(weight * strength)")
+    for step in range(1, math.ceil(math.log(TOLERANCE / error, DAMPING)) + 1):
+        opponents = strengths.withColumnRenamed("team_id", "opponent_id")
+        strengths = (
+            weights.join(opponents, [*_SEASON, "opponent_id"])
+            .groupBy(*_TEAM)
+            .agg(passed_on.alias("strength"))
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            strengths = materialize(strengths)
+    return strengths
+
+
+def rate_teams(master_games: DataFrame, max_teams_per_task: int = MAX_TEAMS_PER_TASK) -> DataFrame:
+    """Per league, season and team: its games, its mean margin and its rating around 100."""
+    pairs = materialize(pairings(master_games))
+    teams = pairs.groupBy(*_TEAM).agg(
+        F.sum("meetings").alias("games"), F.expr("sum(margin) / sum(meetings) AS mean_margin")
+    )
+    crowded = teams.groupBy(*_SEASON).count().where(F.col("count") > max_teams_per_task)
+    if crowded.isEmpty():
+        strengths = _solve_exactly(pairs)
+    else:
+        small = join_summary(pairs, crowded, _SEASON, "left_anti")
+        large = materialize(join_summary(teams, crowded, _SEASON, "left_semi"))
+        strengths = _solve_exactly(small).unionByName(_solve_by_iteration(pairs, large))
+    return teams.join(strengths, _TEAM).select(
+        *teams.columns, (BASE_RATING + F.col("strength")).alias("rating")
+    )

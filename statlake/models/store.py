@@ -1,0 +1,69 @@
+"""Fitting linear models with MLlib, and keeping them in the lake for later scoring."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators.frames import local_frame, union_all
+from statlake.session import materialize
+from statlake.sources.lake import Lake
+
+# Distributed sums differ in their last bits from run to run; predictions are rounded past that.
+DECIMALS = 6
+
+
+def _fit(
+    examples: DataFrame,
+    features: Transformer,
+    learner: LogisticRegression | LinearRegression,
+    prior_labels: Sequence[float],
+) -> PipelineModel:
+    """Fit on the distinct examples, weighted by their number.
+
+    A faint prior, made of labels without features, keeps the fit defined when there are no
+    examples yet or all have the same label.
+    """
+    weighted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
+    prior = local_frame(
+        examples.sparkSession, [(label, 0.01) for label in prior_labels], "label double, weight double"
+    )
+    training = materialize(union_all([weighted, prior]).fillna(0.0))
+    return Pipeline(stages=[features, learner.setWeightCol("weight")]).fit(training)
+
+
+def fit_classifier(examples: DataFrame, features: Transformer, penalty: float) -> PipelineModel:
+    """A ridge-penalised logistic regression of the 0 or 1 in `label`."""
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+    return _fit(examples, features, learner, (0.0, 1.0))
+
+
+def fit_regression(examples: DataFrame, features: Transformer, penalty: float) -> PipelineModel:
+    """A ridge regression of `label`, solved in one pass over the examples."""
+    learner = LinearRegression(regParam=penalty, standardization=False, solver="normal")
+    return _fit(examples, features, learner, (-1.0, 1.0))
+
+
+def predicted_chance() -> Column:
+    """The chance of label 1, in the output of a classifier."""
+    return F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
+
+
+def save_model(lake: Lake, name: str, model: PipelineModel) -> None:
+    """Write a model to a new folder, and point the table `name` at it."""
+    path = f"{lake.root}/models/{name}/{uuid.uuid4().hex}"
+    model.save(path)
+    with lake.commit() as change:
+        change.replace(name, local_frame(lake.spark, [(path,)], "path string"))
+
+
+def load_model(lake: Lake, name: str) -> PipelineModel:
+    """The model that was last saved as `name`."""
+    return PipelineModel.load(lake.read(name).first().path)

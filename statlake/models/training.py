@@ -1,0 +1,53 @@
+"""Training jobs. Each learns from before `cutoff`, saves its model and scores the later rows."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.times import moment
+from statlake.models import failure_risk, game_outcome, job_duration, unusual_replies
+from statlake.models.store import save_model
+from statlake.sources.lake import Lake
+
+
+def fit_failure_risk(lake: Lake, cutoff: datetime) -> DataFrame:
+    """Learn which first tries fail."""
+    calls = failure_risk.first_tries(lake.read("api_responses"))
+    is_history = F.col("fetched_at") < moment(cutoff)
+    model = failure_risk.train(calls.where(is_history))
+    save_model(lake, failure_risk.MODEL, model)
+    scored = failure_risk.score(model, calls.where(~is_history))
+    return scored.select("response_id", "endpoint_name", "failed", "risk")
+
+
+def fit_job_duration(lake: Lake, cutoff: datetime) -> DataFrame:
+    """Learn how long jobs take, from those that were created and completed by then."""
+    jobs = job_duration.with_actual_hours(lake.read("job_queue"))
+    is_history = F.col("created_at") < moment(cutoff)
+    model = job_duration.train(jobs.where(is_history & (F.col("completed_at") < moment(cutoff))))
+    save_model(lake, job_duration.MODEL, model)
+    scored = job_duration.score(model, jobs.where(~is_history))
+    return scored.select("id", "endpoint_name", "actual_hours", "predicted_hours")
+
+
+def fit_game_outcome(lake: Lake, cutoff: datetime) -> DataFrame:
+    """Learn how much the teams' earlier form says about a game."""
+    games = game_outcome.with_features(game_outcome.finished_games(lake.read("master_games")))
+    is_history = F.col("game_date") < F.lit(cutoff.date())
+    model = game_outcome.train(games.where(is_history))
+    save_model(lake, game_outcome.MODEL, model)
+    scored = game_outcome.score(model, games.where(~is_history))
+    return scored.select("league_name", "game_id", "game_date", "home_won", "home_win_chance")
+
+
+def fit_reply_norms(lake: Lake, cutoff: datetime) -> DataFrame:
+    """Learn what each endpoint's replies normally look like."""
+    responses = lake.read("api_responses")
+    is_history = F.col("fetched_at") < moment(cutoff)
+    with lake.commit() as change:
+        learned = unusual_replies.learn_norms(responses.where(is_history))
+        norms = change.replace(unusual_replies.MODEL, learned)
+    return unusual_replies.score(norms, responses.where(~is_history))

@@ -1,0 +1,117 @@
+"""Each endpoint's normal replies, and how far a new reply departs from them.
+
+A reply is described by *traits*. Some are simply there or not, such as being unreadable, having
+ragged rows, or having a column with a certain type. Others have a value: the number of rows, and
+the least and greatest figure in each numeric column. The model is a table of how often each trait
+occurs and how its value is spread. A reply scores by its most surprising trait, on a scale where 1
+is the border of the usual.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions import cells
+from statlake.functions.names import plain_name
+from statlake.operators.joins import join_summary
+from statlake.sources import replies
+
+MODEL = "reply_norms"
+
+# A trait is unusual if fewer than this share of replies have it, and a value if it lies this many
+# standard deviations from the mean, on a logarithmic scale.
+RARE_SHARE = 0.02
+DEVIATIONS = 5.0
+
+# Added to every deviation, so that a figure that has never varied may still move by a tenth or so.
+MIN_DEVIATION = 0.1
+
+_EVERY_REPLY = "reply"
+
+
+def _trait(name: Column | str, value: Column | None = None) -> Column:
+    """Values are put on a signed logarithmic scale, since counts and totals have long tails."""
+    scaled = F.lit(None).cast("double") if value is None else F.asinh(value)
+    return F.struct(F.lit(name).alias("trait"), scaled.alias("value"))
+
+
+def _column_traits(dataset: Column) -> Column:
+    def of_column(name: Column, position: Column) -> Column:
+        data_type = cells.type_for_kinds(cells.column_kinds(dataset["rows"], position))
+        texts = F.transform(dataset["rows"], lambda row: F.get(row, position))
+        figures = F.transform(texts, lambda text: cells.convert(text, "double"))
+        extremes = F.transform(
+            F.filter(F.array(F.array_compact(figures)), lambda found: F.size(found) > 0),
+            lambda found: F.array(
+                _trait(F.concat(F.lit("least "), name), F.array_min(found)),
+                _trait(F.concat(F.lit("greatest "), name), F.array_max(found)),
+            ),
+        )
+        typed = F.array(_trait(F.concat_ws(" ", data_type, F.lit("column"), name)))
+        return F.when(name.endswith("id"), typed).otherwise(F.concat(typed, F.flatten(extremes)))
+
+    return F.flatten(F.transform(F.transform(dataset["headers"], plain_name), of_column))
+
+
+def reply_traits(responses: DataFrame) -> DataFrame:
+    """One row per distinct response with a body and `trait`, with the trait's mean `value`."""
+    bodies = responses.where("body IS NOT NULL").select("response_id", "endpoint_name", "body")
+    ragged = "exists(datasets, d -> exists(d.rows, cells -> size(cells) != size(d.headers)))"
+    whole_reply = F.array(
+        _trait(_EVERY_REPLY),
+        _trait(F.expr("coalesce(concat(array_size(datasets), ' datasets'), 'unreadable body')")),
+        F.when(F.isnotnull("datasets"), _trait("row count", F.expr(replies.DATA_ROWS))),
+        F.when(F.expr(ragged), _trait("ragged rows")),
+    )
+    of_columns = F.coalesce(F.flatten(F.transform("datasets", _column_traits)), F.array())
+    return (
+        replies.with_datasets(bodies.distinct())
+        .select("response_id", "endpoint_name", F.inline(F.concat(whole_reply, of_columns)))
+        .where("trait IS NOT NULL")
+        .groupBy("response_id", "endpoint_name", "trait")
+        .agg(F.avg("value").alias("value"))
+    )
+
+
+def learn_norms(responses: DataFrame) -> DataFrame:
+    """Per endpoint and trait: the replies that have it, and its value's mean and deviation."""
+    return (
+        reply_traits(responses)
+        .groupBy("endpoint_name", "trait")
+        .agg(
+            F.count("*").alias("replies"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("deviation"),
+        )
+    )
+
+
+def score(norms: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each reply's `score`, the trait that is the `reason` for it, and whether it `is_unusual`.
+
+    Both measures are damped while an endpoint has few replies, so a new one raises no alarms.
+    """
+    totals = norms.where(F.col("trait") == _EVERY_REPLY).selectExpr(
+        "endpoint_name", "replies AS all_replies"
+    )
+    traits = join_summary(reply_traits(responses), norms, ["endpoint_name", "trait"])
+    share = F.expr("(coalesce(replies, 0) + 1) / (coalesce(all_replies, 0) + 1)")
+    spread = F.col("deviation") + MIN_DEVIATION + 1 / F.col("replies")
+    surprise = F.greatest(
+        F.log(share) / math.log(RARE_SHARE), F.expr("abs(value - mean)") / spread / DEVIATIONS
+    )
+    return (
+        join_summary(traits, totals, ["endpoint_name"])
+        .groupBy("response_id", "endpoint_name")
+        .agg(F.max(F.struct(F.round(surprise, 4).alias("score"), "trait")).alias("top"))
+        .selectExpr(
+            "response_id",
+            "endpoint_name",
+            "top.score",
+            "top.trait AS reason",
+            "top.score >= 1 AS is_unusual",
+        )
+    )

@@ -1,0 +1,47 @@
+"""Reconciling loads whose schemas differ."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+
+from statlake.functions.names import quoted
+from statlake.operators.frames import union_all
+
+# The type of a column that has held nothing but nulls so far.
+UNKNOWN = "void"
+
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+_NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double")
+
+
+def widest_type(types: Iterable[str]) -> str:
+    """The narrowest type for values of all `types`: whole numbers, then fractions, then text."""
+    known = set(types) - {UNKNOWN}
+    if len(known) == 1:
+        return known.pop()
+    if known and known.issubset(_WHOLE_TYPES):
+        return max(known, key=_WHOLE_TYPES.index)
+    if known and known.issubset(_NUMBER_TYPES):
+        return "double"
+    return "string"
+
+
+def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name, widening the columns on whose type they disagree."""
+    seen: dict[str, set[str]] = {}
+    for frame in frames:
+        for name, data_type in frame.dtypes:
+            seen.setdefault(name, set()).add(data_type)
+    widest = {name: widest_type(types) for name, types in seen.items()}
+
+    def widen(frame: DataFrame) -> DataFrame:
+        casts = {
+            name: frame[quoted(name)].cast(widest[name])
+            for name, data_type in frame.dtypes
+            if data_type != widest[name]
+        }
+        return frame.withColumns(casts) if casts else frame
+
+    return union_all(map(widen, frames))

@@ -1,0 +1,68 @@
+"""Moving configuration-sized data in and out of Spark, and stacking frames."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """A frame of a few rows. It goes through Arrow, so that Spark knows its size when planning."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch metadata, such as a catalog or a schema, and fail if it is implausibly large."""
+    fetched = rows.take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"Expected at most {limit} {what}")
+    return fetched
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, with null in the columns that one of them lacks."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def literal(value: list | dict, data_type: str) -> Column:
+    """A nested constant. It is sent to the JVM in one piece, and keeps its type when empty."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant list of texts."""
+    return literal(list(values), "array<string>")
+
+
+def for_each(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
+    """Repeat every row once per configured value. Each task expands its own rows."""
+    return rows.withColumn(name, F.explode(text_array(values)))
+
+
+def look_up(key: Column, values: Mapping[str, object], data_type: str = "string") -> Column:
+    """The configured value for `key`, or null."""
+    return F.try_element_at(literal(dict(values), f"map<string, {data_type}>"), key)
+
+
+def add_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Line up frames of counts: one row per key in any of them, with 0 for an absent count.
+
+    This does the work of a chain of null-safe full outer joins in a single shuffle. A frame that
+    has only the key columns makes sure that its keys are reported.
+    """
+    stacked = union_all(frames)
+    counts = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+    )

@@ -1,0 +1,163 @@
+"""The difference between what should be collected and what is stored.
+
+Stored tables hold many rows per key, and one key may hold a large part of a table. Every operator
+here therefore reduces both sides to distinct keys, which combines on the map side, before it
+joins them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import League
+from statlake.functions.names import endpoint_prefix
+from statlake.functions.seasons import season_label, start_year
+from statlake.operators.frames import for_each, literal, look_up
+
+# An endpoint's first dataset. A request counts as collected once this one holds its key.
+PRIMARY_DATASET = "a"
+
+ENDPOINT_TABLE = ["league_name", "endpoint_name"]
+GAME = ["league_name", "game_id"]
+PLAYER_SEASON = ["league_name", "player_id", "season"]
+
+
+def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each league's distinct values of `keys`. Null keys never become work."""
+    return rows.select("league_name", *keys).dropna().distinct()
+
+
+def dated_games(master_games: DataFrame) -> DataFrame:
+    """One row per game with its latest `game_date` and `start_year`; postponed games have two."""
+    return (
+        master_games.where("game_id IS NOT NULL")
+        .groupBy(*GAME)
+        .agg(
+            F.max("game_date").alias("game_date"),
+            F.max(start_year(F.col("season"))).alias("start_year"),
+        )
+    )
+
+
+def in_seasons(rows: DataFrame, years: range) -> DataFrame:
+    """The rows whose `season` is a label that starts in one of `years`."""
+    return rows.where(start_year(F.col("season")).between(years.start, years.stop - 1))
+
+
+def in_leagues(rows: DataFrame, leagues: Sequence[League]) -> DataFrame:
+    """The rows of the given leagues."""
+    return rows.where(F.col("league_name").isin([league.name for league in leagues]))
+
+
+def season_format(leagues: Sequence[League]) -> Column:
+    """The season format of the row's league; null if the league isn't known."""
+    return look_up(F.col("league_name"), {league.name: league.season_format for league in leagues})
+
+
+def endpoint_rows(
+    stats: DataFrame, endpoints: Sequence[str], *, any_dataset: bool = False
+) -> DataFrame:
+    """The stored rows of some endpoints: those of the primary dataset, or of all."""
+    rows = stats.where(F.col("endpoint_name").isin(list(endpoints)))
+    return rows if any_dataset else rows.where(F.col("dataset") == PRIMARY_DATASET)
+
+
+def stored_keys(
+    stats: DataFrame, endpoints: Sequence[str], *keys: str, any_dataset: bool = False
+) -> DataFrame:
+    """The distinct `keys` that each league has stored for each endpoint, nulls included."""
+    rows = endpoint_rows(stats, endpoints, any_dataset=any_dataset)
+    return rows.select(*ENDPOINT_TABLE, *keys).distinct()
+
+
+def missing_requests(
+    universe: DataFrame,
+    stats: DataFrame,
+    endpoints: Sequence[str],
+    *keys: str,
+    any_dataset: bool = False,
+) -> DataFrame:
+    """One row per endpoint and row of `universe` whose `keys` that endpoint has not stored.
+
+    A null key matches nothing, so it is reported unless the caller has dropped it.
+    """
+    stored = stored_keys(stats, endpoints, *keys, any_dataset=any_dataset)
+    requests = for_each(universe, "endpoint_name", endpoints)
+    return requests.join(stored, [*ENDPOINT_TABLE, *keys], "left_anti")
+
+
+def with_stored_flag(
+    rows: DataFrame,
+    stats: DataFrame,
+    endpoint: str,
+    keys: Sequence[str],
+    flag: str,
+    *,
+    any_dataset: bool = False,
+) -> DataFrame:
+    """Add the column `flag`: whether the endpoint has stored the row's `keys`."""
+    stored = endpoint_rows(stats, [endpoint], any_dataset=any_dataset).select(*keys).distinct()
+    flagged = rows.join(stored.withColumn(flag, F.lit(True)), list(keys), "left")
+    return flagged.fillna({flag: False})
+
+
+def failed_ids(failures: DataFrame, id_column: str) -> DataFrame:
+    """The distinct (endpoint_prefix, id_value) logged for an id column, in either spelling."""
+    spellings = [id_column, id_column.replace("_", "")]
+    logged = failures.where(F.col("id_column").isin(spellings))
+    return logged.select("endpoint_prefix", "id_value").distinct()
+
+
+def with_failed_flag(requests: DataFrame, failures: DataFrame, id_column: str) -> DataFrame:
+    """Add the column `failed`: whether the failure log has the request's endpoint and id."""
+    log_key = {"endpoint_prefix": endpoint_prefix(), "id_value": F.col(id_column).cast("string")}
+    logged = failed_ids(failures, id_column).withColumn("failed", F.lit(True))
+    flagged = requests.withColumns(log_key).join(logged, list(log_key), "left")
+    return flagged.select(*requests.columns, F.expr("failed IS NOT NULL AS failed"))
+
+
+def without_failed(requests: DataFrame, failures: DataFrame, id_column: str) -> DataFrame:
+    """The requests that the failure log doesn't have."""
+    return with_failed_flag(requests, failures, id_column).where("NOT failed").drop("failed")
+
+
+def season_set(leagues: Sequence[League], years: range) -> Column:
+    """Aggregate a group's `season` values into the set of those among the labels for `years`.
+
+    The set can be no larger than the calendar, however many rows the group has.
+    """
+    labels = {league.season_label(year) for league in leagues for year in years}
+    return F.collect_set(F.when(F.col("season").isin(sorted(labels)), F.col("season")))
+
+
+def missing_seasons(
+    entities: DataFrame,
+    stats: DataFrame,
+    endpoints: Sequence[str],
+    id_column: str,
+    leagues: Sequence[League],
+    years: range,
+) -> DataFrame:
+    """The holes in the grid of `entities` by `years`, per endpoint, with season and start_year.
+
+    The grid is some thirty times larger than the entities, so it is never shuffled: each entity
+    meets the set of its stored seasons, and the absent ones are generated after the join.
+    """
+    entity = [*ENDPOINT_TABLE, id_column]
+    held = (
+        endpoint_rows(stats, endpoints)
+        .groupBy(*entity)
+        .agg(season_set(leagues, years).alias("_held"))
+    )
+    return (
+        for_each(in_leagues(entities, leagues), "endpoint_name", endpoints)
+        .join(held, entity, "left")
+        .withColumn("_format", season_format(leagues))
+        .withColumn("start_year", F.explode(literal(list(years), "array<int>")))
+        .withColumn("season", season_label(F.col("start_year"), F.col("_format")))
+        .where("_held IS NULL OR NOT array_contains(_held, season)")
+        .drop("_held", "_format")
+    )

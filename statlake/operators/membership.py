@@ -1,0 +1,70 @@
+"""A Bloom filter that is itself a table, so that it may outgrow any one machine.
+
+A key is hashed to one *block* of eight 64-bit words and sets one bit in each. Building is then a
+`bit_or` aggregate, extending is the same aggregate over old and new blocks, and a lookup is an
+equi-join on the block number.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At 24 keys a block spends 21 bits per key, and about one absent key in 5,000 seems present.
+KEYS_PER_BLOCK = 24
+
+# Each word, and the bit in it that six bits of the key's hash choose.
+_BITS = {
+    f"word_{index}": f"shiftleft(1L, int(shiftright(_hash, {6 * index}) & 63))"
+    for index in range(8)
+}
+
+
+def blocks_for(capacity: int) -> int:
+    """How many blocks a filter needs to hold `capacity` keys."""
+    return max(math.ceil(capacity / KEYS_PER_BLOCK), 1)
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
+    key_hash = F.xxhash64(*keys)
+    block = F.pmod(F.xxhash64(key_hash), F.lit(block_count))
+    return rows.withColumns({"_hash": key_hash, "block": block})
+
+
+def build_filter(
+    rows: DataFrame, keys: Sequence[str], block_count: int, extending: DataFrame | None = None
+) -> DataFrame:
+    """The blocks that hold the keys of `rows`, and those of a filter of the same size, if given."""
+    blocks = _hashed(rows, keys, block_count).selectExpr(
+        "block", *(f"{bit} AS {word}" for word, bit in _BITS.items())
+    )
+    if extending is not None:
+        blocks = blocks.unionByName(extending.select(*blocks.columns))
+    merged = blocks.groupBy("block").agg(*(F.expr(f"bit_or({word}) AS {word}") for word in _BITS))
+    return merged.withColumn("block_count", F.lit(block_count).cast("bigint"))
+
+
+def block_count_of(blocks: DataFrame) -> int:
+    """The size that a filter was built with."""
+    row = blocks.select("block_count").first()
+    return row.block_count if row else 1
+
+
+def false_positive_rate(blocks: DataFrame) -> float:
+    """The chance that a key which was never added seems to be in the filter."""
+    chance = " * ".join(f"bit_count({word}) / 64" for word in _BITS)
+    return blocks.selectExpr(f"coalesce(sum({chance} / block_count), 0)").first()[0]
+
+
+def surely_absent(rows: DataFrame, keys: Sequence[str], blocks: DataFrame) -> DataFrame:
+    """The rows whose key was never added, less the few that seem present by chance."""
+    lacks_a_bit = " OR ".join(f"({word} & {bit}) = 0" for word, bit in _BITS.items())
+    return (
+        _hashed(rows, keys, block_count_of(blocks))
+        .join(blocks, "block", "left")
+        .where(f"block_count IS NULL OR {lacks_a_bit}")
+        .select(*rows.columns)
+    )

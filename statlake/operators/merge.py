@@ -1,0 +1,53 @@
+"""Upsert: merge a batch of rows into a table by key."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators.frames import union_all
+from statlake.operators.joins import join_skewed
+from statlake.operators.ordering import greatest_per_key
+
+
+def has_null(keys: Sequence[str]) -> Column:
+    """Whether any of the key columns is null."""
+    return F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+
+
+def last_write_wins(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's last row by `order`. A key with a null identifies nothing: all are kept."""
+    apart = batch.withColumn("_apart", F.when(has_null(keys), F.struct(*order)))
+    return greatest_per_key(apart, [*keys, "_apart"], order).select(*batch.columns)
+
+
+def update_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows, with the batch's values, nulls included, in those that share its key.
+
+    `batch` has one row per key. Stored columns that it lacks are kept, and so are repeated rows.
+    """
+    values = [name for name in batch.columns if name not in keys]
+    incoming = batch.dropna(subset=list(keys)).select(*keys, F.struct(*values).alias("_new"))
+    overwritten = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values}
+    return join_skewed(stored, incoming, keys).withColumns(overwritten).select(*stored.columns)
+
+
+def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key is not stored. A key with a null never matches."""
+    return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], on_insert: Mapping[str, Column]
+) -> DataFrame:
+    """The table after a merge: matches are updated, and other rows inserted with `on_insert`.
+
+    Batch rows with a null in the key bypass the join, where they would all meet in one task.
+    """
+    unidentified = has_null(keys)
+    inserted = new_rows(stored, batch.where(~unidentified), keys).unionByName(
+        batch.where(unidentified)
+    )
+    return union_all([update_matches(stored, batch, keys), inserted.withColumns(dict(on_insert))])

@@ -1,0 +1,88 @@
+"""The order in which endpoints can run, and which of them must wait for data."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint, League, names
+from statlake.operators.frames import for_each, local_frame, union_all
+from statlake.operators.gaps import stored_keys
+
+Graph = Mapping[str, Sequence[str]]
+
+
+def dependency_graph(endpoints: Sequence[Endpoint]) -> Graph:
+    """The direct dependencies of every endpoint."""
+    return {endpoint.name: endpoint.dependencies for endpoint in endpoints}
+
+
+def stages(graph: Graph) -> dict[str, int]:
+    """The length of each name's longest chain of dependencies; absent if one leads to a cycle."""
+    sorter = TopologicalSorter(graph)
+    with suppress(CycleError):
+        sorter.prepare()
+    found: dict[str, int] = {}
+    stage = 0
+    while ready := sorter.get_ready():
+        found.update(dict.fromkeys(ready, stage))
+        sorter.done(*ready)
+        stage += 1
+    return found
+
+
+def prerequisites(graph: Graph, name: str) -> set[str]:
+    """Everything that `name` depends on, at any depth."""
+    reached: set[str] = set()
+    frontier = {name}
+    while frontier:
+        frontier = {needed for node in frontier for needed in graph.get(node, ())} - reached
+        reached |= frontier
+    return reached
+
+
+def dependency_gates(
+    masters: Mapping[str, DataFrame],
+    stats: Sequence[DataFrame],
+    leagues: Sequence[League],
+    endpoints: Sequence[Endpoint],
+) -> DataFrame:
+    """Per league and endpoint: its stage, the prerequisites without data, and the gate.
+
+    A master endpoint has data if its master table has; any other, if one of `stats` has.
+    """
+    graph = dependency_graph(endpoints)
+    stage_of = stages(graph)
+    needs = {name: sorted(prerequisites(graph, name)) for name in graph}
+    ordinary = set().union(*needs.values()) - {e.name for e in endpoints if e.feeds_master}
+
+    filled = [stored_keys(table, sorted(ordinary), any_dataset=True) for table in stats]
+    for id_column, master in masters.items():
+        feeders = names(endpoint for endpoint in endpoints if endpoint.master == id_column)
+        filled.append(for_each(master.select("league_name").distinct(), "endpoint_name", feeders))
+    with_data = (
+        union_all(filled).groupBy("league_name").agg(F.collect_set("endpoint_name").alias("filled"))
+    )
+
+    grid = local_frame(
+        with_data.sparkSession,
+        [(lg.name, name, stage_of.get(name), needs[name]) for lg in leagues for name in graph],
+        "league_name string, endpoint_name string, stage int, needs array<string>",
+    )
+    return (
+        grid.join(with_data, "league_name", "left")
+        .withColumn("blocked_by", F.expr("coalesce(array_except(needs, filled), needs)"))
+        .selectExpr(
+            "league_name",
+            "endpoint_name",
+            "stage",
+            "blocked_by",
+            """CASE WHEN stage IS NULL THEN 'CYCLE'
+                    WHEN size(blocked_by) > 0 THEN 'BLOCKED'
+                    ELSE 'READY' END AS gate""",
+        )
+    )

@@ -1,0 +1,64 @@
+"""What the game logs say about which players to ask for, and with which team."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators import gaps
+from statlake.operators.gaps import PLAYER_SEASON
+from statlake.operators.ordering import collapse_runs, greatest_per_key, with_slices
+
+
+def own_team_requests(logs: DataFrame, keyed_stats: DataFrame, endpoint: str) -> DataFrame:
+    """Each player's teams per season, with their games and whether `endpoint` holds the triple."""
+    triple = ["league_name", "player_id", "team_id", "season"]
+    played = logs.dropna(subset=triple).groupBy(*triple)
+    counted = played.agg(F.count_distinct("game_id").alias("games"))
+    return gaps.with_stored_flag(counted, keyed_stats, endpoint, triple, "collected")
+
+
+def regular_players(
+    logs: DataFrame, keyed_stats: DataFrame, endpoint: str, min_games: int, min_minutes: int
+) -> DataFrame:
+    """Player-seasons with at least `min_games` played and `min_minutes` a game on average.
+
+    A game counts with its latest correction. Minutes are added as decimals, so that a mean right
+    on the threshold doesn't depend on the order of the additions.
+    """
+    game = [*PLAYER_SEASON, "game_id"]
+    version = ["data_collected_date", "minutes_played"]
+    totals = (
+        greatest_per_key(logs.dropna(subset=game).select(*game, *version), game, version)
+        .withColumn("minutes", F.expr("try_cast(minutes_played AS decimal(18, 1))"))
+        .where("minutes > 0")
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.count("*").alias("games_played"), F.sum("minutes").alias("minutes"))
+    )
+    games = F.col("games_played")
+    regulars = totals.where((games >= min_games) & (F.col("minutes") >= games * min_minutes))
+    flagged = gaps.with_stored_flag(regulars, keyed_stats, endpoint, PLAYER_SEASON, "stored")
+    return flagged.selectExpr(
+        *PLAYER_SEASON,
+        "games_played",
+        "double(minutes) AS total_minutes",
+        "double(minutes) / games_played AS mean_minutes",
+        "NOT stored AS needs_dashboard",
+    )
+
+
+def team_stints(logs: DataFrame) -> DataFrame:
+    """Each player's unbroken runs of games with one team. Every stint but the first is a move."""
+    player = ["league_name", "player_id"]
+    order = ["game_date", "game_id", "team_id"]
+    entries = gaps.distinct_keys(logs, "player_id", *order)
+    stints = collapse_runs(with_slices(entries, [*player, *order]), player, order, "team_id")
+    return stints.selectExpr(
+        *player,
+        "int(run_no) AS stint_no",
+        "team_id",
+        "first.game_date AS first_date",
+        "last.game_date AS last_date",
+        "length AS games",
+        "previous AS previous_team_id",
+    )

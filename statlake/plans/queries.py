@@ -1,0 +1,242 @@
+"""Planning queries over the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.catalog import core_game_endpoints, game_endpoints, names
+from statlake.operators.frames import union_all
+from statlake.plans import backlog, dependencies, players, requests, stored_summary, work
+from statlake.sources.lake import Lake
+
+
+def plan_missing_work(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """The work table: every request that a prioritised endpoint still has to make."""
+    return work.write_work_plan(Lake(spark, data_dir).branch(), seasons)
+
+
+def missing_games_in_seasons(
+    spark: SparkSession, data_dir: str, *, seasons: range = range(2020, 2025)
+) -> DataFrame:
+    """The games of a season range that each high-priority per-game endpoint lacks."""
+    lake = Lake(spark, data_dir)
+    endpoints = names(core_game_endpoints(lake.endpoints))
+    return backlog.missing_games(
+        lake.read("master_games"), lake.read("game_stats"), endpoints, seasons
+    )
+
+
+def missing_games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-priority per-game endpoint's backlog, newest game first, without failed ids."""
+    lake = Lake(spark, data_dir)
+    return backlog.newest_first(
+        lake.read("master_games"),
+        lake.read("game_stats"),
+        lake.read("failed_api_calls"),
+        names(core_game_endpoints(lake.endpoints)),
+    )
+
+
+def next_game_batch(
+    spark: SparkSession, data_dir: str, *, size: int = 1000, first_size: int = 100
+) -> DataFrame:
+    """The next batch of games per league and endpoint: the lowest ids not stored or failed."""
+    lake = Lake(spark, data_dir)
+    return backlog.next_batch(
+        lake.read("master_games"),
+        lake.read("game_stats"),
+        lake.read("failed_api_calls"),
+        names(game_endpoints(lake.endpoints)),
+        size,
+        first_size,
+    )
+
+
+def approx_missing_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all missing games, answered from the saved summary, which is built if absent."""
+    lake = Lake(spark, data_dir).branch()
+    if not lake.has(stored_summary.SUMMARY_TABLE):
+        stored_summary.save_summary(lake)
+    return stored_summary.probably_missing_games(lake, names(core_game_endpoints(lake.endpoints)))
+
+
+def missing_players_and_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players and teams that each single-key endpoint has neither stored nor failed."""
+    lake = Lake(spark, data_dir)
+    return backlog.missing_entities(
+        {"player_id": lake.read("master_players"), "team_id": lake.read("master_teams")},
+        lake.read("keyed_stats"),
+        lake.read("failed_api_calls"),
+        lake.endpoints,
+    )
+
+
+def master_rows_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master game and player rows, repeats kept, that have no box score or no career data."""
+    lake = Lake(spark, data_dir)
+    box_scores = [defaults.BOX_SCORE, defaults.WORKLOAD_BOX_SCORE]
+    games = backlog.rows_without_data(
+        lake.read("master_games"), lake.read("game_stats"), box_scores, "game_id"
+    )
+    careers = backlog.rows_without_data(
+        lake.read("master_players"), lake.read("keyed_stats"), [defaults.PLAYER_CAREER], "player_id"
+    )
+    return games.unionByName(careers)
+
+
+def missing_player_seasons(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """The holes in the full player-by-season grid of each prioritised player-season endpoint."""
+    lake = Lake(spark, data_dir)
+    endpoints = names(
+        endpoint
+        for endpoint in lake.endpoints
+        if endpoint.required_params == ("player_id", "season") and endpoint.is_prioritised
+    )
+    return backlog.player_season_holes(
+        lake.read("master_players"), lake.read("keyed_stats"), lake.leagues, endpoints, seasons
+    )
+
+
+def missing_team_seasons(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """The holes in each team-season endpoint's grid, with the games the team played then."""
+    lake = Lake(spark, data_dir)
+    return backlog.team_season_holes(
+        lake.read("master_teams"),
+        lake.read("master_games"),
+        lake.read("keyed_stats"),
+        lake.leagues,
+        names(e for e in lake.endpoints if e.required_params == ("team_id", "season")),
+        seasons,
+    )
+
+
+def missing_season_types(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """The season and season-type requests that league-wide endpoints still lack."""
+    lake = Lake(spark, data_dir)
+    endpoints = [e for e in lake.endpoints if e.master is None and backlog.is_league_wide(e)]
+    return backlog.season_type_holes(lake.read("keyed_stats"), lake.leagues, endpoints, seasons)
+
+
+def player_team_seasons(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.SHOT_TRACKING
+) -> DataFrame:
+    """The player, team and season triples for endpoints that need a player's own team."""
+    lake = Lake(spark, data_dir)
+    return players.own_team_requests(
+        lake.read("player_game_logs"), lake.read("keyed_stats"), endpoint
+    )
+
+
+def meaningful_minutes_players(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = defaults.SPLITS_DASHBOARD,
+    min_games: int = 5,
+    min_minutes: int = 15,
+) -> DataFrame:
+    """The player-seasons with enough playing time to be worth a dashboard call."""
+    lake = Lake(spark, data_dir)
+    return players.regular_players(
+        lake.read("player_game_logs"), lake.read("keyed_stats"), endpoint, min_games, min_minutes
+    )
+
+
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's unbroken stints with one team, which reveal trades."""
+    return players.team_stints(Lake(spark, data_dir).read("player_game_logs"))
+
+
+def career_season_requests(spark: SparkSession, data_dir: str, *, since: int = 2020) -> DataFrame:
+    """One request per player and recent season of their career."""
+    lake = Lake(spark, data_dir)
+    return requests.career_seasons(lake.read("master_players"), lake.leagues, since)
+
+
+def master_request_grid(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.PLAYED_SEASONS
+) -> DataFrame:
+    """The season-by-type requests that feed the games master, and the games each one holds."""
+    lake = Lake(spark, data_dir)
+    return requests.listing_grid(lake.read("master_games"), lake.leagues, seasons)
+
+
+def request_parameter_frame(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """A complete request per missing id, with literals, season and date range filled in."""
+    lake = Lake(spark, data_dir)
+    return union_all(
+        requests.complete_requests(
+            id_column,
+            master,
+            lake.read("game_stats" if id_column == "game_id" else "keyed_stats"),
+            lake.leagues,
+            lake.endpoints,
+            as_of.date(),
+        )
+        for id_column, master in lake.masters().items()
+    )
+
+
+def probe_parameters(
+    spark: SparkSession, data_dir: str, *, year: int = defaults.CURRENT_SEASON - 1
+) -> DataFrame:
+    """One game, player and team per league for trial calls, from around the season `year`."""
+    lake = Lake(spark, data_dir)
+    recent_games = F.col("season_id").rlike(f"{year - 1}|{year}")
+    candidates = {
+        "game_id": lake.read("master_games").where(recent_games),
+        "player_id": lake.read("master_players").where(F.col("season").contains(str(year))),
+        "team_id": lake.read("master_teams"),
+    }
+    return requests.probe_ids(candidates, lake.leagues)
+
+
+def test_mode_sample(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """The small, repeatable sample of each kind of request that a test run makes."""
+    lake = Lake(spark, data_dir)
+    return requests.trial_sample(
+        lake.masters(), lake.read("player_game_logs"), lake.leagues, seasons
+    )
+
+
+def assign_work_round_robin(spark: SparkSession, data_dir: str, *, workers: int = 8) -> DataFrame:
+    """All missing high-priority per-game requests, dealt evenly to a fleet in catalog order."""
+    lake = Lake(spark, data_dir).branch()
+    return work.write_worker_lists(lake, core_game_endpoints(lake.endpoints), workers)
+
+
+def season_shard_workload(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.PLAYED_SEASONS
+) -> DataFrame:
+    """The calls and hours left in each season shard, and whether it fits the job time limit."""
+    lake = Lake(spark, data_dir)
+    return work.shard_workload(
+        lake.read("master_games"),
+        lake.read("game_stats"),
+        lake.read("api_responses"),
+        core_game_endpoints(lake.endpoints),
+        seasons,
+    )
+
+
+def endpoint_dependency_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's stage in dependency order, and the prerequisites that block it."""
+    lake = Lake(spark, data_dir)
+    stats = [lake.read("game_stats"), lake.read("keyed_stats")]
+    return dependencies.dependency_gates(lake.masters(), stats, lake.leagues, lake.endpoints)

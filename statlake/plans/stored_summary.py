@@ -1,0 +1,66 @@
+"""A compact saved summary of the stored games, for frequent checks that skip the largest table.
+
+It never asks for a stored game again, and may overlook a few missing ones. The exact search in
+`statlake.plans.backlog` finds those.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators import gaps, membership
+from statlake.operators.frames import for_each
+from statlake.session import materialize
+from statlake.sources.lake import Change, Lake
+
+log = logging.getLogger(__name__)
+
+SUMMARY_TABLE = "stored_games_summary"
+ROOM_TO_GROW = 2
+MAX_OVERLOOKED_SHARE = 0.005
+
+_KEY = [*gaps.ENDPOINT_TABLE, "game_id"]
+
+
+def _stored_games(game_stats: DataFrame) -> DataFrame:
+    primary = game_stats.where(F.col("dataset") == gaps.PRIMARY_DATASET)
+    return primary.select(*_KEY).dropna().distinct()
+
+
+def _sized_summary(games: DataFrame) -> DataFrame:
+    games = materialize(games)
+    return membership.build_filter(games, _KEY, membership.blocks_for(games.count() * ROOM_TO_GROW))
+
+
+def save_summary(lake: Lake) -> None:
+    """Summarise all stored games, with room for as many again."""
+    with lake.commit() as change:
+        change.replace(SUMMARY_TABLE, _sized_summary(_stored_games(lake.read("game_stats"))))
+
+
+def extend_summary(lake: Lake, change: Change, appended: DataFrame) -> None:
+    """Keep a saved summary in step with the rows that `change` appends to game_stats.
+
+    Once the summary is too full to be accurate, it is rebuilt at a larger size.
+    """
+    if not lake.has(SUMMARY_TABLE):
+        return
+    saved = lake.read(SUMMARY_TABLE)
+    added = _stored_games(appended)
+    extended = membership.build_filter(added, _KEY, membership.block_count_of(saved), saved)
+    rate = membership.false_positive_rate(change.replace(SUMMARY_TABLE, extended))
+    if rate > MAX_OVERLOOKED_SHARE:
+        log.info("Rebuilding %s, which would overlook %.2f%% of gaps", SUMMARY_TABLE, 100 * rate)
+        everything = _stored_games(lake.read("game_stats")).unionByName(added)
+        change.replace(SUMMARY_TABLE, _sized_summary(everything))
+
+
+def probably_missing_games(lake: Lake, endpoints: Sequence[str]) -> DataFrame:
+    """Nearly all games that `endpoints` lack, from the master and the saved summary alone."""
+    games = gaps.distinct_keys(lake.read("master_games"), "game_id")
+    requests = for_each(games, "endpoint_name", endpoints).select("endpoint_name", *gaps.GAME)
+    return membership.surely_absent(requests, _KEY, lake.read(SUMMARY_TABLE))

@@ -1,0 +1,165 @@
+"""The work table for the whole catalog, and how to divide work among workers and shards."""
+
+from __future__ import annotations
+
+import logging
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.catalog import MASTER_TABLES, Endpoint, names
+from statlake.functions.seasons import format_season, season_shards
+from statlake.operators import gaps
+from statlake.operators.frames import local_frame, look_up, union_all
+from statlake.operators.ordering import number_rows
+from statlake.plans.backlog import season_type_holes
+from statlake.quality.coverage import season_coverage
+from statlake.sources.lake import Lake
+from statlake.sources.replies import of_endpoints
+
+log = logging.getLogger(__name__)
+
+WORK_TABLE = "work_plan"
+WORKER_LISTS = "worker_lists"
+WORK_SCHEMA = (
+    "league_name string, endpoint_name string, game_id string, player_id bigint, team_id bigint,"
+    " season string, season_type string"
+)
+
+_OWN_TEAM = ("player_id", "team_id", "season")
+
+
+def request_keys(endpoint: Endpoint) -> tuple[str, ...] | None:
+    """The keys over which an endpoint's requests range; None if no rule fits its parameters."""
+    keys = endpoint.keys
+    if not endpoint.required_params:
+        return ()
+    if endpoint.combination_type == "player_team_season":
+        return _OWN_TEAM
+    if "game_id" in keys:
+        return ("game_id",)
+    for entity in ("player_id", "team_id"):
+        if entity in keys:
+            return (entity, "season") if "season" in keys else (entity,)
+    return ("season",) if "season" in keys else None
+
+
+def missing_work(lake: Lake, endpoints: Sequence[Endpoint], years: range) -> DataFrame:
+    """Every request that `endpoints` still have to make. Those with like keys share one join."""
+    by_keys = defaultdict(list)
+    for endpoint in endpoints:
+        by_keys[request_keys(endpoint)].append(endpoint)
+    for endpoint in by_keys.pop(None, []):
+        log.warning("No rule plans %s, which requires %s", endpoint.name, endpoint.required_params)
+    requests = [_open_requests(lake, keys, alike, years) for keys, alike in by_keys.items()]
+    columns = local_frame(lake.spark, [], WORK_SCHEMA)
+    return union_all([columns, *requests]).select(*columns.columns)
+
+
+def _open_requests(
+    lake: Lake, keys: tuple[str, ...], endpoints: Sequence[Endpoint], years: range
+) -> DataFrame:
+    if not keys:
+        calls = [(league.name, endpoint.name) for league in lake.leagues for endpoint in endpoints]
+        return local_frame(lake.spark, calls, "league_name string, endpoint_name string")
+    stats = lake.read("game_stats" if keys == ("game_id",) else "keyed_stats")
+    if keys == ("season",):
+        return season_type_holes(stats, lake.leagues, endpoints, years)
+    listing = lake.read("player_game_logs" if keys == _OWN_TEAM else MASTER_TABLES[keys[0]])
+    listing = gaps.in_leagues(listing, lake.leagues)
+    if keys[1:] == ("season",):
+        entities = gaps.distinct_keys(listing, keys[0])
+        return gaps.missing_seasons(entities, stats, names(endpoints), keys[0], lake.leagues, years)
+    return gaps.missing_requests(gaps.distinct_keys(listing, *keys), stats, names(endpoints), *keys)
+
+
+def write_work_plan(lake: Lake, years: range = defaults.REQUESTED_SEASONS) -> DataFrame:
+    """Replace the work table with the open requests of all prioritised endpoints; return it."""
+    regular = [endpoint for endpoint in lake.endpoints if endpoint.is_regular]
+    with lake.commit() as change:
+        return change.replace(WORK_TABLE, missing_work(lake, regular, years))
+
+
+def deal_round_robin(requests: DataFrame, endpoints: Sequence[Endpoint], workers: int) -> DataFrame:
+    """Deal per-game requests to `workers` like cards, in catalog, league and game order."""
+    if workers < 1:
+        raise ValueError("A fleet needs at least one worker")
+    positions = {endpoint.name: endpoint.position for endpoint in endpoints}
+    placed = requests.withColumn("catalog_pos", look_up(F.col("endpoint_name"), positions, "int"))
+    numbered = number_rows(placed, [], ["catalog_pos", *gaps.GAME, "endpoint_name"], "item_no")
+    index = F.col("item_no") - 1
+    return numbered.select(
+        "endpoint_name",
+        *gaps.GAME,
+        index.alias("item_index"),
+        (index % workers).cast("int").alias("worker_no"),
+        (F.call_function("div", index, F.lit(workers)) + 1).alias("worker_pos"),
+    )
+
+
+def write_worker_lists(lake: Lake, endpoints: Sequence[Endpoint], workers: int) -> DataFrame:
+    """Write the missing games of `endpoints` as one folder per worker, in working order."""
+    games = gaps.distinct_keys(lake.read("master_games"), "game_id")
+    missing = gaps.missing_requests(games, lake.read("game_stats"), names(endpoints), "game_id")
+    dealt = deal_round_robin(missing, endpoints, workers)
+    with lake.commit() as change:
+        return change.replace(
+            WORKER_LISTS,
+            dealt.sortWithinPartitions("worker_no", "worker_pos"),
+            partition_by=["worker_no"],
+        )
+
+
+def shard_workload(
+    master_games: DataFrame,
+    game_stats: DataFrame,
+    responses: DataFrame,
+    endpoints: Sequence[Endpoint],
+    years: range,
+) -> DataFrame:
+    """The calls and hours left in each season shard, at the endpoint's mean response time."""
+    shard = ["endpoint_name", "shard_no", "since_season", "until_season"]
+    shard_years = local_frame(
+        master_games.sparkSession,
+        [
+            (endpoint.name, number, format_season(run[0]), format_season(run[-1]), year)
+            for endpoint in endpoints
+            for number, run in enumerate(season_shards(years, endpoint.shard_count), start=1)
+            for year in run
+        ],
+        "endpoint_name string, shard_no int, since_season string, until_season string,"
+        " start_year int",
+    )
+    per_year = (
+        season_coverage(master_games, game_stats, names(endpoints))
+        .groupBy("endpoint_name", "start_year")
+        .agg(F.sum("universe").alias("games"), F.sum("missing").alias("missing_games"))
+    )
+    latency = (
+        of_endpoints(responses, names(endpoints))
+        .select("response_id", "endpoint_name", "elapsed_ms")
+        .distinct()
+        .groupBy("endpoint_name")
+        .agg(F.expr("avg(elapsed_ms) / 1000 AS reply_seconds"))
+    )
+    call_seconds = defaults.PAUSE_SECONDS + F.expr("coalesce(reply_seconds, 0)")
+    hours = F.col("missing_games") * call_seconds / 3600
+    return (
+        shard_years.join(per_year, ["endpoint_name", "start_year"], "left")
+        .groupBy(*shard)
+        .agg(
+            F.expr("coalesce(sum(games), 0) AS games"),
+            F.expr("coalesce(sum(missing_games), 0) AS missing_games"),
+        )
+        .join(latency, "endpoint_name", "left")
+        .select(
+            *shard,
+            "games",
+            "missing_games",
+            hours.alias("estimated_hours"),
+            (hours > defaults.JOB_LIMIT_HOURS).alias("over_limit"),
+        )
+    )

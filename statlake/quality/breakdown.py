@@ -1,0 +1,101 @@
+"""Reconciling the games master with the stored data and the failure log.
+
+Every game falls in one category. Being stored outweighs a logged failure, since the log is not
+cleared when a later call succeeds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.measures import rounded_percent
+from statlake.functions.names import endpoint_prefix
+from statlake.operators import gaps
+from statlake.operators.frames import add_up, for_each, local_frame, look_up
+from statlake.operators.gaps import ENDPOINT_TABLE, GAME
+from statlake.operators.ordering import top_per_group
+from statlake.session import materialize
+
+SAMPLE_SIZES = {"collected": 5, "failed": 5, "never_attempted": 10}
+
+
+def category_counts(
+    master_games: DataFrame,
+    game_stats: DataFrame,
+    failures: DataFrame,
+    leagues: Sequence[str],
+    endpoints: Sequence[str],
+) -> DataFrame:
+    """Per league and endpoint, how many games were collected, failed or never attempted.
+
+    `stored_ids` and `failed_ids` are the plain sizes of the two sets, which may overlap and may
+    hold ids that the master doesn't.
+    """
+    tables = local_frame(
+        master_games.sparkSession,
+        [(league, endpoint) for league in leagues for endpoint in endpoints],
+        "league_name string, endpoint_name string",
+    )
+    stored = gaps.stored_keys(game_stats, endpoints, "game_id", any_dataset=True).dropna()
+    failed = (
+        gaps.failed_ids(failures, "game_id")
+        .join(tables.withColumn("endpoint_prefix", endpoint_prefix()), "endpoint_prefix")
+        .selectExpr(*ENDPOINT_TABLE, "id_value AS game_id", "1 AS failed_ids")
+    )
+    games = gaps.distinct_keys(master_games, "game_id")
+    attempted = (
+        add_up([stored.withColumn("stored_ids", F.lit(1)), failed], [*ENDPOINT_TABLE, "game_id"])
+        .join(games.withColumn("listed", F.lit(1)), GAME, "left")
+        .selectExpr(
+            *ENDPOINT_TABLE,
+            "stored_ids",
+            "failed_ids",
+            "listed * stored_ids AS collected",
+            "listed * (1 - stored_ids) AS failed",
+        )
+    )
+    universe = games.groupBy("league_name").agg(F.count("*").alias("universe"))
+    shares = {"collected_pct": "collected", "failed_pct": "failed", "never_pct": "never_attempted"}
+    return (
+        add_up([tables, for_each(universe, "endpoint_name", endpoints), attempted], ENDPOINT_TABLE)
+        .where(F.col("league_name").isin(list(leagues)))
+        .selectExpr(
+            "*",
+            "universe - collected - failed AS never_attempted",
+            "universe - collected AS left_to_pull",
+        )
+        .withColumns(
+            {name: rounded_percent(F.col(part), F.col("universe")) for name, part in shares.items()}
+        )
+    )
+
+
+def category_samples(
+    master_games: DataFrame,
+    game_stats: DataFrame,
+    failures: DataFrame,
+    endpoint: str,
+    sizes: Mapping[str, int] = SAMPLE_SIZES,
+) -> DataFrame:
+    """The lowest game ids of each league and category, with the size of the whole category."""
+    group = ["league_name", "category"]
+    requests = for_each(gaps.distinct_keys(master_games, "game_id"), "endpoint_name", [endpoint])
+    stored = gaps.with_stored_flag(requests, game_stats, endpoint, GAME, "stored", any_dataset=True)
+    games = materialize(
+        gaps.with_failed_flag(stored, failures, "game_id").selectExpr(
+            "league_name",
+            """CASE WHEN stored THEN 'collected'
+                    WHEN failed THEN 'failed'
+                    ELSE 'never_attempted' END AS category""",
+            "game_id",
+        )
+    )
+    totals = games.groupBy(*group).agg(F.count("*").alias("category_size"))
+    return (
+        top_per_group(games, group, ["game_id"], max(sizes.values()), "sample_pos")
+        .where(F.col("sample_pos") <= look_up(F.col("category"), sizes, "int"))
+        .join(totals, group)
+    )

@@ -1,0 +1,62 @@
+"""Removing the duplicates that repeated runs have appended to the per-game tables.
+
+The rows of one *collection* of a game share their `data_collected_date`. A later collection may
+carry corrections, so it supersedes all earlier ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators.joins import join_skewed
+from statlake.session import materialize
+from statlake.sources.lake import Lake
+
+STORED_GAME = ["league_name", "endpoint_name", "dataset", "game_id"]
+
+
+def collection_summary(game_stats: DataFrame) -> DataFrame:
+    """Per stored game: its latest time as `kept_at`, its `collections` and its `rows_before`."""
+    return (
+        game_stats.where("game_id IS NOT NULL")
+        .groupBy(*STORED_GAME, "data_collected_date")
+        .count()
+        .groupBy(*STORED_GAME)
+        .agg(
+            F.max("data_collected_date").alias("kept_at"),
+            F.count("*").alias("collections"),
+            F.sum("count").alias("rows_before"),
+        )
+    )
+
+
+def latest_collections(game_stats: DataFrame, summary: DataFrame) -> DataFrame:
+    """The distinct rows of each game's latest collection, given the `collection_summary`.
+
+    Only games that were collected more than once are looked up, which keeps the lookup small.
+    """
+    repeated = summary.where("collections > 1").select(*STORED_GAME, "kept_at")
+    return (
+        join_skewed(game_stats.where("game_id IS NOT NULL"), repeated, STORED_GAME)
+        .where("kept_at IS NULL OR data_collected_date = kept_at")
+        .select(*game_stats.columns)
+        .distinct()
+    )
+
+
+def compact_game_stats(lake: Lake) -> DataFrame:
+    """Rewrite game_stats with only each game's latest collection, and report on every game.
+
+    Rows without a game id cannot be told apart, so they are all kept.
+    """
+    stored = lake.read("game_stats", undeclared_columns=True)
+    before = materialize(collection_summary(stored))
+    kept = latest_collections(stored, before).unionByName(stored.where("game_id IS NULL"))
+    clustered = kept.sortWithinPartitions("endpoint_name", "dataset", "league_name", "game_id")
+    with lake.commit() as change:
+        written = change.replace("game_stats", clustered)
+    after = written.groupBy(*STORED_GAME).agg(
+        F.count("*").alias("rows_after"), F.sum("points").alias("points_after")
+    )
+    return before.join(after, STORED_GAME)

@@ -1,0 +1,116 @@
+"""The completeness report: one table that says whether a collection is finished."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import MASTER_TABLES, core_game_endpoints, names
+from statlake.functions.measures import coverage_verdict
+from statlake.operators import gaps
+from statlake.operators.frames import add_up, for_each, local_frame, union_all
+from statlake.sources.lake import Lake
+
+# The keyed tables that the report checks, and the columns that identify one request in each.
+KEYED_TABLES = {
+    "SeasonDuels": ("season",),
+    "TeamSquad": ("team_id", "season"),
+    "TeamSeasonLogs": ("team_id", "season"),
+}
+
+_LINE = ["league_name", "section", "name"]
+
+
+def _row_counts(table: DataFrame, line_names: Iterable[str]) -> DataFrame:
+    counted = table.groupBy("league_name").agg(F.count("*").alias("row_count"))
+    return for_each(counted, "name", line_names)
+
+
+def _game_counts(
+    master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str]
+) -> DataFrame:
+    """Null counts as one id on both sides but matches nothing, so it always shows as missing."""
+    games = master_games.select(*gaps.GAME).distinct()
+    universe = games.groupBy("league_name").agg(F.count("*").alias("universe"))
+    present = (
+        gaps.stored_keys(game_stats, endpoints, "game_id")
+        .join(games.withColumn("matched", F.lit(1)), gaps.GAME, "left")
+        .selectExpr("league_name", "endpoint_name AS name", "1 AS present", "matched")
+    )
+    return union_all([for_each(universe, "name", endpoints), present])
+
+
+def _key_counts(keyed_stats: DataFrame, keyed_tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    """As in SQL's COUNT(DISTINCT ...), a lone null is no key, but a pair holding nulls is one."""
+    name = F.col("endpoint_name")
+    columns = sorted({column for keys in keyed_tables.values() for column in keys})
+    own_keys = [
+        F.when(
+            name.isin([table for table, keys in keyed_tables.items() if column in keys]),
+            F.col(column).cast("string"),
+        )
+        for column in columns
+    ]
+    composite = name.isin([table for table, keys in keyed_tables.items() if len(keys) > 1])
+    is_key = composite | (F.size(F.array_compact("key")) > 0)
+    return (
+        gaps.endpoint_rows(keyed_stats, list(keyed_tables))
+        .groupBy(*gaps.ENDPOINT_TABLE, F.array(*own_keys).alias("key"))
+        .agg(F.count("*").alias("row_count"))
+        .select(
+            "league_name",
+            name.alias("name"),
+            "row_count",
+            is_key.cast("int").alias("distinct_keys"),
+        )
+    )
+
+
+def completeness(lake: Lake, keyed_tables: Mapping[str, Sequence[str]] = KEYED_TABLES) -> DataFrame:
+    """One line per league, section and name. A table that doesn't exist counts as empty.
+
+    The sections are `master` (sizes), `per_game` (coverage of the games master, where ids outside
+    it can lift the share above 100%), `keyed` (rows and distinct keys) and `gated` (endpoints that
+    cannot be planned before the league has game logs).
+    """
+    per_game = names(core_game_endpoints(lake.endpoints))
+    gated = names(e for e in lake.endpoints if e.combination_type == "player_team_season")
+    masters = list(MASTER_TABLES.values())
+    sections = {
+        "master": (masters, union_all(_row_counts(lake.read(name), [name]) for name in masters)),
+        "per_game": (
+            per_game,
+            _game_counts(lake.read("master_games"), lake.read("game_stats"), per_game),
+        ),
+        "keyed": (list(keyed_tables), _key_counts(lake.read("keyed_stats"), keyed_tables)),
+        "gated": (gated, _row_counts(lake.read("player_game_logs"), gated)),
+    }
+    lines = local_frame(
+        lake.spark,
+        [
+            (league.name, section, name)
+            for league in lake.leagues
+            for section, (line_names, _) in sections.items()
+            for name in line_names
+        ],
+        "league_name string, section string, name string",
+    )
+    counts = [rows.withColumn("section", F.lit(name)) for name, (_, rows) in sections.items()]
+    totals = gaps.in_leagues(add_up([lines, *counts], _LINE), lake.leagues)
+
+    missing = F.expr("universe - matched")
+    verdict = (
+        F.when(F.col("section") == "gated", F.expr("if(row_count > 0, 'READY', 'BLOCKED')"))
+        .when(F.col("section") == "per_game", coverage_verdict(totals.universe, totals.present, missing))
+    )
+    return totals.withColumns({"missing": missing, "verdict": verdict}).selectExpr(
+        *_LINE,
+        "if(section IN ('master', 'keyed'), row_count, NULL) AS row_count",
+        "if(section = 'keyed', distinct_keys, NULL) AS distinct_keys",
+        "if(section = 'per_game', universe, NULL) AS universe",
+        "if(section = 'per_game', present, NULL) AS present",
+        "if(section = 'per_game', missing, NULL) AS missing",
+        "verdict",
+    )

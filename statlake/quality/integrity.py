@@ -1,0 +1,107 @@
+"""Checks that the tables agree with each other and with the calendar."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from statlake.catalog import League
+from statlake.functions.seasons import season_of, start_year
+from statlake.operators import gaps
+from statlake.operators.frames import add_up, union_all
+
+# The columns of each table that hold an id. A name ends in the id column of its master.
+ID_COLUMNS = {
+    "game_stats": ("game_id", "player_id", "team_id"),
+    "player_game_logs": ("game_id", "player_id", "team_id"),
+    "keyed_stats": ("player_id", "team_id"),
+    "master_games": ("home_team_id", "away_team_id"),
+    "master_players": ("team_id",),
+}
+
+
+def _id_values(table: DataFrame, columns: Sequence[str], name_column: str) -> DataFrame:
+    as_text = table.selectExpr("league_name", *(f"string({name}) AS {name}" for name in columns))
+    return as_text.unpivot("league_name", list(columns), name_column, "id_value").dropna()
+
+
+def orphan_ids(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids used in `tables` that their league's master lacks, and the rows that hold each.
+
+    Each table is read once for all its id columns, and counted before it meets the masters.
+    """
+    used = (
+        union_all(
+            _id_values(table, ID_COLUMNS[name], "column_name").withColumn("table_name", F.lit(name))
+            for name, table in tables.items()
+        )
+        .groupBy("table_name", "column_name", "league_name", "id_value")
+        .agg(F.count("*").alias("row_count"))
+    )
+    listed = union_all(
+        _id_values(master, [id_column], "id_column") for id_column, master in masters.items()
+    )
+    return (
+        used.withColumn("id_column", F.substring_index("column_name", "_", -2))
+        .join(listed.distinct(), ["league_name", "id_column", "id_value"], "left_anti")
+        .select(*used.columns)
+    )
+
+
+def audit_season_labels(master_games: DataFrame, leagues: Sequence[League]) -> DataFrame:
+    """Compare each game's stored season with the one that its date falls in."""
+    season, derived = F.col("season"), F.col("derived_season")
+    verdict = (
+        F.when(derived.isNull(), "unknown")
+        .when(start_year(season).isNull(), "no_label")
+        .when(season == derived, "ok")
+        .otherwise("differs")
+    )
+    return (
+        master_games.select(*gaps.GAME, "game_date", "season")
+        .distinct()
+        .withColumn("derived_season", season_of(F.col("game_date"), gaps.season_format(leagues)))
+        .withColumn("verdict", verdict)
+    )
+
+
+def season_volumes(master_games: DataFrame, master_players: DataFrame) -> DataFrame:
+    """Games, teams and players per league and year, flagging absent years and sharp changes."""
+    season = ["league_name", "start_year"]
+
+    def labelled(master: DataFrame, id_column: str) -> DataFrame:
+        dated = master.withColumn("start_year", start_year(F.col("season")))
+        return dated.dropna(subset=["start_year", id_column])
+
+    def distinct_count(rows: DataFrame, ids: str, name: str) -> DataFrame:
+        once = rows.selectExpr(*season, f"{ids} AS id").dropna().distinct()
+        return once.selectExpr(*season, f"1 AS {name}")
+
+    games = labelled(master_games, "game_id")
+    years = (
+        games.groupBy("league_name")
+        .agg(F.expr("sequence(min(start_year), max(start_year)) AS years"))
+        .selectExpr("league_name", "explode(years) AS start_year", "1 AS in_range")
+    )
+    counts = [
+        distinct_count(games, "game_id", "games"),
+        distinct_count(games, "explode(array(home_team_id, away_team_id))", "teams"),
+        distinct_count(labelled(master_players, "player_id"), "player_id", "players"),
+    ]
+    by_year = Window.partitionBy("league_name").orderBy("start_year")
+    return (
+        add_up([years, *counts], season)
+        .where("in_range = 1")
+        .drop("in_range")
+        .withColumn("previous_games", F.lag("games").over(by_year))
+        .selectExpr(
+            "*",
+            """CASE WHEN games = 0 THEN 'absent'
+                    WHEN previous_games IS NULL THEN 'first'
+                    WHEN 2 * games < previous_games THEN 'drop'
+                    WHEN games > 2 * previous_games THEN 'jump'
+                    ELSE 'ok' END AS flag""",
+        )
+    )

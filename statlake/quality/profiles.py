@@ -1,0 +1,162 @@
+"""What the stored tables hold: sizes, ranges, distinct values and freshness."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, TimestampNTZType
+
+from statlake.functions.measures import hours_between
+from statlake.functions.names import quoted
+from statlake.functions.times import moment
+from statlake.operators import gaps
+from statlake.operators.frames import text_array, union_all
+
+STORED_TABLE = ["league_name", "endpoint_name", "dataset"]
+
+# The order in which priorities are reported; any other comes last.
+PRIORITY_ORDER = ("high", "medium", "low", "unknown", "None")
+
+# A sketch of 2**14 hashes is exact up to that many values, and errs by about 0.8% beyond.
+SKETCH_BITS = 14
+
+# The typed slots into which the columns of a table are unpivoted for profiling.
+_SLOTS = {
+    "text": "string",
+    "whole": "bigint",
+    "fraction": "double",
+    "time": "timestamp_ntz",
+    "other": "string",
+}
+
+
+def _slot_for(data_type: DataType) -> str:
+    kinds = {StringType: "text", IntegralType: "whole", NumericType: "fraction", TimestampNTZType: "time"}
+    return next((slot for kind, slot in kinds.items() if isinstance(data_type, kind)), "other")
+
+
+def profile_columns(table: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column: rows, nulls, exact distinct values, blanks, length and range.
+
+    One scan counts the rows per column and value. That combines on the map side, and every figure
+    follows from those counts.
+    """
+    slots = [_slot_for(table.schema[name].dataType) for name in columns]
+    stacked = ", ".join(
+        ", ".join(
+            [str(number)]
+            + [
+                f"CAST({quoted(name) if slot == own else 'NULL'} AS {data_type})"
+                for slot, data_type in _SLOTS.items()
+            ]
+        )
+        for number, (name, own) in enumerate(zip(columns, slots, strict=True))
+    )
+    value = ["column_no", *_SLOTS]
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
+    text_columns = [number for number, slot in enumerate(slots) if slot == "text"]
+    return (
+        table.selectExpr(*group, f"stack({len(columns)}, {stacked}) AS ({', '.join(value)})")
+        .groupBy(*group, *value)
+        .agg(F.count("*").alias("holders"))
+        .groupBy(*group, "column_no")
+        .agg(
+            F.expr("sum(holders) AS row_count"),
+            F.expr(f"sum(if({is_null}, holders, 0)) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr("sum(if(trim(text) = '', holders, 0)) AS blanks"),
+            F.expr("max(length(text)) AS max_length"),
+            F.expr("min(coalesce(double(whole), fraction)) AS min_value"),
+            F.expr("max(coalesce(double(whole), fraction)) AS max_value"),
+        )
+        .select(
+            *group,
+            F.get(text_array(columns), "column_no").alias("column_name"),
+            "row_count",
+            "null_count",
+            "distinct_count",
+            F.when(F.col("column_no").isin(text_columns), F.col("blanks")).alias("blank_count"),
+            "max_length",
+            "min_value",
+            "max_value",
+        )
+    )
+
+
+def estimate_distinct_keys(game_stats: DataFrame) -> DataFrame:
+    """Estimated games, players and player-games per table, shuffling only sketches.
+
+    Theta sketches keep the smallest hashes, so an estimate depends on the set of values alone,
+    and not on their order or repeats.
+    """
+    measures = {
+        "approx_games": ["game_id"],
+        "approx_players": ["player_id"],
+        "approx_player_games": ["game_id", "player_id"],
+    }
+
+    def estimate(keys: Sequence[str]) -> str:
+        filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        sketch = f"theta_sketch_agg(if({filled}, xxhash64({', '.join(keys)}), NULL), {SKETCH_BITS})"
+        return f"theta_sketch_estimate({sketch})"
+
+    return game_stats.groupBy(*STORED_TABLE).agg(
+        F.count("*").alias("row_count"),
+        *(F.expr(estimate(keys)).alias(name) for name, keys in measures.items()),
+    )
+
+
+def freshness(
+    game_stats: DataFrame, keyed_stats: DataFrame, master_games: DataFrame, as_of: datetime
+) -> DataFrame:
+    """When each table was last written, and by how many days it trails the games master."""
+
+    def sizes(stats: DataFrame, *keys: str) -> DataFrame:
+        return stats.groupBy(*STORED_TABLE, *keys).agg(
+            F.count("*").alias("row_count"), F.max("data_collected_date").alias("collected_at")
+        )
+
+    held = sizes(game_stats, "game_id").join(gaps.dated_games(master_games), gaps.GAME, "left")
+    marks = master_games.groupBy("league_name").agg(F.max("game_date").alias("mark"))
+    return (
+        union_all([held, sizes(keyed_stats)])
+        .groupBy(*STORED_TABLE)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.max("collected_at").alias("last_collected_at"),
+            F.max("game_date").alias("newest_game_date"),
+        )
+        .join(marks, "league_name", "left")
+        .select(
+            *STORED_TABLE,
+            "row_count",
+            "last_collected_at",
+            hours_between(F.col("last_collected_at"), moment(as_of)).alias("age_hours"),
+            "newest_game_date",
+            F.datediff("mark", "newest_game_date").alias("lag_days"),
+        )
+    )
+
+
+def priority_rollup(endpoints: DataFrame, stats: Sequence[DataFrame]) -> DataFrame:
+    """The endpoint catalog by priority: members, versions and the rows they have stored."""
+    stored = (
+        union_all(table.select("endpoint_name") for table in stats).groupBy("endpoint_name").count()
+    )
+    place = F.array_position(text_array(PRIORITY_ORDER), F.col("priority")).cast("int")
+    return (
+        endpoints.fillna({"priority": "unknown"})
+        .withColumn("sort_pos", F.when(place > 0, place).otherwise(len(PRIORITY_ORDER) + 1))
+        .join(stored, "endpoint_name", "left")
+        .groupBy("priority", "sort_pos")
+        .agg(
+            F.expr("count(*) AS endpoint_count"),
+            F.expr("sort_array(collect_list(endpoint_name)) AS endpoint_names"),
+            F.expr("count_if(latest_version) AS latest_count"),
+            F.expr("count_if(latest_version IS NOT TRUE) AS older_count"),
+            F.expr("coalesce(sum(count), 0) AS stored_rows"),
+        )
+    )

@@ -1,0 +1,140 @@
+"""Quality reports over the lake in `data_dir`. Those that write do so on a scratch branch."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.catalog import core_game_endpoints, game_endpoints, names
+from statlake.quality import breakdown, compaction, coverage, integrity, profiles, reconciliation
+from statlake.quality.completeness import completeness
+from statlake.sources.lake import Lake
+
+
+def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master sizes, per-game coverage, distinct keys and prerequisite gates in one report."""
+    return completeness(Lake(spark, data_dir))
+
+
+def coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season by season, how many games each high-priority per-game endpoint covers."""
+    lake = Lake(spark, data_dir)
+    endpoints = names(core_game_endpoints(lake.endpoints))
+    return coverage.season_coverage(lake.read("master_games"), lake.read("game_stats"), endpoints)
+
+
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that each endpoint newly covered per day, and its running share of the master."""
+    lake = Lake(spark, data_dir)
+    return coverage.daily_coverage(lake.read("master_games"), lake.read("game_stats"))
+
+
+def gap_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-priority endpoint's missing games, condensed into unbroken date ranges."""
+    lake = Lake(spark, data_dir)
+    endpoints = names(core_game_endpoints(lake.endpoints))
+    return coverage.gap_ranges(lake.read("master_games"), lake.read("game_stats"), endpoints)
+
+
+def partial_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games stored in only some of an endpoint's datasets, as a stop between inserts leaves."""
+    return coverage.partly_stored_games(Lake(spark, data_dir).read("game_stats"))
+
+
+def collection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games each per-game endpoint has collected, failed on or never attempted."""
+    lake = Lake(spark, data_dir)
+    return breakdown.category_counts(
+        lake.read("master_games"),
+        lake.read("game_stats"),
+        lake.read("failed_api_calls"),
+        names(lake.leagues),
+        names(game_endpoints(lake.endpoints)),
+    )
+
+
+def breakdown_samples(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.BOX_SCORE
+) -> DataFrame:
+    """A few collected, failed and never attempted games per league, for spot checks."""
+    lake = Lake(spark, data_dir)
+    return breakdown.category_samples(
+        lake.read("master_games"), lake.read("game_stats"), lake.read("failed_api_calls"), endpoint
+    )
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game, player and team ids that are in use although their league's master lacks them."""
+    lake = Lake(spark, data_dir)
+    tables = {name: lake.read(name) for name in integrity.ID_COLUMNS}
+    return integrity.orphan_ids(tables, lake.masters())
+
+
+def season_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's stored season, checked against the one its date gives."""
+    lake = Lake(spark, data_dir)
+    return integrity.audit_season_labels(lake.read("master_games"), lake.leagues)
+
+
+def season_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, teams and players per season, flagging absent seasons and sharp changes."""
+    lake = Lake(spark, data_dir)
+    return integrity.season_volumes(lake.read("master_games"), lake.read("master_players"))
+
+
+def box_score_reconciliation(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.BOX_SCORE
+) -> DataFrame:
+    """Whether the stored players' points add up to each team's final score."""
+    lake = Lake(spark, data_dir)
+    return reconciliation.reconcile_box_scores(
+        lake.read("master_games"), lake.read("game_stats"), endpoint
+    )
+
+
+def season_totals_from_logs(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.SPLITS_DASHBOARD
+) -> DataFrame:
+    """Season totals rebuilt from the game logs, and the dashboards that need a refresh."""
+    lake = Lake(spark, data_dir)
+    return reconciliation.reconcile_season_totals(
+        lake.read("player_game_logs"), lake.read("keyed_stats"), endpoint
+    )
+
+
+def compact_repeated_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the per-game tables with each game's latest collection only; report each game."""
+    return compaction.compact_game_stats(Lake(spark, data_dir).branch())
+
+
+def profile_stored_tables(
+    spark: SparkSession, data_dir: str, *, table: str = "game_stats"
+) -> DataFrame:
+    """Rows, nulls, blanks, distinct values and ranges of every column of every endpoint table."""
+    stats = Lake(spark, data_dir).read(table)
+    columns = [name for name in stats.columns if name not in profiles.STORED_TABLE]
+    return profiles.profile_columns(stats, ["endpoint_name", "dataset"], columns)
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap estimates of the distinct games and players in each per-game table."""
+    return profiles.estimate_distinct_keys(Lake(spark, data_dir).read("game_stats"))
+
+
+def table_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """When each endpoint table was last written, and how far it trails the newest game."""
+    lake = Lake(spark, data_dir)
+    return profiles.freshness(
+        lake.read("game_stats"), lake.read("keyed_stats"), lake.read("master_games"), as_of
+    )
+
+
+def catalog_priority_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint catalog grouped by priority, with the rows that each group has stored."""
+    lake = Lake(spark, data_dir)
+    stats = [lake.read("game_stats"), lake.read("keyed_stats")]
+    return profiles.priority_rollup(lake.read("endpoints"), stats)

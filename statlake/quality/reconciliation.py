@@ -1,0 +1,67 @@
+"""Checks that figures collected from different endpoints add up to each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.operators import gaps
+from statlake.operators.gaps import GAME, PLAYER_SEASON
+from statlake.operators.ordering import greatest_per_key
+from statlake.quality.compaction import collection_summary, latest_collections
+
+
+def reconcile_box_scores(master_games: DataFrame, game_stats: DataFrame, endpoint: str) -> DataFrame:
+    """Compare each team's final score with its players' points in the game's latest box score."""
+    side = [*GAME, "team_id"]
+    scores = (
+        master_games.selectExpr(
+            *GAME,
+            "stack(2, home_team_id, home_points, away_team_id, away_points) AS (team_id, points)",
+        )
+        .dropna()
+        .groupBy(*side)
+        .agg(F.max("points").alias("master_points"))
+    )
+    box_rows = gaps.endpoint_rows(game_stats, [endpoint])
+    boxes = (
+        latest_collections(box_rows, collection_summary(box_rows))
+        .groupBy(*side)
+        .agg(F.count("*").alias("box_rows"), F.expr("coalesce(sum(points), 0) AS box_points"))
+    )
+    return scores.join(boxes, side, "left").selectExpr(
+        *side,
+        "master_points",
+        "coalesce(box_rows, 0) AS box_rows",
+        "box_points",
+        """CASE WHEN box_rows IS NULL THEN 'no_box'
+                WHEN box_points = master_points THEN 'match'
+                ELSE 'differs' END AS verdict""",
+    )
+
+
+def reconcile_season_totals(logs: DataFrame, keyed_stats: DataFrame, endpoint: str) -> DataFrame:
+    """Rebuild season totals from the corrected game logs, and say which side is behind."""
+    game = [*PLAYER_SEASON, "game_id"]
+    version = ["data_collected_date", "points", "minutes_played", "rebounds", "assists"]
+    sums = ["minutes_played", "points", "rebounds", "assists"]
+    totals = (
+        greatest_per_key(logs.dropna(subset=game).select(*game, *version), game, version)
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.expr("count_if(minutes_played > 0) AS games_played"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
+        )
+    )
+    newest = ["data_collected_date", "points"]
+    dashboard_rows = gaps.endpoint_rows(keyed_stats, [endpoint]).select(*PLAYER_SEASON, *newest)
+    dashboards = greatest_per_key(dashboard_rows, PLAYER_SEASON, newest).selectExpr(
+        *PLAYER_SEASON, "coalesce(points, 0) AS dashboard_points"
+    )
+    return totals.join(dashboards, PLAYER_SEASON, "left").selectExpr(
+        "*",
+        """CASE WHEN dashboard_points IS NULL THEN 'no_dashboard'
+                WHEN dashboard_points = points THEN 'match'
+                WHEN dashboard_points < points THEN 'dashboard_behind'
+                ELSE 'logs_behind' END AS verdict""",
+    )

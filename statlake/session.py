@@ -1,0 +1,79 @@
+"""Session set-up, and the shared scratch space in which jobs cut their lineage."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 8
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column triples the time spent building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session suited to this library. Without `master`, spark-submit's choice applies."""
+    builder = SparkSession.builder.appName("statlake")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks see this machine's own files."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Only local mode may leave it unset and get a temporary folder: on a cluster, a folder on one
+    machine would be invisible to the others.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not root:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="statlake-")
+    if in_use is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in the shared scratch space."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into shared storage, where the result outlives any executor."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side, so that small ones don't idle the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -1,0 +1,23 @@
+"""A user's own SQL over the lake's tables."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from statlake.functions.names import quoted
+from statlake.sources.lake import Lake
+
+
+def run_sql(lake: Lake, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """Run a statement whose `:name` markers are bound to `parameters`, never spliced into it.
+
+    Every table whose name occurs in the statement becomes a temporary view of the session.
+    """
+    for name in lake.table_names():
+        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE):
+            # Spark would let INSERT write through a view that is a bare scan of the files.
+            lake.read(name).where("true").createOrReplaceTempView(quoted(name))
+    return lake.spark.sql(statement, args=dict(parameters or {}))

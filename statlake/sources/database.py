@@ -1,0 +1,162 @@
+"""Copying tables between a relational database and the lake, over JDBC.
+
+The database's JDBC jar must be on Spark's class path, and every executor must reach the URL.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
+from itertools import pairwise
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake.session import run_concurrently
+from statlake.sources.lake import Lake
+
+# For each table, a whole-number, date or time column over whose range the rows are spread well.
+SPLIT_COLUMNS = {
+    "master_games": "game_date",
+    "master_players": "player_id",
+    "master_teams": "team_id",
+    "game_stats": "data_collected_date",
+    "keyed_stats": "data_collected_date",
+}
+
+Bound = int | date
+
+_TRANSFER = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+
+
+def _identifier(name: str) -> str:
+    """A name in standard SQL quotes. JDBC cannot bind names, so only plain ones are let through."""
+    if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a plain table or column name")
+    return f'"{name}"'
+
+
+def _range_conditions(column: str, low: Bound | None, high: Bound | None, count: int) -> list[str]:
+    """Conditions that cut `low` to `high` into even ranges, and that every row meets just one of."""
+    if low == high:
+        return ["1 = 1"]
+    cuts = sorted({low + (high - low) * step // count for step in range(1, count + 1)})
+    texts = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+    return [
+        f"{column} < {texts[0]}",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(texts)),
+        f"{column} >= {texts[-1]} OR {column} IS NULL",
+    ]
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database at a JDBC `url`, used through at most `connections` at once per table.
+
+    `properties` holds the login and any other connection settings.
+    """
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+
+    def _options(self) -> dict[str, str]:
+        return {**_TRANSFER, **self.properties, "url": self.url}
+
+    def query(self, statement: str) -> DataFrame:
+        """The result of a statement that the database runs itself."""
+        return self.spark.read.format("jdbc").options(**self._options(), query=statement).load()
+
+    def read(self, table: str, split_column: str) -> DataFrame:
+        """A table, read in parallel ranges of `split_column`. Rows where it is null come too.
+
+        Spark's own range splitting refuses zone-less times, so the ranges are spelled out.
+        """
+        name, column = _identifier(table), _identifier(split_column)
+        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}"
+        ranges = _range_conditions(column, *self.query(bounds).first(), self.connections)
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=self._options())
+
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Write a table that doesn't exist yet, and check that it got every row exactly once.
+
+        JDBC commits per task, so a task that is retried after its commit would double its rows.
+        """
+        name = _identifier(table)
+        writer = rows.write.format("jdbc").mode("errorifexists")
+        writer.options(**self._options(), dbtable=name, numPartitions=self.connections).save()
+        written = self.query(f"SELECT COUNT(*) AS written FROM {name}").first()[0]
+        if written != (expected := rows.count()):
+            raise RuntimeError(f"{table} got {written} rows instead of {expected}")
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Load tables under staging names, then switch them all in with one transaction.
+
+        Nothing is dropped. Returns the names under which the replaced tables were kept.
+        """
+        token = uuid.uuid4().hex[:8]
+        staged = {table: f"{table}_new_{token}" for table in tables}
+        run_concurrently(
+            self.spark, [partial(self.create, staged[table], rows) for table, rows in tables.items()]
+        )
+        with self._transaction() as connection:
+            kept = {name: f"{name}_old_{token}" for name in tables if _exists(connection, name)}
+            for name in tables:
+                if name in kept:
+                    self._rename(connection, name, kept[name])
+                self._rename(connection, staged[name], name)
+        return kept
+
+    def _rename(self, connection: JavaObject, old: str, new: str) -> None:
+        is_derby = self.url.startswith("jdbc:derby:")
+        command = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        with closing(connection.createStatement()) as statement:
+            statement.executeUpdate(command.format(_identifier(old), _identifier(new)))
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _exists(connection: JavaObject, table: str) -> bool:
+    """JDBC takes the name as a LIKE pattern, in which `_` matches anything, so hits are checked."""
+    metadata = connection.getMetaData()
+    with closing(metadata.getTables(None, connection.getSchema(), table, None)) as found:
+        while found.next():
+            if found.getString("TABLE_NAME") == table:
+                return True
+    return False
+
+
+def import_tables(
+    database: Database, lake: Lake, split_columns: Mapping[str, str] = SPLIT_COLUMNS
+) -> None:
+    """Copy tables into the lake side by side. They appear together, or not at all."""
+    with lake.commit() as change:
+
+        def copy(table: str) -> None:
+            change.replace(table, database.read(table, split_columns[table]))
+
+        run_concurrently(lake.spark, [partial(copy, table) for table in split_columns])
+
+
+def publish_tables(lake: Lake, database: Database, tables: Sequence[str]) -> dict[str, str]:
+    """Replace database tables by the lake's; returns the names that the old ones are kept under."""
+    return database.publish({name: lake.read(name, undeclared_columns=True) for name in tables})

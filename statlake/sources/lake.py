@@ -1,0 +1,350 @@
+"""A folder of Parquet tables that jobs change all at once or not at all.
+
+A lake starts as plain `<table>.parquet` files or folders. A job writes its output to new folders
+under `data/` and then publishes one small numbered file under `_versions/`, which lists the
+folders that now make up each table. Whenever a job stops, readers see the old version or the new
+one. Nothing is overwritten or deleted, so old versions stay readable.
+"""
+
+from __future__ import annotations
+
+import json
+import operator
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from statlake.catalog import MASTER_TABLES, Endpoint, League, read_endpoints, read_leagues
+from statlake.functions.names import quoted
+from statlake.operators.evolution import union_widening
+from statlake.operators.frames import local_frame, look_up
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import scratch_folder
+from statlake.sources import schemas
+from statlake.sources.files import Files
+
+# Columns of a table that is kept as a log of upserts.
+VERSION = "_version"
+REMOVED = "_removed"
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the same table first. Running the job again resolves it."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """Folders of one table that share a layout, less the rows that later loads replaced."""
+
+    schema: str
+    folders: list[str]
+    partition_by: list[str] = field(default_factory=list)
+    replaced_where: list[dict[str, str]] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class Table:
+    """What a table consists of. With `keys`, it is a log in which each key's last entry counts."""
+
+    parts: list[Part] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    def with_part(self, part: Part) -> Table:
+        """Add folders, to a part of the same layout if there is one, so that one scan reads all."""
+        for index, known in enumerate(self.parts):
+            same_home = _parent(known.folders[0]) == _parent(part.folders[0])
+            if replace(part, folders=known.folders) == known and (
+                same_home or not part.partition_by
+            ):
+                grown = replace(known, folders=known.folders + part.folders)
+                return replace(self, parts=[*self.parts[:index], grown, *self.parts[index + 1 :]])
+        return replace(self, parts=[*self.parts, part])
+
+
+class Lake:
+    """One version of the tables under `root`: the latest, unless `version` names an earlier one.
+
+    All reads through one instance see that version, until its own commit or `refresh`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, version: int | None = None) -> None:
+        self.spark = spark
+        self._files = Files(spark)
+        self.root = self._files.absolute(root)
+        if not self._files.exists(self.root):
+            raise FileNotFoundError(f"No such lake folder: {root}")
+        self.version = 0
+        self._plain_root = self.root
+        self._tables: dict[str, Table] = {}
+        self._load(self._latest_version() if version is None else version)
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> Lake:
+        """Open the lake at `root`, making the folder if it is absent."""
+        Files(spark).make_folder(root)
+        return cls(spark, root)
+
+    def branch(self, root: str | None = None) -> Lake:
+        """A lake that starts with these tables, uncopied, and keeps its changes to itself.
+
+        By default it lives in the shared scratch space, which makes any job on it a dry run.
+        """
+        branch = Lake.create(self.spark, root or scratch_folder(self.spark, "lake"))
+        if branch.version:
+            raise FileExistsError(f"{root} holds a lake already")
+        branch._plain_root, branch._tables = self._plain_root, dict(self._tables)
+        return branch
+
+    def refresh(self) -> None:
+        """Move on to the latest version."""
+        self._load(self._latest_version())
+
+    @cached_property
+    def leagues(self) -> tuple[League, ...]:
+        """The configured leagues."""
+        return read_leagues(self.read("leagues"))
+
+    @cached_property
+    def endpoints(self) -> tuple[Endpoint, ...]:
+        """The endpoint catalog."""
+        return read_endpoints(self.read("endpoints"))
+
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+        if name in self._tables:
+            return True
+        return name == _folder_name(name) and self._files.exists(self._plain_path(name))
+
+    def table_names(self) -> list[str]:
+        """The tables that jobs have written, and the declared ones that exist."""
+        return sorted({*self._tables, *filter(self.has, schemas.COLUMNS)})
+
+    def read(self, name: str, *, undeclared_columns: bool = False) -> DataFrame:
+        """The rows of a table. A declared table that doesn't exist yet is empty.
+
+        A plain table is read with its declared columns. A job that rewrites it must not lose any
+        others, and asks for `undeclared_columns` too.
+        """
+        declared = name in schemas.COLUMNS
+        if not self.has(name):
+            if not declared:
+                raise FileNotFoundError(f"No table {name} in {self.root}")
+            return local_frame(self.spark, [], schemas.ddl(name))
+        if name not in self._tables and declared and not undeclared_columns:
+            return self.spark.read.schema(schemas.ddl(name)).parquet(self._plain_path(name))
+        return self.read_some(name, lambda rows: rows)
+
+    def masters(self) -> dict[str, DataFrame]:
+        """The three master tables, by the id column that each lists."""
+        return {id_column: self.read(table) for id_column, table in MASTER_TABLES.items()}
+
+    def read_some(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of a table that `choose` keeps.
+
+        In a log of upserts the choice is made before the entries are resolved, so that only the
+        chosen keys are shuffled. If it keeps any entry of a key, it must keep the last one.
+        """
+        table = self._table(name)
+        if not table.parts:
+            return self.read(name)
+        rows = choose(union_widening([self._scan(part) for part in table.parts]))
+        if not table.keys:
+            return rows
+        columns = [column for column in rows.columns if column not in (VERSION, REMOVED)]
+        if sum(len(part.folders) for part in table.parts) > 1:
+            rows = greatest_per_key(rows, table.keys, [VERSION])
+        return rows.where(~F.col(REMOVED)).select(*columns)
+
+    def read_stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """A declared plain table as a stream of the files that arrive in its folder."""
+        path = self._plain_path(name)
+        if self._files.is_file(path):
+            # A file source takes a folder or a pattern, but not the name of a single file.
+            path = f"{self._plain_root}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(schemas.ddl(name)).options(**options or {}).parquet(path)
+
+    @contextmanager
+    def commit(self) -> Iterator[Change]:
+        """Collect writes to any number of tables, and publish them together if nothing fails."""
+        change = Change(self)
+        yield change
+        if not change.tables:
+            return
+        expected = {name: self._tables.get(name) for name in change.tables}
+        while not self._publish({**self._tables, **change.tables}):
+            self.refresh()
+            if clashes := [name for name in expected if self._tables.get(name) != expected[name]]:
+                raise ConcurrentChangeError(f"Another job changed {', '.join(clashes)}")
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small loads have fragmented. Its rows stay the same."""
+        rows = self.read(name, undeclared_columns=True)
+        table = self._table(name)
+        partition_by = table.parts[0].partition_by
+        rows = rows.hint("rebalance", *partition_by)
+        with self.commit() as change:
+            change.tables[name] = Table()
+            if table.keys:
+                change.upsert(name, rows, table.keys)
+            else:
+                change.append(name, rows, partition_by=partition_by)
+
+    def _plain_path(self, name: str) -> str:
+        return f"{self._plain_root}/{name}.parquet"
+
+    def _table(self, name: str) -> Table:
+        if name in self._tables:
+            return self._tables[name]
+        if not self.has(name):
+            return Table()
+        path = self._plain_path(name)
+        return Table([Part(_schema_text(self.spark.read.parquet(path)), [path])])
+
+    def _scan(self, part: Part) -> DataFrame:
+        reader = self.spark.read.schema(part.schema)
+        if part.partition_by:
+            rows = reader.option("basePath", _parent(part.folders[0])).parquet(*part.folders)
+            rows = rows.selectExpr(*map(quoted, StructType.fromDDL(part.schema).names))
+        else:
+            rows = reader.parquet(*part.folders)
+        for values in part.replaced_where:
+            matches = (F.col(column).eqNullSafe(value) for column, value in values.items())
+            rows = rows.where(~reduce(operator.and_, matches))
+        return rows
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few growing and shrinking steps find the last one."""
+        version, step = self.version, 1
+        while step:
+            if self._files.exists(self._version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+    def _load(self, version: int) -> None:
+        if version == self.version:
+            return
+        saved = json.loads(self._files.read_text(self._version_file(version)))
+
+        def located(path: str) -> str:
+            """Follow the lake if its folder has been moved or copied since."""
+            inside = f"{path}/".startswith(f"{saved['root']}/")
+            return self.root + path.removeprefix(saved["root"]) if inside else path
+
+        def part(entry: dict) -> Part:
+            return Part(**{**entry, "folders": [located(folder) for folder in entry["folders"]]})
+
+        tables = {
+            name: Table([part(entry) for entry in table["parts"]], table["keys"])
+            for name, table in saved["tables"].items()
+        }
+        self._plain_root = located(saved["plain_root"])
+        self._move_to(version, tables)
+
+    def _publish(self, tables: dict[str, Table]) -> bool:
+        content = {
+            "root": self.root,
+            "plain_root": self._plain_root,
+            "tables": {name: asdict(table) for name, table in sorted(tables.items())},
+        }
+        version = self.version + 1
+        published = self._files.publish_text(self._version_file(version), json.dumps(content))
+        if published:
+            self._move_to(version, tables)
+        return published
+
+    def _move_to(self, version: int, tables: dict[str, Table]) -> None:
+        for cached in ("leagues", "endpoints"):
+            if tables.get(cached) != self._tables.get(cached):
+                vars(self).pop(cached, None)
+        self.version, self._tables = version, tables
+
+
+class Change:
+    """Writes that no reader sees until their commit. Different tables may be written in parallel.
+
+    The methods that write one table return the rows as read back from the new files.
+    """
+
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+        self.tables: dict[str, Table] = {}
+
+    def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows. They may bring new columns or wider types; stored files are left alone."""
+        return self._write(name, self._table(name), rows, partition_by)
+
+    def replace(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table."""
+        return self._write(name, Table(), rows, partition_by)
+
+    def replace_where(self, name: str, values: dict[str, str], rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of those that have all `values`, without rewriting the others."""
+        parts = [
+            part
+            if values in part.replaced_where
+            else replace(part, replaced_where=[*part.replaced_where, values])
+            for part in self._table(name).parts
+        ]
+        return self._write(name, Table(parts), rows, ())
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Log a new state for some keys, at a cost that doesn't depend on the table's size.
+
+        `rows` has one row per key. Those marked in an optional column REMOVED remove their key.
+        """
+        table = replace(self._table(name), keys=list(keys))
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        version = sum(len(part.folders) for part in table.parts)
+        logged = self._write(name, table, rows.withColumn(VERSION, F.lit(version)), ())
+        return logged.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
+
+    def append_split(self, rows: DataFrame, name_column: str, names: Sequence[str]) -> None:
+        """Append each row to the table that its `name_column` names, all in a single write."""
+        labels = {name: f"{_folder_name(name)}-{index}" for index, name in enumerate(names)}
+        folder = self._new_folder("endpoint_tables")
+        labelled = rows.withColumn(name_column, look_up(F.col(name_column), labels))
+        labelled.write.partitionBy(name_column).parquet(folder)
+        schema = _schema_text(rows.drop(name_column))
+        for name, label in labels.items():
+            part = Part(schema, [f"{folder}/{name_column}={label}"])
+            self.tables[name] = self._table(name).with_part(part)
+
+    def _table(self, name: str) -> Table:
+        return self.tables[name] if name in self.tables else self._lake._table(name)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self._lake.root}/data/{_folder_name(name)}/load_token=x{uuid.uuid4().hex}"
+
+    def _write(
+        self, name: str, kept: Table, rows: DataFrame, partition_by: Sequence[str]
+    ) -> DataFrame:
+        part = Part(_schema_text(rows), [self._new_folder(name)], list(partition_by))
+        rows.write.partitionBy(*partition_by).parquet(part.folders[0])
+        self.tables[name] = kept.with_part(part)
+        return self._lake._scan(part)
+
+
+def _schema_text(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
+def _folder_name(table: str) -> str:
+    """Table names may come from the data, so they never reach a path as they are."""
+    return re.sub(r"[^A-Za-z0-9_-]", "_", table)[:100].lstrip("_") or "table"
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

@@ -1,0 +1,41 @@
+"""The landing folder, into which the collector drops its responses as JSON lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake.operators.frames import local_frame
+from statlake.sources import schemas
+from statlake.sources.files import Files
+
+_SCHEMA = f"{schemas.ddl('api_responses')}, broken_line string"
+_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_READ_OPTIONS = {"columnNameOfCorruptRecord": "broken_line", "maxStringLen": str(2**31 - 1)}
+_SOURCE_FILE = "_metadata.file_path AS source_file"
+
+
+def write_landing_files(responses: DataFrame, folder: str) -> None:
+    """Add responses to a landing folder, for instance to replay them into another lake."""
+    columns = schemas.COLUMNS["api_responses"]
+    responses.select(*columns).write.mode("append").options(**_WRITE_OPTIONS).json(folder)
+
+
+def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses, each with its `source_file`. An absent folder holds none.
+
+    A line that doesn't fit the declared schema is kept whole in the column `broken_line`.
+    """
+    if not Files(spark).exists(folder):
+        return local_frame(spark, [], f"{_SCHEMA}, source_file string")
+    reader = spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, **_READ_OPTIONS)
+    return reader.json(folder).selectExpr("*", _SOURCE_FILE)
+
+
+def stream_landing_files(
+    spark: SparkSession, folder: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """The same columns as `read_landing_files`, as the files arrive."""
+    reader = spark.readStream.schema(_SCHEMA).options(
+        recursiveFileLookup=True, **_READ_OPTIONS, **(options or {})
+    )
+    return reader.json(folder).selectExpr("*", _SOURCE_FILE)

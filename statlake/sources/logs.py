@@ -1,0 +1,62 @@
+"""Events in the workers' log files. Lines that don't follow the formats exactly are ignored."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RUNNER_LOG = "runner.log"
+WORKER_LOG = "worker.log"
+SUCCESS = "completed successfully."
+
+_TIME = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
+_RUNNER_LINE = (
+    rf"\A\[{_TIME}\] \[-?\d+/-?\d+\] "
+    r"(?=(?:Starting|Completed) \S+\z|FAILED \S+ \(exit code -?\d+\)\z)"
+    r"(\w+) (\S+)(?: \(exit code (-?\d+)\))?"
+)
+_WORKER_PREFIX = r"(?s)\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) - [A-Z]+ - "
+_CLAIM = rf"{_WORKER_PREFIX}Claimed job #(-?\d+): (.+)\z"
+_OUTCOME = rf"{_WORKER_PREFIX}Job #(-?\d+) \((.+?)\) (.*)\z"
+_JOB_ID = rf"{_WORKER_PREFIX}(?:Claimed job|Job) #(-?\d+)"
+
+
+def _group(pattern: str, index: int) -> Column:
+    return F.regexp_extract("log_line", pattern, index)
+
+
+def runner_events(worker_logs: DataFrame) -> DataFrame:
+    """The 'Starting', 'Completed' and 'FAILED' lines of runner.log. Repeated lines repeat.
+
+    Columns: worker_ip, line_no, logged_at, verb, endpoint_name and, after 'FAILED', exit_code.
+    """
+    lines = worker_logs.where(
+        (F.col("log_name") == RUNNER_LOG) & F.col("log_line").rlike(_RUNNER_LINE)
+    )
+    return lines.select(
+        "worker_ip",
+        "line_no",
+        _group(_RUNNER_LINE, 1).try_cast("timestamp_ntz").alias("logged_at"),
+        _group(_RUNNER_LINE, 2).alias("verb"),
+        _group(_RUNNER_LINE, 3).alias("endpoint_name"),
+        F.nullif(_group(_RUNNER_LINE, 4), F.lit("")).try_cast("int").alias("exit_code"),
+    ).where("logged_at IS NOT NULL")
+
+
+def job_events(worker_logs: DataFrame) -> DataFrame:
+    """The claims and outcomes in worker.log. Repeated lines repeat.
+
+    Columns: worker_ip, line_no, logged_at, job_id, is_claim, a claim's endpoint_name, and an
+    outcome's closing words as `outcome`.
+    """
+    line = F.col("log_line")
+    is_claim = line.rlike(_CLAIM)
+    lines = worker_logs.where((F.col("log_name") == WORKER_LOG) & (is_claim | line.rlike(_OUTCOME)))
+    time = F.translate(_group(_WORKER_PREFIX, 1), ",", ".")
+    return lines.select(
+        "worker_ip",
+        "line_no",
+        time.try_cast("timestamp_ntz").alias("logged_at"),
+        _group(_JOB_ID, 2).try_cast("bigint").alias("job_id"),
+        is_claim.alias("is_claim"),
+        F.when(is_claim, _group(_CLAIM, 3)).alias("endpoint_name"),
+        F.when(~is_claim, _group(_OUTCOME, 4)).alias("outcome"),
+    ).where("logged_at IS NOT NULL AND job_id IS NOT NULL")

@@ -1,0 +1,43 @@
+"""Free-form queries over the lake in `data_dir`."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.sources.adhoc import run_sql
+from statlake.sources.lake import Lake
+
+HOME_GAME_COVERAGE = """
+WITH games AS (
+    SELECT DISTINCT league_name, game_id, season, home_team_id AS team_id FROM master_games
+), teams AS (
+    SELECT league_name, team_id, max(full_name) AS full_name
+    FROM master_teams GROUP BY league_name, team_id
+), stored AS (
+    SELECT DISTINCT league_name, game_id, true AS is_stored
+    FROM game_stats WHERE endpoint_name = :endpoint AND dataset = :dataset
+), counted AS (
+    SELECT league_name, season, team_id,
+           count(game_id) AS home_games, count(is_stored) AS stored_games
+    FROM games LEFT JOIN stored USING (league_name, game_id)
+    GROUP BY league_name, season, team_id
+)
+SELECT league_name, season, team_id, full_name, home_games, stored_games
+FROM counted LEFT JOIN teams USING (league_name, team_id)
+"""
+
+
+def run_user_sql(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statement: str = HOME_GAME_COVERAGE,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """A SQL statement with bound parameters; by default, each team's stored home box scores."""
+    if parameters is None and statement == HOME_GAME_COVERAGE:
+        parameters = {"endpoint": defaults.BOX_SCORE, "dataset": "a"}
+    return run_sql(Lake(spark, data_dir), statement, parameters)

@@ -1,0 +1,170 @@
+"""Reading the JSON of a response: its parameters, its datasets and their rows.
+
+A body is *readable* if it is complete JSON of the form
+`{"datasets": [{"headers": [text, ...], "rows": [[cell, ...], ...]}, ...]}`. No part of any other
+body is used. A response *has data* if it is readable and some dataset has a row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.cells import cell_text, convert, mark_text
+from statlake.functions.names import NULLABLE_ENDING, plain_name, plain_text
+
+# One response is later than another by these columns.
+RESPONSE_ORDER = ["fetched_at", "response_id"]
+
+# Conditions and measures on the column `datasets`, in SQL.
+HAS_DATA = "coalesce(exists(datasets, dataset -> size(dataset.rows) > 0), false)"
+FIRST_HAS_ROWS = "coalesce(array_size(get(datasets, 0).rows) > 0, false)"
+DATA_ROWS = "aggregate(datasets, 0L, (total, dataset) -> total + size(dataset.rows))"
+
+_BODY = "struct<datasets: array<struct<headers: array<string>, rows: array<array<string>>>>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": str(2**31 - 1),
+}
+_IS_WHOLE = "_json.corrupt IS NULL AND _json.closed AND array_size(_json.content) = 1"
+_ALL_DATASETS_FORMED = """forall(get(_json.content, 0).datasets, dataset ->
+    dataset.headers IS NOT NULL AND forall(dataset.rows, cells -> cells IS NOT NULL))"""
+_HEADER_IS_NOT_TEXT = r'"headers"\s*+:\s*+\[\s*+(?:"(?:[^"\\]++|\\.)*+"\s*+,\s*+)*+[^"\]]'
+
+
+def _with_json(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
+    """Parse `text` into the column `_json`.
+
+    Spark ignores whatever follows a JSON value, so the text is put in an envelope whose end must
+    be reached. Exploding a list of one keeps Catalyst from copying the parse into later filters.
+    """
+    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    schema = f"content array<{data_type}>, closed boolean, corrupt string"
+    return rows.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+
+
+def with_parameters(responses: DataFrame) -> DataFrame:
+    """Add `parameters`, the map of `params`; empty unless that is a JSON object."""
+    parameters = f"coalesce(if({_IS_WHOLE}, get(_json.content, 0), NULL), map())"
+    parsed = _with_json(responses, F.col("params"), "map<string, string>")
+    return parsed.withColumn("parameters", F.expr(parameters)).drop("_json")
+
+
+def parameter(name: str | Column) -> Column:
+    """The text of a parameter. `x_nullable` stands for `x` where that is absent."""
+    key = F.lit(name)
+    parameters = F.col("parameters")
+    spelling = F.when(F.map_contains_key(parameters, key), key).otherwise(
+        F.concat(key, F.lit(NULLABLE_ENDING))
+    )
+    return F.try_element_at(parameters, spelling)
+
+
+def request_key() -> Column:
+    """A text that is equal for requests with the same parameters, in any order or quoting."""
+    return F.expr("to_json(sort_array(map_entries(parameters)))")
+
+
+def with_datasets(responses: DataFrame, *, marked: bool = False) -> DataFrame:
+    """Add `datasets`, the list of the body's headers and rows; null unless the body is readable.
+
+    With `marked`, headers and cells are marked as in `statlake.functions.cells`.
+    """
+    body = F.col("body")
+    text = F.when(~body.rlike(_HEADER_IS_NOT_TEXT), mark_text(body) if marked else body)
+    datasets = f"if({_IS_WHOLE} AND {_ALL_DATASETS_FORMED}, get(_json.content, 0).datasets, NULL)"
+    return _with_json(responses, text, _BODY).withColumn("datasets", F.expr(datasets)).drop("_json")
+
+
+def each_dataset(replies: DataFrame, *, marked: bool = False) -> DataFrame:
+    """Turn `datasets` into one row each, with `dataset_pos`, `headers` and `rows`.
+
+    For `marked` datasets the headers are unmarked again, and the cells stay marked.
+    """
+    carried = [name for name in replies.columns if name not in ("body", "datasets")]
+    headers = F.col("_dataset.headers")
+    return replies.select(
+        *carried, F.posexplode("datasets").alias("dataset_pos", "_dataset")
+    ).select(
+        *carried,
+        "dataset_pos",
+        (F.transform(headers, cell_text) if marked else headers).alias("headers"),
+        "_dataset.rows",
+    )
+
+
+def filled_datasets(replies: DataFrame, *, marked: bool = False) -> DataFrame:
+    """Like `each_dataset`, without the empty ones. They still count for `dataset_pos`."""
+    return each_dataset(replies, marked=marked).where("size(rows) > 0")
+
+
+def only_first(replies: DataFrame) -> DataFrame:
+    """Cut `datasets` down to the one at position 0."""
+    return replies.withColumn("datasets", F.expr("slice(datasets, 1, 1)"))
+
+
+def only_first_filled(replies: DataFrame) -> DataFrame:
+    """Cut `datasets` down to the first one that has rows."""
+    filled = F.expr("filter(datasets, dataset -> size(dataset.rows) > 0)")
+    return only_first(replies.withColumn("datasets", filled))
+
+
+def of_endpoints(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    """The responses of the named endpoints."""
+    return responses.where(F.col("endpoint_name").isin(list(endpoints)))
+
+
+@dataclass(frozen=True)
+class Field:
+    """A typed column to read from a dataset.
+
+    It comes from the first of `headers` that the dataset has, given in plain form. Without
+    `headers`, it comes from the header that matches its own name.
+    """
+
+    name: str
+    data_type: str = "string"
+    headers: tuple[str, ...] = ()
+
+    def position(self) -> Column:
+        """Where the field stands in the column `_names`, from 1; null if it is absent."""
+        found = [
+            f"nullif(array_position(_names, '{plain_text(header)}'), 0)"
+            for header in self.headers or (self.name,)
+        ]
+        return F.expr(f"int(coalesce({', '.join(found)}))")
+
+
+def dataset_rows(
+    datasets: DataFrame,
+    fields: Sequence[Field],
+    *,
+    naming: Callable[[Column], Column] = plain_name,
+    leftovers: str | None = None,
+) -> DataFrame:
+    """One row per row of each dataset, with `row_pos` and the typed `fields`.
+
+    Headers are matched once per dataset, after `naming`. Absent and unconvertible cells are null.
+    If `leftovers` names a column, it keeps the headers and cells that no field took.
+    """
+    carried = [name for name in datasets.columns if name not in ("headers", "rows")]
+    positions = {f"_at_{field.name}": field.position() for field in fields}
+    rows = (
+        datasets.withColumn("_names", F.transform("headers", naming))
+        .withColumns(positions)
+        .selectExpr(*carried, *positions, "headers", "posexplode(rows) AS (row_pos, _cells)")
+    )
+    values = [
+        convert(F.expr(f"try_element_at(_cells, {position})"), field.data_type).alias(field.name)
+        for field, position in zip(fields, positions, strict=True)
+    ]
+    if leftovers:
+        cells = "transform(headers, (header, at) -> struct(header AS header, get(_cells, at) AS cell))"
+        taken = f"array_contains(array({', '.join(positions)}), at + 1)"
+        values.append(F.expr(f"filter({cells}, (cell, at) -> {taken} IS NOT TRUE)").alias(leftovers))
+    return rows.select(*carried, "row_pos", *values)

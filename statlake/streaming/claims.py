@@ -1,0 +1,74 @@
+"""Matching job claims with their outcomes as log lines arrive, in whatever order they do."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.functions.times import moment, period_start
+from statlake.operators.ordering import SLICE, with_least_following
+from statlake.session import materialize
+from statlake.sources import logs
+from statlake.sources.lake import Lake
+from statlake.streaming.runner import StreamJob, stored_for
+
+EVENTS = "job_events"
+STATES = "job_states"
+
+JOB_LIMIT = timedelta(hours=defaults.JOB_LIMIT_HOURS)
+
+# A job that hits the limit is logged a little after it.
+OUTCOME_WINDOW = JOB_LIMIT + timedelta(hours=1)
+
+_JOB = ["worker_ip", "job_id"]
+_LINE = ["worker_ip", "line_no"]
+
+
+def match_claims(events: DataFrame) -> DataFrame:
+    """Each claim among distinct events, with its worker's next outcome for the job, if in time.
+
+    A job that is claimed over and over would make a range join quadratic, so the next outcome is
+    found by an ordered scan. At equal times, claims come before outcomes.
+    """
+    sliced = events.withColumns(
+        {
+            SLICE: period_start(F.col("logged_at"), timedelta(hours=1)),
+            "is_outcome": ~F.col("is_claim"),
+        }
+    )
+    state = F.when(F.col("outcome") == logs.SUCCESS, "completed").otherwise("failed")
+    ending = F.when(F.col("is_outcome"), F.struct("logged_at", "line_no", state.alias("state")))
+    in_time = F.expr("ending.logged_at - logged_at") <= F.lit(OUTCOME_WINDOW)
+    return (
+        with_least_following(sliced, _JOB, ["logged_at", "is_outcome"], ending, "ending")
+        .where("is_claim")
+        .withColumn("ending", F.when(in_time, F.col("ending")))
+        .selectExpr(
+            *_LINE,
+            "job_id",
+            "endpoint_name",
+            "logged_at AS claimed_at",
+            "ending.logged_at AS ended_at",
+            "coalesce(ending.state, 'running') AS state",
+        )
+    )
+
+
+def _fold(lake: Lake, batch: DataFrame) -> None:
+    arrived = materialize(batch.distinct())
+    known = stored_for(lake, EVENTS, arrived, _JOB)
+    with lake.commit() as change:
+        new = change.append(EVENTS, arrived.join(known, _LINE, "left_anti"))
+        change.upsert(STATES, match_claims(new.unionByName(known)), _LINE)
+
+
+def job_states(lake: Lake, as_of: datetime) -> DataFrame:
+    """Every claim's state. A dead worker logs nothing, so staleness is judged when reading."""
+    overdue = (F.col("state") == "running") & (F.col("claimed_at") < moment(as_of - JOB_LIMIT))
+    return lake.read(STATES).withColumn("state", F.when(overdue, "stale").otherwise(F.col("state")))
+
+
+JOB = StreamJob("job_tracking", "worker_logs", logs.job_events, _fold)

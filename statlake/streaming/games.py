@@ -1,0 +1,43 @@
+"""A games master kept from a stream of listings, in which the latest call wins whenever it comes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.masters.listings import GAMES, LISTING_COLUMNS, listed_rows
+from statlake.operators.gaps import GAME
+from statlake.session import materialize
+from statlake.sources.lake import Lake
+from statlake.sources.replies import of_endpoints
+from statlake.sources.schemas import conform
+from statlake.streaming.runner import StreamJob, stored_for
+
+TABLE = "live_master_games"
+
+
+def _listed_games(responses: DataFrame) -> DataFrame:
+    listings = of_endpoints(responses, [GAMES.listing]).select(*LISTING_COLUMNS)
+    times = dict.fromkeys(["created_at", "updated_at"], F.col("fetched_at"))
+    games = listed_rows(listings, GAMES).where("game_id IS NOT NULL")
+    return conform(games.withColumns(times), TABLE)
+
+
+def _merge(versions: DataFrame) -> DataFrame:
+    """A stored row remembers the call it came from, so it competes like any listed one."""
+    values = F.struct(*(name for name in versions.columns if name not in (*GAME, "created_at")))
+    merged = versions.groupBy(*GAME).agg(
+        F.max_by(values, F.struct("updated_at", "response_id", "row_pos")).alias("last"),
+        F.min("created_at").alias("created_at"),
+    )
+    return conform(merged.select("*", "last.*"), TABLE)
+
+
+def _fold(lake: Lake, batch: DataFrame) -> None:
+    arrived = materialize(_merge(batch))
+    merged = _merge(arrived.unionByName(stored_for(lake, TABLE, arrived, GAME)))
+    with lake.commit() as change:
+        change.upsert(TABLE, merged, GAME)
+
+
+JOB = StreamJob("master_games", "api_responses", _listed_games, _fold)

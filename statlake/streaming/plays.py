@@ -1,0 +1,60 @@
+"""Running team totals from streamed plays, which may be sent again or corrected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.operators import gaps
+from statlake.operators.frames import union_all
+from statlake.operators.gaps import GAME
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import materialize, run_concurrently
+from statlake.sources.lake import REMOVED, Lake
+from statlake.sources.schemas import conform
+from statlake.streaming.runner import StreamJob, stored_for
+
+PLAYS = "live_plays"
+TOTALS = "live_play_totals"
+
+_PLAY = [*GAME, "action_number"]
+_SIDE = [*GAME, "team_id"]
+_VERSION = ["data_collected_date", "points", "team_id"]
+
+
+def _plays(game_stats: DataFrame) -> DataFrame:
+    return conform(gaps.endpoint_rows(game_stats, [defaults.PLAY_BY_PLAY]).dropna(subset=_PLAY), PLAYS)
+
+
+def total_changes(before: DataFrame, current: DataFrame) -> DataFrame:
+    """Team totals of the `current` plays. A team that has lost all its plays is marked REMOVED."""
+    return (
+        union_all([current, before.select(*_SIDE)])
+        .groupBy(*_SIDE)
+        .agg(
+            F.expr("count(action_number) AS plays"),
+            F.expr("coalesce(sum(points), 0) AS points"),
+            F.expr("max(action_number) AS last_action"),
+        )
+        .withColumn(REMOVED, F.col("plays") == 0)
+    )
+
+
+def _fold(lake: Lake, batch: DataFrame) -> None:
+    """A correction can move a play to the other team, so the batch's games are added up anew."""
+    arrived = materialize(greatest_per_key(batch, _PLAY, _VERSION))
+    before = stored_for(lake, PLAYS, arrived, GAME)
+    versions = union_all([arrived, before.withColumn("is_stored", F.lit(True))])
+    current = greatest_per_key(versions, _PLAY, [*_VERSION, "is_stored"])
+    with lake.commit() as change:
+        run_concurrently(
+            lake.spark,
+            [
+                lambda: change.upsert(PLAYS, conform(current.where("is_stored IS NULL"), PLAYS), _PLAY),
+                lambda: change.upsert(TOTALS, total_changes(before, current), _SIDE),
+            ],
+        )
+
+
+JOB = StreamJob("live_play_totals", "game_stats", _plays, _fold)

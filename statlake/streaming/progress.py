@@ -1,0 +1,69 @@
+"""Following a backfill live: how many of the games missing at its start have been filled since."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import game_endpoints, names
+from statlake.operators import gaps
+from statlake.operators.frames import add_up, for_each
+from statlake.operators.gaps import ENDPOINT_TABLE
+from statlake.session import materialize, run_concurrently
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.streaming.runner import StreamJob, stored_for
+
+GAMES = "backfill_games"
+PROGRESS = "backfill_progress"
+
+# A game's state is its place in this list, and only ever moves forward.
+STATES = ("untouched", "tried_only", "filled")
+
+_GAME = [*ENDPOINT_TABLE, "game_id"]
+
+
+def _note_missing_games(lake: Lake) -> None:
+    """The missing games are found once, so later batches never read the large stored table."""
+    if lake.has(PROGRESS):
+        return
+    endpoints = names(game_endpoints(lake.endpoints))
+    master = lake.read("master_games")
+    missing = gaps.missing_requests(
+        gaps.distinct_keys(master, "game_id"), lake.read("game_stats"), endpoints, "game_id"
+    )
+    tables = for_each(gaps.distinct_keys(master), "endpoint_name", endpoints)
+    with lake.commit() as change:
+        counts = change.upsert(GAMES, missing.withColumn("state", F.lit(0)), _GAME).selectExpr(
+            *ENDPOINT_TABLE, "1 missing_at_start", "0 filled", "0 tried_only", "1 untouched"
+        )
+        change.replace(PROGRESS, add_up([tables, counts], ENDPOINT_TABLE))
+
+
+def _attempts(responses: DataFrame) -> DataFrame:
+    calls = replies.with_parameters(responses).withColumn("game_id", replies.parameter("game_id"))
+    parsed = replies.with_datasets(calls.where("game_id IS NOT NULL"))
+    return parsed.selectExpr(*_GAME, f"if({replies.FIRST_HAS_ROWS}, 2, 1) AS reached")
+
+
+def _fold(lake: Lake, batch: DataFrame) -> None:
+    arrived = materialize(batch.groupBy(*_GAME).agg(F.max("reached").alias("reached")))
+    moved = materialize(
+        stored_for(lake, GAMES, arrived, _GAME).join(arrived, _GAME).where("reached > state")
+    )
+    shifts = moved.selectExpr(
+        *ENDPOINT_TABLE,
+        *(f"int(reached = {n}) - int(state = {n}) AS {name}" for n, name in enumerate(STATES)),
+    )
+    progress = add_up([lake.read(PROGRESS), shifts], ENDPOINT_TABLE)
+    with lake.commit() as change:
+        run_concurrently(
+            lake.spark,
+            [
+                lambda: change.upsert(GAMES, moved.selectExpr(*_GAME, "reached AS state"), _GAME),
+                lambda: change.replace(PROGRESS, progress),
+            ],
+        )
+
+
+JOB = StreamJob("coverage_progress", "api_responses", _attempts, _fold, _note_missing_games)

@@ -1,0 +1,65 @@
+"""The streaming jobs, run over all files in `data_dir` on a scratch branch, and their results."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statlake import defaults
+from statlake.sources.lake import Lake
+from statlake.streaming import claims, games, landing, plays, progress, workers
+from statlake.streaming.runner import StreamJob
+
+
+def _after(job: StreamJob, spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark, data_dir).branch()
+    job.catch_up(lake)
+    return lake
+
+
+def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each arriving response's datasets exactly once, and describe the resulting tables."""
+    return landing.landed_summary(_after(landing.JOB, spark, data_dir))
+
+
+def stream_master_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A games master from streamed listings, where late replies never overwrite newer values."""
+    master = _after(games.JOB, spark, data_dir).read(games.TABLE)
+    return master.select(
+        "league_name",
+        "game_id",
+        "season",
+        "game_date",
+        "home_points",
+        "away_points",
+        "created_at",
+        "updated_at",
+    )
+
+
+def stream_coverage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each endpoint's missing games the arriving replies have filled or tried."""
+    return _after(progress.JOB, spark, data_dir).read(progress.PROGRESS)
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute periods in which at least half of a worker's five or more calls failed."""
+    return _after(workers.ALERT_JOB, spark, data_dir).read(workers.ALERTS)
+
+
+def stream_worker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's sessions: runs of calls that are at most five minutes apart."""
+    return _after(workers.SESSION_JOB, spark, data_dir).read(workers.SESSIONS)
+
+
+def stream_job_tracking(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Every job claim in the streamed worker logs as completed, failed, running or stale."""
+    return claims.job_states(_after(claims.JOB, spark, data_dir), as_of)
+
+
+def stream_live_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running team totals from streamed plays, each play counting once, as last corrected."""
+    return _after(plays.JOB, spark, data_dir).read(plays.TOTALS)

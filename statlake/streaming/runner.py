@@ -1,0 +1,79 @@
+"""Running a streaming job against a lake."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from statlake.functions.times import moment
+from statlake.operators.joins import join_summary
+from statlake.sources.lake import Lake
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A job that follows the files of the table `source`.
+
+    `prepare` filters and narrows the stream row by row, `fold` commits one prepared micro-batch to
+    the lake, and `set_up`, if any, runs before the stream starts.
+    """
+
+    name: str
+    source: str
+    prepare: Callable[[DataFrame], DataFrame]
+    fold: Callable[[Lake, DataFrame], None]
+    set_up: Callable[[Lake], None] | None = None
+
+    def start(
+        self, lake: Lake, arriving: DataFrame | None = None, *, every: str | None = None
+    ) -> StreamingQuery:
+        """Resume from the job's checkpoint in the lake, reading `arriving` or else its own source.
+
+        It runs a batch `every` so often, such as '1 minute', or else stops once it has caught up.
+        """
+        if self.set_up:
+            self.set_up(lake)
+
+        def fold(batch: DataFrame, _batch_id: int) -> None:
+            lake.refresh()
+            self.fold(lake, batch)
+
+        arriving = lake.read_stream(self.source) if arriving is None else arriving
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(arriving)
+            .writeStream.foreachBatch(fold)
+            .option("checkpointLocation", f"{lake.root}/_streams/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, lake: Lake, arriving: DataFrame | None = None) -> None:
+        """Process everything that has arrived since the last run, and return."""
+        query = self.start(lake, arriving)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def stored_for(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows of a table that share `keys` with some row of the batch."""
+    touched = batch.select(*keys).distinct()
+    return lake.read_some(table, lambda rows: join_summary(rows, touched, keys, "left_semi"))
+
+
+def time_span(batch: DataFrame, margin: timedelta = timedelta()) -> tuple[Column, Column]:
+    """The batch's first and last `fetched_at`, widened by `margin`; null if it is empty.
+
+    As literals, they let Parquet statistics skip the history outside of the span.
+    """
+    first, last = batch.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return F.lit(None), F.lit(None)
+    return moment(first - margin), moment(last + margin)

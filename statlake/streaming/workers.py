@@ -1,0 +1,136 @@
+"""A live view of the workers, from their calls: failure alerts and sessions of activity."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from statlake import defaults
+from statlake.functions.times import period_start
+from statlake.session import materialize
+from statlake.sources.lake import REMOVED, Change, Lake
+from statlake.sources.schemas import conform
+from statlake.streaming.runner import StreamJob, time_span
+
+ALERTS = "failure_alerts"
+ALERT_CALLS = "failure_alert_calls"
+ALERT_STEP = timedelta(minutes=5)
+ALERT_PERIOD = 2 * ALERT_STEP
+ALERT_MIN_CALLS = 5
+
+SESSIONS = "worker_sessions"
+SESSION_CALLS = "worker_session_calls"
+SESSION_GAP = timedelta(minutes=5)
+
+
+def _worker_calls(responses: DataFrame) -> DataFrame:
+    error = F.substring("error_message", 1, defaults.SHOWN_ERROR_LENGTH)
+    return responses.where("worker_ip IS NOT NULL").select(
+        "response_id", "worker_ip", "fetched_at", "elapsed_ms", error.alias("error_text")
+    )
+
+
+def _record_new_calls(change: Change, table: str, arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Append the calls that aren't `known`, in time order for later range scans; return them."""
+    new = arrived.join(known.select("response_id"), "response_id", "left_anti")
+    return change.append(table, new.sortWithinPartitions("fetched_at"))
+
+
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
+def _is_alarming(calls: str, failures: str) -> Column:
+    return (F.col(calls) >= ALERT_MIN_CALLS) & (F.col(failures) * 2 >= F.col(calls))
+
+
+def alert_changes(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The alerts that `new` calls raise or alter, and, marked REMOVED, those they withdraw."""
+    step = period_start(F.col("fetched_at"), ALERT_STEP)
+    failure_order = "nvl2(error_text, struct(fetched_at, response_id), NULL)"
+    periods = (
+        _old_and_new(known, new)
+        .withColumn("window_start", F.explode(F.array(step, step - F.lit(ALERT_STEP))))
+        .groupBy("worker_ip", "window_start")
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count(error_text) AS failures"),
+            F.expr("count_if(NOT is_new) AS calls_before"),
+            F.expr("count(error_text) FILTER (WHERE NOT is_new) AS failures_before"),
+            F.expr(f"max_by(error_text, {failure_order}) AS last_error"),
+        )
+    )
+    alarming = _is_alarming("calls", "failures")
+    changed = periods.where("calls > calls_before").where(
+        alarming | _is_alarming("calls_before", "failures_before")
+    )
+    added = {"window_end": F.col("window_start") + F.lit(ALERT_PERIOD), REMOVED: ~alarming}
+    return conform(changed.withColumns(added), ALERTS, REMOVED)
+
+
+def _fold_alerts(lake: Lake, batch: DataFrame) -> None:
+    arrived = materialize(batch.distinct())
+    nearby = F.col("fetched_at").between(*time_span(arrived, ALERT_PERIOD))
+    known = lake.read(ALERT_CALLS).where(nearby)
+    with lake.commit() as change:
+        new = _record_new_calls(change, ALERT_CALLS, arrived, known)
+        change.upsert(ALERTS, alert_changes(known, new), ["worker_ip", "window_start"])
+
+
+def session_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The sessions that `new` calls start or extend, and, marked REMOVED, those they swallow.
+
+    Calls within one gap-long period of the clock always share a session, so they are first added
+    up per period. The window therefore sees at most a few hundred rows per worker and day, however
+    busy the worker is.
+    """
+    bursts = (
+        new.groupBy("worker_ip", period_start(F.col("fetched_at"), SESSION_GAP).alias("period"))
+        .agg(
+            F.expr("min(fetched_at) AS first_call_at"),
+            F.expr("max(fetched_at) AS last_call_at"),
+            F.expr("count(*) AS calls"),
+            F.expr("count(error_text) AS failures"),
+            F.expr("coalesce(sum(elapsed_ms), 0) AS busy_ms"),
+        )
+        .drop("period")
+    )
+    in_time = Window.partitionBy("worker_ip").orderBy("first_call_at", "is_new")
+    reached = F.max("last_call_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    sessions = (
+        _old_and_new(stored, bursts)
+        .withColumn("after_gap", F.col("first_call_at") > reached + F.lit(SESSION_GAP))
+        .withColumn("session_no", F.count_if("after_gap").over(in_time))
+        .groupBy("worker_ip", "session_no")
+        .agg(
+            F.min("first_call_at").alias("start"),
+            F.expr("collect_list(if(is_new, NULL, first_call_at)) AS stored_starts"),
+            F.max("last_call_at").alias("last_call_at"),
+            *(F.sum(name).alias(name) for name in ("calls", "failures", "busy_ms")),
+            F.bool_or("is_new").alias("changed"),
+        )
+    )
+    entries = (
+        sessions.where("changed")
+        .selectExpr("*", "explode(array_union(array(start), stored_starts)) AS first_call_at")
+        .withColumn(REMOVED, F.expr("first_call_at != start"))
+    )
+    return conform(entries, SESSIONS, REMOVED)
+
+
+def _fold_sessions(lake: Lake, batch: DataFrame) -> None:
+    """A session only grows, so if any of its entries reaches the batch's span, its last does."""
+    arrived = materialize(batch.distinct())
+    first, last = time_span(arrived, SESSION_GAP)
+    known = lake.read(SESSION_CALLS).where(F.col("fetched_at").between(first, last))
+    in_reach = (F.col("last_call_at") >= first) & (F.col("first_call_at") <= last)
+    stored = lake.read_some(SESSIONS, lambda sessions: sessions.where(in_reach))
+    with lake.commit() as change:
+        new = _record_new_calls(change, SESSION_CALLS, arrived, known)
+        change.upsert(SESSIONS, session_changes(stored, new), ["worker_ip", "first_call_at"])
+
+
+ALERT_JOB = StreamJob("failure_alerts", "api_responses", _worker_calls, _fold_alerts)
+SESSION_JOB = StreamJob("worker_sessions", "api_responses", _worker_calls, _fold_sessions)
