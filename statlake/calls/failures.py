@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake import defaults
+from statlake.functions.constants import look_up
 from statlake.functions.errors import error_cause, is_permanent
 from statlake.functions.names import endpoint_prefix
-from statlake.operators.frames import look_up, union_all
+from statlake.operators.frames import union_all
 from statlake.operators.gaps import ENDPOINT_TABLE
 from statlake.operators.joins import join_skewed
 from statlake.operators.merge import new_rows, update_matches
-from statlake.operators.ordering import greatest_per_key, number_rows
+from statlake.operators.ordering import greatest_per_key, number_all_rows
 from statlake.session import materialize
 from statlake.sources import replies
 from statlake.sources.lake import Change, Lake
@@ -94,8 +95,7 @@ def record_failures(lake: Lake, change: Change, failures: DataFrame) -> DataFram
     message = F.substring("error_message", 1, defaults.STORED_ERROR_LENGTH)
     batch = materialize(failures.select(*FAILURE_KEY, message.alias("error_message"), "failed_at"))
     last_id = stored.agg(F.max("id")).first()[0] or 0
-    numbered = number_rows(new_rows(stored, batch, FAILURE_KEY), [], FAILURE_KEY, "id")
-    inserted = numbered.withColumn("id", F.col("id") + last_id)
+    inserted = number_all_rows(new_rows(stored, batch, FAILURE_KEY), FAILURE_KEY, "id", last_id + 1)
     merged = union_all([update_matches(stored, batch, FAILURE_KEY), inserted])
     return change.replace(FAILURE_LOG, merged)
 
@@ -135,3 +135,22 @@ def purge_resolved(lake: Lake) -> DataFrame:
     with lake.commit() as change:
         change.replace(FAILURE_LOG, marked.where("NOT resolved").drop("resolved"))
     return marked
+
+
+def log_patterns(failures: DataFrame) -> DataFrame:
+    """Log entries per endpoint, cause and whether they are `retryable`, with the latest message.
+
+    Every logged id is skipped for good, even if only a timeout put it there.
+    """
+    message = F.coalesce("error_message", F.lit(""))
+    shown = F.substring("error_message", 1, defaults.SHOWN_ERROR_LENGTH)
+    return failures.groupBy(
+        "endpoint_prefix",
+        error_cause(message).alias("cause"),
+        (~is_permanent(message)).alias("retryable"),
+    ).agg(
+        F.count("*").alias("entries"),
+        F.min("failed_at").alias("first_failed_at"),
+        F.max("failed_at").alias("last_failed_at"),
+        F.max_by(shown, F.struct("failed_at", "id")).alias("last_error"),
+    )

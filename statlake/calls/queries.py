@@ -32,24 +32,27 @@ def purge_resolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("id", *failures.FAILURE_KEY, "resolved")
 
 
+def failure_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure log by endpoint and cause, showing which skipped ids deserve another try."""
+    return failures.log_patterns(Lake(spark, data_dir).read(failures.FAILURE_LOG))
+
+
 def endpoint_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success rate per league and endpoint, and how many requests a retry rescued."""
     lake = Lake(spark, data_dir)
-    return health.success_rates(
-        lake.read("api_responses"), names(lake.leagues), names(lake.endpoints)
-    )
+    return health.success_rates(lake.responses(), names(lake.leagues), names(lake.endpoints))
 
 
 def weekly_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, unreadable and empty replies, and late and doubled deliveries, week by week."""
-    return health.weekly_quality(Lake(spark, data_dir).read("api_responses"))
+    return health.weekly_quality(Lake(spark, data_dir).responses())
 
 
 def response_size_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies that are unusually small or large for their endpoint. Listings vary by nature."""
     lake = Lake(spark, data_dir)
     endpoints = names(endpoint for endpoint in lake.endpoints if endpoint.master is None)
-    return health.size_anomalies(lake.read("api_responses"), endpoints)
+    return health.size_anomalies(lake.responses(), endpoints)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def rate_limit_usage(
 def redundant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of calls wasted on games that were already stored or answered."""
     lake = Lake(spark, data_dir)
-    return usage.redundancy(lake.read("api_responses"), lake.read("game_stats"))
+    return usage.redundancy(lake.responses(), lake.read("game_stats"))
 
 
 def frequent_requests(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:

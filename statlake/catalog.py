@@ -26,6 +26,10 @@ MASTER_TABLES = {
 }
 
 
+class UnknownNameError(ValueError):
+    """A job was asked for a league or an endpoint that the catalog doesn't have."""
+
+
 @dataclass(frozen=True)
 class League:
     """A league and the calendar by which it names its seasons."""
@@ -161,5 +165,10 @@ def find_endpoints(endpoints: Iterable[Endpoint], wanted: Iterable[str]) -> list
     by_name = {endpoint.name: endpoint for endpoint in endpoints}
     wanted = list(dict.fromkeys(wanted))
     if unknown := [name for name in wanted if name not in by_name]:
-        raise ValueError(f"Not in the endpoint catalog: {', '.join(unknown)}")
+        raise UnknownNameError(f"Not in the endpoint catalog: {', '.join(unknown)}")
     return [by_name[name] for name in wanted]
+
+
+def describe(endpoints: Iterable[Endpoint], name: str) -> Endpoint:
+    """The catalog's entry for an endpoint, or a bare one if the catalog doesn't list it."""
+    return next((endpoint for endpoint in endpoints if endpoint.name == name), Endpoint(name))

@@ -1,6 +1,7 @@
 """Defaults that describe the collection: its clock, its seasons and its well-known endpoints.
 
-Every job takes these as arguments. No job reads the wall clock, so a run can be repeated.
+Every job takes these as arguments. Only the command line reads the wall clock, so any run can be
+repeated.
 """
 
 from datetime import datetime

@@ -41,7 +41,7 @@ def mark_text(json: Column) -> Column:
     None of these characters can follow a closing quote, so an unescaped quote before one of them
     always opens a string.
     """
-    return F.regexp_replace(json, r""""(?<!\\")(?=[-0-9tf\\'])""", "\"'")
+    return F.regexp_replace(json, r""""(?<!\\")(?=[-./0-9tf\\'])""", "\"'")
 
 
 def cell_text(cell: Column) -> Column:
@@ -50,16 +50,16 @@ def cell_text(cell: Column) -> Column:
 
 
 def cell_kind(cell: Column) -> Column:
-    """The kind of a marked cell, 0 for null. OVERSIZED is a whole number beyond 64 bits."""
-    first = F.ascii(cell)
-    number = (
-        F.when(cell.contains("."), FRACTION)
-        .when(cell.try_cast("bigint").isNotNull(), WHOLE)
-        .otherwise(OVERSIZED)
-    )
+    """The kind of a marked cell, 0 for null. OVERSIZED is a whole number beyond 64 bits.
+
+    Only numbers sort from the minus sign through the digits, and parsing gives every fraction a
+    point, so no pattern has to be matched.
+    """
+    fits = (F.octet_length(cell) < 19) | cell.try_cast("bigint").isNotNull()
+    number = F.when(cell.contains("."), FRACTION).when(fits, WHOLE).otherwise(OVERSIZED)
     return (
         F.when(cell.isNull(), 0)
-        .when(first.between(ord("0"), ord("9")) | (first == ord("-")), number)
+        .when((cell >= "-") & (cell < ":"), number)
         .when(cell.isin("true", "false"), BOOLEAN)
         .otherwise(TEXT)
     )

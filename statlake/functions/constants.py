@@ -1,0 +1,24 @@
+"""Configuration values as constant expressions, which need no join to reach every task."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: list | dict, data_type: str) -> Column:
+    """A nested constant. It is sent to the JVM in one piece, and keeps its type when empty."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant list of texts."""
+    return literal(list(values), "array<string>")
+
+
+def look_up(key: Column, values: Mapping[str, object], data_type: str = "string") -> Column:
+    """The configured value for `key`, or null."""
+    return F.try_element_at(literal(dict(values), f"map<string, {data_type}>"), key)

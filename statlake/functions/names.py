@@ -9,22 +9,38 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statlake.functions.constants import look_up
+
 NULLABLE_ENDING = "_nullable"
 COLLECTION_TIME = "data_collected_date"
 
 # SQL keywords that occur as headers. They are stored with the ending `_field`.
 RESERVED_WORDS = ("from", "order", "group", "select", "where", "having", "union", "user")
-
-# The spellings of each request key, as patterns, and the one name that they are stored under.
-_KEY_SPELLINGS = (
-    (r"\A(league|team|player|game)_?id(_nullable)?\z", "$1_id"),
-    (r"\Aseason(_?id)?(_nullable)?\z", "season"),
-    (r"\Aseason_?type(_nullable)?\z", "seasontype"),
-)
+_RENAMED = {"to": "turnovers", **{word: f"{word}_field" for word in RESERVED_WORDS}}
+
+# The request keys and the names that they are stored under.
+_KEY_NAMES = {
+    "league_id": "league_id",
+    "team_id": "team_id",
+    "player_id": "player_id",
+    "game_id": "game_id",
+    "season": "season",
+    "season_id": "season",
+    "season_type": "seasontype",
+}
+
+# A header may spell a key with or without its underscore and the nullable ending.
+_KEY_SPELLINGS = {
+    spelling + ending: stored
+    for key, stored in _KEY_NAMES.items()
+    for spelling in (key, key.replace("_", ""))
+    for ending in ("", NULLABLE_ENDING)
+}
 
 
 def plain_text(name: str) -> str:
@@ -42,24 +58,22 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _avoid_reserved(name: Column) -> Column:
-    renamed = F.regexp_replace(name, rf"\A({'|'.join(RESERVED_WORDS)})\z", "$1_field")
-    return F.regexp_replace(renamed, r"\Ato\z", "turnovers")
+def plain_names(headers: Column) -> Column:
+    """The plain form of each header in a list."""
+    return F.transform(headers, plain_name)
 
 
-def compact_name(header: Column) -> Column:
-    """The plain name, with `to` spelled out as turnovers and SQL keywords made safe."""
-    return _avoid_reserved(plain_name(header))
+def _renamed(names: Column, new_names: Mapping[str, str]) -> Column:
+    return F.transform(names, lambda name: F.coalesce(look_up(name, new_names), name))
 
 
-def _unify_key(name: Column) -> Column:
-    for pattern, replacement in _KEY_SPELLINGS:
-        name = F.regexp_replace(name, pattern, replacement)
-    return name
+def compact_names(headers: Column) -> Column:
+    """The plain names, with `to` spelled out as turnovers and SQL keywords made safe."""
+    return _renamed(plain_names(headers), _RENAMED)
 
 
 def _strip_punctuation(name: Column) -> Column:
-    keeps_underscores = name.rlike(rf"_id|id\z|\A{COLLECTION_TIME}\z")
+    keeps_underscores = name.contains("_id") | name.endswith("id") | (name == COLLECTION_TIME)
     return F.when(keeps_underscores, F.regexp_replace(name, "[^a-z0-9_]+", "")).otherwise(
         F.regexp_replace(name, "[^a-z0-9]+", "")
     )
@@ -84,8 +98,8 @@ def canonical_names(headers: Column) -> Column:
     Spellings of the request keys are unified, ids keep their underscores, every other name is
     reduced to letters and digits, and SQL keywords are made safe.
     """
-    unified = F.transform(headers, lambda header: _unify_key(ascii_lower(header)))
-    cleaned = F.transform(unified, lambda name: _avoid_reserved(_strip_punctuation(name)))
+    unified = _renamed(F.transform(headers, ascii_lower), _KEY_SPELLINGS)
+    cleaned = _renamed(F.transform(unified, _strip_punctuation), _RENAMED)
     return number_clashes(F.transform(cleaned, lambda name: F.when(name != "rank", name)))
 
 

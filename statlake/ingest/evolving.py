@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.cells import convert
-from statlake.functions.names import first_of_each, plain_name, plain_text
+from statlake.functions.names import first_of_each, plain_names, plain_text
 from statlake.ingest import loader
-from statlake.ingest.collection import LOADED_COLUMNS
+from statlake.ingest.layouts import saved_types
+from statlake.operators.frames import with_computed
 from statlake.sources import replies
 from statlake.sources.lake import Lake
 
@@ -24,25 +25,31 @@ FIXED_TYPES = {
 }
 
 
-def append_replies(lake: Lake, table: str, responses: DataFrame) -> None:
-    """Append the first dataset of each readable response that `table` doesn't hold yet.
+def append_replies(lake: Lake, endpoint: str, responses: DataFrame) -> str:
+    """Append the first dataset of each new readable response to a table, and return its name.
 
     Columns get their plain names, and the request supplies the game id where a reply has none. A
-    load is stored with the columns and types that it has; reading the table reconciles them.
+    load is stored with the columns and types that it has, or with a saved schema's wider ones.
+    Reading the table reconciles the loads, so none is ever rewritten.
     """
-    loaded = lake.read(loader.LEDGER).where(F.col("table_name") == table).select("response_id")
-    new = responses.select(*LOADED_COLUMNS).distinct().join(loaded, "response_id", "left_anti")
-    first = replies.only_first(replies.with_datasets(replies.with_parameters(new), marked=True))
-    named = replies.filled_datasets(first, marked=True).withColumn(
-        "columns", F.explode(F.array(F.transform("headers", plain_name)))
+    table = endpoint.lower()
+    loaded = loader.ledger(lake, loader.ALL_LEAGUES).select("response_id")
+    arrived = replies.of_endpoints(responses, [endpoint]).dropDuplicates(["response_id"])
+    first = replies.only_first(loader.parse(arrived.join(loaded, "response_id", "left_anti")))
+    named = with_computed(
+        replies.filled_datasets(first, marked=True), "names", plain_names(F.col("headers"))
     )
-    requested_game = F.when(~F.array_contains("columns", "gameid"), "gameid")
+    requested_game = F.when(~F.array_contains("names", "gameid"), "gameid")
+    columns = F.array_prepend(first_of_each(F.col("names")), requested_game)
+    routing = {"route": F.lit(loader.ALL_LEAGUES), "table_name": F.lit(table), "columns": columns}
     datasets = loader.with_leading_cells(
-        named.withColumn("columns", F.array_prepend(first_of_each(F.col("columns")), requested_game)),
+        named.withColumns(routing),
         F.array(F.concat(F.lit("'"), replies.parameter("game_id"))),
     )
+    typing = loader.Typing(FIXED_TYPES, at_least=saved_types(lake, endpoint, 0))
     with lake.commit() as change:
-        loader.append_datasets(change, datasets.withColumn("table_name", F.lit(table)), FIXED_TYPES)
+        loader.append_datasets(change, datasets, typing)
+    return table
 
 
 def read_as(lake: Lake, table: str, wanted: Mapping[str, str]) -> DataFrame:

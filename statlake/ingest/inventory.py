@@ -10,7 +10,7 @@ from statlake.ingest.loader import quarantine_unreadable
 from statlake.session import run_concurrently
 from statlake.sources import replies
 from statlake.sources.lake import Lake
-from statlake.sources.landing import read_landing_files
+from statlake.sources.landing import broken, intact, read_landing_files
 
 INVENTORY = "landed_datasets"
 BROKEN_LINES = "quarantined_lines"
@@ -21,7 +21,7 @@ _SHAPES = """transform(datasets, dataset -> struct(
     bigint(size(filter(dataset.rows, r -> size(r) != size(dataset.headers)))) AS ragged_rows))"""
 
 
-def dataset_inventory(parsed: DataFrame) -> DataFrame:
+def dataset_inventory(responses: DataFrame) -> DataFrame:
     """One row per dataset with its shape, or per reply if it is unreadable or has no datasets.
 
     A response that was delivered twice is listed once, with the first of its source files.
@@ -31,7 +31,7 @@ def dataset_inventory(parsed: DataFrame) -> DataFrame:
                      WHEN shape.row_count = 0 THEN 'empty'
                      ELSE 'ok' END"""
     shapes = (
-        parsed.where("body IS NOT NULL")
+        replies.with_datasets(responses.where("body IS NOT NULL"))
         .selectExpr("*", f"posexplode_outer({_SHAPES}) AS (dataset_pos, shape)")
         .select(
             "response_id",
@@ -49,15 +49,14 @@ def dataset_inventory(parsed: DataFrame) -> DataFrame:
 def inspect_landing(lake: Lake, folder: str) -> DataFrame:
     """Write and return a folder's inventory; quarantine unreadable replies and broken lines."""
     landed = read_landing_files(lake.spark, folder)
-    parsed = replies.with_datasets(landed.where("broken_line IS NULL"))
-    broken = landed.where("broken_line IS NOT NULL")
+    responses = intact(landed)
     with lake.commit() as change:
         inventory, *_ = run_concurrently(
             lake.spark,
             [
-                lambda: change.replace(INVENTORY, dataset_inventory(parsed)),
-                lambda: quarantine_unreadable(lake, change, parsed),
-                lambda: change.replace(BROKEN_LINES, broken),
+                lambda: change.replace(INVENTORY, dataset_inventory(responses)),
+                lambda: quarantine_unreadable(lake, change, responses),
+                lambda: change.replace(BROKEN_LINES, broken(landed)),
             ],
         )
     return inventory

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions import cells
-from statlake.functions.names import canonical_names, compact_name, first_of_each, plain_name
+from statlake.functions.constants import text_array
+from statlake.functions.names import (
+    ascii_lower,
+    canonical_names,
+    compact_names,
+    first_of_each,
+    plain_names,
+)
+from statlake.ingest.loader import MAX_COLUMNS
+from statlake.operators.frames import collect_bounded, with_computed
 from statlake.operators.joins import join_summary
 from statlake.session import materialize
 from statlake.sources import replies
@@ -18,6 +27,9 @@ from statlake.sources.lake import Lake
 
 SCHEMAS_TABLE = "table_schemas"
 
+# Fragments of the headers of common basketball figures.
+STAT_FRAGMENTS = ("pts", "points", "reb", "ast", "assists", "fg", "ft", "player", "team", "min")
+
 _POSITION = ["endpoint_name", "dataset_pos"]
 
 
@@ -55,11 +67,9 @@ def canonical_name_map(responses: DataFrame) -> DataFrame:
 
 def compact_name_map(responses: DataFrame) -> DataFrame:
     """The headers that fold into each name of the two older styles, and where two would clash."""
-    styles = F.create_map(
-        F.lit("plain"),
-        F.transform("headers", plain_name),
-        F.lit("reserved"),
-        F.transform("headers", compact_name),
+    headers = F.col("headers")
+    styles = F.map_from_arrays(
+        text_array(["plain", "reserved"]), F.array(plain_names(headers), compact_names(headers))
     )
     return (
         header_layouts(responses)
@@ -91,7 +101,7 @@ def _dataset_profiles(responses: DataFrame) -> DataFrame:
 
 def _with_column_names(layouts: DataFrame) -> DataFrame:
     """Add `names`: the plain form of each header, or null where an earlier header has the same."""
-    plain = layouts.withColumn("names", F.explode(F.array(F.transform("headers", plain_name))))
+    plain = with_computed(layouts, "names", plain_names(F.col("headers")))
     return plain.withColumn("names", first_of_each(F.col("names")))
 
 
@@ -124,7 +134,16 @@ def infer_schemas(responses: DataFrame) -> DataFrame:
 def save_schemas(lake: Lake) -> DataFrame:
     """Replace the saved schemas with those inferred from all responses, and return them."""
     with lake.commit() as change:
-        return change.replace(SCHEMAS_TABLE, infer_schemas(lake.read("api_responses")))
+        return change.replace(SCHEMAS_TABLE, infer_schemas(lake.responses()))
+
+
+def saved_types(lake: Lake, endpoint: str, dataset_pos: int) -> dict[str, str]:
+    """The saved type of each plain column of one endpoint table; empty if none was saved."""
+    if not lake.has(SCHEMAS_TABLE):
+        return {}
+    table = (F.col("endpoint_name") == endpoint) & (F.col("dataset_pos") == dataset_pos)
+    columns = lake.read(SCHEMAS_TABLE).where(table).where("filled_cells > 0")
+    return dict(collect_bounded(columns.select("column_name", "column_type"), MAX_COLUMNS, "columns"))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -155,3 +174,28 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .groupBy(*_POSITION, "column_name", "drift", "baseline_type")
         .agg(F.sum("datasets").alias("datasets"), F.min("first.fetched_at").alias("first_seen_at"))
     )
+
+
+def reply_profile(responses: DataFrame) -> DataFrame:
+    """Per endpoint and dataset position: how often it comes and is empty, and its shape.
+
+    `stat_columns` are the headers of its latest occurrence that look like basketball figures. A
+    position that has none, or is always empty, is not worth a table.
+    """
+    return (
+        replies.each_dataset(replies.with_datasets(responses))
+        .selectExpr(*replies.RESPONSE_ORDER, *_POSITION, "headers", "size(rows) AS row_count")
+        .distinct()
+        .groupBy(*_POSITION)
+        .agg(
+            F.expr("count(*) AS datasets"),
+            F.expr("count_if(row_count = 0) AS empty_datasets"),
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("min(size(headers)) AS min_columns"),
+            F.expr("max(size(headers)) AS max_columns"),
+            F.filter(
+                F.max_by("headers", F.struct(*replies.RESPONSE_ORDER)),
+                lambda header: ascii_lower(header).rlike("|".join(STAT_FRAGMENTS)),
+            ).alias("stat_columns"),
+        )
+    )

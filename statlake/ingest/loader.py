@@ -7,8 +7,10 @@ tables' staged rows by their Parquet statistics.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,29 +18,83 @@ from pyspark.sql import functions as F
 
 from statlake.catalog import Endpoint
 from statlake.functions import cells
-from statlake.functions.names import COLLECTION_TIME, canonical_names
+from statlake.functions.names import (
+    COLLECTION_TIME,
+    canonical_names,
+    dataset_suffix,
+    endpoint_prefix,
+)
 from statlake.ingest.request_keys import with_absent_keys
-from statlake.operators.evolution import UNKNOWN
-from statlake.operators.frames import collect_bounded
+from statlake.operators.evolution import UNKNOWN, widest_type
+from statlake.operators.frames import collect_bounded, with_computed
+from statlake.operators.gaps import ENDPOINT_TABLE
 from statlake.operators.ordering import least_per_key
-from statlake.session import run_concurrently, scratch_folder
+from statlake.session import run_concurrently
+from statlake.sources import replies
+from statlake.sources.files import temporary_folder
 from statlake.sources.lake import Change, Lake
 from statlake.sources.schemas import conform
 
+log = logging.getLogger(__name__)
+
 LEDGER = "loaded_datasets"
 QUARANTINE = "quarantined_responses"
 MAX_COLUMNS = 500_000
 
-# Codes that stay text even if a reply sends them unquoted, since their leading zeros matter.
-TEXT_KEYS = {"game_id": "string", "league_id": "string", "season": "string"}
+# The routes by which a dataset reaches a table. The ledger keeps each route's loads apart.
+TO_MASTER, BY_POSITION, BY_NAME, ALL_LEAGUES = "master", "position", "name", "all_leagues"
 
 Schema = tuple[tuple[str, str], ...]
 
 
+@dataclass(frozen=True)
+class Typing:
+    """Exceptions to type inference: columns with a `fixed` type, and those `at_least` so wide."""
+
+    fixed: Mapping[str, str]
+    at_least: Mapping[str, str] = field(default_factory=dict)
+
+    def type_of(self, name: str, inferred: str) -> str:
+        """The type that a column is stored with."""
+        if name in self.fixed:
+            return self.fixed[name]
+        return widest_type([inferred, self.at_least[name]]) if name in self.at_least else inferred
+
+
+# Codes stay text even if a reply sends them unquoted, since their leading zeros matter.
+CODES_AS_TEXT = Typing(dict.fromkeys(["game_id", "league_id", "season"], "string"))
+
+
+def ledger(lake: Lake, *routes: str) -> DataFrame:
+    """One row per dataset that has been loaded by one of `routes`."""
+    return lake.read(LEDGER).where(F.col("route").isin(*routes))
+
+
+def parse(responses: DataFrame) -> DataFrame:
+    """Responses with their marked `datasets`, their `parameters` and their `request_key`."""
+    parsed = replies.with_datasets(responses.where("body IS NOT NULL"), marked=True)
+    return replies.with_parameters(parsed).select(
+        *replies.RESPONSE_ORDER,
+        *ENDPOINT_TABLE,
+        "datasets",
+        "parameters",
+        replies.request_key().alias("request_key"),
+    )
+
+
+def route_by_position(parsed: DataFrame) -> DataFrame:
+    """The non-empty datasets of parsed responses, bound for `<league>_<endpoint>_<suffix>`."""
+    return (
+        replies.filled_datasets(parsed, marked=True)
+        .withColumn("suffix", dataset_suffix("dataset_pos"))
+        .withColumn("table_name", F.concat_ws("_", endpoint_prefix(), "suffix"))
+    )
+
+
 def with_leading_cells(datasets: DataFrame, values: Column) -> DataFrame:
     """Put a list of marked values in front of every row."""
     return (
-        datasets.withColumn("_lead", F.explode(F.array(values)))
+        with_computed(datasets, "_lead", values)
         .withColumn("rows", F.expr("transform(rows, cells -> concat(_lead, cells))"))
         .drop("_lead")
     )
@@ -57,7 +113,7 @@ def canonical_layout(datasets: DataFrame, endpoints: Sequence[Endpoint]) -> Data
     return with_leading_cells(named, values)
 
 
-def _stage(datasets: DataFrame) -> DataFrame:
+def _stage(datasets: DataFrame, folder: str) -> DataFrame:
     kinds = F.transform("columns", lambda _, position: cells.column_kinds(F.col("rows"), position))
     described = datasets.withColumns(
         {
@@ -67,13 +123,11 @@ def _stage(datasets: DataFrame) -> DataFrame:
         }
     )
     staged = conform(described, LEDGER, "columns", "kinds", "rows")
-    spark = datasets.sparkSession
-    folder = scratch_folder(spark, "datasets")
     staged.hint("rebalance", "table_name").sortWithinPartitions("table_name").write.parquet(folder)
-    return spark.read.schema(staged.schema).parquet(folder)
+    return datasets.sparkSession.read.schema(staged.schema).parquet(folder)
 
 
-def _infer_schemas(staged: DataFrame, declared: Mapping[str, str]) -> dict[str, Schema]:
+def _infer_schemas(staged: DataFrame, typing: Typing) -> dict[str, Schema]:
     """Each table's columns, in the order of its replies, typed so that no value is lost."""
     kinds = F.col("kinds")
     data_type = F.when(kinds.bitwiseAND(cells.OVERSIZED) > 0, "string").otherwise(
@@ -88,16 +142,16 @@ def _infer_schemas(staged: DataFrame, declared: Mapping[str, str]) -> dict[str,
     found = collect_bounded(columns, MAX_COLUMNS, "columns in one load")
     schemas = {row.table_name: [] for row in found}
     for table, _, name, inferred in sorted(r for r in found if r.name not in (None, COLLECTION_TIME)):
-        schemas[table].append((name, declared.get(name, inferred)))
+        schemas[table].append((name, typing.type_of(name, inferred)))
     return {table: tuple(schema) for table, schema in schemas.items()}
 
 
-def _typed_rows(staged: DataFrame, schema: Schema, declared: Mapping[str, str]) -> DataFrame:
+def _typed_rows(staged: DataFrame, schema: Schema, typing: Typing) -> DataFrame:
     """Column names hold only letters, digits and underscores here, so they are safe in SQL."""
 
     def value(index: int, name: str, data_type: str) -> Column:
         cell = f"try_element_at(cells, int(at_{index}))"
-        if name in declared or data_type in ("string", "timestamp_ntz"):
+        if name in typing.fixed or data_type in ("string", "timestamp_ntz"):
             return cells.convert(cells.cell_text(F.expr(cell)), data_type)
         return F.expr("NULL" if data_type == UNKNOWN else f"CAST({cell} AS {data_type})")
 
@@ -118,34 +172,47 @@ def _typed_rows(staged: DataFrame, schema: Schema, declared: Mapping[str, str])
     )
 
 
-def append_datasets(
-    change: Change, datasets: DataFrame, declared: Mapping[str, str] = TEXT_KEYS
-) -> None:
+def append_datasets(change: Change, datasets: DataFrame, typing: Typing = CODES_AS_TEXT) -> None:
     """Append each dataset's rows to its `table_name`, and enter it in the ledger.
 
     `datasets` has the ledger's columns, marked `rows`, and the name of each position in `columns`,
     where null drops it. Types are inferred unless `declared`. Every row also gets its collection
     time, its league, and the response and position that it came from.
     """
-    staged = _stage(datasets)
-    alike = defaultdict(list)
-    for table, schema in _infer_schemas(staged, declared).items():
-        alike[schema].append(table)
 
-    def write(schema: Schema, tables: list[str]) -> None:
-        rows = _typed_rows(staged.where(F.col("table_name").isin(tables)), schema, declared)
+    def write(staged: DataFrame, schema: Schema, tables: list[str]) -> None:
+        rows = _typed_rows(staged.where(F.col("table_name").isin(tables)), schema, typing)
         change.append_split(rows, "table_name", tables)
 
-    writes = [partial(write, *group) for group in alike.items()]
-    if writes:
-        writes.append(partial(change.append, LEDGER, conform(staged, LEDGER)))
-    run_concurrently(datasets.sparkSession, writes)
-
-
-def quarantine_unreadable(lake: Lake, change: Change, replies: DataFrame) -> DataFrame:
-    """Set aside, once each, the parsed replies whose body cannot be read; return the new ones."""
-    unreadable = conform(replies.where("body IS NOT NULL AND datasets IS NULL"), QUARANTINE)
-    new = least_per_key(unreadable, ["response_id"], ["source_file"]).join(
-        lake.read(QUARANTINE).select("response_id"), "response_id", "left_anti"
-    )
-    return change.append(QUARANTINE, new)
+    with temporary_folder(datasets.sparkSession, "datasets") as folder:
+        staged = _stage(datasets, f"{folder}/staged")
+        alike = defaultdict(list)
+        for table, schema in _infer_schemas(staged, typing).items():
+            alike[schema].append(table)
+        most_tables_first = sorted(alike.items(), key=lambda group: -len(group[1]))
+        writes = [partial(write, staged, *group) for group in most_tables_first]
+        if writes:
+            writes.append(partial(change.append, LEDGER, conform(staged, LEDGER)))
+        run_concurrently(datasets.sparkSession, writes)
+
+
+def quarantine_unreadable(lake: Lake, change: Change, responses: DataFrame) -> None:
+    """Set aside, once each, the responses whose body cannot be read, and log how many are new."""
+    unreadable = replies.with_datasets(responses.where("body IS NOT NULL")).where("datasets IS NULL")
+    once = least_per_key(conform(unreadable, QUARANTINE), ["response_id"], ["source_file"])
+    new = once.join(lake.read(QUARANTINE).select("response_id"), "response_id", "left_anti")
+    if count := change.append(QUARANTINE, new).count():
+        log.warning("Skipped %d unreadable bodies; they are kept in %s", count, QUARANTINE)
+
+
+def load(lake: Lake, route: str, datasets: DataFrame, responses: DataFrame) -> None:
+    """Commit routed datasets under canonical names, and quarantine the unreadable `responses`."""
+    laid_out = canonical_layout(datasets, lake.endpoints).withColumn("route", F.lit(route))
+    with lake.commit() as change:
+        run_concurrently(
+            lake.spark,
+            [
+                lambda: append_datasets(change, laid_out),
+                lambda: quarantine_unreadable(lake, change, responses),
+            ],
+        )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.catalog import Endpoint
-from statlake.operators.frames import literal, look_up, text_array
+from statlake.functions.constants import literal, look_up, text_array
+from statlake.operators.frames import with_computed
 from statlake.sources import replies
 
 # The splits that give a dataset away, in the order in which they are tried.
@@ -88,11 +89,23 @@ def _offers(endpoint: Endpoint) -> Column:
     return F.concat(*map(one_pass, passes))
 
 
-def name_datasets(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Per readable response and dataset: its lower-case name and the pass that chose it."""
-    parsed = replies.with_datasets(replies.of_endpoints(responses, [endpoint.name]))
+def with_dataset_names(parsed: DataFrame, endpoint: Endpoint, *, marked: bool = False) -> DataFrame:
+    """One row per dataset of each reply, as in `each_dataset`, with dataset_name and matched_by."""
+    offered = with_computed(parsed, "offers", _offers(endpoint))
+    named = offered.withColumn("named", F.expr(f"sort_array({_TAKE_OFFERS})")).drop("offers")
     return (
-        parsed.select("response_id", _offers(endpoint).alias("offers"))
-        .selectExpr("response_id", f"inline({_TAKE_OFFERS})")
-        .distinct()
+        replies.each_dataset(named, marked=marked)
+        .selectExpr(
+            "*",
+            "named[dataset_pos].dataset_name AS dataset_name",
+            "named[dataset_pos].matched_by AS matched_by",
+        )
+        .drop("named")
     )
+
+
+def dataset_names(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Per readable response and dataset: its lower-case name and the pass that chose it."""
+    parsed = replies.with_datasets(replies.of_endpoints(responses, [endpoint.name]))
+    named = with_dataset_names(parsed, endpoint)
+    return named.select("response_id", "dataset_pos", "dataset_name", "matched_by").distinct()

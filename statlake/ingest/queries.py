@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake import defaults
-from statlake.catalog import Endpoint
+from statlake.catalog import describe
 from statlake.functions.times import moment
 from statlake.ingest import collection, evolving, layouts, matching, request_keys, stacked
 from statlake.operators.gaps import GAME, PLAYER_SEASON, PRIMARY_DATASET
 from statlake.sources.lake import Lake
-from statlake.sources.replies import of_endpoints
 
 # The day on which the service changed the layout of several replies.
 LAYOUT_CHANGE = datetime(2026, 2, 14)
@@ -99,11 +98,10 @@ def append_evolving_schema(
 ) -> DataFrame:
     """All advanced box scores in one table, loaded up to `cutoff` and then from it on."""
     lake = Lake(spark, data_dir).branch()
-    responses = of_endpoints(lake.read("api_responses"), [defaults.ADVANCED_BOX_SCORE])
-    table = defaults.ADVANCED_BOX_SCORE.lower()
+    responses = lake.read("api_responses")
     is_early = F.col("fetched_at") < moment(cutoff)
-    for load in (responses.where(is_early), responses.where(~is_early)):
-        evolving.append_replies(lake, table, load)
+    evolving.append_replies(lake, defaults.ADVANCED_BOX_SCORE, responses.where(is_early))
+    table = evolving.append_replies(lake, defaults.ADVANCED_BOX_SCORE, responses.where(~is_early))
     return evolving.read_as(lake, table, ADVANCED_BOX_COLUMNS).withColumnsRenamed(
         {"source_response": "response_id", "source_row": "row_pos"}
     )
@@ -111,12 +109,12 @@ def append_evolving_schema(
 
 def canonical_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header of every landed layout with the column name that it is stored under."""
-    return layouts.canonical_name_map(Lake(spark, data_dir).read("api_responses"))
+    return layouts.canonical_name_map(Lake(spark, data_dir).responses())
 
 
 def compact_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headers fold into each column name of the older loaders, and where they clash."""
-    return layouts.compact_name_map(Lake(spark, data_dir).read("api_responses"))
+    return layouts.compact_name_map(Lake(spark, data_dir).responses())
 
 
 def infer_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +124,13 @@ def infer_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that replies add, omit or retype compared with each table's first dataset."""
-    return layouts.schema_drift(Lake(spark, data_dir).read("api_responses"))
+    return layouts.schema_drift(Lake(spark, data_dir).responses())
 
 
 def add_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request keys and the time that must be added to make each landed dataset traceable."""
     lake = Lake(spark, data_dir)
-    return request_keys.added_keys_report(lake.read("api_responses"), lake.endpoints)
+    return request_keys.added_keys_report(lake.responses(), lake.endpoints)
 
 
 def match_dataset_names(
@@ -140,5 +138,17 @@ def match_dataset_names(
 ) -> DataFrame:
     """A name for each unlabelled dataset of a dashboard's replies, by width, content or rows."""
     lake = Lake(spark, data_dir)
-    entry = next((known for known in lake.endpoints if known.name == endpoint), Endpoint(endpoint))
-    return matching.name_datasets(lake.read("api_responses"), entry)
+    return matching.dataset_names(lake.responses(), describe(lake.endpoints, endpoint))
+
+
+def load_named_dashboards(
+    spark: SparkSession, data_dir: str, *, endpoint: str = defaults.SPLITS_DASHBOARD
+) -> DataFrame:
+    """Load a dashboard's shuffled datasets into one table per name, and report the tables."""
+    lake = Lake(spark, data_dir).branch()
+    return collection.load_by_name(lake, describe(lake.endpoints, endpoint))
+
+
+def endpoint_reply_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each endpoint's datasets look like, to judge a new endpoint before it is collected."""
+    return layouts.reply_profile(Lake(spark, data_dir).responses())

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.catalog import Endpoint, names
-from statlake.functions.names import COLLECTION_TIME, plain_name, plain_text
-from statlake.operators.frames import look_up
+from statlake.functions.constants import look_up
+from statlake.functions.names import COLLECTION_TIME, plain_names, plain_text
+from statlake.operators.frames import with_computed
 from statlake.sources import replies
 
 
@@ -31,8 +32,8 @@ def with_absent_keys(datasets: DataFrame, endpoints: Sequence[Endpoint]) -> Data
     key_type = "array<struct<name: string, spellings: array<string>>>"
     absent = "filter(_keys, key -> NOT arrays_overlap(key.spellings, _names)).name"
     return (
-        datasets.withColumn("_keys", look_up(F.col("endpoint_name"), required, key_type))
-        .withColumn("_names", F.explode(F.array(F.transform("headers", plain_name))))
+        with_computed(datasets, "_names", plain_names(F.col("headers")))
+        .withColumn("_keys", look_up(F.col("endpoint_name"), required, key_type))
         .withColumn("added_keys", F.expr(f"coalesce({absent}, array())"))
         .withColumn("added_values", F.transform("added_keys", replies.parameter))
         .drop("_keys", "_names")

@@ -8,7 +8,7 @@ What is missing is always derived from what is stored, so a stopped job is simpl
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 
 from statlake.calls import failures
 from statlake.functions.cells import convert
+from statlake.functions.constants import look_up
 from statlake.functions.measures import rounded_percent
-from statlake.functions.names import compact_name, dataset_suffix, endpoint_prefix, plain_name
+from statlake.functions.names import (
+    compact_names,
+    dataset_suffix,
+    endpoint_prefix,
+    plain_names,
+    plain_text,
+)
 from statlake.functions.seasons import start_year
 from statlake.functions.times import moment
 from statlake.operators import gaps
-from statlake.operators.frames import look_up, union_all
+from statlake.operators.frames import union_all
 from statlake.operators.gaps import GAME, PLAYER_SEASON
 from statlake.operators.joins import join_skewed
 from statlake.operators.merge import new_rows
@@ -56,7 +63,7 @@ def stacked_rows(datasets: DataFrame, table: str, *kept: str) -> DataFrame:
     )
     given = set(tagged.columns)
     fields = [Field(*column) for column in schemas.COLUMNS[table].items() if column[0] not in given]
-    rows = replies.dataset_rows(tagged, fields, naming=compact_name, leftovers="other_cells")
+    rows = replies.dataset_rows(tagged, fields, naming=compact_names, leftovers="other_cells")
     return schemas.conform(rows, table, *kept, "row_pos", "other_cells")
 
 
@@ -84,18 +91,19 @@ def collect_games(lake: Lake, endpoint: str, years: range) -> DataFrame:
 
 def _is_about_request(dataset: Column) -> Column:
     """Whether all of a dataset's player and season cells, if it has any, are the request's."""
-    names = F.transform(dataset["headers"], plain_name)
 
-    def agrees(header: str, key: str, data_type: str) -> Column:
-        def column_agrees(position: Column) -> Column:
-            return (position == 0) | F.forall(
-                dataset["rows"],
-                lambda row: convert(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
-            )
-
-        return F.forall(F.array(F.array_position(names, header).cast("int")), column_agrees)
+    def agrees(names: Column, key: str, data_type: str) -> Column:
+        position = F.array_position(names, plain_text(key)).cast("int")
+        return (position == 0) | F.forall(
+            dataset["rows"],
+            lambda row: convert(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
+        )
 
-    return agrees("playerid", "player_id", "bigint") & agrees("season", "season", "string")
+    # Passing the names in a list of one has them computed once, and not for every row.
+    return F.forall(
+        F.array(plain_names(dataset["headers"])),
+        lambda names: agrees(names, "player_id", "bigint") & agrees(names, "season", "string"),
+    )
 
 
 def _dashboard_items(lake: Lake, endpoint: str) -> DataFrame:
@@ -169,23 +177,28 @@ def run_totals(outcomes: DataFrame) -> DataFrame:
     return totals.withColumn("success_rate", F.coalesce(rate, F.lit(0.0)))
 
 
-def refresh_cumulative(lake: Lake, endpoint: str, current_season: int) -> DataFrame:
+def refresh_cumulative(
+    lake: Lake, endpoint: str, current_season: int | Mapping[str, int]
+) -> DataFrame:
     """Load a player-season endpoint whose figures are running totals; return its primary dataset.
 
-    Totals of the season that starts in `current_season` still move, so the latest reply replaces a
-    key's stored rows. Other seasons are final, and only fill keys that have no rows. The rest of
-    keyed_stats is not rewritten.
+    `current_season` is a start year, for all leagues or by league. Its totals still move, so the
+    latest reply replaces a key's stored rows. Other seasons are final, and only fill keys that have
+    no rows. The rest of keyed_stats is not rewritten.
     """
     stored = gaps.endpoint_rows(lake.read("keyed_stats", undeclared_columns=True), [endpoint])
     parsed = replies.with_datasets(_requests(lake, endpoint, ["player_id", "season"]))
     answered = replies.only_first(parsed.where(replies.FIRST_HAS_ROWS)).drop("body")
     latest = materialize(greatest_per_key(answered, PLAYER_SEASON, RESPONSE_ORDER))
 
-    is_current = start_year(F.col("season")).eqNullSafe(current_season)
+    by_league = isinstance(current_season, Mapping)
+    year = look_up(F.col("league_name"), current_season, "int") if by_league else current_season
+    is_current = F.coalesce(start_year(F.col("season")) == year, F.lit(False))
     replacing = latest.where(is_current)
     incoming = replacing.unionByName(new_rows(stored, latest.where(~is_current), PLAYER_SEASON))
     kept = join_skewed(stored, replacing.select(*PLAYER_SEASON), PLAYER_SEASON, "left_anti")
-    rows = union_all([kept, stacked_rows(replies.each_dataset(incoming), "keyed_stats")])
+    added = stacked_rows(replies.each_dataset(incoming), "keyed_stats")
+    rows = union_all([kept.select(*stored.columns), added])
     this_table = {"endpoint_name": endpoint, "dataset": gaps.PRIMARY_DATASET}
     with lake.commit() as change:
         return change.replace_where("keyed_stats", this_table, rows)

@@ -114,7 +114,7 @@ LISTING_COLUMNS = [
 def listing_responses(responses: DataFrame, endpoints: list[str]) -> DataFrame:
     """The responses of some listing endpoints that have a body, each once."""
     listings = replies.of_endpoints(responses, endpoints).where("body IS NOT NULL")
-    return listings.select(*LISTING_COLUMNS).distinct()
+    return listings.select(*LISTING_COLUMNS).dropDuplicates(["response_id"])
 
 
 def unapplied(lake: Lake, listings: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.catalog import MASTER_TABLES, names
+from statlake.functions.constants import look_up
 from statlake.masters import listings
 from statlake.masters.listings import MASTERS, Master
-from statlake.operators.frames import look_up, union_all
+from statlake.operators.frames import union_all
 from statlake.session import materialize, run_concurrently
 from statlake.sources import replies
 from statlake.sources.lake import Lake

@@ -52,8 +52,10 @@ def fit_regression(examples: DataFrame, features: Transformer, penalty: float) -
 
 
 def predicted_chance() -> Column:
-    """The chance of label 1, in the output of a classifier."""
-    return F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
+    """The chance of label 1 in a classifier's output. Rounding never makes it a certainty."""
+    least = 10**-DECIMALS
+    chance = vector_to_array(F.col("probability"))[1]
+    return F.round(F.greatest(F.least(chance, F.lit(1 - least)), F.lit(least)), DECIMALS)
 
 
 def save_model(lake: Lake, name: str, model: PipelineModel) -> None:

@@ -45,9 +45,17 @@ def fit_game_outcome(lake: Lake, cutoff: datetime) -> DataFrame:
 
 def fit_reply_norms(lake: Lake, cutoff: datetime) -> DataFrame:
     """Learn what each endpoint's replies normally look like."""
-    responses = lake.read("api_responses")
+    responses = lake.responses()
     is_history = F.col("fetched_at") < moment(cutoff)
     with lake.commit() as change:
         learned = unusual_replies.learn_norms(responses.where(is_history))
         norms = change.replace(unusual_replies.MODEL, learned)
     return unusual_replies.score(norms, responses.where(~is_history))
+
+
+TRAINING_JOBS = {
+    "failure_risk": fit_failure_risk,
+    "job_duration": fit_job_duration,
+    "game_outcome": fit_game_outcome,
+    "reply_norms": fit_reply_norms,
+}

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions import cells
-from statlake.functions.names import plain_name
+from statlake.functions.names import plain_names
 from statlake.operators.joins import join_summary
 from statlake.sources import replies
 
@@ -53,7 +53,7 @@ def _column_traits(dataset: Column) -> Column:
         typed = F.array(_trait(F.concat_ws(" ", data_type, F.lit("column"), name)))
         return F.when(name.endswith("id"), typed).otherwise(F.concat(typed, F.flatten(extremes)))
 
-    return F.flatten(F.transform(F.transform(dataset["headers"], plain_name), of_column))
+    return F.flatten(F.transform(plain_names(dataset["headers"]), of_column))
 
 
 def reply_traits(responses: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def score(norms: DataFrame, responses: DataFrame) -> DataFrame:
     traits = join_summary(reply_traits(responses), norms, ["endpoint_name", "trait"])
     share = F.expr("(coalesce(replies, 0) + 1) / (coalesce(all_replies, 0) + 1)")
     spread = F.col("deviation") + MIN_DEVIATION + 1 / F.col("replies")
-    surprise = F.greatest(
-        F.log(share) / math.log(RARE_SHARE), F.expr("abs(value - mean)") / spread / DEVIATIONS
+    surprise = F.when(F.isnull("value"), F.log(share) / math.log(RARE_SHARE)).otherwise(
+        F.expr("abs(value - mean)") / spread / DEVIATIONS
     )
     return (
         join_summary(traits, totals, ["endpoint_name"])

@@ -1,9 +1,8 @@
-"""Moving configuration-sized data in and out of Spark, and stacking frames."""
+"""Moving configuration-sized data in and out of Spark, and extending and stacking frames."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from statlake.functions.constants import text_array
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
@@ -35,14 +36,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def literal(value: list | dict, data_type: str) -> Column:
-    """A nested constant. It is sent to the JVM in one piece, and keeps its type when empty."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
-def text_array(values: Iterable[str]) -> Column:
-    """A constant list of texts."""
-    return literal(list(values), "array<string>")
+    Catalyst copies a plain column's expression into every filter and lambda that uses it. It
+    cannot do that with a generator's output, so the value is exploded from a list of one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def for_each(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
@@ -50,11 +50,6 @@ def for_each(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
     return rows.withColumn(name, F.explode(text_array(values)))
 
 
-def look_up(key: Column, values: Mapping[str, object], data_type: str = "string") -> Column:
-    """The configured value for `key`, or null."""
-    return F.try_element_at(literal(dict(values), f"map<string, {data_type}>"), key)
-
-
 def add_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Line up frames of counts: one row per key in any of them, with 0 for an absent count.
 

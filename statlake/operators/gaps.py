@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.catalog import League
+from statlake.functions.constants import literal, look_up
 from statlake.functions.names import endpoint_prefix
 from statlake.functions.seasons import season_label, start_year
-from statlake.operators.frames import for_each, literal, look_up
+from statlake.operators.frames import for_each
 
 # An endpoint's first dataset. A request counts as collected once this one holds its key.
 PRIMARY_DATASET = "a"

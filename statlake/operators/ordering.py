@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlake.functions.constants import literal
 from statlake.operators.joins import join_summary
 from statlake.session import materialize
 
@@ -66,10 +67,24 @@ def with_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(ranged.withColumns(places))
 
 
+def number_all_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, start: int
+) -> DataFrame:
+    """Number all rows from `start` without gaps, as a bigint. One row per slice is fetched."""
+    sliced = with_slices(rows, order)
+    spans = sliced.groupBy(SLICE).agg(F.count("*"), F.min("_sequence")).collect()
+    shifts = [0] * (max((span[SLICE] for span in spans), default=0) + 1)
+    for slice_no, size, first in sorted(spans):
+        shifts[slice_no] = start - first
+        start += size
+    number = F.col("_sequence") + F.get(literal(shifts, "array<bigint>"), SLICE)
+    return sliced.select(*rows.columns, number.alias(name))
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 without gaps, as a bigint. `group` may be empty.
+    """Number each group's rows from 1 without gaps, as a bigint. Group keys must not be null.
 
     Only one row per group and slice passes through the window that finds the slices' offsets.
     """

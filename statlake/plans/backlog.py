@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlake.calls.failures import PLAYER_SEASONS, player_season_text
 from statlake.catalog import Endpoint, League, names
 from statlake.functions.seasons import SEASON_TYPES
 from statlake.operators import gaps
@@ -144,6 +145,23 @@ def player_season_holes(
     )
 
 
+def listed_player_season_holes(
+    master_players: DataFrame, keyed_stats: DataFrame, failures: DataFrame, endpoints: Sequence[str]
+) -> DataFrame:
+    """The listed player-seasons that an endpoint has in no dataset, and whether they `failed`.
+
+    Players are only listed for the seasons that they played, so this is a small part of the grid.
+    """
+    listed = gaps.distinct_keys(master_players, "player_id", "season")
+    missing = gaps.missing_requests(
+        listed, keyed_stats, endpoints, "player_id", "season", any_dataset=True
+    )
+    logged_as = player_season_text(F.col("player_id"), F.col("season"))
+    keyed = missing.withColumn(PLAYER_SEASONS, logged_as)
+    flagged = gaps.with_failed_flag(keyed, failures, PLAYER_SEASONS)
+    return flagged.select("endpoint_name", *gaps.PLAYER_SEASON, "failed")
+
+
 def team_season_holes(
     master_teams: DataFrame,
     master_games: DataFrame,

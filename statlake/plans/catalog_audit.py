@@ -1,0 +1,49 @@
+"""Finding mistakes in the endpoint catalog, which is edited by hand, before a run trips on them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint, names
+from statlake.operators.frames import local_frame, union_all
+from statlake.plans.dependencies import dependency_graph, stages
+from statlake.plans.work import request_keys
+
+
+def _entry_problems(endpoints: Sequence[Endpoint]) -> Iterator[tuple[str, str, str | None]]:
+    graph = dependency_graph(endpoints)
+    ordered = stages(graph)
+    for endpoint in endpoints:
+        if endpoint.is_regular and request_keys(endpoint) is None:
+            yield endpoint.name, "no_planning_rule", ", ".join(endpoint.keys)
+        if endpoint.master is not None and not endpoint.feeds_master:
+            yield endpoint.name, "unknown_master", endpoint.master
+        if endpoint.name not in ordered:
+            yield endpoint.name, "dependency_cycle", None
+        for needed in sorted(set(endpoint.dependencies) - set(graph)):
+            yield endpoint.name, "unknown_dependency", needed
+
+
+def audit_catalog(endpoints: Sequence[Endpoint], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per endpoint and `problem`, with a `detail`.
+
+    Besides faulty entries, it reports each name that one of `tables` uses but the catalog lacks,
+    with that table as the detail and the `row_count` affected.
+    """
+    used = union_all(
+        table.select("endpoint_name", F.lit(name).alias("detail")) for name, table in tables.items()
+    )
+    unlisted = (
+        used.where(~F.col("endpoint_name").isin(names(endpoints)))
+        .groupBy("endpoint_name", F.lit("not_in_catalog").alias("problem"), "detail")
+        .agg(F.count("*").alias("row_count"))
+    )
+    faulty = local_frame(
+        used.sparkSession,
+        _entry_problems(endpoints),
+        "endpoint_name string, problem string, detail string",
+    )
+    return union_all([faulty, unlisted])

@@ -11,6 +11,7 @@ from statlake import defaults
 from statlake.catalog import core_game_endpoints, game_endpoints, names
 from statlake.operators.frames import union_all
 from statlake.plans import backlog, dependencies, players, requests, stored_summary, work
+from statlake.plans.catalog_audit import audit_catalog
 from statlake.sources.lake import Lake
 
 
@@ -95,16 +96,28 @@ def missing_player_seasons(
 ) -> DataFrame:
     """The holes in the full player-by-season grid of each prioritised player-season endpoint."""
     lake = Lake(spark, data_dir)
-    endpoints = names(
-        endpoint
-        for endpoint in lake.endpoints
-        if endpoint.required_params == ("player_id", "season") and endpoint.is_prioritised
-    )
+    endpoints = _player_season_endpoints(lake)
     return backlog.player_season_holes(
         lake.read("master_players"), lake.read("keyed_stats"), lake.leagues, endpoints, seasons
     )
 
 
+def missing_listed_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons that players really played and that a prioritised endpoint has not stored."""
+    lake = Lake(spark, data_dir)
+    return backlog.listed_player_season_holes(
+        lake.read("master_players"),
+        lake.read("keyed_stats"),
+        lake.read("failed_api_calls"),
+        _player_season_endpoints(lake),
+    )
+
+
+def _player_season_endpoints(lake: Lake) -> list[str]:
+    prioritised = [endpoint for endpoint in lake.endpoints if endpoint.is_prioritised]
+    return names(e for e in prioritised if e.required_params == ("player_id", "season"))
+
+
 def missing_team_seasons(
     spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
 ) -> DataFrame:
@@ -240,3 +253,10 @@ def endpoint_dependency_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     stats = [lake.read("game_stats"), lake.read("keyed_stats")]
     return dependencies.dependency_gates(lake.masters(), stats, lake.leagues, lake.endpoints)
+
+
+def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that cannot be planned or ordered, and endpoints in use that it lacks."""
+    lake = Lake(spark, data_dir)
+    tables = ("api_responses", "game_stats", "keyed_stats", "job_queue")
+    return audit_catalog(lake.endpoints, {name: lake.read(name) for name in tables})

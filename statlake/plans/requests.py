@@ -13,6 +13,7 @@ from statlake.catalog import Endpoint, League, names
 from statlake.functions.seasons import season_label
 from statlake.operators import gaps
 from statlake.operators.frames import local_frame, union_all
+from statlake.operators.joins import join_summary
 from statlake.operators.ordering import top_per_group
 
 # The parameter sources that stand for an id from a master table.
@@ -86,7 +87,7 @@ def complete_requests(
     ids = gaps.distinct_keys(master, id_column)
     missing = gaps.missing_requests(ids, stats, names(driven), id_column, any_dataset=True)
     return (
-        missing.join(templates, gaps.ENDPOINT_TABLE)
+        join_summary(missing, templates, gaps.ENDPOINT_TABLE, "inner")
         .withColumn("id_value", F.col(id_column).cast("string"))
         .selectExpr(
             "endpoint_name",

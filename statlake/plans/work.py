@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from statlake import defaults
 from statlake.catalog import MASTER_TABLES, Endpoint, names
+from statlake.functions.constants import look_up
 from statlake.functions.seasons import format_season, season_shards
 from statlake.operators import gaps
-from statlake.operators.frames import local_frame, look_up, union_all
-from statlake.operators.ordering import number_rows
+from statlake.operators.frames import local_frame, union_all
+from statlake.operators.ordering import number_all_rows
 from statlake.plans.backlog import season_type_holes
 from statlake.quality.coverage import season_coverage
 from statlake.sources.lake import Lake
@@ -89,12 +90,12 @@ def deal_round_robin(requests: DataFrame, endpoints: Sequence[Endpoint], workers
         raise ValueError("A fleet needs at least one worker")
     positions = {endpoint.name: endpoint.position for endpoint in endpoints}
     placed = requests.withColumn("catalog_pos", look_up(F.col("endpoint_name"), positions, "int"))
-    numbered = number_rows(placed, [], ["catalog_pos", *gaps.GAME, "endpoint_name"], "item_no")
-    index = F.col("item_no") - 1
+    numbered = number_all_rows(placed, ["catalog_pos", *gaps.GAME, "endpoint_name"], "item_index", 0)
+    index = F.col("item_index")
     return numbered.select(
         "endpoint_name",
         *gaps.GAME,
-        index.alias("item_index"),
+        index,
         (index % workers).cast("int").alias("worker_no"),
         (F.call_function("div", index, F.lit(workers)) + 1).alias("worker_pos"),
     )

@@ -11,11 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statlake.functions.constants import look_up
 from statlake.functions.measures import rounded_percent
 from statlake.functions.names import endpoint_prefix
 from statlake.operators import gaps
-from statlake.operators.frames import add_up, for_each, local_frame, look_up
+from statlake.operators.frames import add_up, for_each, local_frame
 from statlake.operators.gaps import ENDPOINT_TABLE, GAME
+from statlake.operators.joins import join_summary
 from statlake.operators.ordering import top_per_group
 from statlake.session import materialize
 
@@ -40,11 +42,10 @@ def category_counts(
         "league_name string, endpoint_name string",
     )
     stored = gaps.stored_keys(game_stats, endpoints, "game_id", any_dataset=True).dropna()
-    failed = (
-        gaps.failed_ids(failures, "game_id")
-        .join(tables.withColumn("endpoint_prefix", endpoint_prefix()), "endpoint_prefix")
-        .selectExpr(*ENDPOINT_TABLE, "id_value AS game_id", "1 AS failed_ids")
-    )
+    prefixes = tables.withColumn("endpoint_prefix", endpoint_prefix())
+    failed = join_summary(
+        gaps.failed_ids(failures, "game_id"), prefixes, ["endpoint_prefix"], "inner"
+    ).selectExpr(*ENDPOINT_TABLE, "id_value AS game_id", "1 AS failed_ids")
     games = gaps.distinct_keys(master_games, "game_id")
     attempted = (
         add_up([stored.withColumn("stored_ids", F.lit(1)), failed], [*ENDPOINT_TABLE, "game_id"])

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, TimestampNTZType
 
+from statlake.functions.constants import text_array
 from statlake.functions.measures import hours_between
 from statlake.functions.names import quoted
 from statlake.functions.times import moment
 from statlake.operators import gaps
-from statlake.operators.frames import text_array, union_all
+from statlake.operators.frames import union_all
 
 STORED_TABLE = ["league_name", "endpoint_name", "dataset"]
 

@@ -1,0 +1,32 @@
+"""All queries by name. Each is a function of a session and a lake folder, and changes nothing."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+PACKAGES = (
+    "ingest",
+    "masters",
+    "plans",
+    "quality",
+    "calls",
+    "fleet",
+    "streaming",
+    "models",
+    "sources",
+)
+
+
+def all_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every package's `queries` module."""
+    modules = [import_module(f"statlake.{package}.queries") for package in PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,6 +25,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many short queries, and streams repeat theirs; each should compile only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The tables compress some thirtyfold, so even files of a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

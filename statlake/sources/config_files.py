@@ -1,0 +1,41 @@
+"""Importing the catalog from the JSON files in which a team edits it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from statlake.operators.frames import local_frame
+from statlake.sources import schemas
+from statlake.sources.lake import Lake
+
+# A master may be named by its table's entries instead of its id column.
+_MASTER_ALIASES = {"games": "game_id", "players": "player_id", "teams": "team_id"}
+
+
+def _endpoint_row(position: int, name: str, settings: Mapping) -> list:
+    master = settings.get("master")
+    derived = {
+        "endpoint_name": name,
+        "catalog_pos": position,
+        "master": _MASTER_ALIASES.get(master, master),
+        "param_sources": [(key, str(value)) for key, value in settings.get("parameters", {}).items()],
+        "expected_data": list(settings.get("expected_data", {}).items()),
+    }
+    return [derived.get(column, settings.get(column)) for column in schemas.COLUMNS["endpoints"]]
+
+
+def import_catalog(lake: Lake, endpoints: Mapping[str, Mapping], leagues: Sequence[Mapping]) -> None:
+    """Replace the tables `endpoints` and `leagues`.
+
+    `endpoints` maps each name, in catalog order, to settings named like the table's columns; its
+    `parameters` map names to sources, and its `expected_data` dataset names to headers. A league
+    has a name, id, full_name, season_format and start_year.
+    """
+    league_fields = ("name", "id", "full_name", "season_format", "start_year")
+    tables = {
+        "endpoints": [_endpoint_row(n, *entry) for n, entry in enumerate(endpoints.items())],
+        "leagues": [[league[name] for name in league_fields] for league in leagues],
+    }
+    with lake.commit() as change:
+        for name, rows in tables.items():
+            change.replace(name, local_frame(lake.spark, rows, schemas.ddl(name)))

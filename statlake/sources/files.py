@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from statlake.session import scratch_folder
+
 _PUBLISHING = threading.Lock()
 
 
@@ -32,10 +36,10 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def is_file(self, path: str) -> bool:
-        """Whether `path` is a single file."""
+    def file_size(self, path: str) -> int | None:
+        """The bytes in a single file; None for a folder or an absent path."""
         system, located = self._locate(path)
-        return system.isFile(located)
+        return system.getFileStatus(located).getLen() if system.isFile(located) else None
 
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
@@ -65,3 +69,15 @@ class Files:
             stream.close()
         with _PUBLISHING:
             return not system.exists(target) and system.rename(draft, target)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in the shared scratch space, and remove it after use."""
+    folder = scratch_folder(spark, purpose)
+    system, made = Files(spark)._locate(folder)
+    system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        system.delete(made, True)

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statlake.catalog import MASTER_TABLES, Endpoint, League, read_endpoints, read_leagues
+from statlake.functions.constants import look_up
 from statlake.functions.names import quoted
 from statlake.operators.evolution import union_widening
-from statlake.operators.frames import local_frame, look_up
+from statlake.operators.frames import local_frame
 from statlake.operators.ordering import greatest_per_key
 from statlake.session import scratch_folder
 from statlake.sources import schemas
@@ -34,6 +35,8 @@ from statlake.sources.files import Files
 VERSION = "_version"
 REMOVED = "_removed"
 
+SPREAD_FILE_BYTES = range(256 << 10, 16 << 20)
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed the same table first. Running the job again resolves it."""
@@ -141,6 +144,19 @@ class Lake:
             return self.spark.read.schema(schemas.ddl(name)).parquet(self._plain_path(name))
         return self.read_some(name, lambda rows: rows)
 
+    def responses(self) -> DataFrame:
+        """The table api_responses, for jobs that parse its bodies.
+
+        JSON compresses so well that a file which Spark finds too small to split can take long to
+        parse. Such a file is spread over all cores first; a larger table is left where it is read.
+        """
+        name = "api_responses"
+        cores = self.spark.sparkContext.defaultParallelism
+        size = None if name in self._tables else self._files.file_size(self._plain_path(name))
+        if size is not None and size in SPREAD_FILE_BYTES:
+            return self.read(name).repartition(cores, "response_id")
+        return self.read(name)
+
     def masters(self) -> dict[str, DataFrame]:
         """The three master tables, by the id column that each lists."""
         return {id_column: self.read(table) for id_column, table in MASTER_TABLES.items()}
@@ -165,7 +181,7 @@ class Lake:
     def read_stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """A declared plain table as a stream of the files that arrive in its folder."""
         path = self._plain_path(name)
-        if self._files.is_file(path):
+        if self._files.file_size(path) is not None:
             # A file source takes a folder or a pattern, but not the name of a single file.
             path = f"{self._plain_root}/{{{name}.parquet}}"
         return self.spark.readStream.schema(schemas.ddl(name)).options(**options or {}).parquet(path)

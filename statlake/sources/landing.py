@@ -12,6 +12,8 @@ _SCHEMA = f"{schemas.ddl('api_responses')}, broken_line string"
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {"columnNameOfCorruptRecord": "broken_line", "maxStringLen": str(2**31 - 1)}
 _SOURCE_FILE = "_metadata.file_path AS source_file"
+_IS_BROKEN = """broken_line IS NOT NULL OR response_id IS NULL OR fetched_at IS NULL
+    OR league_name IS NULL OR endpoint_name IS NULL"""
 
 
 def write_landing_files(responses: DataFrame, folder: str) -> None:
@@ -39,3 +41,13 @@ def stream_landing_files(
         recursiveFileLookup=True, **_READ_OPTIONS, **(options or {})
     )
     return reader.json(folder).selectExpr("*", _SOURCE_FILE)
+
+
+def intact(landed: DataFrame) -> DataFrame:
+    """The landed lines that are responses: they fit the schema, and say which call they answer."""
+    return landed.where(f"NOT ({_IS_BROKEN})")
+
+
+def broken(landed: DataFrame) -> DataFrame:
+    """The landed lines that are not `intact`."""
+    return landed.where(_IS_BROKEN)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.cells import cell_text, convert, mark_text
-from statlake.functions.names import NULLABLE_ENDING, plain_name, plain_text
+from statlake.functions.names import NULLABLE_ENDING, plain_names, plain_text
+from statlake.operators.frames import with_computed
 
 # One response is later than another by these columns.
 RESPONSE_ORDER = ["fetched_at", "response_id"]
@@ -41,11 +42,11 @@ def _with_json(rows: DataFrame, text: Column, data_type: str) -> DataFrame:
     """Parse `text` into the column `_json`.
 
     Spark ignores whatever follows a JSON value, so the text is put in an envelope whose end must
-    be reached. Exploding a list of one keeps Catalyst from copying the parse into later filters.
+    be reached.
     """
     envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
     schema = f"content array<{data_type}>, closed boolean, corrupt string"
-    return rows.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    return with_computed(rows, "_json", F.from_json(envelope, schema, _STRICT_JSON))
 
 
 def with_parameters(responses: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def dataset_rows(
     datasets: DataFrame,
     fields: Sequence[Field],
     *,
-    naming: Callable[[Column], Column] = plain_name,
+    naming: Callable[[Column], Column] = plain_names,
     leftovers: str | None = None,
 ) -> DataFrame:
     """One row per row of each dataset, with `row_pos` and the typed `fields`.
@@ -155,7 +156,7 @@ def dataset_rows(
     carried = [name for name in datasets.columns if name not in ("headers", "rows")]
     positions = {f"_at_{field.name}": field.position() for field in fields}
     rows = (
-        datasets.withColumn("_names", F.transform("headers", naming))
+        datasets.withColumn("_names", naming(F.col("headers")))
         .withColumns(positions)
         .selectExpr(*carried, *positions, "headers", "posexplode(rows) AS (row_pos, _cells)")
     )

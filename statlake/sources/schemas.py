@@ -186,6 +186,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     # Which response went into which endpoint table; committed together with the rows.
     "loaded_datasets": {
+        "route": "string",
         "table_name": "string",
         "response_id": "bigint",
         "league_name": "string",

@@ -1,0 +1,16 @@
+"""The streaming jobs by name."""
+
+from statlake.streaming import claims, games, landing, plays, progress, workers
+
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        landing.JOB,
+        games.JOB,
+        progress.JOB,
+        workers.ALERT_JOB,
+        workers.SESSION_JOB,
+        claims.JOB,
+        plays.JOB,
+    )
+}

@@ -6,44 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.ingest import loader
-from statlake.ingest.collection import LOADED_COLUMNS, route_to_endpoint_tables
 from statlake.operators.gaps import ENDPOINT_TABLE
-from statlake.session import materialize, run_concurrently
-from statlake.sources import replies
+from statlake.session import materialize
 from statlake.sources.lake import Lake
+from statlake.sources.schemas import conform
 from statlake.streaming.runner import StreamJob, time_span
 
 
 def _with_bodies(responses: DataFrame) -> DataFrame:
-    return responses.where("body IS NOT NULL").select(*LOADED_COLUMNS)
-
-
-def _landed(lake: Lake) -> DataFrame:
-    return lake.read(loader.LEDGER).where("suffix IS NOT NULL")
+    return conform(responses.where("body IS NOT NULL"), loader.QUARANTINE)
 
 
 def _land(lake: Lake, batch: DataFrame) -> None:
     """Copies of a response share its time, so only that stretch of the ledger is searched."""
-    arrived = materialize(batch.distinct())
-    known = _landed(lake).where(F.col("fetched_at").between(*time_span(arrived)))
-    new = arrived.join(known.select("response_id"), "response_id", "left_anti")
-    parsed = replies.with_datasets(new, marked=True)
-    keyed = replies.with_parameters(parsed).withColumn("request_key", replies.request_key())
-    datasets = loader.canonical_layout(route_to_endpoint_tables(keyed), lake.endpoints)
-    with lake.commit() as change:
-        run_concurrently(
-            lake.spark,
-            [
-                lambda: loader.append_datasets(change, datasets),
-                lambda: loader.quarantine_unreadable(lake, change, parsed),
-            ],
-        )
+    arrived = materialize(batch.dropDuplicates(["response_id"]))
+    in_span = F.col("fetched_at").between(*time_span(arrived))
+    known = loader.ledger(lake, loader.BY_POSITION).where(in_span).select("response_id")
+    new = arrived.join(known, "response_id", "left_anti")
+    loader.load(lake, loader.BY_POSITION, loader.route_by_position(loader.parse(new)), new)
 
 
 def landed_summary(lake: Lake) -> DataFrame:
     """Per league, endpoint and dataset: the responses and rows landed, and their time span."""
     return (
-        _landed(lake)
+        loader.ledger(lake, loader.BY_POSITION)
         .groupBy(*ENDPOINT_TABLE, "suffix")
         .agg(
             F.count("*").alias("responses"),

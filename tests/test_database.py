@@ -1,0 +1,41 @@
+"""Tables survive the trip to a database and back. The database is Derby, inside Spark's JVM."""
+
+import uuid
+
+import pytest
+
+from statlake import Lake
+from statlake.sources.database import SPLIT_COLUMNS, Database, import_tables, publish_tables
+from tests.tables import bag
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
+def test_round_trip_keeps_every_row_and_type(spark, awkward_dir, database, make_lake):
+    original, copy = Lake(spark, awkward_dir), make_lake()
+    assert publish_tables(original, database, list(SPLIT_COLUMNS)) == {}
+    import_tables(database, copy)
+    for table in SPLIT_COLUMNS:
+        assert copy.read(table).dtypes == original.read(table).dtypes
+        assert bag(copy.read(table)) == bag(original.read(table))
+    assert database.read("game_stats", "data_collected_date").rdd.getNumPartitions() > 1
+
+
+def test_publishing_switches_all_tables_or_none_and_keeps_the_old_ones(spark, database):
+    database.publish({"numbers": spark.range(3)})
+    unwritable = spark.range(1).selectExpr("int(raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        database.publish({"numbers": spark.range(9), "other": unwritable})
+    assert database.read("numbers", "id").count() == 3
+    kept = database.publish({"numbers": spark.range(5)})
+    assert database.read("numbers", "id").count() == 5
+    assert database.read(kept["numbers"], "id").count() == 3
+
+
+def test_names_are_never_spliced_into_sql(database):
+    with pytest.raises(ValueError, match="plain table"):
+        database.read('x"; DROP TABLE y', "id")

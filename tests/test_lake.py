@@ -1,0 +1,140 @@
+"""Readers of a lake see whole commits only, and nothing that was written is ever lost."""
+
+import shutil
+from pathlib import Path
+
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
+
+from statlake import Lake, session
+from statlake.operators.frames import local_frame
+from statlake.sources.adhoc import run_sql
+from statlake.sources.files import temporary_folder
+from statlake.sources.lake import REMOVED, ConcurrentChangeError
+from tests.tables import bag
+
+TEAMS = [dict(team_id=1, league_name="Apex"), dict(team_id=2, league_name="Sol-2")]
+
+
+def team_ids(lake):
+    return sorted(row.team_id for row in lake.read("master_teams").collect())
+
+
+def add_team(lake, team_id):
+    with lake.commit() as change:
+        change.append("master_teams", lake.spark.range(team_id, team_id + 1, 1, 1).toDF("team_id"))
+
+
+def test_absent_tables_and_folders(make_lake, spark, tmp_path):
+    lake = make_lake()
+    assert lake.read("game_stats").collect() == []
+    with pytest.raises(FileNotFoundError):
+        lake.read("no_such_table")
+    with pytest.raises(FileNotFoundError):
+        Lake(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_failed_commit_publishes_none_of_its_tables(make_lake, spark):
+    lake = make_lake(master_teams=TEAMS)
+    with pytest.raises(PySparkException), lake.commit() as change:
+        change.replace("master_teams", lake.read("master_teams").limit(0))
+        change.append("other", spark.range(1).selectExpr("int(raise_error('lost')) AS n"))
+    reopened = Lake(spark, lake.root)
+    assert (reopened.version, team_ids(reopened), reopened.has("other")) == (0, [1, 2], False)
+
+
+def test_old_versions_stay_readable_and_a_copied_lake_stands_alone(make_lake, spark, tmp_path):
+    lake = make_lake(master_teams=TEAMS)
+    for team_id in (3, 4, 5):
+        add_team(lake, team_id)
+    assert team_ids(Lake(spark, lake.root, version=1)) == [1, 2, 3]
+    copy = Lake(spark, str(shutil.copytree(tmp_path / "lake", tmp_path / "copy")))
+    assert (copy.version, team_ids(copy)) == (3, [1, 2, 3, 4, 5])
+    assert all("/copy/" in path for path in copy.read("master_teams").inputFiles())
+
+
+def test_a_branch_leaves_its_parent_alone(make_lake, spark, tmp_path):
+    lake = make_lake(master_teams=TEAMS)
+    branch = lake.branch()
+    add_team(branch, 3)
+    assert team_ids(Lake(spark, branch.root)) == [1, 2, 3]
+    assert [path.name for path in (tmp_path / "lake").iterdir()] == ["master_teams.parquet"]
+
+
+def test_concurrent_jobs_clash_only_on_the_same_table(make_lake, spark):
+    first = make_lake(master_teams=TEAMS)
+    second, third = Lake(spark, first.root), Lake(spark, first.root)
+    add_team(first, 3)
+    with second.commit() as change:
+        change.replace("other", spark.range(1))
+    with pytest.raises(ConcurrentChangeError):
+        add_team(third, 4)
+    latest = Lake(spark, first.root)
+    assert (team_ids(latest), latest.has("other")) == ([1, 2, 3], True)
+
+
+def test_appends_may_add_columns_and_widen_types(make_lake, spark):
+    lake = make_lake()
+    with lake.commit() as change:
+        change.append("t", spark.sql("SELECT 7 AS code, 1 AS rating, NULL AS late"))
+        change.append("t", spark.sql("SELECT '07' AS code, 1.5D AS rating, 3 AS late, true AS new"))
+    assert bag(lake.read("t")) == bag([("7", 1.0, None, None), ("07", 1.5, 3, True)])
+
+
+def test_replace_where_and_partitioned_appends(make_lake, spark):
+    lake = make_lake()
+    rows = local_frame(spark, [("07", 1), ("b/c", 2), (None, 3)], "part string, n int")
+    with lake.commit() as change:
+        change.append("t", rows, partition_by=["part"])
+        change.append("t", rows, partition_by=["part"])
+        change.replace_where("t", {"part": "07"}, spark.sql("SELECT '07' AS part, 9 AS n"))
+    expected = bag([("07", 9), ("b/c", 2), ("b/c", 2), (None, 3), (None, 3)])
+    assert bag(Lake(spark, lake.root).read("t")) == expected
+
+
+def test_upserts_resolve_to_each_keys_last_entry_before_and_after_compaction(make_lake, spark):
+    lake = make_lake()
+
+    def upsert(*rows):
+        with lake.commit() as change:
+            entries = local_frame(spark, rows, f"id int, text string, {REMOVED} boolean")
+            change.upsert("t", entries, ["id"])
+
+    upsert((1, "a", False), (2, "b", False), (None, "c", False))
+    upsert((1, "changed", False), (2, None, True))
+    assert bag(lake.read("t")) == bag([(1, "changed"), (None, "c")])
+    lake.compact("t")
+    upsert((None, "later", False))
+    assert bag(lake.read("t")) == bag([(1, "changed"), (None, "later")])
+
+
+def test_table_names_from_the_data_cannot_leave_the_lake(make_lake, spark, tmp_path):
+    lake = make_lake()
+    names = ["../up", "a:b", "_hidden", "a/b"]
+    rows = local_frame(spark, list(enumerate(names)), "n int, name string")
+    with lake.commit() as change:
+        change.append_split(rows, "name", names)
+    assert [lake.read(name).first().n for name in names] == [0, 1, 2, 3]
+    assert [path.name for path in tmp_path.iterdir()] == ["lake"]
+
+
+def test_sql_parameters_are_bound_and_tables_cannot_be_written(make_lake):
+    lake = make_lake(master_teams=TEAMS)
+    statement = "SELECT team_id FROM master_teams WHERE league_name = :league"
+    assert bag(run_sql(lake, statement, {"league": "Apex"})) == bag([(1,)])
+    assert run_sql(lake, statement, {"league": "x' OR '1'='1"}).count() == 0
+    with pytest.raises(AnalysisException):
+        run_sql(lake, "INSERT INTO master_teams SELECT * FROM master_teams")
+
+
+def test_scratch_space_follows_the_session_setting(spark, tmp_path):
+    original = session.checkpoint_root(spark)
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set(session.CHECKPOINT_SETTING, str(tmp_path))
+    try:
+        with temporary_folder(spark, "trial") as folder:
+            assert Path(folder).parent == tmp_path
+            assert Path(folder).is_dir()
+        assert list(tmp_path.iterdir()) == []
+    finally:
+        spark.conf.set(session.CHECKPOINT_SETTING, original)
