@@ -24,7 +24,9 @@ GOOD_PERCENT_TARGET = 99.5
 PERCENTILE_ACCURACY = 10_000
 
 
-def success_rates(responses: DataFrame, leagues: Sequence[str], endpoints: Sequence[str]) -> DataFrame:
+def success_rates(
+    responses: DataFrame, leagues: Sequence[str], endpoints: Sequence[str]
+) -> DataFrame:
     """Requests per league and endpoint: how many got data, were retried, or needed the retry."""
     requests = (
         replies.with_datasets(responses)
@@ -101,7 +103,9 @@ def size_anomalies(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         .selectExpr("response_id", "endpoint_name", "league_name", f"{replies.DATA_ROWS} row_count")
         .distinct()
     )
-    medians = median_per_key(sizes.where("row_count > 0"), "endpoint_name", "row_count", "median_rows")
+    medians = median_per_key(
+        sizes.where("row_count > 0"), "endpoint_name", "row_count", "median_rows"
+    )
     anomaly = """CASE WHEN row_count = 0 THEN 'empty'
                       WHEN 2 * row_count < median_rows THEN 'small'
                       WHEN row_count > 2 * median_rows THEN 'large' END"""

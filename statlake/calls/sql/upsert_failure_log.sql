@@ -19,5 +19,6 @@ batch AS (
 SELECT endpoint_prefix, id_column, id_value,
        coalesce(id, coalesce(max(id) OVER (), 0) + row_number() OVER (
            PARTITION BY id ORDER BY endpoint_prefix, id_column, id_value)) AS id,
-       coalesce(message, error_message) AS error_message, coalesce(fetched_at, failed_at) AS failed_at
+       coalesce(message, error_message) AS error_message, coalesce(fetched_at, failed_at)
+           AS failed_at
 FROM failed_api_calls FULL JOIN batch USING (endpoint_prefix, id_column, id_value)

@@ -2,7 +2,8 @@ WITH
 -- include: replies
 ,
 texts AS (
-    SELECT endpoint_name, params, p, count(DISTINCT request_id) AS requests FROM replies GROUP BY ALL
+    SELECT endpoint_name, params, p, count(DISTINCT request_id) AS requests
+        FROM replies GROUP BY ALL
 ),
 entries AS (
     SELECT p, name, p ->> name AS text, json_type(p -> name) = 'VARCHAR' AS is_quoted,
@@ -22,5 +23,6 @@ offences AS (
 )
 SELECT endpoint_name, params, requests, by_strict IS NULL AS strict_valid,
        coalesce(by_strict, []) AS strict_bad,
-       by_loose IS NULL AND len(json_keys(p)) > 0 AS loose_valid, coalesce(by_loose, []) AS loose_bad
+       by_loose IS NULL AND len(json_keys(p)) > 0 AS loose_valid, coalesce(by_loose, [])
+           AS loose_bad
 FROM texts LEFT JOIN offences USING (p)

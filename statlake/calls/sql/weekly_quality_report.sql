@@ -6,7 +6,8 @@ classed AS (
            CASE WHEN error_message IS NOT NULL THEN 'error' WHEN NOT readable THEN 'unreadable'
                 WHEN NOT has_data THEN 'empty' ELSE 'good' END AS class
     FROM replies
-    JOIN (SELECT response_id, count(*) AS copies FROM api_responses GROUP BY ALL) USING (response_id)
+    JOIN (SELECT response_id, count(*) AS copies
+        FROM api_responses GROUP BY ALL) USING (response_id)
 )
 SELECT week_start, endpoint_name, count(*) AS calls, count(*) FILTER (class = 'error') AS errors,
        count(*) FILTER (class = 'unreadable') AS unreadable,

@@ -23,7 +23,7 @@ from statlake.catalog import (
 )
 from statlake.fleet import queue
 from statlake.functions.seasons import parse_season
-from statlake.ingest import collection, evolving, inventory, layouts, stacked
+from statlake.ingest import adoption, collection, evolving, inventory, layouts, planned, stacked
 from statlake.masters import backfill, directory, refresh, routing
 from statlake.masters.listings import MASTERS
 from statlake.models import training
@@ -170,6 +170,12 @@ def _collect_masters(lake: Lake, _args: Namespace) -> DataFrame:
     return routing.append_master_replies(lake)
 
 
+@_command("collect-planned", *_SEASONS)
+def _collect_planned(lake: Lake, args: Namespace) -> DataFrame:
+    """Append the replies that answer open requests to game_stats and keyed_stats."""
+    return planned.collect_planned(lake, _seasons(lake, args, ahead=1))
+
+
 @_command("collect-games", _ENDPOINT, *_SEASONS)
 def _collect_games(lake: Lake, args: Namespace) -> DataFrame:
     """Append the games that a per-game endpoint lacks to game_stats."""
@@ -200,7 +206,7 @@ def _load_by_name(lake: Lake, args: Namespace) -> DataFrame:
 
 @_command("load-all-leagues", _ENDPOINT)
 def _load_all_leagues(lake: Lake, args: Namespace) -> None:
-    """Append a per-game endpoint's replies of all leagues to one table that follows their layout."""
+    """Append a per-game endpoint's replies of all leagues to one table, whatever their layout."""
     evolving.append_replies(lake, _known_endpoint(lake, args).name, lake.responses())
 
 
@@ -278,10 +284,14 @@ def _compact_games(lake: Lake, _args: Namespace) -> DataFrame:
     return compact_game_stats(lake).where("rows_after < rows_before")
 
 
-@_command("compact-table", _option("table"))
+@_command(
+    "compact-table",
+    _option("table"),
+    _option("cluster_by", nargs="*", metavar="COLUMN", help="columns to order it by"),
+)
 def _compact_table(lake: Lake, args: Namespace) -> None:
     """Rewrite a table that many small loads have fragmented."""
-    lake.compact(args.table)
+    lake.compact(args.table, args.cluster_by)
 
 
 @_command(
@@ -320,7 +330,9 @@ def _apply_outcomes(lake: Lake, _args: Namespace) -> DataFrame:
     "stream",
     _option("job", choices=STREAM_JOBS),
     _option("--every", help="keep running with a batch this often, such as '1 minute'"),
-    _option("--batch-bytes", type=int, help="input bytes per batch, to work off a backlog in steps"),
+    _option(
+        "--batch-bytes", type=int, help="input bytes per batch, to work off a backlog in steps"
+    ),
     _LANDING,
 )
 def _stream(lake: Lake, args: Namespace) -> None:
@@ -367,6 +379,12 @@ def _import_database(lake: Lake, args: Namespace) -> None:
     database.import_tables(source, lake, dict(args.tables) or database.SPLIT_COLUMNS)
 
 
+@_command("adopt-tables", _option("tables", nargs="+", help="per-league tables in the lake"))
+def _adopt_tables(lake: Lake, args: Namespace) -> None:
+    """Make per-league master and endpoint tables part of the tables that the reports read."""
+    adoption.adopt_tables(lake, args.tables)
+
+
 @_command("publish-database", *_DATABASE, _option("tables", nargs="+"))
 def _publish_database(lake: Lake, args: Namespace) -> None:
     """Replace database tables by the lake's, keeping the old ones under another name."""

@@ -11,7 +11,9 @@ from statlake.fleet import queue, runs
 from statlake.sources.lake import Lake
 
 
-def enqueue_jobs(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def enqueue_jobs(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """Queue the high-priority endpoints in their season shards, skipping jobs already active."""
     lake = Lake(spark, data_dir).branch()
     return queue.enqueue(lake, [endpoint for endpoint in lake.endpoints if endpoint.is_core], as_of)

@@ -138,7 +138,9 @@ def logged_outcomes(worker_logs: DataFrame) -> DataFrame:
 def with_outcomes(queue: DataFrame, worker_logs: DataFrame) -> DataFrame:
     """The queue with running jobs ended as their own worker logged; adds `changed`."""
     ending = ["status", "completed_at", "error_message"]
-    outcomes = logged_outcomes(worker_logs).select("id", "worker_ip", F.struct(*ending).alias("logged"))
+    outcomes = logged_outcomes(worker_logs).select(
+        "id", "worker_ip", F.struct(*ending).alias("logged")
+    )
     return (
         queue.join(outcomes, ["id", "worker_ip"], "left")
         .withColumn("changed", F.expr("status = 'running' AND logged IS NOT NULL"))

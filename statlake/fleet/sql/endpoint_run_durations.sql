@@ -15,7 +15,8 @@ runs AS (
     FROM paired WHERE words[4] = 'Starting'
 )
 SELECT worker_ip, line_no, words[5] AS endpoint_name, logged_at AS started_at,
-       if(ending IS NULL, NULL, next_at) AS ended_at, coalesce(lower(ending), 'unfinished') AS outcome,
+       if(ending IS NULL, NULL, next_at) AS ended_at, coalesce(lower(ending), 'unfinished')
+           AS outcome,
        CASE ending WHEN 'Completed' THEN 0
                    WHEN 'FAILED' THEN try_cast(rtrim(next_words[8], ')') AS INT) END AS exit_code,
        date_diff('second', logged_at, ended_at) AS duration_seconds

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 # Kinds are bit flags, so that those of a whole column combine with `bit_or`.
 WHOLE, FRACTION, BOOLEAN, TEXT, OVERSIZED = 1, 2, 4, 8, 16
 
-_WHOLE_NUMBER = r"\A-?[0-9]+\z"
+_WHOLE_NUMBER = r"\A-?\d+\z"
 
 # What a text must look like to be read as each type. Spark's own casts accept more, such as
 # padding, `1.5d` or `yes`.
 _ACCEPTED = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
-    "double": r"\A[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]+)?\z",
+    "double": r"\A[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d+)?\z",
     "boolean": r"(?i)\A(true|false)\z",
-    "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "timestamp_ntz": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "date": r"\A\d{4}-\d{2}-\d{2}",
+    "timestamp_ntz": r"\A\d{4}-\d{2}-\d{2}",
 }
 
 
@@ -41,7 +41,7 @@ def mark_text(json: Column) -> Column:
     None of these characters can follow a closing quote, so an unescaped quote before one of them
     always opens a string.
     """
-    return F.regexp_replace(json, r""""(?<!\\")(?=[-./0-9tf\\'])""", "\"'")
+    return F.regexp_replace(json, r""""(?<!\\")(?=[--9]|t|f|\\|')""", "\"'")
 
 
 def cell_text(cell: Column) -> Column:
@@ -65,12 +65,16 @@ def cell_kind(cell: Column) -> Column:
     )
 
 
-def column_kinds(rows: Column, position: Column) -> Column:
-    """The kinds of all marked cells at `position` in a dataset's rows, combined."""
-    cells = F.transform(rows, lambda row: F.get(row, position))
+def combined_kinds(cells: Column) -> Column:
+    """The kinds of all marked cells in a list, combined."""
     return F.aggregate(cells, F.lit(0), lambda kinds, cell: kinds.bitwiseOR(cell_kind(cell)))
 
 
+def column_kinds(rows: Column, position: Column) -> Column:
+    """The combined kinds of the marked cells at `position` in a dataset's rows."""
+    return combined_kinds(F.transform(rows, lambda row: F.get(row, position)))
+
+
 def type_for_kinds(kinds: Column) -> Column:
     """The narrowest type that suits all the given kinds; null if there are none."""
 

@@ -1,0 +1,76 @@
+"""Adopting tables that are kept per league, such as those copied from the collector's database.
+
+Planning and the reports read one table per kind, with the league, endpoint and dataset as columns.
+Adopting `master_<league>_games` or `<league>_<endpoint>_<suffix>` makes it that part of them.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import UnknownNameError
+from statlake.functions.names import canonical_names, compact_names, first_of_each, plain_text
+from statlake.masters.listings import MASTERS
+from statlake.operators.frames import local_frame, union_all
+from statlake.sources import schemas
+from statlake.sources.lake import Lake
+
+
+def rename_columns(
+    table: DataFrame, naming: Callable[[Column], Column] = canonical_names
+) -> DataFrame:
+    """Rename a table's columns as the headers of a reply would be. Its rows are not read."""
+    headers = local_frame(table.sparkSession, [(table.columns,)], "headers array<string>")
+    new_names = headers.select(naming(F.col("headers"))).first()[0]
+    by_position = table.toDF(*(f"column_{index}" for index in range(len(new_names))))
+    return by_position.select(
+        *(by_position[at].alias(name) for at, name in enumerate(new_names) if name is not None)
+    )
+
+
+def _place_of(lake: Lake, name: str) -> tuple[str, dict[str, str]]:
+    """The table that `name` is a part of, and the column values that mark this part."""
+    for league, master in product(lake.leagues, MASTERS.values()):
+        if name == f"master_{league.name}_{master.stage}".lower():
+            return master.table, {"league_name": league.name}
+    prefix, _, suffix = name.rpartition("_")
+    for league, endpoint in product(lake.leagues, lake.endpoints):
+        if prefix == f"{league.name}_{endpoint.name}".lower():
+            part = {"league_name": league.name, "endpoint_name": endpoint.name, "dataset": suffix}
+            return "game_stats" if endpoint.is_per_game else "keyed_stats", part
+    raise UnknownNameError(f"{name} is not named after a known league and master or endpoint")
+
+
+def _aligned(table: DataFrame, target: str, part: Mapping[str, str]) -> DataFrame:
+    """A table in the target's declared columns. A master's id may go by several names."""
+    plain = rename_columns(table, lambda headers: first_of_each(compact_names(headers)))
+    id_spellings = {
+        master.id_column: (*master.fields[0].headers, "id")
+        for master in MASTERS.values()
+        if master.table == target
+    }
+
+    def value(name: str) -> Column:
+        spellings = id_spellings.get(name, [plain_text(name)])
+        found = [F.col(spelling) for spelling in spellings if spelling in plain.columns]
+        return found[0] if found and name not in part else F.lit(part.get(name))
+
+    declared = schemas.COLUMNS[target].items()
+    return plain.select(*(value(name).try_cast(kind).alias(name) for name, kind in declared))
+
+
+def adopt_tables(lake: Lake, table_names: Sequence[str]) -> None:
+    """Let each table replace its part of the masters or the stacked tables, in one commit."""
+    parts = defaultdict(dict)
+    for name in table_names:
+        target, part = _place_of(lake, name)
+        parts[target][name] = part
+    with lake.commit() as change:
+        for target, own in parts.items():
+            rows = union_all(_aligned(lake.read(name), target, part) for name, part in own.items())
+            change.replace_where(target, list(own.values()), rows)

@@ -55,14 +55,14 @@ def append_replies(lake: Lake, endpoint: str, responses: DataFrame) -> str:
 def read_as(lake: Lake, table: str, wanted: Mapping[str, str]) -> DataFrame:
     """A loaded table in fixed columns and types, whichever of them its loads have had so far."""
     stored = lake.read(table) if lake.has(table) else lake.spark.range(0).select()
-    stored_types = {plain_text(name): (name, data_type) for name, data_type in stored.dtypes}
+    stored_types = dict(stored.dtypes)
 
     def column(name: str, data_type: str) -> Column:
-        source, stored_type = stored_types.get(plain_text(name), (None, None))
-        if source is None:
+        source = name if name in stored_types else plain_text(name)
+        if source not in stored_types:
             return F.lit(None).cast(data_type)
-        if stored_type == data_type:
+        if stored_types[source] == data_type:
             return F.col(source)
         return convert(F.col(source).cast("string"), data_type)
 
-    return stored.select(*(column(*entry).alias(entry[0]) for entry in wanted.items()))
+    return stored.select(*(column(name, kind).alias(name) for name, kind in wanted.items()))

@@ -118,13 +118,14 @@ def infer_schemas(responses: DataFrame) -> DataFrame:
             F.expr("sum(row_count) AS row_count"),
         )
     )
+    column_type = F.coalesce(cells.type_for_kinds(F.bit_or("kinds")), F.lit("string"))
     return (
         _with_column_names(per_layout)
         .withColumn("column_name", F.expr("names[at]"))
         .where("column_name IS NOT NULL")
         .groupBy(*_POSITION, "column_name")
         .agg(
-            F.coalesce(cells.type_for_kinds(F.bit_or("kinds")), F.lit("string")).alias("column_type"),
+            column_type.alias("column_type"),
             F.expr("sum(filled) AS filled_cells"),
             F.expr("sum(row_count - filled) AS null_cells"),
         )
@@ -142,8 +143,8 @@ def saved_types(lake: Lake, endpoint: str, dataset_pos: int) -> dict[str, str]:
     if not lake.has(SCHEMAS_TABLE):
         return {}
     table = (F.col("endpoint_name") == endpoint) & (F.col("dataset_pos") == dataset_pos)
-    columns = lake.read(SCHEMAS_TABLE).where(table).where("filled_cells > 0")
-    return dict(collect_bounded(columns.select("column_name", "column_type"), MAX_COLUMNS, "columns"))
+    known = lake.read(SCHEMAS_TABLE).where(table).where("filled_cells > 0")
+    return dict(collect_bounded(known.select("column_name", "column_type"), MAX_COLUMNS, "columns"))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -153,11 +154,12 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .drop("row_count", "filled")
         .distinct()
         .groupBy(*_POSITION, "headers", "kinds")
-        .agg(F.count("*").alias("datasets"), F.min(F.struct(*replies.RESPONSE_ORDER)).alias("first"))
-    )
-    entries = F.zip_with(
-        "names", "kinds", lambda name, kinds: F.struct(name.alias("name"), cells.type_for_kinds(kinds))
+        .agg(
+            F.count("*").alias("datasets"), F.min(F.struct(*replies.RESPONSE_ORDER)).alias("first")
+        )
     )
+    column_types = F.transform("kinds", cells.type_for_kinds)
+    entries = F.arrays_zip(F.col("names").alias("name"), column_types)
     types = F.map_from_entries(F.filter(entries, lambda entry: entry["name"].isNotNull()))
     typed = materialize(
         _with_column_names(shapes).select(*_POSITION, "datasets", "first", types.alias("types"))

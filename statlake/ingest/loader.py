@@ -42,7 +42,10 @@ QUARANTINE = "quarantined_responses"
 MAX_COLUMNS = 500_000
 
 # The routes by which a dataset reaches a table. The ledger keeps each route's loads apart.
-TO_MASTER, BY_POSITION, BY_NAME, ALL_LEAGUES = "master", "position", "name", "all_leagues"
+TO_MASTER = "master"
+BY_POSITION = "position"
+BY_NAME = "name"
+ALL_LEAGUES = "all_leagues"
 
 Schema = tuple[tuple[str, str], ...]
 
@@ -101,7 +104,10 @@ def with_leading_cells(datasets: DataFrame, values: Column) -> DataFrame:
 
 
 def canonical_layout(datasets: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Put the absent request keys in front of marked datasets, and name their `columns`."""
+    """Put the absent request keys in front of marked datasets, and name their `columns`.
+
+    Player and team ids count as numbers even if the request quoted them; other keys are text.
+    """
     values = F.expr(
         r"""zip_with(added_keys, added_values, (key, value) ->
             if(key IN ('player_id', 'team_id') AND value RLIKE r'\A(0|-?[1-9][0-9]*)\z',
@@ -140,8 +146,9 @@ def _infer_schemas(staged: DataFrame, typing: Typing) -> dict[str, Schema]:
         .select("table_name", "position", "name", data_type)
     )
     found = collect_bounded(columns, MAX_COLUMNS, "columns in one load")
+    named = [row for row in found if row.name not in (None, COLLECTION_TIME)]
     schemas = {row.table_name: [] for row in found}
-    for table, _, name, inferred in sorted(r for r in found if r.name not in (None, COLLECTION_TIME)):
+    for table, _, name, inferred in sorted(named):
         schemas[table].append((name, typing.type_of(name, inferred)))
     return {table: tuple(schema) for table, schema in schemas.items()}
 
@@ -156,7 +163,10 @@ def _typed_rows(staged: DataFrame, schema: Schema, typing: Typing) -> DataFrame:
         return F.expr("NULL" if data_type == UNKNOWN else f"CAST({cell} AS {data_type})")
 
     wanted = [*(name for name, _ in schema), COLLECTION_TIME]
-    positions = [f"nullif(array_position(columns, '{n}'), 0) AS at_{i}" for i, n in enumerate(wanted)]
+    positions = [
+        f"nullif(array_position(columns, '{name}'), 0) AS at_{index}"
+        for index, name in enumerate(wanted)
+    ]
     own_time = value(len(schema), COLLECTION_TIME, "timestamp_ntz")
     return (
         staged.selectExpr("*", *positions)
@@ -176,8 +186,8 @@ def append_datasets(change: Change, datasets: DataFrame, typing: Typing = CODES_
     """Append each dataset's rows to its `table_name`, and enter it in the ledger.
 
     `datasets` has the ledger's columns, marked `rows`, and the name of each position in `columns`,
-    where null drops it. Types are inferred unless `declared`. Every row also gets its collection
-    time, its league, and the response and position that it came from.
+    where null drops it. Every row also gets its collection time, its league, and the response and
+    position that it came from.
     """
 
     def write(staged: DataFrame, schema: Schema, tables: list[str]) -> None:
@@ -198,8 +208,9 @@ def append_datasets(change: Change, datasets: DataFrame, typing: Typing = CODES_
 
 def quarantine_unreadable(lake: Lake, change: Change, responses: DataFrame) -> None:
     """Set aside, once each, the responses whose body cannot be read, and log how many are new."""
-    unreadable = replies.with_datasets(responses.where("body IS NOT NULL")).where("datasets IS NULL")
-    once = least_per_key(conform(unreadable, QUARANTINE), ["response_id"], ["source_file"])
+    parsed = replies.with_datasets(responses.where("body IS NOT NULL"))
+    unreadable = conform(parsed.where("datasets IS NULL"), QUARANTINE)
+    once = least_per_key(unreadable, ["response_id"], ["source_file"])
     new = once.join(lake.read(QUARANTINE).select("response_id"), "response_id", "left_anti")
     if count := change.append(QUARANTINE, new).count():
         log.warning("Skipped %d unreadable bodies; they are kept in %s", count, QUARANTINE)

@@ -59,13 +59,17 @@ def _by_content(dataset: Column) -> Column:
     )
 
     def hinted(text: Column) -> Column:
-        return F.filter(hints, lambda hint: F.exists(hint["texts"], lambda h: text.contains(h)))["name"]
+        found = F.filter(hints, lambda hint: F.exists(hint["texts"], lambda t: text.contains(t)))
+        return found["name"]
 
+    # Passing the joined cells in a list of one has them computed once, and not for every hint.
     return F.flatten(F.transform(F.array(splits), hinted))
 
 
 def _offers(endpoint: Endpoint) -> Column:
-    widths = [(len(headers), name) for name, headers in endpoint.expected_datasets if headers is not None]
+    widths = [
+        (len(headers), name) for name, headers in endpoint.expected_datasets if headers is not None
+    ]
     frequency = Counter(width for width, _ in widths)
     unique_widths = {width: name for width, name in widths if frequency[width] == 1}
     documented = text_array(name.lower() for name, _ in endpoint.expected_datasets)

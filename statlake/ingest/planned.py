@@ -1,0 +1,91 @@
+"""Working off the plan: storing the replies that answer open requests, for all endpoints at once.
+
+This closes the loop. The plan is what the stacked tables lack, so each run makes the next plan
+shorter, and a request whose calls all failed is simply planned again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.catalog import Endpoint, names
+from statlake.ingest.stacked import TABLE_FOLDERS, stacked_rows, typed_parameter
+from statlake.operators.frames import add_up
+from statlake.operators.gaps import ENDPOINT_TABLE
+from statlake.operators.ordering import least_per_key
+from statlake.plans.stored_summary import extend_summary
+from statlake.plans.work import missing_work, request_keys
+from statlake.session import materialize, run_concurrently
+from statlake.sources import replies, schemas
+from statlake.sources.lake import Lake
+
+_KEYS = ["game_id", "player_id", "team_id", "season", "season_type"]
+
+# The keys travel as one struct, in which the nulls of unused keys compare as equal.
+_REQUEST = [*ENDPOINT_TABLE, "request"]
+
+
+def _planned_keys(endpoint: Endpoint) -> tuple[str, ...]:
+    keys = request_keys(endpoint) or ()
+    by_type = keys == ("season",) and "season_type" in endpoint.keys
+    return (*keys, "season_type") if by_type else keys
+
+
+def _first_answers(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """Per request, the earliest reply whose primary dataset has rows."""
+
+    def requested(key: str) -> Column:
+        users = names(endpoint for endpoint in endpoints if key in _planned_keys(endpoint))
+        return F.when(F.col("endpoint_name").isin(users), typed_parameter(key)).alias(key)
+
+    parsed = replies.with_datasets(replies.of_endpoints(responses, names(endpoints)))
+    answers = replies.with_parameters(parsed.where(replies.FIRST_HAS_ROWS)).select(
+        *ENDPOINT_TABLE,
+        F.struct(*map(requested, _KEYS)).alias("request"),
+        *replies.RESPONSE_ORDER,
+        "datasets",
+    )
+    return least_per_key(answers, _REQUEST, replies.RESPONSE_ORDER)
+
+
+def _rows_for(answers: DataFrame, table: str) -> DataFrame:
+    """Rows are filed under the request's keys, and keep their own where it has none."""
+    keys = [key for key in _KEYS if key in schemas.COLUMNS[table]]
+    rows = stacked_rows(replies.filled_datasets(answers), table, "request")
+    filed_under = {key: F.coalesce(f"request.{key}", key) for key in keys}
+    return rows.withColumns(filed_under).drop("request")
+
+
+def collect_planned(lake: Lake, years: range) -> DataFrame:
+    """Append the first answer to each open request of the prioritised endpoints that have keys.
+
+    Returns, per league and endpoint with open requests, how many were `planned`, `collected` and
+    are `still_open`, and the `rows_stored`.
+    """
+    endpoints = [entry for entry in lake.endpoints if entry.is_regular and _planned_keys(entry)]
+    open_requests = missing_work(lake, endpoints, years)
+    plan = materialize(open_requests.select(*ENDPOINT_TABLE, F.struct(*_KEYS).alias("request")))
+    offered = _first_answers(lake.responses(), endpoints)
+    answers = materialize(offered.join(plan, _REQUEST, "left_semi"))
+    per_game = F.isnotnull("request.game_id")
+    parts = {"game_stats": answers.where(per_game), "keyed_stats": answers.where(~per_game)}
+    with lake.commit() as change:
+        games, _ = run_concurrently(
+            lake.spark,
+            [
+                partial(change.append, table, _rows_for(part, table), partition_by=TABLE_FOLDERS)
+                for table, part in parts.items()
+            ],
+        )
+        extend_summary(lake, change, games)
+    counts = [
+        plan.selectExpr(*ENDPOINT_TABLE, "1 AS planned"),
+        answers.selectExpr(
+            *ENDPOINT_TABLE, "1 AS collected", f"{replies.DATA_ROWS} AS rows_stored"
+        ),
+    ]
+    return add_up(counts, ENDPOINT_TABLE).withColumn("still_open", F.expr("planned - collected"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statlake import defaults
 from statlake.catalog import describe
 from statlake.functions.times import moment
-from statlake.ingest import collection, evolving, layouts, matching, request_keys, stacked
+from statlake.ingest import collection, evolving, layouts, matching, planned, request_keys, stacked
 from statlake.operators.gaps import GAME, PLAYER_SEASON, PRIMARY_DATASET
 from statlake.sources.lake import Lake
 
@@ -40,6 +40,13 @@ def full_collection_run(
     return collection.run_collection(Lake(spark, data_dir).branch(), selection)
 
 
+def collect_planned_work(
+    spark: SparkSession, data_dir: str, *, seasons: range = defaults.REQUESTED_SEASONS
+) -> DataFrame:
+    """Store the replies that answer open requests of any endpoint, and report what is left."""
+    return planned.collect_planned(Lake(spark, data_dir).branch(), seasons)
+
+
 def collect_game_endpoint(
     spark: SparkSession,
     data_dir: str,

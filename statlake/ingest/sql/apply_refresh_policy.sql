@@ -9,7 +9,8 @@ target AS (
 incoming AS (
     SELECT league_name, p_player_id AS player_id, p_season AS season,
            cells[list_position(names, 'groupvalue')],
-           try_cast(regexp_extract(cells[list_position(names, 'gamesplayed')], '^-?\d+$') AS BIGINT),
+           try_cast(regexp_extract(cells[list_position(names, 'gamesplayed')], '^-?\d+$')
+               AS BIGINT),
            try_cast(regexp_extract(cells[list_position(names, 'minutesplayed')], '^[-+.\deE]+$')
                     AS DOUBLE),
            try_cast(regexp_extract(cells[list_position(names, 'points')], '^-?\d+$') AS BIGINT),

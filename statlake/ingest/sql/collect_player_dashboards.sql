@@ -20,11 +20,13 @@ valid_datasets AS (
        AND bool_and('season' NOT IN names
                     OR p_season IS NOT DISTINCT FROM cells[list_position(names, 'season')])
 ),
-kept AS (SELECT response_id, count(*) AS kept_sets, sum(n) AS kept_rows FROM valid_datasets GROUP BY ALL)
+kept AS (SELECT response_id, count(*) AS kept_sets, sum(n) AS kept_rows
+    FROM valid_datasets GROUP BY ALL)
 SELECT league_name, player_id, season,
        CASE WHEN player_id <= 0 THEN 'invalid' WHEN response_id IS NULL THEN 'not_fetched'
             WHEN error_message IS NOT NULL THEN 'error' WHEN NOT has_data THEN 'empty'
             WHEN kept_sets IS NULL THEN 'rejected' ELSE 'stored' END AS outcome,
        if(outcome = 'stored', kept_sets, 0) AS datasets_stored,
        if(outcome = 'stored', kept_rows, 0)::BIGINT AS rows_stored
-FROM wanted LEFT JOIN latest USING (league_name, player_id, season) LEFT JOIN kept USING (response_id)
+FROM wanted LEFT JOIN latest USING (league_name, player_id, season)
+    LEFT JOIN kept USING (response_id)

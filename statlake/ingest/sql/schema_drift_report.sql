@@ -23,5 +23,6 @@ SELECT endpoint_name, c.dataset_pos, c.column_name,
 FROM (SELECT *, unnest(either) AS column_name FROM compared) c
 LEFT JOIN typed t USING (response_id, dataset_pos, column_name)
 LEFT JOIN typed b
-    ON b.response_id = baseline_id AND b.dataset_pos = c.dataset_pos AND b.column_name = c.column_name
+    ON b.response_id = baseline_id AND b.dataset_pos = c.dataset_pos
+        AND b.column_name = c.column_name
 WHERE drift IS NOT NULL GROUP BY ALL

@@ -67,11 +67,16 @@ def stacked_rows(datasets: DataFrame, table: str, *kept: str) -> DataFrame:
     return schemas.conform(rows, table, *kept, "row_pos", "other_cells")
 
 
-def _requests(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> DataFrame:
-    """An endpoint's responses that name all of `keys` among their parameters, typed as stored."""
+def typed_parameter(key: str) -> Column:
+    """A request key among the `parameters`, in the type that the stacked tables give it."""
     types = {**schemas.COLUMNS["game_stats"], **schemas.COLUMNS["keyed_stats"]}
+    return convert(replies.parameter(key), types[key])
+
+
+def _requests(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> DataFrame:
+    """An endpoint's responses that name all of `keys` among their parameters."""
     calls = replies.with_parameters(replies.of_endpoints(lake.read("api_responses"), [endpoint]))
-    values = [convert(replies.parameter(key), types[key]).alias(key) for key in keys]
+    values = [typed_parameter(key).alias(key) for key in keys]
     keyed = calls.select(*gaps.ENDPOINT_TABLE, *values, *RESPONSE_ORDER, "body", *kept)
     return keyed.dropna(subset=list(keys))
 
@@ -142,11 +147,12 @@ def collect_dashboards(lake: Lake, endpoint: str, as_of: datetime) -> DataFrame:
     items = materialize(_dashboard_items(lake, endpoint))
     datasets = replies.filled_datasets(items.withColumn("collected_at", F.col("fetched_at")))
     rows = stacked_rows(datasets, "keyed_stats", "collected_at")
+    message = F.coalesce(look_up(F.col("outcome"), FAILURE_MESSAGES), "error_message")
     failed = items.where("outcome NOT IN ('stored', 'not_fetched')").select(
         endpoint_prefix().alias("endpoint_prefix"),
         F.lit(failures.PLAYER_SEASONS).alias("id_column"),
         failures.player_season_text(F.col("player_id"), F.col("season")).alias("id_value"),
-        F.coalesce(look_up(F.col("outcome"), FAILURE_MESSAGES), "error_message").alias("error_message"),
+        message.alias("error_message"),
         F.coalesce("fetched_at", moment(as_of)).alias("failed_at"),
     )
     with lake.commit() as change:
@@ -201,4 +207,4 @@ def refresh_cumulative(
     rows = union_all([kept.select(*stored.columns), added])
     this_table = {"endpoint_name": endpoint, "dataset": gaps.PRIMARY_DATASET}
     with lake.commit() as change:
-        return change.replace_where("keyed_stats", this_table, rows)
+        return change.replace_where("keyed_stats", [this_table], rows)

@@ -40,7 +40,7 @@ def build_master(lake: Lake, master: Master, as_of: datetime) -> DataFrame:
     batch = materialize(listings.listed_rows(arrived, master))
     winners = last_write_wins(batch, master.keys, ROW_ORDER)
     table = listings.as_new_rows(winners, master, moment(as_of))
-    own_entries = {"table_name": master.table}
+    own_entries = [{"table_name": master.table}]
     entries = listings.ledger_entries(arrived, master)
     with lake.commit() as change:
         written, _ = run_concurrently(

@@ -29,7 +29,9 @@ def _is_picked_up(lookback_days: int) -> Column:
     return F.isnull("mark") | (F.col("game_date") > F.date_sub("mark", lookback_days))
 
 
-def refresh_master(lake: Lake, master: Master, as_of: datetime, lookback_days: int = 0) -> DataFrame:
+def refresh_master(
+    lake: Lake, master: Master, as_of: datetime, lookback_days: int = 0
+) -> DataFrame:
     """Merge the listings that have arrived since the last run into a master; return the table.
 
     Games are only taken if they are dated after the league's newest stored game, less

@@ -56,13 +56,10 @@ def append_master_replies(lake: Lake) -> DataFrame:
     arrived = listings.listing_responses(lake.read("api_responses"), names(feeders))
     first = replies.only_first_filled(replies.with_datasets(listings.unapplied(lake, arrived)))
     datasets = materialize(replies.each_dataset(first))
-    rows = {
-        master: _routed_rows(
-            replies.of_endpoints(datasets, names(e for e in feeders if e.master == master.id_column)),
-            master,
-        )
-        for master in MASTERS.values()
-    }
+    rows = {}
+    for master in MASTERS.values():
+        own = names(endpoint for endpoint in feeders if endpoint.master == master.id_column)
+        rows[master] = _routed_rows(replies.of_endpoints(datasets, own), master)
     report = _ids_found(rows, lake.masters())
 
     fed_table = look_up(F.col("endpoint_name"), {e.name: MASTER_TABLES[e.master] for e in feeders})

@@ -62,6 +62,5 @@ def train(jobs: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add `predicted_hours` to jobs that have an `endpoint_name` and `extra_args`."""
-    hours = F.exp(F.round("prediction", store.DECIMALS))
     scored = model.transform(_with_features(jobs))
-    return scored.select(*jobs.columns, hours.alias("predicted_hours"))
+    return scored.select(*jobs.columns, F.exp("prediction").alias("predicted_hours"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -16,8 +17,8 @@ from statlake.operators.frames import local_frame, union_all
 from statlake.session import materialize
 from statlake.sources.lake import Lake
 
-# Distributed sums differ in their last bits from run to run; predictions are rounded past that.
-DECIMALS = 6
+EXAMPLES_PER_TASK = 250_000
+LEAST_CHANCE = 1e-6
 
 
 def _fit(
@@ -29,13 +30,16 @@ def _fit(
     """Fit on the distinct examples, weighted by their number.
 
     A faint prior, made of labels without features, keeps the fit defined when there are no
-    examples yet or all have the same label.
+    examples yet or all have the same label. The examples are placed and ordered by their content,
+    so the layout of the input files has no say in the result.
     """
     weighted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
-    prior = local_frame(
-        examples.sparkSession, [(label, 0.01) for label in prior_labels], "label double, weight double"
-    )
-    training = materialize(union_all([weighted, prior]).fillna(0.0))
+    faint = [(label, 0.01) for label in prior_labels]
+    prior = local_frame(examples.sparkSession, faint, "label double, weight double")
+    distinct = materialize(union_all([weighted, prior]).fillna(0.0))
+    tasks = math.ceil(distinct.count() / EXAMPLES_PER_TASK)
+    columns = distinct.columns
+    training = distinct.repartition(tasks, *columns).sortWithinPartitions(*columns)
     return Pipeline(stages=[features, learner.setWeightCol("weight")]).fit(training)
 
 
@@ -52,10 +56,9 @@ def fit_regression(examples: DataFrame, features: Transformer, penalty: float) -
 
 
 def predicted_chance() -> Column:
-    """The chance of label 1 in a classifier's output. Rounding never makes it a certainty."""
-    least = 10**-DECIMALS
+    """The chance of label 1 in a classifier's output, kept short of certainty."""
     chance = vector_to_array(F.col("probability"))[1]
-    return F.round(F.greatest(F.least(chance, F.lit(1 - least)), F.lit(least)), DECIMALS)
+    return F.greatest(F.least(chance, F.lit(1 - LEAST_CHANCE)), F.lit(LEAST_CHANCE))
 
 
 def save_model(lake: Lake, name: str, model: PipelineModel) -> None:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions import cells
-from statlake.functions.names import plain_names
+from statlake.functions.names import plain_name
+from statlake.operators.frames import with_computed
 from statlake.operators.joins import join_summary
 from statlake.sources import replies
 
@@ -29,49 +30,52 @@ DEVIATIONS = 5.0
 # Added to every deviation, so that a figure that has never varied may still move by a tenth or so.
 MIN_DEVIATION = 0.1
 
+_REPLY = ["response_id", "endpoint_name"]
 _EVERY_REPLY = "reply"
 
 
-def _trait(name: Column | str, value: Column | None = None) -> Column:
-    """Values are put on a signed logarithmic scale, since counts and totals have long tails."""
-    scaled = F.lit(None).cast("double") if value is None else F.asinh(value)
-    return F.struct(F.lit(name).alias("trait"), scaled.alias("value"))
+def _trait(name: str, value: str = "NULL") -> str:
+    """A trait from SQL expressions. Figures have long tails, so their scale is logarithmic."""
+    return f"struct({name} AS trait, asinh({value}) AS value)"
 
 
-def _column_traits(dataset: Column) -> Column:
-    def of_column(name: Column, position: Column) -> Column:
-        data_type = cells.type_for_kinds(cells.column_kinds(dataset["rows"], position))
-        texts = F.transform(dataset["rows"], lambda row: F.get(row, position))
-        figures = F.transform(texts, lambda text: cells.convert(text, "double"))
-        extremes = F.transform(
-            F.filter(F.array(F.array_compact(figures)), lambda found: F.size(found) > 0),
-            lambda found: F.array(
-                _trait(F.concat(F.lit("least "), name), F.array_min(found)),
-                _trait(F.concat(F.lit("greatest "), name), F.array_max(found)),
-            ),
-        )
-        typed = F.array(_trait(F.concat_ws(" ", data_type, F.lit("column"), name)))
-        return F.when(name.endswith("id"), typed).otherwise(F.concat(typed, F.flatten(extremes)))
-
-    return F.flatten(F.transform(plain_names(dataset["headers"]), of_column))
+_RAGGED = "exists(datasets, d -> exists(d.rows, cells -> size(cells) != size(d.headers)))"
+_SHAPE_TRAITS = [
+    _trait(f"'{_EVERY_REPLY}'"),
+    _trait("coalesce(concat(array_size(datasets), ' datasets'), 'unreadable body')"),
+    _trait("nvl2(datasets, 'row count', NULL)", replies.DATA_ROWS),
+    _trait(f"if({_RAGGED}, 'ragged rows', NULL)"),
+]
+_COLUMN_TRAITS = [
+    _trait("concat(coalesce(data_type, 'empty'), ' column ', name)"),
+    _trait("nvl2(figures, concat('least ', name), NULL)", "array_min(figures)"),
+    _trait("nvl2(figures, concat('greatest ', name), NULL)", "array_max(figures)"),
+]
+_COLUMNS = """flatten(transform(datasets, dataset -> transform(dataset.headers, (header, at) ->
+    struct(header AS header, transform(dataset.rows, cells -> get(cells, at)) AS cells))))"""
 
 
 def reply_traits(responses: DataFrame) -> DataFrame:
-    """One row per distinct response with a body and `trait`, with the trait's mean `value`."""
-    bodies = responses.where("body IS NOT NULL").select("response_id", "endpoint_name", "body")
-    ragged = "exists(datasets, d -> exists(d.rows, cells -> size(cells) != size(d.headers)))"
-    whole_reply = F.array(
-        _trait(_EVERY_REPLY),
-        _trait(F.expr("coalesce(concat(array_size(datasets), ' datasets'), 'unreadable body')")),
-        F.when(F.isnotnull("datasets"), _trait("row count", F.expr(replies.DATA_ROWS))),
-        F.when(F.expr(ragged), _trait("ragged rows")),
-    )
-    of_columns = F.coalesce(F.flatten(F.transform("datasets", _column_traits)), F.array())
+    """One row per distinct response with a body and `trait`, with the trait's mean `value`.
+
+    A reply is first turned into a row per column, the first of which also carries its shape.
+    """
+    bodies = responses.where("body IS NOT NULL").dropDuplicates(["response_id"])
+    parsed = replies.with_datasets(bodies, marked=True)
+    shaped = with_computed(parsed, "shape", F.expr(f"array({', '.join(_SHAPE_TRAITS)})"))
+    columns = shaped.selectExpr(*_REPLY, "shape", f"posexplode_outer({_COLUMNS}) AS (at, column)")
+    is_figure = "data_type IN ('bigint', 'double') AND NOT endswith(name, 'id')"
+    of_column = f"nvl2(at, array({', '.join(_COLUMN_TRAITS)}), array())"
     return (
-        replies.with_datasets(bodies.distinct())
-        .select("response_id", "endpoint_name", F.inline(F.concat(whole_reply, of_columns)))
+        with_computed(columns, "kinds", cells.combined_kinds(F.col("column.cells")))
+        .withColumn("name", plain_name(F.col("column.header")))
+        .withColumn("data_type", cells.type_for_kinds(F.col("kinds")))
+        .withColumn(
+            "figures", F.expr(f"if({is_figure}, CAST(column.cells AS array<double>), NULL)")
+        )
+        .selectExpr(*_REPLY, f"inline(concat(if(at > 0, array(), shape), {of_column}))")
         .where("trait IS NOT NULL")
-        .groupBy("response_id", "endpoint_name", "trait")
+        .groupBy(*_REPLY, "trait")
         .agg(F.avg("value").alias("value"))
     )
 
@@ -105,13 +109,7 @@ def score(norms: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return (
         join_summary(traits, totals, ["endpoint_name"])
-        .groupBy("response_id", "endpoint_name")
+        .groupBy(*_REPLY)
         .agg(F.max(F.struct(F.round(surprise, 4).alias("score"), "trait")).alias("top"))
-        .selectExpr(
-            "response_id",
-            "endpoint_name",
-            "top.score",
-            "top.trait AS reason",
-            "top.score >= 1 AS is_unusual",
-        )
+        .selectExpr(*_REPLY, "top.score", "top.trait AS reason", "top.score >= 1 AS is_unusual")
     )

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.catalog import League
-from statlake.functions.constants import literal, look_up
+from statlake.functions.constants import look_up
 from statlake.functions.names import endpoint_prefix
-from statlake.functions.seasons import season_label, start_year
+from statlake.functions.seasons import start_year
 from statlake.operators.frames import for_each
 
 # An endpoint's first dataset. A request counts as collected once this one holds its key.
@@ -145,7 +145,8 @@ def missing_seasons(
     """The holes in the grid of `entities` by `years`, per endpoint, with season and start_year.
 
     The grid is some thirty times larger than the entities, so it is never shuffled: each entity
-    meets the set of its stored seasons, and the absent ones are generated after the join.
+    meets the set of its stored seasons, and the absent ones are generated after the join. The
+    join's partitions are pinned, or Spark would merge them by their size before that growth.
     """
     entity = [*ENDPOINT_TABLE, id_column]
     held = (
@@ -153,12 +154,17 @@ def missing_seasons(
         .groupBy(*entity)
         .agg(season_set(leagues, years).alias("_held"))
     )
+    calendars = {
+        league.name: [{"start_year": year, "season": league.season_label(year)} for year in years]
+        for league in leagues
+    }
+    calendar_type = "array<struct<start_year: int, season: string>>"
+    partitions = int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        for_each(in_leagues(entities, leagues), "endpoint_name", endpoints)
+        for_each(entities, "endpoint_name", endpoints)
+        .repartition(partitions, *entity)
         .join(held, entity, "left")
-        .withColumn("_format", season_format(leagues))
-        .withColumn("start_year", F.explode(literal(list(years), "array<int>")))
-        .withColumn("season", season_label(F.col("start_year"), F.col("_format")))
+        .select("*", F.inline(look_up(F.col("league_name"), calendars, calendar_type)))
         .where("_held IS NULL OR NOT array_contains(_held, season)")
-        .drop("_held", "_format")
+        .drop("_held")
     )

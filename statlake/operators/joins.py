@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "left",
     *,
+    sizes: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join `rows` to a lookup that has one row per key, without shuffling the heaviest keys.
@@ -49,21 +51,20 @@ def join_skewed(
     stay spread over the tasks that read them. All other keys take a plain join, in which none is
     both heavy and above a thousandth of the rows. Unlike a salt, this also spreads exact copies,
     and a retried task sends every row to the same place. `how` is inner, left, semi or anti.
+
+    `sizes` spares a scan if the `count` of rows per key is known already. `then` is a further step
+    that never combines different keys. It runs on each part, and so reuses the join's shuffle.
     """
     keys = list(keys)
     key_hash = _hash_as_typed_in(rows, keys)
-    heaviest = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_key_rows)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return rows.join(lookup, keys, how)
-    is_hot = key_hash.isin([row.key_hash for row in heaviest])
+    counted = rows.groupBy(key_hash).count() if sizes is None else sizes.select(key_hash, "count")
+    heavy = counted.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count"))
+    hot_hashes = [row[0] for row in heavy.take(MAX_HOT_KEYS)]
+    if not hot_hashes:
+        return then(rows.join(lookup, keys, how))
+    is_hot = key_hash.isin(hot_hashes)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+    return then(rows.where(~is_hot).join(lookup, keys, how)).unionByName(then(hot))
 
 
 def _hash_as_typed_in(rows: DataFrame, keys: Sequence[str]) -> Column:

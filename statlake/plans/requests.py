@@ -82,7 +82,8 @@ def complete_requests(
             for league in leagues
             for endpoint in driven
         ],
-        "league_name string, endpoint_name string, template array<struct<name string, text string>>",
+        "league_name string, endpoint_name string,"
+        " template array<struct<name: string, text: string>>",
     )
     ids = gaps.distinct_keys(master, id_column)
     missing = gaps.missing_requests(ids, stats, names(driven), id_column, any_dataset=True)

@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
 -- A chain longer than the catalog must run through a cycle.
 chains AS (
     SELECT name AS endpoint_name, needed, 1 AS depth FROM edges
-    UNION SELECT c.endpoint_name, e.needed, depth + 1 FROM chains c JOIN edges e ON e.name = c.needed
+    UNION SELECT c.endpoint_name, e.needed, depth + 1
+        FROM chains c JOIN edges e ON e.name = c.needed
     WHERE depth <= (SELECT count(*) FROM endpoints)
 ),
 fed AS (

@@ -12,7 +12,8 @@ stored AS (
 ),
 driven AS (
     SELECT endpoint_name,
-           list_filter(param_sources, lambda p: p.param_name || p.param_source IS NOT NULL) AS known,
+           list_filter(param_sources, lambda p: p.param_name || p.param_source IS NOT NULL)
+               AS known,
            list_filter(known, lambda p: p.param_source IN
                ('from_mastergames', 'from_masterplayers', 'from_masterteams')) AS from_masters,
            from_masters[1].param_source AS source

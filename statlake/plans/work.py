@@ -90,7 +90,9 @@ def deal_round_robin(requests: DataFrame, endpoints: Sequence[Endpoint], workers
         raise ValueError("A fleet needs at least one worker")
     positions = {endpoint.name: endpoint.position for endpoint in endpoints}
     placed = requests.withColumn("catalog_pos", look_up(F.col("endpoint_name"), positions, "int"))
-    numbered = number_all_rows(placed, ["catalog_pos", *gaps.GAME, "endpoint_name"], "item_index", 0)
+    numbered = number_all_rows(
+        placed, ["catalog_pos", *gaps.GAME, "endpoint_name"], "item_index", 0
+    )
     index = F.col("item_index")
     return numbered.select(
         "endpoint_name",

@@ -36,12 +36,17 @@ def latest_collections(game_stats: DataFrame, summary: DataFrame) -> DataFrame:
 
     Only games that were collected more than once are looked up, which keeps the lookup small.
     """
-    repeated = summary.where("collections > 1").select(*STORED_GAME, "kept_at")
-    return (
-        join_skewed(game_stats.where("game_id IS NOT NULL"), repeated, STORED_GAME)
-        .where("kept_at IS NULL OR data_collected_date = kept_at")
-        .select(*game_stats.columns)
-        .distinct()
+
+    def keep_latest(joined: DataFrame) -> DataFrame:
+        latest = joined.where("kept_at IS NULL OR data_collected_date = kept_at")
+        return latest.select(*game_stats.columns).distinct()
+
+    return join_skewed(
+        game_stats.where("game_id IS NOT NULL"),
+        summary.where("collections > 1").select(*STORED_GAME, "kept_at"),
+        STORED_GAME,
+        sizes=summary.withColumnRenamed("rows_before", "count"),
+        then=keep_latest,
     )
 
 

@@ -101,10 +101,10 @@ def completeness(lake: Lake, keyed_tables: Mapping[str, Sequence[str]] = KEYED_T
     totals = gaps.in_leagues(add_up([lines, *counts], _LINE), lake.leagues)
 
     missing = F.expr("universe - matched")
-    verdict = (
-        F.when(F.col("section") == "gated", F.expr("if(row_count > 0, 'READY', 'BLOCKED')"))
-        .when(F.col("section") == "per_game", coverage_verdict(totals.universe, totals.present, missing))
-    )
+    coverage = coverage_verdict(F.col("universe"), F.col("present"), missing)
+    gate = F.expr("if(row_count > 0, 'READY', 'BLOCKED')")
+    section = F.col("section")
+    verdict = F.when(section == "per_game", coverage).when(section == "gated", gate)
     return totals.withColumns({"missing": missing, "verdict": verdict}).selectExpr(
         *_LINE,
         "if(section IN ('master', 'keyed'), row_count, NULL) AS row_count",

@@ -35,8 +35,16 @@ _SLOTS = {
 
 
 def _slot_for(data_type: DataType) -> str:
-    kinds = {StringType: "text", IntegralType: "whole", NumericType: "fraction", TimestampNTZType: "time"}
-    return next((slot for kind, slot in kinds.items() if isinstance(data_type, kind)), "other")
+    match data_type:
+        case StringType():
+            return "text"
+        case IntegralType():
+            return "whole"
+        case NumericType():
+            return "fraction"
+        case TimestampNTZType():
+            return "time"
+    return "other"
 
 
 def profile_columns(table: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -9,9 +9,12 @@ from statlake.operators import gaps
 from statlake.operators.gaps import GAME, PLAYER_SEASON
 from statlake.operators.ordering import greatest_per_key
 from statlake.quality.compaction import collection_summary, latest_collections
+from statlake.session import materialize
 
 
-def reconcile_box_scores(master_games: DataFrame, game_stats: DataFrame, endpoint: str) -> DataFrame:
+def reconcile_box_scores(
+    master_games: DataFrame, game_stats: DataFrame, endpoint: str
+) -> DataFrame:
     """Compare each team's final score with its players' points in the game's latest box score."""
     side = [*GAME, "team_id"]
     scores = (
@@ -25,7 +28,7 @@ def reconcile_box_scores(master_games: DataFrame, game_stats: DataFrame, endpoin
     )
     box_rows = gaps.endpoint_rows(game_stats, [endpoint])
     boxes = (
-        latest_collections(box_rows, collection_summary(box_rows))
+        latest_collections(box_rows, materialize(collection_summary(box_rows)))
         .groupBy(*side)
         .agg(F.count("*").alias("box_rows"), F.expr("coalesce(sum(points), 0) AS box_points"))
     )

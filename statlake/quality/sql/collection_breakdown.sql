@@ -4,7 +4,8 @@ WITH
 counted AS (
     SELECT l.league_name, e.endpoint_name, count(r.game_id) AS universe,
            (SELECT count(DISTINCT game_id) FROM game_stats s
-            WHERE s.league_name = l.league_name AND s.endpoint_name = e.endpoint_name) AS stored_ids,
+            WHERE s.league_name = l.league_name AND s.endpoint_name = e.endpoint_name)
+                AS stored_ids,
            (SELECT count(DISTINCT id_value) FROM failed_api_calls
             WHERE endpoint_prefix = lower(l.league_name || '_' || e.endpoint_name)
               AND id_column IN ('game_id', 'gameid')) AS failed_ids,

@@ -11,13 +11,30 @@ from statlake.functions.names import quoted
 from statlake.sources.lake import Lake
 
 
-def run_sql(lake: Lake, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a statement whose `:name` markers are bound to `parameters`, never spliced into it.
+def run_sql(
+    lake: Lake, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run a query whose `:name` markers are bound to `parameters`, never spliced into it.
 
-    Every table whose name occurs in the statement becomes a temporary view of the session.
+    The tables that it names are given to it as common table expressions. They are therefore seen
+    by this statement alone, and nothing but a query can be run.
     """
-    for name in lake.table_names():
-        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE):
-            # Spark would let INSERT write through a view that is a bare scan of the files.
-            lake.read(name).where("true").createOrReplaceTempView(quoted(name))
-    return lake.spark.sql(statement, args=dict(parameters or {}))
+    named = [
+        name
+        for name in lake.table_names()
+        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE)
+    ]
+    query = f"({statement.strip().removesuffix(';')}\n)"
+    tables = {f"table_{index}": lake.read(name) for index, name in enumerate(named)}
+    if tables:
+        definitions = ", ".join(
+            f"{_unformatted(quoted(name))} AS (SELECT * FROM {{{key}}})"
+            for name, key in zip(named, tables, strict=True)
+        )
+        query = f"WITH {definitions} {_unformatted(query)}"
+    return lake.spark.sql(query, dict(parameters or {}), **tables)
+
+
+def _unformatted(text: str) -> str:
+    """Keep Spark from taking braces in the text for the places of DataFrames."""
+    return text.replace("{", "{{").replace("}", "}}")

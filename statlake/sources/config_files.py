@@ -18,13 +18,17 @@ def _endpoint_row(position: int, name: str, settings: Mapping) -> list:
         "endpoint_name": name,
         "catalog_pos": position,
         "master": _MASTER_ALIASES.get(master, master),
-        "param_sources": [(key, str(value)) for key, value in settings.get("parameters", {}).items()],
+        "param_sources": [
+            (key, str(value)) for key, value in settings.get("parameters", {}).items()
+        ],
         "expected_data": list(settings.get("expected_data", {}).items()),
     }
     return [derived.get(column, settings.get(column)) for column in schemas.COLUMNS["endpoints"]]
 
 
-def import_catalog(lake: Lake, endpoints: Mapping[str, Mapping], leagues: Sequence[Mapping]) -> None:
+def import_catalog(
+    lake: Lake, endpoints: Mapping[str, Mapping], leagues: Sequence[Mapping]
+) -> None:
     """Replace the tables `endpoints` and `leagues`.
 
     `endpoints` maps each name, in catalog order, to settings named like the table's columns; its

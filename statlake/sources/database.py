@@ -42,10 +42,10 @@ def _identifier(name: str) -> str:
 
 
 def _range_conditions(column: str, low: Bound | None, high: Bound | None, count: int) -> list[str]:
-    """Conditions that cut `low` to `high` into even ranges, and that every row meets just one of."""
-    if low == high:
+    """Conditions that cut `low` to `high` into even ranges. Every row meets exactly one."""
+    if low == high or count < 2:
         return ["1 = 1"]
-    cuts = sorted({low + (high - low) * step // count for step in range(1, count + 1)})
+    cuts = sorted({low + (high - low) * step // count for step in range(1, count)})
     texts = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
     return [
         f"{column} < {texts[0]}",
@@ -102,9 +102,8 @@ class Database:
         """
         token = uuid.uuid4().hex[:8]
         staged = {table: f"{table}_new_{token}" for table in tables}
-        run_concurrently(
-            self.spark, [partial(self.create, staged[table], rows) for table, rows in tables.items()]
-        )
+        loads = [partial(self.create, staged[table], rows) for table, rows in tables.items()]
+        run_concurrently(self.spark, loads)
         with self._transaction() as connection:
             kept = {name: f"{name}_old_{token}" for name in tables if _exists(connection, name)}
             for name in tables:

@@ -68,7 +68,11 @@ class Files:
         finally:
             stream.close()
         with _PUBLISHING:
-            return not system.exists(target) and system.rename(draft, target)
+            if not system.exists(target) and system.rename(draft, target):
+                return True
+        if not system.exists(target):
+            raise OSError(f"Could not publish {path}")
+        return False
 
 
 @contextmanager

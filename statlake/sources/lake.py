@@ -8,13 +8,12 @@ one. Nothing is overwritten or deleted, so old versions stay readable.
 
 from __future__ import annotations
 
-import json
 import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +29,13 @@ from statlake.operators.ordering import greatest_per_key
 from statlake.session import scratch_folder
 from statlake.sources import schemas
 from statlake.sources.files import Files
+from statlake.sources.versions import Part, Table, Version
 
 # Columns of a table that is kept as a log of upserts.
 VERSION = "_version"
 REMOVED = "_removed"
 
+# Sizes of a response file that are worth parsing on all cores, and cheap to shuffle there.
 SPREAD_FILE_BYTES = range(256 << 10, 16 << 20)
 
 
@@ -42,35 +43,6 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed the same table first. Running the job again resolves it."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """Folders of one table that share a layout, less the rows that later loads replaced."""
-
-    schema: str
-    folders: list[str]
-    partition_by: list[str] = field(default_factory=list)
-    replaced_where: list[dict[str, str]] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class Table:
-    """What a table consists of. With `keys`, it is a log in which each key's last entry counts."""
-
-    parts: list[Part] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
-
-    def with_part(self, part: Part) -> Table:
-        """Add folders, to a part of the same layout if there is one, so that one scan reads all."""
-        for index, known in enumerate(self.parts):
-            same_home = _parent(known.folders[0]) == _parent(part.folders[0])
-            if replace(part, folders=known.folders) == known and (
-                same_home or not part.partition_by
-            ):
-                grown = replace(known, folders=known.folders + part.folders)
-                return replace(self, parts=[*self.parts[:index], grown, *self.parts[index + 1 :]])
-        return replace(self, parts=[*self.parts, part])
-
-
 class Lake:
     """One version of the tables under `root`: the latest, unless `version` names an earlier one.
 
@@ -83,9 +55,8 @@ class Lake:
         self.root = self._files.absolute(root)
         if not self._files.exists(self.root):
             raise FileNotFoundError(f"No such lake folder: {root}")
-        self.version = 0
-        self._plain_root = self.root
-        self._tables: dict[str, Table] = {}
+        self._current = Version(0, self.root)
+        self._plain_tables: dict[str, Table] = {}
         self._load(self._latest_version() if version is None else version)
 
     @classmethod
@@ -102,13 +73,18 @@ class Lake:
         branch = Lake.create(self.spark, root or scratch_folder(self.spark, "lake"))
         if branch.version:
             raise FileExistsError(f"{root} holds a lake already")
-        branch._plain_root, branch._tables = self._plain_root, dict(self._tables)
+        branch._current = replace(self._current, number=0)
         return branch
 
     def refresh(self) -> None:
         """Move on to the latest version."""
         self._load(self._latest_version())
 
+    @property
+    def version(self) -> int:
+        """The number of commits up to the version that this instance reads."""
+        return self._current.number
+
     @cached_property
     def leagues(self) -> tuple[League, ...]:
         """The configured leagues."""
@@ -121,13 +97,13 @@ class Lake:
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        if name in self._tables:
+        if name in self._current.tables:
             return True
         return name == _folder_name(name) and self._files.exists(self._plain_path(name))
 
     def table_names(self) -> list[str]:
         """The tables that jobs have written, and the declared ones that exist."""
-        return sorted({*self._tables, *filter(self.has, schemas.COLUMNS)})
+        return sorted({*self._current.tables, *filter(self.has, schemas.COLUMNS)})
 
     def read(self, name: str, *, undeclared_columns: bool = False) -> DataFrame:
         """The rows of a table. A declared table that doesn't exist yet is empty.
@@ -140,7 +116,7 @@ class Lake:
             if not declared:
                 raise FileNotFoundError(f"No table {name} in {self.root}")
             return local_frame(self.spark, [], schemas.ddl(name))
-        if name not in self._tables and declared and not undeclared_columns:
+        if name not in self._current.tables and declared and not undeclared_columns:
             return self.spark.read.schema(schemas.ddl(name)).parquet(self._plain_path(name))
         return self.read_some(name, lambda rows: rows)
 
@@ -151,11 +127,12 @@ class Lake:
         parse. Such a file is spread over all cores first; a larger table is left where it is read.
         """
         name = "api_responses"
-        cores = self.spark.sparkContext.defaultParallelism
-        size = None if name in self._tables else self._files.file_size(self._plain_path(name))
-        if size is not None and size in SPREAD_FILE_BYTES:
-            return self.read(name).repartition(cores, "response_id")
-        return self.read(name)
+        rows = self.read(name)
+        if name in self._current.tables:
+            return rows
+        if (self._files.file_size(self._plain_path(name)) or 0) in SPREAD_FILE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "response_id")
+        return rows
 
     def masters(self) -> dict[str, DataFrame]:
         """The three master tables, by the id column that each lists."""
@@ -174,7 +151,7 @@ class Lake:
         if not table.keys:
             return rows
         columns = [column for column in rows.columns if column not in (VERSION, REMOVED)]
-        if sum(len(part.folders) for part in table.parts) > 1:
+        if table.folder_count > 1:
             rows = greatest_per_key(rows, table.keys, [VERSION])
         return rows.where(~F.col(REMOVED)).select(*columns)
 
@@ -183,28 +160,40 @@ class Lake:
         path = self._plain_path(name)
         if self._files.file_size(path) is not None:
             # A file source takes a folder or a pattern, but not the name of a single file.
-            path = f"{self._plain_root}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schemas.ddl(name)).options(**options or {}).parquet(path)
+            path = f"{self._current.plain_root}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(schemas.ddl(name))
+        return reader.options(**(options or {})).parquet(path)
 
     @contextmanager
     def commit(self) -> Iterator[Change]:
         """Collect writes to any number of tables, and publish them together if nothing fails."""
         change = Change(self)
         yield change
-        if not change.tables:
-            return
-        expected = {name: self._tables.get(name) for name in change.tables}
-        while not self._publish({**self._tables, **change.tables}):
+        before = self._current.tables
+        while change.tables and not self._publish(self._current.followed_by(change.tables)):
             self.refresh()
-            if clashes := [name for name in expected if self._tables.get(name) != expected[name]]:
+            now = self._current.tables
+            if clashes := [name for name in change.tables if now.get(name) != before.get(name)]:
                 raise ConcurrentChangeError(f"Another job changed {', '.join(clashes)}")
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small loads have fragmented. Its rows stay the same."""
+    def folder_count(self, name: str) -> int:
+        """Over how many folders a table's loads are spread."""
+        return self._table(name).folder_count
+
+    def compact(self, name: str, cluster_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small loads have fragmented. Its rows stay the same.
+
+        Ordering it by the columns `cluster_by` lets filters on them skip most of its files.
+        """
         rows = self.read(name, undeclared_columns=True)
         table = self._table(name)
-        partition_by = table.parts[0].partition_by
-        rows = rows.hint("rebalance", *partition_by)
+        partition_by = table.parts[0].partition_by if table.parts else []
+        if cluster_by:
+            # The hash of the row lets a range end in the middle of a hot key.
+            order = [*partition_by, *cluster_by, F.xxhash64(*map(quoted, rows.columns))]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance", *partition_by)
         with self.commit() as change:
             change.tables[name] = Table()
             if table.keys:
@@ -213,20 +202,21 @@ class Lake:
                 change.append(name, rows, partition_by=partition_by)
 
     def _plain_path(self, name: str) -> str:
-        return f"{self._plain_root}/{name}.parquet"
+        return f"{self._current.plain_root}/{name}.parquet"
 
     def _table(self, name: str) -> Table:
-        if name in self._tables:
-            return self._tables[name]
-        if not self.has(name):
-            return Table()
-        path = self._plain_path(name)
-        return Table([Part(_schema_text(self.spark.read.parquet(path)), [path])])
+        if name in self._current.tables:
+            return self._current.tables[name]
+        if name not in self._plain_tables and self.has(name):
+            path = self._plain_path(name)
+            schema = _schema_text(self.spark.read.parquet(path))
+            self._plain_tables[name] = Table([Part(schema, [path])])
+        return self._plain_tables.get(name, Table())
 
     def _scan(self, part: Part) -> DataFrame:
         reader = self.spark.read.schema(part.schema)
         if part.partition_by:
-            rows = reader.option("basePath", _parent(part.folders[0])).parquet(*part.folders)
+            rows = reader.option("basePath", part.base_path).parquet(*part.folders)
             rows = rows.selectExpr(*map(quoted, StructType.fromDDL(part.schema).names))
         else:
             rows = reader.parquet(*part.folders)
@@ -248,43 +238,23 @@ class Lake:
                 step //= 2
         return version
 
-    def _load(self, version: int) -> None:
-        if version == self.version:
-            return
-        saved = json.loads(self._files.read_text(self._version_file(version)))
-
-        def located(path: str) -> str:
-            """Follow the lake if its folder has been moved or copied since."""
-            inside = f"{path}/".startswith(f"{saved['root']}/")
-            return self.root + path.removeprefix(saved["root"]) if inside else path
-
-        def part(entry: dict) -> Part:
-            return Part(**{**entry, "folders": [located(folder) for folder in entry["folders"]]})
-
-        tables = {
-            name: Table([part(entry) for entry in table["parts"]], table["keys"])
-            for name, table in saved["tables"].items()
-        }
-        self._plain_root = located(saved["plain_root"])
-        self._move_to(version, tables)
-
-    def _publish(self, tables: dict[str, Table]) -> bool:
-        content = {
-            "root": self.root,
-            "plain_root": self._plain_root,
-            "tables": {name: asdict(table) for name, table in sorted(tables.items())},
-        }
-        version = self.version + 1
-        published = self._files.publish_text(self._version_file(version), json.dumps(content))
+    def _load(self, number: int) -> None:
+        if number != self.version:
+            text = self._files.read_text(self._version_file(number))
+            self._move_to(Version.from_json(text, self.root))
+
+    def _publish(self, version: Version) -> bool:
+        path = self._version_file(version.number)
+        published = self._files.publish_text(path, version.to_json(self.root))
         if published:
-            self._move_to(version, tables)
+            self._move_to(version)
         return published
 
-    def _move_to(self, version: int, tables: dict[str, Table]) -> None:
+    def _move_to(self, version: Version) -> None:
         for cached in ("leagues", "endpoints"):
-            if tables.get(cached) != self._tables.get(cached):
+            if version.tables.get(cached) != self._current.tables.get(cached):
                 vars(self).pop(cached, None)
-        self.version, self._tables = version, tables
+        self._current = version
 
 
 class Change:
@@ -305,15 +275,12 @@ class Change:
         """Make `rows` the whole table."""
         return self._write(name, Table(), rows, partition_by)
 
-    def replace_where(self, name: str, values: dict[str, str], rows: DataFrame) -> DataFrame:
-        """Put `rows` in the place of those that have all `values`, without rewriting the others."""
-        parts = [
-            part
-            if values in part.replaced_where
-            else replace(part, replaced_where=[*part.replaced_where, values])
-            for part in self._table(name).parts
-        ]
-        return self._write(name, Table(parts), rows, ())
+    def replace_where(self, name: str, slices: list[dict[str, str]], rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of some slices of a table, without rewriting the rest.
+
+        A slice is given as the values that its rows have in some text columns.
+        """
+        return self._write(name, self._table(name).without(slices), rows, ())
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Log a new state for some keys, at a cost that doesn't depend on the table's size.
@@ -323,8 +290,7 @@ class Change:
         table = replace(self._table(name), keys=list(keys))
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        version = sum(len(part.folders) for part in table.parts)
-        logged = self._write(name, table, rows.withColumn(VERSION, F.lit(version)), ())
+        logged = self._write(name, table, rows.withColumn(VERSION, F.lit(table.folder_count)), ())
         return logged.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
     def append_split(self, rows: DataFrame, name_column: str, names: Sequence[str]) -> None:
@@ -360,7 +326,3 @@ def _schema_text(rows: DataFrame) -> str:
 def _folder_name(table: str) -> str:
     """Table names may come from the data, so they never reach a path as they are."""
     return re.sub(r"[^A-Za-z0-9_-]", "_", table)[:100].lstrip("_") or "table"
-
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]

@@ -165,7 +165,11 @@ def dataset_rows(
         for field, position in zip(fields, positions, strict=True)
     ]
     if leftovers:
-        cells = "transform(headers, (header, at) -> struct(header AS header, get(_cells, at) AS cell))"
-        taken = f"array_contains(array({', '.join(positions)}), at + 1)"
-        values.append(F.expr(f"filter({cells}, (cell, at) -> {taken} IS NOT TRUE)").alias(leftovers))
+        values.append(_leftover_cells(list(positions)).alias(leftovers))
     return rows.select(*carried, "row_pos", *values)
+
+
+def _leftover_cells(taken: Sequence[str]) -> Column:
+    cells = "transform(headers, (name, at) -> struct(name AS header, get(_cells, at) AS cell))"
+    is_taken = f"array_contains(array({', '.join(taken)}), at + 1)"
+    return F.expr(f"filter({cells}, (cell, at) -> {is_taken} IS NOT TRUE)")

@@ -1,0 +1,90 @@
+"""What one version of a lake consists of, and the small JSON file that records it."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, field, replace
+
+
+@dataclass(frozen=True)
+class Part:
+    """Folders of one table that share a layout, less the slices that later loads replaced."""
+
+    schema: str
+    folders: list[str]
+    partition_by: list[str] = field(default_factory=list)
+    replaced_where: list[dict[str, str]] = field(default_factory=list)
+
+    @property
+    def base_path(self) -> str | None:
+        """The common parent below which Spark finds partition folders; None if there are none."""
+        return self.folders[0].rpartition("/")[0] if self.partition_by else None
+
+    def reads_like(self, other: Part) -> bool:
+        """Whether a single scan can read both."""
+        return replace(self, folders=other.folders) == other and self.base_path == other.base_path
+
+
+@dataclass(frozen=True)
+class Table:
+    """The parts of a table. With `keys`, it is a log in which each key's last entry counts."""
+
+    parts: list[Part] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    @property
+    def folder_count(self) -> int:
+        """The number of folders, which grows by one with every load."""
+        return sum(len(part.folders) for part in self.parts)
+
+    def with_part(self, part: Part) -> Table:
+        """Add folders, to a part of the same layout if there is one."""
+        for index, known in enumerate(self.parts):
+            if part.reads_like(known):
+                grown = replace(known, folders=known.folders + part.folders)
+                return replace(self, parts=[*self.parts[:index], grown, *self.parts[index + 1 :]])
+        return replace(self, parts=[*self.parts, part])
+
+    def without(self, slices: list[dict[str, str]]) -> Table:
+        """Hide slices of the present parts. A slice is the values that its rows have in common."""
+
+        def hide(part: Part) -> Part:
+            new = [values for values in slices if values not in part.replaced_where]
+            return replace(part, replaced_where=part.replaced_where + new)
+
+        return replace(self, parts=[hide(part) for part in self.parts])
+
+
+@dataclass(frozen=True)
+class Version:
+    """The tables that jobs have written so far. All others lie untouched under `plain_root`."""
+
+    number: int
+    plain_root: str
+    tables: dict[str, Table] = field(default_factory=dict)
+
+    def followed_by(self, changed: dict[str, Table]) -> Version:
+        """The next version, in which some tables are changed."""
+        return Version(self.number + 1, self.plain_root, {**self.tables, **changed})
+
+    def to_json(self, root: str) -> str:
+        """The text of the version file for the lake at `root`."""
+        return json.dumps({"root": root, **asdict(self)}, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str, root: str) -> Version:
+        """Read a version file. If the lake has been moved or copied to `root`, its paths follow."""
+        saved = json.loads(text)
+
+        def located(path: str) -> str:
+            inside = f"{path}/".startswith(f"{saved['root']}/")
+            return root + path.removeprefix(saved["root"]) if inside else path
+
+        def part(entry: dict) -> Part:
+            return Part(**{**entry, "folders": [located(folder) for folder in entry["folders"]]})
+
+        tables = {
+            name: Table([part(entry) for entry in table["parts"]], table["keys"])
+            for name, table in saved["tables"].items()
+        }
+        return cls(saved["number"], located(saved["plain_root"]), tables)

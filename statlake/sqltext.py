@@ -1,21 +1,21 @@
 """The DuckDB statements that say, independently of Spark, what each query returns.
 
 A package keeps them in its `sql` folder, one file per query. A line `-- include: NAME` stands
-for the shared common table expressions in `sources/sql/NAME.sql`. The tests run both forms over
-the same tables and compare them.
+for the shared common table expressions in `sources/sql/NAME.sql`, and `-- include: PACKAGE.NAME`
+for another query's statement. The tests run both forms over the same tables and compare them.
 """
 
 import re
 from collections.abc import Callable
 from importlib.resources import files
 
-_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (?:(\w+)\.)?(\w+)$", re.MULTILINE)
 
 
 def statement(package: str, name: str) -> str:
     """The text of `sql/<name>.sql` in `package`, with its includes filled in."""
     text = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: statement("statlake.sources", match[1]), text)
+    return _INCLUDE.sub(lambda line: statement(f"statlake.{line[1] or 'sources'}", line[2]), text)
 
 
 def statement_for(query: Callable) -> str | None:

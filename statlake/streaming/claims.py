@@ -71,4 +71,10 @@ def job_states(lake: Lake, as_of: datetime) -> DataFrame:
     return lake.read(STATES).withColumn("state", F.when(overdue, "stale").otherwise(F.col("state")))
 
 
-JOB = StreamJob("job_tracking", "worker_logs", logs.job_events, _fold)
+JOB = StreamJob(
+    name="job_tracking",
+    source="worker_logs",
+    prepare=logs.job_events,
+    fold=_fold,
+    tables={EVENTS: ["job_id"], STATES: ["job_id"]},
+)

@@ -1,4 +1,4 @@
-"""A games master kept from a stream of listings, in which the latest call wins whenever it comes."""
+"""A games master kept from a stream of listings, in which the latest call always wins."""
 
 from __future__ import annotations
 
@@ -40,4 +40,10 @@ def _fold(lake: Lake, batch: DataFrame) -> None:
         change.upsert(TABLE, merged, GAME)
 
 
-JOB = StreamJob("master_games", "api_responses", _listed_games, _fold)
+JOB = StreamJob(
+    name="master_games",
+    source="api_responses",
+    prepare=_listed_games,
+    fold=_fold,
+    tables={TABLE: ["game_id"]},
+)

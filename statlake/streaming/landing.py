@@ -40,4 +40,10 @@ def landed_summary(lake: Lake) -> DataFrame:
     )
 
 
-JOB = StreamJob("land_responses", "api_responses", _with_bodies, _land)
+JOB = StreamJob(
+    name="land_responses",
+    source="api_responses",
+    prepare=_with_bodies,
+    fold=_land,
+    tables={loader.LEDGER: ["fetched_at"], loader.QUARANTINE: ["response_id"]},
+)

@@ -24,7 +24,8 @@ _VERSION = ["data_collected_date", "points", "team_id"]
 
 
 def _plays(game_stats: DataFrame) -> DataFrame:
-    return conform(gaps.endpoint_rows(game_stats, [defaults.PLAY_BY_PLAY]).dropna(subset=_PLAY), PLAYS)
+    plays = gaps.endpoint_rows(game_stats, [defaults.PLAY_BY_PLAY])
+    return conform(plays.dropna(subset=_PLAY), PLAYS)
 
 
 def total_changes(before: DataFrame, current: DataFrame) -> DataFrame:
@@ -47,14 +48,21 @@ def _fold(lake: Lake, batch: DataFrame) -> None:
     before = stored_for(lake, PLAYS, arrived, GAME)
     versions = union_all([arrived, before.withColumn("is_stored", F.lit(True))])
     current = greatest_per_key(versions, _PLAY, [*_VERSION, "is_stored"])
+    changed = conform(current.where("is_stored IS NULL"), PLAYS)
     with lake.commit() as change:
         run_concurrently(
             lake.spark,
             [
-                lambda: change.upsert(PLAYS, conform(current.where("is_stored IS NULL"), PLAYS), _PLAY),
+                lambda: change.upsert(PLAYS, changed, _PLAY),
                 lambda: change.upsert(TOTALS, total_changes(before, current), _SIDE),
             ],
         )
 
 
-JOB = StreamJob("live_play_totals", "game_stats", _plays, _fold)
+JOB = StreamJob(
+    name="live_play_totals",
+    source="game_stats",
+    prepare=_plays,
+    fold=_fold,
+    tables={PLAYS: ["game_id"], TOTALS: ["game_id"]},
+)

@@ -66,4 +66,11 @@ def _fold(lake: Lake, batch: DataFrame) -> None:
         )
 
 
-JOB = StreamJob("coverage_progress", "api_responses", _attempts, _fold, _note_missing_games)
+JOB = StreamJob(
+    name="coverage_progress",
+    source="api_responses",
+    prepare=_attempts,
+    fold=_fold,
+    tables={GAMES: ["game_id"]},
+    set_up=_note_missing_games,
+)

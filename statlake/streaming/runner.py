@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,14 +20,18 @@ class StreamJob:
     """A job that follows the files of the table `source`.
 
     `prepare` filters and narrows the stream row by row, `fold` commits one prepared micro-batch to
-    the lake, and `set_up`, if any, runs before the stream starts.
+    the lake, and `set_up`, if any, runs before the stream starts. `tables` are those that every
+    batch adds a folder to, each with the columns it is looked up by. The job compacts them itself,
+    since it would clash with any other job that did.
     """
 
     name: str
     source: str
     prepare: Callable[[DataFrame], DataFrame]
     fold: Callable[[Lake, DataFrame], None]
+    tables: Mapping[str, Sequence[str]]
     set_up: Callable[[Lake], None] | None = None
+    max_folders: int = 100
 
     def start(
         self, lake: Lake, arriving: DataFrame | None = None, *, every: str | None = None
@@ -42,6 +46,9 @@ class StreamJob:
         def fold(batch: DataFrame, _batch_id: int) -> None:
             lake.refresh()
             self.fold(lake, batch)
+            for table, cluster_by in self.tables.items():
+                if lake.folder_count(table) > self.max_folders:
+                    lake.compact(table, cluster_by)
 
         arriving = lake.read_stream(self.source) if arriving is None else arriving
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -63,9 +70,17 @@ class StreamJob:
 
 
 def stored_for(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows of a table that share `keys` with some row of the batch."""
-    touched = batch.select(*keys).distinct()
-    return lake.read_some(table, lambda rows: join_summary(rows, touched, keys, "left_semi"))
+    """The stored rows of a table that share `keys` with some row of the batch.
+
+    The batch's range of the last key goes to the scan, which skips the files outside of it.
+    """
+
+    def touched(rows: DataFrame) -> DataFrame:
+        low, high = batch.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+        nearby = rows.where(F.col(keys[-1]).between(low, high))
+        return join_summary(nearby, batch.select(*keys).distinct(), keys, "left_semi")
+
+    return lake.read_some(table, touched)
 
 
 def time_span(batch: DataFrame, margin: timedelta = timedelta()) -> tuple[Column, Column]:

@@ -32,7 +32,9 @@ def _worker_calls(responses: DataFrame) -> DataFrame:
     )
 
 
-def _record_new_calls(change: Change, table: str, arrived: DataFrame, known: DataFrame) -> DataFrame:
+def _record_new_calls(
+    change: Change, table: str, arrived: DataFrame, known: DataFrame
+) -> DataFrame:
     """Append the calls that aren't `known`, in time order for later range scans; return them."""
     new = arrived.join(known.select("response_id"), "response_id", "left_anti")
     return change.append(table, new.sortWithinPartitions("fetched_at"))
@@ -132,5 +134,17 @@ def _fold_sessions(lake: Lake, batch: DataFrame) -> None:
         change.upsert(SESSIONS, session_changes(stored, new), ["worker_ip", "first_call_at"])
 
 
-ALERT_JOB = StreamJob("failure_alerts", "api_responses", _worker_calls, _fold_alerts)
-SESSION_JOB = StreamJob("worker_sessions", "api_responses", _worker_calls, _fold_sessions)
+ALERT_JOB = StreamJob(
+    name="failure_alerts",
+    source="api_responses",
+    prepare=_worker_calls,
+    fold=_fold_alerts,
+    tables={ALERT_CALLS: ["fetched_at"], ALERTS: ["window_start"]},
+)
+SESSION_JOB = StreamJob(
+    name="worker_sessions",
+    source="api_responses",
+    prepare=_worker_calls,
+    fold=_fold_sessions,
+    tables={SESSION_CALLS: ["fetched_at"], SESSIONS: ["last_call_at"]},
+)

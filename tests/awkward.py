@@ -12,13 +12,20 @@ from itertools import product
 from tests.tables import LEAGUES, body, endpoint
 
 LEAGUE_NAMES = ["Apex"] * 4 + ["Sol-2", "Sol-2", "Unlisted"]
-GAMES = [f"03224000000{n:02d}" for n in range(24)] + ["322400000001", "0322400000001 ", "É1", "", None]
+GAMES = [f"03224000000{n:02d}" for n in range(24)]
+GAMES += ["322400000001", "0322400000001 ", "É1", "", None]
 PLAYERS = [1, 2, 3, 4, 5, 90001, 7300000001, 10, 0, -4, None]
 TEAMS = [1, 2, 3, 7300000001, None]
-SEASONS = ["2025-26"] * 3 + ["2024-25"] * 2 + ["2025", "2024", "2020-21", "1995-96", "22023", "", None]
+SEASONS = ["2025-26"] * 3 + ["2024-25"] * 2
+SEASONS += ["2025", "2024", "2020-21", "1995-96", "22023", "", None]
 SEASON_TYPES = ["Regular Season", "Playoffs", "Pre Season", "Preseason", "IST", "playoffs", None]
 DAYS = [date(2025, m, d) for m, d in [(4, 30), (5, 1), (9, 28), (9, 29), (9, 30), (10, 1)]] + [None]
-TIMES = [datetime(2026, 1, 1), datetime(2026, 1, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 30), None]
+TIMES = [
+    datetime(2026, 1, 1),
+    datetime(2026, 1, 31, 23, 59, 59, 999999),
+    datetime(2025, 3, 9, 2, 30),
+    None,
+]
 COUNTS = [0, 1, 2, 3, None]
 NAMES = ["Ada Vor", "  Ada  van Vor ", "ÅRD", "", "   ", "x" * 200, "é" * 201, None]
 WORKERS = ["w1.invalid"] * 4 + ["w2.invalid", "W1.invalid", None]
@@ -53,11 +60,19 @@ CORRUPT_BODIES = [
     ' { "datasets" : [ { "rows" : [ [ ] ], "headers" : [ ] } ], "note" : 1 } ',
 ]
 CORRUPT_PARAMS = [None, "", "[]", "7", "{}", '{"game_id":', '{"game_id":"0322400000001"} x']
-ODD_CELLS = [None, "n/a", "", "07", "12", "-3", " 5", 2.5, 3.0, True, "true", "'quoted", 'say "1"', 2**70]
-ODD_HEADERS = ["RANK", "TO", "from", "Año", "%", "FG", "FG%", "fg_1", "Clip ID", "SEASON_ID", "gameId"]
-ODD_HEADERS += ["TeamID_nullable", "Season_Type", "DATA_COLLECTED_DATE", "game_id_1", "pts.paint", "K"]
+ODD_CELLS = [
+    None, "n/a", "", "07", "12", "-3", " 5", 2.5, 3.0, True, "true", "'quoted", 'say "1"', 2**70
+]
+ODD_HEADERS = [
+    "RANK", "TO", "from", "Año", "%", "FG", "FG%", "fg_1", "Clip ID", "SEASON_ID", "gameId"
+]
+ODD_HEADERS += [
+    "TeamID_nullable", "Season_Type", "DATA_COLLECTED_DATE", "game_id_1", "pts.paint", "K"
+]
 
-LISTED_DAYS = ["2025-09-28", "2025-09-29T00:00:00", "2025-10-01", "2025-10-02", "2025-11-05", "2025-02-30"]
+LISTED_DAYS = [
+    "2025-09-28", "2025-09-29T00:00:00", "2025-10-01", "2025-10-02", "2025-11-05", "2025-02-30"
+]
 CELLS = {
     "gameid": [*GAMES, "0322500000077", "0322500000078", "0322500000079"],
     "id": PLAYERS,
@@ -67,21 +82,29 @@ CELLS = {
     "gamedate": LISTED_DAYS,
     "season": SEASONS,
     "playername": NAMES,
-    "groupvalue": ["Overall", "1st Half", "4th Quarter", "Won by 3", "Tied", "Home", "overall", None],
+    "groupvalue": [
+        "Overall", "1st Half", "4th Quarter", "Won by 3", "Tied", "Home", "overall", None
+    ],
     "starter": [True, False],
     "minutesplayed": [1.5, 20],
 }
-GAME_LISTING = ["SEASON_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID", "HOME_POINTS", "AWAY_POINTS"]
+GAME_LISTING = [
+    "SEASON_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID", "HOME_POINTS", "AWAY_POINTS"
+]
 SPLITS = ["GROUP_VALUE", "GAMES_PLAYED", "MINUTES_PLAYED", "POINTS"]
 
 # Per endpoint: the parameters of its requests, and the headers of its replies.
 CALLS = {
     "TeamListing": ([], ["id", "TEAM_ID", "full_name", "abbreviation", "city", "year_founded"]),
-    "PlayerListing": (["season"], ["ID", "personId", "PLAYER_NAME", "TEAM_ID", "WEIGHT", "TO_YEAR"]),
+    "PlayerListing": (
+        ["season"], ["ID", "personId", "PLAYER_NAME", "TEAM_ID", "WEIGHT", "TO_YEAR"]
+    ),
     "GameListing": (["season", "season_type"], ["GAME_ID", *GAME_LISTING]),
     "GameCalendar": (["season"], ["id", *GAME_LISTING]),
     "GameBoxBasicV3": (["game_id"], ["TEAM_ID", "playerId", "Time Played", "POINTS", "turnovers"]),
-    "GameBoxAdvancedV3": (["game_id"], ["Game_ID", "TEAM_ID", "JERSEY", "RATING", "PACE", "Starter"]),
+    "GameBoxAdvancedV3": (
+        ["game_id"], ["Game_ID", "TEAM_ID", "JERSEY", "RATING", "PACE", "Starter"]
+    ),
     "PlayerSplitsDashboard": (["player_id", "season"], ["PLAYER_ID", "SEASON", *SPLITS]),
     "PlayerClutchDashboard": (["player_id", "season"], SPLITS),
     "RetiredFeed": (["team_id", "vs_player_id"], ["LeagueID", "W/L%"]),
@@ -102,7 +125,9 @@ def _sources(**sources: str | None) -> list[dict]:
 
 def _catalog() -> list[dict]:
     per_game = _sources(game_id="from_mastergames", season="current_season", step="1", gone=None)
-    dated = _sources(Date_From="dynamic_date_range", To="dynamic_date_range", day="dynamic_date_range")
+    dated = _sources(
+        Date_From="dynamic_date_range", To="dynamic_date_range", day="dynamic_date_range"
+    )
     documented = [
         dict(dataset_name="ByHalf", headers=SPLITS),
         dict(dataset_name="Extra", headers=SPLITS),
@@ -112,7 +137,9 @@ def _catalog() -> list[dict]:
         endpoint("TeamListing", master="team_id", dependencies=[]),
         endpoint("PlayerListing", "season", master="player_id", dependencies=["TeamListing"]),
         endpoint("GameListing", "season_nullable", "season_type_nullable", master="game_id"),
-        endpoint("GameCalendar", "season", None, "season_nullable", master="game_id", priority=None),
+        endpoint(
+            "GameCalendar", "season", None, "season_nullable", master="game_id", priority=None
+        ),
         endpoint("GamePlaysV3", "game_id", shard_count=40, dependencies=["GameListing", None]),
         endpoint("GameBoxBasicV3", "game_id", shard_count=4, param_sources=per_game),
         endpoint("GameBoxAdvancedV3", "game_id", shard_count=0, dependencies=["GamePlaysV3"]),
@@ -120,12 +147,20 @@ def _catalog() -> list[dict]:
         endpoint("GamePlays", "game_id", priority="None", latest_version=None),
         endpoint("PlayerSplitsDashboard", "player_id", "season", expected_data=documented),
         endpoint("PlayerClutchDashboard", "player_id", "season", priority="medium"),
-        endpoint("PlayerCareer", "player_id", param_sources=[*dated, *_sources(p="from_masterplayers")]),
+        endpoint(
+            "PlayerCareer", "player_id", param_sources=[*dated, *_sources(p="from_masterplayers")]
+        ),
         endpoint("PlayerShotMotion", "player_id", "team_id", combination_type="player_team_season"),
-        endpoint("TeamSquad", "team_id", "season", dependencies=["GameBoxWorkloadV3", "PlayerListing"]),
-        endpoint("TeamProfile", "team_id", priority="High", param_sources=_sources(t="from_masterteams")),
+        endpoint(
+            "TeamSquad", "team_id", "season", dependencies=["GameBoxWorkloadV3", "PlayerListing"]
+        ),
+        endpoint(
+            "TeamProfile", "team_id", priority="High", param_sources=_sources(t="from_masterteams")
+        ),
         endpoint("SeasonDuels", "season", dependencies=["SeasonLadder"]),
-        endpoint("SeasonLadder", "league_id", "season", "season_type", dependencies=["SeasonDuels"]),
+        endpoint(
+            "SeasonLadder", "league_id", "season", "season_type", dependencies=["SeasonDuels"]
+        ),
         endpoint("Almanac", required_params=None, priority="low", dependencies=["SeasonDuels"]),
         endpoint("DailyScores", "date_from", priority="unknown"),
         endpoint("Coaches", "season", master="coach_id"),
@@ -141,6 +176,9 @@ class _Maker:
     def sometimes(self, share: float) -> bool:
         return self.random.random() < share
 
+    def spoiled(self, text: str, corruptions: list, share: float) -> str | None:
+        return self.pick(corruptions) if self.sometimes(share) else text
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 6)
         self.random.shuffle(rows)
@@ -167,18 +205,30 @@ class _Maker:
         return headers, [row[:-1] if self.sometimes(0.05) else row for row in rows]
 
     def responses(self, size: int) -> list[dict]:
-        layouts = {name: [usual, self.layout(usual), self.layout(usual)] for name, (_, usual) in CALLS.items()}
+        layouts = {
+            name: [usual, self.layout(usual), self.layout(usual)]
+            for name, (_, usual) in CALLS.items()
+        }
         layouts["PlayerSplitsDashboard"].append([*SPLITS, "POINTS_RANK"])
-        bursts = [datetime(2026, 2, 13, 23, 58), datetime(2026, 2, 22, 23, 55), datetime(2026, 3, 8, 1, 58)]
+        bursts = [
+            datetime(2026, 2, 13, 23, 58),
+            datetime(2026, 2, 22, 23, 55),
+            datetime(2026, 3, 8, 1, 58),
+        ]
         rows = []
         for number in self.random.sample(range(10 * size), size):
             name = self.pick([*CALLS, "GameBoxBasicV3", "PlayerSplitsDashboard"])
             keys = self.random.sample(CALLS[name][0], len(CALLS[name][0]))
-            params = {key + self.pick(["", "", "", "_nullable"]): self.pick(PARAMETERS[key]) for key in keys}
+            params = {
+                key + self.pick(["", "", "", "_nullable"]): self.pick(PARAMETERS[key])
+                for key in keys
+            }
             count = self.pick([1, 2, 3, 8] if "Splits" in name else [1, 1, 2])
             reply = body(*(self.dataset(self.pick(layouts[name]), params) for _ in range(count)))
             error = self.pick(ERRORS) if self.sometimes(0.35) else None
-            time = self.pick(bursts) + timedelta(seconds=self.pick([0, 59.5, 60, 90, 90, 90, 90, 120, 120, 420, 721, 1800]))
+            time = self.pick(bursts) + timedelta(
+                seconds=self.pick([0, 59.5, 60, 90, 90, 90, 90, 120, 120, 420, 721, 1800])
+            )
             rows.append(
                 {
                     "response_id": number,
@@ -186,34 +236,45 @@ class _Maker:
                     "attempt": self.pick([1, 1, 1, 2, 3]),
                     "endpoint_name": name,
                     "league_name": self.pick(LEAGUE_NAMES),
-                    "params": self.pick(CORRUPT_PARAMS) if self.sometimes(0.08) else json.dumps(params),
+                    "params": self.spoiled(json.dumps(params), CORRUPT_PARAMS, 0.08),
                     "worker_ip": self.pick(WORKERS),
                     "collection_run_id": f"run-{number % 3}",
                     "fetched_at": time,
                     "landed_at": time + timedelta(seconds=self.pick([1, 3600, 3601])),
                     "elapsed_ms": self.pick([None, 0, 5, self.random.randrange(9000)]),
                     "error_message": error,
-                    "body": self.pick([None, *CORRUPT_BODIES]) if self.sometimes(0.2) else reply,
+                    "body": self.spoiled(reply, [None, *CORRUPT_BODIES], 0.2),
                 }
             )
         return self.with_copies(rows)
 
     def log_line(self, log_name: str) -> str:
-        times = ["2026-02-26 23:00:00", "2026-02-27 23:59:59", "2026-02-28 00:00:00", "2026-02-28 00:00:01"]
+        times = [
+            "2026-02-26 23:00:00",
+            "2026-02-27 23:59:59",
+            "2026-02-28 00:00:00",
+            "2026-02-28 00:00:01",
+        ]
         time = self.pick([*times, *times, "2026-03-08 02:30:00", "2026-02-30 00:00:00"])
         name, job = self.pick(["A", "A", "B"]), self.random.randrange(12)
         if self.sometimes(0.1):
-            return self.pick(["", "[2026-02-", "note: Starting ", "disk 9/10 FAILED ", "Completed x"])
+            return self.pick(
+                ["", "[2026-02-", "note: Starting ", "disk 9/10 FAILED ", "Completed x"]
+            )
         if log_name == "runner.log":
             endings = [f"Completed {name}", f"FAILED {name} (exit code -9)", f"Starting {name} now"]
             return f"[{time}] [1/{job}] " + self.pick([f"Starting {name}"] * 2 + endings)
         endings = ["completed successfully.", "failed with exit code -9", "timed out", "paused"]
         endings += ["error: " + "é" * 510, "error: ", "failed with exit code x"]
-        message = self.pick([f"Claimed job #{job}: {name}", f"Job #{job} ({name}) {self.pick(endings)}"])
+        message = self.pick(
+            [f"Claimed job #{job}: {name}", f"Job #{job} ({name}) {self.pick(endings)}"]
+        )
         return f"{time},000 - INFO - {message}"
 
     def worker_logs(self) -> list[dict]:
-        files = [("w1.invalid", "runner.log"), ("w1.invalid", "worker.log"), ("w2.invalid", "runner.log")]
+        files = [
+            ("w1.invalid", "runner.log"), ("w1.invalid", "worker.log"), ("w2.invalid", "runner.log")
+        ]
         files += [("w2.invalid", "worker.log"), ("w3.invalid", "worker.log")]
         lines = [
             dict(worker_ip=worker, log_name=name, line_no=number, log_line=self.log_line(name))
@@ -223,11 +284,14 @@ class _Maker:
         return self.with_copies(lines)
 
     def failures(self) -> list[dict]:
+        per_game = ("gameboxbasicv3", "gameboxworkloadv3", "gameplays")
         ids = {
-            ("gameboxbasicv3", "gameboxworkloadv3", "gameplays"): (["game_id", "gameid"], GAMES[:-1]),
+            per_game: (["game_id", "gameid"], GAMES[:-1]),
             ("playercareer",): (["player_id", "playerid", "team_id"], ["1", "3", "03", "90001"]),
             ("teamprofile",): (["team_id", "teamid", "other"], ["1", "2"]),
-            ("playersplitsdashboard",): (["player_season_combinations"], ["1_2025-26", "2_2024", "0_2025"]),
+            ("playersplitsdashboard",): (
+                ["player_season_combinations"], ["1_2025-26", "2_2024", "0_2025"]
+            ),
         }
         keys = [
             dict(endpoint_prefix=f"{league}_{name}", id_column=column, id_value=value)
@@ -239,7 +303,9 @@ class _Maker:
         return [{"id": 3 * n, **key, **details[n]} for n, key in enumerate(keys)]
 
     def queue(self) -> list[dict]:
-        arguments = ["", " ", None, "--since-season", "--until-season\t2003-04", "--test-mode --max-items 5"]
+        arguments = [
+            "", " ", None, "--since-season", "--until-season\t2003-04", "--test-mode --max-items 5"
+        ]
         arguments += ["--since-season 1996-97 --until-season 2003-04"] * 3
         times = [datetime(2026, 2, 28) + timedelta(seconds=n) for n in (-1, 0, 180, 540)]
         jobs = self.table(
@@ -265,7 +331,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "leagues": [*LEAGUES, {**LEAGUES[0], "league_name": "Dormant", "league_id": "99"}],
         "endpoints": _catalog(),
-        "master_teams": make.stats(10, team_id=TEAMS, full_name=NAMES, last_updated=TIMES, **tracking),
+        "master_teams": make.stats(
+            10, team_id=TEAMS, full_name=NAMES, last_updated=TIMES, **tracking
+        ),
         "master_games": make.stats(
             70,
             game_id=GAMES,

@@ -14,8 +14,20 @@ from statlake.sources.schemas import COLUMNS
 START = datetime(2026, 2, 10)
 
 LEAGUES = [
-    dict(league_name="Apex", league_id="03", full_name="Apex Union", season_format="two_year", start_year=1993),
-    dict(league_name="Sol-2", league_id="14", full_name="Summer Series", season_format="single_year", start_year=2021),
+    dict(
+        league_name="Apex",
+        league_id="03",
+        full_name="Apex Union",
+        season_format="two_year",
+        start_year=1993,
+    ),
+    dict(
+        league_name="Sol-2",
+        league_id="14",
+        full_name="Summer Series",
+        season_format="single_year",
+        start_year=2021,
+    ),
 ]
 
 _TEXTS = pa.list_(pa.string())

@@ -24,7 +24,9 @@ def results(request, spark, folders):
         rows = QUERIES[name](spark, folders[tables])
         return rows.columns, rows.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -42,7 +42,9 @@ def test_from_configuration_to_a_complete_collection(run, make_lake, tmp_path):
     assert "gaps (0%)" in run(lake, "validate")
     run(lake, "collect-games", "Box", "--since-season", "2025-26", "--until-season", "2025-26")
     assert "complete" in run(lake, "report", "coverage_by_season")
-    assert "31" in run(lake, "sql", "SELECT points FROM game_stats WHERE game_id = :game", "game=001")
+    assert "31" in run(
+        lake, "sql", "SELECT points FROM game_stats WHERE game_id = :game", "game=001"
+    )
 
 
 def test_a_dry_run_shows_the_change_without_making_it(run, make_lake):
@@ -63,7 +65,16 @@ def test_a_stream_follows_a_landing_folder(run, make_lake, tmp_path):
 
 def test_results_can_be_saved(run, make_lake, spark, tmp_path):
     lake = make_lake(leagues=LEAGUES, endpoints=[endpoint("Box", "game_id")])
-    run(lake, "--output", str(tmp_path / "out"), "enqueue", "Box", "--shards", "3", "--extra-args=-v")
+    run(
+        lake,
+        "--output",
+        str(tmp_path / "out"),
+        "enqueue",
+        "Box",
+        "--shards",
+        "3",
+        "--extra-args=-v",
+    )
     saved = sorted(row.extra_args for row in spark.read.parquet(str(tmp_path / "out")).collect())
     assert saved[-1] == "-v --since-season 2016-17 --until-season 2025-26"
 

@@ -3,6 +3,7 @@
 import bisect
 
 import pytest
+from pyspark.sql import functions as F
 
 from statlake.calls.queries import approx_latency_percentiles
 from statlake.plans.queries import approx_missing_games
@@ -32,9 +33,9 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
 
 
 def test_repeats_and_order_leave_the_estimates_unchanged(spark):
-    rows = spark.range(0, 100_000, 1, 1).selectExpr(
-        "'Apex' league_name", "'Box' endpoint_name", "'a' dataset", "string(id) game_id", "id player_id"
-    )
+    table = {name: F.lit("x") for name in ("league_name", "endpoint_name", "dataset")}
+    keys = spark.range(0, 100_000, 1, 1).selectExpr("string(id) AS game_id", "id AS player_id")
+    rows = keys.withColumns(table)
     doubled = rows.union(rows).repartition(5)
     assert estimate_distinct_keys(rows).first()[4:] == estimate_distinct_keys(doubled).first()[4:]
 

@@ -11,9 +11,12 @@ from statlake import Lake
 from statlake.catalog import describe, names
 from statlake.functions.names import RESERVED_WORDS
 from statlake.ingest import collection, evolving, inventory, layouts, loader, queries, stacked
+from statlake.ingest.adoption import adopt_tables, rename_columns
 from statlake.ingest.collection import Selection
 from statlake.ingest.matching import CONTENT_HINTS, NAMES_BY_ROWS
+from statlake.ingest.planned import collect_planned
 from statlake.plans import stored_summary
+from statlake.plans.work import write_work_plan
 from statlake.sources import landing
 from tests.tables import (
     LEAGUES,
@@ -34,11 +37,15 @@ CATALOG = [
 ]
 BOX = (["Player ID", "TO", "RANK", "FG", "FG%", "%", "big"], [[5, 1, 1, 2, 0.5, "07", 2**70], [6]])
 RESPONSES = [
-    response(1, "Games", {"season_nullable": "2025-26"}, body((["X"], []), (["gameId"], [["001"]]))),
+    response(
+        1, "Games", {"season_nullable": "2025-26"}, body((["X"], []), (["gameId"], [["001"]]))
+    ),
     response(2, "Box", {"game_id": "001"}, body(BOX, (["A"], []), (["GAME_ID"], [[9]]))),
     response(3, "Box", {"game_id": "001"}, body((["TO"], [[99]]))),
     response(4, "Box", {"game_id": "002"}, '{"datasets":[{"headers":["TO"],"rows":[[1'),
-    response(5, "Career", {"season": "2025", "player_id": "5"}, body((["N"], [[1]])), league_name="Sol-2"),
+    response(
+        5, "Career", {"season": "2025", "player_id": "5"}, body((["N"], [[1]])), league_name="Sol-2"
+    ),
     response(6, "Off", {"game_id": "001"}, body((["N"], [[1]]))),
 ]
 
@@ -113,7 +120,8 @@ def test_test_mode_loads_the_first_few_of_one_league(make_lake):
 
 
 def test_dashboards_load_by_name_whatever_their_order(make_lake):
-    overall, halves = (["GROUP_VALUE"], [["Overall"]]), (["GROUP_VALUE"], [["1st Half"], ["2nd Half"]])
+    overall = (["GROUP_VALUE"], [["Overall"]])
+    halves = (["GROUP_VALUE"], [["1st Half"], ["2nd Half"]])
     calls = [
         response(1, "Career", {"player_id": 1}, body(overall, halves)),
         response(2, "Career", {"player_id": 2}, body(halves, (["N"], []), overall)),
@@ -130,7 +138,9 @@ def test_dashboards_load_by_name_whatever_their_order(make_lake):
 def test_a_later_load_widens_the_table_without_rewriting_it(make_lake):
     calls = [
         response(1, "Box", {"game_id": "001"}, body((["JERSEY", "RATING", "PACE"], [[7, 90, 3]]))),
-        response(2, "Box", {}, body((["Game_ID", "JERSEY", "RATING", "USG%"], [["002", "07", 90.5, 1]]))),
+        response(
+            2, "Box", {}, body((["Game_ID", "JERSEY", "RATING", "USG%"], [["002", "07", 90.5, 1]]))
+        ),
     ]
     lake = make_lake(api_responses=calls)
     responses = lake.read("api_responses")
@@ -145,17 +155,29 @@ def test_a_later_load_widens_the_table_without_rewriting_it(make_lake):
     )
 
 
+def test_a_replys_own_columns_do_not_shadow_those_of_the_load(make_lake):
+    reply = body((["DATA_COLLECTED_DATE", "LEAGUE_NAME"], [["long ago", "another"]]))
+    lake = make_lake(api_responses=[response(0, "Box", {}, reply)])
+    table = evolving.append_replies(lake, "Box", lake.responses())
+    wanted = {"data_collected_date": "timestamp_ntz", "league_name": "string", "pace": "bigint"}
+    assert evolving.read_as(lake, table, wanted).first() == (START, "Apex", None)
+
+
 def test_a_saved_schema_types_later_loads(make_lake):
     calls = [response(n, "Box", {}, body((["RATING"], [[n]]))) for n in (1, 2)]
     lake = make_lake(api_responses=[calls[0], {**calls[1], "body": body((["RATING"], [[2.5]]))}])
     layouts.save_schemas(lake)
-    table = evolving.append_replies(lake, "Box", lake.read("api_responses").where("response_id = 1"))
+    table = evolving.append_replies(
+        lake, "Box", lake.read("api_responses").where("response_id = 1")
+    )
     assert dict(lake.read(table).dtypes)["rating"] == "double"
 
 
 def test_collecting_games_creates_the_table_extends_the_summary_and_resumes(make_lake):
     seasons = {"001": "2024-25", "002": "2024-25", "003": "1990-91"}
-    games = [dict(league_name="Apex", game_id=game, season=season) for game, season in seasons.items()]
+    games = [
+        dict(league_name="Apex", game_id=game, season=season) for game, season in seasons.items()
+    ]
     lake = make_lake(master_games=games, api_responses=RESPONSES)
     stored_summary.save_summary(lake)
     stacked.collect_games(lake, "Box", range(2020, 2026))
@@ -167,6 +189,46 @@ def test_collecting_games_creates_the_table_extends_the_summary_and_resumes(make
     assert stacked.collect_games(lake, "Box", range(2020, 2026)).count() == 0
 
 
+def test_the_plan_shrinks_by_exactly_the_requests_that_were_collected(spark, awkward_dir):
+    lake, years = Lake(spark, awkward_dir).branch(), range(2024, 2026)
+    before = bag(write_work_plan(lake, years))
+    report = collect_planned(lake, years).collect()
+    after = bag(write_work_plan(lake, years))
+    collected = {(row.league_name, row.endpoint_name): row.collected for row in report}
+    assert not after - before
+    assert Counter(request[:2] for request in before - after) == +Counter(collected) != Counter()
+
+
+def test_adopted_tables_count_as_stored_whatever_their_columns_are_called(make_lake, spark):
+    stored = dict(league_name="Apex", endpoint_name="Box", dataset="a")
+    lake = make_lake(
+        leagues=LEAGUES,
+        endpoints=CATALOG,
+        game_stats=[dict(stored, game_id="outdated"), dict(stored, dataset="b", game_id="kept")],
+    )
+    tables = {
+        "master_sol-2_players": "SELECT 9 AS id, '5' AS personid, 'Ada' AS playername",
+        "apex_box_a": "SELECT '001' AS gameid, 3 AS `TO`, 'n/a' AS points, 7.0D AS playerid",
+        "apex_career_aa": "SELECT 5 AS playerid, '2025' AS season",
+    }
+    with lake.commit() as change:
+        for name, rows in tables.items():
+            change.replace(name, spark.sql(rows))
+    adopt_tables(lake, list(tables))
+    assert lake.read("master_players").first()[:4] == (5, "Sol-2", None, "Ada")
+    assert lake.read("keyed_stats").first()[:6] == ("Career", "aa", "Apex", 5, None, "2025")
+    games = lake.read("game_stats").select("game_id", "turnovers", "points", "player_id")
+    assert bag(games) == bag([("001", 3, None, 7), ("kept", None, None, None)])
+    with pytest.raises(ValueError, match="apex_boxes_a"):
+        adopt_tables(lake, ["apex_boxes_a"])
+
+
+def test_renaming_a_frames_columns_drops_rank_and_numbers_clashes(spark):
+    frame = spark.sql("SELECT 1 AS GAME_ID, 2 AS game_id, 3 AS RANK, 4 AS `pts.paint`")
+    renamed = rename_columns(frame).first().asDict()
+    assert renamed == {"game_id": 1, "game_id_1": 2, "ptspaint": 4}
+
+
 def test_dashboards_store_valid_datasets_and_log_the_failures_once(make_lake):
     def about(player):
         return ["PLAYER_ID", "POINTS"], [[player, 10]]
@@ -189,7 +251,9 @@ def test_dashboards_store_valid_datasets_and_log_the_failures_once(make_lake):
     assert stacked.run_totals(outcomes).first() == (1, 4, 1, 20.0)
 
     stacked.collect_dashboards(lake, "Career", START)
-    stored = lake.read("keyed_stats").select("dataset", "player_id", "season", "points", "collected_at")
+    stored = lake.read("keyed_stats").select(
+        "dataset", "player_id", "season", "points", "collected_at"
+    )
     assert bag(stored) == bag([("b", 1, "2025", 10, START + timedelta(minutes=1))])
     logged = lake.read("failed_api_calls").select("id", "id_value")
     assert bag(logged) == bag([(1, "0_2025"), (2, "2_2025"), (3, "3_2025"), (4, "4_2025")])
@@ -255,7 +319,9 @@ def test_canonical_names_of_all_layouts_against_brute_force(spark, awkward, awkw
     assert bag(queries.canonical_column_names(spark, awkward_dir)) == bag(
         (*min(uses)[:2], at, endpoint_name, header, name, sum(use[2] for use in uses))
         for (endpoint_name, headers), uses in seen.items()
-        for at, (header, name) in enumerate(zip(headers, slow_canonical_names(headers), strict=True))
+        for at, (header, name) in enumerate(
+            zip(headers, slow_canonical_names(headers), strict=True)
+        )
     )
 
 
@@ -265,7 +331,9 @@ def slow_offers(at, dataset):
     splits = str([row[column : column + 1] for row in rows])
     return {
         "width": ["Overall"] * (len(headers) == 5),
-        "content": [name for name, hints in CONTENT_HINTS.items() if any(h in splits for h in hints)],
+        "content": [
+            name for name, hints in CONTENT_HINTS.items() if any(h in splits for h in hints)
+        ],
         "rows": [name for size, name in NAMES_BY_ROWS.items() if size == len(rows)],
         "leftover": ["ByHalf", "Extra", "Overall", f"dataframe_{at}"],
     }

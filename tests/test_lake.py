@@ -87,7 +87,7 @@ def test_replace_where_and_partitioned_appends(make_lake, spark):
     with lake.commit() as change:
         change.append("t", rows, partition_by=["part"])
         change.append("t", rows, partition_by=["part"])
-        change.replace_where("t", {"part": "07"}, spark.sql("SELECT '07' AS part, 9 AS n"))
+        change.replace_where("t", [{"part": "07"}], spark.sql("SELECT '07' AS part, 9 AS n"))
     expected = bag([("07", 9), ("b/c", 2), ("b/c", 2), (None, 3), (None, 3)])
     assert bag(Lake(spark, lake.root).read("t")) == expected
 
@@ -123,6 +123,8 @@ def test_sql_parameters_are_bound_and_tables_cannot_be_written(make_lake):
     statement = "SELECT team_id FROM master_teams WHERE league_name = :league"
     assert bag(run_sql(lake, statement, {"league": "Apex"})) == bag([(1,)])
     assert run_sql(lake, statement, {"league": "x' OR '1'='1"}).count() == 0
+    assert run_sql(lake, "SELECT '{a}' FROM master_teams -- braces stay;").first() == ("{a}",)
+    assert not lake.spark.catalog.tableExists("master_teams")
     with pytest.raises(AnalysisException):
         run_sql(lake, "INSERT INTO master_teams SELECT * FROM master_teams")
 

@@ -27,7 +27,9 @@ def test_enqueue_creates_the_queue_and_skips_active_jobs(make_lake):
     endpoints = [Endpoint("Box", shard_count=4), Endpoint("Career")]
     queue.enqueue(lake, endpoints[:1], AS_OF, extra_args="--league Apex", shard_count=2)
     again = queue.enqueue(lake, endpoints, AS_OF, extra_args="--league Apex", shard_count=2)
-    assert bag(again.select("endpoint_name", "action")) == bag([("Box", "skipped"), ("Career", "added")] * 2)
+    assert bag(again.select("endpoint_name", "action")) == bag(
+        [("Box", "skipped"), ("Career", "added")] * 2
+    )
     jobs = sorted(lake.read(queue.QUEUE).collect())
     assert len({job.id for job in jobs}) == 4
     assert {(job.status, job.created_at) for job in jobs} == {("pending", AS_OF)}
@@ -40,7 +42,9 @@ def test_queue_repairs_are_written_and_happen_once(lake, awkward):
     assert queue.reset_stale(lake, AS_OF, 24).where("was_reset").count() > 0
     assert queue.reset_stale(lake, AS_OF, 24).where("was_reset").count() == 0
     stored = lake.read(queue.QUEUE)
-    assert (stored.columns, stored.count()) == (list(COLUMNS["job_queue"]), len(awkward["job_queue"]))
+    assert (stored.columns, stored.count()) == (
+        list(COLUMNS["job_queue"]), len(awkward["job_queue"])
+    )
 
 
 def test_logging_failures_twice_changes_nothing(lake):
@@ -52,7 +56,9 @@ def test_logging_failures_twice_changes_nothing(lake):
 def test_purging_keeps_exactly_the_unresolved_failures(lake):
     marked = failures.purge_resolved(lake).collect()
     assert {row.resolved for row in marked} == {True, False}
-    assert bag(lake.read(failures.FAILURE_LOG)) == bag(row[:-1] for row in marked if not row.resolved)
+    assert bag(lake.read(failures.FAILURE_LOG)) == bag(
+        row[:-1] for row in marked if not row.resolved
+    )
 
 
 def test_compaction_keeps_all_columns_and_rows_without_a_game(lake):
@@ -65,7 +71,9 @@ def test_compaction_keeps_all_columns_and_rows_without_a_game(lake):
 
 
 def test_a_plan_replaces_the_last_one_and_warns_of_unplannable_endpoints(make_lake, caplog):
-    lake = make_lake(leagues=LEAGUES, endpoints=[endpoint("Almanac"), endpoint("Daily", "date_from")])
+    lake = make_lake(
+        leagues=LEAGUES, endpoints=[endpoint("Almanac"), endpoint("Daily", "date_from")]
+    )
     work.write_work_plan(lake)
     work.write_work_plan(lake)
     assert lake.read(work.WORK_TABLE).count() == len(LEAGUES)
@@ -74,7 +82,9 @@ def test_a_plan_replaces_the_last_one_and_warns_of_unplannable_endpoints(make_la
 
 @pytest.mark.usefixtures("many_partitions")
 def test_each_workers_files_hold_its_list_in_order(lake):
-    files = sorted(work.write_worker_lists(lake, core_game_endpoints(lake.endpoints), 3).inputFiles())
+    files = sorted(
+        work.write_worker_lists(lake, core_game_endpoints(lake.endpoints), 3).inputFiles()
+    )
     lengths = []
     for worker in range(3):
         own = [path.removeprefix("file://") for path in files if f"worker_no={worker}/" in path]

@@ -51,7 +51,9 @@ def test_job_durations_beat_the_median(spark, large):
     assert error <= 0.6 * statistics.mean(abs(math.log(median / row.actual_hours)) for row in rows)
 
 
-def test_risks_ignore_scored_outcomes_and_a_saved_model_repeats_them(spark, awkward, awkward_dir, make_lake):
+def test_risks_ignore_scored_outcomes_and_a_saved_model_repeats_them(
+    spark, awkward, awkward_dir, make_lake
+):
     cutoff = datetime(2026, 2, 22)
     risks = bag(queries.failure_risk_model(spark, awkward_dir).select("response_id", "risk"))
     spoiled = dict(error_message="changed", body=None, elapsed_ms=1)
@@ -83,7 +85,9 @@ def test_a_chance_ignores_scores_of_its_own_and_later_days(spark, tmp_path):
             for n in range(24)
         ]
         folder = write_tables(tmp_path / str(last_points), {"master_games": games * 2})
-        return dict(queries.game_outcome_model(spark, folder).select("game_id", "home_win_chance").collect())
+        return dict(
+            queries.game_outcome_model(spark, folder).select("game_id", "home_win_chance").collect()
+        )
 
     after_losses = chances(0)
     assert after_losses == chances(200)
@@ -121,7 +125,15 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(make_lake):
 
 
 def slow_ratings(master_games):
-    columns = ["league_name", "season", "game_id", "home_team_id", "away_team_id", "home_points", "away_points"]
+    columns = [
+        "league_name",
+        "season",
+        "game_id",
+        "home_team_id",
+        "away_team_id",
+        "home_points",
+        "away_points",
+    ]
     played = defaultdict(list)
     for game in {tuple(row[name] for name in columns) for row in master_games}:
         league, season, _, home, away, scored, conceded = game
@@ -141,10 +153,14 @@ def slow_ratings(master_games):
 
 
 @pytest.mark.parametrize("max_teams_per_task", [ratings.MAX_TEAMS_PER_TASK, 2])
-def test_ratings_against_brute_force_by_both_methods(spark, awkward, awkward_dir, max_teams_per_task):
+def test_ratings_against_brute_force_by_both_methods(
+    spark, awkward, awkward_dir, max_teams_per_task
+):
     expected = slow_ratings(awkward["master_games"])
     assert max(Counter(team[:2] for team in expected).values()) > 2
-    rows = ratings.rate_teams(Lake(spark, awkward_dir).read("master_games"), max_teams_per_task).collect()
+    rows = ratings.rate_teams(
+        Lake(spark, awkward_dir).read("master_games"), max_teams_per_task
+    ).collect()
     assert len(rows) == len(expected)
     for row in rows:
         assert row[3:] == pytest.approx(expected[row[:3]], abs=1e-6)

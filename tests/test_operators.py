@@ -93,7 +93,9 @@ def test_copies_of_a_hot_key_stay_spread(spark):
     rows = spark.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, -1, id) AS key")
     lookup = spark.range(-1, 3000).selectExpr("id AS key", "id AS found").hint("merge")
     joined = joins.join_skewed(rows, lookup, ["key"], hot_key_rows=100)
-    tasks = Counter(row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row[0] < 0)
+    tasks = Counter(
+        row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row[0] < 0
+    )
     assert len(tasks) == 6
 
 

@@ -47,4 +47,6 @@ def test_bodies_are_parsed_once_and_not_shuffled(plan_of):
 
 def test_a_busy_workers_calls_are_split_by_minute(plan_of):
     windows = steps(plan_of(rate_limit_usage), "Window")
-    assert windows and all(re.search(r"definition\(worker_ip#\d+, minute#", step) for step in windows)
+    assert windows and all(
+        re.search(r"definition\(worker_ip#\d+, minute#", step) for step in windows
+    )

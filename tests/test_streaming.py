@@ -44,12 +44,12 @@ def crashing_after_commit(job):
 
 
 def run_with_a_crash(spark, job, folder, early, late):
-    """Stream two deliveries. The first is replayed after a crash, and partly delivered again."""
+    """Stream two deliveries, then compact. The first is replayed, and partly delivered again."""
     deliver(folder, job.source, early)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         crashing_after_commit(job).catch_up(Lake(spark, folder))
     deliver(folder, job.source, late + early[::3])
-    job.catch_up(Lake(spark, folder))
+    replace(job, max_folders=2).catch_up(Lake(spark, folder))
     return Lake(spark, folder)
 
 
@@ -70,9 +70,10 @@ def streamed(spark, awkward, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_disturbed_stream_matches_its_statement(streamed, awkward_dir, name):
     columns, expected = run_duckdb(statement("statlake.streaming", name), awkward_dir)
-    _, read = STREAMS[name]
+    (job, read), lake = STREAMS[name], streamed[name].result()
     assert expected
-    assert bag(read(streamed[name].result()).select(*columns)) == bag(expected)
+    assert bag(read(lake).select(*columns)) == bag(expected)
+    assert all(lake.folder_count(table) <= 2 for table in job.tables)
 
 
 def test_responses_land_exactly_once(spark, tmp_path):
@@ -99,7 +100,11 @@ def calls_at(seconds, **changes):
 
 def test_late_successes_withdraw_an_alert(make_lake, tmp_path):
     lake = make_lake()
-    deliver(tmp_path / "lake", "api_responses", calls_at([0, 1, 2], error_message="x") + calls_at([3, 4]))
+    deliver(
+        tmp_path / "lake",
+        "api_responses",
+        calls_at([0, 1, 2], error_message="x") + calls_at([3, 4]),
+    )
     workers.ALERT_JOB.catch_up(lake)
     assert lake.read(workers.ALERTS).count() == 2
     deliver(tmp_path / "lake", "api_responses", calls_at([-1, -2]))
@@ -122,8 +127,12 @@ def test_a_late_call_unites_two_sessions(make_lake, tmp_path):
 
 def test_a_correction_can_take_a_teams_only_play(make_lake, tmp_path):
     lake = make_lake()
-    play = dict(league_name="Apex", endpoint_name="GamePlaysV3", dataset="a", game_id="1", action_number=4)
-    for correction in (dict(team_id=9, points=3), dict(team_id=2, points=2, data_collected_date=START)):
+    play = dict(
+        league_name="Apex", endpoint_name="GamePlaysV3", dataset="a", game_id="1", action_number=4
+    )
+    for correction in (
+        dict(team_id=9, points=3), dict(team_id=2, points=2, data_collected_date=START)
+    ):
         deliver(tmp_path / "lake", "game_stats", [{**play, **correction}])
         plays.JOB.catch_up(lake)
     assert bag(lake.read(plays.TOTALS)) == bag([("Apex", "1", 2, 1, 2, 4)])
