@@ -86,24 +86,24 @@ def final_failures(responses: DataFrame) -> DataFrame:
     return greatest_per_key(keyed, FAILURE_KEY, ["failed_at", "response_id"]).drop("response_id")
 
 
-def record_failures(lake: Lake, change: Change, failures: DataFrame) -> DataFrame:
-    """Merge one failure per key into the log. Stored rows keep their ids; new ones continue them.
-
-    Returns the whole new log.
-    """
-    stored = lake.read(FAILURE_LOG, undeclared_columns=True)
+def record_failures(lake: Lake, change: Change, failures: DataFrame) -> None:
+    """Merge one failure per key into the log. Stored rows keep their ids; new ones count on."""
     message = F.substring("error_message", 1, defaults.STORED_ERROR_LENGTH)
     batch = materialize(failures.select(*FAILURE_KEY, message.alias("error_message"), "failed_at"))
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    inserted = number_all_rows(new_rows(stored, batch, FAILURE_KEY), FAILURE_KEY, "id", last_id + 1)
-    merged = union_all([update_matches(stored, batch, FAILURE_KEY), inserted])
-    return change.replace(FAILURE_LOG, merged)
+    next_id = (lake.read(FAILURE_LOG).agg(F.max("id")).first()[0] or 0) + 1
+
+    def merge(stored: DataFrame) -> DataFrame:
+        inserted = number_all_rows(new_rows(stored, batch, FAILURE_KEY), FAILURE_KEY, "id", next_id)
+        return union_all([update_matches(stored, batch, FAILURE_KEY), inserted])
+
+    change.rewrite(FAILURE_LOG, batch.select("endpoint_prefix"), merge)
 
 
 def log_failed_requests(lake: Lake) -> DataFrame:
     """Merge the finally failed requests among the responses into the log, and return it."""
     with lake.commit() as change:
-        return record_failures(lake, change, final_failures(lake.read("api_responses")))
+        record_failures(lake, change, final_failures(lake.read("api_responses")))
+    return lake.read(FAILURE_LOG)
 
 
 def mark_resolved(failures: DataFrame, game_stats: DataFrame, keyed_stats: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.measures import rounded_percent
-from statlake.operators.frames import add_up, local_frame
-from statlake.operators.gaps import ENDPOINT_TABLE
+from statlake.operators.frames import add_up
+from statlake.operators.gaps import ENDPOINT_TABLE, endpoint_tables
 from statlake.operators.joins import join_summary
 from statlake.session import materialize
 from statlake.sources import replies
@@ -45,11 +45,7 @@ def success_rates(
             "int(first_success > 1) AS rescued",
         )
     )
-    catalog = local_frame(
-        responses.sparkSession,
-        [(league, endpoint) for league in leagues for endpoint in endpoints],
-        "league_name string, endpoint_name string",
-    )
+    catalog = endpoint_tables(responses.sparkSession, leagues, endpoints)
     rate = F.coalesce(rounded_percent(F.col("processed"), F.col("attempted")), F.lit(0.0))
     return add_up([catalog, requests], ENDPOINT_TABLE).withColumn("success_rate", rate)
 

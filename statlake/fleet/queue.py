@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from statlake.sources.schemas import conform
 
 QUEUE = "job_queue"
 
+# Repairs only ever change running jobs, so the rest of the queue's history is not rewritten.
+_RUNNING = [{"status": "running"}]
+
 
 def argument(option: str) -> Column:
     """The value that follows an option such as `--since-season` in `extra_args`, or null."""
@@ -99,11 +103,11 @@ def without_stale_claims(queue: DataFrame, as_of: datetime, timeout_hours: float
 
 def reset_stale(lake: Lake, as_of: datetime, timeout_hours: float) -> DataFrame:
     """Release the jobs of dead workers, and return the queue as in `without_stale_claims`."""
-    queue = lake.read(QUEUE, undeclared_columns=True)
-    updated = without_stale_claims(queue, as_of, timeout_hours)
+    release = partial(without_stale_claims, as_of=as_of, timeout_hours=timeout_hours)
+    report = release(lake.read(QUEUE))
     with lake.commit() as change:
-        change.replace(QUEUE, updated.select(*queue.columns))
-    return updated
+        change.rewrite(QUEUE, _RUNNING, lambda jobs: release(jobs).select(*jobs.columns))
+    return report
 
 
 def logged_outcomes(worker_logs: DataFrame) -> DataFrame:
@@ -135,14 +139,12 @@ def logged_outcomes(worker_logs: DataFrame) -> DataFrame:
     return greatest_per_key(lines, ["id", "worker_ip"], ["line_no"]).drop("line_no")
 
 
-def with_outcomes(queue: DataFrame, worker_logs: DataFrame) -> DataFrame:
-    """The queue with running jobs ended as their own worker logged; adds `changed`."""
+def with_outcomes(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The queue with running jobs ended by their own worker's `logged_outcomes`; adds `changed`."""
     ending = ["status", "completed_at", "error_message"]
-    outcomes = logged_outcomes(worker_logs).select(
-        "id", "worker_ip", F.struct(*ending).alias("logged")
-    )
+    logged = outcomes.select("id", "worker_ip", F.struct(*ending).alias("logged"))
     return (
-        queue.join(outcomes, ["id", "worker_ip"], "left")
+        queue.join(logged, ["id", "worker_ip"], "left")
         .withColumn("changed", F.expr("status = 'running' AND logged IS NOT NULL"))
         .withColumns({name: F.expr(f"if(changed, logged.{name}, {name})") for name in ending})
         .select(*queue.columns, "changed")
@@ -151,11 +153,11 @@ def with_outcomes(queue: DataFrame, worker_logs: DataFrame) -> DataFrame:
 
 def apply_outcomes(lake: Lake) -> DataFrame:
     """Write the logged outcomes to the queue, and return it as in `with_outcomes`."""
-    queue = lake.read(QUEUE, undeclared_columns=True)
-    updated = materialize(with_outcomes(queue, lake.read("worker_logs")))
+    finish = partial(with_outcomes, outcomes=materialize(logged_outcomes(lake.read("worker_logs"))))
+    report = finish(lake.read(QUEUE))
     with lake.commit() as change:
-        change.replace(QUEUE, updated.drop("changed"))
-    return updated
+        change.rewrite(QUEUE, _RUNNING, lambda jobs: finish(jobs).drop("changed"))
+    return report
 
 
 def status_report(queue: DataFrame) -> DataFrame:

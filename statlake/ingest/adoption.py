@@ -49,11 +49,7 @@ def _place_of(lake: Lake, name: str) -> tuple[str, dict[str, str]]:
 def _aligned(table: DataFrame, target: str, part: Mapping[str, str]) -> DataFrame:
     """A table in the target's declared columns. A master's id may go by several names."""
     plain = rename_columns(table, lambda headers: first_of_each(compact_names(headers)))
-    id_spellings = {
-        master.id_column: (*master.fields[0].headers, "id")
-        for master in MASTERS.values()
-        if master.table == target
-    }
+    id_spellings = {m.id_column: m.id_spellings for m in MASTERS.values() if m.table == target}
 
     def value(name: str) -> Column:
         spellings = id_spellings.get(name, [plain_text(name)])

@@ -202,9 +202,16 @@ def refresh_cumulative(
     is_current = F.coalesce(start_year(F.col("season")) == year, F.lit(False))
     replacing = latest.where(is_current)
     incoming = replacing.unionByName(new_rows(stored, latest.where(~is_current), PLAYER_SEASON))
-    kept = join_skewed(stored, replacing.select(*PLAYER_SEASON), PLAYER_SEASON, "left_anti")
     added = stacked_rows(replies.each_dataset(incoming), "keyed_stats")
-    rows = union_all([kept.select(*stored.columns), added])
     this_table = {"endpoint_name": endpoint, "dataset": gaps.PRIMARY_DATASET}
+    outdated = replacing.select("endpoint_name", *PLAYER_SEASON).withColumn(
+        "dataset", F.lit(gaps.PRIMARY_DATASET)
+    )
+
+    def renew(rows: DataFrame) -> DataFrame:
+        kept = join_skewed(rows, outdated, outdated.columns, "left_anti")
+        return union_all([kept.select(*rows.columns), added])
+
     with lake.commit() as change:
-        return change.replace_where("keyed_stats", [this_table], rows)
+        change.rewrite("keyed_stats", [this_table], renew)
+    return gaps.endpoint_rows(lake.read("keyed_stats"), [endpoint])

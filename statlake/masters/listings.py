@@ -40,6 +40,11 @@ class Master:
         """The name under which the id is stored, whatever the listing calls it."""
         return self.fields[0].name
 
+    @property
+    def id_spellings(self) -> tuple[str, ...]:
+        """The plain headers under which any source may give the id, the most telling first."""
+        return tuple(dict.fromkeys([*self.fields[0].headers, "id"]))
+
     @property
     def table(self) -> str:
         """The table's name in the lake."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +30,25 @@ def _is_picked_up(lookback_days: int) -> Column:
     return F.isnull("mark") | (F.col("game_date") > F.date_sub("mark", lookback_days))
 
 
+def _touched_slices(stored: DataFrame, batch: DataFrame, master: Master) -> DataFrame:
+    """The leagues and seasons in which the batch may change stored rows.
+
+    A game's season is not part of its key, so it may be stored under another than it is listed in.
+    """
+    if master is not GAMES:
+        return batch.select(*(key for key in master.keys if key != master.id_column))
+    seasons = stored.select(*GAME, "season").distinct()
+    return seasons.join(batch, GAME, "left_semi").drop("game_id")
+
+
 def refresh_master(
     lake: Lake, master: Master, as_of: datetime, lookback_days: int = 0
 ) -> DataFrame:
     """Merge the listings that have arrived since the last run into a master; return the table.
 
     Games are only taken if they are dated after the league's newest stored game, less
-    `lookback_days`. The ledger of applied listings is committed with the table, so a run that
-    stops or is repeated applies no listing twice.
+    `lookback_days`. Seasons in which nothing changes are not rewritten. The ledger of applied
+    listings is committed with the table, so a run that stops or is repeated applies none twice.
     """
     stored = lake.read(master.table, undeclared_columns=True)
     arrived = listings.listing_responses(lake.read("api_responses"), [master.listing])
@@ -47,18 +59,21 @@ def refresh_master(
 
     time = moment(as_of)
     batch = materialize(last_write_wins(rows, master.keys, ROW_ORDER).drop(*ROW_ORDER))
-    merged = upsert(
-        stored, batch.withColumns(master.on_write(time)), master.keys, master.on_insert(time)
+    merge = partial(
+        upsert,
+        batch=batch.withColumns(master.on_write(time)),
+        keys=master.keys,
+        on_insert=master.on_insert(time),
     )
     with lake.commit() as change:
-        written, _ = run_concurrently(
+        run_concurrently(
             lake.spark,
             [
-                lambda: change.replace(master.table, merged),
+                lambda: change.rewrite(master.table, _touched_slices(stored, batch, master), merge),
                 lambda: change.append(listings.LEDGER, listings.ledger_entries(fresh, master)),
             ],
         )
-    return written
+    return lake.read(master.table)
 
 
 def late_games(responses: DataFrame, master_games: DataFrame, lookback_days: int) -> DataFrame:

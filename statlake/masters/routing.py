@@ -26,7 +26,7 @@ from statlake.sources.replies import Field
 def _routed_rows(datasets: DataFrame, master: Master) -> DataFrame:
     """A master's rows, and the id's own text. Secondary listings may call the key just `id`."""
     key, *others = master.fields
-    spellings = tuple(dict.fromkeys([*key.headers, "id"]))
+    spellings = master.id_spellings
     fields = (replace(key, headers=spellings), *others, Field("entity_id", "string", spellings))
     return listings.master_rows(datasets, replace(master, fields=fields))
 

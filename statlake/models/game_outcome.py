@@ -45,10 +45,16 @@ def _team_form(games: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("league_name", "team_id").orderBy(F.unix_date("game_date"))
 
+    def running_sum(column: str, days_ago: int) -> Column:
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    def total(column: str, horizon: int) -> Column:
+        """Spark would add up a sliding frame anew for every row; two running sums are linear."""
+        return running_sum(column, 1) - running_sum(column, horizon + 1)
+
     def mean_margin(horizon: int) -> Column:
-        earlier = by_day.rangeBetween(-horizon, -1)
-        mean = F.sum("margin").over(earlier) / (F.sum("games").over(earlier) + PRIOR_GAMES)
-        return F.coalesce(mean, F.lit(0.0))
+        return total("margin", horizon) / (total("games", horizon) + PRIOR_GAMES)
 
     form = F.array(*map(mean_margin, HORIZONS))
     return days.select("league_name", "game_date", "team_id", form.alias("form"))

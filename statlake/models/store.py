@@ -50,8 +50,13 @@ def fit_classifier(examples: DataFrame, features: Transformer, penalty: float) -
 
 
 def fit_regression(examples: DataFrame, features: Transformer, penalty: float) -> PipelineModel:
-    """A ridge regression of `label`, solved in one pass over the examples."""
-    learner = LinearRegression(regParam=penalty, standardization=False, solver="normal")
+    """A penalised regression of `label`, solved from one pass over the examples.
+
+    The trace of a lasso penalty selects the solver that copes with features which never occur.
+    """
+    learner = LinearRegression(
+        regParam=penalty, elasticNetParam=0.01, standardization=False, solver="normal"
+    )
     return _fit(examples, features, learner, (-1.0, 1.0))
 
 

@@ -45,6 +45,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def pin_partitions(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to grow over the full number of shuffle partitions.
+
+    Left alone, Spark would merge the partitions by their present size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def for_each(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
     """Repeat every row once per configured value. Each task expands its own rows."""
     return rows.withColumn(name, F.explode(text_array(values)))

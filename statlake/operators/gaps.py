@@ -7,16 +7,17 @@ joins them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.catalog import League
 from statlake.functions.constants import look_up
 from statlake.functions.names import endpoint_prefix
 from statlake.functions.seasons import start_year
-from statlake.operators.frames import for_each
+from statlake.operators.frames import for_each, local_frame, pin_partitions
 
 # An endpoint's first dataset. A request counts as collected once this one holds its key.
 PRIMARY_DATASET = "a"
@@ -26,6 +27,15 @@ GAME = ["league_name", "game_id"]
 PLAYER_SEASON = ["league_name", "player_id", "season"]
 
 
+def endpoint_tables(
+    spark: SparkSession, leagues: Iterable[str], endpoints: Iterable[str]
+) -> DataFrame:
+    """One row per configured league and endpoint, so that reports also list those without data."""
+    return local_frame(
+        spark, product(leagues, endpoints), "league_name string, endpoint_name string"
+    )
+
+
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Each league's distinct values of `keys`. Null keys never become work."""
     return rows.select("league_name", *keys).dropna().distinct()
@@ -145,8 +155,7 @@ def missing_seasons(
     """The holes in the grid of `entities` by `years`, per endpoint, with season and start_year.
 
     The grid is some thirty times larger than the entities, so it is never shuffled: each entity
-    meets the set of its stored seasons, and the absent ones are generated after the join. The
-    join's partitions are pinned, or Spark would merge them by their size before that growth.
+    meets the set of its stored seasons, and the absent ones are generated after the join.
     """
     entity = [*ENDPOINT_TABLE, id_column]
     held = (
@@ -159,10 +168,8 @@ def missing_seasons(
         for league in leagues
     }
     calendar_type = "array<struct<start_year: int, season: string>>"
-    partitions = int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        for_each(entities, "endpoint_name", endpoints)
-        .repartition(partitions, *entity)
+        pin_partitions(for_each(entities, "endpoint_name", endpoints), *entity)
         .join(held, entity, "left")
         .select("*", F.inline(look_up(F.col("league_name"), calendars, calendar_type)))
         .where("_held IS NULL OR NOT array_contains(_held, season)")

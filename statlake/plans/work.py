@@ -64,8 +64,7 @@ def _open_requests(
     lake: Lake, keys: tuple[str, ...], endpoints: Sequence[Endpoint], years: range
 ) -> DataFrame:
     if not keys:
-        calls = [(league.name, endpoint.name) for league in lake.leagues for endpoint in endpoints]
-        return local_frame(lake.spark, calls, "league_name string, endpoint_name string")
+        return gaps.endpoint_tables(lake.spark, names(lake.leagues), names(endpoints))
     stats = lake.read("game_stats" if keys == ("game_id",) else "keyed_stats")
     if keys == ("season",):
         return season_type_holes(stats, lake.leagues, endpoints, years)

@@ -15,7 +15,7 @@ from statlake.functions.constants import look_up
 from statlake.functions.measures import rounded_percent
 from statlake.functions.names import endpoint_prefix
 from statlake.operators import gaps
-from statlake.operators.frames import add_up, for_each, local_frame
+from statlake.operators.frames import add_up, for_each
 from statlake.operators.gaps import ENDPOINT_TABLE, GAME
 from statlake.operators.joins import join_summary
 from statlake.operators.ordering import top_per_group
@@ -36,11 +36,7 @@ def category_counts(
     `stored_ids` and `failed_ids` are the plain sizes of the two sets, which may overlap and may
     hold ids that the master doesn't.
     """
-    tables = local_frame(
-        master_games.sparkSession,
-        [(league, endpoint) for league in leagues for endpoint in endpoints],
-        "league_name string, endpoint_name string",
-    )
+    tables = gaps.endpoint_tables(master_games.sparkSession, leagues, endpoints)
     stored = gaps.stored_keys(game_stats, endpoints, "game_id", any_dataset=True).dropna()
     prefixes = tables.withColumn("endpoint_prefix", endpoint_prefix())
     failed = join_summary(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, TimestampNTZType
 
-from statlake.functions.constants import text_array
+from statlake.functions.constants import look_up, text_array
 from statlake.functions.measures import hours_between
 from statlake.functions.names import quoted
 from statlake.functions.times import moment
@@ -47,51 +47,52 @@ def _slot_for(data_type: DataType) -> str:
     return "other"
 
 
+def _value_counts(table: DataFrame, group: Sequence[str], slots: Mapping[str, str]) -> DataFrame:
+    """The `holders` of each non-null value per group and `column_no`; column -1 counts all rows."""
+
+    def entry(number: int, name: str | None) -> str:
+        cells = (
+            f"CAST({quoted(name) if slots.get(name) == slot else 'NULL'} AS {data_type})"
+            for slot, data_type in _SLOTS.items()
+        )
+        return ", ".join([str(number), *cells])
+
+    entries = [entry(number, name) for number, name in enumerate([None, *slots], start=-1)]
+    value = ["column_no", *_SLOTS]
+    stack = f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(value)})"
+    return (
+        table.selectExpr(*group, stack)
+        .where(" OR ".join(["column_no < 0", *(f"{slot} IS NOT NULL" for slot in _SLOTS)]))
+        .groupBy(*group, *value)
+        .agg(F.count("*").alias("holders"))
+    )
+
+
 def profile_columns(table: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column: rows, nulls, exact distinct values, blanks, length and range.
 
     One scan counts the rows per column and value. That combines on the map side, and every figure
-    follows from those counts.
+    follows from those counts. Stacked tables are mostly null, so nulls are found by subtraction.
     """
-    slots = [_slot_for(table.schema[name].dataType) for name in columns]
-    stacked = ", ".join(
-        ", ".join(
-            [str(number)]
-            + [
-                f"CAST({quoted(name) if slot == own else 'NULL'} AS {data_type})"
-                for slot, data_type in _SLOTS.items()
-            ]
-        )
-        for number, (name, own) in enumerate(zip(columns, slots, strict=True))
+    slots = {name: _slot_for(table.schema[name].dataType) for name in columns}
+    every_column = text_array(columns)
+    concerned = F.when(F.col("column_no") < 0, every_column).otherwise(
+        F.array(F.get(every_column, "column_no"))
     )
-    value = ["column_no", *_SLOTS]
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
-    text_columns = [number for number, slot in enumerate(slots) if slot == "text"]
+    is_text = look_up(F.col("column_name"), slots) == "text"
     return (
-        table.selectExpr(*group, f"stack({len(columns)}, {stacked}) AS ({', '.join(value)})")
-        .groupBy(*group, *value)
-        .agg(F.count("*").alias("holders"))
-        .groupBy(*group, "column_no")
+        _value_counts(table, group, slots)
+        .withColumn("column_name", F.explode(concerned))
+        .groupBy(*group, "column_name")
         .agg(
-            F.expr("sum(holders) AS row_count"),
-            F.expr(f"sum(if({is_null}, holders, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr("sum(if(trim(text) = '', holders, 0)) AS blanks"),
+            F.expr("sum(if(column_no < 0, holders, 0)) AS row_count"),
+            F.expr("sum(if(column_no < 0, holders, -holders)) AS null_count"),
+            F.expr("count_if(column_no >= 0) AS distinct_count"),
+            F.when(is_text, F.expr("sum(if(trim(text) = '', holders, 0))")).alias("blank_count"),
             F.expr("max(length(text)) AS max_length"),
             F.expr("min(coalesce(double(whole), fraction)) AS min_value"),
             F.expr("max(coalesce(double(whole), fraction)) AS max_value"),
         )
-        .select(
-            *group,
-            F.get(text_array(columns), "column_no").alias("column_name"),
-            "row_count",
-            "null_count",
-            "distinct_count",
-            F.when(F.col("column_no").isin(text_columns), F.col("blanks")).alias("blank_count"),
-            "max_length",
-            "min_value",
-            "max_value",
-        )
     )
 
 

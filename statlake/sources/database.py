@@ -16,7 +16,9 @@ from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statlake.functions.names import quoted
 from statlake.session import run_concurrently
 from statlake.sources.lake import Lake
 
@@ -54,6 +56,12 @@ def _range_conditions(column: str, low: Bound | None, high: Bound | None, count:
     ]
 
 
+def _flattened(rows: DataFrame) -> DataFrame:
+    """Nested columns as JSON text, which every database can hold."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    return rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC `url`, used through at most `connections` at once per table.
@@ -89,7 +97,7 @@ class Database:
         JDBC commits per task, so a task that is retried after its commit would double its rows.
         """
         name = _identifier(table)
-        writer = rows.write.format("jdbc").mode("errorifexists")
+        writer = _flattened(rows).write.format("jdbc").mode("errorifexists")
         writer.options(**self._options(), dbtable=name, numPartitions=self.connections).save()
         written = self.query(f"SELECT COUNT(*) AS written FROM {name}").first()[0]
         if written != (expected := rows.count()):

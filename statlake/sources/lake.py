@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,12 +29,15 @@ from statlake.operators.ordering import greatest_per_key
 from statlake.session import scratch_folder
 from statlake.sources import schemas
 from statlake.sources.files import Files
-from statlake.sources.versions import Part, Table, Version
+from statlake.sources.versions import Part, Slice, Table, Version
 
 # Columns of a table that is kept as a log of upserts.
 VERSION = "_version"
 REMOVED = "_removed"
 
+# Every replaced slice adds a filter to later reads, so beyond this many a table is rewritten.
+MAX_SLICES = 16
+
 # Sizes of a response file that are worth parsing on all cores, and cheap to shuffle there.
 SPREAD_FILE_BYTES = range(256 << 10, 16 << 20)
 
@@ -220,10 +223,7 @@ class Lake:
             rows = rows.selectExpr(*map(quoted, StructType.fromDDL(part.schema).names))
         else:
             rows = reader.parquet(*part.folders)
-        for values in part.replaced_where:
-            matches = (F.col(column).eqNullSafe(value) for column, value in values.items())
-            rows = rows.where(~reduce(operator.and_, matches))
-        return rows
+        return rows.where(~_in_any(part.replaced_where)) if part.replaced_where else rows
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
@@ -260,7 +260,7 @@ class Lake:
 class Change:
     """Writes that no reader sees until their commit. Different tables may be written in parallel.
 
-    The methods that write one table return the rows as read back from the new files.
+    Methods that return rows return those they were given, as read back from the new files.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -275,12 +275,29 @@ class Change:
         """Make `rows` the whole table."""
         return self._write(name, Table(), rows, partition_by)
 
-    def replace_where(self, name: str, slices: list[dict[str, str]], rows: DataFrame) -> DataFrame:
-        """Put `rows` in the place of some slices of a table, without rewriting the rest.
+    def replace_where(self, name: str, slices: list[Slice], rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of some slices of a table, without rewriting the rest."""
+        return self._write(name, self._table(name).without(slices), rows, ())
 
-        A slice is given as the values that its rows have in some text columns.
+    def rewrite(
+        self,
+        name: str,
+        slices: list[Slice] | DataFrame,
+        edit: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace the rows of some slices by what `edit` makes of them. It may add rows anywhere.
+
+        An update usually concerns a small part of a table, such as one season, and costs no more
+        than that part. With many slices, or after many such updates, `edit` gets the whole table
+        instead, so it must pass other rows through. `slices` may be the rows of a DataFrame.
         """
-        return self._write(name, self._table(name).without(slices), rows, ())
+        if isinstance(slices, DataFrame):
+            slices = [row.asDict() for row in slices.distinct().take(MAX_SLICES + 1)]
+        stored = self._lake.read(name, undeclared_columns=True)
+        if max(len(slices), len(self._table(name).parts)) > MAX_SLICES:
+            self.replace(name, edit(stored))
+        else:
+            self.replace_where(name, slices, edit(stored.where(_in_any(slices))))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Log a new state for some keys, at a cost that doesn't depend on the table's size.
@@ -319,6 +336,13 @@ class Change:
         return self._lake._scan(part)
 
 
+def _in_any(slices: Sequence[Slice]) -> Column:
+    def in_slice(values: Slice) -> Column:
+        return reduce(operator.and_, (F.col(name).eqNullSafe(values[name]) for name in values))
+
+    return reduce(operator.or_, map(in_slice, slices), F.lit(False))
+
+
 def _schema_text(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 

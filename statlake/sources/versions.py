@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field, replace
 
+# The rows of a table that have certain values in some text columns, such as a league's season.
+Slice = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class Part:
@@ -13,7 +16,7 @@ class Part:
     schema: str
     folders: list[str]
     partition_by: list[str] = field(default_factory=list)
-    replaced_where: list[dict[str, str]] = field(default_factory=list)
+    replaced_where: list[Slice] = field(default_factory=list)
 
     @property
     def base_path(self) -> str | None:
@@ -45,8 +48,8 @@ class Table:
                 return replace(self, parts=[*self.parts[:index], grown, *self.parts[index + 1 :]])
         return replace(self, parts=[*self.parts, part])
 
-    def without(self, slices: list[dict[str, str]]) -> Table:
-        """Hide slices of the present parts. A slice is the values that its rows have in common."""
+    def without(self, slices: list[Slice]) -> Table:
+        """Hide slices of the present parts."""
 
         def hide(part: Part) -> Part:
             new = [values for values in slices if values not in part.replaced_where]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.ingest import loader
+from statlake.operators.frames import pin_partitions
 from statlake.operators.gaps import ENDPOINT_TABLE
 from statlake.session import materialize
 from statlake.sources.lake import Lake
@@ -19,7 +20,7 @@ def _with_bodies(responses: DataFrame) -> DataFrame:
 
 def _land(lake: Lake, batch: DataFrame) -> None:
     """Copies of a response share its time, so only that stretch of the ledger is searched."""
-    arrived = materialize(batch.dropDuplicates(["response_id"]))
+    arrived = materialize(pin_partitions(batch.dropDuplicates(["response_id"]), "response_id"))
     in_span = F.col("fetched_at").between(*time_span(arrived))
     known = loader.ledger(lake, loader.BY_POSITION).where(in_span).select("response_id")
     new = arrived.join(known, "response_id", "left_anti")

@@ -92,3 +92,40 @@ def test_mistakes_end_with_a_message_instead_of_a_trace(run, make_lake, argument
     with pytest.raises(SystemExit) as stop:
         run(make_lake(), *arguments)
     assert stop.value.code
+
+
+OTHER_COMMANDS = [
+    "collect --league Apex --profile high_priority --test-mode --masters-only",
+    "collect-masters",
+    "collect-planned --since-season 2025",
+    "collect-dashboards Splits",
+    "refresh-totals Splits",
+    "load-by-name Splits",
+    "load-all-leagues Box",
+    "inspect-landing absent-folder",
+    "infer-schemas",
+    "refresh-master teams",
+    "rebuild-directory",
+    "plan --until-season 1997-98",
+    "assign --workers 2",
+    "summarise-stored",
+    "log-failures",
+    "purge-failures",
+    "compact-games",
+    "compact-table leagues league_name",
+    "apply-outcomes",
+    "train reply_norms --cutoff 2026-02-01",
+]
+
+
+@pytest.mark.parametrize("command", OTHER_COMMANDS)
+def test_jobs_commit_on_a_lake_that_has_no_stored_tables_yet(run, make_lake, command):
+    catalog = [
+        endpoint("Games", master="game_id"),
+        endpoint("Box", "game_id"),
+        endpoint("Splits", "player_id", "season", policy="replacing"),
+    ]
+    call = response(1, "Box", {"game_id": "001"}, body((["POINTS"], [[31]])))
+    lake = make_lake(leagues=LEAGUES, endpoints=catalog, api_responses=[call])
+    run(lake, *command.split())
+    assert lake.version == 1

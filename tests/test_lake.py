@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from statlake import Lake, session
 from statlake.operators.frames import local_frame
@@ -92,6 +93,24 @@ def test_replace_where_and_partitioned_appends(make_lake, spark):
     assert bag(Lake(spark, lake.root).read("t")) == expected
 
 
+def test_a_rewrite_touches_only_its_slices_until_the_table_is_too_fragmented(
+    make_lake, monkeypatch
+):
+    monkeypatch.setattr("statlake.sources.lake.MAX_SLICES", 2)
+    lake = make_lake(master_teams=TEAMS)
+    seen = []
+
+    def renumber(teams):
+        seen.append(teams.count())
+        return teams.withColumn("team_id", F.expr("team_id + if(league_name = 'Apex', 10, 0)"))
+
+    for _ in range(3):
+        with lake.commit() as change:
+            change.rewrite("master_teams", [{"league_name": "Apex"}], renumber)
+    assert (seen, team_ids(lake)) == ([1, 1, 2], [2, 31])
+    assert lake.folder_count("master_teams") == 1
+
+
 def test_upserts_resolve_to_each_keys_last_entry_before_and_after_compaction(make_lake, spark):
     lake = make_lake()
 
