@@ -26,7 +26,7 @@ from statlake.functions.seasons import parse_season
 from statlake.ingest import adoption, collection, evolving, inventory, layouts, planned, stacked
 from statlake.masters import backfill, directory, refresh, routing
 from statlake.masters.listings import MASTERS
-from statlake.models import training
+from statlake.models.jobs import MODEL_JOBS
 from statlake.plans import stored_summary, work
 from statlake.quality.compaction import compact_game_stats
 from statlake.quality.completeness import completeness
@@ -36,6 +36,7 @@ from statlake.sources import database, landing
 from statlake.sources.adhoc import run_sql
 from statlake.sources.config_files import import_catalog
 from statlake.sources.lake import ConcurrentChangeError, Lake
+from statlake.sources.logs import read_log_files
 from statlake.streaming.jobs import STREAM_JOBS
 
 Option = tuple[tuple[str, ...], dict]
@@ -330,19 +331,17 @@ def _apply_outcomes(lake: Lake, _args: Namespace) -> DataFrame:
     "stream",
     _option("job", choices=STREAM_JOBS),
     _option("--every", help="keep running with a batch this often, such as '1 minute'"),
-    _option(
-        "--batch-bytes", type=int, help="input bytes per batch, to work off a backlog in steps"
-    ),
+    _option("--batch-bytes", type=int, default=defaults.BATCH_BYTES, help="most input per batch"),
     _LANDING,
 )
 def _stream(lake: Lake, args: Namespace) -> None:
     """Run a streaming job from its checkpoint, by default until it has caught up."""
     job = STREAM_JOBS[args.job]
-    options = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
     if args.landing is None:
-        arriving = lake.read_stream(job.source, options)
+        arriving = lake.read_stream(job.source, args.batch_bytes)
     elif job.source == "api_responses":
-        arriving = landing.intact(landing.stream_landing_files(lake.spark, args.landing, options))
+        landed = landing.stream_landing_files(lake.spark, args.landing, args.batch_bytes)
+        arriving = landing.intact(landed)
     else:
         raise SystemExit(f"{job.name} reads {job.source}, not landed responses")
     job.start(lake, arriving, every=args.every).awaitTermination()
@@ -350,12 +349,29 @@ def _stream(lake: Lake, args: Namespace) -> None:
 
 @_command(
     "train",
-    _option("model", choices=training.TRAINING_JOBS),
+    _option("model", choices=MODEL_JOBS),
     _option("--cutoff", type=datetime.fromisoformat, help="learn from before this time only"),
 )
 def _train(lake: Lake, args: Namespace) -> DataFrame:
     """Fit and save a model, and score the rows after the cutoff."""
-    return training.TRAINING_JOBS[args.model](lake, args.cutoff or args.as_of)
+    return MODEL_JOBS[args.model].fit(lake, args.cutoff or args.as_of)
+
+
+@_command(
+    "score",
+    _option("model", choices=MODEL_JOBS),
+    _option("since", type=datetime.fromisoformat, help="score the rows from this time on"),
+)
+def _score(lake: Lake, args: Namespace) -> DataFrame:
+    """Apply a saved model."""
+    return MODEL_JOBS[args.model].apply_saved(lake, args.since)
+
+
+@_command("import-logs", _option("folder", help="folder with one subfolder of logs per worker"))
+def _import_logs(lake: Lake, args: Namespace) -> None:
+    """Replace worker_logs by the lines of the workers' log files."""
+    with lake.commit() as change:
+        change.replace("worker_logs", read_log_files(lake.spark, args.folder))
 
 
 @_command(
@@ -397,6 +413,8 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="statlake", description="Load, plan and check a collection.")
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="where the tables are")
+    parser.add_argument("--create", action="store_true", help="make the folder if it is absent")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--dry-run", action="store_true", help="write to a scratch branch only")
     parser.add_argument("--rows", type=int, default=50, help="rows of the result to print")
     parser.add_argument("--output", metavar="FOLDER", help="save the result in this new folder")
@@ -420,8 +438,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("statlake").setLevel(logging.INFO)
+    spark = spark or build_session(settings=dict(entry.split("=", 1) for entry in args.conf))
     try:
-        lake = Lake(spark or build_session(), args.lake)
+        lake = Lake.create(spark, args.lake) if args.create else Lake(spark, args.lake)
         result = args.handler(lake.branch() if args.dry_run else lake, args)
     except (UnknownNameError, FileNotFoundError, ConcurrentChangeError) as error:
         raise SystemExit(f"statlake: {error}") from error

@@ -31,3 +31,6 @@ JOB_LIMIT_HOURS = 24
 # Characters of an error message that are stored, and that a report shows.
 STORED_ERROR_LENGTH = 500
 SHOWN_ERROR_LENGTH = 60
+
+# A stream works off a backlog in steps of this much input, so that a stop loses little progress.
+BATCH_BYTES = 64 << 30

@@ -1,7 +1,7 @@
 """The layouts of the landed datasets: their column names, their types, and how both drift.
 
-Replies are many and layouts are few, so each report first reduces the datasets to their distinct
-layouts and does the rest on those.
+Replies are many and layouts are few. Where it can, a report first reduces the datasets to their
+distinct layouts, and does the rest on those.
 """
 
 from __future__ import annotations
@@ -85,18 +85,8 @@ def compact_name_map(responses: DataFrame) -> DataFrame:
     )
 
 
-def _dataset_profiles(responses: DataFrame) -> DataFrame:
-    """Each distinct non-empty dataset with, per header, its cells' `kinds` and number `filled`."""
-    datasets = replies.filled_datasets(replies.with_datasets(responses, marked=True), marked=True)
-    filled = "transform(headers, (header, at) -> size(filter(rows, r -> isnotnull(get(r, at)))))"
-    return datasets.select(
-        *replies.RESPONSE_ORDER,
-        *_POSITION,
-        "headers",
-        F.size("rows").alias("row_count"),
-        F.transform("headers", lambda _, at: cells.column_kinds(F.col("rows"), at)).alias("kinds"),
-        F.expr(filled).alias("filled"),
-    )
+def _marked_datasets(responses: DataFrame) -> DataFrame:
+    return replies.filled_datasets(replies.with_datasets(responses, marked=True), marked=True)
 
 
 def _with_column_names(layouts: DataFrame) -> DataFrame:
@@ -107,27 +97,19 @@ def _with_column_names(layouts: DataFrame) -> DataFrame:
 
 def infer_schemas(responses: DataFrame) -> DataFrame:
     """The type of every column of every endpoint table, judged by all of its landed cells."""
-    per_layout = (
-        _dataset_profiles(responses)
-        .distinct()
-        .selectExpr("*", "posexplode(kinds) AS (at, kind)")
-        .groupBy(*_POSITION, "headers", "at")
-        .agg(
-            F.expr("bit_or(kind) AS kinds"),
-            F.expr("sum(filled[at]) AS filled"),
-            F.expr("sum(row_count) AS row_count"),
-        )
-    )
-    column_type = F.coalesce(cells.type_for_kinds(F.bit_or("kinds")), F.lit("string"))
+    distinct = responses.where("body IS NOT NULL").dropDuplicates(["response_id"])
+    cell = F.get("cells", "at")
+    column_type = F.coalesce(cells.type_for_kinds(F.bit_or(cells.cell_kind(cell))), F.lit("string"))
     return (
-        _with_column_names(per_layout)
-        .withColumn("column_name", F.expr("names[at]"))
+        _with_column_names(_marked_datasets(distinct))
+        .selectExpr(*_POSITION, "names", "explode(rows) AS cells")
+        .selectExpr(*_POSITION, "cells", "posexplode(names) AS (at, column_name)")
         .where("column_name IS NOT NULL")
         .groupBy(*_POSITION, "column_name")
         .agg(
             column_type.alias("column_type"),
-            F.expr("sum(filled) AS filled_cells"),
-            F.expr("sum(row_count - filled) AS null_cells"),
+            F.count(cell).alias("filled_cells"),
+            F.count_if(cell.isNull()).alias("null_cells"),
         )
     )
 
@@ -149,14 +131,14 @@ def saved_types(lake: Lake, endpoint: str, dataset_pos: int) -> dict[str, str]:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Columns that datasets add, omit or retype, against the earliest one at their position."""
+    kinds = F.transform("headers", lambda _, at: cells.column_kinds(F.col("rows"), at))
+    place = F.struct(*replies.RESPONSE_ORDER)
     shapes = (
-        _dataset_profiles(responses)
-        .drop("row_count", "filled")
+        _marked_datasets(responses)
+        .select(*replies.RESPONSE_ORDER, *_POSITION, "headers", kinds.alias("kinds"))
         .distinct()
         .groupBy(*_POSITION, "headers", "kinds")
-        .agg(
-            F.count("*").alias("datasets"), F.min(F.struct(*replies.RESPONSE_ORDER)).alias("first")
-        )
+        .agg(F.count("*").alias("datasets"), F.min(place).alias("first"))
     )
     column_types = F.transform("kinds", cells.type_for_kinds)
     entries = F.arrays_zip(F.col("names").alias("name"), column_types)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from statlake.models import store
 from statlake.sources import replies
 
-MODEL = "failure_risk_model"
-
 _FEATURES = ["endpoint_name", "league_endpoint", "endpoint_season", "shape", "worker_ip", "hour"]
 
 

@@ -13,8 +13,6 @@ from statlake.operators.joins import join_skewed
 from statlake.operators.ordering import greatest_per_key
 from statlake.session import materialize
 
-MODEL = "game_outcome_model"
-
 # The days over which a team's form is measured: about one season, a few, and a generation.
 HORIZONS = (240, 1100, 4000)
 
@@ -60,9 +58,9 @@ def _team_form(games: DataFrame) -> DataFrame:
     return days.select("league_name", "game_date", "team_id", form.alias("form"))
 
 
-def with_features(games: DataFrame) -> DataFrame:
-    """Add to finished games by how much the home team's form leads, for each horizon."""
-    games = materialize(games)
+def games_with_form(master_games: DataFrame) -> DataFrame:
+    """The finished games, and by how much the home team's form leads over each horizon."""
+    games = materialize(finished_games(master_games))
     form = materialize(_team_form(games))
     for side in ("home", "away"):
         keys = ["league_name", "game_date", f"{side}_team_id"]
@@ -72,13 +70,13 @@ def with_features(games: DataFrame) -> DataFrame:
 
 
 def train(games: DataFrame) -> PipelineModel:
-    """Learn from games as given by `with_features`."""
+    """Learn from games as given by `games_with_form`."""
     examples = games.selectExpr(*_FEATURES, "double(home_won) AS label")
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     return store.fit_classifier(examples, assembler, penalty=1e-2)
 
 
 def score(model: PipelineModel, games: DataFrame) -> DataFrame:
-    """Add `home_win_chance` to games as given by `with_features`."""
+    """Add `home_win_chance` to games as given by `games_with_form`."""
     chance = store.predicted_chance().alias("home_win_chance")
     return model.transform(games).select(*games.columns, chance)

@@ -17,8 +17,6 @@ from statlake.functions.measures import hours_between
 from statlake.functions.seasons import start_year
 from statlake.models import store
 
-MODEL = "job_duration_model"
-
 _FEATURES = ["endpoint", "league", "bounds", "log_seasons", "is_test", "log_items"]
 
 

@@ -1,0 +1,90 @@
+"""The models' jobs on a lake: learn from before a cutoff and save, or score what came after it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.times import moment
+from statlake.models import failure_risk, game_outcome, job_duration, store, unusual_replies
+from statlake.models.store import Model
+from statlake.sources.lake import Lake
+
+
+def _is_before(column: str, cutoff: datetime) -> Column:
+    return F.col(column).cast("timestamp_ntz") < moment(cutoff)
+
+
+@dataclass(frozen=True)
+class ModelJob:
+    """A model, saved under `name`, and the `rows` that it learns from and scores.
+
+    The rows are split by the column `time`. One can be learned from once its outcome is known,
+    which is at `known_at` if that is later. `shown` are the columns of a scored row.
+    """
+
+    name: str
+    rows: Callable[[Lake], DataFrame]
+    time: str
+    train: Callable[[DataFrame], Model]
+    score: Callable[[Model, DataFrame], DataFrame]
+    shown: tuple[str, ...]
+    known_at: str | None = None
+
+    def _score_from(self, model: Model, rows: DataFrame, cutoff: datetime) -> DataFrame:
+        later = rows.where(~_is_before(self.time, cutoff))
+        return self.score(model, later).select(*self.shown)
+
+    def fit(self, lake: Lake, cutoff: datetime) -> DataFrame:
+        """Learn from the rows before `cutoff`, save the model, and return the others scored."""
+        rows = self.rows(lake)
+        history = rows.where(_is_before(self.time, cutoff))
+        if self.known_at:
+            history = history.where(_is_before(self.known_at, cutoff))
+        model = store.save_model(lake, self.name, self.train(history))
+        return self._score_from(model, rows, cutoff)
+
+    def apply_saved(self, lake: Lake, since: datetime) -> DataFrame:
+        """Score the rows from `since` on with the model that was saved last."""
+        return self._score_from(store.load_model(lake, self.name), self.rows(lake), since)
+
+
+FAILURE_RISK = ModelJob(
+    name="failure_risk",
+    rows=lambda lake: failure_risk.first_tries(lake.read("api_responses")),
+    time="fetched_at",
+    train=failure_risk.train,
+    score=failure_risk.score,
+    shown=("response_id", "endpoint_name", "failed", "risk"),
+)
+JOB_DURATION = ModelJob(
+    name="job_duration",
+    rows=lambda lake: job_duration.with_actual_hours(lake.read("job_queue")),
+    time="created_at",
+    known_at="completed_at",
+    train=job_duration.train,
+    score=job_duration.score,
+    shown=("id", "endpoint_name", "actual_hours", "predicted_hours"),
+)
+GAME_OUTCOME = ModelJob(
+    name="game_outcome",
+    rows=lambda lake: game_outcome.games_with_form(lake.read("master_games")),
+    time="game_date",
+    train=game_outcome.train,
+    score=game_outcome.score,
+    shown=("league_name", "game_id", "game_date", "home_won", "home_win_chance"),
+)
+REPLY_NORMS = ModelJob(
+    name="reply_norms",
+    rows=Lake.responses,
+    time="fetched_at",
+    train=unusual_replies.learn_norms,
+    score=unusual_replies.score,
+    shown=("response_id", "endpoint_name", "score", "reason", "is_unusual"),
+)
+
+MODEL_JOBS = {job.name: job for job in (FAILURE_RISK, JOB_DURATION, GAME_OUTCOME, REPLY_NORMS)}

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statlake.models import ratings, training
+from statlake.models import jobs, ratings
 from statlake.sources.lake import Lake
 
 
@@ -17,28 +17,28 @@ def failure_risk_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 2, 22)
 ) -> DataFrame:
     """The predicted chance of failure for each first try from `cutoff` on, beside its outcome."""
-    return training.fit_failure_risk(Lake(spark, data_dir).branch(), cutoff)
+    return jobs.FAILURE_RISK.fit(Lake(spark, data_dir).branch(), cutoff)
 
 
 def job_duration_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 2, 1)
 ) -> DataFrame:
     """The predicted hours of each job created from `cutoff` on, beside the actual ones."""
-    return training.fit_job_duration(Lake(spark, data_dir).branch(), cutoff)
+    return jobs.JOB_DURATION.fit(Lake(spark, data_dir).branch(), cutoff)
 
 
 def game_outcome_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2023, 10, 1)
 ) -> DataFrame:
     """The predicted chance of a home win for each game from `cutoff` on, beside its result."""
-    return training.fit_game_outcome(Lake(spark, data_dir).branch(), cutoff)
+    return jobs.GAME_OUTCOME.fit(Lake(spark, data_dir).branch(), cutoff)
 
 
 def unusual_response_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2026, 2, 22)
 ) -> DataFrame:
     """How far each reply from `cutoff` on departs from its endpoint's earlier ones, and in what."""
-    return training.fit_reply_norms(Lake(spark, data_dir).branch(), cutoff)
+    return jobs.REPLY_NORMS.fit(Lake(spark, data_dir).branch(), cutoff)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

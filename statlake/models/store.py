@@ -17,6 +17,9 @@ from statlake.operators.frames import local_frame, union_all
 from statlake.session import materialize
 from statlake.sources.lake import Lake
 
+# A model is an MLlib pipeline, or simply a table of what was learned.
+Model = PipelineModel | DataFrame
+
 EXAMPLES_PER_TASK = 250_000
 LEAST_CHANCE = 1e-6
 
@@ -66,14 +69,18 @@ def predicted_chance() -> Column:
     return F.greatest(F.least(chance, F.lit(1 - LEAST_CHANCE)), F.lit(LEAST_CHANCE))
 
 
-def save_model(lake: Lake, name: str, model: PipelineModel) -> None:
-    """Write a model to a new folder, and point the table `name` at it."""
-    path = f"{lake.root}/models/{name}/{uuid.uuid4().hex}"
-    model.save(path)
+def save_model(lake: Lake, name: str, model: Model) -> Model:
+    """Keep a model in the table `<name>_model`, which for a pipeline points at its folder."""
     with lake.commit() as change:
-        change.replace(name, local_frame(lake.spark, [(path,)], "path string"))
+        if isinstance(model, DataFrame):
+            return change.replace(f"{name}_model", model)
+        path = f"{lake.root}/models/{name}/{uuid.uuid4().hex}"
+        model.save(path)
+        change.replace(f"{name}_model", local_frame(lake.spark, [(path,)], "pipeline string"))
+    return model
 
 
-def load_model(lake: Lake, name: str) -> PipelineModel:
+def load_model(lake: Lake, name: str) -> Model:
     """The model that was last saved as `name`."""
-    return PipelineModel.load(lake.read(name).first().path)
+    saved = lake.read(f"{name}_model")
+    return PipelineModel.load(saved.first().pipeline) if "pipeline" in saved.columns else saved

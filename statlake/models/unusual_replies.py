@@ -20,8 +20,6 @@ from statlake.operators.frames import with_computed
 from statlake.operators.joins import join_summary
 from statlake.sources import replies
 
-MODEL = "reply_norms"
-
 # A trait is unusual if fewer than this share of replies have it, and a value if it lies this many
 # standard deviations from the mean, on a logarithmic scale.
 RARE_SHARE = 0.02

@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, reduce
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statlake.catalog import MASTER_TABLES, Endpoint, League, read_endpoints, read_leagues
+from statlake.defaults import BATCH_BYTES
 from statlake.functions.constants import look_up
 from statlake.functions.names import quoted
 from statlake.operators.evolution import union_widening
@@ -158,14 +159,14 @@ class Lake:
             rows = greatest_per_key(rows, table.keys, [VERSION])
         return rows.where(~F.col(REMOVED)).select(*columns)
 
-    def read_stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    def read_stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A declared plain table as a stream of the files that arrive in its folder."""
         path = self._plain_path(name)
         if self._files.file_size(path) is not None:
             # A file source takes a folder or a pattern, but not the name of a single file.
             path = f"{self._current.plain_root}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(schemas.ddl(name))
-        return reader.options(**(options or {})).parquet(path)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     @contextmanager
     def commit(self) -> Iterator[Change]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statlake.defaults import BATCH_BYTES
 from statlake.operators.frames import local_frame
 from statlake.sources import schemas
 from statlake.sources.files import Files
@@ -34,11 +35,11 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_files(
-    spark: SparkSession, folder: str, options: dict[str, str] | None = None
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The same columns as `read_landing_files`, as the files arrive."""
     reader = spark.readStream.schema(_SCHEMA).options(
-        recursiveFileLookup=True, **_READ_OPTIONS, **(options or {})
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, **_READ_OPTIONS
     )
     return reader.json(folder).selectExpr("*", _SOURCE_FILE)
 

@@ -1,8 +1,11 @@
-"""Events in the workers' log files. Lines that don't follow the formats exactly are ignored."""
+"""The workers' log files, and the events in those lines that follow the formats exactly."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.operators.ordering import number_rows
+from statlake.sources.schemas import conform
+
 RUNNER_LOG = "runner.log"
 WORKER_LOG = "worker.log"
 SUCCESS = "completed successfully."
@@ -19,6 +22,24 @@ _OUTCOME = rf"{_WORKER_PREFIX}Job #(-?\d+) \((.+?)\) (.*)\z"
 _JOB_ID = rf"{_WORKER_PREFIX}(?:Claimed job|Job) #(-?\d+)"
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `<folder>/<worker>/<name>.log` as the rows of worker_logs.
+
+    A large file is read in blocks by several tasks. Its lines are put back in order by their
+    block's offset and their place in it.
+    """
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.log").text(folder)
+    placed = lines.selectExpr(
+        "url_decode(split_part(_metadata.file_path, '/', -2)) AS worker_ip",
+        "_metadata.file_name AS log_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS log_line",
+    )
+    numbered = number_rows(placed, ["worker_ip", "log_name"], ["block", "place"], "line_no")
+    return conform(numbered, "worker_logs")
+
+
 def _group(pattern: str, index: int) -> Column:
     return F.regexp_extract("log_line", pattern, index)
 

@@ -7,7 +7,7 @@ import pytest
 
 from statlake import cli
 from statlake.sources.landing import write_landing_files
-from tests.tables import LEAGUES, body, endpoint, response
+from tests.tables import LEAGUES, bag, body, endpoint, response
 
 
 @pytest.fixture
@@ -129,3 +129,22 @@ def test_jobs_commit_on_a_lake_that_has_no_stored_tables_yet(run, make_lake, com
     lake = make_lake(leagues=LEAGUES, endpoints=catalog, api_responses=[call])
     run(lake, *command.split())
     assert lake.version == 1
+
+
+def test_log_files_are_numbered_across_the_blocks_they_are_read_in(run, make_lake, spark, tmp_path):
+    # Made-up log lines.
+    files = {"w1": [f"line {n}" * (n % 3) for n in range(1, 600)], "w2": ["only"]}
+    for worker, lines in files.items():
+        (tmp_path / "logs" / worker).mkdir(parents=True)
+        (tmp_path / "logs" / worker / "runner.log").write_text("\n".join(lines))
+    lake = make_lake()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        run(lake, "import-logs", str(tmp_path / "logs"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert bag(lake.read("worker_logs")) == bag(
+        (worker, "runner.log", number, line)
+        for worker, lines in files.items()
+        for number, line in enumerate(lines, start=1)
+    )

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from statlake import Lake
-from statlake.models import failure_risk, queries, ratings, store, training
+from statlake.models import jobs, queries, ratings
 from tests.oracle import run_duckdb
 from tests.tables import START, bag, body, response, write_tables
 
@@ -63,10 +63,9 @@ def test_risks_ignore_scored_outcomes_and_a_saved_model_repeats_them(
             for row in awkward["api_responses"][::-1]
         ]
     )
-    assert bag(training.fit_failure_risk(lake, cutoff).select("response_id", "risk")) == risks
-    saved = store.load_model(Lake(spark, lake.root), failure_risk.MODEL)
-    rescored = failure_risk.score(saved, failure_risk.first_tries(lake.read("api_responses")))
-    assert not risks - bag(rescored.select("response_id", "risk"))
+    assert bag(jobs.FAILURE_RISK.fit(lake, cutoff).select("response_id", "risk")) == risks
+    rescored = jobs.FAILURE_RISK.apply_saved(Lake(spark, lake.root), cutoff)
+    assert bag(rescored.select("response_id", "risk")) == risks
     assert all(0 <= risk <= 1 for _, risk in risks)
 
 
@@ -100,8 +99,8 @@ def test_models_predict_even_without_history(spark, make_lake):
         job_queue=[dict(id=1, endpoint_name="New", status="pending", created_at=START)],
         api_responses=[{**response(1, "New", {}, None, worker_ip=None), "params": None}],
     )
-    assert 0 < training.fit_job_duration(lake, START).first().predicted_hours < math.inf
-    assert training.fit_failure_risk(lake, START).first().risk == 0.5
+    assert 0 < jobs.JOB_DURATION.fit(lake, START).first().predicted_hours < math.inf
+    assert jobs.FAILURE_RISK.fit(lake, START).first().risk == 0.5
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason(make_lake):
@@ -119,9 +118,10 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(make_lake):
     }
     new = [response(n, "Box", {}, text) for n, text in enumerate([*planted.values(), reply(18)])]
     lake = make_lake(api_responses=[*history, *new, *new, response(50, "Unseen", {}, reply(1))])
-    scored = sorted(training.fit_reply_norms(lake, START).collect())
+    scored = sorted(jobs.REPLY_NORMS.fit(lake, START).collect())
     assert [row.is_unusual for row in scored] == [True] * len(planted) + [False, False]
     assert [row.reason for row in scored[: len(planted)]] == list(planted)
+    assert sorted(jobs.REPLY_NORMS.apply_saved(lake, START).collect()) == scored
 
 
 def slow_ratings(master_games):
