@@ -10,13 +10,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from statlake.functions.names import NULLABLE_ENDING
 from statlake.functions.seasons import TWO_YEAR, format_season, rollover_month
-from statlake.operators.frames import collect_bounded
-
-MAX_CATALOG_ROWS = 5_000
 
 # The master table that lists each kind of id.
 MASTER_TABLES = {
@@ -130,21 +127,6 @@ PROFILES: dict[str, Callable[[Endpoint], bool]] = {
 }
 
 
-def read_leagues(leagues: DataFrame) -> tuple[League, ...]:
-    """The rows of the `leagues` table, by name."""
-    rows = collect_bounded(leagues, MAX_CATALOG_ROWS, "leagues")
-    return tuple(
-        League(row.league_name, row.league_id, row.season_format, row.start_year)
-        for row in sorted(rows, key=lambda row: row.league_name)
-    )
-
-
-def read_endpoints(endpoints: DataFrame) -> tuple[Endpoint, ...]:
-    """The rows of the `endpoints` table, in catalog order."""
-    entries = map(Endpoint.from_row, collect_bounded(endpoints, MAX_CATALOG_ROWS, "endpoints"))
-    return tuple(sorted(entries, key=lambda endpoint: (endpoint.position, endpoint.name)))
-
-
 def names(entries: Iterable[Endpoint | League]) -> list[str]:
     """The names of leagues or endpoints."""
     return [entry.name for entry in entries]

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from statlake import defaults
@@ -23,7 +24,17 @@ from statlake.catalog import (
 )
 from statlake.fleet import queue
 from statlake.functions.seasons import parse_season
-from statlake.ingest import adoption, collection, evolving, inventory, layouts, planned, stacked
+from statlake.ingest import (
+    adoption,
+    collection,
+    dashboards,
+    evolving,
+    inventory,
+    layouts,
+    planned,
+    stacked,
+    totals,
+)
 from statlake.masters import backfill, directory, refresh, routing
 from statlake.masters.listings import MASTERS
 from statlake.models.jobs import MODEL_JOBS
@@ -98,8 +109,12 @@ def _seasons(lake: Lake, args: Namespace, ahead: int = 0) -> range:
     return range(first, (args.until_season or newest + ahead) + 1)
 
 
-def _known_endpoint(lake: Lake, args: Namespace) -> Endpoint:
-    return find_endpoints(lake.endpoints, [args.endpoint])[0]
+def _known_endpoint(lake: Lake, args: Namespace, *keys: str) -> Endpoint:
+    """The endpoint that a command names, which must be one that is called by `keys`."""
+    (endpoint,) = find_endpoints(lake.endpoints, [args.endpoint])
+    if not set(keys).issubset(endpoint.keys):
+        raise SystemExit(f"statlake: {endpoint.name} is not called by {' and '.join(keys)}")
+    return endpoint
 
 
 @_command(
@@ -136,7 +151,10 @@ def _validate(lake: Lake, _args: Namespace) -> None:
 )
 def _sql(lake: Lake, args: Namespace) -> DataFrame:
     """Run a SQL statement with bound parameters."""
-    return run_sql(lake, args.statement, dict(args.parameters))
+    try:
+        return run_sql(lake, args.statement, dict(args.parameters))
+    except AnalysisException as error:
+        raise SystemExit(f"statlake: {error.getMessage()}") from error
 
 
 @_command(
@@ -180,23 +198,24 @@ def _collect_planned(lake: Lake, args: Namespace) -> DataFrame:
 @_command("collect-games", _ENDPOINT, *_SEASONS)
 def _collect_games(lake: Lake, args: Namespace) -> DataFrame:
     """Append the games that a per-game endpoint lacks to game_stats."""
-    return stacked.collect_games(lake, _known_endpoint(lake, args).name, _seasons(lake, args))
+    endpoint = _known_endpoint(lake, args, "game_id")
+    return stacked.collect_games(lake, endpoint.name, _seasons(lake, args))
 
 
 @_command("collect-dashboards", _ENDPOINT)
 def _collect_dashboards(lake: Lake, args: Namespace) -> DataFrame:
     """Append the player-seasons that a dashboard lacks to keyed_stats, and log the failures."""
-    outcomes = stacked.collect_dashboards(lake, _known_endpoint(lake, args).name, args.as_of)
-    return stacked.run_totals(outcomes)
+    endpoint = _known_endpoint(lake, args, "player_id", "season")
+    return dashboards.run_totals(dashboards.collect_dashboards(lake, endpoint.name, args.as_of))
 
 
 @_command("refresh-totals", _ENDPOINT)
 def _refresh_totals(lake: Lake, args: Namespace) -> DataFrame:
     """Load a player-season endpoint by its policy; a replacing one renews the current season."""
-    endpoint = _known_endpoint(lake, args)
+    endpoint = _known_endpoint(lake, args, "player_id", "season")
     in_progress = {league.name: league.season_year(args.as_of.date()) for league in lake.leagues}
     replaced = in_progress if endpoint.policy == "replacing" else {}
-    return stacked.refresh_cumulative(lake, endpoint.name, replaced)
+    return totals.refresh_cumulative(lake, endpoint.name, replaced)
 
 
 @_command("load-by-name", _ENDPOINT)
@@ -208,7 +227,7 @@ def _load_by_name(lake: Lake, args: Namespace) -> DataFrame:
 @_command("load-all-leagues", _ENDPOINT)
 def _load_all_leagues(lake: Lake, args: Namespace) -> None:
     """Append a per-game endpoint's replies of all leagues to one table, whatever their layout."""
-    evolving.append_replies(lake, _known_endpoint(lake, args).name, lake.responses())
+    evolving.append_replies(lake, _known_endpoint(lake, args, "game_id").name, lake.responses())
 
 
 @_command("inspect-landing", _option("folder", help="folder of JSON lines"))
@@ -217,6 +236,12 @@ def _inspect_landing(lake: Lake, args: Namespace) -> DataFrame:
     return inventory.inspect_landing(lake, args.folder)
 
 
+@_command("import-landing", _option("folder", help="folder of JSON lines"))
+def _import_landing(lake: Lake, args: Namespace) -> None:
+    """Append the responses in a landing folder that api_responses doesn't have yet."""
+    inventory.import_landing(lake, args.folder)
+
+
 @_command("infer-schemas")
 def _infer_schemas(lake: Lake, _args: Namespace) -> DataFrame:
     """Infer and save the column types of all endpoint tables."""

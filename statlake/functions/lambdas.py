@@ -1,0 +1,11 @@
+"""Help with the higher-order functions that work on a reply's nested lists."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once. Spark would redo it in every inner lambda."""
+    return F.transform(F.array(value), use)[0]

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statlake.functions.constants import look_up
+from statlake.functions.lambdas import let
 
 NULLABLE_ENDING = "_nullable"
 COLLECTION_TIME = "data_collected_date"
@@ -86,13 +87,18 @@ def number_clashes(names: Column) -> Column:
     """Give each name that is already taken the first free ending `_1`, `_2`... Nulls stay."""
 
     def take(given: Column, name: Column) -> Column:
-        numbered = F.transform(given, lambda _, index: F.concat_ws("_", name, index + 1))
-        first_free = F.get(F.array_except(numbered, given), 0)
+        candidates = F.transform(given, lambda _, index: F.concat_ws("_", name, index + 1))
+        first_free = F.get(F.array_except(candidates, given), 0)
         return F.array_append(
             given, F.when(F.array_contains(given, name), first_free).otherwise(name)
         )
 
-    return F.aggregate(names, F.array().cast("array<string>"), take)
+    def numbered(listed: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(listed)) < F.size(listed)
+        in_turn = F.aggregate(listed, F.array().cast("array<string>"), take)
+        return F.when(has_repeats, in_turn).otherwise(listed)
+
+    return let(names, numbered)
 
 
 def canonical_names(headers: Column) -> Column:

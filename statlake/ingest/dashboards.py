@@ -1,0 +1,122 @@
+"""Collecting player dashboards, whose replies may be about another player or season than asked."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statlake.calls import failures
+from statlake.functions.cells import convert
+from statlake.functions.constants import look_up
+from statlake.functions.lambdas import let
+from statlake.functions.measures import rounded_percent
+from statlake.functions.names import endpoint_prefix, plain_names, plain_text
+from statlake.functions.times import moment
+from statlake.ingest.stacked import TABLE_FOLDERS, keyed_responses, stacked_rows
+from statlake.operators import gaps
+from statlake.operators.gaps import PLAYER_SEASON
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import materialize, run_concurrently
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.sources.replies import RESPONSE_ORDER
+
+log = logging.getLogger(__name__)
+
+# What the failure log says for each failed outcome of a dashboard; an error keeps its own message.
+FAILURE_MESSAGES = {
+    "invalid": "Invalid player id: not a positive number",
+    "empty": "The reply had no rows",
+    "rejected": "Every dataset was about another player or season",
+}
+
+
+def _is_about_request(dataset: Column) -> Column:
+    """Whether all of a dataset's player and season cells, if it has any, are the request's."""
+
+    def agrees(names: Column, key: str, data_type: str) -> Column:
+        position = F.array_position(names, plain_text(key)).cast("int")
+        return (position == 0) | F.forall(
+            dataset["rows"],
+            lambda row: convert(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
+        )
+
+    return let(
+        plain_names(dataset["headers"]),
+        lambda names: agrees(names, "player_id", "bigint") & agrees(names, "season", "string"),
+    )
+
+
+def _dashboard_items(lake: Lake, endpoint: str) -> DataFrame:
+    """Each listed player-season without data: its outcome, and its reply's valid `datasets`."""
+    listed = gaps.distinct_keys(lake.read("master_players"), "player_id", "season")
+    wanted = gaps.missing_requests(
+        listed, lake.read("keyed_stats"), [endpoint], "player_id", "season", any_dataset=True
+    )
+    calls = keyed_responses(lake, endpoint, ["player_id", "season"], "error_message")
+    latest = greatest_per_key(calls.drop("endpoint_name"), PLAYER_SEASON, RESPONSE_ORDER)
+    valid = F.transform(
+        "datasets",
+        lambda dataset: F.when((F.size(dataset["rows"]) > 0) & _is_about_request(dataset), dataset),
+    )
+    outcome = f"""CASE WHEN player_id <= 0 THEN 'invalid'
+                       WHEN response_id IS NULL THEN 'not_fetched'
+                       WHEN error_message IS NOT NULL THEN 'error'
+                       WHEN NOT {replies.HAS_DATA} THEN 'empty'
+                       WHEN size(array_compact(valid)) = 0 THEN 'rejected'
+                       ELSE 'stored' END"""
+    return (
+        replies.with_datasets(wanted.join(latest, PLAYER_SEASON, "left"))
+        .withColumn("valid", valid)
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("datasets", F.expr("if(outcome = 'stored', valid, array())"))
+        .drop("body", "valid")
+    )
+
+
+def collect_dashboards(lake: Lake, endpoint: str, as_of: datetime) -> DataFrame:
+    """Store the latest reply for each listed player-season that has none; return the outcomes.
+
+    Datasets about another player or season are left out. Items that yield nothing enter the
+    failure log, in the same commit as the stored rows.
+    """
+    items = materialize(_dashboard_items(lake, endpoint))
+    datasets = replies.filled_datasets(items.withColumn("collected_at", F.col("fetched_at")))
+    rows = stacked_rows(datasets, "keyed_stats", "collected_at")
+    message = F.coalesce(look_up(F.col("outcome"), FAILURE_MESSAGES), "error_message")
+    failed = items.where("outcome NOT IN ('stored', 'not_fetched')").select(
+        endpoint_prefix().alias("endpoint_prefix"),
+        F.lit(failures.PLAYER_SEASONS).alias("id_column"),
+        failures.player_season_text(F.col("player_id"), F.col("season")).alias("id_value"),
+        message.alias("error_message"),
+        F.coalesce("fetched_at", moment(as_of)).alias("failed_at"),
+    )
+    with lake.commit() as change:
+        run_concurrently(
+            lake.spark,
+            [
+                lambda: change.append("keyed_stats", rows, partition_by=TABLE_FOLDERS),
+                lambda: failures.record_failures(lake, change, failed),
+                lambda: log.info("%s: %s", endpoint, run_totals(items).first().asDict()),
+            ],
+        )
+    return items.withColumn("datasets", F.array_compact("datasets")).selectExpr(
+        *PLAYER_SEASON,
+        "outcome",
+        "bigint(size(datasets)) AS datasets_stored",
+        f"{replies.DATA_ROWS} AS rows_stored",
+    )
+
+
+def run_totals(outcomes: DataFrame) -> DataFrame:
+    """How many items were processed, failed or not fetched, and the success rate of those tried."""
+    totals = outcomes.selectExpr(
+        "count_if(outcome = 'stored') AS processed",
+        "count_if(outcome NOT IN ('stored', 'not_fetched')) AS failed",
+        "count_if(outcome = 'not_fetched') AS not_fetched",
+    )
+    rate = rounded_percent(F.col("processed"), F.expr("processed + failed"))
+    return totals.withColumn("success_rate", F.coalesce(rate, F.lit(0.0)))

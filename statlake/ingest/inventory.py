@@ -1,4 +1,4 @@
-"""Taking stock of a landing folder before anything in it is loaded."""
+"""Taking stock of a landing folder, and taking its responses into the lake."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from statlake.functions.names import dataset_suffix
 from statlake.ingest.loader import quarantine_unreadable
+from statlake.operators.merge import new_rows
 from statlake.session import run_concurrently
 from statlake.sources import replies
 from statlake.sources.lake import Lake
 from statlake.sources.landing import broken, intact, read_landing_files
+from statlake.sources.schemas import conform
 
 INVENTORY = "landed_datasets"
 BROKEN_LINES = "quarantined_lines"
@@ -60,3 +62,12 @@ def inspect_landing(lake: Lake, folder: str) -> DataFrame:
             ],
         )
     return inventory
+
+
+def import_landing(lake: Lake, folder: str) -> DataFrame:
+    """Append a folder's new responses to api_responses, where all other jobs find them."""
+    landed = conform(intact(read_landing_files(lake.spark, folder)), "api_responses")
+    key = ["response_id"]
+    new = new_rows(lake.read("api_responses"), landed.dropDuplicates(key), key)
+    with lake.commit() as change:
+        return change.append("api_responses", new)

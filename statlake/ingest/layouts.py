@@ -96,7 +96,7 @@ def _with_column_names(layouts: DataFrame) -> DataFrame:
 
 
 def infer_schemas(responses: DataFrame) -> DataFrame:
-    """The type of every column of every endpoint table, judged by all of its landed cells."""
+    """The type of every column of every endpoint table, inferred from all of its landed cells."""
     distinct = responses.where("body IS NOT NULL").dropDuplicates(["response_id"])
     cell = F.get("cells", "at")
     column_type = F.coalesce(cells.type_for_kinds(F.bit_or(cells.cell_kind(cell))), F.lit("string"))

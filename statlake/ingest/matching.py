@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statlake.catalog import Endpoint
 from statlake.functions.constants import literal, look_up, text_array
+from statlake.functions.lambdas import let
 from statlake.operators.frames import with_computed
 from statlake.sources import replies
 
@@ -62,8 +63,7 @@ def _by_content(dataset: Column) -> Column:
         found = F.filter(hints, lambda hint: F.exists(hint["texts"], lambda t: text.contains(t)))
         return found["name"]
 
-    # Passing the joined cells in a list of one has them computed once, and not for every hint.
-    return F.flatten(F.transform(F.array(splits), hinted))
+    return let(splits, hinted)
 
 
 def _offers(endpoint: Endpoint) -> Column:

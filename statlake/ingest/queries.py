@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from statlake import defaults
 from statlake.catalog import describe
 from statlake.functions.times import moment
-from statlake.ingest import collection, evolving, layouts, matching, planned, request_keys, stacked
+from statlake.ingest import (
+    collection,
+    dashboards,
+    evolving,
+    layouts,
+    matching,
+    planned,
+    request_keys,
+    stacked,
+    totals,
+)
 from statlake.operators.gaps import GAME, PLAYER_SEASON, PRIMARY_DATASET
 from statlake.sources.lake import Lake
 
@@ -78,7 +88,7 @@ def collect_player_dashboards(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """Load a dashboard for each listed player-season that lacks one, and report every outcome."""
-    return stacked.collect_dashboards(Lake(spark, data_dir).branch(), endpoint, as_of)
+    return dashboards.collect_dashboards(Lake(spark, data_dir).branch(), endpoint, as_of)
 
 
 def apply_refresh_policy(
@@ -89,7 +99,7 @@ def apply_refresh_policy(
     current_season: int = defaults.CURRENT_SEASON,
 ) -> DataFrame:
     """A table of running totals after replacing the current season and filling in the others."""
-    table = stacked.refresh_cumulative(Lake(spark, data_dir).branch(), endpoint, current_season)
+    table = totals.refresh_cumulative(Lake(spark, data_dir).branch(), endpoint, current_season)
     return table.select(
         *PLAYER_SEASON,
         "group_value",
@@ -157,5 +167,5 @@ def load_named_dashboards(
 
 
 def endpoint_reply_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each endpoint's datasets look like, to judge a new endpoint before it is collected."""
+    """What each endpoint's datasets look like, to assess a new endpoint before collecting it."""
     return layouts.reply_profile(Lake(spark, data_dir).responses())

@@ -1,56 +1,30 @@
-"""Collecting one endpoint into the stacked tables that planning and the reports read.
+"""Collecting endpoints into the stacked tables that planning and the reports read.
 
 In game_stats and keyed_stats, the rows of one league, endpoint and dataset make up one endpoint
-table. These jobs find what such a table lacks, take it from the landed replies and append it.
+table. A job finds what such a table lacks, takes it from the landed replies and appends it.
 What is missing is always derived from what is stored, so a stopped job is simply run again.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlake.calls import failures
 from statlake.functions.cells import convert
-from statlake.functions.constants import look_up
-from statlake.functions.measures import rounded_percent
-from statlake.functions.names import (
-    compact_names,
-    dataset_suffix,
-    endpoint_prefix,
-    plain_names,
-    plain_text,
-)
-from statlake.functions.seasons import start_year
-from statlake.functions.times import moment
+from statlake.functions.names import compact_names, dataset_suffix
 from statlake.operators import gaps
-from statlake.operators.frames import union_all
-from statlake.operators.gaps import GAME, PLAYER_SEASON
-from statlake.operators.joins import join_skewed
-from statlake.operators.merge import new_rows
-from statlake.operators.ordering import greatest_per_key, least_per_key
+from statlake.operators.gaps import GAME
+from statlake.operators.ordering import least_per_key
 from statlake.plans.backlog import missing_games
 from statlake.plans.stored_summary import extend_summary
-from statlake.session import materialize, run_concurrently
 from statlake.sources import replies, schemas
 from statlake.sources.lake import Lake
 from statlake.sources.replies import RESPONSE_ORDER, Field
 
-log = logging.getLogger(__name__)
-
 TABLE_FOLDERS = ["endpoint_name", "dataset"]
 
-# What the failure log says for each failed outcome of a dashboard; an error keeps its own message.
-FAILURE_MESSAGES = {
-    "invalid": "Invalid player id: not a positive number",
-    "empty": "The reply had no rows",
-    "rejected": "Every dataset was about another player or season",
-}
-
 
 def stacked_rows(datasets: DataFrame, table: str, *kept: str) -> DataFrame:
     """The rows of datasets in the declared columns of game_stats or keyed_stats.
@@ -73,7 +47,7 @@ def typed_parameter(key: str) -> Column:
     return convert(replies.parameter(key), types[key])
 
 
-def _requests(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> DataFrame:
+def keyed_responses(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> DataFrame:
     """An endpoint's responses that name all of `keys` among their parameters."""
     calls = replies.with_parameters(replies.of_endpoints(lake.read("api_responses"), [endpoint]))
     values = [typed_parameter(key).alias(key) for key in keys]
@@ -84,7 +58,7 @@ def _requests(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> Dat
 def collect_games(lake: Lake, endpoint: str, years: range) -> DataFrame:
     """Append the earliest good reply for each game of `years` that is missing; return the rows."""
     missing = missing_games(lake.read("master_games"), lake.read("game_stats"), [endpoint], years)
-    answered = replies.with_datasets(_requests(lake, endpoint, ["game_id"]))
+    answered = replies.with_datasets(keyed_responses(lake, endpoint, ["game_id"]))
     first = least_per_key(answered.where(replies.FIRST_HAS_ROWS).drop("body"), GAME, RESPONSE_ORDER)
     datasets = replies.filled_datasets(first.join(missing, GAME, "left_semi"))
     with lake.commit() as change:
@@ -92,126 +66,3 @@ def collect_games(lake: Lake, endpoint: str, years: range) -> DataFrame:
         appended = change.append("game_stats", rows, partition_by=TABLE_FOLDERS)
         extend_summary(lake, change, appended)
     return appended
-
-
-def _is_about_request(dataset: Column) -> Column:
-    """Whether all of a dataset's player and season cells, if it has any, are the request's."""
-
-    def agrees(names: Column, key: str, data_type: str) -> Column:
-        position = F.array_position(names, plain_text(key)).cast("int")
-        return (position == 0) | F.forall(
-            dataset["rows"],
-            lambda row: convert(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
-        )
-
-    # Passing the names in a list of one has them computed once, and not for every row.
-    return F.forall(
-        F.array(plain_names(dataset["headers"])),
-        lambda names: agrees(names, "player_id", "bigint") & agrees(names, "season", "string"),
-    )
-
-
-def _dashboard_items(lake: Lake, endpoint: str) -> DataFrame:
-    """Each listed player-season without data: its outcome, and its reply's valid `datasets`."""
-    listed = gaps.distinct_keys(lake.read("master_players"), "player_id", "season")
-    wanted = gaps.missing_requests(
-        listed, lake.read("keyed_stats"), [endpoint], "player_id", "season", any_dataset=True
-    )
-    calls = _requests(lake, endpoint, ["player_id", "season"], "error_message")
-    latest = greatest_per_key(calls.drop("endpoint_name"), PLAYER_SEASON, RESPONSE_ORDER)
-    valid = F.transform(
-        "datasets",
-        lambda dataset: F.when((F.size(dataset["rows"]) > 0) & _is_about_request(dataset), dataset),
-    )
-    outcome = f"""CASE WHEN player_id <= 0 THEN 'invalid'
-                       WHEN response_id IS NULL THEN 'not_fetched'
-                       WHEN error_message IS NOT NULL THEN 'error'
-                       WHEN NOT {replies.HAS_DATA} THEN 'empty'
-                       WHEN size(array_compact(valid)) = 0 THEN 'rejected'
-                       ELSE 'stored' END"""
-    return (
-        replies.with_datasets(wanted.join(latest, PLAYER_SEASON, "left"))
-        .withColumn("valid", valid)
-        .withColumn("outcome", F.expr(outcome))
-        .withColumn("datasets", F.expr("if(outcome = 'stored', valid, array())"))
-        .drop("body", "valid")
-    )
-
-
-def collect_dashboards(lake: Lake, endpoint: str, as_of: datetime) -> DataFrame:
-    """Store the latest reply for each listed player-season that has none; return the outcomes.
-
-    Datasets about another player or season are left out. Items that yield nothing enter the
-    failure log, in the same commit as the stored rows.
-    """
-    items = materialize(_dashboard_items(lake, endpoint))
-    datasets = replies.filled_datasets(items.withColumn("collected_at", F.col("fetched_at")))
-    rows = stacked_rows(datasets, "keyed_stats", "collected_at")
-    message = F.coalesce(look_up(F.col("outcome"), FAILURE_MESSAGES), "error_message")
-    failed = items.where("outcome NOT IN ('stored', 'not_fetched')").select(
-        endpoint_prefix().alias("endpoint_prefix"),
-        F.lit(failures.PLAYER_SEASONS).alias("id_column"),
-        failures.player_season_text(F.col("player_id"), F.col("season")).alias("id_value"),
-        message.alias("error_message"),
-        F.coalesce("fetched_at", moment(as_of)).alias("failed_at"),
-    )
-    with lake.commit() as change:
-        run_concurrently(
-            lake.spark,
-            [
-                lambda: change.append("keyed_stats", rows, partition_by=TABLE_FOLDERS),
-                lambda: failures.record_failures(lake, change, failed),
-                lambda: log.info("%s: %s", endpoint, run_totals(items).first().asDict()),
-            ],
-        )
-    return items.withColumn("datasets", F.array_compact("datasets")).selectExpr(
-        *PLAYER_SEASON,
-        "outcome",
-        "bigint(size(datasets)) AS datasets_stored",
-        f"{replies.DATA_ROWS} AS rows_stored",
-    )
-
-
-def run_totals(outcomes: DataFrame) -> DataFrame:
-    """How many items were processed, failed or not fetched, and the success rate of those tried."""
-    totals = outcomes.selectExpr(
-        "count_if(outcome = 'stored') AS processed",
-        "count_if(outcome NOT IN ('stored', 'not_fetched')) AS failed",
-        "count_if(outcome = 'not_fetched') AS not_fetched",
-    )
-    rate = rounded_percent(F.col("processed"), F.expr("processed + failed"))
-    return totals.withColumn("success_rate", F.coalesce(rate, F.lit(0.0)))
-
-
-def refresh_cumulative(
-    lake: Lake, endpoint: str, current_season: int | Mapping[str, int]
-) -> DataFrame:
-    """Load a player-season endpoint whose figures are running totals; return its primary dataset.
-
-    `current_season` is a start year, for all leagues or by league. Its totals still move, so the
-    latest reply replaces a key's stored rows. Other seasons are final, and only fill keys that have
-    no rows. The rest of keyed_stats is not rewritten.
-    """
-    stored = gaps.endpoint_rows(lake.read("keyed_stats", undeclared_columns=True), [endpoint])
-    parsed = replies.with_datasets(_requests(lake, endpoint, ["player_id", "season"]))
-    answered = replies.only_first(parsed.where(replies.FIRST_HAS_ROWS)).drop("body")
-    latest = materialize(greatest_per_key(answered, PLAYER_SEASON, RESPONSE_ORDER))
-
-    by_league = isinstance(current_season, Mapping)
-    year = look_up(F.col("league_name"), current_season, "int") if by_league else current_season
-    is_current = F.coalesce(start_year(F.col("season")) == year, F.lit(False))
-    replacing = latest.where(is_current)
-    incoming = replacing.unionByName(new_rows(stored, latest.where(~is_current), PLAYER_SEASON))
-    added = stacked_rows(replies.each_dataset(incoming), "keyed_stats")
-    this_table = {"endpoint_name": endpoint, "dataset": gaps.PRIMARY_DATASET}
-    outdated = replacing.select("endpoint_name", *PLAYER_SEASON).withColumn(
-        "dataset", F.lit(gaps.PRIMARY_DATASET)
-    )
-
-    def renew(rows: DataFrame) -> DataFrame:
-        kept = join_skewed(rows, outdated, outdated.columns, "left_anti")
-        return union_all([kept.select(*rows.columns), added])
-
-    with lake.commit() as change:
-        change.rewrite("keyed_stats", [this_table], renew)
-    return gaps.endpoint_rows(lake.read("keyed_stats"), [endpoint])

@@ -1,0 +1,55 @@
+"""Loading running totals, which go stale while their season is still being played."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statlake.functions.constants import look_up
+from statlake.functions.seasons import start_year
+from statlake.ingest.stacked import keyed_responses, stacked_rows
+from statlake.operators import gaps
+from statlake.operators.frames import union_all
+from statlake.operators.gaps import PLAYER_SEASON
+from statlake.operators.joins import join_skewed
+from statlake.operators.merge import new_rows
+from statlake.operators.ordering import greatest_per_key
+from statlake.session import materialize
+from statlake.sources import replies
+from statlake.sources.lake import Lake
+from statlake.sources.replies import RESPONSE_ORDER
+
+
+def refresh_cumulative(
+    lake: Lake, endpoint: str, current_season: int | Mapping[str, int]
+) -> DataFrame:
+    """Load a player-season endpoint whose figures are running totals; return its primary dataset.
+
+    `current_season` is a start year, for all leagues or by league. Its totals still move, so the
+    latest reply replaces a key's stored rows. Other seasons are final, and only fill keys that have
+    no rows. The rest of keyed_stats is not rewritten.
+    """
+    stored = gaps.endpoint_rows(lake.read("keyed_stats"), [endpoint])
+    parsed = replies.with_datasets(keyed_responses(lake, endpoint, ["player_id", "season"]))
+    answered = replies.only_first(parsed.where(replies.FIRST_HAS_ROWS)).drop("body")
+    latest = materialize(greatest_per_key(answered, PLAYER_SEASON, RESPONSE_ORDER))
+
+    by_league = isinstance(current_season, Mapping)
+    year = look_up(F.col("league_name"), current_season, "int") if by_league else current_season
+    is_current = F.coalesce(start_year(F.col("season")) == year, F.lit(False))
+    replacing = latest.where(is_current)
+    incoming = replacing.unionByName(new_rows(stored, latest.where(~is_current), PLAYER_SEASON))
+    added = stacked_rows(replies.each_dataset(incoming), "keyed_stats")
+    this_table = {"endpoint_name": endpoint, "dataset": gaps.PRIMARY_DATASET}
+    table_keys = [F.lit(value).alias(name) for name, value in this_table.items()]
+    outdated = replacing.select(*table_keys, *PLAYER_SEASON)
+
+    def renew(rows: DataFrame) -> DataFrame:
+        kept = join_skewed(rows, outdated, outdated.columns, "left_anti")
+        return union_all([kept.select(*rows.columns), added])
+
+    with lake.commit() as change:
+        change.rewrite("keyed_stats", [this_table], renew)
+    return gaps.endpoint_rows(lake.read("keyed_stats"), [endpoint])

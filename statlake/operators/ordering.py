@@ -99,18 +99,13 @@ def number_rows(
     )
 
 
-def collapse_runs(
+def _runs_within_slices(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """One row per longest run of consecutive rows that share the non-null column `value`.
-
-    `sliced` has a SLICE column that never decreases along `order`. The result has the group's
-    columns, `value`, `run_no` from 1, `length`, the `first` and `last` row's `order` columns as
-    structs, the `previous` run's value, and `is_last`.
-    """
+    """The pieces into which slice borders cut the runs, numbered from 0 in each slice."""
     in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
     changed = F.col(value) != F.col("_before")
-    pieces = (
+    return (
         sliced.withColumn("_before", F.lag(value).over(in_slice))
         .withColumn("_piece", F.count_if(changed).over(in_slice))
         .groupBy(*group, SLICE, "_piece", value)
@@ -122,9 +117,12 @@ def collapse_runs(
         )
     )
 
+
+def _carried_into_slices(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Per slice: the run that it starts in, the value before it if that differs, and all runs."""
     whole_group = Window.partitionBy(*group)
     across_slices = whole_group.orderBy(SLICE)
-    carried = (
+    return (
         pieces.groupBy(*group, SLICE)
         .agg(
             F.min_by(value, "_piece").alias("_head"),
@@ -141,8 +139,20 @@ def collapse_runs(
             F.sum("_opened").over(whole_group).alias("_runs"),
         )
     )
+
+
+def collapse_runs(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """One row per longest run of consecutive rows that share the non-null column `value`.
+
+    `sliced` has a SLICE column that never decreases along `order`. The result has the group's
+    columns, `value`, `run_no` from 1, `length`, the `first` and `last` row's `order` columns as
+    structs, the `previous` run's value, and `is_last`.
+    """
+    pieces = materialize(_runs_within_slices(sliced, group, order, value))
     return (
-        pieces.join(carried, [*group, SLICE])
+        pieces.join(_carried_into_slices(pieces, group, value), [*group, SLICE])
         .withColumn("run_no", F.expr("_first_run + _piece"))
         .groupBy(*group, "run_no", value)
         .agg(

@@ -115,6 +115,11 @@ def write_worker_lists(lake: Lake, endpoints: Sequence[Endpoint], workers: int)
         )
 
 
+def _mean_reply_seconds(responses: DataFrame) -> DataFrame:
+    calls = responses.select("response_id", "endpoint_name", "elapsed_ms").distinct()
+    return calls.groupBy("endpoint_name").agg(F.expr("avg(elapsed_ms) / 1000 AS reply_seconds"))
+
+
 def shard_workload(
     master_games: DataFrame,
     game_stats: DataFrame,
@@ -140,13 +145,7 @@ def shard_workload(
         .groupBy("endpoint_name", "start_year")
         .agg(F.sum("universe").alias("games"), F.sum("missing").alias("missing_games"))
     )
-    latency = (
-        of_endpoints(responses, names(endpoints))
-        .select("response_id", "endpoint_name", "elapsed_ms")
-        .distinct()
-        .groupBy("endpoint_name")
-        .agg(F.expr("avg(elapsed_ms) / 1000 AS reply_seconds"))
-    )
+    latency = _mean_reply_seconds(of_endpoints(responses, names(endpoints)))
     call_seconds = defaults.PAUSE_SECONDS + F.expr("coalesce(reply_seconds, 0)")
     hours = F.col("missing_games") * call_seconds / 3600
     return (

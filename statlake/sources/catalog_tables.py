@@ -1,0 +1,23 @@
+"""Reading the catalog's two tables, after checking that they are as small as configuration is."""
+
+from pyspark.sql import DataFrame
+
+from statlake.catalog import Endpoint, League
+from statlake.operators.frames import collect_bounded
+
+MAX_CATALOG_ROWS = 5_000
+
+
+def read_leagues(leagues: DataFrame) -> tuple[League, ...]:
+    """The rows of the `leagues` table, by name."""
+    rows = collect_bounded(leagues, MAX_CATALOG_ROWS, "leagues")
+    return tuple(
+        League(row.league_name, row.league_id, row.season_format, row.start_year)
+        for row in sorted(rows, key=lambda row: row.league_name)
+    )
+
+
+def read_endpoints(endpoints: DataFrame) -> tuple[Endpoint, ...]:
+    """The rows of the `endpoints` table, in catalog order."""
+    entries = map(Endpoint.from_row, collect_bounded(endpoints, MAX_CATALOG_ROWS, "endpoints"))
+    return tuple(sorted(entries, key=lambda endpoint: (endpoint.position, endpoint.name)))

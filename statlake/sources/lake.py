@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statlake.catalog import MASTER_TABLES, Endpoint, League, read_endpoints, read_leagues
+from statlake.catalog import MASTER_TABLES, Endpoint, League
 from statlake.defaults import BATCH_BYTES
 from statlake.functions.constants import look_up
 from statlake.functions.names import quoted
@@ -29,6 +29,7 @@ from statlake.operators.frames import local_frame
 from statlake.operators.ordering import greatest_per_key
 from statlake.session import scratch_folder
 from statlake.sources import schemas
+from statlake.sources.catalog_tables import read_endpoints, read_leagues
 from statlake.sources.files import Files
 from statlake.sources.versions import Part, Slice, Table, Version
 

@@ -66,7 +66,7 @@ def _fold(lake: Lake, batch: DataFrame) -> None:
 
 
 def job_states(lake: Lake, as_of: datetime) -> DataFrame:
-    """Every claim's state. A dead worker logs nothing, so staleness is judged when reading."""
+    """Every claim's state. A dead worker logs nothing, so staleness is decided when reading."""
     overdue = (F.col("state") == "running") & (F.col("claimed_at") < moment(as_of - JOB_LIMIT))
     return lake.read(STATES).withColumn("state", F.when(overdue, "stale").otherwise(F.col("state")))
 

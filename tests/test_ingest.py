@@ -10,7 +10,17 @@ import pytest
 from statlake import Lake
 from statlake.catalog import describe, names
 from statlake.functions.names import RESERVED_WORDS
-from statlake.ingest import collection, evolving, inventory, layouts, loader, queries, stacked
+from statlake.ingest import (
+    collection,
+    dashboards,
+    evolving,
+    inventory,
+    layouts,
+    loader,
+    queries,
+    stacked,
+    totals,
+)
 from statlake.ingest.adoption import adopt_tables, rename_columns
 from statlake.ingest.collection import Selection
 from statlake.ingest.matching import CONTENT_HINTS, NAMES_BY_ROWS
@@ -245,12 +255,12 @@ def test_dashboards_store_valid_datasets_and_log_the_failures_once(make_lake):
             call(4, body()),
         ],
     )
-    outcomes = stacked.collect_dashboards(lake, "Career", START)
+    outcomes = dashboards.collect_dashboards(lake, "Career", START)
     expected = ["invalid", "stored", "rejected", "error", "empty", "not_fetched"]
     assert [row.outcome for row in sorted(outcomes.collect())] == expected
-    assert stacked.run_totals(outcomes).first() == (1, 4, 1, 20.0)
+    assert dashboards.run_totals(outcomes).first() == (1, 4, 1, 20.0)
 
-    stacked.collect_dashboards(lake, "Career", START)
+    dashboards.collect_dashboards(lake, "Career", START)
     stored = lake.read("keyed_stats").select(
         "dataset", "player_id", "season", "points", "collected_at"
     )
@@ -263,8 +273,8 @@ def test_refreshing_totals_twice_changes_nothing_and_spares_other_tables(spark,
     lake = Lake(spark, awkward_dir).branch()
     others = "endpoint_name != 'PlayerClutchDashboard' OR dataset != 'a'"
     before = lake.read("keyed_stats")
-    once = bag(stacked.refresh_cumulative(lake, "PlayerClutchDashboard", 2025))
-    assert bag(stacked.refresh_cumulative(lake, "PlayerClutchDashboard", {"Apex": 2025})) == once
+    once = bag(totals.refresh_cumulative(lake, "PlayerClutchDashboard", 2025))
+    assert bag(totals.refresh_cumulative(lake, "PlayerClutchDashboard", {"Apex": 2025})) == once
     after = lake.read("keyed_stats")
     assert bag(after.where(others).select(*before.columns)) == bag(before.where(others))
     assert bag(after.where(f"NOT ({others})")) == once
@@ -280,6 +290,15 @@ def test_landing_files_round_trip_exactly(spark, awkward_dir, tmp_path):
     assert landed.select("source_file").distinct().count() == 3
 
 
+def test_landed_responses_are_imported_once(lake, spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    landing.write_landing_files(lake.read("api_responses"), folder)
+    other = Lake.create(spark, str(tmp_path / "other"))
+    assert inventory.import_landing(other, folder).count() == len(RESPONSES)
+    assert inventory.import_landing(other, folder).count() == 0
+    assert bag(other.responses()) == bag(lake.responses().distinct())
+
+
 def test_inspection_quarantines_unreadable_replies_and_broken_lines(lake, tmp_path):
     folder = tmp_path / "landing"
     landing.write_landing_files(lake.read("api_responses"), str(folder))
