@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statlake.functions.measures import seconds_between
 from statlake.operators.frames import union_all
 from statlake.operators.ordering import SLICE, with_least_following
+from statlake.session import materialize
 from statlake.sources import logs
 
 LINES_PER_SLICE = 4096
@@ -52,7 +53,7 @@ def worker_progress(worker_logs: DataFrame) -> DataFrame:
 
 def endpoint_runs(worker_logs: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
     """One row per 'Starting' line. The worker's next line ends it if it names the same endpoint."""
-    events = logs.runner_events(worker_logs).distinct()
+    events = materialize(logs.runner_events(worker_logs).distinct())
     sliced = events.withColumn(SLICE, F.expr(f"line_no div {lines_per_slice:d}"))
     line = F.struct("line_no", "verb", "endpoint_name", "logged_at", "exit_code")
     ends_run = "next.verb != 'Starting' AND next.endpoint_name = endpoint_name"

@@ -1,0 +1,22 @@
+"""Sets of small numbers as lists of 64-bit words.
+
+Unlike `collect_set`, their aggregate has a fixed size. It therefore stays in generated code and
+doesn't fall back to sorting when a task sees many groups.
+"""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def collect_bits(number: Column, size: int) -> Column:
+    """Aggregate a group's numbers, all below `size`, into a set, without null or negative ones."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)
+    words = range(max(math.ceil(size / 64), 1))
+    return F.array(*(F.bit_or(F.when(F.shiftright(number, 6) == word, bit)) for word in words))
+
+
+def has_bit(bits: Column, number: Column) -> Column:
+    """Whether a set holds `number`. A null set is empty."""
+    return F.getbit(F.get(bits, F.shiftright(number, 6)), number % 64).eqNullSafe(1)

@@ -68,7 +68,7 @@ def collect_planned(lake: Lake, years: range) -> DataFrame:
     """
     endpoints = [entry for entry in lake.endpoints if entry.is_regular and _planned_keys(entry)]
     open_requests = missing_work(lake, endpoints, years)
-    plan = materialize(open_requests.select(*ENDPOINT_TABLE, F.struct(*_KEYS).alias("request")))
+    plan = open_requests.select(*ENDPOINT_TABLE, F.struct(*_KEYS).alias("request"))
     offered = _first_answers(lake.responses(), endpoints)
     answers = materialize(offered.join(plan, _REQUEST, "left_semi"))
     per_game = F.isnotnull("request.game_id")

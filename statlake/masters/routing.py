@@ -17,6 +17,7 @@ from statlake.functions.constants import look_up
 from statlake.masters import listings
 from statlake.masters.listings import MASTERS, Master
 from statlake.operators.frames import union_all
+from statlake.operators.gaps import listed_ids
 from statlake.session import materialize, run_concurrently
 from statlake.sources import replies
 from statlake.sources.lake import Lake
@@ -37,15 +38,12 @@ def _ids_found(rows: dict[Master, DataFrame], before: dict[str, DataFrame]) -> D
         routed.selectExpr(f"'{master.id_column}' AS master", *entity[1:], "fetched_at")
         for master, routed in rows.items()
     )
-    known = union_all(
-        table.selectExpr(f"'{key}' AS master", "league_name", f"string({key}) AS entity_id")
-        for key, table in before.items()
-    )
+    known = listed_ids(before).toDF(*entity)
     return (
         listed.where("entity_id IS NOT NULL")
         .groupBy(*entity)
         .agg(F.count("*").alias("listed_rows"), F.max("fetched_at").alias("last_fetched_at"))
-        .join(known.distinct().withColumn("is_new", F.lit(False)), entity, "left")
+        .join(known.withColumn("is_new", F.lit(False)), entity, "left")
         .fillna({"is_new": True})
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.models import store
+from statlake.operators.frames import not_null
 from statlake.operators.gaps import GAME
 from statlake.operators.joins import join_skewed
 from statlake.operators.ordering import greatest_per_key
@@ -25,7 +26,7 @@ _FEATURES = [f"lead_{days}" for days in HORIZONS]
 def finished_games(master_games: DataFrame) -> DataFrame:
     """One row per game with a date, teams and a score, and whether the home team won."""
     facts = ["game_date", "home_points", "away_points", "home_team_id", "away_team_id"]
-    games = greatest_per_key(master_games.select(*GAME, *facts).dropna(), GAME, facts)
+    games = greatest_per_key(not_null(master_games.select(*GAME, *facts)), GAME, facts)
     return games.withColumn("home_won", F.expr("home_points > away_points"))
 
 

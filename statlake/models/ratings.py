@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.functions.seasons import start_year
+from statlake.operators.frames import not_null
 from statlake.operators.joins import join_summary
 from statlake.session import materialize
 
@@ -35,8 +36,7 @@ def pairings(master_games: DataFrame) -> DataFrame:
     """Per season, team and opponent: their distinct games and the team's total margin."""
     sides = ["home_team_id", "away_team_id", "home_points", "away_points"]
     return (
-        master_games.select(*_SEASON, "game_id", *sides)
-        .dropna()
+        not_null(master_games.select(*_SEASON, "game_id", *sides))
         .where(start_year(F.col("season")).isNotNull())
         .where("home_team_id != away_team_id")
         .distinct()

@@ -36,6 +36,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in `columns`, or in any. Unlike `dropna`, this reaches the scan."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns or rows.columns))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

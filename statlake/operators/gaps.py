@@ -1,23 +1,31 @@
 """The difference between what should be collected and what is stored.
 
-Stored tables hold many rows per key, and one key may hold a large part of a table. Every operator
-here therefore reduces both sides to distinct keys, which combines on the map side, before it
-joins them.
+Stored tables hold many rows per key, and one key may hold a large part of a table. They are
+therefore reduced, starting on the map side, to one row per key with the set of endpoints or seasons
+that hold it. Only these rows are joined. The far larger grid of all requests is generated after
+the join, and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.catalog import League
-from statlake.functions.constants import look_up
+from statlake.functions.bitsets import collect_bits, has_bit
+from statlake.functions.constants import look_up, text_array
 from statlake.functions.names import endpoint_prefix
 from statlake.functions.seasons import start_year
-from statlake.operators.frames import for_each, local_frame, pin_partitions
+from statlake.operators.frames import (
+    local_frame,
+    not_null,
+    pin_partitions,
+    union_all,
+    with_computed,
+)
 
 # An endpoint's first dataset. A request counts as collected once this one holds its key.
 PRIMARY_DATASET = "a"
@@ -38,7 +46,15 @@ def endpoint_tables(
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Each league's distinct values of `keys`. Null keys never become work."""
-    return rows.select("league_name", *keys).dropna().distinct()
+    return not_null(rows.select("league_name", *keys)).distinct()
+
+
+def listed_ids(masters: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct (id_column, league_name, id_value) of the masters, with the ids as text."""
+    return union_all(
+        master.selectExpr(f"'{name}' AS id_column", "league_name", f"string({name}) AS id_value")
+        for name, master in masters.items()
+    ).distinct()
 
 
 def dated_games(master_games: DataFrame) -> DataFrame:
@@ -84,35 +100,52 @@ def stored_keys(
     return rows.select(*ENDPOINT_TABLE, *keys).distinct()
 
 
-def missing_requests(
+def _endpoint_no(endpoints: Sequence[str]) -> Column:
+    return look_up(F.col("endpoint_name"), {name: no for no, name in enumerate(endpoints)}, "int")
+
+
+def endpoint_sets(
+    rows: DataFrame, endpoints: Sequence[str], keys: Sequence[str], name: str
+) -> DataFrame:
+    """Per league and `keys`, the bit set `name` of those `endpoints` that have a row with them."""
+    holders = collect_bits(_endpoint_no(endpoints), len(endpoints))
+    return rows.groupBy("league_name", *keys).agg(holders.alias(name))
+
+
+def per_endpoint(rows: DataFrame, endpoints: Sequence[str], *sets: str) -> DataFrame:
+    """Repeat each row per `endpoint_name`, turning its `endpoint_sets` into true or false."""
+    repeated = rows.select("*", F.posexplode(text_array(endpoints)).alias("_at", "endpoint_name"))
+    flags = {name: has_bit(F.col(name), F.col("_at")) for name in sets}
+    return repeated.withColumns(flags).drop("_at")
+
+
+def with_stored(
     universe: DataFrame,
     stats: DataFrame,
     endpoints: Sequence[str],
     *keys: str,
     any_dataset: bool = False,
+    how: str = "left",
 ) -> DataFrame:
-    """One row per endpoint and row of `universe` whose `keys` that endpoint has not stored.
+    """Each of the distinct rows of `universe` per endpoint, and whether that has `stored` its keys.
 
-    A null key matches nothing, so it is reported unless the caller has dropped it.
+    A null key matches nothing. With `how` 'full', stored keys outside the universe come too.
     """
-    stored = stored_keys(stats, endpoints, *keys, any_dataset=any_dataset)
-    requests = for_each(universe, "endpoint_name", endpoints)
-    return requests.join(stored, [*ENDPOINT_TABLE, *keys], "left_anti")
+    rows = endpoint_rows(stats, endpoints, any_dataset=any_dataset)
+    held = endpoint_sets(rows, endpoints, keys, "stored")
+    return per_endpoint(universe.join(held, ["league_name", *keys], how), endpoints, "stored")
 
 
-def with_stored_flag(
-    rows: DataFrame,
+def missing_requests(
+    universe: DataFrame,
     stats: DataFrame,
-    endpoint: str,
-    keys: Sequence[str],
-    flag: str,
-    *,
+    endpoints: Sequence[str],
+    *keys: str,
     any_dataset: bool = False,
 ) -> DataFrame:
-    """Add the column `flag`: whether the endpoint has stored the row's `keys`."""
-    stored = endpoint_rows(stats, [endpoint], any_dataset=any_dataset).select(*keys).distinct()
-    flagged = rows.join(stored.withColumn(flag, F.lit(True)), list(keys), "left")
-    return flagged.fillna({flag: False})
+    """One row per endpoint and row of `universe` whose `keys` that endpoint has not stored."""
+    requests = with_stored(universe, stats, endpoints, *keys, any_dataset=any_dataset)
+    return requests.where("NOT stored").drop("stored")
 
 
 def failed_ids(failures: DataFrame, id_column: str) -> DataFrame:
@@ -135,43 +168,50 @@ def without_failed(requests: DataFrame, failures: DataFrame, id_column: str) ->
     return with_failed_flag(requests, failures, id_column).where("NOT failed").drop("failed")
 
 
-def season_set(leagues: Sequence[League], years: range) -> Column:
-    """Aggregate a group's `season` values into the set of those among the labels for `years`.
-
-    The set can be no larger than the calendar, however many rows the group has.
-    """
-    labels = {league.season_label(year) for league in leagues for year in years}
-    return F.collect_set(F.when(F.col("season").isin(sorted(labels)), F.col("season")))
+def _calendar(leagues: Sequence[League], years: range) -> Column:
+    """The labels for `years` in the row's league; null if the league isn't known."""
+    labels = {league.name: [league.season_label(year) for year in years] for league in leagues}
+    return look_up(F.col("league_name"), labels, "array<string>")
 
 
 def missing_seasons(
-    entities: DataFrame,
+    master: DataFrame,
     stats: DataFrame,
     endpoints: Sequence[str],
     id_column: str,
     leagues: Sequence[League],
     years: range,
 ) -> DataFrame:
-    """The holes in the grid of `entities` by `years`, per endpoint, with season and start_year.
+    """The holes in the grid of a master's ids by `years`, per endpoint.
 
-    The grid is some thirty times larger than the entities, so it is never shuffled: each entity
-    meets the set of its stored seasons, and the absent ones are generated after the join.
+    Each has its `season` and `start_year`, and is `listed` if the master has the id in that season.
     """
-    entity = [*ENDPOINT_TABLE, id_column]
+    entity = ["league_name", id_column]
+    season_no = F.array_position(_calendar(leagues, years), F.col("season")).cast("int") - 1
+    listed_no = season_no if "season" in master.columns else F.lit(-1)
+    entities = (
+        not_null(master, id_column)
+        .groupBy(*entity)
+        .agg(collect_bits(listed_no, len(years)).alias("listed"))
+    )
+    cell = F.expr(f"endpoint_no * {len(years)} + season_no")
     held = (
-        endpoint_rows(stats, endpoints)
+        with_computed(endpoint_rows(stats, endpoints), "season_no", season_no)
+        .where("season_no >= 0")
+        .withColumn("endpoint_no", _endpoint_no(endpoints))
         .groupBy(*entity)
-        .agg(season_set(leagues, years).alias("_held"))
+        .agg(collect_bits(cell, len(endpoints) * len(years)).alias("held"))
     )
-    calendars = {
-        league.name: [{"start_year": year, "season": league.season_label(year)} for year in years]
-        for league in leagues
-    }
-    calendar_type = "array<struct<start_year: int, season: string>>"
     return (
-        pin_partitions(for_each(entities, "endpoint_name", endpoints), *entity)
-        .join(held, entity, "left")
-        .select("*", F.inline(look_up(F.col("league_name"), calendars, calendar_type)))
-        .where("_held IS NULL OR NOT array_contains(_held, season)")
-        .drop("_held")
+        pin_partitions(entities.join(held, entity, "left"), id_column)
+        .select("*", F.posexplode(text_array(endpoints)).alias("endpoint_no", "endpoint_name"))
+        .select("*", F.posexplode(_calendar(leagues, years)).alias("season_no", "season"))
+        .where(~has_bit(F.col("held"), cell))
+        .select(
+            "endpoint_name",
+            *entity,
+            "season",
+            (F.col("season_no") + years.start).alias("start_year"),
+            has_bit(F.col("listed"), F.col("season_no")).alias("listed"),
+        )
     )

@@ -123,28 +123,6 @@ def rows_without_data(
     return absent.select("endpoint_name", "league_name", "id_value", "season")
 
 
-def player_season_holes(
-    master_players: DataFrame,
-    keyed_stats: DataFrame,
-    leagues: Sequence[League],
-    endpoints: Sequence[str],
-    years: range,
-) -> DataFrame:
-    """The unstored cells of the player-by-season grid; `listed` if the master has that season."""
-    players = (
-        master_players.where("player_id IS NOT NULL")
-        .groupBy("league_name", "player_id")
-        .agg(gaps.season_set(leagues, years).alias("listed_seasons"))
-    )
-    holes = gaps.missing_seasons(players, keyed_stats, endpoints, "player_id", leagues, years)
-    return holes.selectExpr(
-        "endpoint_name",
-        *gaps.PLAYER_SEASON,
-        "start_year",
-        "array_contains(listed_seasons, season) AS listed",
-    )
-
-
 def listed_player_season_holes(
     master_players: DataFrame, keyed_stats: DataFrame, failures: DataFrame, endpoints: Sequence[str]
 ) -> DataFrame:
@@ -177,8 +155,7 @@ def team_season_holes(
         .groupBy(*team_season)
         .agg(F.count_distinct("game_id").alias("listed_games"))
     )
-    teams = gaps.distinct_keys(master_teams, "team_id")
-    holes = gaps.missing_seasons(teams, keyed_stats, endpoints, "team_id", leagues, years)
+    holes = gaps.missing_seasons(master_teams, keyed_stats, endpoints, "team_id", leagues, years)
     return holes.join(played, team_season, "left").selectExpr(
         "endpoint_name", *team_season, "coalesce(listed_games, 0) AS listed_games"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators import gaps
+from statlake.operators.frames import not_null
 from statlake.operators.gaps import PLAYER_SEASON
 from statlake.operators.ordering import collapse_runs, greatest_per_key, with_slices
 
@@ -13,9 +14,10 @@ from statlake.operators.ordering import collapse_runs, greatest_per_key, with_sl
 def own_team_requests(logs: DataFrame, keyed_stats: DataFrame, endpoint: str) -> DataFrame:
     """Each player's teams per season, with their games and whether `endpoint` holds the triple."""
     triple = ["league_name", "player_id", "team_id", "season"]
-    played = logs.dropna(subset=triple).groupBy(*triple)
+    played = not_null(logs, *triple).groupBy(*triple)
     counted = played.agg(F.count_distinct("game_id").alias("games"))
-    return gaps.with_stored_flag(counted, keyed_stats, endpoint, triple, "collected")
+    flagged = gaps.with_stored(counted, keyed_stats, [endpoint], *triple[1:])
+    return flagged.selectExpr(*counted.columns, "stored AS collected")
 
 
 def regular_players(
@@ -29,7 +31,7 @@ def regular_players(
     game = [*PLAYER_SEASON, "game_id"]
     version = ["data_collected_date", "minutes_played"]
     totals = (
-        greatest_per_key(logs.dropna(subset=game).select(*game, *version), game, version)
+        greatest_per_key(not_null(logs, *game).select(*game, *version), game, version)
         .withColumn("minutes", F.expr("try_cast(minutes_played AS decimal(18, 1))"))
         .where("minutes > 0")
         .groupBy(*PLAYER_SEASON)
@@ -37,7 +39,7 @@ def regular_players(
     )
     games = F.col("games_played")
     regulars = totals.where((games >= min_games) & (F.col("minutes") >= games * min_minutes))
-    flagged = gaps.with_stored_flag(regulars, keyed_stats, endpoint, PLAYER_SEASON, "stored")
+    flagged = gaps.with_stored(regulars, keyed_stats, [endpoint], "player_id", "season")
     return flagged.selectExpr(
         *PLAYER_SEASON,
         "games_played",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statlake import defaults
 from statlake.catalog import core_game_endpoints, game_endpoints, names
 from statlake.operators.frames import union_all
+from statlake.operators.gaps import missing_seasons
 from statlake.plans import backlog, dependencies, players, requests, stored_summary, work
 from statlake.plans.catalog_audit import audit_catalog
 from statlake.sources.lake import Lake
@@ -96,9 +97,13 @@ def missing_player_seasons(
 ) -> DataFrame:
     """The holes in the full player-by-season grid of each prioritised player-season endpoint."""
     lake = Lake(spark, data_dir)
-    endpoints = _player_season_endpoints(lake)
-    return backlog.player_season_holes(
-        lake.read("master_players"), lake.read("keyed_stats"), lake.leagues, endpoints, seasons
+    return missing_seasons(
+        lake.read("master_players"),
+        lake.read("keyed_stats"),
+        _player_season_endpoints(lake),
+        "player_id",
+        lake.leagues,
+        seasons,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statlake.catalog import Endpoint, League, names
 from statlake.functions.seasons import season_label
 from statlake.operators import gaps
-from statlake.operators.frames import local_frame, union_all
+from statlake.operators.frames import local_frame, not_null, union_all
 from statlake.operators.joins import join_summary
 from statlake.operators.ordering import top_per_group
 
@@ -125,8 +125,7 @@ def listing_grid(master_games: DataFrame, leagues: Sequence[League], years: rang
 def career_seasons(master_players: DataFrame, leagues: Sequence[League], since: int) -> DataFrame:
     """One row per player and season of their career, from the start year `since` on."""
     spans = (
-        gaps.in_leagues(master_players, leagues)
-        .dropna(subset=["player_id", "from_year", "to_year"])
+        not_null(gaps.in_leagues(master_players, leagues), "player_id", "from_year", "to_year")
         .withColumn("from_year", F.greatest("from_year", F.lit(since)))
         .where("from_year <= to_year")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators import gaps, membership
-from statlake.operators.frames import for_each
+from statlake.operators.frames import for_each, not_null
 from statlake.session import materialize
 from statlake.sources.lake import Change, Lake
 
@@ -28,7 +28,7 @@ _KEY = [*gaps.ENDPOINT_TABLE, "game_id"]
 
 def _stored_games(game_stats: DataFrame) -> DataFrame:
     primary = game_stats.where(F.col("dataset") == gaps.PRIMARY_DATASET)
-    return primary.select(*_KEY).dropna().distinct()
+    return not_null(primary.select(*_KEY)).distinct()
 
 
 def _sized_summary(games: DataFrame) -> DataFrame:

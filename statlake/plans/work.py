@@ -71,8 +71,7 @@ def _open_requests(
     listing = lake.read("player_game_logs" if keys == _OWN_TEAM else MASTER_TABLES[keys[0]])
     listing = gaps.in_leagues(listing, lake.leagues)
     if keys[1:] == ("season",):
-        entities = gaps.distinct_keys(listing, keys[0])
-        return gaps.missing_seasons(entities, stats, names(endpoints), keys[0], lake.leagues, years)
+        return gaps.missing_seasons(listing, stats, names(endpoints), keys[0], lake.leagues, years)
     return gaps.missing_requests(gaps.distinct_keys(listing, *keys), stats, names(endpoints), *keys)
 
 

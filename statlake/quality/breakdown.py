@@ -15,7 +15,7 @@ from statlake.functions.constants import look_up
 from statlake.functions.measures import rounded_percent
 from statlake.functions.names import endpoint_prefix
 from statlake.operators import gaps
-from statlake.operators.frames import add_up, for_each
+from statlake.operators.frames import add_up, not_null
 from statlake.operators.gaps import ENDPOINT_TABLE, GAME
 from statlake.operators.joins import join_summary
 from statlake.operators.ordering import top_per_group
@@ -37,27 +37,27 @@ def category_counts(
     hold ids that the master doesn't.
     """
     tables = gaps.endpoint_tables(master_games.sparkSession, leagues, endpoints)
-    stored = gaps.stored_keys(game_stats, endpoints, "game_id", any_dataset=True).dropna()
     prefixes = tables.withColumn("endpoint_prefix", endpoint_prefix())
-    failed = join_summary(
-        gaps.failed_ids(failures, "game_id"), prefixes, ["endpoint_prefix"], "inner"
-    ).selectExpr(*ENDPOINT_TABLE, "id_value AS game_id", "1 AS failed_ids")
-    games = gaps.distinct_keys(master_games, "game_id")
-    attempted = (
-        add_up([stored.withColumn("stored_ids", F.lit(1)), failed], [*ENDPOINT_TABLE, "game_id"])
-        .join(games.withColumn("listed", F.lit(1)), GAME, "left")
-        .selectExpr(
-            *ENDPOINT_TABLE,
-            "stored_ids",
-            "failed_ids",
-            "listed * stored_ids AS collected",
-            "listed * (1 - stored_ids) AS failed",
-        )
+    failed_games = gaps.failed_ids(failures, "game_id")
+    logged = join_summary(failed_games, prefixes, ["endpoint_prefix"], "inner")
+    sources = {
+        "is_stored": gaps.endpoint_rows(game_stats, endpoints, any_dataset=True),
+        "is_failed": logged.withColumnRenamed("id_value", "game_id"),
+    }
+    games = gaps.distinct_keys(master_games, "game_id").withColumn("universe", F.lit(1))
+    for name, rows in sources.items():
+        games = games.join(gaps.endpoint_sets(rows, endpoints, ["game_id"], name), GAME, "full")
+    counts = gaps.per_endpoint(not_null(games, "game_id"), endpoints, *sources).selectExpr(
+        *ENDPOINT_TABLE,
+        "universe",
+        "int(is_stored) AS stored_ids",
+        "int(is_failed) AS failed_ids",
+        "if(is_stored, universe, 0) AS collected",
+        "if(is_failed AND NOT is_stored, universe, 0) AS failed",
     )
-    universe = games.groupBy("league_name").agg(F.count("*").alias("universe"))
     shares = {"collected_pct": "collected", "failed_pct": "failed", "never_pct": "never_attempted"}
     return (
-        add_up([tables, for_each(universe, "endpoint_name", endpoints), attempted], ENDPOINT_TABLE)
+        add_up([tables, counts], ENDPOINT_TABLE)
         .where(F.col("league_name").isin(list(leagues)))
         .selectExpr(
             "*",
@@ -79,8 +79,8 @@ def category_samples(
 ) -> DataFrame:
     """The lowest game ids of each league and category, with the size of the whole category."""
     group = ["league_name", "category"]
-    requests = for_each(gaps.distinct_keys(master_games, "game_id"), "endpoint_name", [endpoint])
-    stored = gaps.with_stored_flag(requests, game_stats, endpoint, GAME, "stored", any_dataset=True)
+    listed = gaps.distinct_keys(master_games, "game_id")
+    stored = gaps.with_stored(listed, game_stats, [endpoint], "game_id", any_dataset=True)
     games = materialize(
         gaps.with_failed_flag(stored, failures, "game_id").selectExpr(
             "league_name",

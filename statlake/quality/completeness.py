@@ -32,14 +32,14 @@ def _game_counts(
     master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str]
 ) -> DataFrame:
     """Null counts as one id on both sides but matches nothing, so it always shows as missing."""
-    games = master_games.select(*gaps.GAME).distinct()
-    universe = games.groupBy("league_name").agg(F.count("*").alias("universe"))
-    present = (
-        gaps.stored_keys(game_stats, endpoints, "game_id")
-        .join(games.withColumn("matched", F.lit(1)), gaps.GAME, "left")
-        .selectExpr("league_name", "endpoint_name AS name", "1 AS present", "matched")
+    games = master_games.select(*gaps.GAME).distinct().withColumn("universe", F.lit(1))
+    return gaps.with_stored(games, game_stats, endpoints, "game_id", how="full").selectExpr(
+        "league_name",
+        "endpoint_name AS name",
+        "universe",
+        "int(stored) AS present",
+        "if(stored, 0, universe) AS missing",
     )
-    return union_all([for_each(universe, "name", endpoints), present])
 
 
 def _key_counts(keyed_stats: DataFrame, keyed_tables: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -100,12 +100,11 @@ def completeness(lake: Lake, keyed_tables: Mapping[str, Sequence[str]] = KEYED_T
     counts = [rows.withColumn("section", F.lit(name)) for name, (_, rows) in sections.items()]
     totals = gaps.in_leagues(add_up([lines, *counts], _LINE), lake.leagues)
 
-    missing = F.expr("universe - matched")
-    coverage = coverage_verdict(F.col("universe"), F.col("present"), missing)
+    coverage = coverage_verdict(F.col("universe"), F.col("present"), F.col("missing"))
     gate = F.expr("if(row_count > 0, 'READY', 'BLOCKED')")
     section = F.col("section")
     verdict = F.when(section == "per_game", coverage).when(section == "gated", gate)
-    return totals.withColumns({"missing": missing, "verdict": verdict}).selectExpr(
+    return totals.withColumn("verdict", verdict).selectExpr(
         *_LINE,
         "if(section IN ('master', 'keyed'), row_count, NULL) AS row_count",
         "if(section = 'keyed', distinct_keys, NULL) AS distinct_keys",

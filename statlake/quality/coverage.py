@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from statlake.functions.measures import coverage_verdict
 from statlake.operators import gaps
-from statlake.operators.frames import add_up, for_each
 from statlake.operators.gaps import ENDPOINT_TABLE, GAME
 from statlake.operators.joins import join_summary
 from statlake.operators.ordering import collapse_runs, with_slices
@@ -18,24 +17,14 @@ from statlake.operators.ordering import collapse_runs, with_slices
 def season_coverage(
     master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str]
 ) -> DataFrame:
-    """Per endpoint, league and start year: the games, those covered and missing, and a verdict.
-
-    Missing games are counted by subtraction, so games are never paired with all endpoints.
-    """
-    season = ["endpoint_name", "league_name", "start_year"]
-    games = gaps.dated_games(master_games).drop("game_date")
-    universe = games.groupBy("league_name", "start_year").agg(F.count("*").alias("universe"))
-    covered = (
-        gaps.stored_keys(game_stats, endpoints, "game_id")
-        .join(games, GAME)
-        .selectExpr(*season, "1L AS covered")
-    )
+    """Per endpoint, league and start year: the games, those covered and missing, and a verdict."""
+    verdict = coverage_verdict(F.col("universe"), F.col("covered"), F.col("missing"))
     return (
-        add_up([for_each(universe, "endpoint_name", endpoints), covered], season)
+        gaps.with_stored(gaps.dated_games(master_games), game_stats, endpoints, "game_id")
+        .groupBy("endpoint_name", "league_name", "start_year")
+        .agg(F.count("*").alias("universe"), F.count_if("stored").alias("covered"))
         .withColumn("missing", F.expr("universe - covered"))
-        .withColumn(
-            "verdict", coverage_verdict(F.col("universe"), F.col("covered"), F.col("missing"))
-        )
+        .withColumn("verdict", verdict)
     )
 
 
@@ -78,12 +67,8 @@ def gap_ranges(
     """
     order = ["game_date", "game_id"]
     games = gaps.dated_games(master_games).select("league_name", *order).dropna()
-    stored = gaps.stored_keys(game_stats, endpoints, "game_id").withColumn("stored", F.lit(True))
-    marked = (
-        for_each(with_slices(games, ["league_name", *order]), "endpoint_name", endpoints)
-        .join(stored, [*ENDPOINT_TABLE, "game_id"], "left")
-        .fillna({"stored": False})
-    )
+    sliced = with_slices(games, ["league_name", *order])
+    marked = gaps.with_stored(sliced, game_stats, endpoints, "game_id")
     return (
         collapse_runs(marked, ENDPOINT_TABLE, order, "stored")
         .where("NOT stored")

@@ -22,30 +22,29 @@ ID_COLUMNS = {
 }
 
 
-def _id_values(table: DataFrame, columns: Sequence[str], name_column: str) -> DataFrame:
-    as_text = table.selectExpr("league_name", *(f"string({name}) AS {name}" for name in columns))
-    return as_text.unpivot("league_name", list(columns), name_column, "id_value").dropna()
+def _id_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows per league, id column and id, from one scan that keeps the ids in their own type."""
+    league = F.col("league_name")
+    ids = [F.col(name) for name in columns]
+    counted = table.groupingSets([[league, column] for column in ids], league, *ids).count()
+    return counted.select(
+        F.coalesce(*(F.when(F.isnotnull(name), name) for name in columns)).alias("column_name"),
+        "league_name",
+        F.coalesce(*(column.cast("string") for column in ids)).alias("id_value"),
+        F.col("count").alias("row_count"),
+    ).where("id_value IS NOT NULL")
 
 
 def orphan_ids(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids used in `tables` that their league's master lacks, and the rows that hold each.
-
-    Each table is read once for all its id columns, and counted before it meets the masters.
-    """
-    used = (
-        union_all(
-            _id_values(table, ID_COLUMNS[name], "column_name").withColumn("table_name", F.lit(name))
-            for name, table in tables.items()
-        )
-        .groupBy("table_name", "column_name", "league_name", "id_value")
-        .agg(F.count("*").alias("row_count"))
-    )
-    listed = union_all(
-        _id_values(master, [id_column], "id_column") for id_column, master in masters.items()
+    """The ids used in `tables` that their league's master lacks, and the rows that hold each."""
+    used = union_all(
+        _id_counts(table, ID_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )
+    listed = gaps.listed_ids(masters)
     return (
         used.withColumn("id_column", F.substring_index("column_name", "_", -2))
-        .join(listed.distinct(), ["league_name", "id_column", "id_value"], "left_anti")
+        .join(listed, listed.columns, "left_anti")
         .select(*used.columns)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators import gaps
+from statlake.operators.frames import not_null
 from statlake.operators.gaps import GAME, PLAYER_SEASON
 from statlake.operators.ordering import greatest_per_key
 from statlake.quality.compaction import collection_summary, latest_collections
@@ -49,7 +50,7 @@ def reconcile_season_totals(logs: DataFrame, keyed_stats: DataFrame, endpoint: s
     version = ["data_collected_date", "points", "minutes_played", "rebounds", "assists"]
     sums = ["minutes_played", "points", "rebounds", "assists"]
     totals = (
-        greatest_per_key(logs.dropna(subset=game).select(*game, *version), game, version)
+        greatest_per_key(not_null(logs, *game).select(*game, *version), game, version)
         .groupBy(*PLAYER_SEASON)
         .agg(
             F.expr("count_if(minutes_played > 0) AS games_played"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statlake import defaults
 from statlake.operators import gaps
-from statlake.operators.frames import union_all
+from statlake.operators.frames import not_null, union_all
 from statlake.operators.gaps import GAME
 from statlake.operators.ordering import greatest_per_key
 from statlake.session import materialize, run_concurrently
@@ -25,7 +25,7 @@ _VERSION = ["data_collected_date", "points", "team_id"]
 
 def _plays(game_stats: DataFrame) -> DataFrame:
     plays = gaps.endpoint_rows(game_stats, [defaults.PLAY_BY_PLAY])
-    return conform(plays.dropna(subset=_PLAY), PLAYS)
+    return conform(not_null(plays, *_PLAY), PLAYS)
 
 
 def total_changes(before: DataFrame, current: DataFrame) -> DataFrame:

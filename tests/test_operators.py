@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statlake.operators import joins, membership, merge, ordering
 from statlake.operators.evolution import widest_type
 from statlake.operators.frames import collect_bounded, local_frame
+from statlake.operators.gaps import missing_requests
 from tests.tables import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -99,6 +100,18 @@ def test_copies_of_a_hot_key_stay_spread(spark):
     assert len(tasks) == 6
 
 
+def test_gaps_are_found_for_more_endpoints_than_fit_one_word(spark):
+    endpoints = [f"E{number}" for number in range(130)]
+    held = {("E0", "1"), ("E63", "1"), ("E64", "2"), ("E129", "2")}
+    schema = "league_name string, dataset string, endpoint_name string, game_id string"
+    stats = local_frame(spark, [("Apex", "a", *entry) for entry in held] * 2, schema)
+    games = stats.select("league_name", "game_id").distinct()
+    missing = missing_requests(
+        games, stats, endpoints, "game_id"
+    ).select("endpoint_name", "game_id")
+    assert bag(missing) == bag(set(product(endpoints, "12")) - held)
+
+
 def test_upsert(spark):
     stored = local_frame(
         spark,

@@ -31,12 +31,15 @@ def test_the_gap_search_reads_only_keys_of_the_wanted_tables(plan_of):
     (scan,) = [step for step in steps(plan, "Scan parquet") if "game_stats" in step]
     assert "In(endpoint_name" in scan and "EqualTo(dataset,a)" in scan
     assert "struct<game_id:string,league_name:string,endpoint_name:string,dataset:string>" in scan
-    assert all("game_id" in step.split("Arguments")[1] for step in steps(plan, "Exchange"))
+    shuffles = steps(plan, "Exchange")
+    assert len(shuffles) == 2
+    assert all("game_id" in step.split("Arguments")[1] for step in shuffles)
+    assert not any("endpoint_name" in step for step in shuffles)
 
 
 def test_the_season_grid_is_never_shuffled(plan_of):
     shuffles = steps(plan_of(missing_player_seasons), "Exchange")
-    assert shuffles and not any("start_year" in step for step in shuffles)
+    assert shuffles and not any("season" in step for step in shuffles)
 
 
 def test_bodies_are_parsed_once_and_not_shuffled(plan_of):
