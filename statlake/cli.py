@@ -316,8 +316,8 @@ def _compact_games(lake: Lake, _args: Namespace) -> DataFrame:
     _option("cluster_by", nargs="*", metavar="COLUMN", help="columns to order it by"),
 )
 def _compact_table(lake: Lake, args: Namespace) -> None:
-    """Rewrite a table that many small loads have fragmented."""
-    lake.compact(args.table, args.cluster_by)
+    """Merge the folders that many small loads have added to a table."""
+    lake.compact({args.table: args.cluster_by})
 
 
 @_command(

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from statlake.models import store
 from statlake.sources import replies
 
-_FEATURES = ["endpoint_name", "league_endpoint", "endpoint_season", "shape", "worker_ip", "hour"]
+# An endpoint's data begins or ends with some season, so neighbouring seasons fail alike.
+_ERAS = {"endpoint_season": 1, "endpoint_five_years": 5, "endpoint_decade": 10}
+_FEATURES = ["endpoint_name", "league_endpoint", *_ERAS, "shape", "worker_ip", "hour"]
 
 
 def first_tries(responses: DataFrame) -> DataFrame:
@@ -39,11 +41,15 @@ def _with_features(calls: DataFrame) -> DataFrame:
     """A game id has its season's last two digits after the league code and a type digit."""
     year = F.coalesce(
         replies.parameter("season").substr(3, 2), replies.parameter("game_id").substr(4, 2)
-    )
+    ).try_cast("int")
+    eras = {
+        name: F.concat_ws(" ", "endpoint_name", F.floor(year / length))
+        for name, length in _ERAS.items()
+    }
     return replies.with_parameters(calls).withColumns(
         {
             "league_endpoint": F.concat_ws(" ", "league_name", "endpoint_name"),
-            "endpoint_season": F.concat_ws(" ", "endpoint_name", year),
+            **eras,
             "shape": F.expr("coalesce(translate(params, '0123456789 ', '9999999999'), '')"),
             "hour": F.expr("string(hour(fetched_at))"),
         }
@@ -54,7 +60,7 @@ def train(calls: DataFrame) -> PipelineModel:
     """Learn from calls as given by `first_tries`. Hashing keeps the model's size fixed."""
     examples = _with_features(calls).selectExpr(*_FEATURES, "double(failed) AS label")
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1 << 15)
-    return store.fit_classifier(examples, hasher, penalty=1e-4)
+    return store.fit_classifier(examples, hasher, penalty=3e-4)
 
 
 def score(model: PipelineModel, calls: DataFrame) -> DataFrame:

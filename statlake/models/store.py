@@ -48,7 +48,7 @@ def _fit(
 
 def fit_classifier(examples: DataFrame, features: Transformer, penalty: float) -> PipelineModel:
     """A ridge-penalised logistic regression of the 0 or 1 in `label`."""
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=15, tol=1e-4)
     return _fit(examples, features, learner, (0.0, 1.0))
 
 

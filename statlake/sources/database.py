@@ -106,7 +106,8 @@ class Database:
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Load tables under staging names, then switch them all in with one transaction.
 
-        Nothing is dropped. Returns the names under which the replaced tables were kept.
+        Nothing is dropped: the replaced tables are kept, with their indexes and grants, and their
+        new names are returned. The published tables start without either.
         """
         token = uuid.uuid4().hex[:8]
         staged = {table: f"{table}_new_{token}" for table in tables}

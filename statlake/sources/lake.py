@@ -11,10 +11,10 @@ from __future__ import annotations
 import operator
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from statlake.functions.names import quoted
 from statlake.operators.evolution import union_widening
 from statlake.operators.frames import local_frame
 from statlake.operators.ordering import greatest_per_key
-from statlake.session import scratch_folder
+from statlake.session import run_concurrently, scratch_folder
 from statlake.sources import schemas
 from statlake.sources.catalog_tables import read_endpoints, read_leagues
 from statlake.sources.files import Files
@@ -181,30 +181,19 @@ class Lake:
             if clashes := [name for name in change.tables if now.get(name) != before.get(name)]:
                 raise ConcurrentChangeError(f"Another job changed {', '.join(clashes)}")
 
-    def folder_count(self, name: str) -> int:
-        """Over how many folders a table's loads are spread."""
-        return self._table(name).folder_count
+    def loose_folders(self) -> dict[str, int]:
+        """For each table that the last commit changed, its folders since it was last compacted."""
+        return {
+            name: sum(len(part.folders) for part in self._table(name).parts if not part.compacted)
+            for name in self._current.changed
+        }
 
-    def compact(self, name: str, cluster_by: Sequence[str] = ()) -> None:
-        """Rewrite a table that many small loads have fragmented. Its rows stay the same.
-
-        Ordering it by the columns `cluster_by` lets filters on them skip most of its files.
-        """
-        rows = self.read(name, undeclared_columns=True)
-        table = self._table(name)
-        partition_by = table.parts[0].partition_by if table.parts else []
-        if cluster_by:
-            # The hash of the row lets a range end in the middle of a hot key.
-            order = [*partition_by, *cluster_by, F.xxhash64(*map(quoted, rows.columns))]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", *partition_by)
+    def compact(self, tables: Mapping[str, Sequence[str]]) -> None:
+        """Compact tables in one commit, each ordered by the columns given for it, if any."""
         with self.commit() as change:
-            change.tables[name] = Table()
-            if table.keys:
-                change.upsert(name, rows, table.keys)
-            else:
-                change.append(name, rows, partition_by=partition_by)
+            run_concurrently(
+                self.spark, [partial(change.compact, *item) for item in tables.items()]
+            )
 
     def _plain_path(self, name: str) -> str:
         return f"{self._current.plain_root}/{name}.parquet"
@@ -279,7 +268,7 @@ class Change:
 
     def replace_where(self, name: str, slices: list[Slice], rows: DataFrame) -> DataFrame:
         """Put `rows` in the place of some slices of a table, without rewriting the rest."""
-        return self._write(name, self._table(name).without(slices), rows, ())
+        return self._write(name, self._table(name).without(slices), rows)
 
     def rewrite(
         self,
@@ -309,9 +298,27 @@ class Change:
         table = replace(self._table(name), keys=list(keys))
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        logged = self._write(name, table, rows.withColumn(VERSION, F.lit(table.folder_count)), ())
+        logged = self._write(name, table, rows.withColumn(VERSION, F.lit(table.folder_count)))
         return logged.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
+    def compact(self, name: str, cluster_by: Sequence[str] = ()) -> None:
+        """Merge the folders that small loads have added to a table. Its rows stay the same.
+
+        Appended rows are rewritten only once in their life. A log of upserts is rewritten whole,
+        without its outdated entries.
+        """
+        table = self._lake._table(name)
+        if not table.parts:
+            raise FileNotFoundError(f"No table {name} in {self._lake.root}")
+        self.tables[name] = Table([part for part in table.parts if part.compacted])
+        if table.keys:
+            self.upsert(name, _clustered(self._lake.read(name), [], cluster_by), table.keys)
+            return
+        for part in table.parts:
+            if not part.compacted:
+                rows = _clustered(self._lake._scan(part), part.partition_by, cluster_by)
+                self._write(name, self.tables[name], rows, part.partition_by, compacted=True)
+
     def append_split(self, rows: DataFrame, name_column: str, names: Sequence[str]) -> None:
         """Append each row to the table that its `name_column` names, all in a single write."""
         labels = {name: f"{_folder_name(name)}-{index}" for index, name in enumerate(names)}
@@ -330,14 +337,32 @@ class Change:
         return f"{self._lake.root}/data/{_folder_name(name)}/load_token=x{uuid.uuid4().hex}"
 
     def _write(
-        self, name: str, kept: Table, rows: DataFrame, partition_by: Sequence[str]
+        self,
+        name: str,
+        kept: Table,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        compacted: bool = False,
     ) -> DataFrame:
-        part = Part(_schema_text(rows), [self._new_folder(name)], list(partition_by))
-        rows.write.partitionBy(*partition_by).parquet(part.folders[0])
+        folder = self._new_folder(name)
+        part = Part(_schema_text(rows), [folder], list(partition_by), compacted=compacted)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         self.tables[name] = kept.with_part(part)
         return self._lake._scan(part)
 
 
+def _clustered(
+    rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrame:
+    """Rows arranged for few, even files, whose statistics let filters on `cluster_by` skip most."""
+    if not cluster_by:
+        return rows.hint("rebalance", *partition_by)
+    # The hash of the row lets a range end in the middle of a hot key.
+    order = [*partition_by, *cluster_by, F.xxhash64(*map(quoted, rows.columns))]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _in_any(slices: Sequence[Slice]) -> Column:
     def in_slice(values: Slice) -> Column:
         return reduce(operator.and_, (F.col(name).eqNullSafe(values[name]) for name in values))

@@ -17,6 +17,7 @@ class Part:
     folders: list[str]
     partition_by: list[str] = field(default_factory=list)
     replaced_where: list[Slice] = field(default_factory=list)
+    compacted: bool = False
 
     @property
     def base_path(self) -> str | None:
@@ -65,10 +66,11 @@ class Version:
     number: int
     plain_root: str
     tables: dict[str, Table] = field(default_factory=dict)
+    changed: list[str] = field(default_factory=list)
 
     def followed_by(self, changed: dict[str, Table]) -> Version:
         """The next version, in which some tables are changed."""
-        return Version(self.number + 1, self.plain_root, {**self.tables, **changed})
+        return Version(self.number + 1, self.plain_root, {**self.tables, **changed}, [*changed])
 
     def to_json(self, root: str) -> str:
         """The text of the version file for the lake at `root`."""
@@ -90,4 +92,4 @@ class Version:
             name: Table([part(entry) for entry in table["parts"]], table["keys"])
             for name, table in saved["tables"].items()
         }
-        return cls(saved["number"], located(saved["plain_root"]), tables)
+        return cls(saved["number"], located(saved["plain_root"]), tables, saved["changed"])

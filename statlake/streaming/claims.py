@@ -76,5 +76,5 @@ JOB = StreamJob(
     source="worker_logs",
     prepare=logs.job_events,
     fold=_fold,
-    tables={EVENTS: ["job_id"], STATES: ["job_id"]},
+    looked_up_by={EVENTS: ["job_id"], STATES: ["job_id"]},
 )

@@ -45,5 +45,5 @@ JOB = StreamJob(
     source="api_responses",
     prepare=_listed_games,
     fold=_fold,
-    tables={TABLE: ["game_id"]},
+    looked_up_by={TABLE: ["game_id"]},
 )

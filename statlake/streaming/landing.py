@@ -46,5 +46,5 @@ JOB = StreamJob(
     source="api_responses",
     prepare=_with_bodies,
     fold=_land,
-    tables={loader.LEDGER: ["fetched_at"], loader.QUARANTINE: ["response_id"]},
+    looked_up_by={loader.LEDGER: ["fetched_at"], loader.QUARANTINE: ["response_id"]},
 )

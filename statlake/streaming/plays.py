@@ -64,5 +64,5 @@ JOB = StreamJob(
     source="game_stats",
     prepare=_plays,
     fold=_fold,
-    tables={PLAYS: ["game_id"], TOTALS: ["game_id"]},
+    looked_up_by={PLAYS: ["game_id"], TOTALS: ["game_id"]},
 )

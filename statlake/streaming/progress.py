@@ -71,6 +71,6 @@ JOB = StreamJob(
     source="api_responses",
     prepare=_attempts,
     fold=_fold,
-    tables={GAMES: ["game_id"]},
+    looked_up_by={GAMES: ["game_id"]},
     set_up=_note_missing_games,
 )

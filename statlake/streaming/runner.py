@@ -20,16 +20,17 @@ class StreamJob:
     """A job that follows the files of the table `source`.
 
     `prepare` filters and narrows the stream row by row, `fold` commits one prepared micro-batch to
-    the lake, and `set_up`, if any, runs before the stream starts. `tables` are those that every
-    batch adds a folder to, each with the columns it is looked up by. The job compacts them itself,
-    since it would clash with any other job that did.
+    the lake, and `set_up`, if any, runs before the stream starts.
+
+    Every batch adds folders to the job's tables. It compacts them itself beyond `max_folders`, as
+    it would clash with any other job that did, and orders those in `looked_up_by` by their columns.
     """
 
     name: str
     source: str
     prepare: Callable[[DataFrame], DataFrame]
     fold: Callable[[Lake, DataFrame], None]
-    tables: Mapping[str, Sequence[str]]
+    looked_up_by: Mapping[str, Sequence[str]]
     set_up: Callable[[Lake], None] | None = None
     max_folders: int = 100
 
@@ -46,9 +47,7 @@ class StreamJob:
         def fold(batch: DataFrame, _batch_id: int) -> None:
             lake.refresh()
             self.fold(lake, batch)
-            for table, cluster_by in self.tables.items():
-                if lake.folder_count(table) > self.max_folders:
-                    lake.compact(table, cluster_by)
+            self._tidy(lake)
 
         arriving = lake.read_stream(self.source) if arriving is None else arriving
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -68,6 +67,10 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _tidy(self, lake: Lake) -> None:
+        loose = [name for name, count in lake.loose_folders().items() if count > self.max_folders]
+        lake.compact({name: self.looked_up_by.get(name, ()) for name in loose})
+
 
 def stored_for(lake: Lake, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows of a table that share `keys` with some row of the batch.

@@ -139,12 +139,12 @@ ALERT_JOB = StreamJob(
     source="api_responses",
     prepare=_worker_calls,
     fold=_fold_alerts,
-    tables={ALERT_CALLS: ["fetched_at"], ALERTS: ["window_start"]},
+    looked_up_by={ALERT_CALLS: ["fetched_at"], ALERTS: ["window_start"]},
 )
 SESSION_JOB = StreamJob(
     name="worker_sessions",
     source="api_responses",
     prepare=_worker_calls,
     fold=_fold_sessions,
-    tables={SESSION_CALLS: ["fetched_at"], SESSIONS: ["last_call_at"]},
+    looked_up_by={SESSION_CALLS: ["fetched_at"], SESSIONS: ["last_call_at"]},
 )

@@ -108,7 +108,7 @@ def test_a_rewrite_touches_only_its_slices_until_the_table_is_too_fragmented(
         with lake.commit() as change:
             change.rewrite("master_teams", [{"league_name": "Apex"}], renumber)
     assert (seen, team_ids(lake)) == ([1, 1, 2], [2, 31])
-    assert lake.folder_count("master_teams") == 1
+    assert lake.loose_folders() == {"master_teams": 1}
 
 
 def test_upserts_resolve_to_each_keys_last_entry_before_and_after_compaction(make_lake, spark):
@@ -122,11 +122,23 @@ def test_upserts_resolve_to_each_keys_last_entry_before_and_after_compaction(mak
     upsert((1, "a", False), (2, "b", False), (None, "c", False))
     upsert((1, "changed", False), (2, None, True))
     assert bag(lake.read("t")) == bag([(1, "changed"), (None, "c")])
-    lake.compact("t")
+    lake.compact({"t": ["id"]})
     upsert((None, "later", False))
     assert bag(lake.read("t")) == bag([(1, "changed"), (None, "later")])
 
 
+def test_compaction_rewrites_appended_rows_only_once(make_lake):
+    lake, files = make_lake(), []
+    for team_ids_added in ((1, 2, 3), (4, 5)):
+        for team_id in team_ids_added:
+            add_team(lake, team_id)
+        lake.compact({"master_teams": []})
+        files.append(set(lake.read("master_teams").inputFiles()))
+    assert team_ids(lake) == [1, 2, 3, 4, 5]
+    assert files[0] < files[1]
+    assert len(files[1]) == 2
+
+
 def test_table_names_from_the_data_cannot_leave_the_lake(make_lake, spark, tmp_path):
     lake = make_lake()
     names = ["../up", "a:b", "_hidden", "a/b"]

@@ -70,10 +70,10 @@ def streamed(spark, awkward, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_disturbed_stream_matches_its_statement(streamed, awkward_dir, name):
     columns, expected = run_duckdb(statement("statlake.streaming", name), awkward_dir)
-    (job, read), lake = STREAMS[name], streamed[name].result()
+    (_, read), lake = STREAMS[name], streamed[name].result()
     assert expected
     assert bag(read(lake).select(*columns)) == bag(expected)
-    assert all(lake.folder_count(table) <= 2 for table in job.tables)
+    assert max(lake.loose_folders().values()) <= 2
 
 
 def test_responses_land_exactly_once(spark, tmp_path):
