@@ -1,6 +1 @@
-"""Keep a collection of sports statistics complete and correct on Spark."""
-
-from statlake.session import build_session
-from statlake.sources.lake import Lake
-
-__all__ = ["Lake", "build_session"]
+"""Spark jobs that keep a collection of sports statistics complete and correct."""

@@ -1,153 +1,267 @@
-"""Failed calls and the failure log, which lets later runs skip ids that are known to fail."""
+"""Bad requests, failed calls, and the failure log, which lets later runs skip ids that fail.
 
-from __future__ import annotations
+The log has one entry per `endpoint_prefix`, which is `<league>_<endpoint>` in lower case, and per
+`id_column` and `id_value`. A player's season is logged as `<player_id>_<season>`.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake import defaults
-from statlake.functions.constants import look_up
-from statlake.functions.errors import error_cause, is_permanent
-from statlake.functions.names import endpoint_prefix
-from statlake.operators.frames import union_all
-from statlake.operators.gaps import ENDPOINT_TABLE
-from statlake.operators.joins import join_skewed
-from statlake.operators.merge import new_rows, update_matches
-from statlake.operators.ordering import greatest_per_key, number_all_rows
-from statlake.session import materialize
-from statlake.sources import replies
-from statlake.sources.lake import Change, Lake
-
-FAILURE_LOG = "failed_api_calls"
+from statlake.functions.replies import parameter, parse_params
+from statlake.operators.joins import join_around_hot_keys
+from statlake.operators.ordering import number_all_rows
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
+
 FAILURE_KEY = ["endpoint_prefix", "id_column", "id_value"]
-PLAYER_SEASONS = "player_season_combinations"
 
-_IDS = ("game_id", "player_id", "team_id")
+# Characters of an error message that are stored, and that a report shows.
+STORED_ERROR_LENGTH = 500
+SHOWN_ERROR_LENGTH = 60
+
+POSITIVE_ID = r"\A0*+[1-9][0-9]*\z"
+
+# Fragments of messages after which a retry cannot succeed: those that both of the collector's
+# lists share, then those that only the narrow or only the broad list has.
+PERMANENT_FRAGMENTS = [
+    "invalid game id",
+    "invalid player id",
+    "invalid team id",
+    "bad request",
+    "400",
+    "401",
+    "403",
+    "unauthorized",
+    "forbidden",
+    "parameter",
+    "missing required",
+    "list index out of range",
+    "expecting value",
+]
+NARROW_FRAGMENTS = [*PERMANENT_FRAGMENTS, "'nonetype' object has no attribute"]
+BROAD_FRAGMENTS = [
+    *PERMANENT_FRAGMENTS,
+    "nonetype",
+    "keys",
+    "missing 1 required positional argument",
+]
+
+# Fragments that put the blame on the request, and on the content of the reply.
+PARAMETER_FRAGMENTS = ["invalid", "parameter", "required"]
+DATA_FRAGMENTS = ["nonetype", "keys"]
+
+
+def _mentions(message: Column, fragments: Iterable[str]) -> Column:
+    """Whether a message has one of the fragments, anywhere and in any case."""
+    return F.lower(message).rlike("|".join(rf"\Q{fragment}\E" for fragment in fragments))
+
+
+def _likely_cause(message: Column) -> Column:
+    return (
+        F.when(_mentions(message, PARAMETER_FRAGMENTS), "parameter")
+        .when(_mentions(message, DATA_FRAGMENTS), "data")
+        .otherwise("system")
+    )
+
+
+def validate_request_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every distinct request by the strict and the older loose rules; name bad parameters.
+
+    Under both, a null value is bad and a player or team id must be a positive whole number. The
+    strict rules look at exact names and want a game id as text of at least ten characters. The
+    loose rules look at every name that contains an id's, and let a game id pass unquoted or as at
+    least eight digits. Each distinct text is parsed once, after the counting.
+    """
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
+    def is_quoted(name: Column) -> Column:
+        return F.schema_of_variant(F.try_element_at("typed", name)) == "STRING"
+
+    def breaks_strict_rules(name: Column, text: Column) -> Column:
+        bad_game = (name == "game_id") & ~(is_quoted(name) & (F.length(text) >= 10))
+        bad_id = name.isin("player_id", "team_id") & ~text.rlike(POSITIVE_ID)
+        return text.isNull() | bad_game | bad_id
 
-# Every id_column that the log uses, and the one spelling that it stands for.
-_ID_SPELLINGS = {
-    **{name: name for name in (*_IDS, PLAYER_SEASONS)},
-    **{name.replace("_", ""): name for name in _IDS},
-}
+    def breaks_loose_rules(name: Column, text: Column) -> Column:
+        bad_game = name.contains("game_id") & is_quoted(name) & ~text.rlike(r"\A[0-9]{8,}\z")
+        bad_id = name.rlike("player_id|team_id") & ~text.rlike(POSITIVE_ID)
+        return text.isNull() | bad_game | bad_id
 
+    def offenders(rules: Callable[[Column, Column], Column]) -> Column:
+        return F.sort_array(F.array_distinct(F.map_keys(F.map_filter("parameters", rules))))
 
-def player_season_text(player_id: Column, season: Column) -> Column:
-    """How the log names a player's season: `<player_id>_<season>`; null if either is."""
-    return F.concat(player_id.cast("string"), F.lit("_"), season)
+    return (
+        responses.groupBy("endpoint_name", "params")
+        .agg(F.count_distinct("request_id").alias("requests"))
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("typed", F.from_json("params", "map<string, variant>"))
+        .withColumn("strict_bad", offenders(breaks_strict_rules))
+        .withColumn("loose_bad", offenders(breaks_loose_rules))
+        .select(
+            "endpoint_name",
+            "params",
+            "requests",
+            (F.size("strict_bad") == 0).alias("strict_valid"),
+            "strict_bad",
+            ((F.size("loose_bad") == 0) & (F.size("parameters") > 0)).alias("loose_valid"),
+            "loose_bad",
+        )
+    )
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Each failed call: whether it is permanent by the narrow and the broad list, and its cause."""
+def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed call: whether a retry is pointless, by both lists, and its likely cause.
+
+    The broad list also gives up on any reply that lacks data.
+    """
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
     message = F.col("error_message")
     return (
         responses.where(message.isNotNull())
         .select(
             "response_id",
             "endpoint_name",
-            is_permanent(message).alias("permanent"),
-            is_permanent(message, broad=True).alias("permanent_broad"),
-            error_cause(message).alias("cause"),
+            _mentions(message, NARROW_FRAGMENTS).alias("permanent"),
+            _mentions(message, BROAD_FRAGMENTS).alias("permanent_broad"),
+            _likely_cause(message).alias("cause"),
         )
         .distinct()
     )
 
 
-def final_failures(responses: DataFrame) -> DataFrame:
-    """Per log key, the latest request whose last try failed. Requests without an id are skipped."""
-    call = F.struct(*ENDPOINT_TABLE, "params", "fetched_at", "error_message")
-    tries = responses.select(
-        "request_id",
-        "attempt",
-        "response_id",
-        F.when(F.isnotnull("error_message"), call).alias("failure"),
-    )
-    failed = (
-        greatest_per_key(tries, ["request_id"], ["attempt", "response_id"])
-        .where("failure IS NOT NULL")
-        .select("response_id", "failure.*")
+def merge_into_failure_log(failure_log: DataFrame, failures: DataFrame) -> DataFrame:
+    """The log after merging one failure per key. Stored rows keep their ids; new ones count on."""
+    ensure_checkpoint_dir(failure_log.sparkSession)
+    message = F.substring("error_message", 1, STORED_ERROR_LENGTH).alias("error_message")
+    batch = failures.select(*FAILURE_KEY, F.struct(message, "failed_at").alias("new")).checkpoint()
+
+    overwritten = {
+        name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col(f"new.{name}"))
+        for name in ("error_message", "failed_at")
+    }
+    updated = join_around_hot_keys(failure_log, batch, FAILURE_KEY, "left").withColumns(overwritten)
+
+    next_id = (failure_log.agg(F.max("id")).first()[0] or 0) + 1
+    unlogged = batch.join(failure_log.select(*FAILURE_KEY).distinct(), FAILURE_KEY, "left_anti")
+    inserted = number_all_rows(unlogged.select(*FAILURE_KEY, "new.*"), FAILURE_KEY, "id", next_id)
+    return updated.select(*failure_log.columns).unionByName(inserted, allowMissingColumns=True)
+
+
+def upsert_failure_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the requests whose last try failed into the failure log, and return the whole log.
+
+    A request is logged under its player and season, or else its game, player or team. One without
+    any of these is skipped. Each entry shows its latest failure.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
+    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+
+    # Only the details of failed tries are shuffled.
+    prefix = F.lower(F.concat_ws("_", "league_name", "endpoint_name")).alias("endpoint_prefix")
+    details = F.struct(prefix, "params", "fetched_at", "response_id", "error_message")
+    failure = F.when(F.col("error_message").isNotNull(), details)
+    failed_requests = (
+        responses.groupBy("request_id")
+        .agg(F.max_by(failure, F.struct("attempt", "response_id")).alias("failure"))
+        .where(F.col("failure").isNotNull())
+        .select("failure.*")
     )
+
+    player_season = F.concat(parameter("player_id"), F.lit("_"), parameter("season"))
     ids = {
-        PLAYER_SEASONS: player_season_text(*map(replies.parameter, ("player_id", "season"))),
-        **{name: replies.parameter(name) for name in _IDS},
+        "player_season_combinations": player_season,
+        "game_id": parameter("game_id"),
+        "player_id": parameter("player_id"),
+        "team_id": parameter("team_id"),
     }
-    keyed = (
-        replies.with_parameters(failed)
+    failures = (
+        failed_requests.withColumn("parameters", parse_params(F.col("params")))
         .withColumns(ids)
-        .select(
-            endpoint_prefix().alias("endpoint_prefix"),
-            F.coalesce(*(F.when(F.isnotnull(name), name) for name in ids)).alias("id_column"),
-            F.coalesce(*ids).alias("id_value"),
-            "error_message",
-            F.col("fetched_at").alias("failed_at"),
-            "response_id",
+        .withColumn("id_column", F.coalesce(*(F.when(F.isnotnull(name), name) for name in ids)))
+        .withColumn("id_value", F.coalesce(*ids))
+        .where(F.col("id_value").isNotNull())
+        .groupBy(*FAILURE_KEY)
+        .agg(
+            F.max_by("error_message", F.struct("fetched_at", "response_id")).alias("error_message"),
+            F.max("fetched_at").alias("failed_at"),
         )
-        .where("id_value IS NOT NULL")
     )
-    return greatest_per_key(keyed, FAILURE_KEY, ["failed_at", "response_id"]).drop("response_id")
-
 
-def record_failures(lake: Lake, change: Change, failures: DataFrame) -> None:
-    """Merge one failure per key into the log. Stored rows keep their ids; new ones count on."""
-    message = F.substring("error_message", 1, defaults.STORED_ERROR_LENGTH)
-    batch = materialize(failures.select(*FAILURE_KEY, message.alias("error_message"), "failed_at"))
-    next_id = (lake.read(FAILURE_LOG).agg(F.max("id")).first()[0] or 0) + 1
+    target = paths.new_load("failed_api_calls", "snapshot")
+    merge_into_failure_log(failure_log, failures).write.parquet(target)
+    written = spark.read.schema(log_schema).parquet(target)
+    return written.select(*FAILURE_KEY, "id", "error_message", "failed_at")
 
-    def merge(stored: DataFrame) -> DataFrame:
-        inserted = number_all_rows(new_rows(stored, batch, FAILURE_KEY), FAILURE_KEY, "id", next_id)
-        return union_all([update_matches(stored, batch, FAILURE_KEY), inserted])
 
-    change.rewrite(FAILURE_LOG, batch.select("endpoint_prefix"), merge)
-
-
-def log_failed_requests(lake: Lake) -> DataFrame:
-    """Merge the finally failed requests among the responses into the log, and return it."""
-    with lake.commit() as change:
-        record_failures(lake, change, final_failures(lake.read("api_responses")))
-    return lake.read(FAILURE_LOG)
+def purge_resolved_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clear the log of entries whose id some dataset of the endpoint holds after all.
 
+    Returns every former entry, and whether it was `resolved`.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
+    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
 
-def mark_resolved(failures: DataFrame, game_stats: DataFrame, keyed_stats: DataFrame) -> DataFrame:
-    """Add `resolved` to the log: whether any dataset of the endpoint holds the id after all."""
-    games = game_stats.select(*ENDPOINT_TABLE, "game_id").distinct()
-    keyed = keyed_stats.select(*ENDPOINT_TABLE, "player_id", "team_id", "season").distinct()
-    pairs = player_season_text(F.col("player_id"), F.col("season"))
+    table = ["league_name", "endpoint_name"]
+    games = game_stats.select(*table, "game_id").distinct()
+    keys = keyed_stats.select(*table, "player_id", "team_id", "season").distinct()
     stored = (
-        union_all([games, keyed])
+        games.unionByName(keys, allowMissingColumns=True)
         .select(
-            endpoint_prefix().alias("endpoint_prefix"),
-            *(F.col(name).cast("string") for name in _IDS),
-            pairs.alias(PLAYER_SEASONS),
+            F.lower(F.concat_ws("_", *table)).alias("endpoint_prefix"),
+            "game_id",
+            F.col("player_id").cast("string"),
+            F.col("team_id").cast("string"),
+            F.concat("player_id", F.lit("_"), "season").alias("player_season_combinations"),
         )
         .unpivot("endpoint_prefix", None, "id_kind", "id_value")
         .dropna()
         .distinct()
         .withColumn("resolved", F.lit(True))
     )
-    logged = failures.withColumn("id_kind", look_up(F.col("id_column"), _ID_SPELLINGS))
-    marked = join_skewed(logged, stored, ["endpoint_prefix", "id_kind", "id_value"])
-    return marked.select(*failures.columns, F.isnotnull("resolved").alias("resolved"))
 
+    # The log spells an id column with or without its underscore.
+    id_kind = F.regexp_replace("id_column", r"\A(game|player|team)id\z", "$1_id")
+    entries = failure_log.withColumn("id_kind", id_kind)
+    marked = (
+        join_around_hot_keys(entries, stored, ["endpoint_prefix", "id_kind", "id_value"], "left")
+        .fillna({"resolved": False})
+        .checkpoint()
+    )
 
-def purge_resolved(lake: Lake) -> DataFrame:
-    """Rewrite the log without its resolved entries; return all former entries, marked."""
-    failures = lake.read(FAILURE_LOG, undeclared_columns=True)
-    marked = materialize(mark_resolved(failures, lake.read("game_stats"), lake.read("keyed_stats")))
-    with lake.commit() as change:
-        change.replace(FAILURE_LOG, marked.where("NOT resolved").drop("resolved"))
-    return marked
+    unresolved = marked.where(~F.col("resolved")).select(*failure_log.columns)
+    unresolved.write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+    return marked.select("id", *FAILURE_KEY, "resolved")
 
 
-def log_patterns(failures: DataFrame) -> DataFrame:
+def failure_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries per endpoint, cause and whether they are `retryable`, with the latest message.
 
-    Every logged id is skipped for good, even if only a timeout put it there.
+    Every logged id is skipped, even if only a timeout put it there; this shows how many are.
     """
+    paths = TablePaths(spark, data_dir)
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
     message = F.coalesce("error_message", F.lit(""))
-    shown = F.substring("error_message", 1, defaults.SHOWN_ERROR_LENGTH)
-    return failures.groupBy(
+    shown = F.substring("error_message", 1, SHOWN_ERROR_LENGTH)
+    return failure_log.groupBy(
         "endpoint_prefix",
-        error_cause(message).alias("cause"),
-        (~is_permanent(message)).alias("retryable"),
+        _likely_cause(message).alias("cause"),
+        (~_mentions(message, NARROW_FRAGMENTS)).alias("retryable"),
     ).agg(
         F.count("*").alias("entries"),
         F.min("failed_at").alias("first_failed_at"),

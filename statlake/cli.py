@@ -1,476 +1,186 @@
-"""The command line: `python -m statlake --lake FOLDER COMMAND ...`."""
+"""The command line: `python -m statlake JOB DATA_DIR [OPTIONS]`.
 
-from __future__ import annotations
+Every job is a command, and its keyword arguments are the command's options.
+"""
 
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+import re
+import typing
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from types import UnionType
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
-from statlake import defaults
-from statlake.calls import failures
-from statlake.catalog import (
-    PROFILES,
-    Endpoint,
-    UnknownNameError,
-    core_game_endpoints,
-    find_endpoints,
-)
-from statlake.fleet import queue
-from statlake.functions.seasons import parse_season
-from statlake.ingest import (
-    adoption,
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from statlake.calls import failures, traffic
+from statlake.fleet import jobs
+from statlake.functions.catalog import CURRENT_SEASON
+from statlake.ingest import collection, layouts, stacked
+from statlake.masters import tables
+from statlake.models import collector, games
+from statlake.plans import backlog, requests, workload
+from statlake.quality import coverage, soundness
+from statlake.sources import files, relational
+from statlake.sources.folders import TablePaths
+from statlake.sources.schemas import ENDPOINTS
+from statlake.streaming import collection as collection_streams
+from statlake.streaming import fleet as fleet_streams
+
+JOB_MODULES = [
+    files,
+    relational,
     collection,
-    dashboards,
-    evolving,
-    inventory,
-    layouts,
-    planned,
     stacked,
-    totals,
-)
-from statlake.masters import backfill, directory, refresh, routing
-from statlake.masters.listings import MASTERS
-from statlake.models.jobs import MODEL_JOBS
-from statlake.plans import stored_summary, work
-from statlake.quality.compaction import compact_game_stats
-from statlake.quality.completeness import completeness
-from statlake.reports import all_reports
-from statlake.session import build_session
-from statlake.sources import database, landing
-from statlake.sources.adhoc import run_sql
-from statlake.sources.config_files import import_catalog
-from statlake.sources.lake import ConcurrentChangeError, Lake
-from statlake.sources.logs import read_log_files
-from statlake.streaming.jobs import STREAM_JOBS
-
-Option = tuple[tuple[str, ...], dict]
-Handler = Callable[[Lake, Namespace], DataFrame | None]
+    layouts,
+    tables,
+    backlog,
+    requests,
+    workload,
+    coverage,
+    soundness,
+    failures,
+    traffic,
+    jobs,
+    collection_streams,
+    fleet_streams,
+    collector,
+    games,
+]
+
+# A job is a public function that starts with a session and the collection's folder.
+JOBS = {
+    name: function
+    for module in JOB_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
+
+SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column triples the time spent building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many short queries, and streams repeat theirs; each should compile only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The tables compress some thirtyfold, so even files of a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A stream's state has a row per game or per call, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # The completeness report has a line per league and endpoint, and is always printed whole.
 REPORT_LINES = 100_000
 
-_COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
-
-
-def _option(*flags: str, **settings: object) -> Option:
-    return flags, settings
-
-
-def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
-    def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, options
-        return handler
-
-    return register
-
-
-def _binding(text: str) -> tuple[str, object]:
-    """NAME=VALUE. A value that is valid JSON keeps its type; any other, such as 007, is text."""
-    name, value = text.split("=", 1)
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
-
-
-def _json_file(path: str) -> object:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
-
-
-_ENDPOINT = _option("endpoint", help="name of the endpoint")
-_LANDING = _option("--landing", metavar="FOLDER", help="read JSON lines instead of api_responses")
-_SEASONS = (
-    _option("--since-season", type=parse_season, metavar="LABEL", help="first season to cover"),
-    _option("--until-season", type=parse_season, metavar="LABEL", help="last season to cover"),
-)
-_DATABASE = (
-    _option("url", help="JDBC URL"),
-    _option("--properties", type=_json_file, default={}, help="JSON file with the login"),
-    _option("--connections", type=int, default=8, help="parallel connections per table"),
-)
-
-
-def _current_season(lake: Lake, args: Namespace) -> int:
-    """The oldest season that some league is still in."""
-    years = (league.season_year(args.as_of.date()) for league in lake.leagues)
-    return min(years, default=args.as_of.year)
-
-
-def _seasons(lake: Lake, args: Namespace, ahead: int = 0) -> range:
-    first = args.since_season or defaults.PLAYED_SEASONS.start
-    newest = max((league.season_year(args.as_of.date()) for league in lake.leagues), default=first)
-    return range(first, (args.until_season or newest + ahead) + 1)
-
-
-def _known_endpoint(lake: Lake, args: Namespace, *keys: str) -> Endpoint:
-    """The endpoint that a command names, which must be one that is called by `keys`."""
-    (endpoint,) = find_endpoints(lake.endpoints, [args.endpoint])
-    if not set(keys).issubset(endpoint.keys):
-        raise SystemExit(f"statlake: {endpoint.name} is not called by {' and '.join(keys)}")
-    return endpoint
-
-
-@_command(
-    "report",
-    _option("name", choices=sorted(all_reports()), metavar="NAME", help="one of: %(choices)s"),
-    _option("settings", nargs="*", type=_binding, metavar="NAME=VALUE", help="its keyword options"),
-    *_SEASONS,
-)
-def _report(lake: Lake, args: Namespace) -> DataFrame:
-    """Run a query by name. The lake is not changed."""
-    report = all_reports()[args.name]
-    accepted = inspect.signature(report).parameters
-    settings = {"as_of": args.as_of} if "as_of" in accepted else {}
-    if args.since_season or args.until_season:
-        settings["seasons"] = _seasons(lake, args, ahead=1)
-    for name, value in args.settings:
-        is_time = name in accepted and isinstance(accepted[name].default, datetime)
-        settings[name] = datetime.fromisoformat(value) if is_time else value
-    if unknown := sorted(set(settings) - set(accepted)):
-        raise SystemExit(f"{args.name} takes no {', '.join(unknown)}")
-    return report(lake.spark, args.lake, **settings)
-
-
-@_command("validate")
-def _validate(lake: Lake, _args: Namespace) -> None:
-    """Print the whole completeness report."""
-    completeness(lake).orderBy("league_name", "section", "name").show(REPORT_LINES, truncate=False)
-
-
-@_command(
-    "sql",
-    _option("statement", help="SQL over the lake's tables, with :name for a parameter"),
-    _option("parameters", nargs="*", type=_binding, metavar="NAME=VALUE"),
-)
-def _sql(lake: Lake, args: Namespace) -> DataFrame:
-    """Run a SQL statement with bound parameters."""
-    try:
-        return run_sql(lake, args.statement, dict(args.parameters))
-    except AnalysisException as error:
-        raise SystemExit(f"statlake: {error.getMessage()}") from error
-
-
-@_command(
-    "collect",
-    _option("--league", help="only this league"),
-    _option("--profile", choices=PROFILES, default="prioritised", help="which endpoints to load"),
-    _option("--endpoint", action="append", default=[], help="only this endpoint; may be repeated"),
-    _option("--masters-only", action="store_true", help="stop after the master endpoints"),
-    _option("--test-mode", action="store_true", help="load only a few replies per endpoint"),
-    _option("--max-items", type=int, default=collection.TEST_MODE_ITEMS, help="how few"),
-    _LANDING,
-)
-def _collect(lake: Lake, args: Namespace) -> DataFrame:
-    """Load the master endpoints, then the others, each dataset into its own table."""
-    selection = collection.Selection(
-        league=args.league,
-        profile=args.profile,
-        endpoints=tuple(args.endpoint),
-        masters_only=args.masters_only,
-        test_mode=args.test_mode,
-        max_items=args.max_items,
-    )
-    if args.landing is None:
-        return collection.run_collection(lake, selection)
-    landed = landing.read_landing_files(lake.spark, args.landing)
-    return collection.run_collection(lake, selection, landing.intact(landed))
-
-
-@_command("collect-masters")
-def _collect_masters(lake: Lake, _args: Namespace) -> DataFrame:
-    """Append the replies of all master endpoints to the three master tables."""
-    return routing.append_master_replies(lake)
-
-
-@_command("collect-planned", *_SEASONS)
-def _collect_planned(lake: Lake, args: Namespace) -> DataFrame:
-    """Append the replies that answer open requests to game_stats and keyed_stats."""
-    return planned.collect_planned(lake, _seasons(lake, args, ahead=1))
-
-
-@_command("collect-games", _ENDPOINT, *_SEASONS)
-def _collect_games(lake: Lake, args: Namespace) -> DataFrame:
-    """Append the games that a per-game endpoint lacks to game_stats."""
-    endpoint = _known_endpoint(lake, args, "game_id")
-    return stacked.collect_games(lake, endpoint.name, _seasons(lake, args))
-
-
-@_command("collect-dashboards", _ENDPOINT)
-def _collect_dashboards(lake: Lake, args: Namespace) -> DataFrame:
-    """Append the player-seasons that a dashboard lacks to keyed_stats, and log the failures."""
-    endpoint = _known_endpoint(lake, args, "player_id", "season")
-    return dashboards.run_totals(dashboards.collect_dashboards(lake, endpoint.name, args.as_of))
-
-
-@_command("refresh-totals", _ENDPOINT)
-def _refresh_totals(lake: Lake, args: Namespace) -> DataFrame:
-    """Load a player-season endpoint by its policy; a replacing one renews the current season."""
-    endpoint = _known_endpoint(lake, args, "player_id", "season")
-    in_progress = {league.name: league.season_year(args.as_of.date()) for league in lake.leagues}
-    replaced = in_progress if endpoint.policy == "replacing" else {}
-    return totals.refresh_cumulative(lake, endpoint.name, replaced)
-
-
-@_command("load-by-name", _ENDPOINT)
-def _load_by_name(lake: Lake, args: Namespace) -> DataFrame:
-    """Load a dashboard's datasets into tables named after their content."""
-    return collection.load_by_name(lake, _known_endpoint(lake, args))
-
-
-@_command("load-all-leagues", _ENDPOINT)
-def _load_all_leagues(lake: Lake, args: Namespace) -> None:
-    """Append a per-game endpoint's replies of all leagues to one table, whatever their layout."""
-    evolving.append_replies(lake, _known_endpoint(lake, args, "game_id").name, lake.responses())
-
-
-@_command("inspect-landing", _option("folder", help="folder of JSON lines"))
-def _inspect_landing(lake: Lake, args: Namespace) -> DataFrame:
-    """List the datasets in a landing folder, and quarantine what cannot be read."""
-    return inventory.inspect_landing(lake, args.folder)
 
+def season(label: str) -> int:
+    """The start year of a season label."""
+    if not re.fullmatch(r"[0-9]{4}(-[0-9]{2})?", label):
+        raise ArgumentTypeError(f"{label!r} is not a season label such as 2024-25 or 2024")
+    return int(label[:4])
 
-@_command("import-landing", _option("folder", help="folder of JSON lines"))
-def _import_landing(lake: Lake, args: Namespace) -> None:
-    """Append the responses in a landing folder that api_responses doesn't have yet."""
-    inventory.import_landing(lake, args.folder)
 
+def json_object(text: str) -> dict:
+    """A JSON object, given as it is or, to keep a login out of sight, as the name of its file."""
+    return json.loads(text if text.startswith("{") else Path(text).read_text(encoding="utf-8"))
 
-@_command("infer-schemas")
-def _infer_schemas(lake: Lake, _args: Namespace) -> DataFrame:
-    """Infer and save the column types of all endpoint tables."""
-    return layouts.save_schemas(lake)
 
-
-@_command(
-    "refresh-master",
-    _option("stage", choices=MASTERS),
-    _option("--lookback-days", type=int, default=0, help="also take games this much older"),
-)
-def _refresh_master(lake: Lake, args: Namespace) -> DataFrame:
-    """Merge the new listings into a master table."""
-    return refresh.refresh_master(lake, MASTERS[args.stage], args.as_of, args.lookback_days)
-
-
-@_command("backfill", _option("--stage", choices=MASTERS, help="only this master"))
-def _backfill(lake: Lake, args: Namespace) -> DataFrame:
-    """Rebuild the master tables from all listings."""
-    result = backfill.backfill_masters(lake, args.as_of, [args.stage] if args.stage else MASTERS)
-    if result.errors:
-        result.summary.show(args.rows, truncate=False)
-        raise SystemExit(f"Failed stages: {', '.join(result.errors)}")
-    return result.summary
-
-
-@_command("rebuild-directory")
-def _rebuild_directory(lake: Lake, args: Namespace) -> DataFrame:
-    """Recreate the player directory."""
-    return directory.rebuild_directory(lake, _current_season(lake, args))
-
-
-@_command("plan", *_SEASONS)
-def _plan(lake: Lake, args: Namespace) -> DataFrame:
-    """Replace the work table with every request that is still to be made."""
-    return work.write_work_plan(lake, _seasons(lake, args, ahead=1))
-
-
-@_command("assign", _option("--workers", type=int, default=8))
-def _assign(lake: Lake, args: Namespace) -> DataFrame:
-    """Write one ordered list of missing high-priority games per worker."""
-    return work.write_worker_lists(lake, core_game_endpoints(lake.endpoints), args.workers)
-
-
-@_command("summarise-stored")
-def _summarise_stored(lake: Lake, _args: Namespace) -> None:
-    """Save the compact summary of stored games, which collect-games then keeps current."""
-    stored_summary.save_summary(lake)
-
-
-@_command("log-failures")
-def _log_failures(lake: Lake, _args: Namespace) -> DataFrame:
-    """Merge the finally failed requests into the failure log."""
-    return failures.log_failed_requests(lake)
-
-
-@_command("purge-failures")
-def _purge_failures(lake: Lake, _args: Namespace) -> DataFrame:
-    """Take the entries whose data is stored out of the failure log, and show them."""
-    return failures.purge_resolved(lake).where("resolved")
-
-
-@_command("compact-games")
-def _compact_games(lake: Lake, _args: Namespace) -> DataFrame:
-    """Keep only each game's latest collection in game_stats, and show the games that shrank."""
-    return compact_game_stats(lake).where("rows_after < rows_before")
-
-
-@_command(
-    "compact-table",
-    _option("table"),
-    _option("cluster_by", nargs="*", metavar="COLUMN", help="columns to order it by"),
-)
-def _compact_table(lake: Lake, args: Namespace) -> None:
-    """Merge the folders that many small loads have added to a table."""
-    lake.compact({args.table: args.cluster_by})
-
-
-@_command(
-    "enqueue",
-    _option("endpoints", nargs="*", help="endpoint names; by default, the high-priority set"),
-    _option("--extra-args", default="", help="arguments for every job, as --extra-args='...'"),
-    _option("--shards", type=int, help="season shards per endpoint, instead of the catalog's"),
-    *_SEASONS,
-)
-def _enqueue(lake: Lake, args: Namespace) -> DataFrame:
-    """Queue jobs, skipping those that are pending or running."""
-    core = [endpoint for endpoint in lake.endpoints if endpoint.is_core]
-    return queue.enqueue(
-        lake,
-        find_endpoints(lake.endpoints, args.endpoints) or core,
-        args.as_of,
-        extra_args=args.extra_args,
-        shard_count=args.shards,
-        years=_seasons(lake, args),
-    )
-
-
-@_command("reset-stale", _option("--timeout-hours", type=float, default=defaults.JOB_LIMIT_HOURS))
-def _reset_stale(lake: Lake, args: Namespace) -> DataFrame:
-    """Put jobs that have been running for too long back to pending, and show them."""
-    return queue.reset_stale(lake, args.as_of, args.timeout_hours).where("was_reset")
-
-
-@_command("apply-outcomes")
-def _apply_outcomes(lake: Lake, _args: Namespace) -> DataFrame:
-    """End running jobs as their workers logged, and show them."""
-    return queue.apply_outcomes(lake).where("changed")
-
-
-@_command(
-    "stream",
-    _option("job", choices=STREAM_JOBS),
-    _option("--every", help="keep running with a batch this often, such as '1 minute'"),
-    _option("--batch-bytes", type=int, default=defaults.BATCH_BYTES, help="most input per batch"),
-    _LANDING,
-)
-def _stream(lake: Lake, args: Namespace) -> None:
-    """Run a streaming job from its checkpoint, by default until it has caught up."""
-    job = STREAM_JOBS[args.job]
-    if args.landing is None:
-        arriving = lake.read_stream(job.source, args.batch_bytes)
-    elif job.source == "api_responses":
-        landed = landing.stream_landing_files(lake.spark, args.landing, args.batch_bytes)
-        arriving = landing.intact(landed)
-    else:
-        raise SystemExit(f"{job.name} reads {job.source}, not landed responses")
-    job.start(lake, arriving, every=args.every).awaitTermination()
-
-
-@_command(
-    "train",
-    _option("model", choices=MODEL_JOBS),
-    _option("--cutoff", type=datetime.fromisoformat, help="learn from before this time only"),
-)
-def _train(lake: Lake, args: Namespace) -> DataFrame:
-    """Fit and save a model, and score the rows after the cutoff."""
-    return MODEL_JOBS[args.model].fit(lake, args.cutoff or args.as_of)
-
-
-@_command(
-    "score",
-    _option("model", choices=MODEL_JOBS),
-    _option("since", type=datetime.fromisoformat, help="score the rows from this time on"),
-)
-def _score(lake: Lake, args: Namespace) -> DataFrame:
-    """Apply a saved model."""
-    return MODEL_JOBS[args.model].apply_saved(lake, args.since)
-
-
-@_command("import-logs", _option("folder", help="folder with one subfolder of logs per worker"))
-def _import_logs(lake: Lake, args: Namespace) -> None:
-    """Replace worker_logs by the lines of the workers' log files."""
-    with lake.commit() as change:
-        change.replace("worker_logs", read_log_files(lake.spark, args.folder))
-
-
-@_command(
-    "import-catalog",
-    _option("endpoints", type=_json_file, help='JSON file: {"endpoints": {NAME: SETTINGS, ...}}'),
-    _option("leagues", type=_json_file, help="JSON file with a list of leagues"),
-)
-def _import_catalog(lake: Lake, args: Namespace) -> None:
-    """Replace the endpoint catalog and the leagues."""
-    import_catalog(lake, args.endpoints["endpoints"], args.leagues)
-
-
-@_command(
-    "import-database",
-    *_DATABASE,
-    _option("tables", nargs="*", type=_binding, metavar="TABLE=SPLIT_COLUMN"),
-)
-def _import_database(lake: Lake, args: Namespace) -> None:
-    """Copy database tables into the lake; by default, the masters and the stacked tables."""
-    source = database.Database(lake.spark, args.url, args.properties, args.connections)
-    database.import_tables(source, lake, dict(args.tables) or database.SPLIT_COLUMNS)
-
-
-@_command("adopt-tables", _option("tables", nargs="+", help="per-league tables in the lake"))
-def _adopt_tables(lake: Lake, args: Namespace) -> None:
-    """Make per-league master and endpoint tables part of the tables that the reports read."""
-    adoption.adopt_tables(lake, args.tables)
-
-
-@_command("publish-database", *_DATABASE, _option("tables", nargs="+"))
-def _publish_database(lake: Lake, args: Namespace) -> None:
-    """Replace database tables by the lake's, keeping the old ones under another name."""
-    target = database.Database(lake.spark, args.url, args.properties, args.connections)
-    for table, kept in database.publish_tables(lake, target, args.tables).items():
-        print(f"The former {table} is kept as {kept}")
+def _option_settings(parameter: inspect.Parameter) -> dict:
+    """How argparse reads a job's keyword argument, going by its name and annotation."""
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        kind = typing.get_args(kind)[0]
+    kind = typing.get_origin(kind) or kind
+    if kind is bool:
+        return {"action": "store_true"}
+    if kind is Sequence:
+        return {"nargs": "+"}
+    if parameter.name.endswith("_season"):
+        return {"type": season, "metavar": "LABEL"}
+    return {"type": {datetime: datetime.fromisoformat, Mapping: json_object}.get(kind, kind)}
 
 
 def build_parser() -> ArgumentParser:
-    """The parser for all commands."""
+    """The parser for all jobs. An option that isn't given is left to the job's own default."""
     parser = ArgumentParser(prog="statlake", description="Load, plan and check a collection.")
-    parser.add_argument("--lake", required=True, metavar="FOLDER", help="where the tables are")
-    parser.add_argument("--create", action="store_true", help="make the folder if it is absent")
-    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
-    parser.add_argument("--dry-run", action="store_true", help="write to a scratch branch only")
-    parser.add_argument("--rows", type=int, default=50, help="rows of the result to print")
-    parser.add_argument("--output", metavar="FOLDER", help="save the result in this new folder")
-    parser.add_argument(
-        "--as-of",
-        type=datetime.fromisoformat,
-        default=datetime.now(UTC).replace(tzinfo=None),
-        help="the time to treat as now; by default, the present in UTC",
-    )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (handler, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
-        for flags, settings in options:
-            command.add_argument(*flags, **settings)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        command.add_argument("data_dir", help="the folder that holds the collection's tables")
+        command.add_argument("--rows", type=int, default=50, help="rows of the result to print")
+        command.add_argument("--save", metavar="FOLDER", help="save the result in a new folder")
+
+        parameters = inspect.signature(job).parameters
+        if "output_dir" in parameters:
+            writing = command.add_mutually_exclusive_group()
+            writing.add_argument("--output-dir", help="write here instead of to the collection")
+            writing.add_argument("--dry-run", action="store_true", help="write to a scratch folder")
+        for parameter in parameters.values():
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    required=parameter.default is parameter.empty,
+                    default=SUPPRESS,
+                    **_option_settings(parameter),
+                )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, and print or save its result."""
+def main(arguments: Sequence[str] | None = None, now: datetime | None = None) -> int:
+    """Run one job, and print or save its result. Its defaults follow the clock, or else `now`."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("statlake").setLevel(logging.INFO)
-    spark = spark or build_session(settings=dict(entry.split("=", 1) for entry in args.conf))
+
+    parameters = inspect.signature(JOBS[args.job]).parameters
+    settings = {name: value for name, value in vars(args).items() if name in parameters}
+    if "output_dir" in parameters and not args.dry_run:
+        settings["output_dir"] = args.output_dir or args.data_dir
+
+    # Default seasons move on each October, when the last of the leagues has begun a new one.
+    now = settings.get("as_of") or now or datetime.now(UTC).replace(tzinfo=None)
+    seasons_passed = now.year - (now.month < 10) - CURRENT_SEASON
+    if "as_of" in parameters:
+        settings["as_of"] = now
+    for name in parameters.keys() & {"current_season", "until_season"}:
+        settings.setdefault(name, parameters[name].default + seasons_passed)
+
+    builder = SparkSession.builder.appName(f"statlake {args.job}").config(map=SPARK_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        lake = Lake.create(spark, args.lake) if args.create else Lake(spark, args.lake)
-        result = args.handler(lake.branch() if args.dry_run else lake, args)
-    except (UnknownNameError, FileNotFoundError, ConcurrentChangeError) as error:
+        if "endpoint" in settings:
+            paths = TablePaths(spark, args.data_dir)
+            catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+            if catalog.where(F.col("endpoint_name") == args.endpoint).isEmpty():
+                raise ValueError(f"Not in the endpoint catalog: {args.endpoint}")
+        result = JOBS[args.job](spark, **settings)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"statlake: {error}") from error
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
+
+    if args.save:
+        result.write.parquet(args.save)
+    elif args.job == "completeness_report":
+        result.orderBy("league_name", "section", "name").show(REPORT_LINES, truncate=False)
+    else:
         result.show(args.rows, truncate=False)
-    return 0
+
+    stage_failed = args.job == "master_backfill" and result.where(F.isnull("table_rows")).first()
+    return 1 if stage_failed else 0

@@ -1,34 +1,21 @@
-"""Names of columns, datasets and tables.
+"""Names of columns and datasets.
 
 Headers arrive as data, inside the replies, so naming is done by column expressions. Three styles
 exist: *plain* is used to match headers, *compact* is what the older loaders stored, and
 *canonical* is what this library stores.
 """
 
-from __future__ import annotations
-
-import re
 import string
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statlake.functions.constants import look_up
-from statlake.functions.lambdas import let
-
-NULLABLE_ENDING = "_nullable"
-COLLECTION_TIME = "data_collected_date"
-
-# Java's named classes cover ASCII only, and match ten times faster than a list of ranges.
-_NOT_ALPHANUMERIC = r"\P{Alnum}"
-
 # SQL keywords that occur as headers. They are stored with the ending `_field`.
-RESERVED_WORDS = ("from", "order", "group", "select", "where", "having", "union", "user")
-_RENAMED = {"to": "turnovers", **{word: f"{word}_field" for word in RESERVED_WORDS}}
+RESERVED_WORDS = ["from", "order", "group", "select", "where", "having", "union", "user"]
 
-# The request keys and the names that they are stored under.
-_KEY_NAMES = {
+# The request keys and the names that they are stored under. A header may spell each with or
+# without its underscore, and with or without the ending `_nullable`.
+KEY_NAMES = {
     "league_id": "league_id",
     "team_id": "team_id",
     "player_id": "player_id",
@@ -38,103 +25,91 @@ _KEY_NAMES = {
     "season_type": "seasontype",
 }
 
-# A header may spell a key with or without its underscore and the nullable ending.
-_KEY_SPELLINGS = {
-    spelling + ending: stored
-    for key, stored in _KEY_NAMES.items()
-    for spelling in (key, key.replace("_", ""))
-    for ending in ("", NULLABLE_ENDING)
-}
-
-
-def plain_text(name: str) -> str:
-    """The plain form of a name that is known before the job runs."""
-    return re.sub("[^A-Za-z0-9]", "", name).lower()
+# Java's named classes cover ASCII only, and match ten times faster than a list of ranges.
+NOT_ALPHANUMERIC = r"\P{Alnum}"
 
 
 def plain_name(header: Column) -> Column:
     """Only the ASCII letters and digits of a header, in lower case."""
-    return F.lower(F.regexp_replace(header, _NOT_ALPHANUMERIC, ""))
+    return F.lower(F.regexp_replace(header, NOT_ALPHANUMERIC, ""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, so that no other letter turns into an ASCII one."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def plain_names(headers: Column) -> Column:
-    """The plain form of each header in a list."""
-    return F.transform(headers, plain_name)
-
-
-def _renamed(names: Column, new_names: Mapping[str, str]) -> Column:
-    return F.transform(names, lambda name: F.coalesce(look_up(name, new_names), name))
+def _avoid_keywords(name: Column) -> Column:
+    return (
+        F.when(name == "to", "turnovers")
+        .when(name.isin(RESERVED_WORDS), F.concat(name, F.lit("_field")))
+        .otherwise(name)
+    )
 
 
 def compact_names(headers: Column) -> Column:
     """The plain names, with `to` spelled out as turnovers and SQL keywords made safe."""
-    return _renamed(plain_names(headers), _RENAMED)
-
-
-def _strip_punctuation(name: Column) -> Column:
-    keeps_underscores = name.contains("_id") | name.endswith("id") | (name == COLLECTION_TIME)
-    return F.when(keeps_underscores, F.regexp_replace(name, r"\W", "")).otherwise(
-        F.regexp_replace(name, _NOT_ALPHANUMERIC, "")
-    )
-
-
-def number_clashes(names: Column) -> Column:
-    """Give each name that is already taken the first free ending `_1`, `_2`... Nulls stay."""
-
-    def take(given: Column, name: Column) -> Column:
-        candidates = F.transform(given, lambda _, index: F.concat_ws("_", name, index + 1))
-        first_free = F.get(F.array_except(candidates, given), 0)
-        return F.array_append(
-            given, F.when(F.array_contains(given, name), first_free).otherwise(name)
-        )
-
-    def numbered(listed: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(listed)) < F.size(listed)
-        in_turn = F.aggregate(listed, F.array().cast("array<string>"), take)
-        return F.when(has_repeats, in_turn).otherwise(listed)
-
-    return let(names, numbered)
+    return F.transform(F.transform(headers, plain_name), _avoid_keywords)
 
 
 def canonical_names(headers: Column) -> Column:
     """The stored name of each header in a list, all different; null for a dropped `rank`.
 
     Spellings of the request keys are unified, ids keep their underscores, every other name is
-    reduced to letters and digits, and SQL keywords are made safe.
+    reduced to letters and digits, and SQL keywords are made safe. A name that is already taken
+    gets the first free ending `_1`, `_2`...
     """
-    unified = _renamed(F.transform(headers, ascii_lower), _KEY_SPELLINGS)
-    cleaned = _renamed(F.transform(unified, _strip_punctuation), _RENAMED)
-    return number_clashes(F.transform(cleaned, lambda name: F.when(name != "rank", name)))
+    spellings = {
+        spelling + ending: stored
+        for key, stored in KEY_NAMES.items()
+        for spelling in (key, key.replace("_", ""))
+        for ending in ("", "_nullable")
+    }
+    key_names = F.str_to_map(F.lit(",".join(map(":".join, spellings.items()))))
+
+    def lower_ascii(header: Column) -> Column:
+        return F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
+
+    def clean(name: Column) -> Column:
+        keeps_underscores = (
+            name.contains("_id") | name.endswith("id") | (name == "data_collected_date")
+        )
+        return F.coalesce(
+            F.try_element_at(key_names, name),
+            F.when(keeps_underscores, F.regexp_replace(name, r"\W", "")),
+            F.regexp_replace(name, NOT_ALPHANUMERIC, ""),
+        )
 
+    def add_unique(given: Column, name: Column) -> Column:
+        numbered = F.transform(given, lambda _, index: F.concat_ws("_", name, index + 1))
+        first_free = F.get(F.array_except(numbered, given), 0)
+        is_taken = F.array_contains(given, name)
+        return F.array_append(given, F.when(is_taken, first_free).otherwise(name))
 
-def first_of_each(names: Column) -> Column:
-    """The names in a list with every repeat replaced by null, so that positions are kept."""
-    return F.transform(
-        names, lambda name, index: F.when(F.array_position(names, name) == index + 1, name)
-    )
+    def number_clashes(names: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        in_turn = F.aggregate(names, F.array().cast("array<string>"), add_unique)
+        return F.when(has_repeats, in_turn).otherwise(names)
 
+    names = headers
+    for step in (lower_ascii, clean, _avoid_keywords, lambda name: F.when(name != "rank", name)):
+        names = F.transform(names, step)
+    # Going through a list of one computes the names once, however often they are referred to.
+    return F.transform(F.array(names), number_clashes)[0]
 
-def dataset_suffix(position: str) -> Column:
-    """Letter the column `position`, counted from 0, like a spreadsheet: a to z, aa, ab..."""
-    letters = []
-    shorter = 0
-    for place in range(5):
-        letter = f"chr(97 + ({position} - {shorter}) div {26**place} % 26)"
-        letters.insert(0, f"if({position} >= {shorter}, {letter}, '')" if place else letter)
-        shorter += 26 ** (place + 1)
-    return F.expr(f"concat({', '.join(letters)})")
 
+def first_of_each(names: Column) -> Column:
+    """The names in a list with every repeat replaced by null, so that positions are kept."""
 
-def endpoint_prefix() -> Column:
-    """`<league_name>_<endpoint_name>` in lower case: how tables and failures name an endpoint."""
-    return F.expr("lower(concat(league_name, '_', endpoint_name))")
+    def blank_repeats(listed: Column) -> Column:
+        return F.transform(
+            listed, lambda name, index: F.when(F.array_position(listed, name) == index + 1, name)
+        )
+
+    return F.transform(F.array(names), blank_repeats)[0]
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+def dataset_suffix(position: Column) -> Column:
+    """Letter a position, counted from 0, like a spreadsheet column: a to z, aa, ab..."""
+    letters = []
+    shorter_suffixes = 0
+    for place in range(5):
+        digit = F.floor((position - shorter_suffixes) / 26**place) % 26
+        letters.insert(0, F.when(position >= shorter_suffixes, F.char(digit + ord("a"))))
+        shorter_suffixes += 26 ** (place + 1)
+    return F.when(position.isNotNull(), F.concat_ws("", *letters))

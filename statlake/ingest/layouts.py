@@ -1,111 +1,133 @@
-"""The layouts of the landed datasets: their column names, their types, and how both drift.
+"""The layouts of the landed datasets: their column names, types, keys and names, and their drift.
 
-Replies are many and layouts are few. Where it can, a report first reduces the datasets to their
-distinct layouts, and does the rest on those.
+Replies are many and layouts are few. Each report reduces a body to a short description where it is
+read, so that only descriptions are shuffled, and drops repeated deliveries among those.
 """
 
-from __future__ import annotations
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.functions import cells
-from statlake.functions.constants import text_array
-from statlake.functions.names import (
-    ascii_lower,
-    canonical_names,
-    compact_names,
-    first_of_each,
-    plain_names,
+from statlake.functions.catalog import required_keys
+from statlake.functions.names import canonical_names, compact_names, first_of_each, plain_name
+from statlake.functions.replies import (
+    cell_kind,
+    column_kinds,
+    parameter,
+    parse_body,
+    parse_params,
+    type_for_kinds,
 )
-from statlake.ingest.loader import MAX_COLUMNS
-from statlake.operators.frames import collect_bounded, with_computed
-from statlake.operators.joins import join_summary
-from statlake.session import materialize
-from statlake.sources import replies
-from statlake.sources.lake import Lake
+from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
+from statlake.sources.schemas import API_RESPONSES, ENDPOINTS
 
-SCHEMAS_TABLE = "table_schemas"
+POSITION = ["endpoint_name", "dataset_pos"]
 
-# Fragments of the headers of common basketball figures.
-STAT_FRAGMENTS = ("pts", "points", "reb", "ast", "assists", "fg", "ft", "player", "team", "min")
+# The splits that give a dashboard's dataset away, in the order in which they are tried.
+CONTENT_HINTS = {
+    "Overall": ["Overall"],
+    "ByHalf": ["1st Half", "2nd Half"],
+    "ByPeriod": ["1st Quarter", "2nd Quarter", "3rd Quarter", "4th Quarter"],
+    "ByScoreMargin": ["Behind", "Ahead", "Tied"],
+    "ByActualMargin": ["Lost", "Won"],
+}
+# The dashboard datasets that always have the same number of rows.
+NAMES_BY_ROWS = {1: "Overall", 2: "ByHalf", 4: "ByPeriod"}
 
-_POSITION = ["endpoint_name", "dataset_pos"]
+# Fragments of the headers of common basketball figures.
+STAT_FRAGMENTS = ["pts", "points", "reb", "ast", "assists", "fg", "ft", "player", "team", "min"]
 
 
-def header_layouts(responses: DataFrame) -> DataFrame:
+def _header_layouts(responses: DataFrame) -> DataFrame:
     """Each endpoint's distinct `headers`, where they were `first` seen, their datasets and rows."""
     return (
-        replies.each_dataset(replies.with_datasets(responses))
-        .selectExpr("response_id", *_POSITION, "headers", "size(rows) AS row_count")
+        responses.withColumn("datasets", parse_body(F.col("body")))
+        .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .select("response_id", *POSITION, "dataset.headers", F.size("dataset.rows").alias("size"))
         .distinct()
         .groupBy("endpoint_name", "headers")
         .agg(
-            F.expr("min(struct(response_id, dataset_pos)) AS first"),
+            F.min(F.struct("response_id", "dataset_pos")).alias("first"),
             F.count("*").alias("datasets"),
-            F.sum("row_count").alias("row_count"),
+            F.sum("size").alias("row_count"),
         )
     )
 
 
-def canonical_name_map(responses: DataFrame) -> DataFrame:
-    """Every header of every layout with its canonical column name, null if it is dropped."""
+def canonical_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header of every landed layout with the name it is stored under, null if dropped."""
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
+    names = canonical_names(F.col("headers"))
     return (
-        header_layouts(responses)
-        .select("*", F.posexplode(canonical_names(F.col("headers"))).alias("column_pos", "name"))
-        .selectExpr(
+        _header_layouts(responses)
+        .select("*", F.posexplode(names).alias("column_pos", "column_name"))
+        .select(
             "first.response_id",
             "first.dataset_pos",
             "column_pos",
             "endpoint_name",
-            "headers[column_pos] AS header",
-            "name AS column_name",
+            F.get("headers", "column_pos").alias("header"),
+            "column_name",
             "row_count",
         )
     )
 
 
-def compact_name_map(responses: DataFrame) -> DataFrame:
-    """The headers that fold into each name of the two older styles, and where two would clash."""
-    headers = F.col("headers")
+def compact_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which headers fold into each column name of the older loaders, and where two would clash."""
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
     styles = F.map_from_arrays(
-        text_array(["plain", "reserved"]), F.array(plain_names(headers), compact_names(headers))
+        F.lit(["plain", "reserved"]),
+        F.array(F.transform("headers", plain_name), compact_names(F.col("headers"))),
     )
+    names_before = F.slice("names", 1, F.col("column_pos"))
+    earlier_uses = F.col("column_pos") - F.size(F.array_remove(names_before, F.col("column_name")))
+    # A layout has a name from its first use on, and clashes from its second.
+    having = F.when(F.col("earlier_uses") == 0, F.col("datasets")).otherwise(0)
+    clashing = F.when(F.col("earlier_uses") == 1, F.col("datasets")).otherwise(0)
     return (
-        header_layouts(responses)
+        _header_layouts(responses)
         .select("*", F.explode(styles).alias("style", "names"))
-        .selectExpr("*", "posexplode(names) AS (at, column_name)")
-        .withColumn("earlier", F.expr("at - size(array_remove(slice(names, 1, at), column_name))"))
+        .select("*", F.posexplode("names").alias("column_pos", "column_name"))
+        .withColumn("earlier_uses", earlier_uses)
         .groupBy("style", "endpoint_name", "column_name")
         .agg(
-            F.expr("sort_array(collect_set(headers[at])) AS spellings"),
-            F.expr("sum(if(earlier = 0, datasets, 0)) AS datasets"),
-            F.expr("sum(if(earlier = 1, datasets, 0)) AS clashing_datasets"),
+            F.sort_array(F.collect_set(F.get("headers", "column_pos"))).alias("spellings"),
+            F.sum(having).alias("datasets"),
+            F.sum(clashing).alias("clashing_datasets"),
         )
     )
 
 
-def _marked_datasets(responses: DataFrame) -> DataFrame:
-    return replies.filled_datasets(replies.with_datasets(responses, marked=True), marked=True)
-
-
-def _with_column_names(layouts: DataFrame) -> DataFrame:
-    """Add `names`: the plain form of each header, or null where an earlier header has the same."""
-    plain = with_computed(layouts, "names", plain_names(F.col("headers")))
-    return plain.withColumn("names", first_of_each(F.col("names")))
+def infer_table_schemas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Infer each endpoint table's column types from all of its landed cells, and save them.
 
+    Types widen where replies disagree. A quoted cell is always text, so zero-padded ids stay whole.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
-def infer_schemas(responses: DataFrame) -> DataFrame:
-    """The type of every column of every endpoint table, inferred from all of its landed cells."""
-    distinct = responses.where("body IS NOT NULL").dropDuplicates(["response_id"])
-    cell = F.get("cells", "at")
-    column_type = F.coalesce(cells.type_for_kinds(F.bit_or(cells.cell_kind(cell))), F.lit("string"))
-    return (
-        _with_column_names(_marked_datasets(distinct))
-        .selectExpr(*_POSITION, "names", "explode(rows) AS cells")
-        .selectExpr(*_POSITION, "cells", "posexplode(names) AS (at, column_name)")
-        .where("column_name IS NOT NULL")
-        .groupBy(*_POSITION, "column_name")
+    cell = F.get("cells", "column_pos")
+    column_type = F.coalesce(type_for_kinds(F.bit_or(cell_kind(cell))), F.lit("string"))
+    columns = (
+        responses.where(F.col("body").isNotNull())
+        .select("response_id", "endpoint_name", "body")
+        .distinct()
+        .withColumn("datasets", parse_body(F.col("body"), marked=True))
+        .select("endpoint_name", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .withColumn("names", first_of_each(F.transform("dataset.headers", plain_name)))
+        .select(*POSITION, "names", F.explode("dataset.rows").alias("cells"))
+        .select(*POSITION, "cells", F.posexplode("names").alias("column_pos", "column_name"))
+        .where(F.col("column_name").isNotNull())
+        .groupBy(*POSITION, "column_name")
         .agg(
             column_type.alias("column_type"),
             F.count(cell).alias("filled_cells"),
@@ -113,73 +135,222 @@ def infer_schemas(responses: DataFrame) -> DataFrame:
         )
     )
 
-
-def save_schemas(lake: Lake) -> DataFrame:
-    """Replace the saved schemas with those inferred from all responses, and return them."""
-    with lake.commit() as change:
-        return change.replace(SCHEMAS_TABLE, infer_schemas(lake.responses()))
+    target = paths.new_load("table_schemas", "snapshot")
+    columns.write.parquet(target)
+    return spark.read.schema(columns.schema).parquet(target)
 
 
-def saved_types(lake: Lake, endpoint: str, dataset_pos: int) -> dict[str, str]:
-    """The saved type of each plain column of one endpoint table; empty if none was saved."""
-    if not lake.has(SCHEMAS_TABLE):
-        return {}
-    table = (F.col("endpoint_name") == endpoint) & (F.col("dataset_pos") == dataset_pos)
-    known = lake.read(SCHEMAS_TABLE).where(table).where("filled_cells > 0")
-    return dict(collect_bounded(known.select("column_name", "column_type"), MAX_COLUMNS, "columns"))
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that replies add, omit or retype compared with each table's first dataset."""
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
-
-def schema_drift(responses: DataFrame) -> DataFrame:
-    """Columns that datasets add, omit or retype, against the earliest one at their position."""
-    kinds = F.transform("headers", lambda _, at: cells.column_kinds(F.col("rows"), at))
-    place = F.struct(*replies.RESPONSE_ORDER)
+    kinds = F.transform("dataset.headers", lambda _, at: column_kinds(F.col("dataset.rows"), at))
     shapes = (
-        _marked_datasets(responses)
-        .select(*replies.RESPONSE_ORDER, *_POSITION, "headers", kinds.alias("kinds"))
+        responses.withColumn("datasets", parse_body(F.col("body"), marked=True))
+        .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .where(F.size("dataset.rows") > 0)
+        .select("fetched_at", "response_id", *POSITION, "dataset.headers", kinds.alias("kinds"))
         .distinct()
-        .groupBy(*_POSITION, "headers", "kinds")
-        .agg(F.count("*").alias("datasets"), F.min(place).alias("first"))
+        .groupBy(*POSITION, "headers", "kinds")
+        .agg(
+            F.count("*").alias("datasets"),
+            F.min(F.struct("fetched_at", "response_id")).alias("first"),
+        )
     )
-    column_types = F.transform("kinds", cells.type_for_kinds)
-    entries = F.arrays_zip(F.col("names").alias("name"), column_types)
+
+    names = first_of_each(F.transform("headers", plain_name))
+    entries = F.arrays_zip(names.alias("name"), F.transform("kinds", type_for_kinds))
     types = F.map_from_entries(F.filter(entries, lambda entry: entry["name"].isNotNull()))
-    typed = materialize(
-        _with_column_names(shapes).select(*_POSITION, "datasets", "first", types.alias("types"))
+    typed = shapes.select(*POSITION, "datasets", "first", types.alias("types")).checkpoint()
+
+    baselines = typed.groupBy(*POSITION).agg(F.min_by("types", "first").alias("baseline"))
+    if baselines.count() <= MAX_BROADCAST_ROWS:
+        baselines = F.broadcast(baselines)
+
+    name = F.col("column_name")
+    drift = (
+        F.when(~F.map_contains_key("baseline", name), "added")
+        .when(~F.map_contains_key("types", name), "omitted")
+        .when(F.try_element_at("types", name) != F.try_element_at("baseline", name), "retyped")
     )
-    baselines = typed.groupBy(*_POSITION).agg(F.min_by("types", "first").alias("baseline"))
-    drift = """CASE WHEN NOT map_contains_key(baseline, column_name) THEN 'added'
-                    WHEN NOT map_contains_key(types, column_name) THEN 'omitted'
-                    WHEN types[column_name] != baseline[column_name] THEN 'retyped' END"""
+    all_names = F.array_union(F.map_keys("types"), F.map_keys("baseline"))
     return (
-        join_summary(typed, baselines, _POSITION)
-        .selectExpr("*", "explode(array_union(map_keys(types), map_keys(baseline))) AS column_name")
-        .selectExpr("*", f"{drift} AS drift", "baseline[column_name] AS baseline_type")
-        .where("drift IS NOT NULL")
-        .groupBy(*_POSITION, "column_name", "drift", "baseline_type")
+        typed.join(baselines, POSITION)
+        .withColumn("column_name", F.explode(all_names))
+        .withColumns({"drift": drift, "baseline_type": F.try_element_at("baseline", name)})
+        .where(F.col("drift").isNotNull())
+        .groupBy(*POSITION, "column_name", "drift", "baseline_type")
         .agg(F.sum("datasets").alias("datasets"), F.min("first.fetched_at").alias("first_seen_at"))
     )
 
 
-def reply_profile(responses: DataFrame) -> DataFrame:
-    """Per endpoint and dataset position: how often it comes and is empty, and its shape.
+def endpoint_reply_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each endpoint's datasets look like, to assess a new endpoint before collecting it.
 
-    `stat_columns` are the headers of its latest occurrence that look like basketball figures. A
-    position that has none, or is always empty, is not worth a table.
+    `stat_columns` are the headers of a position's latest dataset that look like basketball figures.
+    A position that has none, or is always empty, is not worth a table.
     """
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
+    latest_headers = F.max_by("headers", F.struct("fetched_at", "response_id"))
+    figure = "(?i)" + "|".join(STAT_FRAGMENTS)
     return (
-        replies.each_dataset(replies.with_datasets(responses))
-        .selectExpr(*replies.RESPONSE_ORDER, *_POSITION, "headers", "size(rows) AS row_count")
+        responses.withColumn("datasets", parse_body(F.col("body")))
+        .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .withColumn("size", F.size("dataset.rows"))
+        .select("fetched_at", "response_id", *POSITION, "dataset.headers", "size")
         .distinct()
-        .groupBy(*_POSITION)
+        .groupBy(*POSITION)
         .agg(
-            F.expr("count(*) AS datasets"),
-            F.expr("count_if(row_count = 0) AS empty_datasets"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("min(size(headers)) AS min_columns"),
-            F.expr("max(size(headers)) AS max_columns"),
-            F.filter(
-                F.max_by("headers", F.struct(*replies.RESPONSE_ORDER)),
-                lambda header: ascii_lower(header).rlike("|".join(STAT_FRAGMENTS)),
-            ).alias("stat_columns"),
+            F.count("*").alias("datasets"),
+            F.count_if(F.col("size") == 0).alias("empty_datasets"),
+            F.sum("size").alias("row_count"),
+            F.min(F.size("headers")).alias("min_columns"),
+            F.max(F.size("headers")).alias("max_columns"),
+            F.filter(latest_headers, lambda header: header.rlike(figure)).alias("stat_columns"),
+        )
+    )
+
+
+def with_absent_keys(datasets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add `added_keys`, the endpoint's keys that no header gives, and their `added_values`.
+
+    `datasets` has `headers` and the request's `parameters`. Each key goes in front of those before
+    it, so the last required parameter comes first. An endpoint outside the catalog has no keys.
+    """
+
+    def with_spellings(key: Column) -> Column:
+        stems = F.when(key == "season", F.lit(["season", "seasonid"])).otherwise(
+            F.array(plain_name(key))
+        )
+        nullable = F.transform(stems, lambda stem: F.concat(stem, F.lit("nullable")))
+        return F.struct(key.alias("name"), F.concat(stems, nullable).alias("spellings"))
+
+    def absent_from(names: Column) -> Column:
+        return F.filter("keys", lambda key: ~F.arrays_overlap(key["spellings"], names))["name"]
+
+    keys = F.transform(F.reverse(required_keys()), with_spellings)
+    endpoint_keys = catalog.select("endpoint_name", keys.alias("keys"))
+    absent = F.transform(F.array(F.transform("headers", plain_name)), absent_from)[0]
+    return (
+        datasets.join(F.broadcast(endpoint_keys), "endpoint_name", "left")
+        .withColumn("added_keys", F.coalesce(absent, F.array()))
+        .withColumn("added_values", F.transform("added_keys", parameter))
+        .drop("keys")
+    )
+
+
+def add_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request keys and the time that a load adds to make each non-empty dataset traceable.
+
+    Replies often leave out the game, player or season that they were asked for.
+    """
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+
+    datasets = (
+        responses.join(F.broadcast(catalog), "endpoint_name", "left_semi")
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .where(F.size("dataset.rows") > 0)
+        .select("response_id", *POSITION, "fetched_at", "parameters", "dataset.headers")
+    )
+    has_time = F.exists("headers", lambda header: F.lower(header) == "data_collected_date")
+    return (
+        with_absent_keys(datasets, catalog)
+        .select(
+            "response_id",
+            "dataset_pos",
+            "endpoint_name",
+            "added_keys",
+            "added_values",
+            F.when(~has_time, F.col("fetched_at")).alias("added_time"),
         )
+        .distinct()
+    )
+
+
+def dataset_names(datasets: Column, catalog: DataFrame, endpoint: str) -> Column:
+    """For each of a dashboard's `datasets`: its dataset_pos, dataset_name and matched_by.
+
+    Four passes each offer every dataset a list of names: by its width, by the splits in its
+    GROUP_VALUE column, by its number of rows, and from whatever the catalog still documents. A
+    dataset takes the first offer that no other has taken. All this happens within the reply's row.
+    """
+    entry = catalog.where(F.col("endpoint_name") == endpoint).select(F.inline("expected_data"))
+    documented = (
+        entry.where(F.col("dataset_name").isNotNull())
+        .select(F.lower("dataset_name").alias("name"), F.array_size("headers").alias("width"))
+        .collect()
+    )
+    widths = Counter(row.width for row in documented if row.width is not None)
+    names_by_width = {row.width: row.name for row in documented if widths[row.width] == 1}
+
+    def by_number(number: Column, names: dict[int, str]) -> Column:
+        offers = [F.when(number == count, name.lower()) for count, name in names.items()]
+        return F.array_compact(F.array(*offers).cast("array<string>"))
+
+    def hinted_by(text: Column) -> Column:
+        offers = [
+            F.when(text.rlike("|".join(hints)), name.lower())
+            for name, hints in CONTENT_HINTS.items()
+        ]
+        return F.array_compact(F.array(*offers))
+
+    def offers(dataset: Column, position: Column) -> Column:
+        # No hint holds a line break, so searching the joined cells finds exactly the same hints.
+        split_at = F.array_position(dataset["headers"], "GROUP_VALUE").cast("int") - 1
+        splits = F.array_join(F.transform(dataset["rows"], lambda row: F.get(row, split_at)), "\n")
+        fallback = F.concat(F.lit("dataframe_"), position)
+        passes = {
+            "width": by_number(F.size(dataset["headers"]), names_by_width),
+            "content": F.transform(F.array(splits), hinted_by)[0],
+            "rows": by_number(F.size(dataset["rows"]), NAMES_BY_ROWS),
+            "leftover": F.array(*(F.lit(row.name) for row in documented), fallback),
+        }
+        return F.array(
+            *(
+                F.struct(
+                    F.lit(pass_no).alias("pass_no"),
+                    position.alias("dataset_pos"),
+                    F.lit(matched_by).alias("matched_by"),
+                    names.alias("names"),
+                )
+                for pass_no, (matched_by, names) in enumerate(passes.items())
+            )
+        )
+
+    def take(named: Column, offer: Column) -> Column:
+        free = F.get(F.array_except(offer["names"], named["dataset_name"]), 0)
+        declined = F.array_contains(named["dataset_pos"], offer["dataset_pos"]) | free.isNull()
+        choice = F.struct(
+            offer["dataset_pos"].alias("dataset_pos"),
+            free.alias("dataset_name"),
+            offer["matched_by"].alias("matched_by"),
+        )
+        return F.when(declined, named).otherwise(F.concat(named, F.array(choice)))
+
+    in_turn = F.sort_array(F.flatten(F.transform(datasets, offers)))
+    none = F.array().cast("array<struct<dataset_pos:int, dataset_name:string, matched_by:string>>")
+    return F.sort_array(F.aggregate(in_turn, none, take))
+
+
+def match_dataset_names(
+    spark: SparkSession, data_dir: str, *, endpoint: str = "PlayerSplitsDashboard"
+) -> DataFrame:
+    """A name for each unlabelled, shuffled dataset of a dashboard, and the pass that chose it."""
+    paths = TablePaths(spark, data_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+
+    return (
+        responses.where(F.col("endpoint_name") == endpoint)
+        .withColumn("datasets", parse_body(F.col("body")))
+        .select("response_id", F.inline(dataset_names(F.col("datasets"), catalog, endpoint)))
+        .distinct()
     )

@@ -1,68 +1,395 @@
-"""Collecting endpoints into the stacked tables that planning and the reports read.
+"""Collecting endpoints into game_stats and keyed_stats, which planning and the reports read.
 
-In game_stats and keyed_stats, the rows of one league, endpoint and dataset make up one endpoint
-table. A job finds what such a table lacks, takes it from the landed replies and appends it.
-What is missing is always derived from what is stored, so a stopped job is simply run again.
+In these two, the rows of one league, endpoint and dataset make up one endpoint table. A job finds
+what such a table lacks, takes it from the landed replies and writes it as one load. What is missing
+is always derived from what is stored, so a stopped job is simply run again, and a request whose
+calls all failed is asked for again.
 """
 
-from __future__ import annotations
+import logging
+import re
+from datetime import datetime
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.functions.cells import convert
-from statlake.functions.names import compact_names, dataset_suffix
-from statlake.operators import gaps
-from statlake.operators.gaps import GAME
-from statlake.operators.ordering import least_per_key
-from statlake.plans.backlog import missing_games
-from statlake.plans.stored_summary import extend_summary
-from statlake.sources import replies, schemas
-from statlake.sources.lake import Lake
-from statlake.sources.replies import RESPONSE_ORDER, Field
+from statlake.calls.failures import merge_into_failure_log
+from statlake.functions.catalog import (
+    AS_OF,
+    CURRENT_SEASON,
+    FIRST_SEASON,
+    NEXT_SEASON,
+    planned_keys,
+    start_year,
+)
+from statlake.functions.names import dataset_suffix, plain_name
+from statlake.functions.replies import (
+    parameter,
+    parse_body,
+    parse_params,
+    read_cell,
+    total_rows,
+    typed_rows,
+)
+from statlake.operators.joins import join_around_hot_keys
+from statlake.plans.backlog import plan_missing_work
+from statlake.sources.folders import (
+    TablePaths,
+    ensure_checkpoint_dir,
+    full_schema,
+    may_hold_part,
+    scratch_folder,
+)
+from statlake.sources.schemas import (
+    API_RESPONSES,
+    ENDPOINTS,
+    FAILED_API_CALLS,
+    GAME_STATS,
+    KEYED_STATS,
+    MASTER_GAMES,
+    MASTER_PLAYERS,
+)
+
+log = logging.getLogger(__name__)
+
+GAME = ["league_name", "game_id"]
+PLAYER_SEASON = ["league_name", "player_id", "season"]
+
 
-TABLE_FOLDERS = ["endpoint_name", "dataset"]
+def _stacked_rows(answers: DataFrame, columns: list[tuple[str, str]], *kept: str) -> DataFrame:
+    """The rows of the answers' `datasets` in a stacked table's typed columns, and any `kept` ones.
 
+    Columns that `answers` already has, such as the request's keys, win over the reply's own. Cells
+    that fit no column are kept in `other_cells`.
+    """
+    datasets = (
+        answers.select("*", F.posexplode("datasets").alias("dataset_pos", "reply"))
+        .where(F.size("reply.rows") > 0)
+        .select(
+            *(name for name in answers.columns if name not in ("body", "datasets")),
+            dataset_suffix(F.col("dataset_pos")).alias("dataset"),
+            F.col("fetched_at").alias("data_collected_date"),
+            "reply.headers",
+            "reply.rows",
+        )
+    )
+    from_reply = {name: data_type for name, data_type in columns if name not in datasets.columns}
+    return typed_rows(datasets, from_reply).select(*dict(columns), *kept, "row_pos", "other_cells")
 
-def stacked_rows(datasets: DataFrame, table: str, *kept: str) -> DataFrame:
-    """The rows of datasets in the declared columns of game_stats or keyed_stats.
 
-    Columns that `datasets` already has, such as the request's keys, win over the reply's own.
-    Cells that fit no declared column are kept in `other_cells`.
+def collect_game_endpoint(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    endpoint: str = "GameBoxBasicV3",
+    since_season: int = FIRST_SEASON,
+    until_season: int = CURRENT_SEASON,
+) -> DataFrame:
+    """Append the earliest good reply for each game that a per-game endpoint lacks.
+
+    All of the reply's datasets are stored. Returns the new rows of the primary one.
     """
-    tagged = datasets.withColumns(
-        {"dataset": dataset_suffix("dataset_pos"), "data_collected_date": F.col("fetched_at")}
-    )
-    given = set(tagged.columns)
-    fields = [Field(*column) for column in schemas.COLUMNS[table].items() if column[0] not in given]
-    rows = replies.dataset_rows(tagged, fields, naming=compact_names, leftovers="other_cells")
-    return schemas.conform(rows, table, *kept, "row_pos", "other_cells")
-
-
-def typed_parameter(key: str) -> Column:
-    """A request key among the `parameters`, in the type that the stacked tables give it."""
-    types = {**schemas.COLUMNS["game_stats"], **schemas.COLUMNS["keyed_stats"]}
-    return convert(replies.parameter(key), types[key])
-
-
-def keyed_responses(lake: Lake, endpoint: str, keys: Sequence[str], *kept: str) -> DataFrame:
-    """An endpoint's responses that name all of `keys` among their parameters."""
-    calls = replies.with_parameters(replies.of_endpoints(lake.read("api_responses"), [endpoint]))
-    values = [typed_parameter(key).alias(key) for key in keys]
-    keyed = calls.select(*gaps.ENDPOINT_TABLE, *values, *RESPONSE_ORDER, "body", *kept)
-    return keyed.dropna(subset=list(keys))
-
-
-def collect_games(lake: Lake, endpoint: str, years: range) -> DataFrame:
-    """Append the earliest good reply for each game of `years` that is missing; return the rows."""
-    missing = missing_games(lake.read("master_games"), lake.read("game_stats"), [endpoint], years)
-    answered = replies.with_datasets(keyed_responses(lake, endpoint, ["game_id"]))
-    first = least_per_key(answered.where(replies.FIRST_HAS_ROWS).drop("body"), GAME, RESPONSE_ORDER)
-    datasets = replies.filled_datasets(first.join(missing, GAME, "left_semi"))
-    with lake.commit() as change:
-        rows = stacked_rows(datasets, "game_stats")
-        appended = change.append("game_stats", rows, partition_by=TABLE_FOLDERS)
-        extend_summary(lake, change, appended)
-    return appended
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
+    stored = game_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
+    missing = (
+        master_games.where(start_year(F.col("season")).between(since_season, until_season))
+        .select(*GAME)
+        .distinct()
+        .join(stored.select(*GAME).distinct(), GAME, "left_anti")
+    )
+
+    answer = F.struct("endpoint_name", "fetched_at", "datasets")
+    answers = (
+        responses.where(F.col("endpoint_name") == endpoint)
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
+        .groupBy("league_name", parameter("game_id").alias("game_id"))
+        .agg(F.min_by(answer, F.struct("fetched_at", "response_id")).alias("first"))
+        .join(missing, GAME, "left_semi")
+        .select(*GAME, "first.*")
+    )
+
+    rows = _stacked_rows(answers, game_stats.dtypes)
+    target = paths.new_load("game_stats", "append")
+    rows.sortWithinPartitions("dataset", *GAME).write.parquet(target)
+
+    appended = spark.read.schema(rows.schema).parquet(target)
+    return appended.where(F.col("dataset") == "a").select(
+        *GAME,
+        "row_pos",
+        "team_id",
+        "player_id",
+        "time_played",
+        "points",
+        "rebounds",
+        "assists",
+        "turnovers",
+        "data_collected_date",
+    )
+
+
+def collect_planned_work(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
+) -> DataFrame:
+    """Work off the plan: store the earliest good reply to each open request that has keys.
+
+    Returns, per league and endpoint with such requests, how many were `planned`, `collected` and
+    are `still_open`, and the `rows_stored`. The next plan is shorter by those collected.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    paths = TablePaths(spark, data_dir, output_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    work = plan_missing_work(
+        spark, data_dir, output_dir, since_season=since_season, until_season=until_season
+    )
+
+    # The keys travel as one struct, in which the nulls of unused keys compare as equal.
+    table = ["league_name", "endpoint_name"]
+    key_types = dict(work.drop(*table).dtypes)
+    plan = work.dropna("all", subset=list(key_types)).select(
+        *table, F.struct(*key_types).alias("request")
+    )
+
+    regular = catalog.where(F.col("master").isNull() & (F.col("priority") != "None"))
+    endpoint_keys = regular.select("endpoint_name", planned_keys().alias("keys"))
+    requested = [
+        F.when(F.array_contains("keys", key), read_cell(parameter(key), data_type)).alias(key)
+        for key, data_type in key_types.items()
+    ]
+    answer = F.struct("fetched_at", "datasets")
+    answers = (
+        responses.join(F.broadcast(endpoint_keys), "endpoint_name")
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
+        .groupBy(*table, F.struct(*requested).alias("request"))
+        .agg(F.min_by(answer, F.struct("fetched_at", "response_id")).alias("first"))
+        .join(plan, plan.columns, "left_semi")
+        .select(*plan.columns, "first.*")
+        .checkpoint()
+    )
+
+    per_game = F.col("request.game_id").isNotNull()
+    for name, stats, belongs in (
+        ("game_stats", game_stats, per_game),
+        ("keyed_stats", keyed_stats, ~per_game),
+    ):
+        # Rows are filed under the request's keys, and keep their own where it has none.
+        keys = {key: F.coalesce(f"request.{key}", key) for key in key_types if key in stats.columns}
+        (
+            _stacked_rows(answers.where(belongs), stats.dtypes, "request")
+            .withColumns(keys)
+            .drop("request")
+            .sortWithinPartitions("endpoint_name", "dataset")
+            .write.parquet(paths.new_load(name, "append"))
+        )
+
+    collected = answers.groupBy(*table).agg(
+        F.count("*").alias("collected"), F.sum(total_rows(F.col("datasets"))).alias("rows_stored")
+    )
+    return (
+        plan.groupBy(*table)
+        .agg(F.count("*").alias("planned"))
+        .join(collected, table, "left")
+        .fillna(0)
+        .withColumn("still_open", F.col("planned") - F.col("collected"))
+    )
+
+
+def _is_about_request(dataset: Column) -> Column:
+    """Whether all of a dataset's player and season cells, if it has any, are the request's."""
+
+    def agrees(names: Column, key: str, data_type: str) -> Column:
+        position = F.array_position(names, key.replace("_", "")).cast("int")
+        return (position == 0) | F.forall(
+            dataset["rows"],
+            lambda row: read_cell(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
+        )
+
+    return F.forall(
+        F.array(F.transform(dataset["headers"], plain_name)),
+        lambda names: agrees(names, "player_id", "bigint") & agrees(names, "season", "string"),
+    )
+
+
+def collect_player_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    endpoint: str = "PlayerSplitsDashboard",
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Store the latest reply for each listed player-season that has none; report every outcome.
+
+    The service sometimes answers with another player or season, and such datasets are left out.
+    Player-seasons that yield nothing enter the failure log.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
+    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+
+    stored = keyed_stats.where(F.col("endpoint_name") == endpoint).select(*PLAYER_SEASON).distinct()
+    listed = master_players.select(*PLAYER_SEASON).dropna().distinct()
+    call = F.struct("fetched_at", "error_message", "body")
+    latest_calls = (
+        responses.where(F.col("endpoint_name") == endpoint)
+        .withColumn("parameters", parse_params(F.col("params")))
+        .groupBy(
+            "league_name",
+            read_cell(parameter("player_id"), "bigint").alias("player_id"),
+            parameter("season").alias("season"),
+        )
+        .agg(F.max_by(call, F.struct("fetched_at", "response_id")).alias("call"))
+        .select(*PLAYER_SEASON, "call.*")
+    )
+
+    # Invalid datasets become null, so that the others keep their positions.
+    valid = F.transform(
+        "reply",
+        lambda dataset: F.when((F.size(dataset["rows"]) > 0) & _is_about_request(dataset), dataset),
+    )
+    outcome = (
+        F.when(F.col("player_id") <= 0, "invalid")
+        .when(F.col("fetched_at").isNull(), "not_fetched")
+        .when(F.col("error_message").isNotNull(), "error")
+        .when(F.coalesce(total_rows(F.col("reply")), F.lit(0)) == 0, "empty")
+        .when(F.size(F.array_compact("valid")) == 0, "rejected")
+        .otherwise("stored")
+    )
+    is_stored = F.col("outcome") == "stored"
+    has_failed = ~F.col("outcome").isin("stored", "not_fetched")
+    items = (
+        listed.join(stored, PLAYER_SEASON, "left_anti")
+        .join(latest_calls, PLAYER_SEASON, "left")
+        .withColumn("reply", parse_body(F.col("body")))
+        .withColumns({"endpoint_name": F.lit(endpoint), "valid": valid})
+        .withColumn("outcome", outcome)
+        .withColumn("datasets", F.when(is_stored, F.col("valid")).otherwise(F.array()))
+        .drop("body", "reply", "valid")
+        .checkpoint()
+    )
+
+    timed = items.withColumn("collected_at", F.col("fetched_at"))
+    rows = _stacked_rows(timed, keyed_stats.dtypes, "collected_at")
+    rows.sortWithinPartitions("dataset").write.parquet(paths.new_load("keyed_stats", "append"))
+
+    message = (
+        F.when(F.col("outcome") == "invalid", "Invalid player id: not a positive number")
+        .when(F.col("outcome") == "empty", "The reply had no rows")
+        .when(F.col("outcome") == "rejected", "Every dataset was about another player or season")
+        .otherwise(F.col("error_message"))
+    )
+    failures = items.where(has_failed).select(
+        F.lower(F.concat_ws("_", "league_name", "endpoint_name")).alias("endpoint_prefix"),
+        F.lit("player_season_combinations").alias("id_column"),
+        F.concat_ws("_", "player_id", "season").alias("id_value"),
+        message.alias("error_message"),
+        F.coalesce("fetched_at", F.lit(as_of.isoformat()).cast("timestamp_ntz")).alias("failed_at"),
+    )
+    merged_log = merge_into_failure_log(failure_log, failures)
+    merged_log.write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+
+    processed, failed = items.agg(F.count_if(is_stored), F.count_if(has_failed)).first()
+    success_rate = 100 * processed / max(processed + failed, 1)
+    log.info("%s: %d processed, %d failed, %.1f%% good", endpoint, processed, failed, success_rate)
+
+    kept = F.array_compact("datasets")
+    return items.select(
+        *PLAYER_SEASON,
+        "outcome",
+        F.size(kept).cast("bigint").alias("datasets_stored"),
+        total_rows(kept).alias("rows_stored"),
+    )
+
+
+def apply_refresh_policy(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    endpoint: str = "PlayerClutchDashboard",
+    current_season: int = CURRENT_SEASON,
+    policy: str = "replacing",
+) -> DataFrame:
+    """Load a player-season endpoint whose figures are running totals; return its primary dataset.
+
+    The current season's totals still move, so under the replacing policy the latest reply replaces
+    a key's stored rows. Other seasons are final, and only fill keys that have no rows, as all do
+    under the stacking policy. The first run splits keyed_stats into a folder per endpoint, so that
+    later runs rewrite only this endpoint and what has been appended since.
+    """
+    if policy not in ("replacing", "stacking"):
+        raise ValueError("The policy must be replacing or stacking")
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    part = "part=" + re.sub(r"\W", "_", endpoint, flags=re.ASCII)
+    affected = [path for path in paths["keyed_stats"] if may_hold_part(path, part)]
+    declared = spark.read.schema(KEYED_STATS).parquet(*affected)
+    keyed_stats = spark.read.schema(full_schema(spark, KEYED_STATS, affected)).parquet(*affected)
+
+    answer = F.struct("endpoint_name", "fetched_at", F.slice("datasets", 1, 1).alias("datasets"))
+    latest = (
+        responses.where(F.col("endpoint_name") == endpoint)
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
+        .groupBy(
+            "league_name",
+            read_cell(parameter("player_id"), "bigint").alias("player_id"),
+            parameter("season").alias("season"),
+        )
+        .agg(F.max_by(answer, F.struct("fetched_at", "response_id")).alias("answer"))
+        .dropna(subset=PLAYER_SEASON)
+        .select(*PLAYER_SEASON, "answer.*")
+        .checkpoint()
+    )
+
+    is_target = (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")
+    stored = keyed_stats.where(is_target)
+    is_replaced = start_year(F.col("season")).eqNullSafe(current_season) & (policy == "replacing")
+    replacing = latest.where(is_replaced)
+    filling = latest.where(~is_replaced).join(
+        stored.select(*PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti"
+    )
+    added = _stacked_rows(replacing.unionByName(filling), declared.dtypes)
+    kept = join_around_hot_keys(stored, replacing.select(PLAYER_SEASON), PLAYER_SEASON, "left_anti")
+
+    refreshed = (
+        keyed_stats.where(~is_target)
+        .unionByName(kept)
+        .unionByName(added, allowMissingColumns=True)
+        .withColumn("part", F.regexp_replace("endpoint_name", r"\W", "_"))
+    )
+    target = paths.new_load("keyed_stats", part)
+    refreshed.write.partitionBy("part").parquet(target)
+
+    written = spark.read.schema(refreshed.schema).parquet(target)
+    return written.where(is_target & (F.col("part") == part.removeprefix("part="))).select(
+        *PLAYER_SEASON,
+        "group_value",
+        "games_played",
+        "minutes_played",
+        "points",
+        "data_collected_date",
+    )

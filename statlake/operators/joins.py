@@ -1,48 +1,61 @@
-"""Lookup joins for rows that have not been aggregated, where one key may dominate."""
+"""Two ways to match a large table, of which one key may hold a third, without a hot task."""
 
-from __future__ import annotations
+import math
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlake.operators.frames import local_frame
+GAME = ["league_name", "game_id"]
+
+# A job counts an aggregate before it broadcasts it, and shuffles one that is longer than this.
+MAX_BROADCAST_ROWS = 100_000
 
-MAX_BROADCAST_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 HOT_KEY_ROWS = 100_000
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+def flag_games(
+    games: DataFrame, endpoints: Sequence[str], how: str = "left", **sources: DataFrame
 ) -> DataFrame:
-    """Join `rows` to a summary that has one row per key and is expected to be short.
+    """Repeat each of the distinct `games` per `endpoint_name`, with one flag for every source.
+
+    A flag such as `stored=game_stats` says whether that source has a row for the game and the
+    endpoint. A null id matches nothing. With `how` 'full', ids that only a source has come too.
 
-    Joining on a league or a status would shuffle a table into a handful of tasks, and Spark's
-    estimate of an aggregate's size is too coarse to avoid that. So the size is checked: a short
-    summary is broadcast, and a long one takes `join_skewed`.
+    Each source is reduced, starting on the map side, to one row per game with a bit for every
+    endpoint. Unlike `collect_set`, that aggregate has a fixed size, so it never falls back to
+    sorting. The far larger grid of games by endpoints is generated after the join.
     """
-    head = summary.take(max_broadcast_rows + 1)
-    if len(head) > max_broadcast_rows:
-        return join_skewed(rows, summary, keys, how)
-    whole = local_frame(rows.sparkSession, head, summary.schema)
-    return rows.join(F.broadcast(whole), list(keys), how)
+    names = F.lit(list(endpoints)).cast("array<string>")
+    number = F.col("endpoint_no")
+    word_no, bit_no = F.shiftright(number, 6), number % 64
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no)
+    words = range(max(math.ceil(len(endpoints) / 64), 1))
+    bit_set = F.array(*(F.bit_or(F.when(word_no == word, bit)) for word in words))
+
+    for flag, rows in sources.items():
+        holders = (
+            rows.where(F.col("endpoint_name").isin(list(endpoints)))
+            .withColumn(
+                "endpoint_no", F.array_position(names, F.col("endpoint_name")).cast("int") - 1
+            )
+            .groupBy(*GAME)
+            .agg(bit_set.alias(flag))
+        )
+        games = games.join(holders, GAME, how)
+
+    flags = {flag: F.getbit(F.get(flag, word_no), bit_no).eqNullSafe(1) for flag in sources}
+    grid = games.select("*", F.posexplode(names).alias("endpoint_no", "endpoint_name"))
+    return grid.withColumns(flags).drop("endpoint_no")
 
 
-def join_skewed(
+def join_around_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: str = "left",
+    how: str,
     *,
-    sizes: DataFrame | None = None,
-    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join `rows` to a lookup that has one row per key, without shuffling the heaviest keys.
@@ -51,23 +64,17 @@ def join_skewed(
     stay spread over the tasks that read them. All other keys take a plain join, in which none is
     both heavy and above a thousandth of the rows. Unlike a salt, this also spreads exact copies,
     and a retried task sends every row to the same place. `how` is inner, left, semi or anti.
-
-    `sizes` spares a scan if the `count` of rows per key is known already. `then` is a further step
-    that never combines different keys. It runs on each part, and so reuses the join's shuffle.
     """
     keys = list(keys)
-    key_hash = _hash_as_typed_in(rows, keys)
-    counted = rows.groupBy(key_hash).count() if sizes is None else sizes.select(key_hash, "count")
-    heavy = counted.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count"))
-    hot_hashes = [row[0] for row in heavy.take(MAX_HOT_KEYS)]
+    # Equal keys must hash alike on both sides, even if one side stores them in a narrower type.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+
+    heavy = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= hot_key_rows)
+    hot_hashes = [row.key_hash for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot_hashes:
-        return then(rows.join(lookup, keys, how))
+        return rows.join(lookup, keys, how)
+
     is_hot = key_hash.isin(hot_hashes)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return then(rows.where(~is_hot).join(lookup, keys, how)).unionByName(then(hot))
-
-
-def _hash_as_typed_in(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Equal keys must hash alike on both sides, even if one side stores them in a narrower type."""
-    types = dict(rows.dtypes)
-    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)

@@ -1,70 +1,33 @@
 """Order-dependent operators that never sort a whole group in one task.
 
-A window partitioned by league or by worker would hand a large share of a table to one task. The
-operators here either aggregate, which combines on the map side, or cut the order into *slices*:
-they work within each slice, and carry a one-row summary from each slice to the next.
+A window partitioned by league or by worker would hand a large share of a table to one task. These
+operators cut the order into *slices* instead. They work within each slice, and carry a one-row
+summary from each slice to the next.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlake.functions.constants import literal
-from statlake.operators.joins import join_summary
-from statlake.session import materialize
-
-SLICE = "_slice"
-SALTS = 64
-
-
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest by the `order` columns, null being lowest."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is least by the `order` columns, null being lowest."""
-    return _one_per_key(rows, keys, order, F.min_by)
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return chosen.select(*keys, "_row.*")
-
-
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], limit: int, rank: str
-) -> DataFrame:
-    """The first `limit` of each group's distinct rows, numbered from 1 in the column `rank`.
-
-    A salted heat comes first, so the final sort sees at most SALTS x `limit` rows per group.
-    """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
-    for partition in ([*group, salt], group):
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        rows = rows.withColumn(rank, place).where(F.col(rank) <= limit)
-    return rows
+from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.sources.folders import ensure_checkpoint_dir
 
 
 def with_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Cut the rows into even ranges of `order`, numbered in the column SLICE.
+    """Cut the rows into even ranges of `order`, numbered in the column `slice`.
 
-    The column `_sequence` counts the rows within each slice, from an arbitrary start. Range
-    bounds come from a sample, so the result is checkpointed: all readers see the same cut, even
-    after an executor is lost.
+    The column `sequence` counts the rows within each slice, from an arbitrary start. Range bounds
+    come from a sample, so the result is checkpointed: all readers see the same cut, even after an
+    executor is lost.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {SLICE: F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(places))
+    ensure_checkpoint_dir(rows.sparkSession)
+    return (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"slice": F.spark_partition_id(), "sequence": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
 
 
 def number_all_rows(
@@ -72,12 +35,12 @@ def number_all_rows(
 ) -> DataFrame:
     """Number all rows from `start` without gaps, as a bigint. One row per slice is fetched."""
     sliced = with_slices(rows, order)
-    spans = sliced.groupBy(SLICE).agg(F.count("*"), F.min("_sequence")).collect()
-    shifts = [0] * (max((span[SLICE] for span in spans), default=0) + 1)
+    spans = sliced.groupBy("slice").agg(F.count("*"), F.min("sequence")).collect()
+    shifts = [0] * (max((span["slice"] for span in spans), default=0) + 1)
     for slice_no, size, first in sorted(spans):
         shifts[slice_no] = start - first
         start += size
-    number = F.col("_sequence") + F.get(literal(shifts, "array<bigint>"), SLICE)
+    number = F.col("sequence") + F.get(F.lit(shifts), "slice")
     return sliced.select(*rows.columns, number.alias(name))
 
 
@@ -89,78 +52,75 @@ def number_rows(
     Only one row per group and slice passes through the window that finds the slices' offsets.
     """
     sliced = with_slices(rows, [*group, *order])
-    spans = sliced.groupBy(*group, SLICE).agg(
-        F.count("*").alias("_rows"), F.max("_sequence").alias("_last")
-    )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy(SLICE))
-    shifts = spans.select(*group, SLICE, (rows_so_far - F.col("_last")).alias("_shift"))
-    return join_summary(sliced, shifts, [*group, SLICE]).select(
-        *rows.columns, F.expr("_sequence + _shift").alias(name)
+    spans = sliced.groupBy(*group, "slice").agg(
+        F.count("*").alias("size"), F.max("sequence").alias("last")
     )
+    rows_so_far = F.sum("size").over(Window.partitionBy(*group).orderBy("slice"))
+    shifts = spans.select(*group, "slice", (rows_so_far - F.col("last")).alias("shift"))
+    shifts = shifts.checkpoint()
+    if shifts.count() <= MAX_BROADCAST_ROWS:
+        shifts = F.broadcast(shifts)
+    number = F.col("sequence") + F.col("shift")
+    return sliced.join(shifts, [*group, "slice"]).select(*rows.columns, number.alias(name))
 
 
-def _runs_within_slices(
+def collapse_runs(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """The pieces into which slice borders cut the runs, numbered from 0 in each slice."""
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
-    changed = F.col(value) != F.col("_before")
-    return (
-        sliced.withColumn("_before", F.lag(value).over(in_slice))
-        .withColumn("_piece", F.count_if(changed).over(in_slice))
-        .groupBy(*group, SLICE, "_piece", value)
+    """One row per longest run of consecutive rows that share the non-null column `value`.
+
+    `sliced` comes from `with_slices`. The result has the group's columns, `run_no` from 1, `value`,
+    `length`, the `first` and `last` row's `order` columns as structs, the `previous` run's value,
+    and `is_last`.
+    """
+    # The pieces into which slice borders cut the runs, numbered from 0 in each slice.
+    in_slice = Window.partitionBy(*group, "slice").orderBy(*order)
+    changed = F.col(value) != F.col("before")
+    pieces = (
+        sliced.withColumn("before", F.lag(value).over(in_slice))
+        .withColumn("piece", F.count_if(changed).over(in_slice))
+        .groupBy(*group, "slice", "piece", value)
         .agg(
             F.min(F.struct(*order)).alias("first"),
             F.max(F.struct(*order)).alias("last"),
             F.count("*").alias("length"),
-            F.max(F.when(changed, F.col("_before"))).alias("previous"),
+            F.max(F.when(changed, F.col("before"))).alias("previous"),
         )
+        .checkpoint()
     )
 
-
-def _carried_into_slices(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per slice: the run that it starts in, the value before it if that differs, and all runs."""
+    # Per slice: the run that it starts in, the value before it if that differs, and all runs.
     whole_group = Window.partitionBy(*group)
-    across_slices = whole_group.orderBy(SLICE)
-    return (
-        pieces.groupBy(*group, SLICE)
+    across_slices = whole_group.orderBy("slice")
+    opens_a_run = ~F.col("head").eqNullSafe(F.col("before"))
+    carried = (
+        pieces.groupBy(*group, "slice")
         .agg(
-            F.min_by(value, "_piece").alias("_head"),
-            F.max_by(value, "_piece").alias("_tail"),
-            F.max("_piece").alias("_changes"),
+            F.min_by(value, "piece").alias("head"),
+            F.max_by(value, "piece").alias("tail"),
+            F.max("piece").alias("changes"),
         )
-        .withColumn("_before", F.lag("_tail").over(across_slices))
-        .withColumn("_opened", F.expr("_changes + if(_head <=> _before, 0, 1)"))
+        .withColumn("before", F.lag("tail").over(across_slices))
+        .withColumn("opened", F.col("changes") + opens_a_run.cast("int"))
         .select(
             *group,
-            SLICE,
-            F.nullif("_before", "_head").alias("_entered_from"),
-            (F.sum("_opened").over(across_slices) - F.col("_changes")).alias("_first_run"),
-            F.sum("_opened").over(whole_group).alias("_runs"),
+            "slice",
+            F.nullif("before", "head").alias("entered_from"),
+            (F.sum("opened").over(across_slices) - F.col("changes")).alias("first_run"),
+            F.sum("opened").over(whole_group).alias("runs"),
         )
     )
 
-
-def collapse_runs(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
-    """One row per longest run of consecutive rows that share the non-null column `value`.
-
-    `sliced` has a SLICE column that never decreases along `order`. The result has the group's
-    columns, `value`, `run_no` from 1, `length`, the `first` and `last` row's `order` columns as
-    structs, the `previous` run's value, and `is_last`.
-    """
-    pieces = materialize(_runs_within_slices(sliced, group, order, value))
     return (
-        pieces.join(_carried_into_slices(pieces, group, value), [*group, SLICE])
-        .withColumn("run_no", F.expr("_first_run + _piece"))
+        pieces.join(carried, [*group, "slice"])
+        .withColumn("run_no", F.col("first_run") + F.col("piece"))
         .groupBy(*group, "run_no", value)
         .agg(
             F.sum("length").alias("length"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.expr("max(coalesce(previous, _entered_from)) AS previous"),
-            F.expr("bool_or(run_no = _runs) AS is_last"),
+            F.max(F.coalesce("previous", "entered_from")).alias("previous"),
+            F.bool_or(F.col("run_no") == F.col("runs")).alias("is_last"),
         )
     )
 
@@ -171,25 +131,27 @@ def with_least_following(
     """Add the least non-null `value` among the rows that come later in the row's group.
 
     If `value` is a struct that starts with the `order` columns, this is the next row that has a
-    value: a forward as-of join that pairs no rows. `sliced` has a SLICE column that never
+    value: a forward as-of join that pairs no rows. `sliced` has a column `slice` that never
     decreases along `order`, such as the hour of a time.
     """
-    valued = sliced.withColumn("_value", value)
+    valued = sliced.withColumn("candidate", value)
     later_slices = (
-        Window.partitionBy(*group).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group)
+        .orderBy(F.desc("slice"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     beyond = (
-        valued.groupBy(*group, SLICE)
-        .agg(F.min("_value").alias("_beyond"))
-        .withColumn("_beyond", F.min("_beyond").over(later_slices))
+        valued.groupBy(*group, "slice")
+        .agg(F.min("candidate").alias("least"))
+        .select(*group, "slice", F.min("least").over(later_slices).alias("beyond"))
     )
     later_rows = (
-        Window.partitionBy(*group, SLICE)
+        Window.partitionBy(*group, "slice")
         .orderBy(*map(F.desc, order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        valued.withColumn("_within", F.min("_value").over(later_rows))
-        .join(beyond, [*group, SLICE])
-        .select(*sliced.columns, F.least("_within", "_beyond").alias(name))
+        valued.withColumn("within", F.min("candidate").over(later_rows))
+        .join(beyond, [*group, "slice"])
+        .select(*sliced.columns, F.least("within", "beyond").alias(name))
     )

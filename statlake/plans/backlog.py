@@ -1,200 +1,519 @@
-"""What each endpoint still lacks. Finding a gap again on the next run is also how calls retry."""
+"""What each endpoint still lacks. Finding a gap again on the next run is also how calls retry.
 
-from __future__ import annotations
+Every job takes the difference between what should be collected and what is stored. Stored tables
+hold many rows per key, and one key may hold a large part of a table, so both sides are reduced to
+their distinct keys before they are joined. Null keys never become work.
+"""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.calls.failures import PLAYER_SEASONS, player_season_text
-from statlake.catalog import Endpoint, League, names
-from statlake.functions.seasons import SEASON_TYPES
-from statlake.operators import gaps
-from statlake.operators.frames import for_each, local_frame, union_all
-from statlake.operators.gaps import ENDPOINT_TABLE
-from statlake.operators.joins import join_skewed
-from statlake.operators.ordering import number_rows, top_per_group
+from statlake.functions.catalog import (
+    FIRST_SEASON,
+    MASTER_TABLES,
+    NEXT_SEASON,
+    SEASON_TYPES,
+    expects_every_game,
+    planned_keys,
+    required_keys,
+    season_label,
+    start_year,
+)
+from statlake.operators.joins import flag_games, join_around_hot_keys
+from statlake.operators.ordering import number_rows
+from statlake.sources.folders import TablePaths, scratch_folder
+from statlake.sources.schemas import (
+    BY_TABLE,
+    ENDPOINTS,
+    FAILED_API_CALLS,
+    GAME_STATS,
+    KEYED_STATS,
+    LEAGUES,
+    MASTER_GAMES,
+    MASTER_PLAYERS,
+    MASTER_TEAMS,
+)
 
+log = logging.getLogger(__name__)
 
-def missing_games(
-    master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str], years: range
-) -> DataFrame:
-    """The games of `years` that each endpoint lacks. Master rows without an id show as one null."""
-    games = gaps.in_seasons(master_games, years).select(*gaps.GAME).distinct()
-    missing = gaps.missing_requests(games, game_stats, endpoints, "game_id")
-    return missing.select("endpoint_name", *gaps.GAME)
+GAME = ["league_name", "game_id"]
+ENDPOINT_TABLE = ["league_name", "endpoint_name"]
+WORK_KEYS = {
+    "game_id": "string",
+    "player_id": "bigint",
+    "team_id": "bigint",
+    "season": "string",
+    "season_type": "string",
+}
 
 
-def newest_first(
-    master_games: DataFrame, game_stats: DataFrame, failures: DataFrame, endpoints: Sequence[str]
+def missing_games_in_seasons(
+    spark: SparkSession, data_dir: str, *, since_season: int = 2020, until_season: int = 2024
 ) -> DataFrame:
-    """Rank the games that are neither in any dataset nor known to fail, undated then newest."""
-    games = gaps.dated_games(master_games).drop("start_year")
-    missing = gaps.missing_requests(games, game_stats, endpoints, "game_id", any_dataset=True)
-    work = gaps.without_failed(missing, failures, "game_id")
-    order = [F.desc_nulls_first("game_date"), F.desc("game_id")]
-    ranked = number_rows(work, ENDPOINT_TABLE, order, "work_rank")
-    return ranked.select("endpoint_name", *gaps.GAME, "game_date", "work_rank")
-
-
-def next_batch(
-    master_games: DataFrame,
-    game_stats: DataFrame,
-    failures: DataFrame,
-    endpoints: Sequence[str],
-    size: int,
-    first_size: int,
+    """The games of a season range that each high-priority per-game endpoint lacks.
+
+    A league's master rows without an id show as one null game, so that they get noticed.
+    """
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+
+    endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
+    games = (
+        master_games.where(start_year(F.col("season")).between(since_season, until_season))
+        .select(*GAME)
+        .distinct()
+    )
+    return (
+        flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
+        .where(~F.col("stored"))
+        .select("endpoint_name", *GAME)
+    )
+
+
+def missing_games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each high-priority per-game endpoint's backlog, undated games and then newest first.
+
+    Games that any dataset of the endpoint holds, or that are known to fail, are left out.
+    """
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
+    games = (
+        master_games.where(F.col("game_id").isNotNull())
+        .groupBy(*GAME)
+        .agg(F.max("game_date").alias("game_date"))
+    )
+    failed = (
+        failure_log.where(F.col("id_column").isin("game_id", "gameid"))
+        .select("endpoint_prefix", F.col("id_value").alias("game_id"))
+        .distinct()
+    )
+    backlog = (
+        flag_games(games, endpoints, stored=game_stats)
+        .where(~F.col("stored"))
+        .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
+        .join(failed, ["endpoint_prefix", "game_id"], "left_anti")
+        .select("endpoint_name", *GAME, "game_date")
+    )
+    newest_first = [F.desc_nulls_first("game_date"), F.desc("game_id")]
+    return number_rows(backlog, ENDPOINT_TABLE, newest_first, "work_rank")
+
+
+def next_game_batch(
+    spark: SparkSession, data_dir: str, *, size: int = 1000, first_size: int = 100
 ) -> DataFrame:
-    """The `size` lowest ids per league and endpoint that are neither stored nor failed.
+    """The `size` lowest game ids per league and endpoint that are neither stored nor failed.
 
     A table without rows gets a trial batch of `first_size` instead, earlier failures included.
-    The lowest failed and unfailed ids are shortlisted apart, so that this choice is made on at
-    most two batches per table and not on the whole backlog.
     """
-    games = gaps.distinct_keys(master_games, "game_id")
-    missing = gaps.missing_requests(games, game_stats, endpoints, "game_id")
-    flagged = gaps.with_failed_flag(missing, failures, "game_id")
-    shortlist = top_per_group(
-        flagged, [*ENDPOINT_TABLE, "failed"], ["game_id"], max(size, first_size), "batch_pos"
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    per_game = catalog.where(F.array_contains("required_params", "game_id"))
+    endpoints = [row.endpoint_name for row in per_game.collect()]
+    games = master_games.where(F.col("game_id").isNotNull()).select(*GAME).distinct()
+    primary = game_stats.where(F.col("dataset") == "a")
+    failed = (
+        failure_log.where(F.col("id_column").isin("game_id", "gameid"))
+        .select("endpoint_prefix", F.col("id_value").alias("game_id"), F.lit(True).alias("failed"))
+        .distinct()
     )
-    started = gaps.stored_keys(game_stats, endpoints).withColumn("started", F.lit(True))
+    shortlist = (
+        flag_games(games, endpoints, stored=primary)
+        .where(~F.col("stored"))
+        .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
+        .join(failed, ["endpoint_prefix", "game_id"], "left")
+    )
+
+    # The lowest failed and unfailed ids are shortlisted apart, first within salted heats, so that
+    # no task sorts a whole backlog and the choice below is made on two batches per table.
+    for heat in (F.pmod(F.xxhash64("game_id"), F.lit(64)), F.lit(0)):
+        by_id = Window.partitionBy(*ENDPOINT_TABLE, "failed", heat).orderBy("game_id")
+        shortlist = shortlist.withColumn("place", F.row_number().over(by_id))
+        shortlist = shortlist.where(F.col("place") <= max(size, first_size))
+
+    started = primary.select(*ENDPOINT_TABLE, F.lit(False).alias("first_run")).distinct()
     by_id = Window.partitionBy(*ENDPOINT_TABLE).orderBy("game_id")
     return (
         shortlist.join(started, ENDPOINT_TABLE, "left")
-        .withColumn("first_run", F.isnull("started"))
-        .where("first_run OR NOT failed")
+        .fillna({"first_run": True})
+        .where(F.col("first_run") | F.col("failed").isNull())
         .withColumn("batch_pos", F.row_number().over(by_id))
         .where(F.col("batch_pos") <= F.when(F.col("first_run"), first_size).otherwise(size))
         .select(*ENDPOINT_TABLE, "game_id", "batch_pos", "first_run")
     )
 
 
-def missing_entities(
-    masters: Mapping[str, DataFrame],
-    keyed_stats: DataFrame,
-    failures: DataFrame,
-    endpoints: Sequence[Endpoint],
+def missing_players_and_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, highest first, the ids that each single-key endpoint has neither stored nor failed."""
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    single_key = (
+        catalog.where(F.size("required_params") == 1)
+        .select("endpoint_name", F.get("required_params", 0).alias("id_column"))
+        .where(F.col("id_column").isin("player_id", "team_id"))
+    )
+    players = master_players.select("league_name", "player_id", F.lit("player_id"))
+    teams = master_teams.select("league_name", "team_id", F.lit("team_id"))
+    wanted = (
+        players.union(teams)
+        .toDF("league_name", "entity_id", "id_column")
+        .where(F.col("entity_id").isNotNull())
+        .distinct()
+        .join(F.broadcast(single_key), "id_column")
+    )
+
+    endpoints = [row.endpoint_name for row in single_key.collect()]
+    is_player = F.col("id_column") == "player_id"
+    stored = (
+        keyed_stats.where(F.col("endpoint_name").isin(endpoints))
+        .join(F.broadcast(single_key), "endpoint_name")
+        .withColumn("entity_id", F.when(is_player, F.col("player_id")).otherwise(F.col("team_id")))
+        .select(*ENDPOINT_TABLE, "entity_id")
+        .distinct()
+    )
+    failed = (
+        failure_log.where(F.col("id_column").isin("player_id", "playerid", "team_id", "teamid"))
+        .replace({"playerid": "player_id", "teamid": "team_id"}, subset="id_column")
+        .select("endpoint_prefix", "id_column", "id_value")
+        .distinct()
+    )
+
+    backlog = (
+        wanted.join(stored, stored.columns, "left_anti")
+        .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
+        .withColumn("id_value", F.col("entity_id").cast("string"))
+        .join(failed, failed.columns, "left_anti")
+        .select("endpoint_name", "league_name", "entity_id", "id_column")
+    )
+    return number_rows(backlog, ENDPOINT_TABLE, [F.desc("entity_id")], "work_rank")
+
+
+def master_rows_without_data(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    game_endpoints: Sequence[str] = ("GameBoxBasicV3", "GameBoxWorkloadV3"),
+    player_endpoints: Sequence[str] = ("PlayerCareer",),
 ) -> DataFrame:
-    """Rank, highest first, the ids that each single-key endpoint has neither stored nor failed.
+    """Master game and player rows, repeats kept, whose id an endpoint's primary dataset lacks.
 
-    `masters` maps an id column, such as player_id, to the master table that lists it.
+    As with SQL's NOT IN, a row without an id is only returned while its league has nothing stored.
+    That is done by letting every stored id also cover the null id, and comparing structs, in which
+    nulls are equal.
     """
+    paths = TablePaths(spark, data_dir)
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
-    def backlog(id_column: str, master: DataFrame) -> DataFrame:
-        single_key = names(e for e in endpoints if e.required_params == (id_column,))
-        ids = gaps.distinct_keys(master, id_column)
-        missing = gaps.missing_requests(ids, keyed_stats, single_key, id_column, any_dataset=True)
-        return gaps.without_failed(missing, failures, id_column).select(
-            "endpoint_name",
+    def compare(
+        master: DataFrame, stats: DataFrame, endpoints: list[str], id_column: str
+    ) -> DataFrame:
+        id_text = F.col(id_column).cast("string").alias("id_value")
+        rows = master.select(
+            F.explode(F.lit(endpoints).cast("array<string>")).alias("endpoint_name"),
             "league_name",
-            F.col(id_column).alias("entity_id"),
-            F.lit(id_column).alias("id_column"),
+            F.struct(id_text).alias("id"),
+            "season",
+        )
+        covered = (
+            stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
+            .where(F.col(id_column).isNotNull())
+            .select(*ENDPOINT_TABLE, F.explode(F.array(id_text, F.lit(None))).alias("id_value"))
+            .distinct()
+            .select(*ENDPOINT_TABLE, F.struct("id_value").alias("id"))
         )
+        absent = join_around_hot_keys(rows, covered, covered.columns, "left_anti")
+        return absent.select("endpoint_name", "league_name", "id.id_value", "season")
 
-    work = union_all(backlog(id_column, master) for id_column, master in masters.items())
-    return number_rows(work, ENDPOINT_TABLE, [F.desc("entity_id")], "work_rank")
+    games = compare(master_games, game_stats, list(game_endpoints), "game_id")
+    players = compare(master_players, keyed_stats, list(player_endpoints), "player_id")
+    return games.unionByName(players)
 
 
-def rows_without_data(
-    master: DataFrame, stats: DataFrame, endpoints: Sequence[str], id_column: str
+def _season_holes(
+    master: DataFrame,
+    keyed_stats: DataFrame,
+    leagues: DataFrame,
+    endpoints: list[str],
+    id_column: str,
+    years: range,
 ) -> DataFrame:
-    """The master rows, repeats kept, whose id an endpoint's primary dataset doesn't hold.
+    """The unstored cells in each endpoint's grid of a master's ids by `years`.
 
-    As with SQL's NOT IN, a row without an id is only returned while nothing is stored. That is
-    done by letting every stored id also cover the null id, and comparing structs, in which nulls
-    are equal.
+    Each has its `season` and `start_year`, and is `listed` if the master has the id in that season.
+    Both sides are reduced to one row per id, with its seasons as a set that the calendar bounds.
+    The grid is generated after the join, and never shuffled.
     """
-    id_text = F.col(id_column).cast("string").alias("id_value")
-    rows = for_each(master.select("league_name", id_text, "season"), "endpoint_name", endpoints)
-    covered = (
-        gaps.stored_keys(stats, endpoints, id_column)
-        .dropna()
-        .select(*ENDPOINT_TABLE, F.explode(F.array(id_text, F.lit(None))).alias("id_value"))
-        .distinct()
+    entity = ["league_name", id_column]
+    in_range = start_year(F.col("season")).between(years.start, years.stop - 1)
+    listed = F.when(in_range, F.col("season")) if "season" in master.columns else F.lit("")
+    entities = (
+        master.where(F.col(id_column).isNotNull())
+        .groupBy(*entity)
+        .agg(F.collect_set(listed).alias("listed_in"))
     )
-    null_safe = F.struct("id_value").alias("id_key")
-    absent = join_skewed(
-        rows.select("*", null_safe),
-        covered.select(*ENDPOINT_TABLE, null_safe),
-        [*ENDPOINT_TABLE, "id_key"],
-        "left_anti",
+    held = (
+        keyed_stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
+        .where(in_range)
+        .groupBy(*entity)
+        .agg(F.collect_set(F.struct("endpoint_name", "season")).alias("held"))
     )
-    return absent.select("endpoint_name", "league_name", "id_value", "season")
 
+    def label(year: Column) -> Column:
+        return season_label(year, F.col("season_format"))
 
-def listed_player_season_holes(
-    master_players: DataFrame, keyed_stats: DataFrame, failures: DataFrame, endpoints: Sequence[str]
+    all_years = F.lit(list(years)).cast("array<int>")
+    calendars = leagues.select("league_name", F.transform(all_years, label).alias("calendar"))
+    own_cells = F.filter("held", lambda cell: cell["endpoint_name"] == F.col("endpoint_name"))
+    holes = F.array_except("calendar", F.coalesce(own_cells["season"], F.array()))
+    return (
+        entities.join(held, entity, "left")
+        .join(F.broadcast(calendars), "league_name")
+        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+        .withColumn("season", F.explode(holes))
+        .select(
+            "endpoint_name",
+            *entity,
+            "season",
+            F.substring("season", 1, 4).cast("int").alias("start_year"),
+            F.array_contains("listed_in", F.col("season")).alias("listed"),
+        )
+    )
+
+
+def missing_player_seasons(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
 ) -> DataFrame:
-    """The listed player-seasons that an endpoint has in no dataset, and whether they `failed`.
+    """The holes in the full player-by-season grid of each prioritised player-season endpoint."""
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    takes_pair = F.col("required_params") == F.lit(["player_id", "season"])
+    chosen = catalog.where(takes_pair & (F.col("priority") != "None"))
+    endpoints = [row.endpoint_name for row in chosen.collect()]
+    years = range(since_season, until_season + 1)
+    return _season_holes(master_players, keyed_stats, leagues, endpoints, "player_id", years)
 
-    Players are only listed for the seasons that they played, so this is a small part of the grid.
+
+def missing_listed_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons that players really played and that a prioritised endpoint has in no dataset.
+
+    This is a small part of the full grid. `failed` marks those that the failure log has.
     """
-    listed = gaps.distinct_keys(master_players, "player_id", "season")
-    missing = gaps.missing_requests(
-        listed, keyed_stats, endpoints, "player_id", "season", any_dataset=True
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    takes_pair = F.col("required_params") == F.lit(["player_id", "season"])
+    chosen = catalog.where(takes_pair & (F.col("priority") != "None"))
+    endpoints = [row.endpoint_name for row in chosen.collect()]
+
+    request = ["endpoint_name", "league_name", "player_id", "season"]
+    stored = keyed_stats.where(F.col("endpoint_name").isin(endpoints)).select(*request).distinct()
+    failed = (
+        failure_log.where(F.col("id_column") == "player_season_combinations")
+        .select("endpoint_prefix", "id_value", F.lit(True).alias("failed"))
+        .distinct()
+    )
+    return (
+        master_players.select("league_name", "player_id", "season")
+        .dropna()
+        .distinct()
+        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+        .join(stored, request, "left_anti")
+        .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
+        .withColumn("id_value", F.concat_ws("_", "player_id", "season"))
+        .join(failed, ["endpoint_prefix", "id_value"], "left")
+        .select(*request, F.col("failed").isNotNull().alias("failed"))
     )
-    logged_as = player_season_text(F.col("player_id"), F.col("season"))
-    keyed = missing.withColumn(PLAYER_SEASONS, logged_as)
-    flagged = gaps.with_failed_flag(keyed, failures, PLAYER_SEASONS)
-    return flagged.select("endpoint_name", *gaps.PLAYER_SEASON, "failed")
 
 
-def team_season_holes(
-    master_teams: DataFrame,
-    master_games: DataFrame,
-    keyed_stats: DataFrame,
-    leagues: Sequence[League],
-    endpoints: Sequence[str],
-    years: range,
+def missing_team_seasons(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
 ) -> DataFrame:
-    """The unstored cells of the team-by-season grid, with the games the team played then."""
+    """The holes in each team-season endpoint's grid, with the games that the team played then."""
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    chosen = catalog.where(F.col("required_params") == F.lit(["team_id", "season"]))
+    endpoints = [row.endpoint_name for row in chosen.collect()]
+    years = range(since_season, until_season + 1)
+
     team_season = ["league_name", "team_id", "season"]
     played = (
-        master_games.withColumn("team_id", F.expr("explode(array(home_team_id, away_team_id))"))
+        master_games.withColumn("team_id", F.explode(F.array("home_team_id", "away_team_id")))
         .groupBy(*team_season)
         .agg(F.count_distinct("game_id").alias("listed_games"))
     )
-    holes = gaps.missing_seasons(master_teams, keyed_stats, endpoints, "team_id", leagues, years)
-    return holes.join(played, team_season, "left").selectExpr(
-        "endpoint_name", *team_season, "coalesce(listed_games, 0) AS listed_games"
+    return (
+        _season_holes(master_teams, keyed_stats, leagues, endpoints, "team_id", years)
+        .join(played, team_season, "left")
+        .fillna({"listed_games": 0})
+        .select("endpoint_name", *team_season, "listed_games")
+    )
+
+
+def _league_wide_holes(
+    keyed_stats: DataFrame,
+    leagues: DataFrame,
+    endpoints: list[str],
+    typed_endpoints: list[str],
+    years: range,
+) -> DataFrame:
+    """The seasons that league-wide endpoints lack, by season type for the `typed_endpoints`."""
+    is_typed = F.col("endpoint_name").isin(typed_endpoints)
+    wanted = (
+        leagues.withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+        .withColumn("year", F.explode(F.lit(list(years)).cast("array<int>")))
+        .select(
+            "endpoint_name",
+            "league_name",
+            season_label(F.col("year"), F.col("season_format")).alias("season"),
+            F.explode_outer(F.when(is_typed, F.lit(SEASON_TYPES))).alias("season_type"),
+            "league_id",
+        )
+    )
+    stored = (
+        keyed_stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
+        .withColumn("season_type", F.when(is_typed, F.col("season_type")))
+        .select(*ENDPOINT_TABLE, "season", "season_type")
+        .distinct()
     )
+    same_request = [wanted[key].eqNullSafe(stored[key]) for key in stored.columns]
+    return wanted.join(stored, same_request, "left_anti")
+
+
+def missing_season_types(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
+) -> DataFrame:
+    """The season and season-type requests that league-wide endpoints still lack."""
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
+    league_wide = (
+        catalog.where(F.col("master").isNull())
+        .select("endpoint_name", required_keys().alias("required"))
+        .where(F.array_contains("required", "season"))
+        .where(~F.arrays_overlap("required", F.lit(list(MASTER_TABLES))))
+        .collect()
+    )
+    endpoints = [row.endpoint_name for row in league_wide]
+    typed = [row.endpoint_name for row in league_wide if "season_type" in row.required]
+    by_league_id = [row.endpoint_name for row in league_wide if "league_id" in row.required]
 
-def is_league_wide(endpoint: Endpoint) -> bool:
-    """Whether an endpoint is called per season, and not for any game, player or team."""
-    keys = set(endpoint.keys)
-    return "season" in keys and keys.isdisjoint(("game_id", "player_id", "team_id"))
+    years = range(since_season, until_season + 1)
+    return _league_wide_holes(keyed_stats, leagues, endpoints, typed, years).withColumn(
+        "league_id", F.when(F.col("endpoint_name").isin(by_league_id), F.col("league_id"))
+    )
 
 
-def season_type_holes(
-    keyed_stats: DataFrame, leagues: Sequence[League], endpoints: Sequence[Endpoint], years: range
+def plan_missing_work(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
 ) -> DataFrame:
-    """The seasons, with types where an endpoint takes one, that league-wide endpoints lack."""
-    grid = local_frame(
-        keyed_stats.sparkSession,
-        [
-            (
-                endpoint.name,
-                league.name,
-                league.season_label(year),
-                season_type,
-                league.league_id if "league_id" in endpoint.keys else None,
-            )
-            for endpoint in endpoints
-            for league in leagues
-            for year in years
-            for season_type in (SEASON_TYPES if "season_type" in endpoint.keys else [None])
-        ],
-        "endpoint_name string, league_name string, season string, season_type string,"
-        " league_id string",
-    )
-    typed = F.col("endpoint_name").isin(names(e for e in endpoints if "season_type" in e.keys))
-    stored = gaps.stored_keys(
-        keyed_stats.withColumn("season_type", F.when(typed, F.col("season_type"))),
-        names(endpoints),
-        "season",
-        "season_type",
-    )
-    same_request = [grid[key].eqNullSafe(stored[key]) for key in stored.columns]
-    return grid.join(stored, same_request, "left_anti")
+    """Replace `work_plan` with every request that a prioritised endpoint still has to make.
+
+    An endpoint's required parameters decide what its requests range over. Endpoints with the same
+    keys share one join, and keys that an endpoint doesn't use are null.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    regular = catalog.where(F.col("master").isNull() & (F.col("priority") != "None"))
+    endpoints_by_keys = defaultdict(list)
+    for name, keys in regular.select("endpoint_name", planned_keys()).collect():
+        if keys is None:
+            log.warning("No rule plans %s by its required parameters", name)
+        else:
+            endpoints_by_keys[tuple(keys)].append(name)
+
+    # Requests without keys are always made.
+    keyless = F.lit(endpoints_by_keys.pop((), [])).cast("array<string>")
+    work = leagues.select(
+        "league_name",
+        F.explode(keyless).alias("endpoint_name"),
+        *(F.lit(None).cast(data_type).alias(key) for key, data_type in WORK_KEYS.items()),
+    )
+
+    years = range(since_season, until_season + 1)
+    is_configured = F.col("league_name").isin([row.league_name for row in leagues.collect()])
+    is_primary = F.col("dataset") == "a"
+    for keys, endpoints in endpoints_by_keys.items():
+        if keys[0] == "season":
+            typed = endpoints if "season_type" in keys else []
+            missing = _league_wide_holes(keyed_stats, leagues, endpoints, typed, years)
+            work = work.unionByName(missing, allowMissingColumns=True)
+            continue
+
+        # Only the game logs know a player's own team.
+        table = "player_game_logs" if len(keys) == 3 else MASTER_TABLES[keys[0]]
+        listing = spark.read.schema(BY_TABLE[table]).parquet(*paths[table]).where(is_configured)
+        if keys == ("game_id",):
+            games = listing.select(*GAME).dropna().distinct()
+            flagged = flag_games(games, endpoints, stored=game_stats.where(is_primary))
+            missing = flagged.where(~F.col("stored"))
+        elif len(keys) == 2:
+            missing = _season_holes(listing, keyed_stats, leagues, endpoints, keys[0], years)
+        else:
+            listed = listing.select("league_name", *keys).dropna().distinct()
+            wanted = listed.withColumn("endpoint_name", F.explode(F.lit(endpoints)))
+            stored = keyed_stats.where(is_primary & F.col("endpoint_name").isin(endpoints))
+            stored_keys = stored.select(*wanted.columns).distinct()
+            missing = wanted.join(stored_keys, wanted.columns, "left_anti")
+        work = work.unionByName(missing, allowMissingColumns=True)
+
+    work = work.select(*ENDPOINT_TABLE, *WORK_KEYS)
+    target = paths.new_load("work_plan", "snapshot")
+    work.write.parquet(target)
+    return spark.read.schema(work.schema).parquet(target)

@@ -1,20 +1,34 @@
-"""Turning the catalog and the masters into the parameters of actual calls."""
+"""Turning the catalog, the masters and the game logs into the parameters of actual calls."""
 
-from __future__ import annotations
+from datetime import datetime, timedelta
 
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import date, timedelta
-from itertools import islice, product
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.catalog import Endpoint, League, names
-from statlake.functions.seasons import season_label
-from statlake.operators import gaps
-from statlake.operators.frames import local_frame, not_null, union_all
-from statlake.operators.joins import join_summary
-from statlake.operators.ordering import top_per_group
+from statlake.functions.catalog import (
+    AS_OF,
+    CURRENT_SEASON,
+    FIRST_SEASON,
+    MASTER_TABLES,
+    NEXT_SEASON,
+    season_label,
+    season_of,
+)
+from statlake.operators.ordering import collapse_runs, with_slices
+from statlake.sources.folders import TablePaths
+from statlake.sources.schemas import (
+    BY_TABLE,
+    ENDPOINTS,
+    GAME_STATS,
+    KEYED_STATS,
+    LEAGUES,
+    MASTER_GAMES,
+    MASTER_PLAYERS,
+    MASTER_TEAMS,
+    PLAYER_GAME_LOGS,
+)
+
+PLAYER_SEASON = ["league_name", "player_id", "season"]
 
 # The parameter sources that stand for an id from a master table.
 MASTER_SOURCES = {
@@ -22,189 +36,322 @@ MASTER_SOURCES = {
     "from_masterplayers": "player_id",
     "from_masterteams": "team_id",
 }
-RECENT_DAYS = timedelta(days=30)
-
-# The season types that the game listing is asked for, and the start year from which each exists.
-LISTED_SEASON_TYPES = {
-    "Regular Season": 0,
-    "Playoffs": 0,
-    "Pre Season": 0,
-    "All Star": 0,
-    "IST": 2023,
-}
+RECENT_DAYS = 30
+
+# The season types that the game listing is asked for. The last exists only from 2023 on.
+LISTED_SEASON_TYPES = ["Regular Season", "Playoffs", "Pre Season", "All Star", "IST"]
+FIRST_IST_SEASON = 2023
 
 # Ids that the service is known to answer, for trial calls in a league whose master has none.
 FALLBACK_IDS = {"game_id": "0322400000001", "player_id": "90001", "team_id": "7300000001"}
 
-# The size of a test run: requests per kind, and the players and teams paired with seasons.
+# The size of a test run: requests per kind, and the players, teams and seasons that are paired.
 SAMPLE_SIZE = 10
 SAMPLE_PLAYERS = 5
 SAMPLE_TEAMS = 3
+SAMPLE_SEASONS = 3
 
 
-def _master_id_column(endpoint: Endpoint) -> str | None:
-    """The id that an endpoint takes from a master, if it takes exactly one."""
-    taken = [MASTER_SOURCES[s] for _, s in endpoint.param_sources if s in MASTER_SOURCES]
-    return taken[0] if len(taken) == 1 else None
-
-
-def _request_template(
-    endpoint: Endpoint, league: League, today: date
-) -> Iterator[tuple[str, str | None]]:
-    """An endpoint's parameters for one league, with None where the master id goes."""
-    for name, source in endpoint.param_sources:
-        if source in MASTER_SOURCES:
-            yield name, None
-        elif source == "current_season":
-            yield name, league.season_label(league.season_year(today))
-        elif source != "dynamic_date_range":
-            yield name, source
-        elif "from" in name.lower():
-            yield name, (today - RECENT_DAYS).isoformat()
-        elif "to" in name.lower():
-            yield name, today.isoformat()
-
-
-def complete_requests(
-    id_column: str,
-    master: DataFrame,
-    stats: DataFrame,
-    leagues: Sequence[League],
-    endpoints: Sequence[Endpoint],
-    today: date,
+def request_parameter_frame(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """One `request` of 'name=value' entries per unstored id, for the endpoints that it drives."""
-    driven = [endpoint for endpoint in endpoints if _master_id_column(endpoint) == id_column]
-    templates = local_frame(
-        master.sparkSession,
-        [
-            (league.name, endpoint.name, list(_request_template(endpoint, league, today)))
-            for league in leagues
-            for endpoint in driven
-        ],
-        "league_name string, endpoint_name string,"
-        " template array<struct<name: string, text: string>>",
+    """A complete `request` of 'name=value' entries for each id that an endpoint has not stored.
+
+    It covers the endpoints that take exactly one parameter from a master. Their other parameters
+    are the league's current season, the bounds of the last thirty days, or literals.
+    """
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    def is_complete(entry: Column) -> Column:
+        return entry["param_name"].isNotNull() & entry["param_source"].isNotNull()
+
+    from_masters = F.filter("entries.param_source", lambda source: source.isin(*MASTER_SOURCES))
+    driven = (
+        catalog.select("endpoint_name", F.filter("param_sources", is_complete).alias("entries"))
+        .where(F.size(from_masters) == 1)
+        .withColumn("id_source", F.get(from_masters, 0))
     )
-    ids = gaps.distinct_keys(master, id_column)
-    missing = gaps.missing_requests(ids, stats, names(driven), id_column, any_dataset=True)
-    return (
-        join_summary(missing, templates, gaps.ENDPOINT_TABLE, "inner")
-        .withColumn("id_value", F.col(id_column).cast("string"))
-        .selectExpr(
-            "endpoint_name",
-            "league_name",
-            "id_value",
-            "transform(template, p -> concat(p.name, '=', coalesce(p.text, id_value))) AS request",
+    id_sources = dict(driven.select("endpoint_name", "id_source").collect())
+
+    missing = None
+    for source, id_column in MASTER_SOURCES.items():
+        endpoints = [name for name in id_sources if id_sources[name] == source]
+        table = MASTER_TABLES[id_column]
+        master = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
+        stats = game_stats if id_column == "game_id" else keyed_stats
+        key = ["endpoint_name", "league_name", id_column]
+        stored = stats.where(F.col("endpoint_name").isin(endpoints)).select(*key).distinct()
+        unstored = (
+            master.where(F.col(id_column).isNotNull())
+            .select("league_name", id_column)
+            .distinct()
+            .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+            .join(stored, key, "left_anti")
+            .select(*key[:2], F.col(id_column).cast("string").alias("id_value"))
         )
+        missing = unstored if missing is None else missing.unionByName(unstored)
+
+    today = as_of.date()
+    current_seasons = leagues.select(
+        "league_name", season_of(F.lit(today), F.col("season_format")).alias("current_season")
+    )
+
+    def filled_in(entry: Column) -> Column:
+        name, source = entry["param_name"], entry["param_source"]
+        value = (
+            F.when(source.isin(*MASTER_SOURCES), F.col("id_value"))
+            .when(source == "current_season", F.col("current_season"))
+            .when(source != "dynamic_date_range", source)
+            .when(F.lower(name).contains("from"), str(today - timedelta(days=RECENT_DAYS)))
+            .when(F.lower(name).contains("to"), str(today))
+        )
+        return F.concat(name, F.lit("="), value)
+
+    return (
+        missing.join(F.broadcast(current_seasons), "league_name")
+        .join(F.broadcast(driven), "endpoint_name")
+        .withColumn("request", F.array_compact(F.transform("entries", filled_in)))
+        .select("endpoint_name", "league_name", "id_value", "request")
     )
 
 
-def listing_grid(master_games: DataFrame, leagues: Sequence[League], years: range) -> DataFrame:
+def master_request_grid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since_season: int = FIRST_SEASON,
+    until_season: int = CURRENT_SEASON,
+) -> DataFrame:
     """The season-by-type requests that feed the games master, with the games each one holds."""
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+
     cell = ["league_name", "season", "season_type"]
-    grid = local_frame(
-        master_games.sparkSession,
-        [
-            (league.name, league.season_label(year), season_type, league.league_id, year)
-            for league in leagues
-            for year in years
-            for season_type, since in LISTED_SEASON_TYPES.items()
-            if year >= max(since, league.start_year)
-        ],
-        "league_name string, season string, season_type string, league_id string,"
-        " season_start_year int",
-    )
     stored = (
         master_games.replace("Preseason", "Pre Season", "season_type")
         .groupBy(*cell)
         .agg(F.count_distinct("game_id").alias("stored_games"))
     )
-    return grid.join(stored, cell, "left").fillna({"stored_games": 0})
 
-
-def career_seasons(master_players: DataFrame, leagues: Sequence[League], since: int) -> DataFrame:
-    """One row per player and season of their career, from the start year `since` on."""
-    spans = (
-        not_null(gaps.in_leagues(master_players, leagues), "player_id", "from_year", "to_year")
-        .withColumn("from_year", F.greatest("from_year", F.lit(since)))
-        .where("from_year <= to_year")
+    year = F.col("season_start_year")
+    years = F.lit(list(range(since_season, until_season + 1))).cast("array<int>")
+    return (
+        leagues.withColumn("season_start_year", F.explode(years))
+        .where(year >= F.col("start_year"))
+        .withColumn("season", season_label(year, F.col("season_format")))
+        .withColumn("season_type", F.explode(F.lit(LISTED_SEASON_TYPES)))
+        .where((F.col("season_type") != "IST") | (year >= FIRST_IST_SEASON))
+        .join(stored, cell, "left")
+        .fillna({"stored_games": 0})
+        .select(*cell, "league_id", "season_start_year", "stored_games")
     )
-    years = spans.selectExpr(
-        "league_name", "player_id", "explode(sequence(from_year, to_year)) AS start_year"
+
+
+def career_season_requests(
+    spark: SparkSession, data_dir: str, *, since_season: int = 2020
+) -> DataFrame:
+    """One request per player and season of their career, from `since_season` on."""
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+
+    return (
+        master_players.dropna(subset=["player_id", "from_year", "to_year"])
+        .withColumn("from_year", F.greatest("from_year", F.lit(since_season)))
+        .where(F.col("from_year") <= F.col("to_year"))
+        .withColumn("start_year", F.explode(F.sequence("from_year", "to_year")))
+        .select("league_name", "player_id", "start_year")
+        .distinct()
+        .join(F.broadcast(leagues.select("league_name", "season_format")), "league_name")
+        .withColumn("season", season_label(F.col("start_year"), F.col("season_format")))
+        .drop("season_format")
     )
-    label = season_label(F.col("start_year"), gaps.season_format(leagues))
-    return years.distinct().withColumn("season", label)
 
 
-def probe_ids(candidates: Mapping[str, DataFrame], leagues: Sequence[League]) -> DataFrame:
-    """Each league's lowest candidate for every id column in `candidates`, or else a fallback."""
-    found = union_all(
-        gaps.distinct_keys(rows, id_column)
-        .groupBy("league_name", F.lit(id_column).alias("param_name"))
-        .agg(F.min(id_column).cast("string").alias("lowest"), F.count("*").alias("candidates"))
-        for id_column, rows in candidates.items()
+def player_team_seasons(
+    spark: SparkSession, data_dir: str, *, endpoint: str = "PlayerShotMotion"
+) -> DataFrame:
+    """The player, team and season triples for endpoints that need a player's own team.
+
+    Each has its games, and is `collected` if `endpoint` holds it already.
+    """
+    paths = TablePaths(spark, data_dir)
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    triple = ["league_name", "player_id", "team_id", "season"]
+    stored = (
+        keyed_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
+        .select(*triple, F.lit(True).alias("collected"))
+        .distinct()
     )
-    wanted = local_frame(
-        found.sparkSession,
-        [(league.name, name, FALLBACK_IDS[name]) for league in leagues for name in candidates],
-        "league_name string, param_name string, fallback string",
+    return (
+        game_logs.dropna(subset=triple)
+        .groupBy(*triple)
+        .agg(F.count_distinct("game_id").alias("games"))
+        .join(stored, triple, "left")
+        .fillna({"collected": False})
     )
-    return wanted.join(found, ["league_name", "param_name"], "left").selectExpr(
-        "league_name",
-        "param_name",
-        "coalesce(lowest, fallback) AS param_value",
-        "coalesce(candidates, 0) AS candidates",
-        "lowest IS NULL AS is_fallback",
+
+
+def meaningful_minutes_players(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = "PlayerSplitsDashboard",
+    min_games: int = 5,
+    min_minutes: int = 15,
+) -> DataFrame:
+    """The player-seasons with enough games and minutes a game to be worth a dashboard call.
+
+    A game counts with its latest correction. Minutes are added as decimals, so that a mean right
+    on the threshold doesn't depend on the order of the additions.
+    """
+    paths = TablePaths(spark, data_dir)
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    stored = (
+        keyed_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
+        .select(*PLAYER_SEASON, F.lit(True).alias("stored"))
+        .distinct()
+    )
+    games, minutes = F.col("games_played"), F.col("minutes")
+    return (
+        game_logs.dropna(subset=[*PLAYER_SEASON, "game_id"])
+        .groupBy(*PLAYER_SEASON, "game_id")
+        .agg(F.max(F.struct("data_collected_date", "minutes_played")).alias("latest"))
+        .withColumn("minutes", F.col("latest.minutes_played").try_cast("decimal(18,1)"))
+        .where(minutes > 0)
+        .groupBy(*PLAYER_SEASON)
+        .agg(F.count("*").alias("games_played"), F.sum("minutes").alias("minutes"))
+        .where((games >= min_games) & (minutes >= games * min_minutes))
+        .join(stored, PLAYER_SEASON, "left")
+        .select(
+            *PLAYER_SEASON,
+            "games_played",
+            minutes.cast("double").alias("total_minutes"),
+            (minutes.cast("double") / games).alias("mean_minutes"),
+            F.col("stored").isNull().alias("needs_dashboard"),
+        )
     )
 
 
-def _sample_plan(league: League, years: range) -> Iterator[tuple[str, int, str, str | None]]:
-    """What to make of the n-th lowest key of a source: (source, n, kind of request, season)."""
-    recent = [league.season_label(year) for year in years[-3:]]
-    for source in ("game", "player", "team", "player_team_season"):
-        for place in range(1, SAMPLE_SIZE + 1):
-            yield source, place, source, None
-    for source, count in (("player", SAMPLE_PLAYERS), ("team", SAMPLE_TEAMS)):
-        for place, season in islice(product(range(1, count + 1), recent), SAMPLE_SIZE):
-            yield source, place, f"{source}_season", season
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's unbroken runs of games with one team. Every stint but the first is a trade."""
+    paths = TablePaths(spark, data_dir)
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
 
+    player = ["league_name", "player_id"]
+    order = ["game_date", "game_id", "team_id"]
+    entries = game_logs.select(*player, *order).dropna().distinct()
+    stints = collapse_runs(with_slices(entries, player + order), player, order, "team_id")
+    return stints.select(
+        *player,
+        F.col("run_no").cast("int").alias("stint_no"),
+        "team_id",
+        F.col("first.game_date").alias("first_date"),
+        F.col("last.game_date").alias("last_date"),
+        F.col("length").alias("games"),
+        F.col("previous").alias("previous_team_id"),
+    )
 
-def trial_sample(
-    masters: Mapping[str, DataFrame],
-    player_game_logs: DataFrame,
-    leagues: Sequence[League],
-    years: range,
+
+def probe_parameters(
+    spark: SparkSession, data_dir: str, *, current_season: int = CURRENT_SEASON
 ) -> DataFrame:
-    """A small sample of each kind of request. It takes the lowest ids, so it never varies."""
-    spark = player_game_logs.sparkSession
-    sources = {
-        id_column.removesuffix("_id"): gaps.distinct_keys(master, id_column)
-        for id_column, master in masters.items()
+    """One game, player and team per league for trial calls, or a fallback if there is none.
+
+    It is the lowest id among the games of the two seasons before the current one, the players of
+    the last one, and all teams.
+    """
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
+
+    last_year = current_season - 1
+    candidates = {
+        "game_id": master_games.where(F.col("season_id").rlike(f"{last_year - 1}|{last_year}")),
+        "player_id": master_players.where(F.col("season").contains(str(last_year))),
+        "team_id": master_teams,
     }
-    sources["player_team_season"] = gaps.distinct_keys(
-        player_game_logs, "player_id", "team_id", "season"
-    )
-    keys = union_all(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
+    probes = None
+    for id_column, rows in candidates.items():
+        lowest = rows.groupBy("league_name").agg(
+            F.min(id_column).cast("string").alias("lowest"),
+            F.count_distinct(id_column).alias("candidates"),
+        )
+        probe = leagues.join(lowest, "league_name", "left").select(
+            "league_name",
+            F.lit(id_column).alias("param_name"),
+            F.coalesce("lowest", F.lit(FALLBACK_IDS[id_column])).alias("param_value"),
+            F.coalesce("candidates", F.lit(0)).alias("candidates"),
+            F.col("lowest").isNull().alias("is_fallback"),
+        )
+        probes = probe if probes is None else probes.unionByName(probe)
+    return probes
+
+
+def test_mode_sample(
+    spark: SparkSession, data_dir: str, *, until_season: int = NEXT_SEASON
+) -> DataFrame:
+    """The small sample of each kind of request that a test run makes.
+
+    It takes the lowest ids and the latest seasons, so it never varies. Spark applies a limit on a
+    row number in every task before the shuffle, so no league is sorted whole.
+    """
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
+    master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
+
+    candidates = None
+    for kind, rows in (
+        ("game", master_games.select("league_name", "game_id")),
+        ("player", master_players.select("league_name", "player_id")),
+        ("team", master_teams.select("league_name", "team_id")),
+        ("player_team_season", game_logs.select("league_name", "player_id", "team_id", "season")),
+    ):
+        keys = rows.dropna().distinct().withColumn("kind", F.lit(kind))
+        candidates = keys if candidates is None else candidates.unionByName(keys, True)
+
     ids = ["game_id", "player_id", "team_id"]
-    lowest = top_per_group(
-        keys, ["league_name", "source"], [F.desc("season"), *ids], SAMPLE_SIZE, "place"
+    lowest_first = Window.partitionBy("league_name", "kind").orderBy(F.desc("season"), *ids)
+    lowest = (
+        candidates.withColumn("place", F.row_number().over(lowest_first))
+        .where(F.col("place") <= SAMPLE_SIZE)
+        .join(F.broadcast(leagues), "league_name")
     )
-    plan = local_frame(
-        spark,
-        [(league.name, *step) for league in leagues for step in _sample_plan(league, years)],
-        "league_name string, source string, place int, kind string, paired_season string",
-    )
-    keyed = lowest.join(plan, ["league_name", "source", "place"]).selectExpr(
-        "league_name", "kind", *ids, "coalesce(paired_season, season) AS season"
+
+    # Every sampled id stands alone, under a null year, and the first few also with each season.
+    kind, place, year = F.col("kind"), F.col("place"), F.col("year")
+    years = range(until_season - SAMPLE_SEASONS + 1, until_season + 1)
+    paired_ids = F.when(kind == "player", SAMPLE_PLAYERS).when(kind == "team", SAMPLE_TEAMS)
+    pairs_before = (place - 1) * SAMPLE_SEASONS + year - years.start
+    season = season_label(year, F.col("season_format"))
+    keyed = (
+        lowest.withColumn("year", F.explode(F.lit([None, *years])))
+        .where(year.isNull() | ((place <= paired_ids) & (pairs_before < SAMPLE_SIZE)))
+        .select(
+            "league_name",
+            F.when(year.isNull(), kind).otherwise(F.concat(kind, F.lit("_season"))).alias("kind"),
+            *ids,
+            F.coalesce(season, "season").alias("season"),
+        )
     )
-    league_wide = local_frame(
-        spark,
-        [
-            (league.name, "season_type", league.season_label(year), season_type)
-            for league in leagues
-            for year in years[-2:]
-            for season_type in ("Regular Season", "Playoffs")
-        ],
-        "league_name string, kind string, season string, season_type string",
+    league_wide = leagues.withColumn("year", F.explode(F.lit(list(years[-2:])))).select(
+        "league_name",
+        F.lit("season_type").alias("kind"),
+        season.alias("season"),
+        F.explode(F.lit(["Regular Season", "Playoffs"])).alias("season_type"),
     )
-    return union_all([keyed, league_wide])
+    return keyed.unionByName(league_wide, allowMissingColumns=True)

@@ -1,111 +1,420 @@
-"""How much of the games master each per-game endpoint covers: by season, over time and in gaps."""
+"""How complete the collection is: overall, by season, over time, and where its gaps lie.
 
-from __future__ import annotations
+A postponed game is listed twice in the master, so a game's date and season are its latest ones.
+"""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.functions.measures import coverage_verdict
-from statlake.operators import gaps
-from statlake.operators.gaps import ENDPOINT_TABLE, GAME
-from statlake.operators.joins import join_summary
+from statlake.functions.catalog import AS_OF, MASTER_TABLES, expects_every_game, start_year
+from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games
 from statlake.operators.ordering import collapse_runs, with_slices
+from statlake.sources.folders import TablePaths
+from statlake.sources.schemas import (
+    BY_TABLE,
+    ENDPOINTS,
+    FAILED_API_CALLS,
+    GAME_STATS,
+    KEYED_STATS,
+    LEAGUES,
+    MASTER_GAMES,
+    PLAYER_GAME_LOGS,
+)
 
+GAME = ["league_name", "game_id"]
+ENDPOINT_TABLE = ["league_name", "endpoint_name"]
 
-def season_coverage(
-    master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str]
-) -> DataFrame:
-    """Per endpoint, league and start year: the games, those covered and missing, and a verdict."""
-    verdict = coverage_verdict(F.col("universe"), F.col("covered"), F.col("missing"))
+# The keyed tables that the completeness report checks, by what identifies one request in them.
+KEYED_BY_SEASON = ["SeasonDuels"]
+KEYED_BY_TEAM_AND_SEASON = ["TeamSquad", "TeamSeasonLogs"]
+
+# How many example games are shown per league and category.
+SAMPLE_SIZES = {"collected": 5, "failed": 5, "never_attempted": 10}
+
+# The order in which priorities are reported; any other comes last.
+PRIORITY_ORDER = ["high", "medium", "low", "unknown", "None"]
+
+
+def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a collection is finished: one line per league, section and name.
+
+    The sections are `master` (sizes), `per_game` (coverage of the games master, where ids outside
+    it can lift the share above 100%), `keyed` (rows and distinct keys) and `gated` (endpoints that
+    cannot be planned before the league has game logs). A table that doesn't exist counts as empty.
+    """
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
+
+    entries = catalog.withColumn("per_game", expects_every_game()).collect()
+    names = {
+        "master": list(MASTER_TABLES.values()),
+        "per_game": [row.endpoint_name for row in entries if row.per_game],
+        "keyed": KEYED_BY_SEASON + KEYED_BY_TEAM_AND_SEASON,
+        "gated": [e.endpoint_name for e in entries if e.combination_type == "player_team_season"],
+    }
+
+    # Null counts as one id on both sides but matches nothing, so it always shows as missing.
+    games = master_games.select(*GAME, F.lit(True).alias("listed")).distinct()
+    primary = game_stats.where(F.col("dataset") == "a")
+    per_game = (
+        flag_games(games, names["per_game"], "full", stored=primary)
+        .groupBy("league_name", F.col("endpoint_name").alias("name"))
+        .agg(
+            F.count("listed").alias("universe"),
+            F.count_if("stored").alias("present"),
+            F.count_if(F.col("listed") & ~F.col("stored")).alias("missing"),
+        )
+        .withColumn("section", F.lit("per_game"))
+    )
+
+    # As in SQL's COUNT(DISTINCT ...), a lone null is no key, but a pair holding nulls is one.
+    by_team = F.col("endpoint_name").isin(KEYED_BY_TEAM_AND_SEASON)
+    pair = F.struct(F.when(by_team, F.col("team_id")), "season")
+    keyed = (
+        keyed_stats.where(F.col("endpoint_name").isin(names["keyed"]) & (F.col("dataset") == "a"))
+        .withColumn("key", F.when(by_team | F.col("season").isNotNull(), pair))
+        .groupBy("league_name", F.col("endpoint_name").alias("name"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("key").alias("distinct_keys"))
+        .withColumn("section", F.lit("keyed"))
+    )
+
+    gated = (
+        game_logs.groupBy("league_name")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("name", F.explode(F.lit(names["gated"]).cast("array<string>")))
+        .withColumn("section", F.lit("gated"))
+    )
+    counts = per_game.unionByName(keyed, True).unionByName(gated, True)
+    for table in names["master"]:
+        master = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
+        sizes = (
+            master.groupBy("league_name")
+            .agg(F.count("*").alias("row_count"))
+            .withColumns({"section": F.lit("master"), "name": F.lit(table)})
+        )
+        counts = counts.unionByName(sizes, allowMissingColumns=True)
+
+    all_lines = F.lit([[section, name] for section in names for name in names[section]])
+    lines = leagues.withColumn("line", F.explode(all_lines)).select(
+        "league_name", F.col("line")[0].alias("section"), F.col("line")[1].alias("name")
+    )
+
+    section = F.col("section")
+    is_per_game = section == "per_game"
+    percent = F.floor(100 * F.col("present") / F.col("universe"))
+    verdict = (
+        F.when(section == "gated", F.when(F.col("row_count") > 0, "READY").otherwise("BLOCKED"))
+        .when(is_per_game & (F.col("universe") == 0), "EMPTY")
+        .when(is_per_game & (F.col("missing") == 0), "complete")
+        .when(is_per_game, F.format_string("gaps (%d%%)", percent))
+    )
     return (
-        gaps.with_stored(gaps.dated_games(master_games), game_stats, endpoints, "game_id")
+        lines.join(counts, lines.columns, "left")
+        .fillna(0)
+        .select(
+            *lines.columns,
+            F.when(section.isin("master", "keyed"), F.col("row_count")).alias("row_count"),
+            F.when(section == "keyed", F.col("distinct_keys")).alias("distinct_keys"),
+            F.when(is_per_game, F.col("universe")).alias("universe"),
+            F.when(is_per_game, F.col("present")).alias("present"),
+            F.when(is_per_game, F.col("missing")).alias("missing"),
+            verdict.alias("verdict"),
+        )
+    )
+
+
+def coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season by season, how many master games each high-priority per-game endpoint covers."""
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+
+    endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
+    games = (
+        master_games.where(F.col("game_id").isNotNull())
+        .groupBy(*GAME)
+        .agg(F.max(start_year(F.col("season"))).alias("start_year"))
+    )
+
+    gaps = F.format_string("gaps (%d%%)", F.floor(100 * F.col("covered") / F.col("universe")))
+    return (
+        flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
         .groupBy("endpoint_name", "league_name", "start_year")
         .agg(F.count("*").alias("universe"), F.count_if("stored").alias("covered"))
-        .withColumn("missing", F.expr("universe - covered"))
-        .withColumn("verdict", verdict)
+        .withColumn("missing", F.col("universe") - F.col("covered"))
+        .withColumn("verdict", F.when(F.col("missing") == 0, "complete").otherwise(gaps))
     )
 
 
-def daily_coverage(master_games: DataFrame, game_stats: DataFrame) -> DataFrame:
-    """The games that each endpoint first covered on each day, and its running share.
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that each endpoint first covered on each day, and its running share of the master.
 
     The running total passes over one row per day, not over games.
     """
-    games = gaps.distinct_keys(master_games, "game_id")
+    paths = TablePaths(spark, data_dir)
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+
+    games = master_games.where(F.col("game_id").isNotNull()).select(*GAME).distinct()
     universe = games.groupBy("league_name").agg(F.count("*").alias("universe"))
     days = (
-        game_stats.where(F.col("dataset") == gaps.PRIMARY_DATASET)
-        .where("data_collected_date IS NOT NULL")
+        game_stats.where((F.col("dataset") == "a") & F.col("data_collected_date").isNotNull())
         .groupBy("endpoint_name", *GAME)
-        .agg(F.expr("date(min(data_collected_date)) AS collected_on"))
+        .agg(F.min("data_collected_date").cast("date").alias("collected_on"))
         .join(games, GAME, "left_semi")
         .groupBy(*ENDPOINT_TABLE, "collected_on")
         .agg(F.count("*").alias("new_games"))
     )
+
     so_far = Window.partitionBy(*ENDPOINT_TABLE).orderBy("collected_on")
     return (
         days.withColumn("covered_games", F.sum("new_games").over(so_far))
         .join(universe, "league_name")
-        .selectExpr(
+        .select(
             *days.columns,
             "covered_games",
-            "universe - covered_games AS remaining_games",
-            "100 * covered_games / universe AS covered_pct",
+            (F.col("universe") - F.col("covered_games")).alias("remaining_games"),
+            (100 * F.col("covered_games") / F.col("universe")).alias("covered_pct"),
         )
     )
 
 
-def gap_ranges(
-    master_games: DataFrame, game_stats: DataFrame, endpoints: Sequence[str]
-) -> DataFrame:
-    """Each endpoint's longest runs of consecutive missing games, in the league's date order.
+def gap_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-priority endpoint's longest runs of missing games, in the league's date order.
 
     Long runs are outages or eras without data; runs of one are scattered misses. The games are
     sliced once, and all endpoints share that cut.
     """
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+
+    endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
     order = ["game_date", "game_id"]
-    games = gaps.dated_games(master_games).select("league_name", *order).dropna()
+    games = (
+        master_games.dropna(subset=order).groupBy(*GAME).agg(F.max("game_date").alias("game_date"))
+    )
     sliced = with_slices(games, ["league_name", *order])
-    marked = gaps.with_stored(sliced, game_stats, endpoints, "game_id")
+    flagged = flag_games(sliced, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
     return (
-        collapse_runs(marked, ENDPOINT_TABLE, order, "stored")
-        .where("NOT stored")
-        .selectExpr(
+        collapse_runs(flagged, ENDPOINT_TABLE, order, "stored")
+        .where(~F.col("stored"))
+        .select(
             "endpoint_name",
             "league_name",
-            "first.game_id AS first_game_id",
-            "last.game_id AS last_game_id",
-            "first.game_date AS first_date",
-            "last.game_date AS last_date",
-            "length AS games",
-            "is_last AS ongoing",
+            F.col("first.game_id").alias("first_game_id"),
+            F.col("last.game_id").alias("last_game_id"),
+            F.col("first.game_date").alias("first_date"),
+            F.col("last.game_date").alias("last_date"),
+            F.col("length").alias("games"),
+            F.col("is_last").alias("ongoing"),
         )
     )
 
 
-def partly_stored_games(game_stats: DataFrame) -> DataFrame:
-    """Games that have rows in some of their endpoint's datasets but not in all.
+def partial_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games stored in only some of their endpoint's datasets, as a stop between inserts leaves.
 
     One is `hidden` if it is in the primary dataset, since it is then never asked for again.
     """
-    stored = gaps.distinct_keys(game_stats, "endpoint_name", "game_id", "dataset")
-    datasets = F.expr("sort_array(collect_set(dataset))")
+    paths = TablePaths(spark, data_dir)
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+
+    stored = game_stats.where(F.col("game_id").isNotNull())
+    datasets = F.sort_array(F.collect_set("dataset"))
     expected = (
-        game_stats.where("game_id IS NOT NULL")
-        .select("endpoint_name", "dataset")
+        stored.select("endpoint_name", "dataset")
         .distinct()
         .groupBy("endpoint_name")
         .agg(datasets.alias("expected"))
     )
-    present = stored.groupBy(*ENDPOINT_TABLE, "game_id").agg(datasets.alias("present_datasets"))
+    if expected.count() <= MAX_BROADCAST_ROWS:
+        expected = F.broadcast(expected)
+
     return (
-        join_summary(present, expected, ["endpoint_name"])
-        .where("size(present_datasets) < size(expected)")
+        stored.select(*ENDPOINT_TABLE, "game_id", "dataset")
+        .distinct()
+        .groupBy(*ENDPOINT_TABLE, "game_id")
+        .agg(datasets.alias("present_datasets"))
+        .join(expected, "endpoint_name")
+        .where(F.size("present_datasets") < F.size("expected"))
         .select(
-            *present.columns,
+            *ENDPOINT_TABLE,
+            "game_id",
+            "present_datasets",
             F.array_except("expected", "present_datasets").alias("absent_datasets"),
-            F.array_contains("present_datasets", gaps.PRIMARY_DATASET).alias("hidden"),
+            F.array_contains("present_datasets", "a").alias("hidden"),
+        )
+    )
+
+
+def collection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many master games each per-game endpoint has collected, failed on or never attempted.
+
+    Being stored outweighs a logged failure, since the log is not cleared when a later call works.
+    `stored_ids` and `failed_ids` are the plain sizes of the two sets, which may overlap and may
+    hold ids that the master doesn't.
+    """
+    paths = TablePaths(spark, data_dir)
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    per_game = catalog.where(F.array_contains("required_params", "game_id"))
+    endpoints = [row.endpoint_name for row in per_game.collect()]
+    tables = leagues.select(
+        "league_name", F.explode(F.lit(endpoints).cast("array<string>")).alias("endpoint_name")
+    )
+    prefixes = tables.withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
+    failures = (
+        failure_log.where(F.col("id_column").isin("game_id", "gameid"))
+        .join(F.broadcast(prefixes), "endpoint_prefix")
+        .withColumnRenamed("id_value", "game_id")
+    )
+    games = master_games.select(*GAME, F.lit(True).alias("listed")).distinct()
+
+    listed, stored, logged = F.col("listed"), F.col("stored"), F.col("logged")
+    counts = (
+        flag_games(games, endpoints, "full", stored=game_stats, logged=failures)
+        .where(F.col("game_id").isNotNull())
+        .groupBy(*ENDPOINT_TABLE)
+        .agg(
+            F.count_if(listed).alias("universe"),
+            F.count_if(stored).alias("stored_ids"),
+            F.count_if(logged).alias("failed_ids"),
+            F.count_if(listed & stored).alias("collected"),
+            F.count_if(listed & ~stored & logged).alias("failed"),
+            F.count_if(listed & ~stored & ~logged).alias("never_attempted"),
+            F.count_if(listed & ~stored).alias("left_to_pull"),
+        )
+    )
+
+    parts = {"collected_pct": "collected", "failed_pct": "failed", "never_pct": "never_attempted"}
+    percentages = {
+        name: F.round(F.try_divide(100 * F.col(part), "universe"), 1)
+        for name, part in parts.items()
+    }
+    return tables.join(counts, ENDPOINT_TABLE, "left").fillna(0).withColumns(percentages)
+
+
+def breakdown_samples(
+    spark: SparkSession, data_dir: str, *, endpoint: str = "GameBoxBasicV3"
+) -> DataFrame:
+    """A few collected, failed and never attempted games per league, for spot checks.
+
+    They are each category's lowest ids. Spark applies the limit on the row number in every task
+    before the shuffle, so no category is sorted whole.
+    """
+    paths = TablePaths(spark, data_dir)
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
+
+    stored = (
+        game_stats.where(F.col("endpoint_name") == endpoint)
+        .select(*GAME, F.lit("collected").alias("if_stored"))
+        .distinct()
+    )
+    failed = (
+        failure_log.where(F.col("id_column").isin("game_id", "gameid"))
+        .where(F.col("endpoint_prefix").endswith(f"_{endpoint.lower()}"))
+        .select("endpoint_prefix", F.col("id_value").alias("game_id"))
+        .distinct()
+        .withColumn("if_logged", F.lit("failed"))
+    )
+    group = ["league_name", "category"]
+    games = (
+        master_games.where(F.col("game_id").isNotNull())
+        .select(*GAME)
+        .distinct()
+        .join(stored, GAME, "left")
+        .withColumn("endpoint_prefix", F.lower(F.concat("league_name", F.lit(f"_{endpoint}"))))
+        .join(failed, ["endpoint_prefix", "game_id"], "left")
+        .withColumn("category", F.coalesce("if_stored", "if_logged", F.lit("never_attempted")))
+        .select(*group, "game_id")
+    )
+
+    sizes = games.groupBy(*group).agg(F.count("*").alias("category_size"))
+    by_id = Window.partitionBy(*group).orderBy("game_id")
+    wanted = F.map_from_arrays(F.lit(list(SAMPLE_SIZES)), F.lit(list(SAMPLE_SIZES.values())))
+    return (
+        games.withColumn("sample_pos", F.row_number().over(by_id))
+        .where(F.col("sample_pos") <= max(SAMPLE_SIZES.values()))
+        .where(F.col("sample_pos") <= wanted[F.col("category")])
+        .join(sizes, group)
+    )
+
+
+def table_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """When each endpoint table was last written, and by how many days it trails the newest game."""
+    paths = TablePaths(spark, data_dir)
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    table = [*ENDPOINT_TABLE, "dataset"]
+    size = [F.count("*").alias("row_count"), F.max("data_collected_date").alias("collected_at")]
+    games = master_games.groupBy(*GAME).agg(F.max("game_date").alias("game_date"))
+    marks = master_games.groupBy("league_name").agg(F.max("game_date").alias("mark"))
+    held_games = game_stats.groupBy(*table, "game_id").agg(*size).join(games, GAME, "left")
+    keyed_tables = keyed_stats.groupBy(*table).agg(*size)
+
+    age = F.lit(as_of.isoformat()).cast("timestamp_ntz") - F.col("last_collected_at")
+    return (
+        held_games.unionByName(keyed_tables, allowMissingColumns=True)
+        .groupBy(*table)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.max("collected_at").alias("last_collected_at"),
+            F.max("game_date").alias("newest_game_date"),
+        )
+        .join(marks, "league_name", "left")
+        .select(
+            *table,
+            "row_count",
+            "last_collected_at",
+            (age.cast("decimal(20,6)").cast("double") / 3600).alias("age_hours"),
+            "newest_game_date",
+            F.datediff("mark", "newest_game_date").alias("lag_days"),
+        )
+    )
+
+
+def catalog_priority_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint catalog by priority: members, versions and the rows that they have stored."""
+    paths = TablePaths(spark, data_dir)
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    stored = (
+        game_stats.select("endpoint_name")
+        .union(keyed_stats.select("endpoint_name"))
+        .groupBy("endpoint_name")
+        .count()
+    )
+    place = F.array_position(F.lit(PRIORITY_ORDER), F.col("priority")).cast("int")
+    return (
+        catalog.join(stored, "endpoint_name", "left")
+        .fillna({"priority": "unknown", "latest_version": False, "count": 0})
+        .withColumn("sort_pos", F.when(place > 0, place).otherwise(len(PRIORITY_ORDER) + 1))
+        .groupBy("priority", "sort_pos")
+        .agg(
+            F.count("*").alias("endpoint_count"),
+            F.sort_array(F.collect_list("endpoint_name")).alias("endpoint_names"),
+            F.count_if("latest_version").alias("latest_count"),
+            F.count_if(~F.col("latest_version")).alias("older_count"),
+            F.sum("count").alias("stored_rows"),
         )
     )

@@ -1 +1 @@
-"""Where data comes from and goes to: the lake, landed replies, log lines and databases."""
+"""Where data comes from and goes to: Parquet tables, landed files and relational databases."""

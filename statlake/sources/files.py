@@ -1,87 +1,234 @@
-"""The few file operations that the lake needs, on any file system that Spark can reach."""
-
-from __future__ import annotations
-
-import threading
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-
-from statlake.session import scratch_folder
-
-_PUBLISHING = threading.Lock()
-
-
-class Files:
-    """Hadoop's file systems, with the session's credentials and settings."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        located = self._path(path)
-        return located.getFileSystem(self._settings), located
-
-    def absolute(self, path: str) -> str:
-        """`path` with its scheme, so that it means the same from any working directory."""
-        system, located = self._locate(path)
-        return system.makeQualified(located).toString()
-
-    def exists(self, path: str) -> bool:
-        """Whether a file or folder is there."""
-        system, located = self._locate(path)
-        return system.exists(located)
-
-    def file_size(self, path: str) -> int | None:
-        """The bytes in a single file; None for a folder or an absent path."""
-        system, located = self._locate(path)
-        return system.getFileStatus(located).getLen() if system.isFile(located) else None
-
-    def make_folder(self, path: str) -> None:
-        """Create a folder unless it exists."""
-        system, located = self._locate(path)
-        system.mkdirs(located)
-
-    def read_text(self, path: str) -> str:
-        """The content of a small file."""
-        system, located = self._locate(path)
-        stream = system.open(located)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. False if `path` is taken already.
-
-        Like a streaming checkpoint, this relies on a rename that refuses to overwrite.
-        """
-        system, target = self._locate(path)
-        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        with _PUBLISHING:
-            if not system.exists(target) and system.rename(draft, target):
-                return True
-        if not system.exists(target):
-            raise OSError(f"Could not publish {path}")
-        return False
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new, uniquely named folder in the shared scratch space, and remove it after use."""
-    folder = scratch_folder(spark, purpose)
-    system, made = Files(spark)._locate(folder)
-    system.mkdirs(made)
+"""Taking files into the collection: landed responses, the workers' logs and the catalog's JSON.
+
+The collector drops its responses into a landing folder as JSON lines. Also here is the job that
+merges a table's many small loads into a few large files.
+"""
+
+import json
+from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statlake.functions.names import dataset_suffix
+from statlake.functions.replies import parse_body
+from statlake.operators.ordering import number_rows
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
+from statlake.sources.schemas import API_RESPONSES, ENDPOINTS, LEAGUES, QUARANTINED_RESPONSES
+
+# A landed line that doesn't fit the declared schema is kept whole in `broken_line`.
+LANDED_LINES = f"{API_RESPONSES}, broken_line string"
+LANDING_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "columnNameOfCorruptRecord": "broken_line",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# The catalog may name a master by its table's entries instead of its id column.
+MASTER_ALIASES = {"games": "game_id", "players": "player_id", "teams": "team_id"}
+
+
+def is_response() -> Column:
+    """Whether a landed line fits the schema and says which call it answers."""
+    call = F.array(*map(F.isnotnull, ["response_id", "fetched_at", "league_name", "endpoint_name"]))
+    return F.col("broken_line").isNull() & F.array_min(call)
+
+
+def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The lines of a landing folder, each with its `source_file`.
+
+    The collector makes the folder with its first response, so an absent one holds no lines.
+    """
+    reader = spark.read.schema(LANDED_LINES).options(**LANDING_OPTIONS)
     try:
-        yield folder
-    finally:
-        system.delete(made, True)
+        lines = reader.json(landing_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = reader.json([])
+    return lines.withColumn("source_file", F.col("_metadata.file_path"))
+
+
+def inspect_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str
+) -> DataFrame:
+    """List each landed reply's datasets with their shape, and quarantine what cannot be read.
+
+    `landed_datasets` gets one row per dataset, or per reply if it is unreadable or has none. A
+    response that was delivered twice is listed once, with the first of its source files.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    quarantine = spark.read.schema(QUARANTINED_RESPONSES).parquet(*paths["quarantined_responses"])
+    lines = read_landed_lines(spark, landing_dir)
+
+    def shape(dataset: Column) -> Column:
+        width = F.size(dataset["headers"])
+        ragged = F.filter(dataset["rows"], lambda row: F.size(row) != width)
+        return F.struct(
+            width.alias("column_count"),
+            F.size(dataset["rows"]).cast("bigint").alias("row_count"),
+            F.size(ragged).cast("bigint").alias("ragged_rows"),
+        )
+
+    # The folder is read once. Of a readable body, only the shapes are kept.
+    inspected = (
+        lines.withColumn("is_response", is_response())
+        .withColumn("datasets", parse_body(F.when(F.col("is_response"), F.col("body"))))
+        .withColumn("shapes", F.transform("datasets", shape))
+        .withColumn("body", F.when(F.col("datasets").isNull(), F.col("body")))
+        .drop("datasets")
+        .checkpoint()
+    )
+    broken = inspected.where(~F.col("is_response")).select(*lines.columns)
+    broken.write.parquet(paths.new_load("quarantined_lines", "snapshot"))
+
+    response = [name for name in quarantine.columns if name != "source_file"]
+    replies = (
+        inspected.where(F.col("is_response") & (F.isnotnull("shapes") | F.isnotnull("body")))
+        .groupBy(*response, "shapes")
+        .agg(F.min("source_file").alias("source_file"))
+    )
+    (
+        replies.where(F.col("shapes").isNull())
+        .join(quarantine, "response_id", "left_anti")
+        .select(*quarantine.columns)
+        .write.parquet(paths.new_load("quarantined_responses", "append"))
+    )
+
+    status = (
+        F.when(F.col("shapes").isNull(), "unreadable")
+        .when(F.col("shape").isNull(), "no_datasets")
+        .when(F.col("shape.row_count") == 0, "empty")
+        .otherwise("ok")
+    )
+    datasets = replies.select("*", F.posexplode_outer("shapes").alias("dataset_pos", "shape"))
+    inventory = datasets.select(
+        "response_id",
+        "dataset_pos",
+        "endpoint_name",
+        status.alias("status"),
+        dataset_suffix(F.col("dataset_pos")).alias("suffix"),
+        "shape.*",
+        "source_file",
+    )
+    target = paths.new_load("landed_datasets", "snapshot")
+    inventory.write.parquet(target)
+    return spark.read.schema(inventory.schema).parquet(target)
+
+
+def import_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str
+) -> DataFrame:
+    """Append a landing folder's new responses to api_responses, where all other jobs find them."""
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+
+    new = (
+        read_landed_lines(spark, landing_dir)
+        .where(is_response())
+        .select(*responses.columns)
+        .dropDuplicates(["response_id"])
+        .join(responses.select("response_id").distinct(), "response_id", "left_anti")
+    )
+    target = paths.new_load("api_responses", "append")
+    new.write.parquet(target)
+    return spark.read.schema(API_RESPONSES).parquet(target)
+
+
+def import_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, log_dir: str
+) -> DataFrame:
+    """Replace worker_logs by the lines of the files `<log_dir>/<worker>/<name>.log`.
+
+    A large file is read in blocks by several tasks. Its lines are put back in order by their
+    block's offset and their place in it.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.log").text(log_dir)
+
+    lines = text.select(
+        F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2)).alias("worker_ip"),
+        F.col("_metadata.file_name").alias("log_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("log_line"),
+    )
+    numbered = number_rows(lines, ["worker_ip", "log_name"], ["block", "place"], "line_no")
+    worker_logs = numbered.select("worker_ip", "log_name", "line_no", "log_line")
+    worker_logs.write.parquet(paths.new_load("worker_logs", "snapshot"))
+    return worker_logs
+
+
+def import_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    endpoints_file: str,
+    leagues_file: str,
+) -> DataFrame:
+    """Replace the tables `endpoints` and `leagues` by the JSON files in which a team edits them.
+
+    The first file is `{"endpoints": {NAME: SETTINGS, ...}}`, in catalog order, with settings named
+    like the table's columns; its `parameters` map names to sources, and its `expected_data` dataset
+    names to headers. The second lists leagues by name, id, full_name, season_format and start_year.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    endpoints = json.loads(Path(endpoints_file).read_text(encoding="utf-8"))["endpoints"]
+    leagues = json.loads(Path(leagues_file).read_text(encoding="utf-8"))
+
+    endpoint_rows = [
+        {
+            **settings,
+            "endpoint_name": name,
+            "catalog_pos": position,
+            "master": MASTER_ALIASES.get(settings.get("master"), settings.get("master")),
+            "param_sources": [(key, str(to)) for key, to in settings.get("parameters", {}).items()],
+            "expected_data": list(settings.get("expected_data", {}).items()),
+        }
+        for position, (name, settings) in enumerate(endpoints.items())
+    ]
+    league_rows = [{**row, "league_name": row["name"], "league_id": row["id"]} for row in leagues]
+
+    catalog = spark.createDataFrame(endpoint_rows, ENDPOINTS)
+    league_table = spark.createDataFrame(league_rows, LEAGUES)
+    catalog.write.parquet(paths.new_load("endpoints", "snapshot"))
+    league_table.write.parquet(paths.new_load("leagues", "snapshot"))
+    return catalog
+
+
+def compact_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str,
+    cluster_by: Sequence[str] = (),
+    log_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Rewrite a table's many small loads as one, while no other job is writing that table.
+
+    Ordering it by `cluster_by` lets filters on those columns skip most files. For a table that a
+    stream keeps as a log, `log_keys` also drops all but each key's entry of the last batch.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    if not paths[table]:
+        raise FileNotFoundError(f"No table {table} in {data_dir}")
+    rows = spark.read.option("mergeSchema", True).parquet(*paths[table])
+
+    if log_keys:
+        last_entry = F.max_by(F.struct(*rows.columns), "batch_id").alias("entry")
+        rows = rows.groupBy(*log_keys).agg(last_entry).select("entry.*")
+    if cluster_by:
+        # The hash of the row lets a range end in the middle of a hot key.
+        order = [*cluster_by, F.xxhash64(*rows.columns)]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        rows = rows.hint("rebalance")
+
+    target = paths.new_load(table, "snapshot")
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)

@@ -4,293 +4,82 @@ Declaring them spares a pass over file footers, keeps zero-padded ids as text, a
 that doesn't exist yet read as empty.
 """
 
-from pyspark.sql import DataFrame
+# The catalog. Both tables are configuration, edited by hand, and don't grow with the data. They
+# are the only ones that jobs collect or broadcast without checking their size.
+LEAGUES = """
+    league_name string, league_id string, full_name string, season_format string, start_year int"""
+ENDPOINTS = """
+    endpoint_name string, catalog_pos int, priority string, latest_version boolean,
+    required_params array<string>, policy string, master string, shard_count int,
+    combination_type string, dependencies array<string>,
+    param_sources array<struct<param_name:string,param_source:string>>,
+    expected_data array<struct<dataset_name:string,headers:array<string>>>"""
 
-_TRACKING = {
-    "collection_run_id": "string",
-    "data_source": "string",
-    "created_at": "timestamp_ntz",
-    "updated_at": "timestamp_ntz",
-}
-
-_WORKER_CALL = {
-    "response_id": "bigint",
-    "worker_ip": "string",
-    "fetched_at": "timestamp_ntz",
-    "elapsed_ms": "bigint",
-    "error_text": "string",
-}
-
-COLUMNS: dict[str, dict[str, str]] = {
-    "leagues": {
-        "league_name": "string",
-        "league_id": "string",
-        "full_name": "string",
-        "season_format": "string",
-        "start_year": "int",
-    },
-    "endpoints": {
-        "endpoint_name": "string",
-        "catalog_pos": "int",
-        "priority": "string",
-        "latest_version": "boolean",
-        "required_params": "array<string>",
-        "policy": "string",
-        "master": "string",
-        "shard_count": "int",
-        "combination_type": "string",
-        "dependencies": "array<string>",
-        "param_sources": "array<struct<param_name: string, param_source: string>>",
-        "expected_data": "array<struct<dataset_name: string, headers: array<string>>>",
-    },
-    "master_teams": {
-        "team_id": "bigint",
-        "league_name": "string",
-        "full_name": "string",
-        "abbreviation": "string",
-        "city": "string",
-        "year_founded": "int",
-        "last_updated": "timestamp_ntz",
-        **_TRACKING,
-    },
-    "master_games": {
-        "game_id": "string",
-        "league_name": "string",
-        "season": "string",
-        "season_id": "string",
-        "season_type": "string",
-        "game_date": "date",
-        "home_team_id": "bigint",
-        "away_team_id": "bigint",
-        "matchup": "string",
-        "home_points": "bigint",
-        "away_points": "bigint",
-        **_TRACKING,
-    },
-    "master_players": {
-        "player_id": "bigint",
-        "league_name": "string",
-        "season": "string",
-        "player_name": "string",
-        "team_id": "bigint",
-        "court_position": "string",
-        "height": "string",
-        "weight": "string",
-        "birth_date": "string",
-        "college": "string",
-        "country": "string",
-        "draft_year": "string",
-        "from_year": "int",
-        "to_year": "int",
-        "last_updated": "timestamp_ntz",
-        **_TRACKING,
-    },
-    "game_stats": {
-        "game_id": "string",
-        "league_name": "string",
-        "endpoint_name": "string",
-        "dataset": "string",
-        "team_id": "bigint",
-        "player_id": "bigint",
-        "action_number": "int",
-        "time_played": "string",
-        "points": "bigint",
-        "rebounds": "bigint",
-        "assists": "bigint",
-        "turnovers": "bigint",
-        "rating": "double",
-        "remark": "string",
-        "data_collected_date": "timestamp_ntz",
-    },
-    "keyed_stats": {
-        "endpoint_name": "string",
-        "dataset": "string",
-        "league_name": "string",
-        "player_id": "bigint",
-        "team_id": "bigint",
-        "season": "string",
-        "season_type": "string",
-        "group_value": "string",
-        "games_played": "bigint",
-        "minutes_played": "double",
-        "points": "bigint",
-        "data_collected_date": "timestamp_ntz",
-    },
-    "player_game_logs": {
-        "player_id": "bigint",
-        "team_id": "bigint",
-        "season": "string",
-        "league_name": "string",
-        "game_id": "string",
-        "game_date": "date",
-        "minutes_played": "double",
-        "points": "bigint",
-        "rebounds": "bigint",
-        "assists": "bigint",
-        "data_collected_date": "timestamp_ntz",
-    },
-    "api_responses": {
-        "response_id": "bigint",
-        "request_id": "bigint",
-        "attempt": "int",
-        "endpoint_name": "string",
-        "league_name": "string",
-        "params": "string",
-        "worker_ip": "string",
-        "collection_run_id": "string",
-        "fetched_at": "timestamp_ntz",
-        "landed_at": "timestamp_ntz",
-        "elapsed_ms": "bigint",
-        "error_message": "string",
-        "body": "string",
-    },
-    "failed_api_calls": {
-        "id": "bigint",
-        "endpoint_prefix": "string",
-        "id_column": "string",
-        "id_value": "string",
-        "error_message": "string",
-        "failed_at": "timestamp_ntz",
-    },
-    "job_queue": {
-        "id": "bigint",
-        "endpoint_name": "string",
-        "status": "string",
-        "worker_ip": "string",
-        "extra_args": "string",
-        "started_at": "timestamp_ntz",
-        "completed_at": "timestamp_ntz",
-        "error_message": "string",
-        "created_at": "timestamp_ntz",
-    },
-    "worker_logs": {
-        "worker_ip": "string",
-        "log_name": "string",
-        "line_no": "bigint",
-        "log_line": "string",
-    },
-    "player_directory": {
-        "league": "string",
-        "playerid": "string",
-        "playername": "string",
-        "birthdate": "string",
-        "college": "string",
-        "country": "string",
-        "height": "string",
-        "weight": "string",
-        "court_position": "string",
-        "draftyear": "int",
-        "firstname": "string",
-        "lastname": "string",
-        "isactive": "boolean",
-    },
-    # Which response went into which endpoint table; committed together with the rows.
-    "loaded_datasets": {
-        "route": "string",
-        "table_name": "string",
-        "response_id": "bigint",
-        "league_name": "string",
-        "endpoint_name": "string",
-        "suffix": "string",
-        "request_key": "string",
-        "fetched_at": "timestamp_ntz",
-        "row_count": "bigint",
-    },
-    # Which listing was applied to which master table; committed together with the master.
-    "applied_listings": {"table_name": "string", "response_id": "bigint"},
-    # Responses whose body could not be read, kept for inspection.
-    "quarantined_responses": {
-        "response_id": "bigint",
-        "league_name": "string",
-        "endpoint_name": "string",
-        "params": "string",
-        "fetched_at": "timestamp_ntz",
-        "body": "string",
-        "source_file": "string",
-    },
-    # The tables that the streaming jobs keep.
-    "live_master_games": {
-        "league_name": "string",
-        "game_id": "string",
-        "season": "string",
-        "season_id": "string",
-        "season_type": "string",
-        "game_date": "date",
-        "home_team_id": "bigint",
-        "away_team_id": "bigint",
-        "home_points": "bigint",
-        "away_points": "bigint",
-        "collection_run_id": "string",
-        "created_at": "timestamp_ntz",
-        "updated_at": "timestamp_ntz",
-        "response_id": "bigint",
-        "row_pos": "int",
-    },
-    "live_plays": {
-        "league_name": "string",
-        "game_id": "string",
-        "action_number": "int",
-        "data_collected_date": "timestamp_ntz",
-        "points": "bigint",
-        "team_id": "bigint",
-    },
-    "live_play_totals": {
-        "league_name": "string",
-        "game_id": "string",
-        "team_id": "bigint",
-        "plays": "bigint",
-        "points": "bigint",
-        "last_action": "int",
-    },
-    "failure_alert_calls": _WORKER_CALL,
-    "failure_alerts": {
-        "worker_ip": "string",
-        "window_start": "timestamp_ntz",
-        "window_end": "timestamp_ntz",
-        "calls": "bigint",
-        "failures": "bigint",
-        "last_error": "string",
-    },
-    "worker_session_calls": _WORKER_CALL,
-    "worker_sessions": {
-        "worker_ip": "string",
-        "first_call_at": "timestamp_ntz",
-        "last_call_at": "timestamp_ntz",
-        "calls": "bigint",
-        "failures": "bigint",
-        "busy_ms": "bigint",
-    },
-    "job_events": {
-        "worker_ip": "string",
-        "line_no": "bigint",
-        "logged_at": "timestamp_ntz",
-        "job_id": "bigint",
-        "is_claim": "boolean",
-        "endpoint_name": "string",
-        "outcome": "string",
-    },
-    "job_states": {
-        "worker_ip": "string",
-        "line_no": "bigint",
-        "job_id": "bigint",
-        "endpoint_name": "string",
-        "claimed_at": "timestamp_ntz",
-        "ended_at": "timestamp_ntz",
-        "state": "string",
-    },
-}
+# The masters list everything that data should be collected for. Ids belong to a league.
+MASTER_TEAMS = """
+    team_id bigint, league_name string, full_name string, abbreviation string, city string,
+    year_founded int, last_updated timestamp_ntz, collection_run_id string, data_source string,
+    created_at timestamp_ntz, updated_at timestamp_ntz"""
+MASTER_GAMES = """
+    game_id string, league_name string, season string, season_id string, season_type string,
+    game_date date, home_team_id bigint, away_team_id bigint, matchup string, home_points bigint,
+    away_points bigint, collection_run_id string, data_source string, created_at timestamp_ntz,
+    updated_at timestamp_ntz"""
+MASTER_PLAYERS = """
+    player_id bigint, league_name string, season string, player_name string, team_id bigint,
+    court_position string, height string, weight string, birth_date string, college string,
+    country string, draft_year string, from_year int, to_year int, last_updated timestamp_ntz,
+    collection_run_id string, data_source string, created_at timestamp_ntz,
+    updated_at timestamp_ntz"""
 
+# The stored data. The first two stack one endpoint table per league, endpoint and dataset. Dataset
+# 'a' is the primary one: a request counts as collected once that holds its keys.
+GAME_STATS = """
+    game_id string, league_name string, endpoint_name string, dataset string, team_id bigint,
+    player_id bigint, action_number int, time_played string, points bigint, rebounds bigint,
+    assists bigint, turnovers bigint, rating double, remark string,
+    data_collected_date timestamp_ntz"""
+KEYED_STATS = """
+    endpoint_name string, dataset string, league_name string, player_id bigint, team_id bigint,
+    season string, season_type string, group_value string, games_played bigint,
+    minutes_played double, points bigint, data_collected_date timestamp_ntz"""
+PLAYER_GAME_LOGS = """
+    player_id bigint, team_id bigint, season string, league_name string, game_id string,
+    game_date date, minutes_played double, points bigint, rebounds bigint, assists bigint,
+    data_collected_date timestamp_ntz"""
 
-def ddl(table: str) -> str:
-    """A declared table's schema in the form that Spark's readers take."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
+# One row per call. Rows with the same response_id are copies, and one response is later than
+# another by fetched_at, then response_id.
+API_RESPONSES = """
+    response_id bigint, request_id bigint, attempt int, endpoint_name string, league_name string,
+    params string, worker_ip string, collection_run_id string, fetched_at timestamp_ntz,
+    landed_at timestamp_ntz, elapsed_ms bigint, error_message string, body string"""
+QUARANTINED_RESPONSES = """
+    response_id bigint, league_name string, endpoint_name string, params string,
+    fetched_at timestamp_ntz, body string, source_file string"""
 
+# The fleet's failure log, queue and log lines.
+FAILED_API_CALLS = """
+    id bigint, endpoint_prefix string, id_column string, id_value string, error_message string,
+    failed_at timestamp_ntz"""
+JOB_QUEUE = """
+    id bigint, endpoint_name string, status string, worker_ip string, extra_args string,
+    started_at timestamp_ntz, completed_at timestamp_ntz, error_message string,
+    created_at timestamp_ntz"""
+WORKER_LOGS = "worker_ip string, log_name string, line_no bigint, log_line string"
 
-def conform(rows: DataFrame, table: str, *extra: str) -> DataFrame:
-    """`rows` in a table's declared columns, null where they lack one, and any `extra` ones."""
-    present = set(rows.columns)
-    declared = [
-        f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
-        for name, data_type in COLUMNS[table].items()
-    ]
-    return rows.selectExpr(*declared, *extra)
+BY_TABLE = {
+    "leagues": LEAGUES,
+    "endpoints": ENDPOINTS,
+    "master_teams": MASTER_TEAMS,
+    "master_games": MASTER_GAMES,
+    "master_players": MASTER_PLAYERS,
+    "game_stats": GAME_STATS,
+    "keyed_stats": KEYED_STATS,
+    "player_game_logs": PLAYER_GAME_LOGS,
+    "api_responses": API_RESPONSES,
+    "quarantined_responses": QUARANTINED_RESPONSES,
+    "failed_api_calls": FAILED_API_CALLS,
+    "job_queue": JOB_QUEUE,
+    "worker_logs": WORKER_LOGS,
+}

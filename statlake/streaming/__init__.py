@@ -1,7 +1 @@
-"""Structured Streaming jobs that keep lake tables current as files arrive.
-
-Responses can be days late, and must count all the same. A watermark would drop them, and without
-one a state store only grows. So these jobs keep their history in the lake instead: each
-micro-batch looks up only the keys or the time range that it touches, and commits all its tables at
-once. Folding a batch in twice changes nothing, which makes restarts and replays safe.
-"""
+"""Structured Streaming jobs that keep tables current as files arrive."""

@@ -4,8 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from statlake import Lake, build_session
+from statlake.cli import SPARK_SETTINGS
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -13,16 +14,15 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, which zone-less times must not notice."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    settings = {
+        **SPARK_SETTINGS,
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -50,11 +50,17 @@ def awkward():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, awkward):
-    """The awkward tables as a lake folder. Tests must only read it."""
+    """The awkward tables as a collection. Tests must only read it."""
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
 @pytest.fixture
-def make_lake(spark, tmp_path):
-    """Build a lake of one's own from rows given per table."""
-    return lambda **tables: Lake(spark, write_tables(tmp_path / "lake", tables))
+def collection(tmp_path):
+    """Build a collection of one's own from rows given per table, and return its folder."""
+    return lambda **tables: write_tables(tmp_path / "collection", tables)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A folder for what jobs write on top of a shared collection."""
+    return str(tmp_path / "output")

@@ -4,14 +4,14 @@ from pathlib import Path
 
 import duckdb
 
-from statlake.sources.schemas import COLUMNS
+from statlake.sources.schemas import BY_TABLE
 from tests.tables import bag
 
 
 def run_duckdb(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and the rows of a statement over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
+        for table in BY_TABLE:
             if (path := Path(folder, f"{table}.parquet")).exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
         result = connection.sql(statement)

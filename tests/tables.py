@@ -1,15 +1,26 @@
 """Building small tables by hand. All leagues, people, hosts and replies are made up."""
 
 import json
+import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
-from statlake.sources.schemas import COLUMNS
+from statlake.sources.folders import TablePaths
+from statlake.sources.schemas import BY_TABLE
+
+# Each declared table's column types by name.
+COLUMNS = {
+    table: dict(column.split() for column in re.split(r",\s", declared))
+    for table, declared in BY_TABLE.items()
+}
 
 START = datetime(2026, 2, 10)
 
@@ -57,13 +68,41 @@ def write_file(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write a lake of plain tables, and return its path."""
+    """Write a collection of plain tables, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, rows in tables.items():
         write_file(folder / f"{table}.parquet", table, rows)
     return str(folder)
 
 
+def stored(spark, table: str, *folders):
+    """A table as jobs have left it in a collection and its output folder, with all its columns."""
+    paths = TablePaths(spark, *map(str, folders))[table]
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
+@contextmanager
+def failing_writes(table: str):
+    """Make every write of a table's load fail before it begins."""
+    write = DataFrameWriter.parquet
+
+    def guarded(writer, path, *args, **options):
+        if f"/loads/{table}/" in path:
+            raise InterruptedError("stopped by the test")
+        write(writer, path, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded)
+        yield
+
+
+@contextmanager
+def stopped_before_writing(table: str):
+    """Stop the job in the block when it comes to writing a table."""
+    with failing_writes(table), pytest.raises(InterruptedError):
+        yield
+
+
 def endpoint(name: str, *required: str | None, **settings) -> dict:
     """A catalog row, by default of high priority and the latest version."""
     row = dict(endpoint_name=name, catalog_pos=0, priority="high", latest_version=True)

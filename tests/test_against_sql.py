@@ -4,11 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from statlake.reports import all_reports
+from statlake.cli import JOBS
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
 
-QUERIES = {name: query for name, query in all_reports().items() if statement_for(query)}
+QUERIES = {name: query for name, query in JOBS.items() if statement_for(query)}
 
 
 @pytest.fixture(scope="module")

@@ -1,30 +1,30 @@
-"""The command line, end to end on small lakes."""
+"""The command line, end to end on small collections."""
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from statlake import cli
-from statlake.sources.landing import write_landing_files
-from tests.tables import LEAGUES, bag, body, endpoint, response
+from statlake.functions.catalog import AS_OF
+from tests.tables import LEAGUES, body, endpoint, failing_writes, response, stored
 
 
 @pytest.fixture
 def run(spark, capsys):
-    """Run a command on a lake, and return what it printed."""
+    """Run a job on a collection, and return what it printed."""
 
-    def command(lake, *arguments):
-        assert cli.main(["--lake", lake.root, "--as-of", "2026-03-01", *arguments], spark) == 0
-        lake.refresh()
+    def command(folder, job, *arguments):
+        assert cli.main([job, folder, *map(str, arguments)], now=AS_OF) == 0
         return capsys.readouterr().out
 
     return command
 
 
-def test_from_configuration_to_a_complete_collection(run, make_lake, tmp_path):
+def test_from_configuration_to_a_complete_collection(spark, run, collection, tmp_path):
     listing = body((["GAME_ID", "GAME_DATE"], [["001", "2025-11-01"]]))
-    lake = make_lake(
+    folder = collection(
         api_responses=[
             response(1, "GameListing", {"season": "2025-26"}, listing),
             response(2, "Box", {"game_id": "001"}, body((["POINTS"], [[31]]))),
@@ -33,118 +33,111 @@ def test_from_configuration_to_a_complete_collection(run, make_lake, tmp_path):
     box = dict(priority="high", latest_version=True, required_params=["game_id"])
     catalog = {"GameListing": {"master": "games"}, "Box": {**box, "expected_data": {"Main": ["A"]}}}
     league = dict(name="Apex", id="03", full_name="Apex", season_format="two_year", start_year=1993)
-    (tmp_path / "endpoints.json").write_text(json.dumps({"endpoints": catalog}))
-    (tmp_path / "leagues.json").write_text(json.dumps([league]))
-
-    run(lake, "import-catalog", str(tmp_path / "endpoints.json"), str(tmp_path / "leagues.json"))
-    assert [entry.master for entry in lake.endpoints] == ["game_id", None]
-    run(lake, "backfill", "--stage", "games")
-    assert "gaps (0%)" in run(lake, "validate")
-    run(lake, "collect-games", "Box", "--since-season", "2025-26", "--until-season", "2025-26")
-    assert "complete" in run(lake, "report", "coverage_by_season")
-    assert "31" in run(
-        lake, "sql", "SELECT points FROM game_stats WHERE game_id = :game", "game=001"
-    )
+    endpoints_file, leagues_file = tmp_path / "endpoints.json", tmp_path / "leagues.json"
+    endpoints_file.write_text(json.dumps({"endpoints": catalog}))
+    leagues_file.write_text(json.dumps([league]))
+
+    files = ["--endpoints-file", endpoints_file, "--leagues-file", leagues_file]
+    run(folder, "import_catalog", *files)
+    entries = stored(spark, "endpoints", folder).orderBy("catalog_pos").collect()
+    assert [entry.master for entry in entries] == ["game_id", None]
 
+    run(folder, "master_backfill", "--stages", "games")
+    assert "gaps (0%)" in run(folder, "completeness_report")
+    run(folder, "collect_game_endpoint", "--endpoint", "Box", "--since-season", "2025-26")
+    assert "complete" in run(folder, "coverage_by_season")
+    query = ["--statement", "SELECT points FROM game_stats WHERE game_id = :game"]
+    assert "31" in run(folder, "run_user_sql", *query, "--parameters", '{"game": "001"}')
 
-def test_a_dry_run_shows_the_change_without_making_it(run, make_lake):
+
+def test_a_dry_run_shows_the_change_without_making_it(run, collection):
     job = dict(id=1, endpoint_name="Box", status="running", started_at=datetime(2026, 2, 28, 20))
-    lake = make_lake(job_queue=[job])
-    assert "pending" in run(lake, "--dry-run", "reset-stale", "--timeout-hours", "3")
-    assert lake.version == 0
-    assert "pending" not in run(lake, "reset-stale")
-    assert "pending" in run(lake, "report", "reset_stale_jobs", "timeout_hours=3")
-
-
-def test_a_stream_follows_a_landing_folder(run, make_lake, tmp_path):
-    lake = make_lake(api_responses=[response(n, "Box", {}, None) for n in (1, 2, 30)])
-    write_landing_files(lake.read("api_responses"), str(tmp_path / "landing"))
-    run(lake, "stream", "worker_sessions", "--landing", str(tmp_path / "landing"))
-    assert sorted(row.calls for row in lake.read("worker_sessions").collect()) == [1, 2]
-
-
-def test_results_can_be_saved(run, make_lake, spark, tmp_path):
-    lake = make_lake(leagues=LEAGUES, endpoints=[endpoint("Box", "game_id")])
-    run(
-        lake,
-        "--output",
-        str(tmp_path / "out"),
-        "enqueue",
-        "Box",
-        "--shards",
-        "3",
-        "--extra-args=-v",
-    )
-    saved = sorted(row.extra_args for row in spark.read.parquet(str(tmp_path / "out")).collect())
-    assert saved[-1] == "-v --since-season 2016-17 --until-season 2025-26"
+    folder = collection(job_queue=[job])
+    assert "pending" in run(folder, "reset_stale_jobs", "--dry-run", "--timeout-hours", 3)
+    assert not Path(folder, "loads").exists()
+    assert "pending" not in run(folder, "reset_stale_jobs")
+    assert "pending" in run(folder, "reset_stale_jobs", "--as-of", "2026-03-02")
+
+
+def test_streams_follow_a_landing_folder(spark, run, collection, tmp_path):
+    calls = [response(n, "Box", {}, body((["N"], [[n]]))) for n in (1, 2, 30)]
+    landing_dir, folder = tmp_path / "landing", str(tmp_path)
+    stored(spark, "api_responses", collection(api_responses=calls)).write.json(str(landing_dir))
+
+    run(folder, "stream_land_responses", "--landing-dir", landing_dir)
+    assert stored(spark, "loaded_datasets", folder).count() == 3
+    run(folder, "import_landing", "--landing-dir", landing_dir)
+    run(folder, "stream_worker_sessions")
+    assert sorted(row.calls for row in stored(spark, "worker_sessions", folder).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("now", "last_shard"),
+    [
+        ("2026-03-01", "--since-season 2016-17 --until-season 2025-26"),
+        ("2026-10-01", "--since-season 2018-19 --until-season 2026-27"),
+    ],
+)
+def test_saved_results_and_seasons_that_follow_the_clock(spark, run, collection, now, last_shard):
+    folder = collection(leagues=LEAGUES, endpoints=[endpoint("Box", "game_id")])
+    options = ["--endpoints", "Box", "--shard-count", 3, "--extra-args=-v", "--as-of", now]
+    run(folder, "enqueue_jobs", *options, "--save", f"{folder}/result")
+    saved = sorted(row.extra_args for row in spark.read.parquet(f"{folder}/result").collect())
+    assert saved[-1] == f"-v {last_shard}"
 
 
 @pytest.mark.parametrize(
     "arguments",
     [
-        ["collect-games", "Box", "--since-season", "22023"],
-        ["collect-games", "Unknown"],
-        ["report", "no_such_report"],
-        ["report", "classify_errors", "workers=3"],
+        ["collect_game_endpoint", "--since-season", "22023"],
+        ["collect_game_endpoint", "--endpoint", "Unknown"],
+        ["full_collection_run", "--endpoints", "Unknown"],
+        ["no_such_job"],
+        ["classify_errors", "--workers", "3"],
     ],
 )
-def test_mistakes_end_with_a_message_instead_of_a_trace(run, make_lake, arguments):
+def test_mistakes_end_with_a_message_instead_of_a_trace(run, collection, arguments):
     with pytest.raises(SystemExit) as stop:
-        run(make_lake(), *arguments)
+        run(collection(), *arguments)
     assert stop.value.code
 
 
-OTHER_COMMANDS = [
-    "collect --league Apex --profile high_priority --test-mode --masters-only",
-    "collect-masters",
-    "collect-planned --since-season 2025",
-    "collect-dashboards Splits",
-    "refresh-totals Splits",
-    "load-by-name Splits",
-    "load-all-leagues Box",
-    "inspect-landing absent-folder",
-    "infer-schemas",
-    "refresh-master teams",
-    "rebuild-directory",
-    "plan --until-season 1997-98",
-    "assign --workers 2",
-    "summarise-stored",
-    "log-failures",
-    "purge-failures",
-    "compact-games",
-    "compact-table leagues league_name",
-    "apply-outcomes",
-    "train reply_norms --cutoff 2026-02-01",
-]
-
-
-@pytest.mark.parametrize("command", OTHER_COMMANDS)
-def test_jobs_commit_on_a_lake_that_has_no_stored_tables_yet(run, make_lake, command):
+def test_a_failed_backfill_stage_fails_the_command(spark, collection):
+    with failing_writes("master_teams"):
+        assert cli.main(["master_backfill", collection(leagues=LEAGUES), "--stages", "teams"]) == 1
+
+
+OTHER_COMMANDS = {
+    "full_collection_run --league Apex --profile high_priority --test-mode": "loaded_datasets",
+    "collect_master_endpoints": "master_games",
+    "collect_planned_work --since-season 2025": "game_stats",
+    "collect_player_dashboards --endpoint Splits": "keyed_stats",
+    "apply_refresh_policy --endpoint Splits": "keyed_stats",
+    "load_named_dashboards --endpoint Splits": "loaded_datasets",
+    "append_evolving_schema --endpoint Box": "loaded_datasets",
+    "inspect_landing --landing-dir absent-folder": "landed_datasets",
+    "infer_table_schemas": "table_schemas",
+    "refresh_master_teams": "master_teams",
+    "rebuild_player_directory": "player_directory",
+    "plan_missing_work --until-season 1997-98": "work_plan",
+    "assign_work_round_robin --workers 2": "worker_lists",
+    "approx_missing_games": "stored_games_summary",
+    "upsert_failure_log": "failed_api_calls",
+    "purge_resolved_failures": "failed_api_calls",
+    "compact_repeated_collections": "game_stats",
+    "compact_table --table leagues --cluster-by league_name": "leagues",
+    "apply_job_outcomes": "job_queue",
+}
+
+
+@pytest.mark.parametrize(("command", "table"), OTHER_COMMANDS.items())
+def test_jobs_write_to_a_collection_without_stored_tables(run, collection, command, table):
     catalog = [
         endpoint("Games", master="game_id"),
         endpoint("Box", "game_id"),
         endpoint("Splits", "player_id", "season", policy="replacing"),
     ]
     call = response(1, "Box", {"game_id": "001"}, body((["POINTS"], [[31]])))
-    lake = make_lake(leagues=LEAGUES, endpoints=catalog, api_responses=[call])
-    run(lake, *command.split())
-    assert lake.version == 1
-
-
-def test_log_files_are_numbered_across_the_blocks_they_are_read_in(run, make_lake, spark, tmp_path):
-    # Made-up log lines.
-    files = {"w1": [f"line {n}" * (n % 3) for n in range(1, 600)], "w2": ["only"]}
-    for worker, lines in files.items():
-        (tmp_path / "logs" / worker).mkdir(parents=True)
-        (tmp_path / "logs" / worker / "runner.log").write_text("\n".join(lines))
-    lake = make_lake()
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        run(lake, "import-logs", str(tmp_path / "logs"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert bag(lake.read("worker_logs")) == bag(
-        (worker, "runner.log", number, line)
-        for worker, lines in files.items()
-        for number, line in enumerate(lines, start=1)
-    )
+    folder = collection(leagues=LEAGUES, endpoints=catalog, api_responses=[call])
+    run(folder, *command.split())
+    assert list(Path(folder).glob(f"loads/{table}/*/_SUCCESS"))

@@ -5,13 +5,13 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from statlake.calls.queries import approx_latency_percentiles
-from statlake.plans.queries import approx_missing_games
-from statlake.quality.profiles import estimate_distinct_keys
-from statlake.quality.queries import approx_distinct_keys
+from statlake.calls.traffic import approx_latency_percentiles
+from statlake.plans.workload import approx_missing_games
+from statlake.quality.soundness import approx_distinct_keys
+from statlake.sources.folders import TablePaths
 from statlake.sqltext import statement
 from tests.oracle import run_duckdb
-from tests.tables import bag
+from tests.tables import bag, endpoint, stored
 
 
 @pytest.fixture(params=["awkward", "generated"])
@@ -32,12 +32,47 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
         assert estimated[4:] == pytest.approx(true[4:], rel=0.05)
 
 
-def test_repeats_and_order_leave_the_estimates_unchanged(spark):
-    table = {name: F.lit("x") for name in ("league_name", "endpoint_name", "dataset")}
-    keys = spark.range(0, 100_000, 1, 1).selectExpr("string(id) AS game_id", "id AS player_id")
-    rows = keys.withColumns(table)
-    doubled = rows.union(rows).repartition(5)
-    assert estimate_distinct_keys(rows).first()[4:] == estimate_distinct_keys(doubled).first()[4:]
+def numbered_games(spark, start, end):
+    """Stored rows of the endpoint Box, one per game and player in a range of numbers."""
+    return spark.range(start, end, 1, 1).select(
+        F.lit("Apex").alias("league_name"),
+        F.lit("Box").alias("endpoint_name"),
+        F.lit("a").alias("dataset"),
+        F.col("id").cast("string").alias("game_id"),
+        F.col("id").alias("player_id"),
+    )
+
+
+def test_repeats_and_order_leave_the_estimates_unchanged(spark, tmp_path):
+    rows = numbered_games(spark, 0, 100_000)
+    rows.write.parquet(f"{tmp_path}/once/game_stats.parquet")
+    rows.union(rows).repartition(5).write.parquet(f"{tmp_path}/twice/game_stats.parquet")
+    once, twice = (approx_distinct_keys(spark, f"{tmp_path}/{name}") for name in ("once", "twice"))
+    assert once.first()[4:] == twice.first()[4:]
+
+
+def test_the_summary_errs_only_one_way_as_it_is_reused_extended_and_outgrown(spark, collection):
+    folder = collection(endpoints=[endpoint("Box", "game_id")])
+    numbered_games(spark, 0, 100_000).write.parquet(f"{folder}/master_games.parquet")
+
+    block_counts = []
+    for start, end in ((0, 10_000), (10_000, 20_000), (20_000, 60_000)):
+        load = TablePaths(spark, folder).new_load("game_stats", "append")
+        numbered_games(spark, start, end).write.parquet(load)
+        missing = approx_missing_games(spark, folder, folder)
+        lowest, found = missing.agg(F.min(F.col("game_id").cast("int")), F.count("*")).first()
+        assert lowest >= end
+        assert found >= (100_000 - end) * 0.998
+        block_counts.append(stored(spark, "stored_games_summary", folder).first().block_count)
+    assert block_counts[0] == block_counts[1] < block_counts[2]
+
+    saved = TablePaths(spark, folder)["stored_games_summary"]
+    assert approx_missing_games(spark, folder, folder).count() == found
+    assert TablePaths(spark, folder)["stored_games_summary"] == saved
+
+    emptied = TablePaths(spark, folder).new_load("game_stats", "snapshot")
+    numbered_games(spark, 0, 0).write.parquet(emptied)
+    assert approx_missing_games(spark, folder, folder).count() == 100_000
 
 
 def test_the_summary_never_asks_for_a_stored_game_and_overlooks_few(spark, folder):

@@ -1,14 +1,11 @@
 """Column expressions, at the edges of what they accept."""
 
-from datetime import date, datetime, timedelta
-from functools import partial
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from statlake.functions import cells, errors, measures, names, seasons, times
-from statlake.operators.frames import local_frame
-from statlake.sources import replies
+from statlake.functions import catalog, names, replies
 from tests.awkward import CORRUPT_BODIES
 from tests.tables import body, datasets_of
 
@@ -18,7 +15,7 @@ def evaluate(spark):
     """Apply a column function to each of some rows."""
 
     def run(function, rows, schema):
-        frame = local_frame(spark, rows, schema)
+        frame = spark.createDataFrame(list(rows), schema)
         return [row[0] for row in frame.select(function(*map(F.col, frame.columns))).collect()]
 
     return run
@@ -34,27 +31,30 @@ def test_seasons_turn_in_october_or_may(evaluate):
         (None, "two_year"): None,
         (date(2024, 5, 1), None): None,
     }
-    assert evaluate(seasons.season_of, cases, "day date, format string") == list(cases.values())
+    assert evaluate(catalog.season_of, cases, "day date, format string") == list(cases.values())
 
 
 def test_only_labels_have_a_start_year(evaluate):
     texts = ["1999-00", "2024", "22023", "2024-2025", "2024\n", " 2024", "٢٠٢٤", None]
-    years = evaluate(seasons.start_year, zip(texts), "season string")
+    years = evaluate(catalog.start_year, zip(texts), "season string")
     assert years == [1999, 2024, None, None, None, None, None, None]
-    with pytest.raises(ValueError, match="not a season label"):
-        seasons.parse_season("22023")
+
+
+def shard_years(spark, count):
+    shards = spark.range(1).select(F.inline(catalog.season_shards(F.lit(count), 1996, 2025)))
+    return [range(row.first_year, row.last_year + 1) for row in shards.collect()]
 
 
 @pytest.mark.parametrize("count", [-1, 0, 1, 4, 7, 12, 30, 40])
-def test_shards_cover_every_season_once(count):
-    shards = seasons.season_shards(range(1996, 2026), count)
+def test_shards_cover_every_season_once(spark, count):
+    shards = shard_years(spark, count)
     assert [year for shard in shards for year in shard] == list(range(1996, 2026))
     assert len(shards) <= max(count, 1)
     assert len({len(shard) for shard in shards[:-1]}) <= 1
 
 
-def test_four_shards_have_eight_seasons_but_for_the_last():
-    shards = seasons.season_shards(range(1996, 2026), 4)
+def test_four_shards_have_eight_seasons_but_for_the_last(spark):
+    shards = shard_years(spark, 4)
     assert [(shard[0], shard[-1]) for shard in shards] == [
         (1996, 2003),
         (2004, 2011),
@@ -74,25 +74,29 @@ def test_four_shards_have_eight_seasons_but_for_the_last():
     ],
 )
 def test_conversion_is_strict_and_never_fails(evaluate, data_type, cases):
-    converted = evaluate(lambda text: cells.convert(text, data_type), zip(cases), "text string")
+    converted = evaluate(lambda text: replies.read_cell(text, data_type), zip(cases), "text string")
     assert converted == list(cases.values())
 
 
 def test_marking_keeps_both_the_kind_and_the_text(spark):
     texts = ["12", "-", ".5", "true", "'x", "", 'say "1"', "\\", "é", '\\"7', "\t1", "plain"]
     others = [(12, "12", 1), (-1.0, "-1.0", 2), (False, "false", 4), (None, None, 0)]
-    others += [(2**63 - 1, str(2**63 - 1), cells.WHOLE), (2**63, str(2**63), cells.OVERSIZED)]
+    others += [(2**63 - 1, str(2**63 - 1), replies.WHOLE), (2**63, str(2**63), replies.OVERSIZED)]
     reply = body((["to", "7"], [[*texts, *(value for value, _, _ in others)]]))
-    parsed = replies.with_datasets(local_frame(spark, [(reply,)], "body string"), marked=True)
-    row = F.col("rows")[0]
+    dataset = F.col("datasets")[0]
     headers, found, kinds = (
-        replies.each_dataset(parsed, marked=True)
-        .select("headers", F.transform(row, cells.cell_text), F.transform(row, cells.cell_kind))
+        spark.range(1)
+        .withColumn("datasets", replies.parse_body(F.lit(reply), marked=True))
+        .select(
+            F.transform(dataset["headers"], replies.cell_text),
+            F.transform(dataset["rows"][0], replies.cell_text),
+            F.transform(dataset["rows"][0], replies.cell_kind),
+        )
         .first()
     )
     assert headers == ["to", "7"]
     assert found == texts + [text for _, text, _ in others]
-    assert kinds == [cells.TEXT] * len(texts) + [kind for _, _, kind in others]
+    assert kinds == [replies.TEXT] * len(texts) + [kind for _, _, kind in others]
 
 
 def test_a_body_is_readable_only_if_python_agrees(spark):
@@ -100,7 +104,8 @@ def test_a_body_is_readable_only_if_python_agrees(spark):
     whole = body((["A", "B"], [[1, "x]}"], []]), ([], []))
     texts = [whole[:length] for length in range(len(whole) + 1)] + CORRUPT_BODIES
     texts += [whole + "]", whole + "}", whole.replace("1", "01"), whole.replace('"', "'"), None]
-    parsed = replies.with_datasets(local_frame(spark, zip(texts), "body string")).collect()
+    bodies = spark.createDataFrame(list(zip(texts)), "body string")
+    parsed = bodies.withColumn("datasets", replies.parse_body(F.col("body"))).collect()
     readable = {row.body for row in parsed if row.datasets is not None}
     assert readable == {text for text in texts if datasets_of(text) is not None}
 
@@ -113,7 +118,8 @@ def test_nullable_parameter_stands_in_only_for_an_absent_one(spark):
         '[{"season": "a"}]': None,
         '{"season": "a"} tail': None,
     }
-    parsed = replies.with_parameters(local_frame(spark, zip(cases), "params string"))
+    requests = spark.createDataFrame(list(zip(cases)), "params string")
+    parsed = requests.withColumn("parameters", replies.parse_params(F.col("params")))
     assert dict(parsed.select("params", replies.parameter("season")).collect()) == cases
 
 
@@ -143,29 +149,5 @@ def test_canonical_names(evaluate):
 
 def test_dataset_suffixes_count_like_spreadsheet_columns(spark):
     cases = {0: "a", 25: "z", 26: "aa", 27: "ab", 52: "ba", 701: "zz", 702: "aaa", None: None}
-    positions = local_frame(spark, zip(cases), "at int")
-    assert dict(positions.select("at", names.dataset_suffix("at")).collect()) == cases
-
-
-def test_percentages_round_halves_up_and_verdicts_round_down(evaluate):
-    shares = [(1, 16), (23, 2000), (1, 3), (0, 0)]
-    assert evaluate(measures.rounded_percent, shares, "a long, b long") == [6.3, 1.2, 33.3, None]
-    counts = [(0, 0, 0), (9, 9, 0), (9, 7, 2), (2, 3, 1)]
-    verdicts = evaluate(measures.coverage_verdict, counts, "u long, p long, m long")
-    assert verdicts == ["EMPTY", "complete", "gaps (77%)", "gaps (150%)"]
-
-
-def test_times_ignore_the_hour_that_the_session_zone_skips(evaluate):
-    skipped = datetime(2026, 3, 8, 2, 34, 59, 999999)
-    start = evaluate(
-        lambda time: times.period_start(time, timedelta(minutes=5)), [(skipped,)], "t timestamp_ntz"
-    )
-    assert start == [datetime(2026, 3, 8, 2, 30)]
-    night = [(datetime(2026, 3, 8, 1), datetime(2026, 3, 8, 4))]
-    assert evaluate(measures.hours_between, night, "a timestamp_ntz, b timestamp_ntz") == [3.0]
-
-
-def test_errors_match_anywhere_and_in_any_case(evaluate):
-    messages = list(zip(["Bad Request", "timeout", "a\nExpecting value", "in 14003 ms", "no KEYS"]))
-    assert evaluate(errors.is_permanent, messages, "m string") == [True, False, True, True, False]
-    assert evaluate(partial(errors.is_permanent, broad=True), messages[-1:], "m string") == [True]
+    positions = spark.createDataFrame(list(zip(cases)), "at int")
+    assert dict(positions.select("at", names.dataset_suffix(F.col("at"))).collect()) == cases

@@ -6,28 +6,21 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from statlake import Lake
-from statlake.catalog import describe, names
 from statlake.functions.names import RESERVED_WORDS
-from statlake.ingest import (
-    collection,
-    dashboards,
-    evolving,
-    inventory,
-    layouts,
-    loader,
-    queries,
-    stacked,
-    totals,
+from statlake.ingest import layouts, stacked
+from statlake.ingest.collection import (
+    append_evolving_schema,
+    full_collection_run,
+    load_named_dashboards,
+    read_endpoint_table,
+    widest_type,
 )
-from statlake.ingest.adoption import adopt_tables, rename_columns
-from statlake.ingest.collection import Selection
-from statlake.ingest.matching import CONTENT_HINTS, NAMES_BY_ROWS
-from statlake.ingest.planned import collect_planned
-from statlake.plans import stored_summary
-from statlake.plans.work import write_work_plan
-from statlake.sources import landing
+from statlake.ingest.layouts import CONTENT_HINTS, NAMES_BY_ROWS
+from statlake.plans.backlog import plan_missing_work
+from statlake.plans.workload import approx_missing_games
+from statlake.sources.folders import TablePaths
 from tests.tables import (
     LEAGUES,
     START,
@@ -37,6 +30,8 @@ from tests.tables import (
     distinct_responses,
     endpoint,
     response,
+    stopped_before_writing,
+    stored,
 )
 
 CATALOG = [
@@ -61,26 +56,26 @@ RESPONSES = [
 
 
 @pytest.fixture
-def lake(make_lake):
-    return make_lake(leagues=LEAGUES, endpoints=CATALOG, api_responses=RESPONSES * 2)
+def folder(collection):
+    return collection(leagues=LEAGUES, endpoints=CATALOG, api_responses=RESPONSES * 2)
 
 
-def test_a_run_types_and_traces_every_row_and_survives_a_stop(lake, spark, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_a_run_types_and_traces_every_row_and_survives_a_stop(spark, folder):
+    def table(name):
+        return read_endpoint_table(spark, folder, table_name=name)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loader, "quarantine_unreadable", stop)
-        collection.run_collection(lake)
-    assert Lake(spark, lake.root).version == 0
+    with stopped_before_writing("loaded_datasets"):
+        full_collection_run(spark, folder, folder)
+    assert table("master_apex_games").count() == table("apex_box_a").count() == 0
+    with stopped_before_writing("loaded_datasets"):
+        full_collection_run(spark, folder, folder, endpoints=["Box"])
 
-    sizes = bag(collection.run_collection(lake))
+    sizes = bag(full_collection_run(spark, folder, folder))
     tables = [("master_apex_games", 1), ("apex_box_a", 2), ("apex_box_c", 1), ("sol-2_career_a", 1)]
     assert sizes == bag((name, 1, rows) for name, rows in tables)
-    assert bag(collection.run_collection(Lake(spark, lake.root))) == sizes
-    lake.refresh()
+    assert bag(full_collection_run(spark, folder, folder)) == sizes
 
-    box, fetched_at = lake.read("apex_box_a"), RESPONSES[1]["fetched_at"]
+    box, fetched_at = table("apex_box_a"), RESPONSES[1]["fetched_at"]
     assert box.dtypes[:7] == [
         ("game_id", "string"),
         ("playerid", "bigint"),
@@ -96,40 +91,55 @@ def test_a_run_types_and_traces_every_row_and_survives_a_stop(lake, spark, monke
             ("001", 6, None, None, None, None, None, fetched_at, "Apex", 2, 1),
         ]
     )
-    assert lake.read("apex_box_c").first().game_id == "9"
-    assert lake.read("sol-2_career_a").first()[:3] == ("2025", 5, 1)
-    assert lake.read("master_apex_games").first()[:2] == ("2025-26", "001")
-    assert [row.response_id for row in lake.read(loader.QUARANTINE).collect()] == [4]
+    assert table("apex_box_c").first().game_id == "9"
+    assert table("sol-2_career_a").first()[:3] == ("2025", 5, 1)
+    assert table("master_apex_games").first()[:2] == ("2025-26", "001")
+    quarantine = stored(spark, "quarantined_responses", folder)
+    assert [row.response_id for row in quarantine.collect()] == [4]
 
 
 @pytest.mark.parametrize(
-    ("selection", "masters", "others"),
+    ("selection", "loaded"),
     [
-        (Selection(), ["Games"], ["Box", "Career"]),
-        (Selection(profile="high_priority"), ["Games"], ["Box"]),
-        (Selection(profile="full"), ["Games"], ["Box", "Career", "Off"]),
-        (Selection(masters_only=True), ["Games"], []),
-        (Selection(endpoints=("Off",)), [], ["Off"]),
+        (dict(profile="high_priority"), {"games", "box"}),
+        (dict(profile="full"), {"games", "box", "career", "off"}),
+        (dict(masters_only=True), {"games"}),
+        (dict(endpoints=["Off"]), {"off"}),
     ],
 )
-def test_selection(lake, selection, masters, others):
-    assert [names(step) for step in selection.steps(lake.endpoints)] == [masters, others]
+def test_selection(spark, folder, selection, loaded):
+    tables = [row.table_name for row in full_collection_run(spark, folder, **selection).collect()]
+    assert {name.removeprefix("master_").split("_")[1] for name in tables} == loaded
 
 
-def test_test_mode_loads_the_first_few_of_one_league(make_lake):
+def test_test_mode_loads_the_first_few_of_one_league(spark, collection):
     calls = [
         response(n, "Box", {"game_id": str(n)}, body((["N"], [[n]])), league_name=league)
         for n, league in enumerate(["Apex", "Sol-2"] * 4)
     ]
-    lake = make_lake(leagues=LEAGUES, endpoints=CATALOG[1:], api_responses=calls)
-    sizes = collection.run_collection(lake, Selection(league="Apex", test_mode=True, max_items=2))
+    folder = collection(leagues=LEAGUES, endpoints=CATALOG[1:], api_responses=calls)
+    sizes = full_collection_run(spark, folder, folder, league="Apex", test_mode=True, max_items=2)
     assert bag(sizes) == bag([("apex_box_a", 2, 2)])
-    assert sorted(row.n for row in lake.read("apex_box_a").collect()) == [0, 2]
+    table = read_endpoint_table(spark, folder, table_name="apex_box_a")
+    assert sorted(row.n for row in table.collect()) == [0, 2]
     with pytest.raises(ValueError, match="league"):
-        collection.run_collection(lake, Selection(league="apex"))
+        full_collection_run(spark, folder, league="apex")
 
 
-def test_dashboards_load_by_name_whatever_their_order(make_lake):
+def test_table_names_from_the_data_cannot_leave_the_collection(spark, collection, tmp_path):
+    leagues = ["../../../../up", "a:b", "_hidden", "a/b"]
+    calls = [
+        response(n, "Box", {}, body((["N"], [[n]])), league_name=league)
+        for n, league in enumerate(leagues)
+    ]
+    folder = collection(endpoints=CATALOG[1:], api_responses=calls)
+    full_collection_run(spark, folder, folder)
+    tables = [read_endpoint_table(spark, folder, table_name=f"{name}_box_a") for name in leagues]
+    assert [table.first().n for table in tables] == [0, 1, 2, 3]
+    assert [path.name for path in tmp_path.iterdir()] == ["collection"]
+
+
+def test_dashboards_load_by_name_whatever_their_order(spark, collection):
     overall = (["GROUP_VALUE"], [["Overall"]])
     halves = (["GROUP_VALUE"], [["1st Half"], ["2nd Half"]])
     calls = [
@@ -138,115 +148,109 @@ def test_dashboards_load_by_name_whatever_their_order(make_lake):
         response(3, "Career", {"player_id": "2"}, body(overall)),
         response(4, "Career", {"player_id": 3}, "<html>"),
     ]
-    lake = make_lake(endpoints=CATALOG, api_responses=calls * 2)
-    sizes = collection.load_by_name(lake, describe(lake.endpoints, "Career"))
+    folder = collection(endpoints=CATALOG, api_responses=calls * 2)
+    sizes = load_named_dashboards(spark, folder, folder, endpoint="Career")
     assert bag(sizes) == bag([("apex_career_overall", 2, 2), ("apex_career_byhalf", 2, 4)])
-    stored = lake.read("apex_career_overall").select("player_id", "groupvalue")
-    assert bag(stored) == bag([(1, "Overall"), (2, "Overall")])
+    table = read_endpoint_table(spark, folder, table_name="apex_career_overall")
+    assert bag(table.select("player_id", "groupvalue")) == bag([(1, "Overall"), (2, "Overall")])
 
 
-def test_a_later_load_widens_the_table_without_rewriting_it(make_lake):
+def test_a_later_load_widens_the_table_without_rewriting_it(spark, collection):
     calls = [
         response(1, "Box", {"game_id": "001"}, body((["JERSEY", "RATING", "PACE"], [[7, 90, 3]]))),
         response(
             2, "Box", {}, body((["Game_ID", "JERSEY", "RATING", "USG%"], [["002", "07", 90.5, 1]]))
         ),
     ]
-    lake = make_lake(api_responses=calls)
-    responses = lake.read("api_responses")
-    table = evolving.append_replies(lake, "Box", responses.where("response_id = 1"))
-    first = lake.read(table)
+    folder = collection(api_responses=calls[:1])
+    append_evolving_schema(spark, folder, folder, endpoint="Box")
+    first = read_endpoint_table(spark, folder, table_name="box")
     assert dict(first.dtypes)["rating"] == "bigint"
-    evolving.append_replies(lake, "Box", responses)
-    both = lake.read(table)
+
+    append_evolving_schema(spark, collection(api_responses=calls), folder, endpoint="Box")
+    both = read_endpoint_table(spark, folder, table_name="box")
     assert set(first.inputFiles()) < set(both.inputFiles())
     assert bag(both.select("gameid", "jersey", "rating", "pace", "usg")) == bag(
         [("001", "7", 90.0, 3, None), ("002", "07", 90.5, None, 1)]
     )
 
 
-def test_a_replys_own_columns_do_not_shadow_those_of_the_load(make_lake):
+@pytest.mark.parametrize(
+    ("types", "widest"),
+    [
+        (["int", "bigint"], "bigint"),
+        (["bigint", "double"], "double"),
+        (["bigint", "boolean"], "string"),
+        (["void", "boolean"], "boolean"),
+        (["void"], "string"),
+    ],
+)
+def test_widest_type(types, widest):
+    assert widest_type(types) == widest
+
+
+def test_a_column_of_nulls_takes_the_type_of_a_later_load(spark, collection):
+    cells = {-1: [7, None], 1: ["07", 3]}
+    calls = [response(n, "Box", {}, body((["CODE", "LATE"], [row]))) for n, row in cells.items()]
+    folder = collection(api_responses=calls)
+    append_evolving_schema(spark, folder, folder, endpoint="Box", cutoff=START)
+    table = read_endpoint_table(spark, folder, table_name="box")
+    assert bag(table.select("code", "late")) == bag([("7", None), ("07", 3)])
+
+
+def test_a_replys_own_columns_do_not_shadow_those_of_the_load(spark, collection):
     reply = body((["DATA_COLLECTED_DATE", "LEAGUE_NAME"], [["long ago", "another"]]))
-    lake = make_lake(api_responses=[response(0, "Box", {}, reply)])
-    table = evolving.append_replies(lake, "Box", lake.responses())
-    wanted = {"data_collected_date": "timestamp_ntz", "league_name": "string", "pace": "bigint"}
-    assert evolving.read_as(lake, table, wanted).first() == (START, "Apex", None)
-
-
-def test_a_saved_schema_types_later_loads(make_lake):
-    calls = [response(n, "Box", {}, body((["RATING"], [[n]]))) for n in (1, 2)]
-    lake = make_lake(api_responses=[calls[0], {**calls[1], "body": body((["RATING"], [[2.5]]))}])
-    layouts.save_schemas(lake)
-    table = evolving.append_replies(
-        lake, "Box", lake.read("api_responses").where("response_id = 1")
-    )
-    assert dict(lake.read(table).dtypes)["rating"] == "double"
+    folder = collection(api_responses=[response(0, "Box", {}, reply)])
+    row = append_evolving_schema(spark, folder, endpoint="Box").first()
+    assert (row.data_collected_date, row.league_name, row.pace) == (START, "Apex", None)
+
 
+def test_a_saved_schema_types_later_loads(spark, collection):
+    calls = [response(n, "Box", {}, body((["RATING"], [[x]]))) for n, x in enumerate([1, 2.5])]
+    folder = collection(api_responses=calls)
+    layouts.infer_table_schemas(spark, folder, folder)
+    append_evolving_schema(spark, collection(api_responses=calls[:1]), folder, endpoint="Box")
+    assert dict(read_endpoint_table(spark, folder, table_name="box").dtypes)["rating"] == "double"
 
-def test_collecting_games_creates_the_table_extends_the_summary_and_resumes(make_lake):
+
+def test_collecting_games_creates_the_table_extends_the_summary_and_resumes(spark, collection):
     seasons = {"001": "2024-25", "002": "2024-25", "003": "1990-91"}
     games = [
         dict(league_name="Apex", game_id=game, season=season) for game, season in seasons.items()
     ]
-    lake = make_lake(master_games=games, api_responses=RESPONSES)
-    stored_summary.save_summary(lake)
-    stacked.collect_games(lake, "Box", range(2020, 2026))
-    stored = lake.read("game_stats").select("game_id", "dataset", "player_id", "turnovers")
-    assert bag(stored) == bag([("001", "a", 5, 1), ("001", "a", 6, None), ("001", "c", None, None)])
-    assert ("FG%", "0.5") in lake.read("game_stats").where("player_id = 5").first().other_cells
-    missing = stored_summary.probably_missing_games(lake, ["Box"])
+    folder = collection(endpoints=CATALOG, master_games=games, api_responses=RESPONSES)
+    assert approx_missing_games(spark, folder, folder).count() == 3
+    stacked.collect_game_endpoint(spark, folder, folder, endpoint="Box", since_season=2020)
+
+    game_stats = stored(spark, "game_stats", folder)
+    assert bag(game_stats.select("game_id", "dataset", "player_id", "turnovers")) == bag(
+        [("001", "a", 5, 1), ("001", "a", 6, None), ("001", "c", None, None)]
+    )
+    assert ("FG%", "0.5") in game_stats.where(F.col("player_id") == 5).first().other_cells
+    missing = approx_missing_games(spark, folder, folder)
     assert sorted(row.game_id for row in missing.collect()) == ["002", "003"]
-    assert stacked.collect_games(lake, "Box", range(2020, 2026)).count() == 0
+    assert stacked.collect_game_endpoint(spark, folder, folder, endpoint="Box").count() == 0
+
 
+def test_the_plan_shrinks_by_exactly_the_requests_that_were_collected(spark, awkward_dir, output):
+    years = dict(since_season=2024, until_season=2025)
+    before = bag(plan_missing_work(spark, awkward_dir, output, **years))
+    report = stacked.collect_planned_work(spark, awkward_dir, output, **years).collect()
+    after = bag(plan_missing_work(spark, awkward_dir, output, **years))
 
-def test_the_plan_shrinks_by_exactly_the_requests_that_were_collected(spark, awkward_dir):
-    lake, years = Lake(spark, awkward_dir).branch(), range(2024, 2026)
-    before = bag(write_work_plan(lake, years))
-    report = collect_planned(lake, years).collect()
-    after = bag(write_work_plan(lake, years))
     collected = {(row.league_name, row.endpoint_name): row.collected for row in report}
     assert not after - before
     assert Counter(request[:2] for request in before - after) == +Counter(collected) != Counter()
 
 
-def test_adopted_tables_count_as_stored_whatever_their_columns_are_called(make_lake, spark):
-    stored = dict(league_name="Apex", endpoint_name="Box", dataset="a")
-    lake = make_lake(
-        leagues=LEAGUES,
-        endpoints=CATALOG,
-        game_stats=[dict(stored, game_id="outdated"), dict(stored, dataset="b", game_id="kept")],
-    )
-    tables = {
-        "master_sol-2_players": "SELECT 9 AS id, '5' AS personid, 'Ada' AS playername",
-        "apex_box_a": "SELECT '001' AS gameid, 3 AS `TO`, 'n/a' AS points, 7.0D AS playerid",
-        "apex_career_aa": "SELECT 5 AS playerid, '2025' AS season",
-    }
-    with lake.commit() as change:
-        for name, rows in tables.items():
-            change.replace(name, spark.sql(rows))
-    adopt_tables(lake, list(tables))
-    assert lake.read("master_players").first()[:4] == (5, "Sol-2", None, "Ada")
-    assert lake.read("keyed_stats").first()[:6] == ("Career", "aa", "Apex", 5, None, "2025")
-    games = lake.read("game_stats").select("game_id", "turnovers", "points", "player_id")
-    assert bag(games) == bag([("001", 3, None, 7), ("kept", None, None, None)])
-    with pytest.raises(ValueError, match="apex_boxes_a"):
-        adopt_tables(lake, ["apex_boxes_a"])
-
-
-def test_renaming_a_frames_columns_drops_rank_and_numbers_clashes(spark):
-    frame = spark.sql("SELECT 1 AS GAME_ID, 2 AS game_id, 3 AS RANK, 4 AS `pts.paint`")
-    renamed = rename_columns(frame).first().asDict()
-    assert renamed == {"game_id": 1, "game_id_1": 2, "ptspaint": 4}
-
-
-def test_dashboards_store_valid_datasets_and_log_the_failures_once(make_lake):
+def test_dashboards_store_valid_datasets_and_log_the_failures_once(spark, collection, caplog):
     def about(player):
         return ["PLAYER_ID", "POINTS"], [[player, 10]]
 
     def call(player, reply, **changes):
         return response(player, "Career", {"player_id": player, "season": "2025"}, reply, **changes)
 
-    lake = make_lake(
+    folder = collection(
         master_players=[dict(league_name="Apex", player_id=n, season="2025") for n in range(6)],
         api_responses=[
             call(1, body(about(9), about(1))),
@@ -255,60 +259,44 @@ def test_dashboards_store_valid_datasets_and_log_the_failures_once(make_lake):
             call(4, body()),
         ],
     )
-    outcomes = dashboards.collect_dashboards(lake, "Career", START)
+    with caplog.at_level("INFO", "statlake"):
+        outcomes = stacked.collect_player_dashboards(spark, folder, folder, endpoint="Career")
     expected = ["invalid", "stored", "rejected", "error", "empty", "not_fetched"]
     assert [row.outcome for row in sorted(outcomes.collect())] == expected
-    assert dashboards.run_totals(outcomes).first() == (1, 4, 1, 20.0)
+    assert "1 processed, 4 failed, 20.0% good" in caplog.text
 
-    dashboards.collect_dashboards(lake, "Career", START)
-    stored = lake.read("keyed_stats").select(
-        "dataset", "player_id", "season", "points", "collected_at"
+    stacked.collect_player_dashboards(spark, folder, folder, endpoint="Career")
+    rows = stored(spark, "keyed_stats", folder)
+    assert bag(rows.select("dataset", "player_id", "season", "points", "collected_at")) == bag(
+        [("b", 1, "2025", 10, START + timedelta(minutes=1))]
     )
-    assert bag(stored) == bag([("b", 1, "2025", 10, START + timedelta(minutes=1))])
-    logged = lake.read("failed_api_calls").select("id", "id_value")
+    logged = stored(spark, "failed_api_calls", folder).select("id", "id_value")
     assert bag(logged) == bag([(1, "0_2025"), (2, "2_2025"), (3, "3_2025"), (4, "4_2025")])
 
 
-def test_refreshing_totals_twice_changes_nothing_and_spares_other_tables(spark, awkward_dir):
-    lake = Lake(spark, awkward_dir).branch()
-    others = "endpoint_name != 'PlayerClutchDashboard' OR dataset != 'a'"
-    before = lake.read("keyed_stats")
-    once = bag(totals.refresh_cumulative(lake, "PlayerClutchDashboard", 2025))
-    assert bag(totals.refresh_cumulative(lake, "PlayerClutchDashboard", {"Apex": 2025})) == once
-    after = lake.read("keyed_stats")
-    assert bag(after.where(others).select(*before.columns)) == bag(before.where(others))
-    assert bag(after.where(f"NOT ({others})")) == once
-
-
-def test_landing_files_round_trip_exactly(spark, awkward_dir, tmp_path):
-    folder = str(tmp_path / "landing")
-    assert landing.read_landing_files(spark, folder).count() == 0
-    responses = Lake(spark, awkward_dir).read("api_responses")
-    landing.write_landing_files(responses.repartition(3), folder)
-    landed = landing.read_landing_files(spark, folder)
-    assert bag(landed.select(*responses.columns)) == bag(responses)
-    assert landed.select("source_file").distinct().count() == 3
-
-
-def test_landed_responses_are_imported_once(lake, spark, tmp_path):
-    folder = str(tmp_path / "landing")
-    landing.write_landing_files(lake.read("api_responses"), folder)
-    other = Lake.create(spark, str(tmp_path / "other"))
-    assert inventory.import_landing(other, folder).count() == len(RESPONSES)
-    assert inventory.import_landing(other, folder).count() == 0
-    assert bag(other.responses()) == bag(lake.responses().distinct())
-
-
-def test_inspection_quarantines_unreadable_replies_and_broken_lines(lake, tmp_path):
-    folder = tmp_path / "landing"
-    landing.write_landing_files(lake.read("api_responses"), str(folder))
-    # Made-up damage: a line that is cut off, and one that is no response.
-    (folder / "damaged.json").write_text('{"response_id": 77, "bo\n{"note": 1}\n')
-    listed = inventory.inspect_landing(lake, str(folder))
-    assert Counter(row.status for row in listed.collect()) == {"ok": 6, "empty": 2, "unreadable": 1}
-    (unreadable,) = lake.read(loader.QUARANTINE).collect()
-    assert (unreadable.body, "/landing/" in unreadable.source_file) == (RESPONSES[3]["body"], True)
-    assert lake.read(inventory.BROKEN_LINES).count() == 2
+def test_refreshing_totals_twice_changes_nothing_and_spares_the_others(spark, awkward_dir, output):
+    is_target = (F.col("endpoint_name") == "PlayerClutchDashboard") & (F.col("dataset") == "a")
+    once = stacked.apply_refresh_policy(spark, awkward_dir, output)
+    first_paths = set(TablePaths(spark, awkward_dir, output)["keyed_stats"])
+    assert bag(stacked.apply_refresh_policy(spark, awkward_dir, output)) == bag(once)
+
+    before = stored(spark, "keyed_stats", awkward_dir)
+    after = stored(spark, "keyed_stats", awkward_dir, output)
+    assert bag(after.where(~is_target).select(*before.columns)) == bag(before.where(~is_target))
+    assert bag(after.where(is_target).select(*once.columns)) == bag(once)
+    (rewritten,) = set(TablePaths(spark, awkward_dir, output)["keyed_stats"]) - first_paths
+    assert rewritten.endswith("/part=PlayerClutchDashboard")
+
+
+def test_the_stacking_policy_replaces_nothing(spark, collection):
+    key = dict(player_id=1, season="2025")
+    folder = collection(
+        keyed_stats=[dict(key, league_name="Apex", endpoint_name="Career", dataset="a", points=1)],
+        api_responses=[response(1, "Career", key, body((["POINTS"], [[2]])))],
+    )
+    for policy, points in (("stacking", 1), ("replacing", 2)):
+        table = stacked.apply_refresh_policy(spark, folder, endpoint="Career", policy=policy)
+        assert [row.points for row in table.collect()] == [points]
 
 
 def slow_canonical_names(headers):
@@ -335,7 +323,7 @@ def test_canonical_names_of_all_layouts_against_brute_force(spark, awkward, awkw
         for at, dataset in enumerate(datasets_of(row["body"]) or []):
             layout = row["endpoint_name"], tuple(dataset["headers"])
             seen[layout].append((row["response_id"], at, len(dataset["rows"])))
-    assert bag(queries.canonical_column_names(spark, awkward_dir)) == bag(
+    assert bag(layouts.canonical_column_names(spark, awkward_dir)) == bag(
         (*min(uses)[:2], at, endpoint_name, header, name, sum(use[2] for use in uses))
         for (endpoint_name, headers), uses in seen.items()
         for at, (header, name) in enumerate(
@@ -370,4 +358,4 @@ def test_dataset_names_against_brute_force(spark, awkward, awkward_dir):
                 named[at] = free[0]
                 expected.append((row["response_id"], at, free[0].lower(), step))
     assert {row[-1] for row in expected} == {"width", "content", "rows", "leftover"}
-    assert bag(queries.match_dataset_names(spark, awkward_dir)) == bag(expected)
+    assert bag(layouts.match_dataset_names(spark, awkward_dir)) == bag(expected)

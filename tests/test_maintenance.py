@@ -1,90 +1,84 @@
 """Jobs that rewrite the queue, the failure log or the stored games leave nothing to do twice."""
 
-from collections import Counter
-
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from statlake import Lake
 from statlake.calls import failures
-from statlake.catalog import Endpoint, core_game_endpoints
-from statlake.defaults import AS_OF
-from statlake.fleet import queue
-from statlake.plans import work
-from statlake.plans.queries import catalog_audit
-from statlake.quality.compaction import compact_game_stats
-from statlake.sources.schemas import COLUMNS
-from tests.tables import LEAGUES, bag, endpoint
+from statlake.fleet import jobs
+from statlake.functions.catalog import AS_OF
+from statlake.plans.backlog import plan_missing_work
+from statlake.plans.workload import assign_work_round_robin
+from statlake.quality.soundness import compact_repeated_collections
+from tests.tables import COLUMNS, LEAGUES, bag, endpoint, stored
 
 
 @pytest.fixture
-def lake(spark, awkward_dir):
-    return Lake(spark, awkward_dir).branch()
+def folders(awkward_dir, output):
+    return awkward_dir, output
 
 
-def test_enqueue_creates_the_queue_and_skips_active_jobs(make_lake):
-    lake = make_lake()
-    endpoints = [Endpoint("Box", shard_count=4), Endpoint("Career")]
-    queue.enqueue(lake, endpoints[:1], AS_OF, extra_args="--league Apex", shard_count=2)
-    again = queue.enqueue(lake, endpoints, AS_OF, extra_args="--league Apex", shard_count=2)
+def test_enqueue_creates_the_queue_and_skips_active_jobs(spark, collection):
+    folder = collection(endpoints=[endpoint("Box", shard_count=4), endpoint("Career")])
+    options = dict(extra_args="--league Apex", shard_count=2)
+    jobs.enqueue_jobs(spark, folder, folder, endpoints=["Box"], **options)
+    again = jobs.enqueue_jobs(spark, folder, folder, **options)
     assert bag(again.select("endpoint_name", "action")) == bag(
         [("Box", "skipped"), ("Career", "added")] * 2
     )
-    jobs = sorted(lake.read(queue.QUEUE).collect())
-    assert len({job.id for job in jobs}) == 4
-    assert {(job.status, job.created_at) for job in jobs} == {("pending", AS_OF)}
-    assert jobs[0].extra_args == "--league Apex --since-season 1996-97 --until-season 2010-11"
-
-
-def test_queue_repairs_are_written_and_happen_once(lake, awkward):
-    assert queue.apply_outcomes(lake).where("changed").count() > 0
-    assert queue.apply_outcomes(lake).where("changed").count() == 0
-    assert queue.reset_stale(lake, AS_OF, 24).where("was_reset").count() > 0
-    assert queue.reset_stale(lake, AS_OF, 24).where("was_reset").count() == 0
-    stored = lake.read(queue.QUEUE)
-    assert (stored.columns, stored.count()) == (
-        list(COLUMNS["job_queue"]), len(awkward["job_queue"])
-    )
 
+    queued = sorted(stored(spark, "job_queue", folder).collect())
+    assert [job.id for job in queued] == [1, 2, 3, 4]
+    assert {(job.status, job.created_at) for job in queued} == {("pending", AS_OF)}
+    assert queued[0].extra_args == "--league Apex --since-season 1996-97 --until-season 2010-11"
 
-def test_logging_failures_twice_changes_nothing(lake):
-    once = bag(failures.log_failed_requests(lake))
-    assert bag(failures.log_failed_requests(lake)) == once
-    assert len({row[0] for row in once}) == once.total()
 
+def test_queue_repairs_are_written_and_happen_once(spark, folders, awkward):
+    assert jobs.apply_job_outcomes(spark, *folders).where(F.col("changed")).count() > 0
+    assert jobs.apply_job_outcomes(spark, *folders).where(F.col("changed")).count() == 0
+    assert jobs.reset_stale_jobs(spark, *folders).where(F.col("was_reset")).count() > 0
+    assert jobs.reset_stale_jobs(spark, *folders).where(F.col("was_reset")).count() == 0
+    queue = stored(spark, "job_queue", *folders)
+    assert (queue.columns, queue.count()) == (list(COLUMNS["job_queue"]), len(awkward["job_queue"]))
 
-def test_purging_keeps_exactly_the_unresolved_failures(lake):
-    marked = failures.purge_resolved(lake).collect()
-    assert {row.resolved for row in marked} == {True, False}
-    assert bag(lake.read(failures.FAILURE_LOG)) == bag(
-        row[:-1] for row in marked if not row.resolved
-    )
 
+def test_logging_failures_twice_changes_nothing(spark, folders):
+    once = failures.upsert_failure_log(spark, *folders).collect()
+    assert bag(failures.upsert_failure_log(spark, *folders)) == bag(once)
+    assert len({row.id for row in once}) == len(once)
 
-def test_compaction_keeps_all_columns_and_rows_without_a_game(lake):
-    nameless = bag(lake.read("game_stats").where("game_id IS NULL"))
-    kept = sum(row.rows_after for row in compact_game_stats(lake).collect())
-    stored = lake.read("game_stats")
-    assert bag(stored.where("game_id IS NULL")) == nameless
-    assert stored.count() == kept + nameless.total()
-    assert compact_game_stats(lake).where("rows_after != rows_before").count() == 0
 
+def test_purging_keeps_exactly_the_unresolved_failures(spark, folders):
+    before = stored(spark, "failed_api_calls", *folders).collect()
+    resolved = dict(failures.purge_resolved_failures(spark, *folders)["id", "resolved"].collect())
+    assert set(resolved.values()) == {True, False}
+    unresolved = bag(row for row in before if not resolved[row.id])
+    assert bag(stored(spark, "failed_api_calls", *folders)) == unresolved
 
-def test_a_plan_replaces_the_last_one_and_warns_of_unplannable_endpoints(make_lake, caplog):
-    lake = make_lake(
-        leagues=LEAGUES, endpoints=[endpoint("Almanac"), endpoint("Daily", "date_from")]
-    )
-    work.write_work_plan(lake)
-    work.write_work_plan(lake)
-    assert lake.read(work.WORK_TABLE).count() == len(LEAGUES)
+
+def test_compaction_keeps_all_columns_and_rows_without_a_game(spark, folders):
+    nameless = bag(stored(spark, "game_stats", *folders).where(F.isnull("game_id")))
+    kept = sum(row.rows_after for row in compact_repeated_collections(spark, *folders).collect())
+
+    game_stats = stored(spark, "game_stats", *folders)
+    assert bag(game_stats.where(F.isnull("game_id"))) == nameless
+    assert game_stats.count() == kept + nameless.total()
+    again = compact_repeated_collections(spark, *folders).collect()
+    assert all(row.rows_after == row.rows_before for row in again)
+
+
+def test_a_plan_replaces_the_last_one_and_warns_of_unplannable_endpoints(spark, collection, caplog):
+    catalog = [endpoint("Almanac"), endpoint("Daily", "date_from")]
+    folder = collection(leagues=LEAGUES, endpoints=catalog)
+    plan_missing_work(spark, folder, folder)
+    plan_missing_work(spark, folder, folder)
+    assert stored(spark, "work_plan", folder).count() == len(LEAGUES)
     assert "No rule plans Daily" in caplog.text
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_each_workers_files_hold_its_list_in_order(lake):
-    files = sorted(
-        work.write_worker_lists(lake, core_game_endpoints(lake.endpoints), 3).inputFiles()
-    )
+def test_each_workers_files_hold_its_list_in_order(spark, folders):
+    files = sorted(assign_work_round_robin(spark, *folders, workers=3).inputFiles())
     lengths = []
     for worker in range(3):
         own = [path.removeprefix("file://") for path in files if f"worker_no={worker}/" in path]
@@ -93,23 +87,3 @@ def test_each_workers_files_hold_its_list_in_order(lake):
         assert places == list(range(1, len(places) + 1))
         lengths.append(len(places))
     assert max(lengths) - min(lengths) <= 1
-
-
-def test_catalog_audit(spark, awkward, awkward_dir):
-    listed = {row["endpoint_name"] for row in awkward["endpoints"]}
-    unlisted = Counter(
-        (row["endpoint_name"], table)
-        for table in ("api_responses", "game_stats", "keyed_stats", "job_queue")
-        for row in awkward[table]
-        if row["endpoint_name"] not in listed
-    )
-    expected = [(name, "not_in_catalog", table, rows) for (name, table), rows in unlisted.items()]
-    expected += [
-        ("Almanac", "dependency_cycle", None, None),
-        ("SeasonDuels", "dependency_cycle", None, None),
-        ("SeasonLadder", "dependency_cycle", None, None),
-        ("Coaches", "unknown_master", "coach_id", None),
-        ("DailyScores", "no_planning_rule", "date_from", None),
-        ("GameBoxWorkloadV3", "unknown_dependency", "Nowhere", None),
-    ]
-    assert bag(catalog_audit(spark, awkward_dir)) == bag(expected)

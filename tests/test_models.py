@@ -9,8 +9,8 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from statlake import Lake
-from statlake.models import jobs, queries, ratings
+from statlake.models.collector import failure_risk_model, job_duration_model, unusual_response_model
+from statlake.models.games import game_outcome_model, team_strength_ratings
 from tests.oracle import run_duckdb
 from tests.tables import START, bag, body, response, write_tables
 
@@ -27,13 +27,13 @@ def large(data_root):
 
 
 def test_failure_risk_on_later_calls(spark, large):
-    rows = queries.failure_risk_model(spark, large).collect()
+    rows = failure_risk_model(spark, large).collect()
     assert len(rows) >= 2000
     assert area_under_curve([row.failed for row in rows], [row.risk for row in rows]) >= 0.65
 
 
 def test_game_outcomes_in_later_seasons(spark, large):
-    rows = queries.game_outcome_model(spark, large).collect()
+    rows = game_outcome_model(spark, large).collect()
     assert len(rows) >= 1000
     assert area_under_curve([r.home_won for r in rows], [r.home_win_chance for r in rows]) >= 0.68
 
@@ -45,26 +45,27 @@ def test_job_durations_beat_the_median(spark, large):
              AND created_at < '2026-02-01' AND completed_at < '2026-02-01'""",
         large,
     )
-    rows = queries.job_duration_model(spark, large).where("actual_hours IS NOT NULL").collect()
+    rows = job_duration_model(spark, large).dropna(subset="actual_hours").collect()
     error = statistics.mean(abs(math.log(row.predicted_hours / row.actual_hours)) for row in rows)
     assert len(rows) >= 500
     assert error <= 0.6 * statistics.mean(abs(math.log(median / row.actual_hours)) for row in rows)
 
 
 def test_risks_ignore_scored_outcomes_and_a_saved_model_repeats_them(
-    spark, awkward, awkward_dir, make_lake
+    spark, awkward, awkward_dir, collection, output
 ):
     cutoff = datetime(2026, 2, 22)
-    risks = bag(queries.failure_risk_model(spark, awkward_dir).select("response_id", "risk"))
+    risks = bag(failure_risk_model(spark, awkward_dir).select("response_id", "risk"))
     spoiled = dict(error_message="changed", body=None, elapsed_ms=1)
-    lake = make_lake(
+    folder = collection(
         api_responses=[
             {**row, **spoiled} if row["fetched_at"] >= cutoff else row
             for row in awkward["api_responses"][::-1]
         ]
     )
-    assert bag(jobs.FAILURE_RISK.fit(lake, cutoff).select("response_id", "risk")) == risks
-    rescored = jobs.FAILURE_RISK.apply_saved(Lake(spark, lake.root), cutoff)
+    scored = failure_risk_model(spark, folder, cutoff=cutoff, model_dir=output)
+    assert bag(scored.select("response_id", "risk")) == risks
+    rescored = failure_risk_model(spark, folder, cutoff=cutoff, model_dir=output, reuse=True)
     assert bag(rescored.select("response_id", "risk")) == risks
     assert all(0 <= risk <= 1 for _, risk in risks)
 
@@ -85,7 +86,7 @@ def test_a_chance_ignores_scores_of_its_own_and_later_days(spark, tmp_path):
         ]
         folder = write_tables(tmp_path / str(last_points), {"master_games": games * 2})
         return dict(
-            queries.game_outcome_model(spark, folder).select("game_id", "home_win_chance").collect()
+            game_outcome_model(spark, folder).select("game_id", "home_win_chance").collect()
         )
 
     after_losses = chances(0)
@@ -94,16 +95,16 @@ def test_a_chance_ignores_scores_of_its_own_and_later_days(spark, tmp_path):
     assert 0 < after_losses["23"] < 1
 
 
-def test_models_predict_even_without_history(spark, make_lake):
-    lake = make_lake(
+def test_models_predict_even_without_history(spark, collection):
+    folder = collection(
         job_queue=[dict(id=1, endpoint_name="New", status="pending", created_at=START)],
         api_responses=[{**response(1, "New", {}, None, worker_ip=None), "params": None}],
     )
-    assert 0 < jobs.JOB_DURATION.fit(lake, START).first().predicted_hours < math.inf
-    assert jobs.FAILURE_RISK.fit(lake, START).first().risk == 0.5
+    assert 0 < job_duration_model(spark, folder, cutoff=START).first().predicted_hours < math.inf
+    assert failure_risk_model(spark, folder, cutoff=START).first().risk == 0.5
 
 
-def test_planted_anomalies_are_flagged_for_the_right_reason(make_lake):
+def test_planted_anomalies_are_flagged_for_the_right_reason(spark, collection, output):
     def reply(points, rows=10, header="POINTS"):
         return body((["PLAYER_ID", header], [[n, points] for n in range(rows)]))
 
@@ -117,11 +118,12 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(make_lake):
         "bigint column score": reply(20, header="SCORE"),
     }
     new = [response(n, "Box", {}, text) for n, text in enumerate([*planted.values(), reply(18)])]
-    lake = make_lake(api_responses=[*history, *new, *new, response(50, "Unseen", {}, reply(1))])
-    scored = sorted(jobs.REPLY_NORMS.fit(lake, START).collect())
+    folder = collection(api_responses=[*history, *new, *new, response(50, "Unseen", {}, reply(1))])
+    scored = sorted(unusual_response_model(spark, folder, cutoff=START, model_dir=output).collect())
     assert [row.is_unusual for row in scored] == [True] * len(planted) + [False, False]
     assert [row.reason for row in scored[: len(planted)]] == list(planted)
-    assert sorted(jobs.REPLY_NORMS.apply_saved(lake, START).collect()) == scored
+    rescored = unusual_response_model(spark, folder, cutoff=START, model_dir=output, reuse=True)
+    assert sorted(rescored.collect()) == scored
 
 
 def slow_ratings(master_games):
@@ -152,15 +154,14 @@ def slow_ratings(master_games):
     }
 
 
-@pytest.mark.parametrize("max_teams_per_task", [ratings.MAX_TEAMS_PER_TASK, 2])
+@pytest.mark.parametrize("max_teams_per_task", [1_000, 2])
 def test_ratings_against_brute_force_by_both_methods(
     spark, awkward, awkward_dir, max_teams_per_task
 ):
     expected = slow_ratings(awkward["master_games"])
     assert max(Counter(team[:2] for team in expected).values()) > 2
-    rows = ratings.rate_teams(
-        Lake(spark, awkward_dir).read("master_games"), max_teams_per_task
-    ).collect()
+    ratings = team_strength_ratings(spark, awkward_dir, max_teams_per_task=max_teams_per_task)
+    rows = ratings.collect()
     assert len(rows) == len(expected)
     for row in rows:
         assert row[3:] == pytest.approx(expected[row[:3]], abs=1e-6)

@@ -7,10 +7,7 @@ from itertools import groupby, product
 import pytest
 from pyspark.sql import functions as F
 
-from statlake.operators import joins, membership, merge, ordering
-from statlake.operators.evolution import widest_type
-from statlake.operators.frames import collect_bounded, local_frame
-from statlake.operators.gaps import missing_requests
+from statlake.operators import joins, ordering
 from tests.tables import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -28,7 +25,7 @@ def entries():
 @pytest.fixture
 def shuffled(spark, entries):
     rows = random.Random(2).sample(entries, len(entries))
-    return local_frame(spark, rows, "owner string, place int, value int")
+    return spark.createDataFrame(rows, "owner string, place int, value int")
 
 
 def by_owner(entries):
@@ -36,7 +33,7 @@ def by_owner(entries):
 
 
 def test_slices_split_a_hot_group(shuffled, entries):
-    sizes = ordering.with_slices(shuffled, ["owner", "place"]).groupBy(ordering.SLICE).count()
+    sizes = ordering.with_slices(shuffled, ["owner", "place"]).groupBy("slice").count()
     assert max(row["count"] for row in sizes.collect()) < len(entries) / 3
 
 
@@ -46,12 +43,10 @@ def test_number_all_rows(shuffled, entries):
     assert ordering.number_all_rows(shuffled.limit(0), ["owner"], "n", 1).count() == 0
 
 
-def test_number_rows_and_top_per_group(shuffled, entries):
+def test_number_rows(shuffled, entries):
     expected = [(*row, n) for rows in by_owner(entries) for n, row in enumerate(rows[::-1], 1)]
     order = [F.desc("place")]
     assert bag(ordering.number_rows(shuffled, ["owner"], order, "n")) == bag(expected)
-    top = ordering.top_per_group(shuffled, ["owner"], order, 3, "n")
-    assert bag(top) == bag(row for row in expected if row[-1] <= 3)
 
 
 def test_runs_continue_across_slices(shuffled, entries):
@@ -69,10 +64,10 @@ def test_runs_continue_across_slices(shuffled, entries):
 
 
 def test_least_following_looks_past_slices_without_a_value(shuffled, entries):
-    sliced = shuffled.withColumn(ordering.SLICE, F.expr("place div 8"))
+    sliced = shuffled.withColumn("slice", F.floor(F.col("place") / 8))
     next_zero = F.when(F.col("value") == 0, F.col("place"))
     found = ordering.with_least_following(sliced, ["owner"], ["place"], next_zero, "next")
-    assert bag(found.drop(ordering.SLICE)) == bag(
+    assert bag(found.drop("slice")) == bag(
         (*row, min((place for _, place, value in rows[n + 1 :] if value == 0), default=None))
         for rows in by_owner(entries)
         for n, row in enumerate(rows)
@@ -80,20 +75,20 @@ def test_least_following_looks_past_slices_without_a_value(shuffled, entries):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_keys_and_long_summaries_join_like_any_other(spark, how):
+def test_hot_keys_join_like_any_other(spark, how):
     keys = [1] * 50 + [None] * 40 + [9] * 30 + [2, 3, 3, 4]
-    rows = local_frame(spark, zip(keys), "id bigint")
-    lookup = local_frame(spark, [(1, "a"), (3, "b"), (5, "c"), (None, "d")], "id int, text string")
+    rows = spark.createDataFrame(list(zip(keys)), "id bigint")
+    texts = [(1, "a"), (3, "b"), (5, "c"), (None, "d")]
+    lookup = spark.createDataFrame(texts, "id int, text string")
     expected = bag(rows.join(lookup, "id", how))
-    assert bag(joins.join_skewed(rows, lookup, ["id"], how, hot_key_rows=10)) == expected
-    assert bag(joins.join_summary(rows, lookup, ["id"], how)) == expected
-    assert bag(joins.join_summary(rows, lookup, ["id"], how, max_broadcast_rows=2)) == expected
+    assert bag(joins.join_around_hot_keys(rows, lookup, ["id"], how, hot_key_rows=10)) == expected
 
 
 def test_copies_of_a_hot_key_stay_spread(spark):
-    rows = spark.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    lookup = spark.range(-1, 3000).selectExpr("id AS key", "id AS found").hint("merge")
-    joined = joins.join_skewed(rows, lookup, ["key"], hot_key_rows=100)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 3000, 1, 6).select(key.alias("key"))
+    lookup = spark.range(-1, 3000).withColumn("key", F.col("id")).hint("merge")
+    joined = joins.join_around_hot_keys(rows, lookup, ["key"], "left", hot_key_rows=100)
     tasks = Counter(
         row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row[0] < 0
     )
@@ -104,62 +99,8 @@ def test_gaps_are_found_for_more_endpoints_than_fit_one_word(spark):
     endpoints = [f"E{number}" for number in range(130)]
     held = {("E0", "1"), ("E63", "1"), ("E64", "2"), ("E129", "2")}
     schema = "league_name string, dataset string, endpoint_name string, game_id string"
-    stats = local_frame(spark, [("Apex", "a", *entry) for entry in held] * 2, schema)
+    stats = spark.createDataFrame([("Apex", "a", *entry) for entry in held] * 2, schema)
     games = stats.select("league_name", "game_id").distinct()
-    missing = missing_requests(
-        games, stats, endpoints, "game_id"
-    ).select("endpoint_name", "game_id")
+    flagged = joins.flag_games(games, endpoints, stored=stats)
+    missing = flagged.where(~F.col("stored")).select("endpoint_name", "game_id")
     assert bag(missing) == bag(set(product(endpoints, "12")) - held)
-
-
-def test_upsert(spark):
-    stored = local_frame(
-        spark,
-        [(1, "old", "x"), (1, "older", "y"), (2, "kept", "z"), (None, "nameless", "n")],
-        "id int, text string, origin string",
-    )
-    listed = [(1, "first", 1), (1, None, 2), (3, "new", 3), (None, "p", 4), (None, "p", 5)]
-    batch = local_frame(spark, listed, "id int, text string, n int")
-    winners = merge.last_write_wins(batch, ["id"], ["n"]).drop("n")
-    assert bag(merge.upsert(stored, winners, ["id"], {"origin": F.lit("batch")})) == bag(
-        [
-            (1, None, "x"),
-            (1, None, "y"),
-            (2, "kept", "z"),
-            (3, "new", "batch"),
-            (None, "nameless", "n"),
-            (None, "p", "batch"),
-            (None, "p", "batch"),
-        ]
-    )
-
-
-def test_bloom_filter_errs_only_one_way_and_can_be_extended(spark):
-    size = membership.blocks_for(20_000)
-    first = membership.build_filter(spark.range(10_000), ["id"], size)
-    both = membership.build_filter(spark.range(10_000, 20_000), ["id"], size, extending=first)
-    assert bag(both) == bag(membership.build_filter(spark.range(20_000), ["id"], size))
-    absent = membership.surely_absent(spark.range(60_000), ["id"], both)
-    lowest, found = absent.agg(F.min("id"), F.count("*")).first()
-    assert lowest >= 20_000
-    assert found >= 40_000 * 0.998
-    assert 0 < membership.false_positive_rate(both) < 0.002
-
-
-@pytest.mark.parametrize(
-    ("types", "widest"),
-    [
-        (["int", "bigint"], "bigint"),
-        (["bigint", "double"], "double"),
-        (["bigint", "boolean"], "string"),
-        (["void", "boolean"], "boolean"),
-        (["void"], "string"),
-    ],
-)
-def test_widest_type(types, widest):
-    assert widest_type(types) == widest
-
-
-def test_metadata_is_never_fetched_beyond_its_bound(spark):
-    with pytest.raises(ValueError, match="at most 3 leagues"):
-        collect_bounded(spark.range(4), 3, "leagues")

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from statlake.calls.queries import rate_limit_usage, weekly_quality_report
-from statlake.plans.queries import missing_games_in_seasons, missing_player_seasons
+from statlake.calls.traffic import rate_limit_usage, weekly_quality_report
+from statlake.plans.backlog import missing_games_in_seasons, missing_player_seasons
 
 
 @pytest.fixture

@@ -2,28 +2,41 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from statlake import Lake
-from statlake.defaults import AS_OF
-from statlake.sqltext import statement
-from statlake.streaming import claims, games, landing, plays, progress, workers
+from pyspark.sql.streaming import DataStreamWriter
+
+from statlake.ingest.collection import read_endpoint_table
+from statlake.sources.files import compact_table
+from statlake.sqltext import statement_for
+from statlake.streaming.collection import (
+    stream_coverage_progress,
+    stream_land_responses,
+    stream_live_play_totals,
+    stream_master_games,
+)
+from statlake.streaming.fleet import (
+    stream_failure_alerts,
+    stream_job_tracking,
+    stream_worker_sessions,
+)
 from tests.oracle import run_duckdb
-from tests.tables import START, bag, body, endpoint, response, write_file, write_tables
+from tests.tables import START, bag, body, endpoint, response, stored, write_file, write_tables
+
+GAME = ["league_name", "game_id"]
 
-# Each job by the name of its statement, and how its result is read from the lake.
+# Each job with the table that it follows, a log that it keeps, and that log's keys.
 STREAMS = {
-    "stream_master_games": (games.JOB, lambda lake: lake.read(games.TABLE)),
-    "stream_coverage_progress": (progress.JOB, lambda lake: lake.read(progress.PROGRESS)),
-    "stream_failure_alerts": (workers.ALERT_JOB, lambda lake: lake.read(workers.ALERTS)),
-    "stream_worker_sessions": (workers.SESSION_JOB, lambda lake: lake.read(workers.SESSIONS)),
-    "stream_job_tracking": (claims.JOB, lambda lake: claims.job_states(lake, AS_OF)),
-    "stream_live_play_totals": (plays.JOB, lambda lake: lake.read(plays.TOTALS)),
+    stream_master_games: ("api_responses", "live_master_games", GAME),
+    stream_coverage_progress: ("api_responses", "backfill_moves", []),
+    stream_failure_alerts: ("api_responses", "failure_alerts", ["worker_ip", "window_start"]),
+    stream_worker_sessions: ("api_responses", "worker_sessions", ["worker_ip", "first_call_at"]),
+    stream_job_tracking: ("worker_logs", "job_states", ["worker_ip", "line_no"]),
+    stream_live_play_totals: ("game_stats", "live_play_totals", [*GAME, "team_id"]),
 }
 
 
@@ -33,62 +46,73 @@ def deliver(folder, table, rows):
     write_file(home / f"part-{len(list(home.glob('*')))}.parquet", table, rows)
 
 
-def crashing_after_commit(job):
-    """The job, dying after its tables are committed but before Spark notes the batch as done."""
-
-    def fold(lake, batch):
-        job.fold(lake, batch)
-        raise InterruptedError("stopped by the test")
+@contextmanager
+def crashing_after_each_batch():
+    """Streams die after a batch's tables are written, but before Spark notes the batch as done."""
+    register = DataStreamWriter.foreachBatch
 
-    return replace(job, fold=fold)
+    def register_crashing(writer, process):
+        def crash(batch, batch_id):
+            process(batch, batch_id)
+            raise InterruptedError("stopped by the test")
 
+        return register(writer, crash)
 
-def run_with_a_crash(spark, job, folder, early, late):
-    """Stream two deliveries, then compact. The first is replayed, and partly delivered again."""
-    deliver(folder, job.source, early)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        crashing_after_commit(job).catch_up(Lake(spark, folder))
-    deliver(folder, job.source, late + early[::3])
-    replace(job, max_folders=2).catch_up(Lake(spark, folder))
-    return Lake(spark, folder)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", register_crashing)
+        yield
 
 
 @pytest.fixture(scope="module")
 def streamed(spark, awkward, tmp_path_factory):
-    def run(job, folder):
-        rows = random.Random(3).sample(awkward[job.source], len(awkward[job.source]))
-        still = {name: table for name, table in awkward.items() if name != job.source}
-        return run_with_a_crash(spark, job, write_tables(folder, still), rows[::2], rows[1::2])
+    """Each job's result after two deliveries. The first is replayed, and partly delivered again."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in STREAMS}
+    shuffled = {name: random.Random(3).sample(rows, len(rows)) for name, rows in awkward.items()}
+
+    def crash(job):
+        source = STREAMS[job][0]
+        still = {name: rows for name, rows in awkward.items() if name != source}
+        folder = write_tables(folders[job], still)
+        deliver(folder, source, shuffled[source][::2])
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job(spark, folder, folder)
+
+    def resume(job):
+        (source, log, log_keys), folder = STREAMS[job], str(folders[job])
+        compact_table(spark, folder, folder, table=log, log_keys=log_keys)
+        deliver(folder, source, shuffled[source][1::2] + shuffled[source][::6])
+        return job(spark, folder, folder)
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
-        yield {
-            name: pool.submit(run, job, tmp_path_factory.mktemp(name))
-            for name, (job, _) in STREAMS.items()
-        }
+        with crashing_after_each_batch():
+            list(pool.map(crash, STREAMS))
+        yield {job: pool.submit(resume, job) for job in STREAMS}
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_disturbed_stream_matches_its_statement(streamed, awkward_dir, name):
-    columns, expected = run_duckdb(statement("statlake.streaming", name), awkward_dir)
-    (_, read), lake = STREAMS[name], streamed[name].result()
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_disturbed_stream_matches_its_statement(streamed, awkward_dir, job):
+    _, expected = run_duckdb(statement_for(job), awkward_dir)
     assert expected
-    assert bag(read(lake).select(*columns)) == bag(expected)
-    assert max(lake.loose_folders().values()) <= 2
+    assert bag(streamed[job].result()) == bag(expected)
 
 
-def test_responses_land_exactly_once(spark, tmp_path):
+def test_responses_land_exactly_once(spark, collection):
     def box(number, cell):
         return response(number, "Box", {"game_id": f"00{number}"}, body((["TO"], [[cell], [cell]])))
 
-    folder = write_tables(tmp_path, {"endpoints": [endpoint("Box", "game_id")]})
+    folder = collection(endpoints=[endpoint("Box", "game_id")])
     unreadable = response(9, "Box", {}, "<html>")
-    early, late = [box(5, 1), unreadable], [box(1, 1.5), box(1, 1.5), unreadable]
-    lake = run_with_a_crash(spark, landing.JOB, folder, early, late)
-    stored = lake.read("apex_box_a").select("game_id", "turnovers")
-    assert bag(stored) == bag([("005", 1.0), ("001", 1.5)] * 2)
+    deliver(folder, "api_responses", [box(5, 1), unreadable])
+    with crashing_after_each_batch(), pytest.raises(StreamingQueryException):
+        stream_land_responses(spark, folder, folder)
+    deliver(folder, "api_responses", [box(1, 1.5), box(1, 1.5), unreadable, box(5, 1)])
+    summary = stream_land_responses(spark, folder, folder)
+
+    table = read_endpoint_table(spark, folder, table_name="apex_box_a")
+    assert bag(table.select("game_id", "turnovers")) == bag([("005", 1.0), ("001", 1.5)] * 2)
     times = [START + timedelta(minutes=number) for number in (1, 5)]
-    assert bag(landing.landed_summary(lake)) == bag([("Apex", "Box", "a", 2, 4, *times)])
-    assert lake.read("quarantined_responses").count() == 1
+    assert bag(summary) == bag([("Apex", "Box", "a", 2, 4, *times)])
+    assert stored(spark, "quarantined_responses", folder).count() == 1
 
 
 def calls_at(seconds, **changes):
@@ -98,41 +122,39 @@ def calls_at(seconds, **changes):
     ]
 
 
-def test_late_successes_withdraw_an_alert(make_lake, tmp_path):
-    lake = make_lake()
-    deliver(
-        tmp_path / "lake",
-        "api_responses",
-        calls_at([0, 1, 2], error_message="x") + calls_at([3, 4]),
-    )
-    workers.ALERT_JOB.catch_up(lake)
-    assert lake.read(workers.ALERTS).count() == 2
-    deliver(tmp_path / "lake", "api_responses", calls_at([-1, -2]))
-    workers.ALERT_JOB.catch_up(lake)
-    assert [row.window_start for row in lake.read(workers.ALERTS).collect()] == [START]
+def test_late_successes_withdraw_an_alert(spark, collection):
+    folder = collection()
+    deliver(folder, "api_responses", calls_at([0, 1, 2], error_message="x") + calls_at([3, 4]))
+    assert stream_failure_alerts(spark, folder, folder).count() == 2
+    deliver(folder, "api_responses", calls_at([-1, -2]))
+    alerts = stream_failure_alerts(spark, folder, folder)
+    assert [row.window_start for row in alerts.collect()] == [START]
 
 
-def test_a_late_call_unites_two_sessions(make_lake, tmp_path):
-    lake = make_lake()
+def test_a_late_call_unites_two_sessions(spark, collection):
+    folder = collection()
     for seconds in ([0, 600, 901, 5000], [300]):
-        deliver(tmp_path / "lake", "api_responses", calls_at(seconds))
-        workers.SESSION_JOB.catch_up(lake)
-    sessions = sorted(lake.read(workers.SESSIONS).collect())
-    assert [((row.first_call_at - START).seconds, row.calls) for row in sessions] == [
-        (0, 3),
-        (901, 1),
-        (5000, 1),
-    ]
-
-
-def test_a_correction_can_take_a_teams_only_play(make_lake, tmp_path):
-    lake = make_lake()
-    play = dict(
-        league_name="Apex", endpoint_name="GamePlaysV3", dataset="a", game_id="1", action_number=4
-    )
-    for correction in (
-        dict(team_id=9, points=3), dict(team_id=2, points=2, data_collected_date=START)
-    ):
-        deliver(tmp_path / "lake", "game_stats", [{**play, **correction}])
-        plays.JOB.catch_up(lake)
-    assert bag(lake.read(plays.TOTALS)) == bag([("Apex", "1", 2, 1, 2, 4)])
+        deliver(folder, "api_responses", calls_at(seconds))
+        sessions = sorted(stream_worker_sessions(spark, folder, folder).collect())
+    found = [((row.first_call_at - START).seconds, row.calls) for row in sessions]
+    assert found == [(0, 3), (901, 1), (5000, 1)]
+
+
+def test_a_bound_on_the_delay_ignores_only_the_calls_beyond_it(spark, collection):
+    folder = collection()
+    for seconds in ([9000], [9001], [*range(0, 5), *range(6000, 6005), 9000]):
+        deliver(folder, "api_responses", calls_at(seconds, error_message="x"))
+        sessions = stream_worker_sessions(spark, folder, folder, max_delay="1 hour")
+        alerts = stream_failure_alerts(spark, folder, folder, max_delay="1 hour")
+    assert [row.calls for row in sorted(sessions.collect())] == [5, 2]
+    assert sorted((row.window_start - START).seconds for row in alerts.collect()) == [5700, 6000]
+
+
+def test_a_correction_can_take_a_teams_only_play(spark, collection):
+    folder = collection()
+    play = dict(league_name="Apex", endpoint_name="GamePlaysV3", dataset="a", game_id="1")
+    corrections = [dict(team_id=9, points=3), dict(team_id=2, points=2, data_collected_date=START)]
+    for correction in corrections:
+        deliver(folder, "game_stats", [dict(play, action_number=4, **correction)])
+        totals = stream_live_play_totals(spark, folder, folder)
+    assert bag(totals) == bag([("Apex", "1", 2, 1, 2, 4)])
