@@ -72,8 +72,9 @@ SPARK_SETTINGS = {
     # A job runs many short queries, and streams repeat theirs; each should compile only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # The tables compress some thirtyfold, so even files of a few megabytes are worth splitting.
+    # The tables compress some thirtyfold, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A stream's state has a row per game or per call, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

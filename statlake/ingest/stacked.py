@@ -142,7 +142,7 @@ def collect_planned_work(
     since_season: int = FIRST_SEASON,
     until_season: int = NEXT_SEASON,
 ) -> DataFrame:
-    """Work off the plan: store the earliest good reply to each open request that has keys.
+    """Write a fresh plan, and store the earliest good reply to each of its requests that has keys.
 
     Returns, per league and endpoint with such requests, how many were `planned`, `collected` and
     are `still_open`, and the `rows_stored`. The next plan is shorter by those collected.
@@ -179,7 +179,8 @@ def collect_planned_work(
         .where(F.size(F.get("datasets", 0)["rows"]) > 0)
         .groupBy(*table, F.struct(*requested).alias("request"))
         .agg(F.min_by(answer, F.struct("fetched_at", "response_id")).alias("first"))
-        .join(plan, plan.columns, "left_semi")
+        # The plan compresses so well that Spark would take it for small and broadcast it.
+        .join(plan.hint("merge"), plan.columns, "left_semi")
         .select(*plan.columns, "first.*")
         .checkpoint()
     )

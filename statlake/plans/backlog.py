@@ -291,7 +291,8 @@ def _season_holes(
         entities.join(held, entity, "left")
         .join(F.broadcast(calendars), "league_name")
         .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-        .withColumn("season", F.explode(holes))
+        .withColumn("holes", holes)
+        .withColumn("season", F.explode("holes"))
         .select(
             "endpoint_name",
             *entity,

@@ -14,6 +14,7 @@ from statlake.functions.catalog import (
     season_label,
     season_of,
 )
+from statlake.operators.joins import flag_games
 from statlake.operators.ordering import collapse_runs, with_slices
 from statlake.sources.folders import TablePaths
 from statlake.sources.schemas import (
@@ -82,17 +83,17 @@ def request_parameter_frame(
         endpoints = [name for name in id_sources if id_sources[name] == source]
         table = MASTER_TABLES[id_column]
         master = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
-        stats = game_stats if id_column == "game_id" else keyed_stats
-        key = ["endpoint_name", "league_name", id_column]
-        stored = stats.where(F.col("endpoint_name").isin(endpoints)).select(*key).distinct()
-        unstored = (
-            master.where(F.col(id_column).isNotNull())
-            .select("league_name", id_column)
-            .distinct()
-            .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-            .join(stored, key, "left_anti")
-            .select(*key[:2], F.col(id_column).cast("string").alias("id_value"))
-        )
+        ids = master.select("league_name", id_column).dropna().distinct()
+        if id_column == "game_id":
+            unstored = flag_games(ids, endpoints, stored=game_stats).where(~F.col("stored"))
+        else:
+            each_endpoint = F.explode(F.lit(endpoints).cast("array<string>"))
+            wanted = ids.withColumn("endpoint_name", each_endpoint)
+            stored = keyed_stats.where(F.col("endpoint_name").isin(endpoints))
+            stored_ids = stored.select(*wanted.columns).distinct()
+            unstored = wanted.join(stored_ids, wanted.columns, "left_anti")
+        id_value = F.col(id_column).cast("string").alias("id_value")
+        unstored = unstored.select("endpoint_name", "league_name", id_value)
         missing = unstored if missing is None else missing.unionByName(unstored)
 
     today = as_of.date()

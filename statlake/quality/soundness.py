@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import MASTER_TABLES, season_of, start_year
-from statlake.operators.joins import join_around_hot_keys
+from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, join_around_hot_keys
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import (
     BY_TABLE,
@@ -224,11 +224,16 @@ def season_totals_from_logs(
 
 
 def compact_repeated_collections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Rewrite game_stats with the distinct rows of each game's latest collection; report each game.
 
-    Rows without a game id cannot be told apart, so they are all kept.
+    Rows without a game id cannot be told apart, so they are all kept. A game counts as heavy from
+    `hot_key_rows` rows on.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
@@ -249,13 +254,27 @@ def compact_repeated_collections(
         .checkpoint()
     )
 
-    # Only games that were collected more than once are looked up, which keeps the lookup small.
+    # The heaviest games are looked up by broadcast, so that their rows stay spread over the tasks.
+    # The others are shuffled once, by game, for both the lookup and the distinct. Of those, only
+    # games that were collected more than once need looking up.
+    heaviest = (
+        before.where(F.col("rows_before") >= hot_key_rows)
+        .orderBy(F.desc("rows_before"), *stored_game)
+        .limit(MAX_HOT_KEYS)
+        .select(*stored_game, "kept_at")
+    )
     repeated = before.where(F.col("collections") > 1).select(*stored_game, "kept_at")
+    is_latest = F.col("kept_at").isNull() | (F.col("data_collected_date") == F.col("kept_at"))
+    heavy_rows = identified.join(F.broadcast(heaviest), stored_game).where(is_latest).distinct()
+    other_rows = (
+        identified.join(F.broadcast(heaviest), stored_game, "left_anti")
+        .join(repeated, stored_game, "left")
+        .where(is_latest)
+        .distinct()
+    )
     compacted = (
-        join_around_hot_keys(identified, repeated, stored_game, "left")
-        .where(F.col("kept_at").isNull() | (F.col("data_collected_date") == F.col("kept_at")))
+        heavy_rows.unionByName(other_rows)
         .select(*game_stats.columns)
-        .distinct()
         .unionByName(game_stats.where(F.col("game_id").isNull()))
     )
     target = paths.new_load("game_stats", "snapshot")

@@ -21,7 +21,7 @@ from statlake.ingest.collection import (
     with_canonical_columns,
 )
 from statlake.masters.tables import GAMES, ROW_ORDER, listed_rows
-from statlake.operators.joins import flag_games
+from statlake.operators.joins import flag_games, join_around_hot_keys
 from statlake.sources.files import LANDED_LINES, LANDING_OPTIONS, is_response
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, ENDPOINTS, GAME_STATS, MASTER_GAMES
@@ -284,12 +284,12 @@ def stream_live_play_totals(
         # The batch's range of ids reaches the scan, which skips the games outside of it.
         games = spark.read.schema(LIVE_PLAYS).parquet(target).select(*GAME)
         lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
-        versions = (
+        nearby = (
             spark.read.schema(LIVE_PLAYS)
             .parquet(*TablePaths(spark, data_dir, output_dir)["live_plays"])
             .where(F.col("game_id").between(lowest, highest))
-            .join(games.distinct(), GAME, "left_semi")
         )
+        versions = join_around_hot_keys(nearby, games.distinct(), GAME, "left_semi")
         current = (
             versions.groupBy(*play)
             .agg(F.max("version").alias("version"))

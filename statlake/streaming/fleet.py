@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from statlake.calls.failures import SHOWN_ERROR_LENGTH
 from statlake.fleet.jobs import JOB_LIMIT_HOURS, SUCCESS, job_events
 from statlake.functions.catalog import AS_OF
+from statlake.operators.joins import join_around_hot_keys
 from statlake.operators.ordering import with_least_following
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, WORKER_LOGS
@@ -258,11 +259,13 @@ def stream_job_tracking(
         # The batch's range of ids reaches the scan, which skips the jobs outside of it.
         touched = spark.read.schema(batch.schema).parquet(target).select(*job)
         lowest, highest = touched.agg(F.min("job_id"), F.max("job_id")).first()
-        events = (
+        nearby = (
             spark.read.schema(batch.schema)
             .parquet(*TablePaths(spark, data_dir, output_dir)["job_events"])
             .where(F.col("job_id").between(lowest, highest))
-            .join(touched.distinct(), job, "left_semi")
+        )
+        events = (
+            join_around_hot_keys(nearby, touched.distinct(), job, "left_semi")
             .distinct()
             .withColumn("slice", F.window("logged_at", "1 hour")["start"])
             .withColumn("is_outcome", ~F.col("is_claim"))

@@ -67,6 +67,12 @@ def test_compaction_keeps_all_columns_and_rows_without_a_game(spark, folders):
     assert all(row.rows_after == row.rows_before for row in again)
 
 
+def test_heavy_games_are_compacted_like_any_other(spark, awkward_dir):
+    plain = compact_repeated_collections(spark, awkward_dir).collect()
+    assert {row.rows_before >= 4 for row in plain} == {True, False}
+    assert bag(compact_repeated_collections(spark, awkward_dir, hot_key_rows=4)) == bag(plain)
+
+
 def test_a_plan_replaces_the_last_one_and_warns_of_unplannable_endpoints(spark, collection, caplog):
     catalog = [endpoint("Almanac"), endpoint("Daily", "date_from")]
     folder = collection(leagues=LEAGUES, endpoints=catalog)
