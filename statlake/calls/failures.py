@@ -5,10 +5,12 @@ The log has one entry per `endpoint_prefix`, which is `<league>_<endpoint>` in l
 """
 
 from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.functions.catalog import AS_OF
 from statlake.functions.replies import parameter, parse_params
 from statlake.operators.joins import join_around_hot_keys
 from statlake.operators.ordering import number_all_rows
@@ -248,6 +250,32 @@ def purge_resolved_failures(
     return marked.select("id", *FAILURE_KEY, "resolved")
 
 
+def release_retryable_failures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rest_days: float = 7,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Take entries with a passing error out of the log, so that their ids are asked for again.
+
+    An entry is `released` once it has rested for over `rest_days`, or if its time is unknown. Those
+    whose error is permanent by the broad list stay. Returns every former entry.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
+    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+
+    rested_since = F.lit((as_of - timedelta(days=rest_days)).isoformat()).cast("timestamp_ntz")
+    has_rested = F.col("failed_at").isNull() | (F.col("failed_at") < rested_since)
+    is_permanent = _mentions(F.coalesce("error_message", F.lit("")), BROAD_FRAGMENTS)
+    is_released = has_rested & ~is_permanent
+
+    failure_log.where(~is_released).write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+    return failure_log.select("id", *FAILURE_KEY, is_released.alias("released"))
+
+
 def failure_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries per endpoint, cause and whether they are `retryable`, with the latest message.
 

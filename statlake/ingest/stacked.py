@@ -20,6 +20,7 @@ from statlake.functions.catalog import (
     FIRST_SEASON,
     NEXT_SEASON,
     planned_keys,
+    season_of,
     start_year,
 )
 from statlake.functions.names import dataset_suffix, plain_name
@@ -46,6 +47,7 @@ from statlake.sources.schemas import (
     FAILED_API_CALLS,
     GAME_STATS,
     KEYED_STATS,
+    LEAGUES,
     MASTER_GAMES,
     MASTER_PLAYERS,
 )
@@ -329,26 +331,29 @@ def apply_refresh_policy(
     output_dir: str | None = None,
     *,
     endpoint: str = "PlayerClutchDashboard",
-    current_season: int = CURRENT_SEASON,
     policy: str = "replacing",
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Load a player-season endpoint whose figures are running totals; return its primary dataset.
 
-    The current season's totals still move, so under the replacing policy the latest reply replaces
-    a key's stored rows. Other seasons are final, and only fill keys that have no rows, as all do
-    under the stacking policy. The first run splits keyed_stats into a folder per endpoint, so that
-    later runs rewrite only this endpoint and what has been appended since.
+    The totals of the season that a league is in still move, so under the replacing policy the
+    latest reply replaces a key's stored rows. Other seasons are final, and only fill keys that have
+    no rows, as all do under the stacking policy. The first run splits keyed_stats into a folder per
+    endpoint, so that later runs rewrite only this endpoint and what has been appended since.
     """
     if policy not in ("replacing", "stacking"):
         raise ValueError("The policy must be replacing or stacking")
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     part = "part=" + re.sub(r"\W", "_", endpoint, flags=re.ASCII)
     affected = [path for path in paths["keyed_stats"] if may_hold_part(path, part)]
     declared = spark.read.schema(KEYED_STATS).parquet(*affected)
     keyed_stats = spark.read.schema(full_schema(spark, KEYED_STATS, affected)).parquet(*affected)
 
+    season_now = season_of(F.lit(as_of.date()), F.coalesce("season_format", F.lit("two_year")))
+    is_current = start_year(F.col("season")).eqNullSafe(start_year(season_now))
     answer = F.struct("endpoint_name", "fetched_at", F.slice("datasets", 1, 1).alias("datasets"))
     latest = (
         responses.where(F.col("endpoint_name") == endpoint)
@@ -362,13 +367,14 @@ def apply_refresh_policy(
         )
         .agg(F.max_by(answer, F.struct("fetched_at", "response_id")).alias("answer"))
         .dropna(subset=PLAYER_SEASON)
-        .select(*PLAYER_SEASON, "answer.*")
+        .join(F.broadcast(leagues), "league_name", "left")
+        .select(*PLAYER_SEASON, "answer.*", is_current.alias("is_current"))
         .checkpoint()
     )
 
     is_target = (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")
     stored = keyed_stats.where(is_target)
-    is_replaced = start_year(F.col("season")).eqNullSafe(current_season) & (policy == "replacing")
+    is_replaced = F.col("is_current") & (policy == "replacing")
     replacing = latest.where(is_replaced)
     filling = latest.where(~is_replaced).join(
         stored.select(*PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti"

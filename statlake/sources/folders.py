@@ -16,7 +16,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -53,7 +53,7 @@ class TablePaths(dict[str, list[str]]):
         paths = []
         for folder in self._folders:
             paths += self._glob(f"{folder}/{table}.parquet")
-            for load in map(dirname, self._glob(f"{folder}/loads/{table}/*/_SUCCESS")):
+            for load in self._finished_loads(f"{folder}/loads/{table}"):
                 kind = basename(load).split("-", 2)[2]
                 if kind == "append":
                     paths.append(load)
@@ -64,6 +64,16 @@ class TablePaths(dict[str, list[str]]):
                     paths += self._glob(f"{load}/part=*")
         return paths
 
+    def _finished_loads(self, home: str) -> list[str]:
+        """A table's finished loads in order, from its last snapshot on."""
+        finished = []
+        for load in reversed(self._glob(f"{home}/[0-9]*")):
+            if self._glob(f"{load}/_SUCCESS"):
+                finished.append(load)
+                if load.endswith("-snapshot"):
+                    break
+        return finished[::-1]
+
     def new_load(self, table: str, kind: str) -> str:
         """The folder for a table's next load. It sorts after all others, even unfinished ones."""
         if not TABLE_NAME.fullmatch(table):

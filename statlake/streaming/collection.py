@@ -6,7 +6,7 @@ Each job resumes from its checkpoint in `<output_dir>/checkpoints`. With `every`
 Responses can be days late and must count all the same, so no job here sets a watermark. A table
 whose rows change is kept as a log: each micro-batch appends the new state of the keys it touched,
 under its `batch_id`, and a key's last entry counts. A batch therefore costs no more than its own
-keys, and replaying one changes nothing. `compact_table` drops the outdated entries.
+keys, and replaying one changes nothing. Every so many batches, a job compacts its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from statlake.ingest.collection import (
 )
 from statlake.masters.tables import GAMES, ROW_ORDER, listed_rows
 from statlake.operators.joins import flag_games, join_around_hot_keys
-from statlake.sources.files import LANDED_LINES, LANDING_OPTIONS, is_response
+from statlake.sources.files import LANDED_LINES, LANDING_OPTIONS, compact_table, is_response
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, ENDPOINTS, GAME_STATS, MASTER_GAMES
 
@@ -31,6 +31,7 @@ ENDPOINT_TABLE = ["league_name", "endpoint_name"]
 
 # A stream works off a backlog in steps of this much input, so that a stop loses little progress.
 BATCH_BYTES = 64 << 30
+BATCHES_PER_COMPACTION = 100
 
 # How far a missing game has got. It only ever moves forward, and each move is logged.
 UNTOUCHED, TRIED_ONLY, FILLED = 0, 1, 2
@@ -73,7 +74,7 @@ def stream_land_responses(
             .where(is_response())
         )
 
-    def land(batch: DataFrame, _batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         paths = TablePaths(spark, data_dir, output_dir)
         catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
         ledger = spark.read.schema(LOADED_DATASETS).parquet(*paths["loaded_datasets"])
@@ -92,6 +93,10 @@ def stream_land_responses(
         )
         append_datasets(with_canonical_columns(datasets, catalog), data_dir, output_dir)
 
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for name in ("loaded_datasets", "quarantined_responses"):
+                compact_table(spark, data_dir, output_dir, table=name, cluster_by=["response_id"])
+
     (
         responses.writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{output_dir}/checkpoints/land_responses")
@@ -146,6 +151,8 @@ def stream_master_games(
     def log_changes(changed: DataFrame, batch_id: int) -> None:
         entries = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         entries.write.parquet(paths.new_load("live_master_games", "append"))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, output_dir, output_dir, table="live_master_games", log_keys=GAME)
 
     (
         games.writeStream.outputMode("update")
@@ -159,7 +166,7 @@ def stream_master_games(
     shown = ["season", "game_date", "home_points", "away_points", "created_at", "updated_at"]
     return (
         spark.read.schema(f"{games.schema.toDDL()}, batch_id bigint")
-        .parquet(*paths["live_master_games"])
+        .parquet(*TablePaths(spark, output_dir)["live_master_games"])
         .groupBy(*GAME)
         .agg(F.max_by(F.struct(*shown), "batch_id").alias("current"))
         .select(*GAME, "current.*")
@@ -220,7 +227,7 @@ def stream_coverage_progress(
             .agg(F.count_if(new == UNTOUCHED).alias("missing_at_start"), *in_state)
         )
 
-    def advance(attempts: DataFrame, _batch_id: int) -> None:
+    def advance(attempts: DataFrame, batch_id: int) -> None:
         logged = TablePaths(spark, data_dir, output_dir)["backfill_moves"]
         reached = attempts.groupBy(*request).agg(F.max("reached").alias("reached"))
         moves = (
@@ -233,6 +240,8 @@ def stream_coverage_progress(
         )
         moves.write.parquet(paths.new_load("backfill_moves", "append"))
         progress().write.parquet(paths.new_load("backfill_progress", "snapshot"))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, data_dir, output_dir, table="backfill_moves")
 
     has_rows = F.size(F.get("datasets", 0)["rows"]) > 0
     (
@@ -286,7 +295,7 @@ def stream_live_play_totals(
         lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
         nearby = (
             spark.read.schema(LIVE_PLAYS)
-            .parquet(*TablePaths(spark, data_dir, output_dir)["live_plays"])
+            .parquet(*TablePaths(spark, output_dir)["live_plays"])
             .where(F.col("game_id").between(lowest, highest))
         )
         versions = join_around_hot_keys(nearby, games.distinct(), GAME, "left_semi")
@@ -307,6 +316,10 @@ def stream_live_play_totals(
         )
         totals.write.parquet(paths.new_load("live_play_totals", "append"))
 
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, output_dir, output_dir, table="live_plays", cluster_by=["game_id"])
+            compact_table(spark, output_dir, output_dir, table="live_play_totals", log_keys=side)
+
     (
         game_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
         .dropna(subset=play)
@@ -320,7 +333,7 @@ def stream_live_play_totals(
 
     return (
         spark.read.schema(LIVE_PLAY_TOTALS)
-        .parquet(*paths["live_play_totals"])
+        .parquet(*TablePaths(spark, output_dir)["live_play_totals"])
         .groupBy(*side)
         .agg(F.max_by(F.struct("plays", "points", "last_action"), "batch_id").alias("current"))
         .select(*side, "current.*")

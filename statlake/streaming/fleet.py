@@ -4,7 +4,8 @@ Each job resumes from its checkpoint in `<output_dir>/checkpoints`. With `every`
 '1 minute', it keeps running; without, it stops once it has caught up and returns its result.
 
 Every result table is a log: each micro-batch appends the new state of the keys it touched, under
-its `batch_id`, and a key's last entry counts, so replaying a batch changes nothing.
+its `batch_id`, and a key's last entry counts, so replaying a batch changes nothing. Every so many
+batches, a job compacts its tables.
 
 By default a call counts however late it arrives, and the state store remembers every response id.
 Where the delay is known to be bounded, `max_delay`, such as '4 days', sets a watermark behind which
@@ -21,9 +22,10 @@ from statlake.fleet.jobs import JOB_LIMIT_HOURS, SUCCESS, job_events
 from statlake.functions.catalog import AS_OF
 from statlake.operators.joins import join_around_hot_keys
 from statlake.operators.ordering import with_least_following
+from statlake.sources.files import compact_table
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, WORKER_LOGS
-from statlake.streaming.collection import BATCH_BYTES
+from statlake.streaming.collection import BATCH_BYTES, BATCHES_PER_COMPACTION
 
 ALERT_MIN_CALLS = 5
 SESSION_GAP = timedelta(minutes=5)
@@ -104,9 +106,13 @@ def stream_failure_alerts(
         )
     )
 
+    period = ["worker_ip", "window_start", "window_end"]
+
     def log_changes(changed: DataFrame, batch_id: int) -> None:
         entries = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         entries.write.parquet(paths.new_load("failure_alerts", "append"))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, output_dir, output_dir, table="failure_alerts", log_keys=period)
 
     (
         periods.writeStream.outputMode("update")
@@ -117,11 +123,10 @@ def stream_failure_alerts(
         .awaitTermination()
     )
 
-    period = ["worker_ip", "window_start", "window_end"]
     state = F.struct("calls", "failures", "last_error", "is_alarming")
     return (
         spark.read.schema(f"{periods.schema.toDDL()}, batch_id bigint")
-        .parquet(*paths["failure_alerts"])
+        .parquet(*TablePaths(spark, output_dir)["failure_alerts"])
         .groupBy(*period)
         .agg(F.max_by(state, "batch_id").alias("current"))
         .where(F.col("current.is_alarming"))
@@ -152,16 +157,17 @@ def stream_worker_sessions(
         .parquet(paths.arrivals("api_responses"))
     )
 
+    session = ["worker_ip", "first_call_at"]
     figures = ["calls", "failures", "busy_ms"]
     gap = F.lit(SESSION_GAP)
 
     def current_sessions(log: DataFrame) -> DataFrame:
         state = F.struct("last_call_at", *figures, "swallowed")
         return (
-            log.groupBy("worker_ip", "first_call_at")
+            log.groupBy(*session)
             .agg(F.max_by(state, "batch_id").alias("current"))
             .where(~F.col("current.swallowed"))
-            .select("worker_ip", "first_call_at", "current.*")
+            .select(*session, "current.*")
             .drop("swallowed")
         )
 
@@ -180,14 +186,13 @@ def stream_worker_sessions(
         )
 
         # Only sessions near the batch's time span can change. A session only grows, so if any of
-        # its entries reaches that span, its last one does. A replay ignores its own first attempt.
+        # its entries reaches that span, its last one does.
         span = bursts.agg(F.min("first_call_at") - gap, F.max("last_call_at") + gap).first()
         start, end = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in span)
         nearby = (
             spark.read.schema(WORKER_SESSIONS)
-            .parquet(*TablePaths(spark, data_dir, output_dir)["worker_sessions"])
+            .parquet(*TablePaths(spark, output_dir)["worker_sessions"])
             .where((F.col("last_call_at") >= start) & (F.col("first_call_at") <= end))
-            .where(F.col("batch_id") < batch_id)
         )
         stored = current_sessions(nearby).withColumn("stored_start", F.col("first_call_at"))
 
@@ -214,8 +219,13 @@ def stream_worker_sessions(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
         )
-        entries.write.parquet(paths.new_load("worker_sessions", "append"))
+
+        # Sessions add up their calls, so a replayed batch that is in the log must not count again.
+        if nearby.where(F.col("batch_id") == batch_id).isEmpty():
+            entries.write.parquet(paths.new_load("worker_sessions", "append"))
         bursts.unpersist()
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, output_dir, output_dir, table="worker_sessions", log_keys=session)
 
     (
         _distinct_calls(responses, max_delay)
@@ -225,7 +235,9 @@ def stream_worker_sessions(
         .start()
         .awaitTermination()
     )
-    return current_sessions(spark.read.schema(WORKER_SESSIONS).parquet(*paths["worker_sessions"]))
+
+    logged = TablePaths(spark, output_dir)["worker_sessions"]
+    return current_sessions(spark.read.schema(WORKER_SESSIONS).parquet(*logged))
 
 
 def stream_job_tracking(
@@ -261,7 +273,7 @@ def stream_job_tracking(
         lowest, highest = touched.agg(F.min("job_id"), F.max("job_id")).first()
         nearby = (
             spark.read.schema(batch.schema)
-            .parquet(*TablePaths(spark, data_dir, output_dir)["job_events"])
+            .parquet(*TablePaths(spark, output_dir)["job_events"])
             .where(F.col("job_id").between(lowest, highest))
         )
         events = (
@@ -291,6 +303,10 @@ def stream_job_tracking(
         )
         claims.write.parquet(paths.new_load("job_states", "append"))
 
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_table(spark, output_dir, output_dir, table="job_events", cluster_by=["job_id"])
+            compact_table(spark, output_dir, output_dir, table="job_states", log_keys=line)
+
     (
         job_events(worker_logs)
         .writeStream.foreachBatch(match_claims)
@@ -305,7 +321,7 @@ def stream_job_tracking(
     claim = F.struct("job_id", "endpoint_name", "claimed_at", "ended_at", "state")
     return (
         spark.read.schema(JOB_STATES)
-        .parquet(*paths["job_states"])
+        .parquet(*TablePaths(spark, output_dir)["job_states"])
         .groupBy(*line)
         .agg(F.max_by(claim, "batch_id").alias("current"))
         .select(*line, "current.*")

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
@@ -299,6 +299,23 @@ def test_the_stacking_policy_replaces_nothing(spark, collection):
         assert [row.points for row in table.collect()] == [points]
 
 
+def test_in_summer_the_leagues_are_in_different_seasons(spark, collection):
+    keys = list(product(["Apex", "Sol-2"], ["2025", "2026"]))
+    row = dict(endpoint_name="Career", dataset="a", player_id=1, points=1)
+    reply = body((["POINTS"], [[2]]))
+    folder = collection(
+        leagues=LEAGUES,
+        keyed_stats=[dict(row, league_name=league, season=season) for league, season in keys],
+        api_responses=[
+            response(n, "Career", dict(player_id=1, season=season), reply, league_name=league)
+            for n, (league, season) in enumerate(keys)
+        ],
+    )
+    july = datetime(2026, 7, 1)
+    table = stacked.apply_refresh_policy(spark, folder, endpoint="Career", as_of=july)
+    assert [row.points for row in sorted(table.collect())] == [2, 1, 1, 2]
+
+
 def slow_canonical_names(headers):
     given = []
     for header in headers:

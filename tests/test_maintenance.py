@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from statlake.calls import failures
 from statlake.fleet import jobs
 from statlake.functions.catalog import AS_OF
-from statlake.plans.backlog import plan_missing_work
+from statlake.plans.backlog import missing_games_newest_first, plan_missing_work
 from statlake.plans.workload import assign_work_round_robin
 from statlake.quality.soundness import compact_repeated_collections
-from tests.tables import COLUMNS, LEAGUES, bag, endpoint, stored
+from tests.tables import COLUMNS, LEAGUES, START, bag, endpoint, stored
 
 
 @pytest.fixture
@@ -56,6 +56,24 @@ def test_purging_keeps_exactly_the_unresolved_failures(spark, folders):
     assert bag(stored(spark, "failed_api_calls", *folders)) == unresolved
 
 
+def test_released_failures_leave_the_log_and_return_to_the_backlog(spark, collection):
+    # Made-up error messages.
+    entries = [("timeout", START), ("timeout", None), ("timeout", AS_OF), ("Bad request", START)]
+    key = dict(endpoint_prefix="apex_box", id_column="game_id")
+    folder = collection(
+        endpoints=[endpoint("Box", "game_id")],
+        master_games=[dict(league_name="Apex", game_id=str(n)) for n in range(4)],
+        failed_api_calls=[
+            dict(key, id=n, id_value=str(n), error_message=message, failed_at=time)
+            for n, (message, time) in enumerate(entries)
+        ],
+    )
+    assert missing_games_newest_first(spark, folder).count() == 0
+    failures.release_retryable_failures(spark, folder, folder)
+    backlog = missing_games_newest_first(spark, folder).collect()
+    assert sorted(row.game_id for row in backlog) == ["0", "1"]
+
+
 def test_compaction_keeps_all_columns_and_rows_without_a_game(spark, folders):
     nameless = bag(stored(spark, "game_stats", *folders).where(F.isnull("game_id")))
     kept = sum(row.rows_after for row in compact_repeated_collections(spark, *folders).collect())

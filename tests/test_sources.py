@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from statlake.ingest.collection import full_collection_run
 from statlake.sources import files, relational
 from statlake.sources.relational import SPLIT_COLUMNS, run_user_sql
 from tests.tables import LEAGUES, bag, stored
@@ -149,6 +150,17 @@ def test_adopted_tables_count_as_stored_whatever_their_columns_are_called(spark,
         relational.adopt_tables(spark, folder, tables=["apex_boxes_a"])
 
 
+def test_loaded_tables_can_be_queried_and_adopted_but_absent_ones_cannot(spark, collection):
+    folder = collection(leagues=LEAGUES, endpoints=CATALOG, api_responses=RESPONSES)
+    full_collection_run(spark, folder, folder, endpoints=["Career"])
+    assert run_user_sql(spark, folder, statement="SELECT n FROM `sol-2_career_a`").first() == (1,)
+
+    relational.adopt_tables(spark, folder, folder, tables=["sol-2_career_a"])
+    assert stored(spark, "keyed_stats", folder).first()[:4] == ("Career", "a", "Sol-2", 5)
+    with pytest.raises(FileNotFoundError):
+        relational.adopt_tables(spark, folder, folder, tables=["apex_career_a"])
+
+
 def test_renaming_a_frames_columns_drops_rank_and_numbers_clashes(spark):
     frame = spark.createDataFrame([(1, 2, 3, 4)], ["GAME_ID", "game_id", "RANK", "pts.paint"])
     renamed = relational.rename_columns(frame).first().asDict()

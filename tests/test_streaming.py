@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from statlake.ingest.collection import read_endpoint_table
-from statlake.sources.files import compact_table
+from statlake.sources.folders import TablePaths
 from statlake.sqltext import statement_for
 from statlake.streaming.collection import (
     stream_coverage_progress,
@@ -27,19 +27,25 @@ from statlake.streaming.fleet import (
 from tests.oracle import run_duckdb
 from tests.tables import START, bag, body, endpoint, response, stored, write_file, write_tables
 
-GAME = ["league_name", "game_id"]
-
-# Each job with the table that it follows, a log that it keeps, and that log's keys.
+# Each job with the table that it follows, and a log that it keeps.
 STREAMS = {
-    stream_master_games: ("api_responses", "live_master_games", GAME),
-    stream_coverage_progress: ("api_responses", "backfill_moves", []),
-    stream_failure_alerts: ("api_responses", "failure_alerts", ["worker_ip", "window_start"]),
-    stream_worker_sessions: ("api_responses", "worker_sessions", ["worker_ip", "first_call_at"]),
-    stream_job_tracking: ("worker_logs", "job_states", ["worker_ip", "line_no"]),
-    stream_live_play_totals: ("game_stats", "live_play_totals", [*GAME, "team_id"]),
+    stream_master_games: ("api_responses", "live_master_games"),
+    stream_coverage_progress: ("api_responses", "backfill_moves"),
+    stream_failure_alerts: ("api_responses", "failure_alerts"),
+    stream_worker_sessions: ("api_responses", "worker_sessions"),
+    stream_job_tracking: ("worker_logs", "job_states"),
+    stream_live_play_totals: ("game_stats", "live_play_totals"),
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def compaction_after_every_second_batch():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("statlake.streaming.collection.BATCHES_PER_COMPACTION", 2)
+        patch.setattr("statlake.streaming.fleet.BATCHES_PER_COMPACTION", 2)
+        yield
+
+
 def deliver(folder, table, rows):
     """Drop one more file into a table's folder."""
     home = Path(folder, f"{table}.parquet")
@@ -65,35 +71,41 @@ def crashing_after_each_batch():
 
 @pytest.fixture(scope="module")
 def streamed(spark, awkward, tmp_path_factory):
-    """Each job's result after two deliveries. The first is replayed, and partly delivered again."""
-    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in STREAMS}
+    """Each job's result and folder after three deliveries that overlap.
+
+    The second is written and compacted, and then replayed because the stream died.
+    """
+    folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in STREAMS}
     shuffled = {name: random.Random(3).sample(rows, len(rows)) for name, rows in awkward.items()}
 
+    def run(job, delivery):
+        source, folder = STREAMS[job][0], folders[job]
+        deliver(folder, source, shuffled[source][delivery::3] + shuffled[source][::7])
+        return job(spark, folder, folder), folder
+
+    def begin(job):
+        still = {name: rows for name, rows in awkward.items() if name != STREAMS[job][0]}
+        write_tables(Path(folders[job]), still)
+        run(job, 0)
+
     def crash(job):
-        source = STREAMS[job][0]
-        still = {name: rows for name, rows in awkward.items() if name != source}
-        folder = write_tables(folders[job], still)
-        deliver(folder, source, shuffled[source][::2])
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, folder, folder)
-
-    def resume(job):
-        (source, log, log_keys), folder = STREAMS[job], str(folders[job])
-        compact_table(spark, folder, folder, table=log, log_keys=log_keys)
-        deliver(folder, source, shuffled[source][1::2] + shuffled[source][::6])
-        return job(spark, folder, folder)
+            run(job, 1)
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
+        list(pool.map(begin, STREAMS))
         with crashing_after_each_batch():
             list(pool.map(crash, STREAMS))
-        yield {job: pool.submit(resume, job) for job in STREAMS}
+        return {job: pool.submit(run, job, 2) for job in STREAMS}
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_disturbed_stream_matches_its_statement(streamed, awkward_dir, job):
+def test_a_disturbed_stream_matches_its_statement(spark, streamed, awkward_dir, job):
     _, expected = run_duckdb(statement_for(job), awkward_dir)
+    result, folder = streamed[job].result()
     assert expected
-    assert bag(streamed[job].result()) == bag(expected)
+    assert bag(result) == bag(expected)
+    assert len(TablePaths(spark, folder)[STREAMS[job][1]]) <= 2
 
 
 def test_responses_land_exactly_once(spark, collection):
