@@ -185,10 +185,11 @@ def upsert_failure_log(
         "player_id": parameter("player_id"),
         "team_id": parameter("team_id"),
     }
+    first_given = F.coalesce(*(F.when(F.col(name).isNotNull(), F.lit(name)) for name in ids))
     failures = (
         failed_requests.withColumn("parameters", parse_params(F.col("params")))
         .withColumns(ids)
-        .withColumn("id_column", F.coalesce(*(F.when(F.isnotnull(name), name) for name in ids)))
+        .withColumn("id_column", first_given)
         .withColumn("id_value", F.coalesce(*ids))
         .where(F.col("id_value").isNotNull())
         .groupBy(*FAILURE_KEY)
@@ -261,7 +262,7 @@ def release_retryable_failures(
     """Take entries with a passing error out of the log, so that their ids are asked for again.
 
     An entry is `released` once it has rested for over `rest_days`, or if its time is unknown. Those
-    whose error is permanent by the broad list stay. Returns every former entry.
+    whose error is permanent by the narrow list stay. Returns every former entry.
     """
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
@@ -269,7 +270,7 @@ def release_retryable_failures(
 
     rested_since = F.lit((as_of - timedelta(days=rest_days)).isoformat()).cast("timestamp_ntz")
     has_rested = F.col("failed_at").isNull() | (F.col("failed_at") < rested_since)
-    is_permanent = _mentions(F.coalesce("error_message", F.lit("")), BROAD_FRAGMENTS)
+    is_permanent = _mentions(F.coalesce("error_message", F.lit("")), NARROW_FRAGMENTS)
     is_released = has_rested & ~is_permanent
 
     failure_log.where(~is_released).write.parquet(paths.new_load("failed_api_calls", "snapshot"))

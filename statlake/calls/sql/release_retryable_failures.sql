@@ -3,6 +3,6 @@ SELECT id, endpoint_prefix, id_column, id_value,
        AND NOT regexp_matches(
            lower(coalesce(error_message, '')),
            'invalid (game|player|team) id|bad request|40[013]|unauthorized|forbidden|parameter'
-           || '|missing required|list index out of range|expecting value|nonetype|keys'
-           || '|missing 1 required positional argument') AS released
+           || '|missing required|list index out of range|expecting value'
+           || '|''nonetype'' object has no attribute') AS released
 FROM failed_api_calls

@@ -1,6 +1,7 @@
 """Turning the catalog, the masters and the game logs into the parameters of actual calls."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def request_parameter_frame(
     )
     id_sources = dict(driven.select("endpoint_name", "id_source").collect())
 
-    missing = None
+    missing = []
     for source, id_column in MASTER_SOURCES.items():
         endpoints = [name for name in id_sources if id_sources[name] == source]
         table = MASTER_TABLES[id_column]
@@ -93,8 +94,7 @@ def request_parameter_frame(
             stored_ids = stored.select(*wanted.columns).distinct()
             unstored = wanted.join(stored_ids, wanted.columns, "left_anti")
         id_value = F.col(id_column).cast("string").alias("id_value")
-        unstored = unstored.select("endpoint_name", "league_name", id_value)
-        missing = unstored if missing is None else missing.unionByName(unstored)
+        missing.append(unstored.select("endpoint_name", "league_name", id_value))
 
     today = as_of.date()
     current_seasons = leagues.select(
@@ -113,7 +113,8 @@ def request_parameter_frame(
         return F.concat(name, F.lit("="), value)
 
     return (
-        missing.join(F.broadcast(current_seasons), "league_name")
+        reduce(DataFrame.unionByName, missing)
+        .join(F.broadcast(current_seasons), "league_name")
         .join(F.broadcast(driven), "endpoint_name")
         .withColumn("request", F.array_compact(F.transform("entries", filled_in)))
         .select("endpoint_name", "league_name", "id_value", "request")
@@ -283,7 +284,7 @@ def probe_parameters(
         "player_id": master_players.where(F.col("season").contains(str(last_year))),
         "team_id": master_teams,
     }
-    probes = None
+    probes = []
     for id_column, rows in candidates.items():
         lowest = rows.groupBy("league_name").agg(
             F.min(id_column).cast("string").alias("lowest"),
@@ -296,8 +297,8 @@ def probe_parameters(
             F.coalesce("candidates", F.lit(0)).alias("candidates"),
             F.col("lowest").isNull().alias("is_fallback"),
         )
-        probes = probe if probes is None else probes.unionByName(probe)
-    return probes
+        probes.append(probe)
+    return reduce(DataFrame.unionByName, probes)
 
 
 def test_mode_sample(
@@ -315,15 +316,17 @@ def test_mode_sample(
     master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
     game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
 
-    candidates = None
-    for kind, rows in (
-        ("game", master_games.select("league_name", "game_id")),
-        ("player", master_players.select("league_name", "player_id")),
-        ("team", master_teams.select("league_name", "team_id")),
-        ("player_team_season", game_logs.select("league_name", "player_id", "team_id", "season")),
-    ):
-        keys = rows.dropna().distinct().withColumn("kind", F.lit(kind))
-        candidates = keys if candidates is None else candidates.unionByName(keys, True)
+    games = master_games.select("league_name", "game_id", F.lit("game").alias("kind"))
+    players = master_players.select("league_name", "player_id", F.lit("player").alias("kind"))
+    teams = master_teams.select("league_name", "team_id", F.lit("team").alias("kind"))
+    triples = game_logs.select(*PLAYER_SEASON, "team_id", F.lit("player_team_season").alias("kind"))
+    candidates = (
+        games.dropna()
+        .unionByName(players.dropna(), allowMissingColumns=True)
+        .unionByName(teams.dropna(), allowMissingColumns=True)
+        .unionByName(triples.dropna(), allowMissingColumns=True)
+        .distinct()
+    )
 
     ids = ["game_id", "player_id", "team_id"]
     lowest_first = Window.partitionBy("league_name", "kind").orderBy(F.desc("season"), *ids)

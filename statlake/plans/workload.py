@@ -4,7 +4,9 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from functools import reduce
 from graphlib import CycleError, TopologicalSorter
+from operator import or_
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -212,7 +214,7 @@ def approx_missing_games(
         summary = save(hashes.withColumns({"block": block_no(block_count), **bits}), block_count)
 
     endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
-    lacks_a_bit = F.greatest(*(F.col(word).bitwiseAND(bit) == 0 for word, bit in bits.items()))
+    lacks_a_bit = reduce(or_, [F.col(word).bitwiseAND(bit) == 0 for word, bit in bits.items()])
     return (
         master_games.where(F.col("game_id").isNotNull())
         .select(*GAME)

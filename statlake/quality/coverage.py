@@ -91,7 +91,9 @@ def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("name", F.explode(F.lit(names["gated"]).cast("array<string>")))
         .withColumn("section", F.lit("gated"))
     )
-    counts = per_game.unionByName(keyed, True).unionByName(gated, True)
+
+    counts = per_game.unionByName(keyed, allowMissingColumns=True)
+    counts = counts.unionByName(gated, allowMissingColumns=True)
     for table in names["master"]:
         master = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
         sizes = (

@@ -4,6 +4,9 @@ The rows of one *collection* of a game share their `data_collected_date`. A late
 carry corrections, so it supersedes all earlier ones. A null time counts as the earliest.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game, player and team ids that are in use although their league's master lacks them."""
     paths = TablePaths(spark, data_dir)
 
-    listed = None
+    master_ids = []
     for id_column, table in MASTER_TABLES.items():
         master = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
         ids = master.select(
@@ -49,23 +52,26 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             "league_name",
             F.col(id_column).cast("string").alias("id_value"),
         )
-        listed = ids if listed is None else listed.unionByName(ids)
+        master_ids.append(ids)
+    listed = reduce(DataFrame.unionByName, master_ids)
 
     # Grouping sets count all of a table's id columns in one scan, each in its own type.
-    used = None
+    used_ids = []
     league = F.col("league_name")
     for table, names in ID_COLUMNS.items():
         rows = spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
         columns = [F.col(name) for name in names]
+        filled_column = F.coalesce(*(F.when(F.isnotnull(name), F.lit(name)) for name in names))
         counted = rows.groupingSets([[league, column] for column in columns], league, *columns)
         ids = counted.agg(F.count("*").alias("row_count")).select(
             F.lit(table).alias("table_name"),
-            F.coalesce(*(F.when(F.isnotnull(name), name) for name in names)).alias("column_name"),
+            filled_column.alias("column_name"),
             "league_name",
             F.coalesce(*(column.cast("string") for column in columns)).alias("id_value"),
             "row_count",
         )
-        used = ids if used is None else used.unionByName(ids)
+        used_ids.append(ids)
+    used = reduce(DataFrame.unionByName, used_ids)
 
     return (
         used.where(F.col("id_value").isNotNull())
@@ -319,7 +325,7 @@ def profile_stored_tables(
     counts_rows = F.col("column_no") < 0
     value_counts = (
         stats.select(*group, F.stack(F.lit(len(types) + 1), *entries).alias(*entry))
-        .where(counts_rows | F.greatest(*map(F.isnotnull, slots.values())))
+        .where(counts_rows | reduce(or_, [F.col(slot).isNotNull() for slot in slots.values()]))
         .groupBy(*group, *entry)
         .agg(F.count("*").alias("holders"))
     )

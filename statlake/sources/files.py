@@ -32,8 +32,13 @@ MASTER_ALIASES = {"games": "game_id", "players": "player_id", "teams": "team_id"
 
 def is_response() -> Column:
     """Whether a landed line fits the schema and says which call it answers."""
-    call = F.array(*map(F.isnotnull, ["response_id", "fetched_at", "league_name", "endpoint_name"]))
-    return F.col("broken_line").isNull() & F.array_min(call)
+    return (
+        F.col("broken_line").isNull()
+        & F.col("response_id").isNotNull()
+        & F.col("fetched_at").isNotNull()
+        & F.col("league_name").isNotNull()
+        & F.col("endpoint_name").isNotNull()
+    )
 
 
 def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -89,14 +89,15 @@ class TablePaths(dict[str, list[str]]):
         """The pattern under which a stream finds a table's files, present and future."""
         return f"{self._folders[0]}/{{{table}.parquet,loads/{table}/*}}"
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a pattern below the data folder or the output folder."""
+        return [path for folder in self._folders for path in self._glob(f"{folder}/{pattern}")]
+
     def table_names(self) -> set[str]:
-        """The tables that exist."""
-        found = [
-            basename(path).removesuffix(".parquet")
-            for folder in self._folders
-            for path in self._glob(f"{folder}/{{*.parquet,loads/*}}")
-        ]
-        return {table for table in found if TABLE_NAME.fullmatch(table)}
+        """The tables that have a file or a folder."""
+        found = self.find("{*.parquet,loads/*}")
+        names = {basename(path).removesuffix(".parquet") for path in found}
+        return set(filter(TABLE_NAME.fullmatch, names))
 
     def _glob(self, pattern: str) -> list[str]:
         path = self._hadoop_path(pattern)

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from statlake.calls.traffic import rate_limit_usage, weekly_quality_report
+from statlake.plans import requests
 from statlake.plans.backlog import missing_games_in_seasons, missing_player_seasons
+from statlake.quality.coverage import breakdown_samples
 
 
 @pytest.fixture
@@ -48,6 +50,11 @@ def test_bodies_are_parsed_once_and_not_shuffled(plan_of):
     assert not any("body#" in step for step in steps(plan, "Exchange"))
 
 
+@pytest.mark.parametrize("query", [breakdown_samples, requests.test_mode_sample])
+def test_samples_are_cut_down_before_they_are_shuffled(plan_of, query):
+    assert any("Partial" in step for step in steps(plan_of(query), "WindowGroupLimit"))
+
+
 def test_a_busy_workers_calls_are_split_by_minute(plan_of):
     windows = steps(plan_of(rate_limit_usage), "Window")
     assert windows and all(
