@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.catalog import AS_OF
 from statlake.functions.replies import parameter, parse_params
-from statlake.operators.joins import join_around_hot_keys
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.operators.ordering import number_all_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
@@ -146,7 +146,11 @@ def merge_into_failure_log(failure_log: DataFrame, failures: DataFrame) -> DataF
         name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col(f"new.{name}"))
         for name in ("error_message", "failed_at")
     }
-    updated = join_around_hot_keys(failure_log, batch, FAILURE_KEY, "left").withColumns(overwritten)
+    if batch.count() <= MAX_BROADCAST_ROWS:
+        matched = failure_log.join(F.broadcast(batch), FAILURE_KEY, "left")
+    else:
+        matched = join_around_hot_keys(failure_log, batch, FAILURE_KEY, "left")
+    updated = matched.withColumns(overwritten)
 
     next_id = (failure_log.agg(F.max("id")).first()[0] or 0) + 1
     unlogged = batch.join(failure_log.select(*FAILURE_KEY).distinct(), FAILURE_KEY, "left_anti")

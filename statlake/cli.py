@@ -82,6 +82,9 @@ SPARK_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The defaults of these options move on each October, when the last league has begun a new season.
+MOVING_SEASONS = {"current_season", "until_season"}
+
 # The completeness report has a line per league and endpoint, and is always printed whole.
 REPORT_LINES = 100_000
 
@@ -113,6 +116,15 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {"type": {datetime: datetime.fromisoformat, Mapping: json_object}.get(kind, kind)}
 
 
+def _default_help(parameter: inspect.Parameter) -> str | None:
+    """What the help says about an option's default, if that is short and worth saying."""
+    if parameter.name in ("as_of", *MOVING_SEASONS):
+        return "the default follows the clock"
+    default = parameter.default
+    is_worth_saying = default and default is not parameter.empty and "\n" not in str(default)
+    return f"default: {default}" if is_worth_saying else None
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all jobs. An option that isn't given is left to the job's own default."""
     parser = ArgumentParser(prog="statlake", description="Load, plan and check a collection.")
@@ -140,6 +152,7 @@ def build_parser() -> ArgumentParser:
                     "--" + parameter.name.replace("_", "-"),
                     required=parameter.default is parameter.empty,
                     default=SUPPRESS,
+                    help=_default_help(parameter),
                     **_option_settings(parameter),
                 )
     return parser
@@ -156,12 +169,11 @@ def main(arguments: Sequence[str] | None = None, now: datetime | None = None) ->
     if "output_dir" in parameters and not args.dry_run:
         settings["output_dir"] = args.output_dir or args.data_dir
 
-    # Default seasons move on each October, when the last of the leagues has begun a new one.
     now = settings.get("as_of") or now or datetime.now(UTC).replace(tzinfo=None)
     seasons_passed = now.year - (now.month < 10) - CURRENT_SEASON
     if "as_of" in parameters:
         settings["as_of"] = now
-    for name in parameters.keys() & {"current_season", "until_season"}:
+    for name in parameters.keys() & MOVING_SEASONS:
         settings.setdefault(name, parameters[name].default + seasons_passed)
 
     builder = SparkSession.builder.appName(f"statlake {args.job}").config(map=SPARK_SETTINGS)

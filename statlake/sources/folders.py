@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 TABLE_NAME = re.compile(r"\w[\w-]*")
+MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class TablePaths(dict[str, list[str]]):
@@ -78,6 +79,8 @@ class TablePaths(dict[str, list[str]]):
         """The folder for a table's next load. It sorts after all others, even unfinished ones."""
         if not TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} is not a plain table name")
+        if not self._hadoop_conf.getBoolean(MARKER_SETTING, True):
+            raise RuntimeError(f"A load would never count while {MARKER_SETTING} is off")
         if table in self and table not in self._written and self[table] != self._look_up(table):
             raise RuntimeError(f"Another job changed {table} after this one read it; run it again")
         self._written.add(table)

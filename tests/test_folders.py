@@ -8,7 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from statlake.sources.files import compact_table
-from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, staging_folder
+from statlake.sources.folders import (
+    MARKER_SETTING,
+    TablePaths,
+    ensure_checkpoint_dir,
+    staging_folder,
+)
 from statlake.sources.schemas import MASTER_TEAMS
 from tests.tables import bag, stored
 
@@ -51,6 +56,15 @@ def test_a_load_that_fails_or_is_cut_short_changes_nothing(spark, collection):
     assert team_ids(spark, TablePaths(spark, folder)) == [1, 2, 3]
 
 
+def test_no_load_is_begun_that_could_never_be_marked_as_finished(spark, collection):
+    spark.conf.set(MARKER_SETTING, "false")
+    try:
+        with pytest.raises(RuntimeError, match="would never count"):
+            TablePaths(spark, collection()).new_load("master_teams", "append")
+    finally:
+        spark.conf.unset(MARKER_SETTING)
+
+
 def test_old_versions_stay_readable_and_a_copy_stands_alone(spark, collection, tmp_path):
     folder = collection(master_teams=TEAMS)
     write_team(spark, TablePaths(spark, folder), 3)
