@@ -143,6 +143,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI of a folder as Spark resolves it, for tasks that open files by other means."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new, uniquely named folder in the shared checkpoint folder; remove it after use."""
