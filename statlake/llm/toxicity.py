@@ -9,6 +9,7 @@ Unlike an average over the text, this notices one toxic paragraph in a book, and
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,6 +93,13 @@ class Lexicon:
                 hits = np.flatnonzero(known[places] == hashes)
                 scores[hits] = known_scores[places[hits]]
 
+            # As in training, repeats are weak evidence: a text's n-th use of a word counts 1/n.
+            hits, uses = np.flatnonzero(scores > 0), Counter()
+            owners = np.searchsorted(words.bounds, hits, "right")
+            for hit, use in zip(hits, zip(owners.tolist(), words.hashes()[hits].tolist())):
+                uses[use] += 1
+                scores[hit] /= uses[use]
+
             for first, stop in zip(words.bounds, words.bounds[1:]):
                 starts, ends = words.starts[first:stop], words.ends[first:stop]
                 segments = maximal_segments(scores[first:stop])
@@ -232,33 +240,42 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     )
     vocabulary = (
         stemmed.join(toxic_stems, "stem", "left_semi")
-        .drop("stem")
-        .unionByName(counts.where(stands_out))
-        .distinct()
-        .toArrow()
-        .to_pandas()
+        .unionByName(counts.where(stands_out), allowMissingColumns=True)
+        .groupBy("word", "toxic", "clean")
+        .agg(F.min(F.length("stem")).alias("shortest_stem"))
     )
+    return _posteriors(vocabulary.toArrow().to_pandas(), *totals)
+
 
-    # Each posterior is the centre of the prior for the next longer form.
-    forms, total = vocabulary["word"], vocabulary["toxic"] + vocabulary["clean"]
-    posterior, levels = pd.Series(base, vocabulary.index, float), []
+def _posteriors(vocabulary: pd.DataFrame, all_toxic: float, all_clean: float) -> Lexicon:
+    """Log-odds for the words, and for their stems from the shortest that stands out.
+
+    Each form's posterior toxic share is the centre of the prior for the next longer one.
+    """
+    words, total = vocabulary["word"], vocabulary["toxic"] + vocabulary["clean"]
+    posterior = pd.Series(all_toxic / (all_toxic + all_clean), vocabulary.index, float)
+
+    def entries(forms: pd.Series, stem_length: int) -> pd.DataFrame:
+        # No form is taken to be certain, however often its stems repeat the same evidence.
+        share = posterior.clip(upper=0.99)
+        log_odds = np.log(share / (1 - share) * all_clean / all_toxic)
+        return pd.DataFrame({"form": forms, "stem_length": stem_length, "log_odds": log_odds})
+
+    stems = []
     for length in STEM_LENGTHS:
-        shares, is_long = (vocabulary["toxic"] / total).groupby(forms.str[:length]), forms.str.len() >= length
-        updated = (shares.transform("sum") + PRIOR_COUNTS * posterior) / (
-            shares.transform("size") + PRIOR_COUNTS
-        )
-        posterior = updated.where(is_long, posterior)
-        level = {"form": forms.str[:length], "stem_length": length, "share": posterior}
-        levels.append(pd.DataFrame(level)[is_long].drop_duplicates("form"))
+        applies = (vocabulary["shortest_stem"] <= length) & (words.str.len() >= length)
+        shares = (vocabulary["toxic"] / total).groupby(words.str[:length])
+        evidence = shares.transform("sum") + PRIOR_COUNTS * posterior
+        posterior = (evidence / (shares.transform("size") + PRIOR_COUNTS)).where(applies, posterior)
+        stems.append(entries(words.str[:length], length)[applies].drop_duplicates("form"))
     posterior = (vocabulary["toxic"] + PRIOR_COUNTS * posterior) / (total + PRIOR_COUNTS)
-    entries = pd.concat([*levels, pd.DataFrame({"form": forms, "stem_length": 0, "share": posterior})])
-    # No word is taken to be certain, however often its stems repeat the same evidence.
-    shares = entries.pop("share").clip(upper=0.99)
-    entries["log_odds"] = np.log(shares / (1 - shares)) - base_log_odds
+    whole_words = entries(words, 0)
 
-    abusive = vocabulary[np.log(posterior / (1 - posterior + 1e-12)) - base_log_odds >= MIN_LOG_ODDS]
-    ordinary = 1 - abusive[["toxic", "clean"]].sum().to_numpy() / totals
-    return Lexicon(entries, max(MIN_WORD_COST, math.log(ordinary[1] / ordinary[0])))
+    # All other words count as one, whose log-odds are slightly negative.
+    abusive = vocabulary[whole_words["log_odds"] >= MIN_LOG_ODDS]
+    in_toxic, in_clean = 1 - abusive["toxic"].sum() / all_toxic, 1 - abusive["clean"].sum() / all_clean
+    word_cost = max(MIN_WORD_COST, math.log(in_clean / in_toxic))
+    return Lexicon(pd.concat([*stems, whole_words]), word_cost)
 
 
 def _fit_chance(clean: pd.DataFrame) -> ChancePassages:
@@ -267,6 +284,7 @@ def _fit_chance(clean: pd.DataFrame) -> ChancePassages:
     Exact log-odds would give a decay of 1. One passage that agrees with this serves as the prior.
     """
     excesses = np.concatenate([[1.0], *(scores - MIN_LOG_ODDS for scores in clean["log_odds"])])
+    excesses = excesses[excesses >= 0]
     decay = min(1 / excesses.mean(), 1.0)
     passages_per_word = len(excesses) / (clean["n_words"].sum() + 1)
     return ChancePassages(passages_per_word * math.exp(decay * MIN_LOG_ODDS), decay)
