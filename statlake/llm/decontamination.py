@@ -34,7 +34,9 @@ SMALLEST_PARTITION = 16
 INDEX_BYTES = 32 << 20
 ITEM_BYTES = 12 * N_HASHES
 
-LEAK = pa.struct({"item_id": pa.int64(), "shared_shingles": pa.int64(), "item_shingles": pa.int64()})
+LEAK = pa.struct(
+    {"item_id": pa.int64(), "shared_shingles": pa.int64(), "item_shingles": pa.int64()}
+)
 
 
 def agreements_needed(similarity: float) -> int:
@@ -124,7 +126,9 @@ class ContainmentIndex:
             else:
                 keys.setdefault(1, {})[item] = own
         self._partitions = {
-            size: Postings(np.concatenate([*own.values()]), np.repeat([*own], [*map(len, own.values())]))
+            size: Postings(
+                np.concatenate([*own.values()]), np.repeat([*own], [*map(len, own.values())])
+            )
             for size, own in keys.items()
         }
 
@@ -140,7 +144,9 @@ class ContainmentIndex:
             windows = blocks.windows()
             if size in self._partitions:
                 places, items = self._partitions[size].look_up(windows.signatures.ravel())
-                pairs, agreeing = np.unique(places // N_HASHES * n_items + items, return_counts=True)
+                pairs, agreeing = np.unique(
+                    places // N_HASHES * n_items + items, return_counts=True
+                )
                 window, item = np.divmod(pairs[agreeing >= self._needed[pairs % n_items]], n_items)
                 yield from zip(np.searchsorted(np.cumsum(windows.counts), window, "right"), item)
             blocks, size = windows.every_other(), 2 * size
@@ -161,14 +167,18 @@ class ContainmentIndex:
 
 
 def _leak_columns(
-    benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, index_bytes: int = INDEX_BYTES
+    benchmark: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    index_bytes: int = INDEX_BYTES,
 ) -> Iterator[Column]:
     """For every shard of the benchmark, a column of the shard's items that `text` contains.
 
     Shards are cut so that each index is small enough to send to all tasks.
     Most benchmarks are one shard.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
+    item_id = F.col("item_id").cast("bigint")
+    items = benchmark.select(item_id, "text").dropna(subset="text").distinct()
     total = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0
     n_shards = total // index_bytes + 1
     for shard in range(n_shards):
@@ -178,7 +188,7 @@ def _leak_columns(
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """A row for each row of `documents` (doc_id, text) and each item of `benchmark` that it contains.
+    """Each row of `documents` (doc_id, text) with each item of `benchmark` that it contains.
 
     `containment` is the exact share of the item's distinct shingles that the document has anywhere.
     `settings` are its `threshold` (0.8), `shingle_words` (5) and `index_bytes`. Words are runs of
@@ -187,7 +197,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
     A null text, or one with fewer words than a shingle, neither contains nor is contained. Equal
     benchmark rows count once. Documents with null or repeated ids are searched like any other.
     """
-    found = [documents.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, **settings)]
+    found = [
+        documents.select("doc_id", F.inline(leaks))
+        for leaks in _leak_columns(benchmark, **settings)
+    ]
     containment = F.col("shared_shingles") / F.col("item_shingles")
     return reduce(DataFrame.unionByName, found).withColumn("containment", containment)
 

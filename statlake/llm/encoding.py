@@ -55,7 +55,7 @@ class TextEncoder:
         )
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For one short run of rows after another: the rows, all their ids, and each row's count."""
+        """For each short run of rows in turn: the rows, all their ids, and each row's count."""
         for lookup in slices(texts, LOOKUP_BYTES):
             encode = self._by_words if self._drops_white_space else self._by_texts
             for rows, ids, ends in encode(texts[lookup].fill_null("")):

@@ -109,7 +109,9 @@ def _similarity_bounds(left: list[WeightedSet], right: list[WeightedSet]) -> np.
         rows = np.repeat(np.arange(len(sets)), [len(own) for own, _ in sets])
         shares = weights / np.bincount(rows, weights)[rows]
         kept = np.flatnonzero(np.isin(elements, common))
-        entries.append((len(sets), rows[kept], np.searchsorted(common, elements[kept]), shares[kept]))
+        entries.append(
+            (len(sets), rows[kept], np.searchsorted(common, elements[kept]), shares[kept])
+        )
 
     left_share, right_share = np.full((2, len(left), len(right)), 1e-12, np.float32)
     for first in range(0, len(common), COLUMNS_PER_PRODUCT):
@@ -204,7 +206,7 @@ def _neighbourhoods(distinct_texts: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(neighbourhoods: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Put each document in the `group` of its most central leader if they match, else in its own."""
+    """Each document's `group`: its most central leader if they match, or else itself."""
 
     @F.arrow_udf("double")
     def similarity(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -403,7 +405,9 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
         F.struct("*").alias("row"),
     )
     # Repeated rows meet on the map side, and the join then uses the same shuffle.
-    kept = rows.dropDuplicates(["doc_id", "digest"]).join(keepers, ["doc_id", "digest"], "left_semi")
+    kept = rows.dropDuplicates(["doc_id", "digest"]).join(
+        keepers, ["doc_id", "digest"], "left_semi"
+    )
     return kept.select("row.*").union(documents.where(F.isnull("doc_id")))
 
 

@@ -175,7 +175,7 @@ def _usable_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.RecordBatch | None:
-    """At most `size` rows, chosen by a hash of vec_id. Thinning first keeps the final merge small."""
+    """At most `size` rows, chosen by a hash of vec_id. Thinning first keeps the merge small."""
     chance = F.pmod(F.xxhash64("vec_id"), F.lit(2**40)) / 2**40
     thinned = rows.where(chance * rows.count() < 2 * size + 100)
     chosen = thinned.orderBy(chance, "vec_id").limit(size).select("vec_id", "embedding")
@@ -215,7 +215,7 @@ def _calibrate_visits(
 
 
 def _lay_out_cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first cell and its number of cells: small leaves share one, large ones are cut."""
+    """Each leaf's first cell and number of cells: small leaves share one, large ones are cut."""
     firsts, cell, filled = np.zeros(len(sizes), np.int64), 0, 0
     for leaf, size in enumerate(sizes):
         if filled + size > cell_rows:
@@ -241,7 +241,8 @@ def find_neighbours(
     The result is query_id, rank, vec_id and the exact cosine as `score`. Ties go to the smaller id.
     The tree is fitted on at most `max_sample` vectors, with `leaf_size` of them to a leaf. At most
     `max_probes` queries are searched exactly to calibrate `recall`; if there are no more than that,
-    the recall is certain. Every vector is indexed, and every query visits enough leaves to find `k`.
+    the recall is certain. Every vector is indexed, and every query visits enough leaves to find
+    `k`.
 
     A row takes no part if its id or vector is null, or if the vector is zero, has a null or
     non-finite component, or hasn't the commonest length. An id with several vectors has the least.
@@ -297,7 +298,9 @@ def find_neighbours(
 
     leaf = F.col("leaf").cast("int")
     own_cell = F.lit(first_cell)[leaf] + F.pmod(F.xxhash64("vec_id"), F.lit(n_cells)[leaf])
-    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell bigint, leaves array<bigint>")
+    routed = queries.mapInArrow(
+        route, f"{queries.schema.toDDL()}, cell bigint, leaves array<bigint>"
+    )
     matches = (
         index.withColumn("cell", own_cell)
         .unionByName(routed, allowMissingColumns=True)

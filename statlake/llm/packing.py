@@ -66,7 +66,9 @@ def _cut_pieces(
     doc_tokens = documents["doc_tokens"].to_numpy()
     doc_starts = np.cumsum(doc_tokens) - doc_tokens
 
-    turn_starts, turn_places = schedule.turns(documents["queue"][0].as_py(), start, start + len(ids))
+    turn_starts, turn_places = schedule.turns(
+        documents["queue"][0].as_py(), start, start + len(ids)
+    )
     turn_starts -= start
     # No turn is longer than a sequence, so it runs over the end of one at most.
     overflows = turn_starts + length - turn_places % length
@@ -217,5 +219,5 @@ def assemble_sequences(
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of `documents` lies among sequences of 2048 tokens that mirror the corpus."""
+    """Where every piece of `documents` lies in sequences of 2048 tokens that mirror the corpus."""
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("ids")

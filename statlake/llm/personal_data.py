@@ -87,7 +87,9 @@ def _mentions(documents: DataFrame) -> DataFrame:
         for kind, pattern in FORMATS.items()
     ]
     value, gap = F.col("match.value"), F.col("match.gap")
-    context = F.array_remove(F.split(F.lower(F.right(gap, F.lit(CONTEXT_CHARS))), BETWEEN_WORDS), "")
+    context = F.array_remove(
+        F.split(F.lower(F.right(gap, F.lit(CONTEXT_CHARS))), BETWEEN_WORDS), ""
+    )
     previous, last = (F.try_element_at("context", F.lit(place)) for place in (-2, -1))
     matches = (
         documents.where(text.rlike("[0-9@]"))
@@ -273,7 +275,9 @@ def mask_personal_data(documents: DataFrame, **settings) -> DataFrame:
     def piece(start: Column, length: Column) -> Column:
         return F.substring(text, start + 1, length).cast("string")
 
-    tagged = F.transform("cuts", lambda c: F.concat(piece(c["gap_start"], c["gap_bytes"]), c["tag"]))
+    tagged = F.transform(
+        "cuts", lambda c: F.concat(piece(c["gap_start"], c["gap_bytes"]), c["tag"])
+    )
     masked = F.concat(F.array_join(tagged, ""), piece(F.col("rest"), F.length(text)))
     return (
         documents.select(_row_key(), F.struct("*").alias("row"))

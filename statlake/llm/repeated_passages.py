@@ -2,8 +2,8 @@
 
 A full suffix array has an entry for every word. Here, every window of `min_words` words selects one
 position by its content alone: its minimiser, the start of its shingle with the least hash. Equal
-windows select the same place, so the suffixes at these anchors, about one word in twenty, are enough
-to find every repeat of that length (Grabowski and Raniszewski, "Sampled suffix array with
+windows select the same place, so the suffixes at these anchors, about one word in twenty, are
+enough to find every repeat of that length (Grabowski and Raniszewski, "Sampled suffix array with
 minimizers", 2017).
 
 Spark sorts the suffixes. Neighbours in that order share the most words to the right, and matches
@@ -107,7 +107,8 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     reach = min_words - ANCHOR_WORDS
     before, after = _unpack(suffixes["before"], reach), _unpack(suffixes["after"], reach)
     keys, doc_ids, positions, least_left, most_left = (
-        suffixes[name].to_numpy() for name in ("key", "doc_id", "position", "least_left", "most_left")
+        suffixes[name].to_numpy()
+        for name in ("key", "doc_id", "position", "least_left", "most_left")
     )
     at_seam = (keys == keys[0]) | (keys == keys[-1])
 
@@ -140,7 +141,9 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 
     # Successive decided windows of one suffix, in the same role, are reported as one.
     windows = np.concatenate(found[::-1], axis=1)
-    rows, starts, first_doc, last_doc, fingerprints = windows[:, np.argsort(windows[0], kind="stable")]
+    rows, starts, first_doc, last_doc, fingerprints = windows[
+        :, np.argsort(windows[0], kind="stable")
+    ]
     is_first = doc_ids[rows] == first_doc
     continues = (np.diff(rows) == 0) & (np.diff(starts) == 1) & ~np.diff(is_first)
     continues &= (fingerprints[1:] | fingerprints[:-1]) == 0
@@ -160,15 +163,15 @@ def _match_windows(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 
 
 def find_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> DataFrame:
-    """The passages of `documents` (doc_id, text) made of `min_words`-word runs that another has too.
+    """The passages of `documents` (doc_id, text) whose runs of `min_words` another has too.
 
     A passage is the words `start_word:end_word` of its text, which `text_hash` (xxhash64) tells
-    from other texts of that doc_id. It `is_first` if no smaller doc_id has its runs. Passages in the
-    same role that overlap or touch are one. Words are split at white space and compared, in lower
-    case, by their hashes.
+    from other texts of that doc_id. It `is_first` if no smaller doc_id has its runs. Passages in
+    the same role that overlap or touch are one. Words are split at white space and compared, in
+    lower case, by their hashes.
 
-    Repeats within one doc_id don't count, so neither do repeated rows. Rows without a doc_id take no
-    part, and null or short texts have no passages.
+    Repeats within one doc_id don't count, so neither do repeated rows. Rows without a doc_id take
+    no part, and null or short texts have no passages.
     """
     if min_words <= ANCHOR_WORDS:
         raise ValueError(f"A passage must be longer than {ANCHOR_WORDS} words")
@@ -268,7 +271,9 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
         return pa.array(results, pa.string())
 
     return (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+        documents.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
+        )
         .join(cuts, ["doc_id", "text_hash"], "left")
         .select(F.col("row").withField("text", cut_out("row.text", "cuts")).alias("row"))
         .select("row.*")

@@ -198,7 +198,8 @@ def read_token_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
         bounds = np.concatenate([[0], np.cumsum(reader.documents["n_tokens"])])
         firsts = np.unique(bounds[:-1] // IDS_PER_BATCH, return_index=True)[1]
         for first, stop in zip(firsts, [*firsts[1:], len(reader.documents)]):
-            entries, offsets = reader.documents[first:stop], bounds[first : stop + 1] - bounds[first]
+            entries = reader.documents[first:stop]
+            offsets = bounds[first : stop + 1] - bounds[first]
             ids = reader.read(bounds[first], bounds[stop]).astype("<u4")
             yield pa.record_batch(
                 {

@@ -187,7 +187,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         for rows in slices(texts):
             shingles = Words(texts[rows]).shingles(5, keep_short=True)
             salted = mix(shingles.hashes + np.arange(3, dtype=np.uint64)[:, None]).view(np.int64)
-            keys += [own.min(axis=1, initial=2**63 - 1) for own in np.hsplit(salted, shingles.bounds[1:-1])]
+            keys += [
+                own.min(axis=1, initial=2**63 - 1)
+                for own in np.hsplit(salted, shingles.bounds[1:-1])
+            ]
         return pa.array(keys, pa.list_(pa.int64()))
 
     examples = (
@@ -273,7 +276,8 @@ def _posteriors(vocabulary: pd.DataFrame, all_toxic: float, all_clean: float) ->
 
     # All other words count as one, whose log-odds are slightly negative.
     abusive = vocabulary[whole_words["log_odds"] >= MIN_LOG_ODDS]
-    in_toxic, in_clean = 1 - abusive["toxic"].sum() / all_toxic, 1 - abusive["clean"].sum() / all_clean
+    in_toxic = 1 - abusive["toxic"].sum() / all_toxic
+    in_clean = 1 - abusive["clean"].sum() / all_clean
     word_cost = max(MIN_WORD_COST, math.log(in_clean / in_toxic))
     return Lexicon(pd.concat([*stems, whole_words]), word_cost)
 
@@ -318,7 +322,9 @@ def fit_toxicity_model(
     @F.arrow_udf("struct<n_words bigint, log_odds array<double>>")
     def passage_scores(texts: pa.Array) -> pa.Array:
         rows = [(n, [score for *_, score in segments]) for n, segments in lexicon.scan(texts)]
-        return pa.array(rows, pa.struct({"n_words": pa.int64(), "log_odds": pa.list_(pa.float64())}))
+        return pa.array(
+            rows, pa.struct({"n_words": pa.int64(), "log_odds": pa.list_(pa.float64())})
+        )
 
     scans = examples.select("toxic", passage_scores("text").alias("scan")).select("toxic", "scan.*")
     scans = scans.toArrow().to_pandas()

@@ -172,7 +172,7 @@ def _frames(pages: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tupl
 
 
 def _responses_and_revisits(pages: DataFrame) -> DataFrame:
-    """A row per page: with its payload if it is the first to have it, or else with that original."""
+    """A row per page: with its payload if it is the first to have it, else with that original."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("bigint"),

@@ -57,8 +57,15 @@ def test_hostile_and_split_conversations_are_read_back_exactly(
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, None, None)]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        *[(1, 0, "user", "a")] * 2,
+        (1, 0, None, None),
+    ]
     (row,) = format_conversations(table(spark, rows, TURNS)).collect()
-    assert parse_turns(row.text) == [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))]
+    assert parse_turns(row.text) == [
+        ("", ""), *(("user", text) for text in ("a", "a", "b", "last"))
+    ]
     assert row.loss_spans == []
     assert digest_conversations(format_conversations(table(spark, [], TURNS))).collect() == []

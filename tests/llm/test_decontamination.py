@@ -13,7 +13,9 @@ ITEMS = "item_id bigint, text string"
 @pytest.mark.parametrize("threshold, index_bytes", [(0.8, 1 << 20), (0.5, 12_000)])
 def test_whole_edited_and_split_items_are_found_at_every_size(spark, threshold, index_bytes):
     rng = random.Random(0)
-    items = [prose(rng, n) for n in (3, 5, 6, 9, 14, 20, 21, 36, 37, 60, 130, 700) for _ in range(2)]
+    items = [
+        prose(rng, n) for n in (3, 5, 6, 9, 14, 20, 21, 36, 37, 60, 130, 700) for _ in range(2)
+    ]
     items.append(["again"] * 60)
 
     bodies = [prose(rng, n) for n in (0, 4, 300)]
@@ -40,10 +42,16 @@ def test_whole_edited_and_split_items_are_found_at_every_size(spark, threshold,
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     item = "Which of the following rivers flows north?"
-    benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (None, "yes")], ITEMS)
+    benchmark = spark.createDataFrame(
+        [(1, item), (1, item), (2, None), (3, ""), (None, "yes")], ITEMS
+    )
     leaked = "Q: WHICH of the\nfollowing | rivers -- flows north."
-    documents = table(spark, [(1, leaked), (None, leaked), (1, "yes"), (1, "yes"), (2, None), (3, "")])
-    assert [row[:2] for row in find_contamination(documents, benchmark).collect()] == [(1, 1), (None, 1)]
+    documents = table(
+        spark, [(1, leaked), (None, leaked), (1, "yes"), (1, "yes"), (2, None), (3, "")]
+    )
+    assert [row[:2] for row in find_contamination(documents, benchmark).collect()] == [
+        (1, 1), (None, 1)
+    ]
     assert drop_contaminated(documents, benchmark).collect() == documents.collect()[2:]
 
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 6

@@ -78,7 +78,9 @@ def test_families_chains_and_boilerplate_are_classed_as_over_all_pairs(
         places = rng.sample(range(len(words)), edits)
         return [prose(rng, 1)[0] if at in places else word for at, word in enumerate(words)]
 
-    base, boilerplate, line, chain = prose(rng, 150), prose(rng, 80), prose(rng, 8), [prose(rng, 120)]
+    base, boilerplate, line, chain = prose(rng, 150), prose(rng, 80), prose(rng, 8), [
+        prose(rng, 120)
+    ]
     for _ in range(25):
         chain.append(edited(chain[-1], 2))
     bodies = [
@@ -100,7 +102,9 @@ def test_families_chains_and_boilerplate_are_classed_as_over_all_pairs(
 
 def test_generated_documents_are_classed_as_over_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    )
     assert dict(near_duplicate_classes(spark, folder).collect()) == classes_over_all_pairs(texts)
 
 

@@ -41,10 +41,13 @@ def seeds_of(text: str | None) -> list[tuple[str, int, int]]:
 def test_seeds_are_the_valid_matches_of_the_plain_formats(spark):
     rng = random.Random(0)
     parts = (
-        "a@b.c|_d@e.f|x.y+z@mail.example.com|@|.|-| | |\n|é|😀|10.0.0.1|256.1.1.1|000001.2.3.4|1.2.3.4.5|"
+        "a@b.c|_d@e.f|x.y+z@mail.example.com|@|.|-| | |\n|é|😀|10.0.0.1|256.1.1.1|"
+        "000001.2.3.4|1.2.3.4.5|"
         "4111 1111 1111 1111|4111-1111-1111-1112|+1 (555) 010-0199|+378282246310005|+1|7|)|word"
     ).split("|")
-    texts = [None, "", "1." * 3 + "9" * 30, *("".join(rng.choices(parts, k=12)) for _ in range(600))]
+    texts = [
+        None, "", "1." * 3 + "9" * 30, *("".join(rng.choices(parts, k=12)) for _ in range(600))
+    ]
     found = dict(find_personal_data(table(spark, enumerate(texts)), min_support=10**6).collect())
     assert found == {doc_id: seeds_of(text) for doc_id, text in enumerate(texts)}
     assert {span.kind for spans in found.values() for span in spans} == set(PLAIN_FORMATS)

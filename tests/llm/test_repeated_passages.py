@@ -14,7 +14,9 @@ from tests.llm.texts import prose, shingles, table
 
 
 def from_all_windows(texts: dict[int, str], min_words: int) -> list[tuple[int, int, int, bool]]:
-    windows = {key: shingles((text or "").lower().split(), min_words) for key, text in texts.items()}
+    windows = {
+        key: shingles((text or "").lower().split(), min_words) for key, text in texts.items()
+    }
     holders = defaultdict(set)
     for doc_id, own in windows.items():
         for window in own:
@@ -61,7 +63,9 @@ def test_passages_are_exact_within_one_batch(spark):
 
 def test_generated_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    )
     assert sorted(repeated_passages(spark, folder).collect()) == from_all_windows(texts, 50)
 
 

@@ -149,7 +149,9 @@ def test_token_files_give_back_every_row_in_order(
     spark, tokenizer, small_batches, tmp_path, plane_bits
 ):
     rng, output = random.Random(3), tmp_path / "token files"
-    texts = [*ODD_TEXTS, " ".join(prose(rng, 30_000)), *(" ".join(prose(rng, 40)) for _ in range(40))]
+    texts = [
+        *ODD_TEXTS, " ".join(prose(rng, 30_000)), *(" ".join(prose(rng, 40)) for _ in range(40))
+    ]
     rows = [(None, "no id"), *enumerate(texts), (99, "twice"), (99, "twice")]
     documents = table(spark, rng.sample(rows, len(rows)))
     manifest = write_token_files(documents, str(output), plane_bits=plane_bits, chunk_ids=1000)
@@ -173,4 +175,6 @@ def test_the_inventory_of_generated_documents(spark, tokenizer, data_root):
     folder = str(data_root / "sf0.001")
     documents = sorted(spark.read.parquet(f"{folder}/documents.parquet").collect())
     found = sorted(token_file_inventory(spark, folder).collect())
-    assert [row.ids_crc32 for row in found] == [crc(ids_of(tokenizer, d.text, 2)) for d in documents]
+    assert [row.ids_crc32 for row in found] == [
+        crc(ids_of(tokenizer, d.text, 2)) for d in documents
+    ]

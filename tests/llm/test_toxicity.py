@@ -76,7 +76,9 @@ def model(spark, family):
 
 def test_new_texts_are_told_apart_even_by_words_never_seen(spark, model, family):
     rng = random.Random(1)
-    unseen = " ".join(STEM.upper() + word if at % 20 == 0 else word for at, word in enumerate(prose(rng, 80)))
+    unseen = " ".join(
+        STEM.upper() + word if at % 20 == 0 else word for at, word in enumerate(prose(rng, 80))
+    )
     toxic = [unseen, *(abusive(rng, 150, 4) for _ in range(30))]
     clean = [None, "", "!?", " ".join(family), *(abusive(rng, 20 * n + 1, 0) for n in range(30))]
     scores = sorted(score_toxicity(table(spark, enumerate(toxic + clean)), model).collect())

@@ -45,7 +45,9 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(
     for page_id, _, html in sorted(pages, key=lambda page: (page[0] is None, page[0])):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        role = ("revisit", firsts[payload], None) if payload in firsts else ("response", None, payload)
+        role = ("revisit", firsts[payload], None) if payload in firsts else (
+            "response", None, payload
+        )
         expected[page_id, len(payload), digest, *role] += 1
         firsts.setdefault(payload, page_id)
     assert Counter((*record[:5], record.payload) for record in records) == expected
@@ -59,7 +61,8 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(
 
 def test_bundles_are_seekable_zstandard_with_plain_warc_inside(spark, output):
     pages = table(spark, made_up_pages(), PAGES)
-    index = write_archive(pages, output, frame_bytes=3000, fetched_at=datetime(2026, 3, 1)).collect()
+    settings = dict(frame_bytes=3000, fetched_at=datetime(2026, 3, 1))
+    index = write_archive(pages, output, **settings).collect()
     for entry in index:
         data = Path(output, "bundles", entry.bundle).read_bytes()
         frames, _, magic = struct.unpack("<IBI", data[-9:])
@@ -72,7 +75,8 @@ def test_bundles_are_seekable_zstandard_with_plain_warc_inside(spark, output):
         head, rest = plain[start : start + entry.length].split(b"\r\n\r\n", 1)
         lines = head.decode().split("\r\n")
         assert lines[0] == "WARC/1.1" and "WARC-Type: forged" not in lines
-        assert {f"WARC-Record-ID: {entry.record_id}", "WARC-Date: 2026-03-01T00:00:00Z"} <= set(lines)
+        assert f"WARC-Record-ID: {entry.record_id}" in lines
+        assert "WARC-Date: 2026-03-01T00:00:00Z" in lines
         assert f"Content-Length: {len(rest) - 4}" in lines and rest.endswith(b"\r\n\r\n")
 
     # A payload that is corrupted on purpose.

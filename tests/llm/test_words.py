@@ -16,7 +16,8 @@ def test_words_are_those_of_split(texts):
     words = Words(pa.array(texts, pa.string()))
     for number, text in enumerate(texts):
         own = slice(words.bounds[number], words.bounds[number + 1])
-        assert [text[a:b] for a, b in zip(words.starts[own], words.ends[own])] == (text or "").split()
+        found = [text[a:b] for a, b in zip(words.starts[own], words.ends[own])]
+        assert found == (text or "").split()
 
 
 @settings(deadline=None, database=None)
