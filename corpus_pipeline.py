@@ -30,7 +30,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of every class of copies, at a similarity of 0.8 on five-word shingles.
+    """Keep the smallest doc_id of each class of copies, at similarity 0.8 on five-word shingles.
 
     Null and blank texts are one class, a repeated doc_id stays once, and rows without one all stay.
     """
@@ -47,7 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and count `n_chars` anew. All rows stay, null texts as null."""
+    """Replace personal data with tags and recount `n_chars`. All rows stay, null texts as null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
