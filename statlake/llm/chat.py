@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from statlake.llm.words import ranges, slices
+from statlake.llm.words import SMALL_BATCHES, ranges, slices
 from statlake.operators.joins import MAX_BROADCAST_ROWS
 from statlake.sources.folders import ensure_checkpoint_dir
 
@@ -137,6 +137,7 @@ def format_conversations(
     turn, repeated or not; ties in `turn` go by role and then text, and null turns come last.
     """
     ensure_checkpoint_dir(conversations.sparkSession)
+    conversations.sparkSession.conf.set(*SMALL_BATCHES)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     size = F.octet_length(role) + F.octet_length(text) + len(TURN_START + ROLE_END + TURN_END)
     turns = conversations.select(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from statlake.llm.words import Shingles, Words, mix, ranges, slices
+from statlake.llm.words import SMALL_BATCHES, Shingles, Words, mix, ranges, slices
 
 N_HASHES = 64
 
@@ -177,6 +177,7 @@ def _leak_columns(
     Shards are cut so that each index is small enough to send to all tasks.
     Most benchmarks are one shard.
     """
+    benchmark.sparkSession.conf.set(*SMALL_BATCHES)
     item_id = F.col("item_id").cast("bigint")
     items = benchmark.select(item_id, "text").dropna(subset="text").distinct()
     total = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from statlake.llm.words import Words, mix, slices
+from statlake.llm.words import SMALL_BATCHES, Words, mix, slices
 from statlake.sources.folders import ensure_checkpoint_dir
 
 # Abuse is inflected and compounded, so a word's first letters tell about words never seen.
@@ -316,6 +316,7 @@ def fit_toxicity_model(
     too few for any word to stand out, all texts get the same score.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    documents.sparkSession.conf.set(*SMALL_BATCHES)
     examples = _examples(documents, labels, max_examples)
     lexicon = _fit_lexicon(examples)
 

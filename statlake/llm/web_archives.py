@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from statlake.llm.words import SMALL_BATCHES
 from statlake.operators.joins import MAX_BROADCAST_ROWS
 from statlake.sources.folders import ensure_checkpoint_dir, folder_uri, scratch_folder
 
@@ -234,6 +235,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
+    spark.conf.set(*SMALL_BATCHES)
     bundles_uri = folder_uri(spark, f"{output_dir}/bundles")
     date = f"{fetched_at or datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 

@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 # Working arrays take some 40 bytes a character, and are fastest while they fit the CPU's cache.
 SLICE_BYTES = 1 << 18
 
+# By default Spark hands Python up to 64 MB of text at once, and every copy of such a batch lies
+# outside the executor's heap. Jobs on long texts put this setting into their session instead.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 # 2**64 over the golden ratio: odd, and with no pattern in its bits.
 GOLDEN = 0x9E3779B97F4A7C15
 
