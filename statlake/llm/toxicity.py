@@ -173,11 +173,14 @@ def is_held_out(doc_id: Column) -> Column:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The training texts, of which a family of copies gives about one, however large it is."""
+    labels = labels.dropna(subset=["doc_id", "toxic"])
+    # Thinning first keeps the merge of the limit small, however many labels there are.
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
+        labels.where(chance * labels.count() < 2 * max_examples)
         .groupBy("doc_id")
         .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(chance, "doc_id")
         .limit(max_examples)
     )
 
