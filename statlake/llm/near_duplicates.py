@@ -11,7 +11,7 @@ No bucket is capped, and none is expanded into its pairs:
 1. Exact copies shrink to one document before anything is compared.
 2. Every document is verified against the most central one that it shares a bucket with. That
    settles a family of near copies, however large, with one comparison per member.
-3. Documents that can no longer gain a link drop out, such as those that share only boilerplate.
+3. In crowds, documents that cannot gain a link drop out, such as those that share only boilerplate.
 4. All comparisons that are still open are made in tiles of bounded size, which report only the
    links that join two groups.
 """
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm.words import GOLDEN, Words, mix, slices
+from statlake.llm.words import GOLDEN, SMALL_BATCHES, Words, mix, slices
 from statlake.operators.joins import MAX_BROADCAST_ROWS
 from statlake.sources.folders import ensure_checkpoint_dir
 
@@ -226,21 +226,31 @@ def _follow_leaders(neighbourhoods: DataFrame, bags: DataFrame, threshold: float
 
 
 def _open_members(
-    neighbourhoods: DataFrame, groups: DataFrame, bags: DataFrame, threshold: float
+    members: DataFrame, bags: DataFrame, threshold: float, block_shingles: int
 ) -> DataFrame:
-    """The members of neighbourhoods that may still have a link to another group.
+    """The members of neighbourhoods that may still have a link to another group, with their `load`.
 
-    A similarity is at most the share of either document's weight on common shingles. A document
-    with too little weight on shingles that any other group has therefore needs no comparison.
+    A similarity is at most the share of either document's weight on common shingles. Where a
+    neighbourhood exceeds one block, it pays to find the documents with too little weight on
+    shingles that any other group has, and to spare them all comparisons.
     """
-    members = neighbourhoods.join(groups, "doc_id").checkpoint()
+    members = members.withColumn("load", F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    members = members.checkpoint()
     is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
-    mixed = members.groupBy("leader").agg(is_mixed).where(F.col("is_mixed")).checkpoint()
-    members = members.join(mixed, "leader", "left_semi")
+    mixed = (
+        members.groupBy("leader")
+        .agg(is_mixed, (F.sum("load") > block_shingles).alias("is_crowded"))
+        .where(F.col("is_mixed"))
+        .checkpoint()
+    )
+    members = members.join(mixed, "leader").checkpoint()
+    crowded = members.where(F.col("is_crowded"))
+    if not (crowd_size := crowded.count()):
+        return members
 
-    # The join leaves a document's shingles together, so counting them shuffles nothing.
+    crowd = crowded.select("doc_id", "group").distinct()
     weights = (
-        bags.join(members.groupBy("doc_id").agg(F.min("group").alias("group")), "doc_id")
+        bags.join(F.broadcast(crowd) if crowd_size <= MAX_BROADCAST_ROWS else crowd, "doc_id")
         .select("doc_id", "group", F.explode("shingles").alias("shingle"))
         .groupBy("doc_id", "group", "shingle")
         .agg((1 + F.log(F.count("*"))).alias("weight"))
@@ -253,7 +263,8 @@ def _open_members(
         .agg(share.alias("share"))
         .where(F.col("share") >= threshold - 2 * TOLERANCE)
     )
-    return members.join(reachable, "doc_id", "left_semi").checkpoint()
+    hopeful = crowded.join(reachable, "doc_id", "left_semi")
+    return members.where(~F.col("is_crowded")).unionByName(hopeful).checkpoint()
 
 
 def _link_groups(
@@ -264,11 +275,10 @@ def _link_groups(
     The largest group of a neighbourhood is settled: its blocks meet those of the loose members,
     but not each other.
     """
-    load = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES))).alias("load")
     settled_load = F.col("largest.load")
     layouts = (
         members.groupBy("leader", "group")
-        .agg(load)
+        .agg(F.sum("load").alias("load"))
         .groupBy("leader")
         .agg(F.max(F.struct("load", "group")).alias("largest"), F.sum("load").alias("load"))
         .select(
@@ -319,6 +329,7 @@ def find_near_duplicates(
     the text with the smallest MD5 `digest` stands.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    documents.sparkSession.conf.set(*SMALL_BATCHES)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     documents = documents.withColumn("digest", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
 
@@ -373,7 +384,7 @@ def find_near_duplicates(
     )
 
     groups = _follow_leaders(neighbourhoods, bags, threshold)
-    members = _open_members(neighbourhoods, groups, bags, threshold)
+    members = _open_members(neighbourhoods.join(groups, "doc_id"), bags, threshold, block_shingles)
     links = _link_groups(members, bags, threshold, block_shingles)
     roots = connected_components(groups.toDF("node", "other").unionByName(links))
 
