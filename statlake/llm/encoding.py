@@ -1,7 +1,7 @@
 """Turning texts into token ids inside tasks, with a tokenizer file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from types import SimpleNamespace
 
@@ -16,7 +16,7 @@ from statlake.llm.words import ranges, slices
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Text whose distinct words are looked up together, and the most that a worker remembers.
-LOOKUP_BYTES = 24 << 20
+LOOKUP_BYTES = 16 << 20
 MEMORY_BYTES = 64 << 20
 
 # Words are encoded many to a call, with a control character as a word of its own between them.
@@ -26,6 +26,18 @@ SEPARATOR = "\x01"
 WHITE_SPACE_PROBE = " One  two,\tthree's\n\n4.5\r\né\x0b\x0c- six "
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about LOOKUP_BYTES."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= LOOKUP_BYTES:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class TextEncoder:
     """Encodes whole texts without special tokens, and ends each with `end_id`. Null text is empty.
 
@@ -54,16 +66,14 @@ class TextEncoder:
             token.content.split() == [token.content] for token in added
         )
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each short run of rows in turn: the rows, all their ids, and each row's count."""
-        for lookup in slices(texts, LOOKUP_BYTES):
-            encode = self._by_words if self._drops_white_space else self._by_texts
-            for rows, ids, ends in encode(texts[lookup].fill_null("")):
-                yield (
-                    slice(lookup.start + rows.start, lookup.start + rows.stop),
-                    np.insert(ids, ends, self.end_id),
-                    np.diff(ends, prepend=0) + 1,
-                )
+    def encode(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """For each short run of rows: the rows, all the ids of their `text`, and each count."""
+        encode = self._by_words if self._drops_white_space else self._by_texts
+        for batch in _gathered(batches):
+            for rows, ids, ends in encode(batch["text"].fill_null("")):
+                yield batch[rows], np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
 
     def _by_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         for rows in slices(texts):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm.encoding import TextEncoder
-from statlake.llm.words import slices
+from statlake.llm.words import SMALL_BATCHES, slices
 from statlake.sources.folders import ensure_checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
@@ -119,6 +119,7 @@ def pack_documents(
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    spark.conf.set(*SMALL_BATCHES)
     if weights and (min(weights.values()) <= 0 or sum(weights.values()) > 1 + 1e-9):
         raise ValueError("Weights must be positive and add up to at most 1")
     documents = documents.select(F.col("doc_id").cast("bigint"), "source", "text")
@@ -139,15 +140,13 @@ def pack_documents(
     dtype = encoder.dtype
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, ids, counts in encoder.encode(batch["text"]):
-                packed = [own.tobytes() for own in np.split(ids, np.cumsum(counts)[:-1])]
-                yield (
-                    batch[rows]
-                    .drop_columns("text")
-                    .append_column("doc_tokens", pa.array(counts))
-                    .append_column("ids", pa.array(packed, pa.binary()))
-                )
+        for rows, ids, counts in encoder.encode(batches):
+            packed = [own.tobytes() for own in np.split(ids, np.cumsum(counts)[:-1])]
+            yield (
+                rows.drop_columns("text")
+                .append_column("doc_tokens", pa.array(counts))
+                .append_column("ids", pa.array(packed, pa.binary()))
+            )
 
     # Ranges spread a large source over many tasks. The checkpoint fixes what each of them holds.
     order = ["queue", "doc_id", F.xxhash64("source", "text")]

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.encoding import TextEncoder
+from statlake.llm.words import SMALL_BATCHES
 from statlake.sources.folders import folder_uri, scratch_folder
 
 MAGIC = b"TOKPLN01"
@@ -147,6 +148,7 @@ def write_token_files(
     if plane_bits not in (1, 8):
         raise ValueError("Planes are 1 or 8 bits wide")
     spark = documents.sparkSession
+    spark.conf.set(*SMALL_BATCHES)
     encoder = TextEncoder(spark, end_id, tokenizer_path)
     files_uri = folder_uri(spark, f"{output_dir}/files")
 
@@ -159,9 +161,8 @@ def write_token_files(
         store.create_dir(folder)
         with store.open_output_stream(f"{folder}/{name}") as sink:
             writer = TokenFileWriter(sink, encoder.dtype, plane_bits, chunk_ids)
-            for batch in chain([first], batches):
-                for rows, ids, counts in encoder.encode(batch["text"]):
-                    writer.add(batch["doc_id"][rows], counts, ids)
+            for rows, ids, counts in encoder.encode(chain([first], batches)):
+                writer.add(rows["doc_id"], counts, ids)
             index = writer.finish()
             entry = {
                 "file_no": file_no,

@@ -51,8 +51,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, monkeypatch, name):
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, 50)) for _ in range(40))] * 2
     texts += ["".join(rng.choices("aZ'st1é\u0301.<|> \n\r\x0b\x85\x01", k=60)) for _ in range(300)]
 
-    found = []
-    for _, ids, counts in TextEncoder(spark, 9, path).encode(pa.array(texts)):
+    found, batches = [], pa.table({"text": texts}).to_batches(max_chunksize=3)
+    for _, ids, counts in TextEncoder(spark, 9, path).encode(batches):
         found += [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
     tokenizer = Tokenizer.from_file(path)
     assert found == [ids_of(tokenizer, text, 9) for text in texts]
