@@ -29,6 +29,13 @@ HEADER_THAT_IS_NOT_TEXT = r'"headers"\s*+:\s*+\[\s*+(?:"(?:[^"\\]++|\\.)*+"\s*+,
 # follow a closing quote, so it always opens a string.
 QUOTE_TO_MARK = r""""(?<!\\")(?=[--9]|t|f|\\|')"""
 
+# Everything up to the next number that Spark would respell, as it turns 7.50 into 7.5, and then
+# that number. Strings and plain whole numbers are passed over.
+UP_TO_FRACTION = (
+    r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
+)
+
 # The JSON kinds of a cell are bit flags, so that those of a whole column combine with `bit_or`.
 # OVERSIZED is a whole number beyond 64 bits.
 WHOLE, FRACTION, BOOLEAN, TEXT, OVERSIZED = 1, 2, 4, 8, 16
@@ -49,9 +56,10 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     """A list of one value: `text` parsed, or null unless all of it is one value of `data_type`.
 
     Spark ignores whatever follows a JSON value, so the text is put in an envelope whose end must
-    be reached.
+    be reached. Fractions are quoted first, so that they keep their own spelling.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    quoted = F.regexp_replace(text, UP_TO_FRACTION, '$1"$2"')
+    envelope = F.concat(F.lit('{"content":['), quoted, F.lit('],"closed":true}'))
     schema = f"content array<{data_type}>, closed boolean, corrupt string"
 
     def content(parsed: Column) -> Column:
@@ -116,11 +124,11 @@ def cell_text(cell: Column) -> Column:
 def cell_kind(cell: Column) -> Column:
     """The kind of a marked cell, 0 for null.
 
-    Only numbers sort from the minus sign through the digits, and parsing gives every fraction a
-    point, so no pattern has to be matched.
+    Only numbers sort from the minus sign through the digits, so no pattern has to be matched.
     """
     fits = (F.octet_length(cell) < 19) | cell.try_cast("bigint").isNotNull()
-    number = F.when(cell.contains("."), FRACTION).when(fits, WHOLE).otherwise(OVERSIZED)
+    is_fraction = cell.contains(".") | cell.contains("e") | cell.contains("E")
+    number = F.when(is_fraction, FRACTION).when(fits, WHOLE).otherwise(OVERSIZED)
     return (
         F.when(cell.isNull(), 0)
         .when((cell >= "-") & (cell < ":"), number)
