@@ -8,6 +8,9 @@ goes to a new folder `loads/<table>/<number>-<token>-<kind>`, which counts once
     snapshot      is the whole table from now on
     part=<name>   is partitioned by `part`, and replaces every path that may hold rows of that part
 
+A part is named after an endpoint, or more finely `<endpoint>.<league>.<season>`. The part with the
+empty name is the whole table.
+
 Only one job at a time may write a given table.
 """
 
@@ -16,12 +19,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, dirname
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TABLE_NAME = re.compile(r"\w[\w-]*")
+WHOLE_TABLE = ("-snapshot", "-part=")
 MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -54,7 +59,9 @@ class TablePaths(dict[str, list[str]]):
         paths = []
         for folder in self._folders:
             paths += self._glob(f"{folder}/{table}.parquet")
-            for load in self._finished_loads(f"{folder}/loads/{table}"):
+            loads = self._finished_loads(f"{folder}/loads/{table}")
+            wholes = [place for place, load in enumerate(loads) if load.endswith(WHOLE_TABLE)]
+            for load in loads[max(wholes, default=0) :]:
                 kind = basename(load).split("-", 2)[2]
                 if kind == "append":
                     paths.append(load)
@@ -66,14 +73,7 @@ class TablePaths(dict[str, list[str]]):
         return paths
 
     def _finished_loads(self, home: str) -> list[str]:
-        """A table's finished loads in order, from its last snapshot on."""
-        finished = []
-        for load in reversed(self._glob(f"{home}/[0-9]*")):
-            if self._glob(f"{load}/_SUCCESS"):
-                finished.append(load)
-                if load.endswith("-snapshot"):
-                    break
-        return finished[::-1]
+        return [dirname(marker) for marker in self._glob(f"{home}/[0-9]*/_SUCCESS")]
 
     def new_load(self, table: str, kind: str) -> str:
         """The folder for a table's next load. It sorts after all others, even unfinished ones."""
@@ -88,9 +88,31 @@ class TablePaths(dict[str, list[str]]):
         numbers = [int(basename(load).split("-")[0]) for load in self._glob(f"{home}/[0-9]*")]
         return f"{home}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}-{kind}"
 
-    def arrivals(self, table: str) -> str:
-        """The pattern under which a stream finds a table's files, present and future."""
-        return f"{self._folders[0]}/{{{table}.parquet,loads/{table}/*}}"
+    def arrivals(self, table: str, checkpoint: str) -> str:
+        """A pattern of the files for a stream: the table at its first run, and later appends.
+
+        A file stream cannot see `_SUCCESS`, so the pattern names each finished load and must be
+        made anew for every run. Later rewrites only repeat rows, and are left out. A folder beside
+        the stream's `checkpoint` remembers the load that it began at.
+        """
+        home = self._folders[0]
+        loads = self._finished_loads(f"{home}/loads/{table}")
+        if not (starts := self._glob(f"{checkpoint}-start/*")):
+            wholes = [basename(load) for load in loads if load.endswith(WHOLE_TABLE)]
+            starts = [f"{checkpoint}-start/{max(wholes, default='0')}"]
+            marker = self._hadoop_path(starts[0])
+            marker.getFileSystem(self._hadoop_conf).mkdirs(marker)
+
+        start = basename(starts[0])
+        first = f"{table}.parquet" if start == "0" else f"loads/{table}/{start}"
+        appends = [
+            name for name in map(basename, loads) if name > start and name.endswith("-append")
+        ]
+        patterns = [
+            first.replace("-part=", "-part=/part=*"), *(f"loads/{table}/{n}" for n in appends)
+        ]
+        # The last alternative matches nothing, but keeps this a pattern if the table is absent.
+        return f"{home}/{{{','.join(patterns)},loads/{table}/none}}"
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a pattern below the data folder or the output folder."""
@@ -108,9 +130,23 @@ class TablePaths(dict[str, list[str]]):
         return sorted(matches[index].getPath().toString() for index in range(len(matches)))
 
 
+def part_name(*values: Column) -> Column:
+    """The name of a part, fit for a folder. A value that had to be changed gets a checksum."""
+    names = []
+    for value in (value.cast("string") for value in values):
+        changed = F.concat_ws(
+            "-", F.regexp_replace(value, r"\W", "_").substr(1, 40), F.crc32(value)
+        )
+        name = F.when(value.rlike(r"\A\w{1,60}\z"), value).when(value.isNotNull(), changed)
+        names.append(F.coalesce(name, F.lit("-")))
+    return F.concat_ws(".", *names)
+
+
 def may_hold_part(path: str, part: str) -> bool:
-    """Whether a path is the partition folder `part`, or was never split into parts."""
-    return basename(path) == part or not basename(path).startswith("part=")
+    """Whether a path was never split into parts, or is one that overlaps `part=<name>`."""
+    if part == "part=" or not basename(path).startswith("part="):
+        return True
+    return all(own == other for own, other in zip(basename(path).split("."), part.split(".")))
 
 
 def full_schema(spark: SparkSession, declared: str, paths: list[str]) -> StructType:
