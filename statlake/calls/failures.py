@@ -2,6 +2,9 @@
 
 The log has one entry per `endpoint_prefix`, which is `<league>_<endpoint>` in lower case, and per
 `id_column` and `id_value`. A player's season is logged as `<player_id>_<season>`.
+
+The ledger `logged_failures` has the responses whose failures were merged into the log. An entry
+that has been purged or released therefore comes back only if a new call fails.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.catalog import AS_OF
 from statlake.functions.replies import parameter, parse_params
-from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
+from statlake.operators.joins import join_around_hot_keys
 from statlake.operators.ordering import number_all_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
@@ -136,26 +139,56 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_into_failure_log(failure_log: DataFrame, failures: DataFrame) -> DataFrame:
-    """The log after merging one failure per key. Stored rows keep their ids; new ones count on."""
-    ensure_checkpoint_dir(failure_log.sparkSession)
+def log_failures(failures: DataFrame, paths: TablePaths) -> DataFrame:
+    """Merge one failure per key into the log, unless its `response_id` has been; return the log.
+
+    Of stored rows with one key, the latest stays. Stored rows keep their ids, and new ones count
+    on. The ledger is written last, so after a stop the same failures are merged again, to no
+    effect.
+    """
+    spark = failures.sparkSession
+    ensure_checkpoint_dir(spark)
+    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
+    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+    if paths["logged_failures"]:
+        ledger = spark.read.schema("response_id bigint").parquet(*paths["logged_failures"])
+        failures = failures.join(ledger, "response_id", "left_anti")
+
+    # Both sides meet in one aggregate, which a key that is stored very often cannot overload.
     message = F.substring("error_message", 1, STORED_ERROR_LENGTH).alias("error_message")
-    batch = failures.select(*FAILURE_KEY, F.struct(message, "failed_at").alias("new")).checkpoint()
+    details = [name for name in failure_log.columns if name not in FAILURE_KEY]
+    entries = (
+        failure_log.select(*FAILURE_KEY, F.struct(*details).alias("old"))
+        .unionByName(
+            failures.select(
+                *FAILURE_KEY, F.struct(message, "failed_at", "response_id").alias("new")
+            ),
+            allowMissingColumns=True,
+        )
+        .groupBy(*FAILURE_KEY)
+        .agg(
+            F.max_by("old", F.struct("old.failed_at", "old.id")).alias("old"),
+            F.max("new").alias("new"),
+        )
+        .checkpoint()
+    )
 
     overwritten = {
         name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col(f"new.{name}"))
         for name in ("error_message", "failed_at")
     }
-    if batch.count() <= MAX_BROADCAST_ROWS:
-        matched = failure_log.join(F.broadcast(batch), FAILURE_KEY, "left")
-    else:
-        matched = join_around_hot_keys(failure_log, batch, FAILURE_KEY, "left")
-    updated = matched.withColumns(overwritten)
-
+    updated = entries.where(F.isnotnull("old")).select(*FAILURE_KEY, "old.*", "new")
+    unlogged = entries.where(F.isnull("old")).select(*FAILURE_KEY, "new.*")
     next_id = (failure_log.agg(F.max("id")).first()[0] or 0) + 1
-    unlogged = batch.join(failure_log.select(*FAILURE_KEY).distinct(), FAILURE_KEY, "left_anti")
-    inserted = number_all_rows(unlogged.select(*FAILURE_KEY, "new.*"), FAILURE_KEY, "id", next_id)
-    return updated.select(*failure_log.columns).unionByName(inserted, allowMissingColumns=True)
+    merged = updated.withColumns(overwritten).unionByName(
+        number_all_rows(unlogged, FAILURE_KEY, "id", next_id), allowMissingColumns=True
+    )
+
+    target = paths.new_load("failed_api_calls", "snapshot")
+    merged.select(*failure_log.columns).write.parquet(target)
+    merged_responses = entries.select("new.response_id").dropna()
+    merged_responses.write.parquet(paths.new_load("logged_failures", "append"))
+    return spark.read.schema(log_schema).parquet(target)
 
 
 def upsert_failure_log(
@@ -168,8 +201,6 @@ def upsert_failure_log(
     """
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
-    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
-    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
 
     # Only the details of failed tries are shuffled.
     prefix = F.lower(F.concat_ws("_", "league_name", "endpoint_name")).alias("endpoint_prefix")
@@ -197,16 +228,11 @@ def upsert_failure_log(
         .withColumn("id_value", F.coalesce(*ids))
         .where(F.col("id_value").isNotNull())
         .groupBy(*FAILURE_KEY)
-        .agg(
-            F.max_by("error_message", F.struct("fetched_at", "response_id")).alias("error_message"),
-            F.max("fetched_at").alias("failed_at"),
-        )
+        .agg(F.max(F.struct("fetched_at", "response_id", "error_message")).alias("latest"))
+        .select(*FAILURE_KEY, "latest.*")
+        .withColumnRenamed("fetched_at", "failed_at")
     )
-
-    target = paths.new_load("failed_api_calls", "snapshot")
-    merge_into_failure_log(failure_log, failures).write.parquet(target)
-    written = spark.read.schema(log_schema).parquet(target)
-    return written.select(*FAILURE_KEY, "id", "error_message", "failed_at")
+    return log_failures(failures, paths).select(*FAILURE_KEY, "id", "error_message", "failed_at")
 
 
 def purge_resolved_failures(

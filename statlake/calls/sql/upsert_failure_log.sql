@@ -15,10 +15,15 @@ batch AS (
     FROM last_tries WHERE error_message IS NOT NULL AND id_column IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY endpoint_prefix, id_column, id_value
                                ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+stored AS (
+    FROM failed_api_calls
+    QUALIFY row_number() OVER (PARTITION BY endpoint_prefix, id_column, id_value
+                               ORDER BY failed_at DESC NULLS LAST, id DESC) = 1
 )
 SELECT endpoint_prefix, id_column, id_value,
-       coalesce(id, coalesce(max(id) OVER (), 0) + row_number() OVER (
+       coalesce(id, (SELECT coalesce(max(id), 0) FROM failed_api_calls) + row_number() OVER (
            PARTITION BY id ORDER BY endpoint_prefix, id_column, id_value)) AS id,
        coalesce(message, error_message) AS error_message, coalesce(fetched_at, failed_at)
            AS failed_at
-FROM failed_api_calls FULL JOIN batch USING (endpoint_prefix, id_column, id_value)
+FROM stored FULL JOIN batch USING (endpoint_prefix, id_column, id_value)
