@@ -4,20 +4,7 @@ WITH
 open_requests AS (
 -- include: plans.plan_missing_work
 ),
-answers AS (
-    FROM replies
-    WHERE response_id IN (SELECT response_id FROM datasets WHERE dataset_pos = 0 AND row_count > 0)
-),
-matched AS (
-    SELECT o.*, first(all_rows ORDER BY fetched_at, response_id) AS answer_rows
-    FROM open_requests o LEFT JOIN answers a
-        ON a.league_name = o.league_name AND a.endpoint_name = o.endpoint_name
-       AND (game_id IS NULL OR game_id = p_game) AND (player_id IS NULL OR player_id = p_player_id)
-       AND (team_id IS NULL OR team_id = try_cast(regexp_extract(p_team, '^-?\d+$') AS BIGINT))
-       AND (season IS NULL OR season = p_season) AND (season_type IS NULL OR season_type = p_type)
-    WHERE coalesce(game_id, player_id::VARCHAR, team_id::VARCHAR, season) IS NOT NULL
-    GROUP BY ALL
-)
+-- include: planned_answers
 SELECT league_name, endpoint_name, count(*) AS planned, count(answer_rows) AS collected,
        coalesce(sum(answer_rows), 0)::BIGINT AS rows_stored, planned - collected AS still_open
-FROM matched GROUP BY league_name, endpoint_name
+FROM planned_answers GROUP BY league_name, endpoint_name

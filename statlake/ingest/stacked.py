@@ -7,19 +7,20 @@ calls all failed is asked for again.
 """
 
 import logging
-import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.calls.failures import merge_into_failure_log
+from statlake.calls.failures import FAILURE_KEY, log_failures
 from statlake.functions.catalog import (
     AS_OF,
     CURRENT_SEASON,
     FIRST_SEASON,
     NEXT_SEASON,
     planned_keys,
+    required_keys,
     season_of,
     start_year,
 )
@@ -32,24 +33,32 @@ from statlake.functions.replies import (
     total_rows,
     typed_rows,
 )
-from statlake.operators.joins import join_around_hot_keys
-from statlake.plans.backlog import plan_missing_work
+from statlake.masters.tables import collect_master_endpoints
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
+from statlake.plans.backlog import (
+    ENDPOINT_TABLE,
+    WORK_KEYS,
+    first_requests,
+    open_requests,
+    plan_missing_work,
+)
 from statlake.sources.folders import (
     TablePaths,
     ensure_checkpoint_dir,
     full_schema,
     may_hold_part,
+    part_name,
     scratch_folder,
 )
 from statlake.sources.schemas import (
     API_RESPONSES,
     ENDPOINTS,
-    FAILED_API_CALLS,
     GAME_STATS,
     KEYED_STATS,
     LEAGUES,
     MASTER_GAMES,
     MASTER_PLAYERS,
+    PLAYER_GAME_LOGS,
 )
 
 log = logging.getLogger(__name__)
@@ -76,7 +85,46 @@ def _stacked_rows(answers: DataFrame, columns: list[tuple[str, str]], *kept: str
         )
     )
     from_reply = {name: data_type for name, data_type in columns if name not in datasets.columns}
-    return typed_rows(datasets, from_reply).select(*dict(columns), *kept, "row_pos", "other_cells")
+    compact = {name: name.replace("_", "") for name in from_reply}
+    spellings = {name: [own, f"{own}nullable"] for name, own in compact.items()}
+    rows = typed_rows(datasets, from_reply, spellings)
+    return rows.select(*dict(columns), *kept, "row_pos", "other_cells")
+
+
+def _requested() -> Column:
+    """The `parameters` that are among an endpoint's `keys`, as a struct with all others null.
+
+    Nulls inside a struct compare as equal, so requests of every shape can share a join.
+    """
+    return F.struct(
+        *(
+            F.when(F.array_contains("keys", key), read_cell(parameter(key), data_type)).alias(key)
+            for key, data_type in WORK_KEYS.items()
+        )
+    )
+
+
+def _is_about(dataset: Column, player_id: Column, season: Column, ending: str = "") -> Column:
+    """Whether all of a dataset's player and season cells, if it has any, are the given ones.
+
+    A null id or season is not checked. Headers may have the `ending`.
+    """
+
+    def agrees(names: Column, name: str, wanted: Column, data_type: str) -> Column:
+        position = F.array_position(names, name).cast("int")
+        return (wanted.isNull() | (position == 0)) | F.forall(
+            dataset["rows"],
+            lambda row: read_cell(F.get(row, position - 1), data_type).eqNullSafe(wanted),
+        )
+
+    def name_of(header: Column) -> Column:
+        return F.regexp_replace(plain_name(header), rf"{ending}\z", "")
+
+    return F.forall(
+        F.array(F.transform(dataset["headers"], name_of if ending else plain_name)),
+        lambda names: agrees(names, "playerid", player_id, "bigint")
+        & agrees(names, "season", season, "string"),
+    )
 
 
 def collect_game_endpoint(
@@ -136,98 +184,281 @@ def collect_game_endpoint(
     )
 
 
-def collect_planned_work(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    since_season: int = FIRST_SEASON,
-    until_season: int = NEXT_SEASON,
-) -> DataFrame:
-    """Write a fresh plan, and store the earliest good reply to each of its requests that has keys.
+def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
+    """Append the earliest good reply to each request of `work`; count them and their rows by table.
 
-    Returns, per league and endpoint with such requests, how many were `planned`, `collected` and
-    are `still_open`, and the `rows_stored`. The next plan is shorter by those collected.
+    A reply is good if its first dataset has rows and no dataset is about another player or season
+    than the request. A request that has only such wrong replies enters the failure log.
     """
+    spark = work.sparkSession
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
-    paths = TablePaths(spark, data_dir, output_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
     game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
-    work = plan_missing_work(
-        spark, data_dir, output_dir, since_season=since_season, until_season=until_season
-    )
-
-    # The keys travel as one struct, in which the nulls of unused keys compare as equal.
-    table = ["league_name", "endpoint_name"]
-    key_types = dict(work.drop(*table).dtypes)
-    plan = work.dropna("all", subset=list(key_types)).select(
-        *table, F.struct(*key_types).alias("request")
-    )
-
-    regular = catalog.where(F.col("master").isNull() & (F.col("priority") != "None"))
-    endpoint_keys = regular.select("endpoint_name", planned_keys().alias("keys"))
-    requested = [
-        F.when(F.array_contains("keys", key), read_cell(parameter(key), data_type)).alias(key)
-        for key, data_type in key_types.items()
-    ]
-    answer = F.struct("fetched_at", "datasets")
-    answers = (
+    keyed_schema = f"{KEYED_STATS}, source_response bigint"
+    keyed_stats = spark.read.schema(keyed_schema).parquet(*paths["keyed_stats"])
+
+    # Replies are matched to the plan by their parameters, so only bodies that may be needed are
+    # parsed. The plan compresses so well that Spark would take it for small and broadcast it.
+    plan = work.select(*ENDPOINT_TABLE, F.struct(*WORK_KEYS).alias("request"))
+    endpoint_keys = catalog.select("endpoint_name", planned_keys().alias("keys")).dropna()
+    calls = (
         responses.join(F.broadcast(endpoint_keys), "endpoint_name")
         .withColumn("parameters", parse_params(F.col("params")))
+        .select(*ENDPOINT_TABLE, _requested().alias("request"), "response_id")
+    )
+    wanted = calls.distinct().join(plan.hint("merge"), plan.columns, "left_semi").checkpoint()
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+
+    player_id, season = F.col("request.player_id"), F.col("request.season")
+    is_good = F.forall("datasets", lambda dataset: _is_about(dataset, player_id, season))
+    call = F.struct("fetched_at", "response_id")
+    answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
+    outcomes = (
+        responses.select("response_id", "fetched_at", "body")
+        .join(wanted, "response_id")
         .withColumn("datasets", parse_body(F.col("body")))
         .where(F.size(F.get("datasets", 0)["rows"]) > 0)
-        .groupBy(*table, F.struct(*requested).alias("request"))
-        .agg(F.min_by(answer, F.struct("fetched_at", "response_id")).alias("first"))
-        # The plan compresses so well that Spark would take it for small and broadcast it.
-        .join(plan.hint("merge"), plan.columns, "left_semi")
-        .select(*plan.columns, "first.*")
+        .withColumn("is_good", is_good)
+        .groupBy(*plan.columns)
+        .agg(
+            F.min_by(answer, F.when(F.col("is_good"), call)).alias("answer"),
+            F.max(call).alias("last_call"),
+            F.count_if(~F.col("is_good")).alias("rejected"),
+        )
         .checkpoint()
     )
 
+    # A request without keys stays in every plan, so only the stored rows show its answer.
+    keyless = [row.endpoint_name for row in endpoint_keys.where(F.size("keys") == 0).collect()]
+    stored = keyed_stats.where(F.col("endpoint_name").isin(keyless)).select("source_response")
+    answers = (
+        outcomes.where(F.isnotnull("answer"))
+        .select(*plan.columns, "answer.*")
+        .join(stored.distinct(), "source_response", "left_anti")
+    )
+
     per_game = F.col("request.game_id").isNotNull()
     for name, stats, belongs in (
         ("game_stats", game_stats, per_game),
-        ("keyed_stats", keyed_stats, ~per_game),
+        ("keyed_stats", keyed_stats.drop("source_response"), ~per_game),
     ):
         # Rows are filed under the request's keys, and keep their own where it has none.
-        keys = {key: F.coalesce(f"request.{key}", key) for key in key_types if key in stats.columns}
+        keys = {key: F.coalesce(f"request.{key}", key) for key in WORK_KEYS if key in stats.columns}
         (
-            _stacked_rows(answers.where(belongs), stats.dtypes, "request")
+            _stacked_rows(answers.where(belongs), stats.dtypes, "request", "source_response")
             .withColumns(keys)
             .drop("request")
             .sortWithinPartitions("endpoint_name", "dataset")
             .write.parquet(paths.new_load(name, "append"))
         )
 
-    collected = answers.groupBy(*table).agg(
-        F.count("*").alias("collected"), F.sum(total_rows(F.col("datasets"))).alias("rows_stored")
+    if rejected := outcomes.agg(F.sum("rejected")).first()[0]:
+        log.warning("Rejected %d replies that were about another player or season", rejected)
+        # Other requests with a season have no key of their own in the failure log.
+        id_column = F.when(season.isNull(), "player_id").otherwise("player_season_combinations")
+        failures = outcomes.where(F.isnull("answer") & player_id.isNotNull()).select(
+            F.lower(F.concat_ws("_", *ENDPOINT_TABLE)).alias("endpoint_prefix"),
+            id_column.alias("id_column"),
+            F.concat_ws("_", player_id, season).alias("id_value"),
+            "last_call",
+        )
+        latest = (
+            failures.groupBy(*FAILURE_KEY)
+            .agg(F.max("last_call").alias("call"))
+            .select(*FAILURE_KEY, "call.response_id", F.col("call.fetched_at").alias("failed_at"))
+            .withColumn("error_message", F.lit("The reply was about another player or season"))
+        )
+        log_failures(latest, paths)
+
+    return answers.groupBy(*ENDPOINT_TABLE).agg(
+        F.count("*").alias("answered"), F.sum(total_rows(F.col("datasets"))).alias("rows_added")
+    )
+
+
+def collect_planned_work(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: str | None = None,
+    endpoints: Sequence[str] = (),
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
+    test_mode: bool = False,
+    max_items: int = 10,
+) -> DataFrame:
+    """Write a fresh plan, and store the earliest good reply to each of its requests, once.
+
+    A reply about another player or season is never stored. Returns, per league and endpoint, how
+    many requests were `planned`, `collected` and are `still_open`, and the `rows_stored`. The
+    options are those of `plan_missing_work`.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    work = plan_missing_work(
+        spark,
+        data_dir,
+        output_dir,
+        league=league,
+        endpoints=endpoints,
+        since_season=since_season,
+        until_season=until_season,
+        test_mode=test_mode,
+        max_items=max_items,
     )
+    stored = _store_answers(work, TablePaths(spark, data_dir, output_dir))
     return (
-        plan.groupBy(*table)
+        work.groupBy(*ENDPOINT_TABLE)
         .agg(F.count("*").alias("planned"))
-        .join(collected, table, "left")
+        .join(stored.toDF(*ENDPOINT_TABLE, "collected", "rows_stored"), ENDPOINT_TABLE, "left")
         .fillna(0)
         .withColumn("still_open", F.col("planned") - F.col("collected"))
     )
 
 
-def _is_about_request(dataset: Column) -> Column:
-    """Whether all of a dataset's player and season cells, if it has any, are the request's."""
+def close_collection_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: str | None = None,
+    endpoints: Sequence[str] = (),
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
+    games_in_range: bool = False,
+    test_mode: bool = False,
+    max_items: int = 10,
+) -> DataFrame:
+    """Run the whole cycle: grow the masters, plan from them, store the answers, and plan again.
+
+    Every step only appends, so no history is lost, and a failure stops the steps after it. Returns,
+    per league and endpoint, the open requests before the masters grew and after, how many were
+    `answered` with how many rows, and those `remaining` in the new `work_plan`. Requests without
+    keys always remain. A test run answers only the first `max_items` of each league and endpoint;
+    the other options are those of `plan_missing_work`.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    ensure_checkpoint_dir(spark)
+    scope = league, endpoints, since_season, until_season, games_in_range
+
+    # Each lookup of the paths sees the tables as they are at that step, and goes on seeing them so.
+    before = open_requests(spark, TablePaths(spark, data_dir, output_dir), *scope)
+    collect_master_endpoints(spark, data_dir, output_dir, league=league)
 
-    def agrees(names: Column, key: str, data_type: str) -> Column:
-        position = F.array_position(names, key.replace("_", "")).cast("int")
-        return (position == 0) | F.forall(
-            dataset["rows"],
-            lambda row: read_cell(F.get(row, position - 1), data_type).eqNullSafe(F.col(key)),
+    paths = TablePaths(spark, data_dir, output_dir)
+    planned = open_requests(spark, paths, *scope).checkpoint()
+    stored = _store_answers(first_requests(planned, max_items) if test_mode else planned, paths)
+
+    paths = TablePaths(spark, data_dir, output_dir)
+    target = paths.new_load("work_plan", "snapshot")
+    open_requests(spark, paths, *scope).write.parquet(target)
+    remaining = spark.read.schema(planned.schema).parquet(target)
+
+    def counted(work: DataFrame, name: str) -> DataFrame:
+        return work.groupBy(*ENDPOINT_TABLE).agg(F.count("*").alias(name))
+
+    return (
+        counted(before, "planned_before")
+        .join(counted(planned, "planned"), ENDPOINT_TABLE, "right")
+        .join(stored, ENDPOINT_TABLE, "left")
+        .join(counted(remaining, "remaining"), ENDPOINT_TABLE, "left")
+        .fillna(0)
+    )
+
+
+def load_game_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: str | None = None,
+    endpoint: str = "GameBoxBasicV3",
+) -> DataFrame:
+    """Append the players' lines that `player_game_logs` lacks, and return them.
+
+    Endpoints that need a player's own team are planned from the logs, so a league without any is
+    blocked. The lines are the first dataset of `endpoint`. If it is called per game, each game's
+    earliest reply counts, and the master supplies season and date. If it is called per season, its
+    rows name their game and date, and each line comes from the earliest reply that has it.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    game_logs = spark.read.schema(PLAYER_GAME_LOGS).parquet(*paths["player_game_logs"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+
+    is_source = F.col("endpoint_name") == endpoint
+    per_game = catalog.where(is_source & ~F.array_contains(required_keys(), "game_id")).isEmpty()
+    if league is not None:
+        responses = responses.where(F.col("league_name") == league)
+    request_key = "game_id" if per_game else "season"
+    replies = (
+        responses.where(is_source)
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .select(
+            "league_name",
+            parameter(request_key).alias(request_key),
+            F.col("fetched_at").alias("data_collected_date"),
+            "response_id",
+            F.inline(F.slice("datasets", 1, 1)),
         )
+        .where(F.size("rows") > 0)
+    )
+    in_time = ["data_collected_date", "response_id"]
+    if per_game:
+        earliest = F.min_by(F.struct(*in_time, "headers", "rows"), F.struct(*in_time))
+        replies = replies.groupBy(*GAME).agg(earliest.alias("reply")).select(*GAME, "reply.*")
+
+    cells = dict.fromkeys(["player_id", "team_id", "points", "rebounds", "assists"], "bigint")
+    cells |= {"time_played": "string"}
+    if not per_game:
+        cells |= {"game_id": "string", "game_date": "date", "minutes_played": "double"}
+    clock = F.split(F.regexp_substr("time_played", F.lit(r"\A[0-9]+:[0-9]{2}\z")), ":")
+    minutes, seconds = (clock[part].cast("double") for part in (0, 1))
+    line = [*GAME, "player_id"]
+    rows = typed_rows(replies, cells).drop("other_cells").dropna(subset=line)
+    lines = (
+        rows.groupBy(*line)
+        .agg(F.min_by(F.struct(*rows.columns), F.struct(*in_time, -F.col("row_pos"))).alias("last"))
+        .join(game_logs.select(*line).distinct(), line, "left_anti")
+        .select("last.*")
+    )
 
-    return F.forall(
-        F.array(F.transform(dataset["headers"], plain_name)),
-        lambda names: agrees(names, "player_id", "bigint") & agrees(names, "season", "string"),
+    season = F.col("season")
+    games = master_games.groupBy(*GAME).agg(
+        F.max(F.when(start_year(season).isNotNull(), season)).alias("listed_season"),
+        F.max("game_date").alias("listed_date"),
+    )
+    derived = {
+        "season": F.col("listed_season"),
+        "game_date": F.col("listed_date"),
+        "minutes_played": minutes + seconds / 60,
+    }
+    if not per_game:
+        derived = {name: F.coalesce(name, fallback) for name, fallback in derived.items()}
+    target = paths.new_load("player_game_logs", "append")
+    new_lines = lines.join(games, GAME, "left").withColumns(derived)
+    new_lines.select(*game_logs.columns).write.parquet(target)
+    appended = spark.read.schema(PLAYER_GAME_LOGS).parquet(target)
+
+    gates = (
+        game_logs.select("league_name", F.lit(False).alias("is_new"))
+        .unionByName(appended.select("league_name", F.lit(True).alias("is_new")))
+        .groupBy("league_name")
+        .agg(F.bool_and("is_new").alias("league_was_blocked"))
+        .checkpoint()
     )
+    for gate in leagues.join(gates, "league_name", "left").collect():
+        was_ready, is_ready = gate.league_was_blocked is False, gate.league_was_blocked is not None
+        states = ["READY" if ready else "BLOCKED" for ready in (was_ready, is_ready)]
+        log.info("The game logs of %s were %s and are %s", gate.league_name, *states)
+
+    flagged = join_around_hot_keys(appended, gates, ["league_name"], "inner")
+    return flagged.select(*line, *flagged.drop(*line).columns)
 
 
 def collect_player_dashboards(
@@ -248,12 +479,10 @@ def collect_player_dashboards(
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
     keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
-    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
-    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
 
     stored = keyed_stats.where(F.col("endpoint_name") == endpoint).select(*PLAYER_SEASON).distinct()
     listed = master_players.select(*PLAYER_SEASON).dropna().distinct()
-    call = F.struct("fetched_at", "error_message", "body")
+    call = F.struct("fetched_at", "response_id", "error_message", "body")
     latest_calls = (
         responses.where(F.col("endpoint_name") == endpoint)
         .withColumn("parameters", parse_params(F.col("params")))
@@ -267,10 +496,11 @@ def collect_player_dashboards(
     )
 
     # Invalid datasets become null, so that the others keep their positions.
-    valid = F.transform(
-        "reply",
-        lambda dataset: F.when((F.size(dataset["rows"]) > 0) & _is_about_request(dataset), dataset),
-    )
+    def if_valid(dataset: Column) -> Column:
+        is_about_request = _is_about(dataset, F.col("player_id"), F.col("season"))
+        return F.when((F.size(dataset["rows"]) > 0) & is_about_request, dataset)
+
+    valid = F.transform("reply", if_valid)
     outcome = (
         F.when(F.col("player_id") <= 0, "invalid")
         .when(F.col("fetched_at").isNull(), "not_fetched")
@@ -308,9 +538,9 @@ def collect_player_dashboards(
         F.concat_ws("_", "player_id", "season").alias("id_value"),
         message.alias("error_message"),
         F.coalesce("fetched_at", F.lit(as_of.isoformat()).cast("timestamp_ntz")).alias("failed_at"),
+        "response_id",
     )
-    merged_log = merge_into_failure_log(failure_log, failures)
-    merged_log.write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+    log_failures(failures, paths)
 
     processed, failed = items.agg(F.count_if(is_stored), F.count_if(has_failed)).first()
     success_rate = 100 * processed / max(processed + failed, 1)
@@ -347,7 +577,7 @@ def apply_refresh_policy(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
-    part = "part=" + re.sub(r"\W", "_", endpoint, flags=re.ASCII)
+    part = "part=" + spark.range(1).select(part_name(F.lit(endpoint))).first()[0]
     affected = [path for path in paths["keyed_stats"] if may_hold_part(path, part)]
     declared = spark.read.schema(KEYED_STATS).parquet(*affected)
     keyed_stats = spark.read.schema(full_schema(spark, KEYED_STATS, affected)).parquet(*affected)
@@ -386,7 +616,7 @@ def apply_refresh_policy(
         keyed_stats.where(~is_target)
         .unionByName(kept)
         .unionByName(added, allowMissingColumns=True)
-        .withColumn("part", F.regexp_replace("endpoint_name", r"\W", "_"))
+        .withColumn("part", part_name(F.col("endpoint_name")))
     )
     target = paths.new_load("keyed_stats", part)
     refreshed.write.partitionBy("part").parquet(target)
@@ -400,3 +630,108 @@ def apply_refresh_policy(
         "points",
         "data_collected_date",
     )
+
+
+def refresh_replacing_endpoints(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: str | None = None,
+    endpoints: Sequence[str] = (),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Refresh every endpoint whose policy in the catalog is `replacing`; return all of keyed_stats.
+
+    A key is whichever of player, team, season and season type an endpoint requires. Its latest
+    good reply replaces its rows in all datasets, if it has no season or the one that its league is
+    in at `as_of`. Other seasons are final, and only fill datasets that lack the key. Replies about
+    another player or season are ignored. Each endpoint's part of the table is replaced at once, and
+    one without replies is not touched.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    paths = TablePaths(spark, data_dir, output_dir)
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    declared = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"]).dtypes
+
+    if league is not None:
+        responses = responses.where(F.col("league_name") == league)
+    if endpoints:
+        catalog = catalog.where(F.col("endpoint_name").isin(list(endpoints)))
+    key_names = [key for key in WORK_KEYS if key != "game_id"]
+    replacing = catalog.where(
+        (F.col("policy") == "replacing") & F.col("master").isNull() & (F.col("priority") != "None")
+    ).select("endpoint_name", F.array_intersect(F.lit(key_names), required_keys()).alias("keys"))
+    if unknown := set(endpoints) - {row.endpoint_name for row in replacing.collect()}:
+        raise ValueError(f"Not replacing endpoints of the catalog: {', '.join(sorted(unknown))}")
+
+    player_id, season = F.col("request.player_id"), F.col("request.season")
+    given_keys = sum(F.isnotnull(f"request.{key}").cast("int") for key in key_names)
+    is_good = F.forall(
+        "datasets", lambda dataset: _is_about(dataset, player_id, season, "nullable")
+    )
+    season_now = season_of(F.lit(as_of.date()), F.coalesce("season_format", F.lit("two_year")))
+    in_time = F.when(F.col("is_good"), F.struct("fetched_at", "response_id"))
+    answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
+    latest = (
+        responses.join(F.broadcast(replacing), "endpoint_name")
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("request", _requested())
+        .where(given_keys == F.size("keys"))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
+        .withColumn("is_good", is_good)
+        .groupBy(*ENDPOINT_TABLE, "keys", "request")
+        .agg(F.max_by(answer, in_time).alias("answer"), F.count_if(~F.col("is_good")).alias("bad"))
+        .join(F.broadcast(leagues.select("league_name", "season_format")), "league_name", "left")
+        .withColumn(
+            "replaces", season.isNull() | start_year(season).eqNullSafe(start_year(season_now))
+        )
+        .checkpoint()
+    )
+    answers = latest.where(F.isnotnull("answer")).select(
+        *ENDPOINT_TABLE, "request", "replaces", "answer.*"
+    )
+    incoming = (
+        _stacked_rows(answers, declared, "request", "replaces", "source_response")
+        .withColumns({key: F.coalesce(f"request.{key}", key) for key in key_names})
+        .drop("request")
+        .checkpoint()
+    )
+
+    # One row for each endpoint of the catalog that has replies.
+    part = part_name(F.col("endpoint_name"))
+    called = latest.groupBy("endpoint_name", part, "keys").agg(F.sum("bad"))
+    for endpoint, own_part, keys, rejected in sorted(called.collect()):
+        if rejected:
+            log.warning("%s: %d replies were about another player or season", endpoint, rejected)
+        paths = TablePaths(spark, data_dir, output_dir)
+        affected = [
+            path for path in paths["keyed_stats"] if may_hold_part(path, f"part={own_part}")
+        ]
+        schema = full_schema(spark, KEYED_STATS, affected)
+        keyed_stats = spark.read.schema(schema).parquet(*affected)
+
+        key, is_own = ["league_name", *keys], F.col("endpoint_name") == endpoint
+        stored = keyed_stats.where(is_own)
+        replacements = incoming.where(is_own & F.col("replaces"))
+        kept = join_around_hot_keys(stored, replacements.select(*key).distinct(), key, "left_anti")
+        fillings = incoming.where(is_own & ~F.col("replaces")).join(
+            stored.select(*key, "dataset").distinct(), [*key, "dataset"], "left_anti"
+        )
+        (
+            keyed_stats.where(~is_own)
+            .unionByName(kept)
+            .unionByName(
+                replacements.unionByName(fillings).drop("replaces"), allowMissingColumns=True
+            )
+            .withColumn("part", part)
+            .write.partitionBy("part")
+            .parquet(paths.new_load("keyed_stats", f"part={own_part}"))
+        )
+
+    refreshed = TablePaths(spark, data_dir, output_dir)["keyed_stats"]
+    return spark.read.schema(KEYED_STATS).parquet(*refreshed)

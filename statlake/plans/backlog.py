@@ -452,25 +452,35 @@ def missing_season_types(
     )
 
 
-def plan_missing_work(
+def open_requests(
     spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
+    paths: TablePaths,
+    league: str | None = None,
+    only_endpoints: Sequence[str] = (),
     since_season: int = FIRST_SEASON,
     until_season: int = NEXT_SEASON,
+    games_in_range: bool = False,
 ) -> DataFrame:
-    """Replace `work_plan` with every request that a prioritised endpoint still has to make.
+    """Every request that a prioritised endpoint still has to make, going by the tables in `paths`.
 
     An endpoint's required parameters decide what its requests range over. Endpoints with the same
-    keys share one join, and keys that an endpoint doesn't use are null.
+    keys share one join, and keys that an endpoint doesn't use are null. The range of seasons
+    applies to games only with `games_in_range`, since some games have no season.
     """
-    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
     keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
+    if league is not None:
+        leagues = leagues.where(F.col("league_name") == league)
+        if leagues.isEmpty():
+            raise ValueError(f"Not a configured league: {league}")
+    if only_endpoints:
+        catalog = catalog.where(F.col("endpoint_name").isin(list(only_endpoints)))
+        if unknown := set(only_endpoints) - {row.endpoint_name for row in catalog.collect()}:
+            raise ValueError(f"Not in the endpoint catalog: {', '.join(sorted(unknown))}")
+
     regular = catalog.where(F.col("master").isNull() & (F.col("priority") != "None"))
     endpoints_by_keys = defaultdict(list)
     for name, keys in regular.select("endpoint_name", planned_keys()).collect():
@@ -501,6 +511,10 @@ def plan_missing_work(
         table = "player_game_logs" if len(keys) == 3 else MASTER_TABLES[keys[0]]
         listing = spark.read.schema(BY_TABLE[table]).parquet(*paths[table]).where(is_configured)
         if keys == ("game_id",):
+            if games_in_range:
+                listing = listing.where(
+                    start_year(F.col("season")).between(since_season, until_season)
+                )
             games = listing.select(*GAME).dropna().distinct()
             flagged = flag_games(games, endpoints, stored=game_stats.where(is_primary))
             missing = flagged.where(~F.col("stored"))
@@ -514,7 +528,41 @@ def plan_missing_work(
             missing = wanted.join(stored_keys, wanted.columns, "left_anti")
         work = work.unionByName(missing, allowMissingColumns=True)
 
-    work = work.select(*ENDPOINT_TABLE, *WORK_KEYS)
+    return work.select(*ENDPOINT_TABLE, *WORK_KEYS)
+
+
+def first_requests(work: DataFrame, max_items: int) -> DataFrame:
+    """What a test run takes of each league's and endpoint's requests: those of the lowest keys."""
+    numbered = number_rows(work, ENDPOINT_TABLE, list(WORK_KEYS), "place")
+    return numbered.where(F.col("place") <= max_items).drop("place")
+
+
+def plan_missing_work(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: str | None = None,
+    endpoints: Sequence[str] = (),
+    since_season: int = FIRST_SEASON,
+    until_season: int = NEXT_SEASON,
+    games_in_range: bool = False,
+    test_mode: bool = False,
+    max_items: int = 10,
+) -> DataFrame:
+    """Replace `work_plan` with every request that a prioritised endpoint still has to make.
+
+    Keys that an endpoint doesn't use are null. `league` and `endpoints` narrow the plan. Games are
+    planned whatever their season, unless `games_in_range`. A test run plans only the first
+    `max_items` requests of each league and endpoint.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    work = open_requests(
+        spark, paths, league, endpoints, since_season, until_season, games_in_range
+    )
+    if test_mode:
+        work = first_requests(work, max_items)
+
     target = paths.new_load("work_plan", "snapshot")
     work.write.parquet(target)
     return spark.read.schema(work.schema).parquet(target)
