@@ -7,8 +7,15 @@ import inspect
 import json
 import logging
 import re
+import time
 import typing
-from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from argparse import (
+    SUPPRESS,
+    ArgumentParser,
+    ArgumentTypeError,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -24,9 +31,9 @@ from statlake.functions.catalog import CURRENT_SEASON
 from statlake.ingest import collection, layouts, stacked
 from statlake.masters import tables
 from statlake.models import collector, games
-from statlake.plans import backlog, requests, workload
+from statlake.plans import backlog, dispatch, requests, workload
 from statlake.quality import coverage, soundness
-from statlake.sources import files, relational
+from statlake.sources import files, partitions, relational
 from statlake.sources.folders import TablePaths
 from statlake.sources.schemas import ENDPOINTS
 from statlake.streaming import collection as collection_streams
@@ -35,12 +42,14 @@ from statlake.streaming import fleet as fleet_streams
 JOB_MODULES = [
     files,
     relational,
+    partitions,
     collection,
     stacked,
     layouts,
     tables,
     backlog,
     requests,
+    dispatch,
     workload,
     coverage,
     soundness,
@@ -85,9 +94,6 @@ SPARK_SETTINGS = {
 # The defaults of these options move on each October, when the last league has begun a new season.
 MOVING_SEASONS = {"current_season", "until_season"}
 
-# The completeness report has a line per league and endpoint, and is always printed whole.
-REPORT_LINES = 100_000
-
 
 def season(label: str) -> int:
     """The start year of a season label."""
@@ -139,7 +145,11 @@ def build_parser() -> ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder that holds the collection's tables")
         command.add_argument("--rows", type=int, default=50, help="rows of the result to print")
-        command.add_argument("--save", metavar="FOLDER", help="save the result in a new folder")
+        ending = command.add_mutually_exclusive_group()
+        ending.add_argument("--save", metavar="FOLDER", help="save the result in a new folder")
+        ending.add_argument(
+            "--every", type=float, metavar="SECONDS", help="run again after a pause"
+        )
 
         parameters = inspect.signature(job).parameters
         if "output_dir" in parameters:
@@ -159,11 +169,18 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, now: datetime | None = None) -> int:
-    """Run one job, and print or save its result. Its defaults follow the clock, or else `now`."""
+    """Run one job, once or until it is stopped. Its defaults follow the clock, or else `now`."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("statlake").setLevel(logging.INFO)
 
+    while (status := _run_job(args, now)) == 0 and args.every is not None:
+        time.sleep(args.every)
+    return status
+
+
+def _run_job(args: Namespace, now: datetime | None) -> int:
+    """Run the job once, print or save its result, and return the exit status."""
     parameters = inspect.signature(JOBS[args.job]).parameters
     settings = {name: value for name, value in vars(args).items() if name in parameters}
     if "output_dir" in parameters and not args.dry_run:
@@ -191,7 +208,10 @@ def main(arguments: Sequence[str] | None = None, now: datetime | None = None) ->
     if args.save:
         result.write.parquet(args.save)
     elif args.job == "completeness_report":
-        result.orderBy("league_name", "section", "name").show(REPORT_LINES, truncate=False)
+        # It has a line per league and endpoint, and is always printed whole.
+        result = result.orderBy("league_name", "section", "name").cache()
+        result.show(result.count(), truncate=False)
+        result.unpersist()
     else:
         result.show(args.rows, truncate=False)
 

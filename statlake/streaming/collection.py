@@ -1,15 +1,15 @@
 """Following the collection live: landing replies, the games master, backfill progress and plays.
 
-Each job resumes from its checkpoint in `<output_dir>/checkpoints`. With `every`, such as
-'1 minute', it keeps running; without, it stops once it has caught up and returns its result.
+Each job resumes from its checkpoint in `<output_dir>/checkpoints`, works off the loads that have
+been finished since, and returns its result. To follow a table for good, run it again and again.
 
 Responses can be days late and must count all the same, so no job here sets a watermark. A table
-whose rows change is kept as a log: each micro-batch appends the new state of the keys it touched,
-under its `batch_id`, and a key's last entry counts. A batch therefore costs no more than its own
-keys, and replaying one changes nothing. Every so many batches, a job compacts its tables.
+whose rows change is kept as a log, as `statlake.streaming.logs` describes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.names import dataset_suffix
@@ -17,32 +17,40 @@ from statlake.functions.replies import parameter, parse_body, parse_params
 from statlake.ingest.collection import (
     LOADED_DATASETS,
     append_datasets,
+    compact_endpoint_tables,
     parse_for_loading,
     with_canonical_columns,
 )
 from statlake.masters.tables import GAMES, ROW_ORDER, listed_rows
-from statlake.operators.joins import flag_games, join_around_hot_keys
+from statlake.operators.joins import flag_games
 from statlake.sources.files import LANDED_LINES, LANDING_OPTIONS, compact_table, is_response
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, ENDPOINTS, GAME_STATS, MASTER_GAMES
+from statlake.streaming.logs import (
+    BATCH_BYTES,
+    BATCHES_PER_COMPACTION,
+    append_batch,
+    current_rows,
+    near_any,
+)
 
 GAME = ["league_name", "game_id"]
 ENDPOINT_TABLE = ["league_name", "endpoint_name"]
 
-# A stream works off a backlog in steps of this much input, so that a stop loses little progress.
-BATCH_BYTES = 64 << 30
-BATCHES_PER_COMPACTION = 100
-
 # How far a missing game has got. It only ever moves forward, and each move is logged.
 UNTOUCHED, TRIED_ONLY, FILLED = 0, 1, 2
-BACKFILL_MOVES = "league_name string, endpoint_name string, game_id string, old int, new int"
+BACKFILL_MOVES = """
+    league_name string, endpoint_name string, game_id string, old int, new int, batch_id bigint"""
+BACKFILL_PROGRESS = """
+    league_name string, endpoint_name string, missing_at_start bigint, filled bigint,
+    tried_only bigint, untouched bigint, batch_id bigint"""
 
 LIVE_PLAYS = """
     league_name string, game_id string, action_number int,
     version struct<data_collected_date:timestamp_ntz, points:bigint, team_id:bigint>"""
 LIVE_PLAY_TOTALS = """
     league_name string, game_id string, team_id bigint, plays bigint, points bigint,
-    last_action int, batch_id bigint"""
+    last_action int, has_plays boolean, batch_id bigint"""
 
 
 def stream_land_responses(
@@ -51,7 +59,6 @@ def stream_land_responses(
     output_dir: str | None = None,
     *,
     landing_dir: str | None = None,
-    every: str | None = None,
 ) -> DataFrame:
     """Land each arriving response's datasets in `<league>_<endpoint>_<suffix>`, exactly once.
 
@@ -59,11 +66,12 @@ def stream_land_responses(
     and rows landed and their time span.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/land_responses"
     if landing_dir is None:
         responses = (
             spark.readStream.schema(API_RESPONSES)
             .option("maxBytesPerTrigger", BATCH_BYTES)
-            .parquet(TablePaths(spark, data_dir).arrivals("api_responses"))
+            .parquet(TablePaths(spark, data_dir).arrivals("api_responses", checkpoint))
         )
     else:
         responses = (
@@ -79,10 +87,7 @@ def stream_land_responses(
         catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
         ledger = spark.read.schema(LOADED_DATASETS).parquet(*paths["loaded_datasets"])
 
-        # The batch's range of ids reaches the scan, which skips the rest of the ledger.
-        lowest, highest = batch.agg(F.min("response_id"), F.max("response_id")).first()
-        in_range = F.col("response_id").between(lowest, highest)
-        landed = ledger.where((F.col("route") == "position") & in_range)
+        landed = ledger.where((F.col("route") == "position") & near_any(batch, "response_id"))
         new = batch.dropDuplicates(["response_id"]).join(landed, "response_id", "left_anti")
 
         table = F.concat_ws("_", *ENDPOINT_TABLE, dataset_suffix(F.col("dataset_pos")))
@@ -94,13 +99,13 @@ def stream_land_responses(
         append_datasets(with_canonical_columns(datasets, catalog), data_dir, output_dir)
 
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for name in ("loaded_datasets", "quarantined_responses"):
-                compact_table(spark, data_dir, output_dir, table=name, cluster_by=["response_id"])
+            compact_endpoint_tables(spark, data_dir, output_dir)
+            compact_table(spark, data_dir, output_dir, table="quarantined_responses")
 
     (
         responses.writeStream.foreachBatch(land)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/land_responses")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
@@ -120,7 +125,7 @@ def stream_land_responses(
 
 
 def stream_master_games(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep `live_master_games` current from streamed listings, and return it.
 
@@ -128,11 +133,12 @@ def stream_master_games(
     repeated reply never overwrites newer values.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/master_games"
     paths = TablePaths(spark, data_dir, output_dir)
     responses = (
         spark.readStream.schema(API_RESPONSES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("api_responses"))
+        .parquet(paths.arrivals("api_responses", checkpoint))
     )
 
     rows = listed_rows(responses.where(F.col("endpoint_name") == GAMES.listing), GAMES)
@@ -148,40 +154,31 @@ def stream_master_games(
         .select(*GAME, "last.*", "created_at", "updated_at")
     )
 
-    def log_changes(changed: DataFrame, batch_id: int) -> None:
-        entries = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        entries.write.parquet(paths.new_load("live_master_games", "append"))
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_table(spark, output_dir, output_dir, table="live_master_games", log_keys=GAME)
-
     (
         games.writeStream.outputMode("update")
-        .foreachBatch(log_changes)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/master_games")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(partial(append_batch, output_dir=output_dir, table="live_master_games"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
     shown = ["season", "game_date", "home_points", "away_points", "created_at", "updated_at"]
-    return (
-        spark.read.schema(f"{games.schema.toDDL()}, batch_id bigint")
-        .parquet(*TablePaths(spark, output_dir)["live_master_games"])
-        .groupBy(*GAME)
-        .agg(F.max_by(F.struct(*shown), "batch_id").alias("current"))
-        .select(*GAME, "current.*")
-    )
+    logged = TablePaths(spark, output_dir)["live_master_games"]
+    entries = spark.read.schema(f"{games.schema.toDDL()}, batch_id bigint").parquet(*logged)
+    return current_rows(entries, "live_master_games").select(*GAME, *shown)
 
 
 def stream_coverage_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Follow a backfill: how many of the games missing at its start are filled, tried or untouched.
 
     The missing games are found once, so batches never read the large stored table. After each
-    batch, `backfill_progress` has the counts per league and per-game endpoint.
+    batch, its moves are added to the counts per league and endpoint in `backfill_progress`.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/coverage_progress"
     paths = TablePaths(spark, data_dir, output_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
@@ -189,7 +186,7 @@ def stream_coverage_progress(
     responses = (
         spark.readStream.schema(API_RESPONSES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("api_responses"))
+        .parquet(paths.arrivals("api_responses", checkpoint))
     )
 
     per_game = catalog.where(F.array_contains("required_params", "game_id"))
@@ -209,39 +206,59 @@ def stream_coverage_progress(
                 F.when(is_missing, UNTOUCHED).alias("new"),
             )
             .distinct()
+            .withColumn("batch_id", F.lit(-1).cast("bigint"))
+            .orderBy("game_id")
             .write.parquet(paths.new_load("backfill_moves", "append"))
         )
 
-    def progress() -> DataFrame:
-        logged = TablePaths(spark, data_dir, output_dir)["backfill_moves"]
-        old, new = F.col("old"), F.col("new")
+    def update_progress() -> DataFrame:
+        """Add the moves that the counts don't include yet, be it of this batch or a stopped one."""
+        logs = TablePaths(spark, data_dir, output_dir)
+        progress = spark.read.schema(BACKFILL_PROGRESS).parquet(*logs["backfill_progress"])
+        moves = spark.read.schema(BACKFILL_MOVES).parquet(*logs["backfill_moves"])
+        if (counted := progress.agg(F.max("batch_id")).first()[0]) is not None:
+            moves = moves.where(F.col("batch_id") > counted)
+        if moves.isEmpty():
+            return progress
+
+        def count(side: str, state: int) -> Column:
+            return F.col(side).eqNullSafe(state).cast("bigint")
+
         states = {"filled": FILLED, "tried_only": TRIED_ONLY, "untouched": UNTOUCHED}
-        in_state = [
-            (F.count_if(new == state) - F.count_if(old == state)).alias(name)
-            for name, state in states.items()
-        ]
-        return (
-            spark.read.schema(BACKFILL_MOVES)
-            .parquet(*logged)
+        changes = {"missing_at_start": count("new", UNTOUCHED)}
+        changes |= {
+            name: count("new", state) - count("old", state) for name, state in states.items()
+        }
+        target = logs.new_load("backfill_progress", "snapshot")
+        (
+            progress.unionByName(moves.withColumns(changes).select(*progress.columns))
             .groupBy(*ENDPOINT_TABLE)
-            .agg(F.count_if(new == UNTOUCHED).alias("missing_at_start"), *in_state)
+            .agg(
+                *(F.sum(name).alias(name) for name in changes), F.max("batch_id").alias("batch_id")
+            )
+            .write.parquet(target)
         )
+        return spark.read.schema(BACKFILL_PROGRESS).parquet(target)
 
     def advance(attempts: DataFrame, batch_id: int) -> None:
-        logged = TablePaths(spark, data_dir, output_dir)["backfill_moves"]
-        reached = attempts.groupBy(*request).agg(F.max("reached").alias("reached"))
-        moves = (
+        reached = attempts.groupBy(*request).agg(F.max("reached").alias("reached")).persist()
+        (
             spark.read.schema(BACKFILL_MOVES)
-            .parquet(*logged)
+            .parquet(*TablePaths(spark, data_dir, output_dir)["backfill_moves"])
+            .where(near_any(reached, "game_id"))
             .join(reached, request)
             .groupBy(*request)
             .agg(F.max("new").alias("old"), F.max("reached").alias("new"))
             .where(F.col("new") > F.col("old"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.parquet(paths.new_load("backfill_moves", "append"))
         )
-        moves.write.parquet(paths.new_load("backfill_moves", "append"))
-        progress().write.parquet(paths.new_load("backfill_progress", "snapshot"))
+        reached.unpersist()
+        update_progress()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_table(spark, data_dir, output_dir, table="backfill_moves")
+            compact_table(
+                spark, data_dir, output_dir, table="backfill_moves", cluster_by=["game_id"]
+            )
 
     has_rows = F.size(F.get("datasets", 0)["rows"]) > 0
     (
@@ -254,12 +271,12 @@ def stream_coverage_progress(
             F.when(has_rows, FILLED).otherwise(TRIED_ONLY).alias("reached"),
         )
         .writeStream.foreachBatch(advance)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/coverage_progress")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return progress()
+    return update_progress().drop("batch_id")
 
 
 def stream_live_play_totals(
@@ -268,7 +285,6 @@ def stream_live_play_totals(
     output_dir: str | None = None,
     *,
     endpoint: str = "GamePlaysV3",
-    every: str | None = None,
 ) -> DataFrame:
     """Keep running team totals in `live_play_totals`, each play counting once, as last corrected.
 
@@ -276,11 +292,12 @@ def stream_live_play_totals(
     `live_plays`. A team that has lost all its plays is logged with none, and not returned.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/live_play_totals"
     paths = TablePaths(spark, data_dir, output_dir)
     game_stats = (
         spark.readStream.schema(GAME_STATS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("game_stats"))
+        .parquet(paths.arrivals("game_stats", checkpoint))
     )
 
     play, side = [*GAME, "action_number"], [*GAME, "team_id"]
@@ -290,52 +307,45 @@ def stream_live_play_totals(
         latest = batch.groupBy(*play).agg(F.max("version").alias("version"))
         latest.sortWithinPartitions("game_id").write.parquet(target)
 
-        # The batch's range of ids reaches the scan, which skips the games outside of it.
         games = spark.read.schema(LIVE_PLAYS).parquet(target).select(*GAME)
-        lowest, highest = games.agg(F.min("game_id"), F.max("game_id")).first()
         nearby = (
             spark.read.schema(LIVE_PLAYS)
             .parquet(*TablePaths(spark, output_dir)["live_plays"])
-            .where(F.col("game_id").between(lowest, highest))
+            .where(near_any(games, "game_id"))
         )
-        versions = join_around_hot_keys(nearby, games.distinct(), GAME, "left_semi")
+        versions = nearby.groupBy(*play, "version.team_id").agg(F.max("version").alias("version"))
+        versions = versions.join(games.distinct(), GAME, "left_semi").persist()
         current = (
             versions.groupBy(*play)
             .agg(F.max("version").alias("version"))
             .select(*play, "version.team_id", "version.points")
         )
         totals = (
-            current.unionByName(versions.select(*GAME, "version.team_id"), allowMissingColumns=True)
+            current.unionByName(versions.select(*side), allowMissingColumns=True)
             .groupBy(*side)
             .agg(
                 F.count("action_number").alias("plays"),
                 F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
                 F.max("action_number").alias("last_action"),
             )
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .withColumn("has_plays", F.col("plays") > 0)
         )
-        totals.write.parquet(paths.new_load("live_play_totals", "append"))
+        append_batch(totals, batch_id, output_dir, "live_play_totals")
+        versions.unpersist()
 
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             compact_table(spark, output_dir, output_dir, table="live_plays", cluster_by=["game_id"])
-            compact_table(spark, output_dir, output_dir, table="live_play_totals", log_keys=side)
 
     (
         game_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
         .dropna(subset=play)
         .select(*play, F.struct("data_collected_date", "points", "team_id").alias("version"))
         .writeStream.foreachBatch(update_totals)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/live_play_totals")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
-    return (
-        spark.read.schema(LIVE_PLAY_TOTALS)
-        .parquet(*TablePaths(spark, output_dir)["live_play_totals"])
-        .groupBy(*side)
-        .agg(F.max_by(F.struct("plays", "points", "last_action"), "batch_id").alias("current"))
-        .select(*side, "current.*")
-        .where(F.col("plays") > 0)
-    )
+    logged = TablePaths(spark, output_dir)["live_play_totals"]
+    return current_rows(spark.read.schema(LIVE_PLAY_TOTALS).parquet(*logged), "live_play_totals")

@@ -1,18 +1,14 @@
 """Watching the fleet live: failure alerts, sessions of activity, and jobs whose worker died.
 
-Each job resumes from its checkpoint in `<output_dir>/checkpoints`. With `every`, such as
-'1 minute', it keeps running; without, it stops once it has caught up and returns its result.
+Each job resumes from its checkpoint in `<output_dir>/checkpoints`, works off the loads that have
+been finished since, and returns its result. To follow a table for good, run it again and again.
 
-Every result table is a log: each micro-batch appends the new state of the keys it touched, under
-its `batch_id`, and a key's last entry counts, so replaying a batch changes nothing. Every so many
-batches, a job compacts its tables.
-
-By default a call counts however late it arrives, and the state store remembers every response id.
-Where the delay is known to be bounded, `max_delay`, such as '4 days', sets a watermark behind which
-state is expired and calls are ignored.
+A call counts however late it arrives, so no job sets a watermark, and the state store remembers
+every response id. Every result table is a log, as `statlake.streaming.logs` describes.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +21,13 @@ from statlake.operators.ordering import with_least_following
 from statlake.sources.files import compact_table
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, WORKER_LOGS
-from statlake.streaming.collection import BATCH_BYTES, BATCHES_PER_COMPACTION
+from statlake.streaming.logs import (
+    BATCH_BYTES,
+    BATCHES_PER_COMPACTION,
+    append_batch,
+    current_rows,
+    near_any,
+)
 
 ALERT_MIN_CALLS = 5
 SESSION_GAP = timedelta(minutes=5)
@@ -35,17 +37,17 @@ OUTCOME_WINDOW = timedelta(hours=JOB_LIMIT_HOURS + 1)
 
 WORKER_SESSIONS = """
     worker_ip string, first_call_at timestamp_ntz, last_call_at timestamp_ntz, calls bigint,
-    failures bigint, busy_ms bigint, swallowed boolean, batch_id bigint"""
+    failures bigint, busy_ms bigint, stands_alone boolean, batch_id bigint"""
 JOB_STATES = """
     worker_ip string, line_no bigint, job_id bigint, endpoint_name string,
     claimed_at timestamp_ntz, ended_at timestamp_ntz, state string, batch_id bigint"""
 
 
-def _distinct_calls(responses: DataFrame, max_delay: str | None) -> DataFrame:
+def _distinct_calls(responses: DataFrame) -> DataFrame:
     """Each worker's calls, once, without their bodies.
 
-    A watermark needs an instant, so `event_time` is the zone-less `fetched_at` read as UTC. A cast
-    would go through the session's time zone, and shift times around a daylight-saving change.
+    A time window needs an instant, so `event_time` is the zone-less `fetched_at` read as UTC. A
+    cast would go through the session's time zone, and shift times around a daylight-saving change.
     """
     since_epoch = F.col("fetched_at") - F.lit("1970-01-01").cast("timestamp_ntz")
     calls = responses.where(F.col("worker_ip").isNotNull()).select(
@@ -56,18 +58,11 @@ def _distinct_calls(responses: DataFrame, max_delay: str | None) -> DataFrame:
         "elapsed_ms",
         F.substring("error_message", 1, SHOWN_ERROR_LENGTH).alias("error_text"),
     )
-    if max_delay:
-        calls = calls.withWatermark("event_time", max_delay)
-    return calls.dropDuplicates(["response_id", "event_time"])
+    return calls.dropDuplicates(["response_id"])
 
 
 def stream_failure_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_delay: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert on ten-minute periods in which at least half of a worker's five or more calls failed.
 
@@ -75,18 +70,19 @@ def stream_failure_alerts(
     or withdraw it; `failure_alerts` logs both, by the column `is_alarming`.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/failure_alerts"
     paths = TablePaths(spark, data_dir, output_dir)
     responses = (
         spark.readStream.schema(API_RESPONSES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("api_responses"))
+        .parquet(paths.arrivals("api_responses", checkpoint))
     )
 
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     failure_order = F.when(F.col("error_text").isNotNull(), F.struct("fetched_at", "response_id"))
     calls, failures = F.col("calls"), F.col("failures")
     periods = (
-        _distinct_calls(responses, max_delay)
+        _distinct_calls(responses)
         .groupBy("worker_ip", F.window("event_time", "10 minutes", "5 minutes"))
         .agg(
             F.count("*").alias("calls"),
@@ -106,71 +102,42 @@ def stream_failure_alerts(
         )
     )
 
-    period = ["worker_ip", "window_start", "window_end"]
-
-    def log_changes(changed: DataFrame, batch_id: int) -> None:
-        entries = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        entries.write.parquet(paths.new_load("failure_alerts", "append"))
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_table(spark, output_dir, output_dir, table="failure_alerts", log_keys=period)
-
     (
         periods.writeStream.outputMode("update")
-        .foreachBatch(log_changes)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/failure_alerts")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .foreachBatch(partial(append_batch, output_dir=output_dir, table="failure_alerts"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
-    state = F.struct("calls", "failures", "last_error", "is_alarming")
-    return (
-        spark.read.schema(f"{periods.schema.toDDL()}, batch_id bigint")
-        .parquet(*TablePaths(spark, output_dir)["failure_alerts"])
-        .groupBy(*period)
-        .agg(F.max_by(state, "batch_id").alias("current"))
-        .where(F.col("current.is_alarming"))
-        .select(*period, "current.calls", "current.failures", "current.last_error")
-    )
+    logged = TablePaths(spark, output_dir)["failure_alerts"]
+    entries = spark.read.schema(f"{periods.schema.toDDL()}, batch_id bigint").parquet(*logged)
+    return current_rows(entries, "failure_alerts")
 
 
 def stream_worker_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_delay: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each worker's calls into sessions, in which they are at most five minutes apart.
 
-    A late call may unite two sessions; `worker_sessions` then logs the later one as `swallowed`.
+    A late call may unite two sessions; `worker_sessions` then withdraws the later one.
     `session_window` would send all calls of a busy worker to one task. Calls within one five-minute
     period of the clock always share a session, so they are added up per period first, and the
     window below sees at most a few hundred rows per worker and day.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/worker_sessions"
     paths = TablePaths(spark, data_dir, output_dir)
     responses = (
         spark.readStream.schema(API_RESPONSES)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("api_responses"))
+        .parquet(paths.arrivals("api_responses", checkpoint))
     )
 
-    session = ["worker_ip", "first_call_at"]
     figures = ["calls", "failures", "busy_ms"]
     gap = F.lit(SESSION_GAP)
 
-    def current_sessions(log: DataFrame) -> DataFrame:
-        state = F.struct("last_call_at", *figures, "swallowed")
-        return (
-            log.groupBy(*session)
-            .agg(F.max_by(state, "batch_id").alias("current"))
-            .where(~F.col("current.swallowed"))
-            .select(*session, "current.*")
-            .drop("swallowed")
-        )
-
     def extend_sessions(new_calls: DataFrame, batch_id: int) -> None:
         bursts = (
             new_calls.groupBy("worker_ip", F.window("event_time", f"{SESSION_GAP.seconds} seconds"))
@@ -194,7 +161,8 @@ def stream_worker_sessions(
             .parquet(*TablePaths(spark, output_dir)["worker_sessions"])
             .where((F.col("last_call_at") >= start) & (F.col("first_call_at") <= end))
         )
-        stored = current_sessions(nearby).withColumn("stored_start", F.col("first_call_at"))
+        stored = current_rows(nearby, "worker_sessions")
+        stored = stored.withColumn("stored_start", F.col("first_call_at"))
 
         in_time = Window.partitionBy("worker_ip").orderBy("first_call_at", "stored_start")
         reached = F.max("last_call_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -214,30 +182,23 @@ def stream_worker_sessions(
             .where(F.col("has_new_calls"))
             .withColumn("first_call_at", F.explode(logged_starts))
             .select(
-                *bursts.columns,
-                (F.col("first_call_at") != F.col("start")).alias("swallowed"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                *bursts.columns, (F.col("first_call_at") == F.col("start")).alias("stands_alone")
             )
         )
-
-        # Sessions add up their calls, so a replayed batch that is in the log must not count again.
-        if nearby.where(F.col("batch_id") == batch_id).isEmpty():
-            entries.write.parquet(paths.new_load("worker_sessions", "append"))
+        append_batch(entries, batch_id, output_dir, "worker_sessions")
         bursts.unpersist()
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_table(spark, output_dir, output_dir, table="worker_sessions", log_keys=session)
 
     (
-        _distinct_calls(responses, max_delay)
+        _distinct_calls(responses)
         .writeStream.foreachBatch(extend_sessions)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/worker_sessions")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
     logged = TablePaths(spark, output_dir)["worker_sessions"]
-    return current_sessions(spark.read.schema(WORKER_SESSIONS).parquet(*logged))
+    return current_rows(spark.read.schema(WORKER_SESSIONS).parquet(*logged), "worker_sessions")
 
 
 def stream_job_tracking(
@@ -246,7 +207,6 @@ def stream_job_tracking(
     output_dir: str | None = None,
     *,
     as_of: datetime = AS_OF,
-    every: str | None = None,
 ) -> DataFrame:
     """Track every job claim in the streamed worker logs as completed, failed, running or stale.
 
@@ -255,11 +215,12 @@ def stream_job_tracking(
     that it touches anew. A dead worker logs nothing, so staleness is decided when reading.
     """
     output_dir = output_dir or scratch_folder(spark)
+    checkpoint = f"{output_dir}/checkpoints/job_tracking"
     paths = TablePaths(spark, data_dir, output_dir)
     worker_logs = (
         spark.readStream.schema(WORKER_LOGS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("worker_logs"))
+        .parquet(paths.arrivals("worker_logs", checkpoint))
     )
 
     job, line = ["worker_ip", "job_id"], ["worker_ip", "line_no"]
@@ -268,13 +229,11 @@ def stream_job_tracking(
         target = paths.new_load("job_events", "append")
         batch.sortWithinPartitions("job_id").write.parquet(target)
 
-        # The batch's range of ids reaches the scan, which skips the jobs outside of it.
         touched = spark.read.schema(batch.schema).parquet(target).select(*job)
-        lowest, highest = touched.agg(F.min("job_id"), F.max("job_id")).first()
         nearby = (
             spark.read.schema(batch.schema)
             .parquet(*TablePaths(spark, output_dir)["job_events"])
-            .where(F.col("job_id").between(lowest, highest))
+            .where(near_any(touched, "job_id"))
         )
         events = (
             join_around_hot_keys(nearby, touched.distinct(), job, "left_semi")
@@ -298,32 +257,24 @@ def stream_job_tracking(
                 F.col("logged_at").alias("claimed_at"),
                 F.when(in_time, F.col("next.logged_at")).alias("ended_at"),
                 F.when(in_time, F.col("next.state")).otherwise("running").alias("state"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
         )
-        claims.write.parquet(paths.new_load("job_states", "append"))
+        append_batch(claims, batch_id, output_dir, "job_states")
 
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             compact_table(spark, output_dir, output_dir, table="job_events", cluster_by=["job_id"])
-            compact_table(spark, output_dir, output_dir, table="job_states", log_keys=line)
 
     (
         job_events(worker_logs)
         .writeStream.foreachBatch(match_claims)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/job_tracking")
-        .trigger(processingTime=every, availableNow=None if every else True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
     deadline = F.lit((as_of - timedelta(hours=JOB_LIMIT_HOURS)).isoformat()).cast("timestamp_ntz")
     is_overdue = (F.col("state") == "running") & (F.col("claimed_at") < deadline)
-    claim = F.struct("job_id", "endpoint_name", "claimed_at", "ended_at", "state")
-    return (
-        spark.read.schema(JOB_STATES)
-        .parquet(*TablePaths(spark, output_dir)["job_states"])
-        .groupBy(*line)
-        .agg(F.max_by(claim, "batch_id").alias("current"))
-        .select(*line, "current.*")
-        .withColumn("state", F.when(is_overdue, "stale").otherwise(F.col("state")))
-    )
+    entries = spark.read.schema(JOB_STATES).parquet(*TablePaths(spark, output_dir)["job_states"])
+    claims = current_rows(entries, "job_states")
+    return claims.withColumn("state", F.when(is_overdue, "stale").otherwise(F.col("state")))

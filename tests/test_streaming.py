@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from statlake.ingest.collection import read_endpoint_table
+from statlake.sources.files import compact_table
 from statlake.sources.folders import TablePaths
+from statlake.sources.relational import run_user_sql
 from statlake.sqltext import statement_for
 from statlake.streaming.collection import (
     stream_coverage_progress,
@@ -24,6 +26,7 @@ from statlake.streaming.fleet import (
     stream_job_tracking,
     stream_worker_sessions,
 )
+from statlake.streaming.logs import LOGS, near_any
 from tests.oracle import run_duckdb
 from tests.tables import START, bag, body, endpoint, response, stored, write_file, write_tables
 
@@ -43,6 +46,7 @@ def compaction_after_every_second_batch():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("statlake.streaming.collection.BATCHES_PER_COMPACTION", 2)
         patch.setattr("statlake.streaming.fleet.BATCHES_PER_COMPACTION", 2)
+        patch.setattr("statlake.streaming.logs.BATCHES_PER_COMPACTION", 2)
         yield
 
 
@@ -108,6 +112,14 @@ def test_a_disturbed_stream_matches_its_statement(spark, streamed, awkward_dir,
     assert len(TablePaths(spark, folder)[STREAMS[job][1]]) <= 2
 
 
+@pytest.mark.parametrize("job", [job for job in STREAMS if STREAMS[job][1] in LOGS])
+def test_queries_see_one_current_row_per_key_after_a_replay(spark, streamed, job):
+    result, folder = streamed[job].result()
+    table = STREAMS[job][1]
+    queried = run_user_sql(spark, folder, statement=f"SELECT * FROM {table}")
+    assert bag(queried.select(LOGS[table].keys)) == bag(result.select(LOGS[table].keys))
+
+
 def test_responses_land_exactly_once(spark, collection):
     def box(number, cell):
         return response(number, "Box", {"game_id": f"00{number}"}, body((["TO"], [[cell], [cell]])))
@@ -152,14 +164,45 @@ def test_a_late_call_unites_two_sessions(spark, collection):
     assert found == [(0, 3), (901, 1), (5000, 1)]
 
 
-def test_a_bound_on_the_delay_ignores_only_the_calls_beyond_it(spark, collection):
+def test_a_replayed_batch_appends_nothing(spark, collection):
     folder = collection()
-    for seconds in ([9000], [9001], [*range(0, 5), *range(6000, 6005), 9000]):
-        deliver(folder, "api_responses", calls_at(seconds, error_message="x"))
-        sessions = stream_worker_sessions(spark, folder, folder, max_delay="1 hour")
-        alerts = stream_failure_alerts(spark, folder, folder, max_delay="1 hour")
-    assert [row.calls for row in sorted(sessions.collect())] == [5, 2]
-    assert sorted((row.window_start - START).seconds for row in alerts.collect()) == [5700, 6000]
+    deliver(folder, "api_responses", calls_at(range(5), error_message="x"))
+    with crashing_after_each_batch(), pytest.raises(StreamingQueryException):
+        stream_failure_alerts(spark, folder, folder)
+    stream_failure_alerts(spark, folder, folder)
+    assert stored(spark, "failure_alerts", folder).count() == 2
+
+
+def test_streams_read_the_first_snapshot_and_then_only_finished_appends(spark, collection):
+    play = dict(league_name="Apex", endpoint_name="GamePlaysV3", dataset="a", action_number=1)
+    folder = collection(game_stats=[dict(play, game_id="replaced")])
+
+    def load(kind, game_id):
+        path = Path(TablePaths(spark, folder).new_load("game_stats", kind).removeprefix("file:"))
+        write_file(path / "rows.parquet", "game_stats", [dict(play, game_id=game_id)])
+        return path / "_SUCCESS"
+
+    def streamed_games():
+        return sorted(
+            row.game_id for row in stream_live_play_totals(spark, folder, folder).collect()
+        )
+
+    load("snapshot", "1").touch()
+    marker = load("append", "2")
+    assert streamed_games() == ["1"]
+    marker.touch()
+    compact_table(spark, folder, folder, table="game_stats")
+    assert streamed_games() == ["1", "2"]
+    assert stored(spark, "live_plays", folder).count() == 2
+
+
+@pytest.mark.parametrize("data_type", ["bigint", "string"])
+def test_one_old_id_does_not_bring_in_the_history_since(spark, data_type):
+    history = spark.range(1_000_000, 1_200_000)
+    touched = history.where((history.id >= 1_199_000) | (history.id == 1_000_007))
+    history, touched = (ids.select(ids.id.cast(data_type)) for ids in (history, touched))
+    assert history.where(near_any(touched, "id")).count() == 1001
+    assert history.where(near_any(touched.limit(0), "id")).count() == 0
 
 
 def test_a_correction_can_take_a_teams_only_play(spark, collection):
