@@ -116,6 +116,15 @@ def test_publishing_switches_all_tables_or_none_and_keeps_the_old_ones(spark, ur
     assert spark.read.jdbc(url, f'"{kept_as}"').count() == 3
 
 
+def test_one_bulk_load_is_read_over_all_connections(spark, url, collection):
+    bulk = spark.createDataFrame([(n, 5) for n in range(400)], "id bigint, loaded_in int")
+    bulk.coalesce(1).write.jdbc(url, '"bulk"')
+    folder, settings = collection(), dict(split_columns={"bulk": "loaded_in"}, connections=4)
+    relational.import_database(spark, folder, folder, url=url, **settings)
+    files = stored(spark, "bulk", folder).groupBy("_metadata.file_name").count()
+    assert [row["count"] for row in files.collect()] == [100] * 4
+
+
 def test_names_are_never_spliced_into_sql(spark, url, collection):
     # A made-up injection attempt.
     tables = {'x"; DROP TABLE y': "id"}
@@ -128,7 +137,7 @@ def test_adopted_tables_count_as_stored_whatever_their_columns_are_called(spark,
     folder = collection(
         leagues=LEAGUES,
         endpoints=CATALOG,
-        game_stats=[dict(part, game_id="outdated"), dict(part, dataset="b", game_id="kept")],
+        game_stats=[dict(part, game_id="older"), dict(part, dataset="b", game_id="kept")],
     )
     tables = {
         "master_sol-2_players": dict(id=9, personid="5", playername="Ada"),
@@ -144,7 +153,7 @@ def test_adopted_tables_count_as_stored_whatever_their_columns_are_called(spark,
     assert keyed_row[:6] == ("Career", "aa", "Apex", 5, None, "2025")
     games = stored(spark, "game_stats", folder)
     assert bag(games.select("game_id", "turnovers", "points", "player_id")) == bag(
-        [("001", 3, None, 7), ("kept", None, None, None)]
+        [("001", 3, None, 7), ("kept", None, None, None), ("older", None, None, None)]
     )
     with pytest.raises(ValueError, match="apex_boxes_a"):
         relational.adopt_tables(spark, folder, tables=["apex_boxes_a"])
