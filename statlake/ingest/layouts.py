@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import required_keys
 from statlake.functions.names import canonical_names, compact_names, first_of_each, plain_name
 from statlake.functions.replies import (
-    cell_kind,
     column_kinds,
     parameter,
     parse_body,
@@ -115,23 +114,29 @@ def infer_table_schemas(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
-    cell = F.get("cells", "column_pos")
-    column_type = F.coalesce(type_for_kinds(F.bit_or(cell_kind(cell))), F.lit("string"))
+    def summary(header: Column, position: Column) -> Column:
+        filled = F.filter("dataset.rows", lambda row: F.get(row, position).isNotNull())
+        return F.struct(
+            header.alias("column_name"),
+            column_kinds(F.col("dataset.rows"), position).alias("kinds"),
+            F.size(filled).alias("filled"),
+        )
+
+    summaries = F.transform(first_of_each(F.transform("dataset.headers", plain_name)), summary)
     columns = (
-        responses.where(F.col("body").isNotNull())
-        .select("response_id", "endpoint_name", "body")
+        responses.withColumn("datasets", parse_body(F.col("body"), marked=True))
+        .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .withColumn("row_count", F.size("dataset.rows"))
+        .where(F.col("row_count") > 0)
+        .select("response_id", *POSITION, "row_count", summaries.alias("summaries"))
         .distinct()
-        .withColumn("datasets", parse_body(F.col("body"), marked=True))
-        .select("endpoint_name", F.posexplode("datasets").alias("dataset_pos", "dataset"))
-        .withColumn("names", first_of_each(F.transform("dataset.headers", plain_name)))
-        .select(*POSITION, "names", F.explode("dataset.rows").alias("cells"))
-        .select(*POSITION, "cells", F.posexplode("names").alias("column_pos", "column_name"))
+        .select(*POSITION, "row_count", F.inline("summaries"))
         .where(F.col("column_name").isNotNull())
         .groupBy(*POSITION, "column_name")
         .agg(
-            column_type.alias("column_type"),
-            F.count(cell).alias("filled_cells"),
-            F.count_if(cell.isNull()).alias("null_cells"),
+            F.coalesce(type_for_kinds(F.bit_or("kinds")), F.lit("string")).alias("column_type"),
+            F.sum("filled").alias("filled_cells"),
+            F.sum(F.col("row_count") - F.col("filled")).alias("null_cells"),
         )
     )
 

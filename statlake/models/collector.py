@@ -27,7 +27,7 @@ from statlake.functions.replies import (
     total_rows,
     type_for_kinds,
 )
-from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, JOB_QUEUE
 
@@ -226,13 +226,12 @@ def _reply_traits(responses: DataFrame) -> DataFrame:
         trait(F.when(is_figure, F.concat(F.lit("greatest "), name)), F.array_max(figures)),
     )
 
-    # A reply is turned into a row per column, the first of which also gives its shape.
+    # A reply is turned into a row per column, the first of which also gives its shape. Repeated
+    # deliveries fall together in the last step, so no body is shuffled.
     columns = F.flatten(F.transform("datasets", columns_of))
     shape_once = F.when(F.col("column_no") > 0, F.array()).otherwise(F.col("shape"))
     return (
         responses.where(F.col("body").isNotNull())
-        .select("response_id", "endpoint_name", "body")
-        .distinct()
         .withColumn("datasets", parse_body(F.col("body"), marked=True))
         .withColumn("shape", shape_traits)
         .select("*", F.posexplode_outer(columns).alias("column_no", "column"))
@@ -254,8 +253,9 @@ def unusual_response_model(
     """How far each new reply departs from its endpoint's earlier ones, and the `reason` for it.
 
     The model is a table of how often each trait of a reply occurs and how its value is spread. A
-    reply scores by its most surprising trait, on a scale where 1 is the border of the usual. Both
-    measures are damped while an endpoint has few replies, so a new one raises no alarms.
+    reply scores by its most surprising trait, or by the most usual one that it lacks, on a scale
+    where 1 is the border of the usual. All measures are damped while an endpoint has few replies,
+    so a new one raises no alarms.
     """
     paths = TablePaths(spark, data_dir)
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
@@ -278,25 +278,54 @@ def unusual_response_model(
     totals = norms.where(F.col("trait") == "reply").select(
         "endpoint_name", F.col("replies").alias("all_replies")
     )
+    # Only so many traits can be in most replies: at most twice as many as an average reply has.
+    is_usual = F.isnull("mean") & (2 * F.col("replies") > F.col("all_replies"))
+    usual = F.collect_list(F.when(is_usual, F.struct("replies", "trait")))
+    profiles = (
+        norms.join(totals, "endpoint_name")
+        .groupBy("endpoint_name", "all_replies")
+        .agg(usual.alias("usual"))
+    )
+
+    traits = _reply_traits(responses.where(~is_history))
     if norms.count() <= MAX_BROADCAST_ROWS:
-        norms, totals = F.broadcast(norms), F.broadcast(totals)
+        traits = traits.join(F.broadcast(norms), ["endpoint_name", "trait"], "left")
+        profiles = F.broadcast(profiles)
+    else:
+        ensure_checkpoint_dir(spark)
+        traits = join_around_hot_keys(
+            traits.checkpoint(), norms, ["endpoint_name", "trait"], "left"
+        )
+        # A checkpointed aggregate joins like a table, so adaptive execution can split hot keys.
+        profiles = profiles.checkpoint()
+
+    def scored(score: Column, reason: Column) -> Column:
+        return F.struct(F.round(score, 4).alias("score"), reason.alias("reason"))
+
+    def rarity(replies: Column) -> Column:
+        return F.log((replies + 1) / (F.col("all_replies") + 1)) / math.log(RARE_SHARE)
 
-    share = (F.coalesce("replies", F.lit(0)) + 1) / (F.coalesce("all_replies", F.lit(0)) + 1)
     spread = F.col("deviation") + MIN_DEVIATION + 1 / F.col("replies")
-    surprise = F.when(F.col("value").isNull(), F.log(share) / math.log(RARE_SHARE)).otherwise(
-        F.abs(F.col("value") - F.col("mean")) / spread / DEVIATIONS
+    departure = F.abs(F.col("value") - F.col("mean")) / spread / DEVIATIONS
+    frequency = F.struct(F.coalesce("replies", F.lit(0)).alias("replies"), "trait")
+    lacking = F.filter("usual", lambda norm: ~F.array_contains("traits", norm["trait"]))
+    others_without = F.col("all_replies") - F.col("lacking.replies")
+    top = F.greatest(
+        "farthest",
+        scored(rarity(F.col("rarest.replies")), F.col("rarest.trait")),
+        scored(rarity(others_without), F.concat(F.lit("absent "), "lacking.trait")),
     )
     return (
-        _reply_traits(responses.where(~is_history))
-        .join(norms, ["endpoint_name", "trait"], "left")
-        .join(totals, "endpoint_name", "left")
-        .groupBy("response_id", "endpoint_name")
-        .agg(F.max(F.struct(F.round(surprise, 4).alias("score"), "trait")).alias("top"))
-        .select(
-            "response_id",
-            "endpoint_name",
-            "top.score",
-            F.col("top.trait").alias("reason"),
-            (F.col("top.score") >= 1).alias("is_unusual"),
+        traits.groupBy("response_id", "endpoint_name")
+        .agg(
+            F.max(scored(departure, F.col("trait"))).alias("farthest"),
+            F.min(F.when(F.isnull("value"), frequency)).alias("rarest"),
+            F.collect_list("trait").alias("traits"),
         )
+        .join(profiles, "endpoint_name", "left")
+        .fillna({"all_replies": 0})
+        .withColumn("lacking", F.array_max(lacking))
+        .withColumn("top", top)
+        .select("response_id", "endpoint_name", "top.*")
+        .withColumn("is_unusual", F.col("score") >= 1)
     )

@@ -3,8 +3,6 @@
 import math
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -33,57 +31,13 @@ HORIZONS = [240, 1100, 4000]
 PRIOR_GAMES = 5
 
 
-def _solve_exactly(pairings: DataFrame) -> DataFrame:
-    """Solve each season's linear system in one task, which sees its pairings and not its games."""
-
-    # A local function is sent to the executors whole, so they don't need this package installed.
-    def solve(season: pa.Table) -> pa.Table:
-        team, opponent, meetings, margin = (
-            season[name].to_numpy() for name in ("team_id", "opponent_id", "meetings", "margin")
-        )
-        teams, first_rows, row = np.unique(team, return_index=True, return_inverse=True)
-        system = np.diag(np.bincount(row, meetings))
-        system[row, np.searchsorted(teams, opponent)] = -DAMPING * meetings
-        strength = np.linalg.solve(system, np.bincount(row, margin))
-        return season.select(TEAM).take(first_rows).append_column("strength", pa.array(strength))
-
-    schema = "league_name string, season string, team_id bigint, strength double"
-    return pairings.groupBy(*SEASON).applyInArrow(solve, schema)
-
-
-def _solve_by_iteration(pairings: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each join passes strengths on to the opponents and shrinks the error by DAMPING."""
-    weights = (
-        pairings.join(teams, TEAM)
-        .withColumn("weight", F.col("meetings") / F.col("games"))
-        .select(*TEAM, "opponent_id", "mean_margin", "weight")
-        .checkpoint()
-    )
-    widest_margin = teams.agg(F.max(F.abs("mean_margin"))).first()[0]
-    error = max(widest_margin / (1 - DAMPING), TOLERANCE)
-
-    strengths = teams.select(*TEAM, F.col("mean_margin").alias("strength"))
-    passed_on = F.max("mean_margin") + DAMPING * F.sum(F.col("weight") * F.col("strength"))
-    for step in range(1, math.ceil(math.log(TOLERANCE / error, DAMPING)) + 1):
-        opponents = strengths.withColumnRenamed("team_id", "opponent_id")
-        strengths = (
-            weights.join(opponents, [*SEASON, "opponent_id"])
-            .groupBy(*TEAM)
-            .agg(passed_on.alias("strength"))
-        )
-        if step % STEPS_PER_CHECKPOINT == 0:
-            strengths = strengths.checkpoint()
-    return strengths
-
-
-def team_strength_ratings(
-    spark: SparkSession, data_dir: str, *, max_teams_per_task: int = 1_000
-) -> DataFrame:
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate teams around 100 per season, adjusting their margins for their opponents' strength.
 
-    A team's strength is its mean margin plus DAMPING times the mean strength of its opponents. A
-    season of up to `max_teams_per_task` teams is solved exactly, in a matrix of at most 8 MB by
-    default. A larger one is solved by distributed iteration, to within TOLERANCE.
+    A team's strength is its mean margin plus DAMPING times the mean strength of its opponents. All
+    seasons are solved together, to within TOLERANCE, by passing strengths on to the opponents again
+    and again. Plain repetition would shrink the error by only DAMPING a step; extrapolating with
+    Chebyshev's weights halves it.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir)
@@ -106,13 +60,41 @@ def team_strength_ratings(
         F.sum("meetings").alias("games"), (F.sum("margin") / F.sum("meetings")).alias("mean_margin")
     )
 
-    crowded = teams.groupBy(*SEASON).count().where(F.col("count") > max_teams_per_task)
-    if crowded.isEmpty():
-        strengths = _solve_exactly(pairings)
-    else:
-        small = join_around_hot_keys(pairings, crowded, SEASON, "left_anti")
-        large = join_around_hot_keys(teams, crowded, SEASON, "left_semi").checkpoint()
-        strengths = _solve_exactly(small).unionByName(_solve_by_iteration(pairings, large))
+    # A team's link to itself has no weight, and carries its own last strengths along.
+    own_links = teams.withColumns({"opponent_id": F.col("team_id"), "meetings": F.lit(0)})
+    links = (
+        pairings.join(teams, TEAM)
+        .drop("margin")
+        .unionByName(own_links)
+        .withColumn("weight", F.col("meetings") / F.col("games"))
+        .checkpoint()
+    )
+
+    # The error is known to shrink in a norm that weighs each team by its games.
+    widest_margin, games = teams.agg(F.max(F.abs("mean_margin")), F.sum("games")).first()
+    first_error = 2 * (widest_margin or 0) / (1 - DAMPING) * math.sqrt(games or 0)
+    shrinking = DAMPING / (1 + math.sqrt(1 - DAMPING**2))
+    steps = math.ceil(math.log(TOLERANCE / max(first_error, TOLERANCE), shrinking))
+
+    is_own = F.col("team_id") == F.col("opponent_id")
+    current, previous = (F.max(F.when(is_own, F.col(name))) for name in ("strength", "previous"))
+    passed_on = F.max("mean_margin") + DAMPING * F.sum(F.col("weight") * F.col("strength"))
+    strengths = teams.select(
+        *TEAM, F.col("mean_margin").alias("strength"), F.lit(0.0).alias("previous")
+    )
+    extrapolation = 2.0
+    for step in range(1, steps):
+        extrapolation = 1 / (1 - DAMPING**2 * extrapolation / 4)
+        strength = previous + extrapolation * (passed_on - previous)
+        strengths = (
+            links.join(
+                strengths.withColumnRenamed("team_id", "opponent_id"), [*SEASON, "opponent_id"]
+            )
+            .groupBy(*TEAM)
+            .agg(strength.alias("strength"), current.alias("previous"))
+        )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            strengths = strengths.checkpoint()
 
     rating = BASE_RATING + F.col("strength")
     return teams.join(strengths, TEAM).select(*teams.columns, rating.alias("rating"))

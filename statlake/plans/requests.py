@@ -53,6 +53,8 @@ SAMPLE_PLAYERS = 5
 SAMPLE_TEAMS = 3
 SAMPLE_SEASONS = 3
 
+YEARS_PER_BLOCK = 50_000
+
 
 def request_parameter_frame(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
@@ -162,11 +164,14 @@ def career_season_requests(
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
 
+    # A span is expanded in blocks, so that an absurd last year cannot make one huge array.
+    block_end = F.least(F.try_add("block", F.lit(YEARS_PER_BLOCK - 1)), "to_year")
     return (
         master_players.dropna(subset=["player_id", "from_year", "to_year"])
         .withColumn("from_year", F.greatest("from_year", F.lit(since_season)))
         .where(F.col("from_year") <= F.col("to_year"))
-        .withColumn("start_year", F.explode(F.sequence("from_year", "to_year")))
+        .withColumn("block", F.explode(F.sequence("from_year", "to_year", F.lit(YEARS_PER_BLOCK))))
+        .withColumn("start_year", F.explode(F.sequence("block", block_end)))
         .select("league_name", "player_id", "start_year")
         .distinct()
         .join(F.broadcast(leagues.select("league_name", "season_format")), "league_name")

@@ -7,7 +7,6 @@ from contextlib import suppress
 from functools import reduce
 from graphlib import CycleError, TopologicalSorter
 from operator import or_
-from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +43,12 @@ GAME = ["league_name", "game_id"]
 PAUSE_SECONDS = 1.8
 
 # The Bloom filter of stored games. At 24 keys a block spends 21 bits per key, and about one absent
-# key in 5,000 seems present. It is built half empty, and rebuilt once it overlooks too many gaps.
+# key in 5,000 seems present. It is built half empty, and rebuilt once it overlooks too many gaps. A
+# stored game's block is fuller than the average one, so that limit leaves a wide margin.
 BLOCK_WORDS = [f"word_{index}" for index in range(8)]
 KEYS_PER_BLOCK = 24
 ROOM_TO_GROW = 2
-MAX_OVERLOOKED_SHARE = 0.005
+MAX_OVERLOOKED_SHARE = 0.002
 
 
 def assign_work_round_robin(
@@ -155,16 +155,20 @@ def approx_missing_games(
     """Nearly all games that the high-priority endpoints lack, from a saved summary of stored ids.
 
     It never asks for a stored game again, and may overlook a few missing ones. The first run builds
-    the summary; later ones read only the loads that game_stats has had since, if any.
+    the summary; later ones read only the files that game_stats has gained since, if any.
 
     The summary is a Bloom filter that is itself a table, so that it may outgrow any one machine. A
-    key is hashed to one *block* of eight 64-bit words and sets one bit in each. Building and
-    extending it are then a `bit_or` aggregate, and a lookup is an equi-join on the block number.
+    game is hashed to one *block* of 64-bit words, and each of its endpoints sets eight of the bits.
+    Building and extending the filter are then a `bit_or` aggregate, and a lookup is an equi-join of
+    one row per game on the block number.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+    # Only the listing is read here, not the files' content.
+    listing = spark.read.format("binaryFile").load(paths["game_stats"])
+    files = listing.select(F.struct("path", "length", "modificationTime").alias("file"))
 
     key_hash = F.xxhash64("endpoint_name", *GAME).alias("key_hash")
     one = F.lit(1).cast("bigint")
@@ -174,36 +178,37 @@ def approx_missing_games(
     }
 
     def block_no(block_count: int) -> Column:
-        return F.pmod(F.xxhash64("key_hash"), F.lit(block_count))
+        return F.pmod(F.xxhash64(*GAME), F.lit(block_count))
 
-    def stored_hashes(loads: list[str]) -> DataFrame:
-        game_stats = spark.read.schema(GAME_STATS).parquet(*loads)
+    def stored_hashes(sources: list[str]) -> DataFrame:
+        game_stats = spark.read.schema(GAME_STATS).parquet(*sources)
         primary = game_stats.where((F.col("dataset") == "a") & F.col("game_id").isNotNull())
-        return primary.select(key_hash).distinct()
+        return primary.select(*GAME, key_hash).distinct()
 
     def save(blocks: DataFrame, block_count: int) -> DataFrame:
         merged = (
             blocks.groupBy("block")
             .agg(*(F.bit_or(word).alias(word) for word in BLOCK_WORDS))
+            .unionByName(files, allowMissingColumns=True)
             .withColumn("block_count", F.lit(block_count).cast("bigint"))
-            .withColumn("last_load", F.lit(load_names[-1]))
         )
         target = paths.new_load("stored_games_summary", "snapshot")
         merged.write.parquet(target)
         return spark.read.schema(merged.schema).parquet(target)
 
-    # A saved summary can be used as long as the last load that it covers is part of game_stats.
-    load_names = ["", *map(basename, paths["game_stats"])]
+    # A summary lists the files that it covers, and can be used as long as they are all unchanged.
     summary = None
     if paths["stored_games_summary"]:
         saved = spark.read.parquet(*paths["stored_games_summary"])
-        block_count, last_load = saved.select("block_count", "last_load").first() or (0, None)
-        if last_load in load_names:
+        covered = saved.select("file").dropna()
+        block_count = saved.agg(F.max("block_count")).first()[0]
+        if block_count and covered.subtract(files).isEmpty():
             summary = saved
-        if last_load in load_names[:-1]:
-            hashes = stored_hashes(paths["game_stats"][load_names.index(last_load) :])
+        if summary and (new_files := files.subtract(covered).select("file.path").collect()):
+            hashes = stored_hashes([row.path for row in new_files])
             added = hashes.withColumns({"block": block_no(block_count), **bits})
-            summary = save(saved.unionByName(added, allowMissingColumns=True), block_count)
+            blocks = saved.where(F.isnull("file")).unionByName(added, allowMissingColumns=True)
+            summary = save(blocks, block_count)
             seems_present = math.prod(F.bit_count(word) / 64 for word in BLOCK_WORDS)
             if summary.agg(F.sum(seems_present)).first()[0] / block_count > MAX_OVERLOOKED_SHARE:
                 log.info("The summary of stored games is too full, and is rebuilt at a larger size")
@@ -219,10 +224,10 @@ def approx_missing_games(
         master_games.where(F.col("game_id").isNotNull())
         .select(*GAME)
         .distinct()
-        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-        .select("*", key_hash)
         .withColumn("block", block_no(block_count))
         .join(summary, "block", "left")
+        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+        .select("*", key_hash)
         .where(F.coalesce(lacks_a_bit, F.lit(True)))
         .select("endpoint_name", *GAME)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import AS_OF, MASTER_TABLES, expects_every_game, start_year
 from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games
 from statlake.operators.ordering import collapse_runs, with_slices
-from statlake.sources.folders import TablePaths
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir
 from statlake.sources.schemas import (
     BY_TABLE,
     ENDPOINTS,
@@ -228,14 +228,21 @@ def partial_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One is `hidden` if it is in the primary dataset, since it is then never asked for again.
     """
+    ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir)
     game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
 
-    stored = game_stats.where(F.col("game_id").isNotNull())
     datasets = F.sort_array(F.collect_set("dataset"))
-    expected = (
-        stored.select("endpoint_name", "dataset")
+    games = (
+        game_stats.where(F.col("game_id").isNotNull())
+        .select(*ENDPOINT_TABLE, "game_id", "dataset")
         .distinct()
+        .groupBy(*ENDPOINT_TABLE, "game_id")
+        .agg(datasets.alias("present_datasets"))
+        .checkpoint()
+    )
+    expected = (
+        games.select("endpoint_name", F.explode("present_datasets").alias("dataset"))
         .groupBy("endpoint_name")
         .agg(datasets.alias("expected"))
     )
@@ -243,11 +250,7 @@ def partial_landings(spark: SparkSession, data_dir: str) -> DataFrame:
         expected = F.broadcast(expected)
 
     return (
-        stored.select(*ENDPOINT_TABLE, "game_id", "dataset")
-        .distinct()
-        .groupBy(*ENDPOINT_TABLE, "game_id")
-        .agg(datasets.alias("present_datasets"))
-        .join(expected, "endpoint_name")
+        games.join(expected, "endpoint_name")
         .where(F.size("present_datasets") < F.size("expected"))
         .select(
             *ENDPOINT_TABLE,

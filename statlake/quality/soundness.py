@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import MASTER_TABLES, season_of, start_year
-from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, join_around_hot_keys
+from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import (
     BY_TABLE,
@@ -36,6 +36,9 @@ ID_COLUMNS = {
     "master_players": ["team_id"],
 }
 
+# Loaders add these to say where a row came from. Rows that differ only in them are copies.
+TRACING_COLUMNS = ["source_response", "row_pos"]
+
 # A sketch of 2**14 hashes is exact up to that many values, and errs by about 0.8% beyond.
 SKETCH_BITS = 14
 
@@ -171,16 +174,20 @@ def box_score_reconciliation(
     box_rows = game_stats.where(
         (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a") & F.isnotnull("game_id")
     )
-    latest = box_rows.groupBy(*GAME).agg(F.max("data_collected_date").alias("latest"))
+    # Every collection is added up, so that the latest can be picked from one row per game and team.
+    collected = F.col("box.data_collected_date")
     boxes = (
-        join_around_hot_keys(box_rows, latest, GAME, "inner")
-        .where(F.col("latest").isNull() | (F.col("data_collected_date") == F.col("latest")))
-        .distinct()
-        .groupBy(*side)
+        box_rows.distinct()
+        .groupBy(*side, "data_collected_date")
         .agg(
             F.count("*").alias("box_rows"),
             F.coalesce(F.sum("points"), F.lit(0)).alias("box_points"),
         )
+        .groupBy(*side)
+        .agg(F.max(F.struct("data_collected_date", "box_rows", "box_points")).alias("box"))
+        .withColumn("latest", F.max(collected).over(Window.partitionBy(*GAME)))
+        .where(collected.eqNullSafe(F.col("latest")))
+        .select(*side, "box.box_rows", "box.box_points")
     )
 
     verdict = (
@@ -271,12 +278,15 @@ def compact_repeated_collections(
     )
     repeated = before.where(F.col("collections") > 1).select(*stored_game, "kept_at")
     is_latest = F.col("kept_at").isNull() | (F.col("data_collected_date") == F.col("kept_at"))
-    heavy_rows = identified.join(F.broadcast(heaviest), stored_game).where(is_latest).distinct()
+    content = [name for name in game_stats.columns if name not in TRACING_COLUMNS]
+    heavy_rows = (
+        identified.join(F.broadcast(heaviest), stored_game).where(is_latest).dropDuplicates(content)
+    )
     other_rows = (
         identified.join(F.broadcast(heaviest), stored_game, "left_anti")
         .join(repeated, stored_game, "left")
         .where(is_latest)
-        .distinct()
+        .dropDuplicates(content)
     )
     compacted = (
         heavy_rows.unionByName(other_rows)

@@ -116,6 +116,7 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark, collection, o
         "least points": reply(9000),
         "string column points": reply("many"),
         "bigint column score": reply(20, header="SCORE"),
+        "absent bigint column points": body((["PLAYER_ID"], [[n] for n in range(10)])),
     }
     new = [response(n, "Box", {}, text) for n, text in enumerate([*planted.values(), reply(18)])]
     folder = collection(api_responses=[*history, *new, *new, response(50, "Unseen", {}, reply(1))])
@@ -154,13 +155,10 @@ def slow_ratings(master_games):
     }
 
 
-@pytest.mark.parametrize("max_teams_per_task", [1_000, 2])
-def test_ratings_against_brute_force_by_both_methods(
-    spark, awkward, awkward_dir, max_teams_per_task
-):
+def test_ratings_against_brute_force(spark, awkward, awkward_dir):
     expected = slow_ratings(awkward["master_games"])
     assert max(Counter(team[:2] for team in expected).values()) > 2
-    ratings = team_strength_ratings(spark, awkward_dir, max_teams_per_task=max_teams_per_task)
+    ratings = team_strength_ratings(spark, awkward_dir)
     rows = ratings.collect()
     assert len(rows) == len(expected)
     for row in rows:

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from statlake.calls.traffic import rate_limit_usage, weekly_quality_report
+from statlake.ingest.layouts import infer_table_schemas
+from statlake.models.collector import unusual_response_model
 from statlake.plans import requests
 from statlake.plans.backlog import missing_games_in_seasons, missing_player_seasons
-from statlake.quality.coverage import breakdown_samples
+from statlake.plans.workload import approx_missing_games
+from statlake.quality.coverage import breakdown_samples, partial_landings
+from statlake.quality.soundness import box_score_reconciliation
 
 
 @pytest.fixture
@@ -60,3 +65,41 @@ def test_a_busy_workers_calls_are_split_by_minute(plan_of):
     assert windows and all(
         re.search(r"definition\(worker_ip#\d+, minute#", step) for step in windows
     )
+
+
+@pytest.fixture
+def every_plan_of(spark, plan_of, monkeypatch):
+    """Like `plan_of`, but with the plans of all that a query writes, counts or checkpoints too."""
+
+    def explained(action, rows_of=lambda rows: rows):
+        def run(owner, *args, **options):
+            rows_of(owner).explain("formatted")
+            return action(owner, *args, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    for name in ("checkpoint", "count", "collect"):
+        monkeypatch.setattr(frame, name, explained(getattr(frame, name)))
+    write = explained(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return plan_of
+
+
+@pytest.mark.parametrize(
+    "query", [box_score_reconciliation, partial_landings, approx_missing_games]
+)
+def test_the_largest_table_is_scanned_once(every_plan_of, query):
+    scans = steps(every_plan_of(query), "Scan parquet")
+    assert sum("game_stats" in scan for scan in scans) == 1
+
+
+@pytest.mark.parametrize("query", [infer_table_schemas, unusual_response_model])
+def test_bodies_are_reduced_before_any_shuffle(every_plan_of, query):
+    shuffles = steps(every_plan_of(query), "Exchange")
+    assert shuffles and not any("body#" in step or "datasets#" in step for step in shuffles)
+
+
+def test_the_summary_is_looked_up_once_per_game(plan_of):
+    shuffles = steps(plan_of(approx_missing_games), "Exchange")
+    assert shuffles and not any("endpoint_name" in step for step in shuffles)
