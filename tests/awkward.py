@@ -146,22 +146,36 @@ def _catalog() -> list[dict]:
         endpoint("GameBoxWorkloadV3", "game_id", shard_count=7, dependencies=["Nowhere"]),
         endpoint("GamePlays", "game_id", priority="None", latest_version=None),
         endpoint("PlayerSplitsDashboard", "player_id", "season", expected_data=documented),
-        endpoint("PlayerClutchDashboard", "player_id", "season", priority="medium"),
+        endpoint(
+            "PlayerClutchDashboard", "player_id", "season", priority="medium", policy="replacing"
+        ),
         endpoint(
             "PlayerCareer", "player_id", param_sources=[*dated, *_sources(p="from_masterplayers")]
         ),
-        endpoint("PlayerShotMotion", "player_id", "team_id", combination_type="player_team_season"),
+        endpoint(
+            "PlayerShotMotion",
+            "player_id",
+            "team_id",
+            combination_type="player_team_season",
+            policy="replacing",
+        ),
         endpoint(
             "TeamSquad", "team_id", "season", dependencies=["GameBoxWorkloadV3", "PlayerListing"]
         ),
         endpoint(
             "TeamProfile", "team_id", priority="High", param_sources=_sources(t="from_masterteams")
         ),
-        endpoint("SeasonDuels", "season", dependencies=["SeasonLadder"]),
+        endpoint("SeasonDuels", "season", policy="replacing", dependencies=["SeasonLadder"]),
         endpoint(
             "SeasonLadder", "league_id", "season", "season_type", dependencies=["SeasonDuels"]
         ),
-        endpoint("Almanac", required_params=None, priority="low", dependencies=["SeasonDuels"]),
+        endpoint(
+            "Almanac",
+            required_params=None,
+            priority="low",
+            policy="replacing",
+            dependencies=["SeasonDuels"],
+        ),
         endpoint("DailyScores", "date_from", priority="unknown"),
         endpoint("Coaches", "season", master="coach_id"),
     ]

@@ -39,6 +39,8 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated collections of several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,20 +7,35 @@ import duckdb
 from statlake.sources.schemas import BY_TABLE
 from tests.tables import bag
 
+# DuckDB's types that Spark calls something else.
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
-def run_duckdb(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """The column names and the rows of a statement over the tables in `folder`."""
+
+def _run(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as connection:
         for table in BY_TABLE:
             if (path := Path(folder, f"{table}.parquet")).exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
         result = connection.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = [SPARK_TYPES.get(str(own), str(own).lower()) for own in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def run_duckdb(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The column names and the rows of a statement over the tables in `folder`."""
+    dtypes, rows = _run(statement, folder)
+    return [name for name, _ in dtypes], rows
 
 
-def assert_matches(columns: list[str], rows: list, statement: str, folder: str) -> None:
-    """Check a result against a statement's, regardless of row order."""
-    expected_columns, expected_rows = run_duckdb(statement, folder)
-    assert columns == expected_columns
+def assert_matches(dtypes: list[tuple[str, str]], rows: list, statement: str, folder: str) -> None:
+    """Check a result's columns, types and rows against a statement's, which must have some rows."""
+    expected_dtypes, expected_rows = _run(statement, folder)
+    assert dtypes == expected_dtypes
+    assert expected_rows
     actual, expected = bag(rows), bag(expected_rows)
     assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], [])

@@ -22,7 +22,7 @@ def results(request, spark, folders):
 
     def run(name, tables):
         rows = QUERIES[name](spark, folders[tables])
-        return rows.columns, rows.collect()
+        return rows.dtypes, rows.collect()
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -35,5 +35,5 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", ["awkward", "generated"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(results, folders, name, tables):
-    columns, rows = results[name, tables].result()
-    assert_matches(columns, rows, statement_for(QUERIES[name]), folders[tables])
+    dtypes, rows = results[name, tables].result()
+    assert_matches(dtypes, rows, statement_for(QUERIES[name]), folders[tables])

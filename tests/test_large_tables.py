@@ -12,15 +12,20 @@ from tests.oracle import assert_matches
 SIZE_DEPENDENT_JOBS = [
     "apply_refresh_policy",
     "box_score_reconciliation",
+    "collect_planned_work",
+    "expand_queued_jobs",
     "late_games_lookback",
+    "load_game_logs",
     "master_rows_without_data",
     "missing_games_newest_first",
     "partial_landings",
+    "partition_stored_tables",
     "purge_resolved_failures",
     "queue_status_report",
     "redundant_calls",
     "refresh_master_games",
     "refresh_master_players",
+    "refresh_replacing_endpoints",
     "schema_drift_report",
     "stream_job_tracking",
     "stream_live_play_totals",
@@ -34,7 +39,7 @@ def results(spark, awkward_dir):
 
     def run(name):
         rows = JOBS[name](spark, awkward_dir)
-        return rows.columns, rows.collect()
+        return rows.dtypes, rows.collect()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", 2)
@@ -46,5 +51,5 @@ def results(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_statement(results, awkward_dir, name):
-    columns, rows = results[name].result()
-    assert_matches(columns, rows, statement_for(JOBS[name]), awkward_dir)
+    dtypes, rows = results[name].result()
+    assert_matches(dtypes, rows, statement_for(JOBS[name]), awkward_dir)
