@@ -21,5 +21,5 @@ def statement(package: str, name: str) -> str:
 def statement_for(query: Callable) -> str | None:
     """The statement for a query function; None if SQL cannot say what it returns."""
     package = query.__module__.rpartition(".")[0]
-    has_statement = files(package).joinpath("sql", f"{query.__name__}.sql").is_file()
+    has_statement = package and files(package).joinpath("sql", f"{query.__name__}.sql").is_file()
     return statement(package, query.__name__) if has_statement else None
