@@ -214,12 +214,12 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """Count words by label, and keep those that stand out or have a stem that does."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word")
     toxic, clean = F.col("toxic"), F.col("clean")
-    # Repeats within one text are weak evidence, so they count by their logarithm.
+    # Repeats within one text are weak evidence, so all of them count less than the first use.
     counts = (
         examples.select("doc_id", toxic.cast("int"), words)
         .where(F.col("word") != "")
         .groupBy("doc_id", "toxic", "word")
-        .agg((1 + F.log(F.count("*"))).alias("weight"))
+        .agg((2 - 1 / F.count("*")).alias("weight"))
         .groupBy("word")
         .agg(
             F.sum(F.col("weight") * toxic).alias("toxic"),

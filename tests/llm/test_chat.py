@@ -6,7 +6,7 @@ import random
 import pytest
 
 from statlake.llm import chat
-from statlake.llm.chat import digest_conversations, format_conversations, parse_turns, unescape
+from statlake.llm.chat import digest_conversations, format_conversations, parse_turns
 from tests.llm.texts import table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
