@@ -292,7 +292,7 @@ def find_neighbours(
                 rows = batch.slice(first, count)
                 if n_members := rows["leaves"].null_count:
                     members.append(rows[:n_members])
-                if n_members < count:
+                if n_members < count and members:
                     cell = cell or Cell(pa.concat_batches(members))
                     yield from cell.nearest(rows[n_members:], k)
 
