@@ -222,13 +222,13 @@ def find_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Data
     )
 
     # An undecided window comes from one document per batch, however many documents have it.
-    equal_windows = Window.partitionBy("fingerprint")
-    across_batches = windows.where(F.isnotnull("fingerprint")).withColumns(
-        {
-            "first_doc": F.min("first_doc").over(equal_windows),
-            "last_doc": F.max("last_doc").over(equal_windows),
-        }
+    undecided = windows.where(F.isnotnull("fingerprint"))
+    holders = (
+        undecided.groupBy("fingerprint")
+        .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+        .checkpoint()
     )
+    across_batches = undecided.drop("first_doc", "last_doc").join(holders, "fingerprint")
     repeats = (
         windows.where(F.isnull("fingerprint"))
         .unionByName(across_batches)
