@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import required_keys
 from statlake.functions.names import canonical_names, compact_names, first_of_each, plain_name
 from statlake.functions.replies import (
+    cell_kind,
     column_kinds,
     parameter,
     parse_body,
@@ -114,24 +115,23 @@ def infer_table_schemas(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
-    def summary(header: Column, position: Column) -> Column:
-        filled = F.filter("dataset.rows", lambda row: F.get(row, position).isNotNull())
-        return F.struct(
-            header.alias("column_name"),
-            column_kinds(F.col("dataset.rows"), position).alias("kinds"),
-            F.size(filled).alias("filled"),
-        )
-
-    summaries = F.transform(first_of_each(F.transform("dataset.headers", plain_name)), summary)
+    # A response that was delivered several times has that many times its rows among the cells.
+    cell, row_count = F.get("cells", "column_pos"), F.max("row_count")
+    filled = (F.count(cell) / (F.count("*") / row_count)).cast("bigint")
     columns = (
         responses.withColumn("datasets", parse_body(F.col("body"), marked=True))
         .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
+        .withColumn("names", first_of_each(F.transform("dataset.headers", plain_name)))
         .withColumn("row_count", F.size("dataset.rows"))
-        .where(F.col("row_count") > 0)
-        .select("response_id", *POSITION, "row_count", summaries.alias("summaries"))
-        .distinct()
-        .select(*POSITION, "row_count", F.inline("summaries"))
+        .withColumn("cells", F.explode("dataset.rows"))
+        .select("*", F.posexplode("names").alias("column_pos", "column_name"))
         .where(F.col("column_name").isNotNull())
+        .groupBy("response_id", *POSITION, "column_name")
+        .agg(
+            F.bit_or(cell_kind(cell)).alias("kinds"),
+            filled.alias("filled"),
+            row_count.alias("row_count"),
+        )
         .groupBy(*POSITION, "column_name")
         .agg(
             F.coalesce(type_for_kinds(F.bit_or("kinds")), F.lit("string")).alias("column_type"),
