@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statlake.calls.failures import SHOWN_ERROR_LENGTH, STORED_ERROR_LENGTH
 from statlake.functions.catalog import AS_OF, CURRENT_SEASON, FIRST_SEASON, season_shards
-from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.operators.ordering import number_all_rows, with_least_following
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import ENDPOINTS, JOB_QUEUE, WORKER_LOGS
@@ -214,7 +214,9 @@ def queue_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     per_status = queue.groupBy("status").agg(F.count("*").alias("jobs_in_status"))
     if per_status.count() <= MAX_BROADCAST_ROWS:
-        per_status = F.broadcast(per_status)
+        counted = queue.join(F.broadcast(per_status), "status")
+    else:
+        counted = join_around_hot_keys(queue, per_status, ["status"], "inner")
 
     icons = F.map_from_arrays(F.lit(list(STATUS_ICONS)), F.lit(list(STATUS_ICONS.values())))
     since, until = job_argument("--since-season"), job_argument("--until-season")
@@ -222,7 +224,7 @@ def queue_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # `date_format` would take a zone-less time through the session's time zone.
     month_to_minute = F.col("started_at").cast("string").substr(6, 11)
     error_text = F.substring("error_message", 1, SHOWN_ERROR_LENGTH)
-    return queue.join(per_status, "status").select(
+    return counted.select(
         "id",
         "endpoint_name",
         "status",

@@ -19,7 +19,7 @@ from statlake.functions.replies import (
     parse_params,
     type_for_kinds,
 )
-from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, ENDPOINTS
 
@@ -172,7 +172,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     baselines = typed.groupBy(*POSITION).agg(F.min_by("types", "first").alias("baseline"))
     if baselines.count() <= MAX_BROADCAST_ROWS:
-        baselines = F.broadcast(baselines)
+        compared = typed.join(F.broadcast(baselines), POSITION)
+    else:
+        compared = join_around_hot_keys(typed, baselines, POSITION, "inner")
 
     name = F.col("column_name")
     drift = (
@@ -182,8 +184,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     all_names = F.array_union(F.map_keys("types"), F.map_keys("baseline"))
     return (
-        typed.join(baselines, POSITION)
-        .withColumn("column_name", F.explode(all_names))
+        compared.withColumn("column_name", F.explode(all_names))
         .withColumns({"drift": drift, "baseline_type": F.try_element_at("baseline", name)})
         .where(F.col("drift").isNotNull())
         .groupBy(*POSITION, "column_name", "drift", "baseline_type")

@@ -288,16 +288,14 @@ def unusual_response_model(
     )
 
     traits = _reply_traits(responses.where(~is_history))
-    if norms.count() <= MAX_BROADCAST_ROWS:
+    is_small = norms.count() <= MAX_BROADCAST_ROWS
+    if is_small:
         traits = traits.join(F.broadcast(norms), ["endpoint_name", "trait"], "left")
-        profiles = F.broadcast(profiles)
     else:
         ensure_checkpoint_dir(spark)
         traits = join_around_hot_keys(
             traits.checkpoint(), norms, ["endpoint_name", "trait"], "left"
         )
-        # A checkpointed aggregate joins like a table, so adaptive execution can split hot keys.
-        profiles = profiles.checkpoint()
 
     def scored(score: Column, reason: Column) -> Column:
         return F.struct(F.round(score, 4).alias("score"), reason.alias("reason"))
@@ -315,15 +313,17 @@ def unusual_response_model(
         scored(rarity(F.col("rarest.replies")), F.col("rarest.trait")),
         scored(rarity(others_without), F.concat(F.lit("absent "), "lacking.trait")),
     )
+    replies = traits.groupBy("response_id", "endpoint_name").agg(
+        F.max(scored(departure, F.col("trait"))).alias("farthest"),
+        F.min(F.when(F.isnull("value"), frequency)).alias("rarest"),
+        F.collect_list("trait").alias("traits"),
+    )
+    if is_small:
+        replies = replies.join(F.broadcast(profiles), "endpoint_name", "left")
+    else:
+        replies = join_around_hot_keys(replies.checkpoint(), profiles, ["endpoint_name"], "left")
     return (
-        traits.groupBy("response_id", "endpoint_name")
-        .agg(
-            F.max(scored(departure, F.col("trait"))).alias("farthest"),
-            F.min(F.when(F.isnull("value"), frequency)).alias("rarest"),
-            F.collect_list("trait").alias("traits"),
-        )
-        .join(profiles, "endpoint_name", "left")
-        .fillna({"all_replies": 0})
+        replies.fillna({"all_replies": 0})
         .withColumn("lacking", F.array_max(lacking))
         .withColumn("top", top)
         .select("response_id", "endpoint_name", "top.*")

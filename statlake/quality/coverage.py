@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import AS_OF, MASTER_TABLES, expects_every_game, start_year
-from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games
+from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games, join_around_hot_keys
 from statlake.operators.ordering import collapse_runs, with_slices
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir
 from statlake.sources.schemas import (
@@ -247,18 +247,16 @@ def partial_landings(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(datasets.alias("expected"))
     )
     if expected.count() <= MAX_BROADCAST_ROWS:
-        expected = F.broadcast(expected)
-
-    return (
-        games.join(expected, "endpoint_name")
-        .where(F.size("present_datasets") < F.size("expected"))
-        .select(
-            *ENDPOINT_TABLE,
-            "game_id",
-            "present_datasets",
-            F.array_except("expected", "present_datasets").alias("absent_datasets"),
-            F.array_contains("present_datasets", "a").alias("hidden"),
-        )
+        games = games.join(F.broadcast(expected), "endpoint_name")
+    else:
+        games = join_around_hot_keys(games, expected, ["endpoint_name"], "inner")
+
+    return games.where(F.size("present_datasets") < F.size("expected")).select(
+        *ENDPOINT_TABLE,
+        "game_id",
+        "present_datasets",
+        F.array_except("expected", "present_datasets").alias("absent_datasets"),
+        F.array_contains("present_datasets", "a").alias("hidden"),
     )
 
 

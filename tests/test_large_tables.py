@@ -1,13 +1,16 @@
 """Jobs give the same rows on the paths that they take only for large or skewed tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from statlake.cli import JOB_MODULES, JOBS
 from statlake.operators import joins, ordering
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
+from tests.tables import bag
 
 SIZE_DEPENDENT_JOBS = [
     "apply_refresh_policy",
@@ -33,23 +36,50 @@ SIZE_DEPENDENT_JOBS = [
 ]
 
 
+@contextmanager
+def as_if_large():
+    """Within the block, every repeated key is hot and no count allows a broadcast."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", 2)
+        for module in [*JOB_MODULES, ordering]:
+            patch.setattr(module, "MAX_BROADCAST_ROWS", -1, raising=False)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir):
-    """The jobs' results while every repeated key is hot and no count allows a broadcast."""
-
     def run(name):
         rows = JOBS[name](spark, awkward_dir)
         return rows.dtypes, rows.collect()
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", 2)
-        for module in [*JOB_MODULES, ordering]:
-            patch.setattr(module, "MAX_BROADCAST_ROWS", -1, raising=False)
-        with ThreadPoolExecutor(6) as pool:
-            return {name: pool.submit(run, name) for name in SIZE_DEPENDENT_JOBS}
+    with as_if_large(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in SIZE_DEPENDENT_JOBS}
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_statement(results, awkward_dir, name):
     dtypes, rows = results[name].result()
     assert_matches(dtypes, rows, statement_for(JOBS[name]), awkward_dir)
+
+
+def test_replies_score_the_same_against_a_large_model(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    expected = bag(JOBS["unusual_response_model"](spark, folder))
+    with as_if_large():
+        assert expected and bag(JOBS["unusual_response_model"](spark, folder)) == expected
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_commonest_status_stays_spread_over_tasks(spark, tmp_path):
+    status = F.when(F.col("id") % 2 == 0, "completed").otherwise(F.col("id").cast("string"))
+    queue = spark.range(400, numPartitions=4).withColumn("status", status)
+    queue.write.parquet(str(tmp_path / "job_queue.parquet"))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with as_if_large():
+            report = JOBS["queue_status_report"](spark, str(tmp_path))
+        rows = report.select("status", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({row.task for row in rows if row.status == "completed"}) > 1
