@@ -6,6 +6,7 @@ carry corrections, so it supersedes all earlier ones. A null time counts as the
 
 from functools import reduce
 from operator import or_
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import MASTER_TABLES, season_of, start_year
 from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.sources.partitions import with_part
 from statlake.sources.schemas import (
     BY_TABLE,
     GAME_STATS,
@@ -246,7 +248,7 @@ def compact_repeated_collections(
     """Rewrite game_stats with the distinct rows of each game's latest collection; report each game.
 
     Rows without a game id cannot be told apart, so they are all kept. A game counts as heavy from
-    `hot_key_rows` rows on.
+    `hot_key_rows` rows on. A table that is kept in parts stays so.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
@@ -293,8 +295,15 @@ def compact_repeated_collections(
         .select(*game_stats.columns)
         .unionByName(game_stats.where(F.col("game_id").isNull()))
     )
-    target = paths.new_load("game_stats", "snapshot")
-    compacted.sortWithinPartitions("endpoint_name", "dataset", *GAME).write.parquet(target)
+    if any(basename(path).startswith("part=") for path in paths["game_stats"]):
+        master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+        filed = with_part(compacted.checkpoint(), master_games).hint("rebalance", "part")
+        target = paths.new_load("game_stats", "part=")
+        filed = filed.sortWithinPartitions("part", "dataset", "game_id")
+        filed.write.partitionBy("part").parquet(target)
+    else:
+        target = paths.new_load("game_stats", "snapshot")
+        compacted.sortWithinPartitions("endpoint_name", "dataset", *GAME).write.parquet(target)
 
     after = (
         spark.read.schema(schema)

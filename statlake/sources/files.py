@@ -7,6 +7,7 @@ merges a table's many small loads into a few large files.
 import json
 from collections.abc import Sequence
 from pathlib import Path
+from posixpath import basename
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,14 @@ from statlake.functions.names import dataset_suffix
 from statlake.functions.replies import parse_body
 from statlake.operators.ordering import number_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
-from statlake.sources.schemas import API_RESPONSES, ENDPOINTS, LEAGUES, QUARANTINED_RESPONSES
+from statlake.sources.partitions import with_part
+from statlake.sources.schemas import (
+    API_RESPONSES,
+    ENDPOINTS,
+    LEAGUES,
+    MASTER_GAMES,
+    QUARANTINED_RESPONSES,
+)
 
 # A landed line that doesn't fit the declared schema is kept whole in `broken_line`.
 LANDED_LINES = f"{API_RESPONSES}, broken_line string"
@@ -217,7 +225,8 @@ def compact_table(
     """Rewrite a table's many small loads as one, while no other job is writing that table.
 
     Ordering it by `cluster_by` lets filters on those columns skip most files. For a table that a
-    stream keeps as a log, `log_keys` also drops all but each key's entry of the last batch.
+    stream keeps as a log, `log_keys` also drops all but each key's entry of the last batch. A table
+    that is kept in parts stays so, and its appended rows join their parts.
     """
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     if not paths[table]:
@@ -227,13 +236,19 @@ def compact_table(
     if log_keys:
         last_entry = F.max_by(F.struct(*rows.columns), "batch_id").alias("entry")
         rows = rows.groupBy(*log_keys).agg(last_entry).select("entry.*")
+
+    schema, folder_columns = rows.schema, []
+    if any(basename(path).startswith("part=") for path in paths[table]):
+        master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+        rows, folder_columns = with_part(rows, master_games), ["part"]
+
     if cluster_by:
         # The hash of the row lets a range end in the middle of a hot key.
-        order = [*cluster_by, F.xxhash64(*rows.columns)]
+        order = [*folder_columns, *cluster_by, F.xxhash64(*schema.names)]
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     else:
-        rows = rows.hint("rebalance")
+        rows = rows.hint("rebalance", *folder_columns)
 
-    target = paths.new_load(table, "snapshot")
-    rows.write.parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    target = paths.new_load(table, "part=" if folder_columns else "snapshot")
+    rows.write.partitionBy(folder_columns).parquet(target)
+    return spark.read.schema(schema).parquet(target).drop(*folder_columns)

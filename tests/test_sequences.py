@@ -398,3 +398,28 @@ def test_one_part_is_read_and_replaced_alone_while_others_append(spark, folder,
         partitions.replace_stored_part(
             spark, folder, source=str(source), **part | {"of_season": 2025}
         )
+
+
+@pytest.mark.parametrize(
+    ("compact", "options", "rows_left"),
+    [
+        (compact_repeated_collections, {}, 1),
+        (compact_table, dict(table="game_stats"), 3),
+        (compact_table, dict(table="game_stats", cluster_by=["game_id"]), 3),
+    ],
+)
+def test_compaction_keeps_a_table_in_its_parts(spark, folder, compact, options, rows_left):
+    row = dict(BOX_ROW, game_id="old", points=1)
+    rows = [row, row, dict(BOX_ROW, league_name="Sol-2")]
+    write_file(Path(folder, "game_stats.parquet"), "game_stats", rows)
+    partitions.partition_stored_tables(spark, folder, folder)
+    appended = Path(folder, "loads", "game_stats", "00000002-0-append")
+    write_file(appended / "rows.parquet", "game_stats", [row])
+    (appended / "_SUCCESS").touch()
+
+    assert "part" not in compact(spark, folder, folder, **options).columns
+    parts = [Path(path).name for path in TablePaths(spark, folder)["game_stats"]]
+    assert len(parts) == 2 and parts[0] == "part=Box.Apex.2020"
+    assert bag(stored(spark, "game_stats", folder).select("game_id", "points")) == bag(
+        [("old", 1)] * rows_left + [(None, None)]
+    )
