@@ -13,7 +13,10 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which zone-less times must not notice."""
+    """A session in a zone with daylight saving, which zone-less times must not notice.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         **SPARK_SETTINGS,
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -22,7 +25,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
