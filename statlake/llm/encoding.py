@@ -26,12 +26,12 @@ SEPARATOR = "\x01"
 WHITE_SPACE_PROBE = " One  two,\tthree's\n\n4.5\r\né\x0b\x0c- six "
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about LOOKUP_BYTES."""
+def gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `batch_bytes`."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        if (size := size + batch.nbytes) >= LOOKUP_BYTES:
+        if (size := size + batch.nbytes) >= batch_bytes:
             joined, waiting, size = pa.concat_batches(waiting), [], 0
             yield joined
     if waiting:
@@ -71,7 +71,7 @@ class TextEncoder:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For each short run of rows: the rows, all the ids of their `text`, and each count."""
         encode = self._by_words if self._drops_white_space else self._by_texts
-        for batch in _gathered(batches):
+        for batch in gathered(batches, LOOKUP_BYTES):
             for rows, ids, ends in encode(batch["text"].fill_null("")):
                 yield batch[rows], np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
 

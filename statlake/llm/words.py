@@ -58,21 +58,14 @@ class Shingles:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
 
-class Words:
-    """The words of several texts. Those of text `i` have the numbers `bounds[i]:bounds[i + 1]`.
+class Characters:
+    """A few strings as one array of characters, any run of which is hashed in constant time.
 
-    A word is a longest run of characters that `in_word` accepts; by default, of anything but white
-    space. Case is ignored, and a null text is empty. `starts` and `ends` count code points from
-    the start of the word's own text.
+    The words are the runs `firsts:stops`, and string `i` has `counts[i]` of them. Every character
+    outside a word hashes like a space, and at least one stands before and after each word.
     """
 
-    def __init__(
-        self, texts: pa.Array, in_word: Callable[[str], bool] = lambda char: not char.isspace()
-    ) -> None:
-        strings = [
-            raw.decode(errors="replace") if raw else ""
-            for raw in texts.cast(pa.large_binary()).to_pylist()
-        ]
+    def __init__(self, strings: list[str], in_word: Callable[[str], bool]) -> None:
         points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
         points = points.astype(np.intp)
 
@@ -85,25 +78,76 @@ class Words:
 
         inside = codes > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self._firsts, self._stops = edges[0::2], edges[1::2]
+        self.firsts, self.stops = edges[0::2], edges[1::2]
         origins = np.cumsum([1, *(len(string) + 1 for string in strings)])
-        self.bounds = np.searchsorted(self._firsts, origins)
-        self.counts = np.diff(self.bounds)
-        own_origin = np.repeat(origins[:-1], self.counts)
-        self.starts, self.ends = self._firsts - own_origin, self._stops - own_origin
+        self.counts = np.diff(np.searchsorted(self.firsts, origins))
+        self.origins = origins[:-1]
 
         self._powers = np.cumprod(np.full(len(codes), GOLDEN, np.uint64))
         codes *= self._powers
         self._sums = np.cumsum(codes, out=codes)
 
+    def hashes(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of every run `firsts:stops`. Spaces at a run's end don't change it."""
+        size = len(self._powers)
+        # A difference of prefix sums is the run's polynomial times a power that is divided out.
+        sums = self._sums[stops - 1] - self._sums[np.maximum(firsts - 1, 0)]
+        polynomials = sums * self._powers[size - 1 - firsts]
+        return mix(polynomials * np.uint64(pow(GOLDEN, 1 - size, 1 << 64)))
+
+
+def stretches(
+    texts: pa.Array, in_word: Callable[[str], bool]
+) -> Iterator[tuple[slice, int, Characters]]:
+    """The texts a little at a time: some rows, the code points skipped, and what comes then.
+
+    A long text is cut between words, so that the working arrays don't grow with its length.
+    """
+    for rows in slices(texts, SLICE_BYTES):
+        strings = [
+            raw.decode(errors="replace") if raw else ""
+            for raw in texts[rows].cast(pa.large_binary()).to_pylist()
+        ]
+        if len(text := strings[0]) <= SLICE_BYTES:
+            yield rows, 0, Characters(strings, in_word)
+            continue
+        stop = 0
+        while (start := stop) < len(text):
+            stop += SLICE_BYTES
+            while stop < len(text) and in_word(text[stop]):
+                stop += 1
+            yield rows, start, Characters([text[start:stop]], in_word)
+
+
+class Words:
+    """The words of several texts. Those of text `i` have the numbers `bounds[i]:bounds[i + 1]`.
+
+    A word is a longest run of characters that `in_word` accepts; by default, of anything but white
+    space. Case is ignored, and a null text is empty. `starts` and `ends` count code points from
+    the start of the word's own text. A long text takes a few numbers per word, not per character.
+    """
+
+    def __init__(
+        self, texts: pa.Array, in_word: Callable[[str], bool] = lambda char: not char.isspace()
+    ) -> None:
+        self._texts, self._in_word = texts, in_word
+        self.counts, starts, ends = np.zeros(len(texts), np.intp), [], []
+        for rows, skipped, characters in stretches(texts, in_word):
+            self.counts[rows] += characters.counts
+            origins = np.repeat(characters.origins - skipped, characters.counts)
+            starts.append(characters.firsts - origins)
+            ends.append(characters.stops - origins)
+        self._whole = [characters] if len(starts) == 1 else None
+        self.bounds = np.concatenate([[0], np.cumsum(self.counts)])
+        self.starts, self.ends = (np.concatenate([self.counts[:0], *own]) for own in (starts, ends))
+
     def hashes(self, max_chars: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first `max_chars` characters."""
-        firsts, stops, size = self._firsts, self._stops, len(self._powers)
-        if max_chars is not None:
-            stops = np.minimum(stops, firsts + max_chars)
-        # A difference of prefix sums is the word's polynomial times a power that is divided out.
-        polynomials = (self._sums[stops - 1] - self._sums[firsts - 1]) * self._powers[size - firsts]
-        return mix(polynomials * np.uint64(pow(GOLDEN, -size, 1 << 64)))
+        hashes = [np.empty(0, np.uint64)]
+        for own in self._whole or (own for *_, own in stretches(self._texts, self._in_word)):
+            stops = np.minimum(own.stops, own.firsts + max_chars) if max_chars else own.stops
+            hashes.append(own.hashes(own.firsts, stops))
+        return np.concatenate(hashes)
 
     def shingles(self, width: int, keep_short: bool = False) -> Shingles:
         """Every run of `width` words. With `keep_short`, a text of fewer words is one shingle."""
@@ -118,7 +162,7 @@ class Words:
         if keep_short:
             for text in np.flatnonzero((self.counts > 0) & (counts == 0)):
                 own = words[self.bounds[text] : self.bounds[text + 1]]
-                runs[self.bounds[text]] = (own * self._powers[: len(own)]).sum()
+                runs[self.bounds[text]] = (own * np.cumprod(np.full_like(own, GOLDEN))).sum()
                 counts[text] = 1
         hashes = mix(runs[ranges(self.bounds[:-1], counts)])
         return Shingles(hashes, np.concatenate([[0], np.cumsum(counts)]))

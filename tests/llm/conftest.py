@@ -10,8 +10,16 @@ from statlake.llm.encoding import DEFAULT_TOKENIZER
 
 
 @pytest.fixture(scope="session")
-def tokenizer():
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+def tokenizer_dir():
+    """The folder of vocabulary files."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR doesn't name the folder of tokenizers")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tokenizer(tokenizer_dir):
+    return Tokenizer.from_file(str(tokenizer_dir / DEFAULT_TOKENIZER))
 
 
 @pytest.fixture

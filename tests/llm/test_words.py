@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statlake.llm.words import Words, slices
+from statlake.llm.words import Words, slices, stretches
 from tests.llm.texts import shingles
 
 TEXTS = st.lists(st.none() | st.text("aAbé😀\x00., \n\u2003", max_size=40), min_size=1, max_size=6)
@@ -41,3 +41,15 @@ def test_a_prefix_hashes_like_the_same_whole_word():
 def test_slices_cover_all_rows_and_isolate_a_long_text():
     runs = list(slices(pa.array(["a", None, "b" * 5000, "", "c"]), max_bytes=200))
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 5)]
+
+
+def test_a_long_text_is_read_in_stretches_with_the_same_result(monkeypatch):
+    texts = pa.array(["tiny", "Über  den\nZaun " * 400 + "x" * 300 + " end", None, "a b"])
+    whole = Words(texts)
+    expected = [whole.bounds, whole.starts, whole.ends, whole.hashes(), whole.hashes(3)]
+
+    monkeypatch.setattr("statlake.llm.words.SLICE_BYTES", 100)
+    assert max(len(own.firsts) for *_, own in stretches(texts, str.isalnum)) < 30
+    cut = Words(texts)
+    found = [cut.bounds, cut.starts, cut.ends, cut.hashes(), cut.hashes(3)]
+    assert [own.tolist() for own in found] == [own.tolist() for own in expected]
