@@ -4,15 +4,16 @@ import duckdb
 import pytest
 
 from statlake.llm.decontamination import benchmark_leaks
+from statlake.llm.vector_codes import compressed_vectors
 from statlake.llm.web_archives import archive_inventory
 from statlake.sqltext import statement_for
 
 
-@pytest.mark.parametrize("job", [archive_inventory, benchmark_leaks])
+@pytest.mark.parametrize("job", [archive_inventory, benchmark_leaks, compressed_vectors])
 def test_a_job_matches_its_statement(spark, data_root, job):
     folder = data_root / "sf0.001"
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
+        for name in ("documents", "benchmark", "pages", "embeddings"):
             connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         result = connection.sql(statement_for(job))
         columns, expected = result.columns, result.fetchall()
