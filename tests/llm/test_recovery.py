@@ -5,12 +5,15 @@ import os
 import pytest
 from pyspark import TaskContext
 
+from statlake.llm.alignment import token_alignments
 from statlake.llm.chat import digest_conversations, format_conversations
+from statlake.llm.languages import language_predictions
 from statlake.llm.near_duplicates import near_duplicate_classes
 from statlake.llm.neighbours import nearest_neighbours
 from statlake.llm.packing import packed_pieces
 from statlake.llm.repeated_passages import repeated_passages
 from statlake.llm.token_files import token_file_inventory
+from statlake.llm.vector_codes import compressed_vectors
 from statlake.llm.web_archives import archive_inventory
 from tests.tables import bag
 
@@ -30,10 +33,13 @@ def conversation_digests(spark, data_dir):
         nearest_neighbours,
         repeated_passages,
         near_duplicate_classes,
+        language_predictions,
+        token_alignments,
+        compressed_vectors,
     ],
 )
 def test_a_worker_that_dies_after_its_first_batch_changes_no_row(
-    spark, data_root, monkeypatch, tmp_path, job
+    spark, data_root, tokenizer_dir, monkeypatch, tmp_path, job
 ):
     folder, frame = str(data_root / "sf0.001"), type(spark.range(0))
     expected, map_in_arrow = bag(job(spark, folder)), frame.mapInArrow
