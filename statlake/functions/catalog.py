@@ -19,6 +19,15 @@ NEXT_SEASON = CURRENT_SEASON + 1
 # Every season type that an endpoint may be asked for. Endpoints differ in how they spell preseason.
 SEASON_TYPES = ["Regular Season", "Playoffs", "Pre Season", "Preseason", "All Star", "IST"]
 
+# The columns that can identify a request, with their types.
+REQUEST_KEYS = {
+    "game_id": "string",
+    "player_id": "bigint",
+    "team_id": "bigint",
+    "season": "string",
+    "season_type": "string",
+}
+
 # The master table that lists each kind of id.
 MASTER_TABLES = {
     "game_id": "master_games",

@@ -1,4 +1,4 @@
-"""Two ways to match a large table, of which one key may hold a third, without a hot task."""
+"""Ways to match a large table, of which one key may hold a third, without a hot task."""
 
 import math
 from collections.abc import Sequence
@@ -78,3 +78,10 @@ def join_around_hot_keys(
     is_hot = key_hash.isin(hot_hashes)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a lookup of one row per key: by broadcast if it counts few, else around the hot keys."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_around_hot_keys(rows, lookup, keys, how)

@@ -6,6 +6,7 @@ summary from each slice to the next.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,16 @@ def number_all_rows(
     return sliced.select(*rows.columns, number.alias(name))
 
 
+def sum_preceding(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the integer `value` over all earlier rows. One row per slice is fetched."""
+    sliced = with_slices(rows, order)
+    totals = dict(sliced.groupBy("slice").agg(F.sum(value)).collect())
+    carried = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    in_slice = F.sum(value).over(Window.partitionBy("slice").orderBy("sequence")) - F.col(value)
+    total = F.get(F.lit(list(carried)), "slice") + in_slice
+    return sliced.select(*rows.columns, total.alias(name))
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:

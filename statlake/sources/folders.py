@@ -6,19 +6,24 @@ goes to a new folder `loads/<table>/<number>-<token>-<kind>`, which counts once
 
     append        adds rows to the table
     snapshot      is the whole table from now on
+    import        is a snapshot from outside, which may bring rows that the table never had
     part=<name>   is partitioned by `part`, and replaces every path that may hold rows of that part
+    patch         replaces some files; `loads/<table>/kept/` has a list of the paths that stay
 
 A part is named after an endpoint, or more finely `<endpoint>.<league>.<season>`. The part with the
 empty name is the whole table.
 
+A load can be made *along with* one of another table, whose token it then shares. It counts only once
+that one does, so a table and the ledgers about it change over together.
+
 Only one job at a time may write a given table.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, SparkSession
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TABLE_NAME = re.compile(r"\w[\w-]*")
-WHOLE_TABLE = ("-snapshot", "-part=")
+WHOLE_TABLE = ("-snapshot", "-import", "-part=")
 MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -38,6 +43,7 @@ class TablePaths(dict[str, list[str]]):
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+        self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         if not self._glob(data_dir):
@@ -50,6 +56,10 @@ class TablePaths(dict[str, list[str]]):
         self._folders = list(dict.fromkeys(qualified))
         self._written = set()
 
+    def current(self) -> "TablePaths":
+        """The same collection, with every table looked up anew."""
+        return TablePaths(self.spark, *self._folders)
+
     def __missing__(self, table: str) -> list[str]:
         return self.setdefault(table, self._look_up(table))
 
@@ -60,23 +70,42 @@ class TablePaths(dict[str, list[str]]):
         for folder in self._folders:
             paths += self._glob(f"{folder}/{table}.parquet")
             loads = self._finished_loads(f"{folder}/loads/{table}")
-            wholes = [place for place, load in enumerate(loads) if load.endswith(WHOLE_TABLE)]
+            ends = (*WHOLE_TABLE, "-patch")
+            wholes = [place for place, load in enumerate(loads) if load.endswith(ends)]
             for load in loads[max(wholes, default=0) :]:
                 kind = basename(load).split("-", 2)[2]
                 if kind == "append":
                     paths.append(load)
-                elif kind == "snapshot":
+                elif kind in ("snapshot", "import"):
                     paths = [load]
+                elif kind == "patch":
+                    kept = self._read_lines(f"{dirname(load)}/kept/{basename(load)}")
+                    paths = [folder + path if path.startswith("/") else path for path in kept]
+                    paths += self._glob(f"{load}/part=*") or [load]
                 else:
                     paths = [path for path in paths if not may_hold_part(path, kind)]
                     paths += self._glob(f"{load}/part=*")
         return paths
 
     def _finished_loads(self, home: str) -> list[str]:
-        return [dirname(marker) for marker in self._glob(f"{home}/[0-9]*/_SUCCESS")]
-
-    def new_load(self, table: str, kind: str) -> str:
-        """The folder for a table's next load. It sorts after all others, even unfinished ones."""
+        def marked(folder: str) -> dict[str, str]:
+            loads = map(dirname, self._glob(f"{folder}/[0-9]*/_SUCCESS"))
+            return {load: basename(load).split("-")[1] for load in loads}
+
+        tokens = marked(home)
+        leaders = {token.partition(".")[2] for token in tokens.values()} - {""}
+        finished = {
+            f"{token}.{leader}"
+            for leader in leaders
+            for token in marked(f"{dirname(home)}/{leader}").values()
+        }
+        return [load for load, token in tokens.items() if "." not in token or token in finished]
+
+    def new_load(self, table: str, kind: str, along_with: str | None = None) -> str:
+        """The folder for a table's next load. It sorts after all others, even unfinished ones.
+
+        A load that is made `along_with` the folder of another must be written before that one.
+        """
         if not TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} is not a plain table name")
         if not self._hadoop_conf.getBoolean(MARKER_SETTING, True):
@@ -86,14 +115,45 @@ class TablePaths(dict[str, list[str]]):
         self._written.add(table)
         home = f"{self._folders[-1]}/loads/{table}"
         numbers = [int(basename(load).split("-")[0]) for load in self._glob(f"{home}/[0-9]*")]
-        return f"{home}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}-{kind}"
-
-    def arrivals(self, table: str, checkpoint: str) -> str:
-        """A pattern of the files for a stream: the table at its first run, and later appends.
+        token = uuid.uuid4().hex[:12]
+        if along_with is not None:
+            token = f"{basename(along_with).split('-')[1]}.{basename(dirname(along_with))}"
+        return f"{home}/{max(numbers, default=0) + 1:08d}-{token}-{kind}"
+
+    def new_patch(self, table: str, replaced: Collection[str]) -> str:
+        """The folder for a load that takes the place of some of a table's files, and of no other."""
+        replaced, listed = set(replaced), []
+        opened = {dirname(file) for file in replaced}
+        for path in self[table]:
+            listed += self._glob(f"{path}/[^_.]*") if path in opened else [path]
+        if strays := replaced.difference(listed):
+            raise ValueError(f"{min(strays)} is in a subfolder of {table}; run compact_table first")
+
+        target = self.new_load(table, "patch")
+        # Paths within the folder are kept relative, so that a copy of it stands alone.
+        home = self._folders[-1]
+        kept = [path for path in listed if path not in replaced]
+        lines = [path[len(home) :] if path.startswith(f"{home}/") else path for path in kept]
+        self._write_lines(f"{dirname(target)}/kept/{basename(target)}", lines)
+        return target
+
+    def _read_lines(self, name: str) -> list[str]:
+        path = self._hadoop_path(name)
+        with closing(path.getFileSystem(self._hadoop_conf).open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def _write_lines(self, name: str, lines: list[str]) -> None:
+        path = self._hadoop_path(name)
+        with closing(path.getFileSystem(self._hadoop_conf).create(path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def arrivals(self, table: str, checkpoint: str, *notices: str) -> str:
+        """A pattern of the files for a stream: the table at its first run, and later new rows.
 
         A file stream cannot see `_SUCCESS`, so the pattern names each finished load and must be
-        made anew for every run. Later rewrites only repeat rows, and are left out. A folder beside
-        the stream's `checkpoint` remembers the load that it began at.
+        made anew for every run. Later rewrites are left out: one that corrects rows says so in a
+        table of `notices`, whose loads all arrive. A folder beside the stream's `checkpoint`
+        remembers the load that it began at.
         """
         home = self._folders[0]
         loads = self._finished_loads(f"{home}/loads/{table}")
@@ -105,12 +165,12 @@ class TablePaths(dict[str, list[str]]):
 
         start = basename(starts[0])
         first = f"{table}.parquet" if start == "0" else f"loads/{table}/{start}"
-        appends = [
-            name for name in map(basename, loads) if name > start and name.endswith("-append")
-        ]
-        patterns = [
-            first.replace("-part=", "-part=/part=*"), *(f"loads/{table}/{n}" for n in appends)
-        ]
+        later = [load for load in loads if basename(load) > start]
+        arrived = [load for load in later if load.endswith(("-append", "-import"))]
+        for name in notices:
+            arrived += self._finished_loads(f"{home}/loads/{name}")
+        patterns = [first.replace("-part=", "-part=/part=*")]
+        patterns += [load.removeprefix(f"{home}/") for load in arrived]
         # The last alternative matches nothing, but keeps this a pattern if the table is absent.
         return f"{home}/{{{','.join(patterns)},loads/{table}/none}}"
 
@@ -142,11 +202,16 @@ def part_name(*values: Column) -> Column:
     return F.concat_ws(".", *names)
 
 
+def part_of(path: str) -> str | None:
+    """The `part=<name>` of a part's folder or of a file in it; None for any other path."""
+    return next((name for name in path.split("/")[-2:] if name.startswith("part=")), None)
+
+
 def may_hold_part(path: str, part: str) -> bool:
     """Whether a path was never split into parts, or is one that overlaps `part=<name>`."""
-    if part == "part=" or not basename(path).startswith("part="):
+    if part == "part=" or not (own_part := part_of(path)):
         return True
-    return all(own == other for own, other in zip(basename(path).split("."), part.split(".")))
+    return all(own == other for own, other in zip(own_part.split("."), part.split(".")))
 
 
 def full_schema(spark: SparkSession, declared: str, paths: list[str]) -> StructType:
@@ -179,6 +244,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a pattern."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return bool(file_system.globStatus(path))
+
+
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The full URI of a folder as Spark resolves it, for tasks that open files by other means."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
