@@ -1,216 +1,193 @@
 """Finding benchmark items that have leaked into documents, by MinHash containment search.
 
-An item is contained in a document to the degree that the document has its word shingles. MinHash
-measures Jaccard similarity instead, which is tiny for a sentence in a book. As in LSH Ensemble
-(Zhu et al., 2016), items are therefore partitioned by size, and each partition turns the wanted
-containment into a Jaccard similarity of its own. Documents are sketched in overlapping windows
-that suit each partition, so that this similarity is never small. Candidates are then verified
-exactly, against the whole document.
-
-The index goes to the documents, which are never shuffled.
+An item is contained in a document to the degree that the document has its word shingles. An item's
+least hashes are a uniform sample of those shingles, so the share of them that a document has
+anywhere estimates the containment, however long the document is and however far apart the pieces
+lie (Koslicki and Zabeti, 2019). As in LSH Ensemble (Zhu et al., 2016), items are partitioned by
+size, and each partition has its own sketch size and number of hashes that must agree. Candidates
+are then verified exactly, on all of the item's shingles.
+
+Texts are never shuffled, and no machine holds the benchmark: a filter of bounded size picks the few
+hashes of a document that may be an item's, and these are joined.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from functools import cache
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from statlake.llm.words import SMALL_BATCHES, Shingles, Words, mix, ranges, slices
+from statlake.llm.key_filter import KeyFilter
+from statlake.llm.words import SMALL_BATCHES, Words, slices
+from statlake.operators.joins import join_around_hot_keys
+from statlake.sources.folders import ensure_checkpoint_dir
 
-N_HASHES = 64
+# The chance that a sketch overlooks a document with the wanted containment is kept below this.
+MISS_CHANCE = 1e-6
 
-# The chance that the sketches overlook a passage with the wanted containment is kept below this.
-MISS_CHANCE = 1e-5
+ITEMS = "item_id bigint, width bigint, shingles array<bigint>, sketch_size bigint, needed bigint"
 
-SMALLEST_PARTITION = 16
 
-# One index holds about this much benchmark text; an item counts for its signature too.
-INDEX_BYTES = 32 << 20
-ITEM_BYTES = 12 * N_HASHES
+def _least_shared(n_shingles: int, threshold: float) -> int:
+    return max(1, math.ceil(threshold * n_shingles - 1e-9))
 
-LEAK = pa.struct(
-    {"item_id": pa.int64(), "shared_shingles": pa.int64(), "item_shingles": pa.int64()}
-)
 
+def sketch_plan(largest: int, threshold: float) -> tuple[int, int]:
+    """The sketch size for items of up to `largest` shingles, and how many hashes must agree.
 
-def agreements_needed(similarity: float) -> int:
-    """How many of the hashes agree, but for MISS_CHANCE, at this Jaccard similarity or above."""
-    chance_of_no_more = 0.0
-    for count in range(N_HASHES):
-        chance = similarity**count * (1 - similarity) ** (N_HASHES - count)
-        chance_of_no_more += math.comb(N_HASHES, count) * chance
-        if chance_of_no_more > MISS_CHANCE:
-            return count
-    return N_HASHES
-
-
-def _hash_values(shingles: np.ndarray) -> np.ndarray:
-    """Every shingle's value under each hash function, along a new last axis."""
-    multipliers = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    return shingles.astype(np.uint32)[..., None] * multipliers
-
-
-class Postings:
-    """Which items have a key. A bit table answers first, since nearly all lookups find nothing."""
-
-    def __init__(self, keys: np.ndarray, items: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self._keys, self._items = keys[order], items[order]
-        self._may_exist = np.zeros(1 << min(24, len(keys).bit_length() + 6), bool)
-        self._may_exist[keys & (len(self._may_exist) - 1)] = True
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every match, as the position among `keys` and the item."""
-        places = np.flatnonzero(self._may_exist[keys & (len(self._may_exist) - 1)])
-        firsts = np.searchsorted(self._keys, keys[places])
-        counts = np.searchsorted(self._keys, keys[places], "right") - firsts
-        return np.repeat(places, counts), self._items[ranges(firsts, counts)]
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """The MinHash signatures of consecutive blocks of shingles; text `i` has `counts[i]` blocks."""
-
-    signatures: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, shingles: Shingles, size: int) -> "Blocks":
-        """Blocks of `size` shingles. A text's last block is filled up with its last shingle."""
-        counts = -(-np.diff(shingles.bounds) // size)
-        firsts = np.repeat(shingles.bounds[:-1], counts) + size * ranges(0, counts)
-        lasts = np.repeat(shingles.bounds[1:] - 1, counts)
-        columns = (shingles.hashes[np.minimum(firsts + step, lasts)] for step in range(size))
-        return cls(reduce(np.minimum, map(_hash_values, columns)), counts)
-
-    def windows(self) -> "Blocks":
-        """Every block together with the next of its text. A run of a block's size lies in one."""
-        lasts = np.repeat(np.cumsum(self.counts) - 1, self.counts)
-        following = np.minimum(np.arange(len(lasts)) + 1, lasts)
-        return Blocks(np.minimum(self.signatures, self.signatures[following]), self.counts)
-
-    def every_other(self) -> "Blocks":
-        """Of windows, those that don't overlap: blocks of twice the size."""
-        return Blocks(self.signatures[ranges(0, self.counts) % 2 == 0], (self.counts + 1) // 2)
-
-
-class ContainmentIndex:
-    """Benchmark items, partitioned by the power of two that their number of shingles is within.
-
-    An item with so few distinct shingles that no sketch is sure to find it is indexed by those
-    shingles themselves.
+    A document at the threshold has that many but for MISS_CHANCE, or for certain where the items
+    are so small that it cannot lack more. The sketch grows until that is a telling share of it.
     """
-
-    def __init__(self, items: pa.Table, threshold: float, shingle_words: int) -> None:
-        self._shingle_words, self._item_ids = shingle_words, items["item_id"].to_pylist()
-        texts, spans, self._sets = items["text"].combine_chunks(), [], []
-        for rows in slices(texts):
-            shingles = Words(texts[rows], str.isalnum).shingles(shingle_words)
-            spans += np.diff(shingles.bounds).tolist()
-            self._sets += map(np.unique, np.split(shingles.hashes, shingles.bounds[1:-1]))
-        self._min_shared = [max(1, math.ceil(threshold * len(own) - 1e-9)) for own in self._sets]
-
-        self._needed, keys = np.zeros(len(spans), np.int64), {}
-        for item, (span, own, shared) in enumerate(zip(spans, self._sets, self._min_shared)):
-            size = max(SMALLEST_PARTITION, 1 << (span - 1).bit_length())
-            if span:
-                self._needed[item] = agreements_needed(shared / (2 * size + len(own) - shared))
-            if self._needed[item]:
-                keys.setdefault(size, {})[item] = _hash_values(own).min(axis=0)
-            else:
-                keys.setdefault(1, {})[item] = own
-        self._partitions = {
-            size: Postings(
-                np.concatenate([*own.values()]), np.repeat([*own], [*map(len, own.values())])
-            )
-            for size, own in keys.items()
-        }
-
-    def _candidates(self, shingles: Shingles) -> Iterator[tuple[int, int]]:
-        """Pairs of a text and an item that agrees with one of its windows in enough hashes."""
-        n_items = len(self._sets)
-        if 1 in self._partitions:
-            places, items = self._partitions[1].look_up(shingles.hashes)
-            yield from zip(np.searchsorted(shingles.bounds, places, "right") - 1, items)
-
-        blocks, size = Blocks.of(shingles, SMALLEST_PARTITION), SMALLEST_PARTITION
-        while size <= max(self._partitions, default=0):
-            windows = blocks.windows()
-            if size in self._partitions:
-                places, items = self._partitions[size].look_up(windows.signatures.ravel())
-                pairs, agreeing = np.unique(
-                    places // N_HASHES * n_items + items, return_counts=True
+    may_lack = largest - _least_shared(largest, threshold)
+    for size in count(1):
+        chances = (
+            math.comb(size, agreeing) * threshold**agreeing * (1 - threshold) ** (size - agreeing)
+            for agreeing in range(size)
+        )
+        needed = max(size - may_lack, sum(total <= MISS_CHANCE for total in accumulate(chances)))
+        if needed >= threshold * size / 2:
+            return size, needed
+
+
+def _sketch_items(
+    benchmark: DataFrame, threshold: float, shingle_words: int, min_item_words: int
+) -> DataFrame:
+    """Each distinct item, numbered as `item`, with its shingles sorted: first comes its sketch."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan_for = cache(sketch_plan)
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                words = Words(batch["text"][rows], str.isalnum)
+                usable = np.flatnonzero(words.counts >= max(min_item_words, 1))
+                widths = np.minimum(words.counts[usable], shingle_words)
+                runs = {width: words.shingles(width) for width in set(widths.tolist())}
+                sets = [np.unique(runs[w].of(n)).view(np.int64) for n, w in zip(usable, widths)]
+
+                plans = np.zeros((len(sets), 2), np.int64)
+                for plan, size in zip(plans, map(len, sets)):
+                    plan[:] = plan_for(1 << (size - 1).bit_length(), threshold)
+                    if size <= plan[0]:
+                        plan[:] = size, _least_shared(size, threshold)
+                yield pa.record_batch(
+                    {
+                        "item_id": batch["item_id"][rows].take(usable),
+                        "width": widths,
+                        "shingles": pa.array(sets, pa.list_(pa.int64())),
+                        "sketch_size": plans[:, 0],
+                        "needed": plans[:, 1],
+                    }
                 )
-                window, item = np.divmod(pairs[agreeing >= self._needed[pairs % n_items]], n_items)
-                yield from zip(np.searchsorted(np.cumsum(windows.counts), window, "right"), item)
-            blocks, size = windows.every_other(), 2 * size
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For every text, the list of items that it is verified to contain."""
-        leaks = [[] for _ in range(len(texts))]
-        for rows in slices(texts):
-            shingles = Words(texts[rows], str.isalnum).shingles(self._shingle_words)
-            candidates = sorted(set(self._candidates(shingles)))
-            in_order = {text: np.sort(shingles.of(text)) for text in dict(candidates)}
-            for text, item in candidates:
-                own, wanted = in_order[text], self._sets[item]
-                shared = np.sum(own[np.searchsorted(own, wanted).clip(max=len(own) - 1)] == wanted)
-                if shared >= self._min_shared[item]:
-                    leaks[rows.start + text].append((self._item_ids[item], shared, len(wanted)))
-        return pa.array(leaks, pa.list_(LEAK))
-
-
-def _leak_columns(
+
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    items = texts.mapInArrow(sketch, ITEMS)
+    return items.withColumn("item", F.monotonically_increasing_id()).checkpoint()
+
+
+def _row_key() -> Column:
+    """Tells rows apart unless both id and text are equal, and spreads the copies of a text."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
+def _hits(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each document, numbered as `row`, with those of its shingles that some item may have."""
+    widths = [width for (width,) in items.select("width").distinct().collect()]
+    known = KeyFilter(items.select(F.explode("shingles")))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                words, found = Words(batch["text"][rows], str.isalnum), [np.empty((0, 2), np.int64)]
+                for shingles in map(words.shingles, widths):
+                    places = np.flatnonzero(known.passes(shingles.hashes))
+                    texts = np.searchsorted(shingles.bounds, places, "right") - 1
+                    found.append(np.column_stack([texts, shingles.hashes[places].view(np.int64)]))
+                texts, keys = np.unique(np.concatenate(found), axis=0).T
+                texts, firsts = np.unique(texts, return_index=True)
+                keys = pa.ListArray.from_arrays(np.append(firsts, len(keys)), keys)
+                yield batch[rows].drop_columns("text").take(texts).append_column("keys", keys)
+
+    return (
+        documents.select(F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), "text")
+        .mapInArrow(screen, "doc_id bigint, row_key bigint, keys array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id())
+        .checkpoint()
+        .select("row", "doc_id", "row_key", F.explode("keys").alias("key"))
+    )
+
+
+def _leaks(
+    documents: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    index_bytes: int = INDEX_BYTES,
-) -> Iterator[Column]:
-    """For every shard of the benchmark, a column of the shard's items that `text` contains.
-
-    Shards are cut so that each index is small enough to send to all tasks.
-    Most benchmarks are one shard.
-    """
-    benchmark.sparkSession.conf.set(*SMALL_BATCHES)
-    item_id = F.col("item_id").cast("bigint")
-    items = benchmark.select(item_id, "text").dropna(subset="text").distinct()
-    total = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0
-    n_shards = total // index_bytes + 1
-    for shard in range(n_shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        index = ContainmentIndex(own.toArrow(), threshold, shingle_words)
-        yield F.arrow_udf(index.search, from_arrow_type(pa.list_(LEAK)))("text")
+    min_item_words: int = 2,
+) -> DataFrame:
+    """Every verified pair of a document's row and an item."""
+    if not 0.1 <= threshold <= 1:
+        raise ValueError("The threshold must be from 0.1 to 1")
+    ensure_checkpoint_dir(documents.sparkSession)
+    documents.sparkSession.conf.set(*SMALL_BATCHES)
+    items = _sketch_items(benchmark, threshold, shingle_words, min_item_words)
+    hits = _hits(documents, items)
+
+    # A document with `needed` hashes of a sketch has one besides the commonest `needed - 1`. Those
+    # are not looked up, so a stock phrase doesn't pair all its documents with all its items.
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "key")
+    probes = (
+        items.withColumn("key", F.explode(F.slice("shingles", 1, F.col("sketch_size"))))
+        .select("item", "needed", "key")
+        .join(hits.groupBy("key").count(), "key")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") >= F.col("needed"))
+        .select("key", "item")
+    )
+    candidates = join_around_hot_keys(hits, probes, ["key"], "inner").drop("key").distinct()
+
+    item_shingles = F.size("shingles").cast("bigint").alias("item_shingles")
+    pair = ["row", "doc_id", "row_key", "item", "item_id"]
+    return (
+        join_around_hot_keys(candidates.checkpoint(), items, ["item"], "inner")
+        .select(*pair, item_shingles, F.explode("shingles").alias("key"))
+        .join(hits.select("row", "key"), ["row", "key"], "left_semi")
+        .groupBy(*pair, "item_shingles")
+        .agg(F.count("*").alias("shared_shingles"))
+        .where(F.col("shared_shingles") >= threshold * F.col("item_shingles") - 1e-9)
+    )
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Each row of `documents` (doc_id, text) with each item of `benchmark` that it contains.
 
     `containment` is the exact share of the item's distinct shingles that the document has anywhere.
-    `settings` are its `threshold` (0.8), `shingle_words` (5) and `index_bytes`. Words are runs of
-    letters and digits in any case, so new punctuation or line breaks hide nothing.
+    `settings` are its `threshold` (0.8), `shingle_words` (5) and `min_item_words` (2). Words are
+    runs of letters and digits in any case, so new punctuation or line breaks hide nothing.
 
-    A null text, or one with fewer words than a shingle, neither contains nor is contained. Equal
-    benchmark rows count once. Documents with null or repeated ids are searched like any other.
+    An item with fewer words than a shingle is one shingle, unless it has under `min_item_words`: a
+    lone word proves no leak. A null or empty text neither contains nor is contained, and a long one
+    is searched whole. Equal benchmark rows count once. Documents with null or repeated ids are
+    searched like any other, and other columns are ignored.
     """
-    found = [
-        documents.select("doc_id", F.inline(leaks))
-        for leaks in _leak_columns(benchmark, **settings)
-    ]
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.unionByName, found).withColumn("containment", containment)
+    containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
+    leaks = _leaks(documents, benchmark, **settings)
+    return leaks.select("doc_id", "item_id", "shared_shingles", "item_shingles", containment)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of `documents` in which `find_contamination` finds no item, as they are."""
-    for leaks in _leak_columns(benchmark, **settings):
-        documents = documents.where(F.size(leaks) == 0)
-    return documents
+    """The rows of `documents` in which `find_contamination` finds no item, with all their columns.
+
+    Only the few rows that a filter of the contaminated ones passes go through a join.
+    """
+    leaked = _leaks(documents, benchmark, **settings).select("row_key").distinct().checkpoint()
+    is_suspect = KeyFilter(leaked).may_hold(_row_key())
+    keyed = _row_key().alias("row_key"), F.struct("*").alias("row")
+    suspects = documents.where(is_suspect).select(*keyed)
+    cleared = suspects.join(leaked, "row_key", "left_anti").select("row.*")
+    return documents.where(~is_suspect).union(cleared)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,16 @@ WITH texts AS (
     SELECT NULL, item_id, text FROM benchmark
 ), words AS (
     SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM words WHERE doc_id IS NULL AND len(words) > 1
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
         item_id,
-        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS shingle
-    FROM words
+        unnest([
+            array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)
+        ]) AS shingle
+    FROM words JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 5)
 ), items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS item_shingles
     FROM shingles

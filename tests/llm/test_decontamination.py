@@ -4,14 +4,20 @@ import random
 
 import pytest
 
+from statlake.llm import key_filter
 from statlake.llm.decontamination import drop_contaminated, find_contamination
+from statlake.operators.joins import join_around_hot_keys
 from tests.llm.texts import prose, shingles, table
+from tests.tables import bag
 
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("threshold, index_bytes", [(0.8, 1 << 20), (0.5, 12_000)])
-def test_whole_edited_and_split_items_are_found_at_every_size(spark, threshold, index_bytes):
+@pytest.mark.parametrize("threshold, filter_words", [(0.8, 1 << 20), (0.5, 100)])
+def test_whole_edited_and_split_items_are_found_at_every_size(
+    spark, monkeypatch, threshold, filter_words
+):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
     rng = random.Random(0)
     items = [
         prose(rng, n) for n in (3, 5, 6, 9, 14, 20, 21, 36, 37, 60, 130, 700) for _ in range(2)
@@ -28,14 +34,14 @@ def test_whole_edited_and_split_items_are_found_at_every_size(spark, threshold,
 
     expected = []
     for doc_id, body in enumerate(bodies):
-        own = set(shingles(body))
-        for item_id, wanted in enumerate(set(shingles(item)) for item in items):
-            if wanted and (share := len(own & wanted) / len(wanted)) >= threshold:
+        own = {*shingles(body), *shingles(body, 3)}
+        for item_id, wanted in enumerate(set(shingles(item) or [tuple(item)]) for item in items):
+            if (share := len(own & wanted) / len(wanted)) >= threshold:
                 expected.append((doc_id, item_id, len(own & wanted), len(wanted), share))
 
     documents = table(spark, enumerate(map(" ".join, bodies)))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
-    found = find_contamination(documents, benchmark, threshold=threshold, index_bytes=index_bytes)
+    found = find_contamination(documents, benchmark, threshold=threshold)
     assert sorted(found.collect()) == expected
     assert 100 < len(expected) < len(bodies) and min(row[4] for row in expected) < 0.9
 
@@ -49,10 +55,23 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     documents = table(
         spark, [(1, leaked), (None, leaked), (1, "yes"), (1, "yes"), (2, None), (3, "")]
     )
-    assert [row[:2] for row in find_contamination(documents, benchmark).collect()] == [
-        (1, 1), (None, 1)
-    ]
+    found = find_contamination(documents, benchmark).select("doc_id", "item_id")
+    assert bag(found) == bag([(1, 1), (None, 1)])
     assert drop_contaminated(documents, benchmark).collect() == documents.collect()[2:]
 
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 6
     assert find_contamination(table(spark, []), benchmark).collect() == []
+
+
+def test_items_scattered_over_a_document_are_all_found_even_under_hot_keys(spark, monkeypatch):
+    monkeypatch.setitem(join_around_hot_keys.__kwdefaults__, "hot_key_rows", 3)
+    rng, items, texts = random.Random(1), [], []
+    for n_words, n_pieces in [(60, 3), (130, 6), (260, 12)] * 100:
+        item = prose(rng, n_words)
+        cuts = [n_words * piece // n_pieces for piece in range(n_pieces + 1)]
+        items.append(" ".join(item))
+        texts.append((" x" * 1200 + " ").join(" ".join(item[a:b]) for a, b in zip(cuts, cuts[1:])))
+    rows = [*enumerate(texts), *[(0, texts[0])] * 5]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = find_contamination(table(spark, rows), benchmark)
+    assert bag(found.select("doc_id", "item_id")) == bag((number, number) for number, _ in rows)
