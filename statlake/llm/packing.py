@@ -1,80 +1,117 @@
 """Packing documents into training sequences that each hold the wanted mixture of sources.
 
 Every source is a queue of tokens, and a deficit round-robin serves the queues: in each round a
-queue earns its quantum, sends as many whole tokens as it has earned, and carries the rest over as
-its deficit. The quanta add up to one sequence, so every sequence gets one round's worth.
+queue earns its quantum, and once its deficit reaches a turn it sends that many tokens and carries
+the rest over. The quanta add up to one sequence, so every sequence gets one round's worth. A large
+source has a turn in every round, and a small one saves up, so that it isn't cut into crumbs.
 
-As documents may be cut anywhere, a queue has sent exactly `floor(rounds * quantum)` tokens after
-any number of rounds. A task can therefore take up the schedule, with all deficits, at the point
-where its own stretch of a queue begins. No task waits for another, and no token is shuffled.
+As documents may be cut anywhere, the round of every turn follows from the queue's quantum alone.
+The schedule is therefore a sort and a running sum over the turns, for any number of sources, and no
+task waits for another's deficits. Texts are not shuffled, and their tokens only once.
 """
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.encoding import TextEncoder
 from statlake.llm.words import SMALL_BATCHES, slices
-from statlake.sources.folders import ensure_checkpoint_dir
+from statlake.operators.joins import join_lookup
+from statlake.operators.ordering import sum_preceding
+from statlake.sources.folders import scratch_folder
 
 SEQUENCE_LENGTH = 2048
 
-# Quanta and deficits are whole multiples of 2**-16 tokens, so that all tasks round alike.
-FRACTION_BITS = 16
+# Turns are put in order this many rounds at a time.
+ROUNDS_PER_EPOCH = 256
 
+TOKENIZED = "doc_id bigint, source string, text_hash bigint, doc_tokens bigint, ids binary"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, source string, ids array<int>"
 )
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """The schedule for queues of `totals` tokens that earn `quanta` (in fixed point) a round."""
+def _queues(
+    lined_up: DataFrame, weights: Mapping[str, float], sequence_length: int, min_turn_tokens: int
+) -> DataFrame:
+    """Per source: where its `queue` starts, its `quantum`, its `turn` and its first `deficit`."""
+    weight = F.lit(None).cast("double")
+    if weights:
+        by_source = F.map_from_arrays(F.lit(list(weights)), F.lit([*map(float, weights.values())]))
+        weight = F.try_element_at(by_source, "source.source")
+    queues = (
+        lined_up.groupBy("source")
+        .agg(F.min("before").alias("queue"), F.sum("doc_tokens").alias("total"))
+        .withColumn("weight", weight)
+        .checkpoint()
+    )
+
+    # Sources without a weight earn at least a token a round together, so that they drain.
+    total = F.col("total")
+    unweighted = queues.where(F.isnull("weight")).agg(F.sum(total)).first()[0] or 1
+    left_over = max((1 - sum(weights.values())) * sequence_length, 1.0)
+    quantum = F.coalesce(F.col("weight") * sequence_length, total / unweighted * left_over)
+    least_turn = F.when(F.isnull("weight"), F.least(total, F.lit(min_turn_tokens))).otherwise(1)
+    turn = F.least(F.greatest(quantum, least_turn), F.lit(sequence_length))
+
+    # Queues that save up start at different deficits, or else equal ones would all send at once.
+    deficit = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * (turn - quantum)
+    return queues.withColumns({"quantum": quantum, "turn": turn, "deficit": deficit})
 
-    totals: np.ndarray
-    quanta: np.ndarray
 
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """Per number of rounds and queue, the tokens sent. An empty queue is passed over."""
-        rounds_to_empty = -(-(self.totals << FRACTION_BITS) // self.quanta)
-        earned = np.minimum(rounds[:, None], rounds_to_empty) * self.quanta
-        return np.minimum(earned >> FRACTION_BITS, self.totals)
+def deal_turns(queued: DataFrame) -> DataFrame:
+    """Run the round-robin: each `row` is sent in stretches, from `start` to their `place`.
 
-    def turns(self, queue: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each turn that sends tokens `start:stop` begins, in its queue and in the output."""
-        quantum = int(self.quanta[queue])
-        first, last = (((count << FRACTION_BITS) - 1) // quantum for count in (start + 1, stop))
-        sent = self.sent(np.arange(first, last + 2))
-        # The queues ahead of this one have had their turn of the round already.
-        in_output = sent[1:, :queue].sum(axis=1) + sent[:-1, queue:].sum(axis=1)
-        in_queue = np.maximum(sent[:-1, queue], start)
-        return in_queue, in_output + in_queue - sent[:-1, queue]
+    A row has `doc_tokens`, from the token `first` of its `queue` on, and the queue's `total`,
+    `quantum`, `turn` and first `deficit`. A queue's last turn may be short, and is sent as soon as
+    it has been earned. Within a round, queues are served in ascending order.
+    """
+    first, turn, number = F.col("first"), F.col("turn"), F.col("number")
+    stop = first + F.col("doc_tokens")
+
+    def sent_before(turns: Column) -> Column:
+        return F.least(F.greatest(F.floor(turns * turn), first), stop)
+
+    owed = F.least((number + 1) * turn, F.col("total")) - F.col("deficit")
+    saved_up = F.greatest(F.ceil(owed / F.col("quantum")) - 1, F.lit(0))
+    own_turns = F.sequence(F.floor(first / turn), F.floor(stop / turn) + 1)
+    stretches = (
+        queued.withColumn("number", F.explode(own_turns))
+        .select(
+            "row",
+            (sent_before(number) - first).alias("start"),
+            (sent_before(number + 1) - sent_before(number)).alias("length"),
+            F.when(turn == F.col("quantum"), number).otherwise(saved_up).alias("round"),
+            (F.col("queue") + sent_before(number)).alias("in_line"),
+        )
+        .where(F.col("length") > 0)
+        .withColumn("epoch", F.floor(F.col("round") / ROUNDS_PER_EPOCH))
+    )
+    sizes = stretches.groupBy("epoch").agg(F.sum("length").alias("size"))
+    epochs = sum_preceding(sizes, ["epoch"], "size", "epoch_start")
+    sent = F.sum("length").over(Window.partitionBy("epoch").orderBy("round", "in_line"))
+    place = F.col("epoch_start") + sent - F.col("length")
+    return stretches.join(epochs, "epoch").select("row", "start", place.alias("place"))
 
 
-def _cut_pieces(
-    documents: pa.RecordBatch, start: int, schedule: RoundRobin, length: int, dtype: np.dtype
-) -> pa.RecordBatch:
-    """Cut consecutive documents of one queue, from its token `start` on, into their pieces."""
+def _cut_pieces(documents: pa.RecordBatch, length: int, dtype: np.dtype) -> pa.RecordBatch:
+    """Cut documents where their `stretches` start, and where one runs over a sequence's end."""
     ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), dtype).astype("<u4")
-    doc_tokens = documents["doc_tokens"].to_numpy()
+    doc_tokens, stretches = documents["doc_tokens"].to_numpy(), documents["stretches"]
     doc_starts = np.cumsum(doc_tokens) - doc_tokens
 
-    turn_starts, turn_places = schedule.turns(
-        documents["queue"][0].as_py(), start, start + len(ids)
-    )
-    turn_starts -= start
+    turn_starts, turn_places = (own.to_numpy() for own in stretches.flatten().flatten())
+    turn_starts = turn_starts + np.repeat(doc_starts, stretches.value_lengths())
     # No turn is longer than a sequence, so it runs over the end of one at most.
     overflows = turn_starts + length - turn_places % length
     overflows = overflows[overflows < np.append(turn_starts[1:], len(ids))]
 
-    starts = np.unique(np.concatenate([doc_starts, turn_starts, overflows]))
+    starts = np.sort(np.concatenate([turn_starts, overflows]))
     stops = np.append(starts[1:], len(ids))
     document = np.searchsorted(doc_starts, starts, "right") - 1
     turn = np.searchsorted(turn_starts, starts, "right") - 1
@@ -108,33 +145,22 @@ def pack_documents(
     CRC-32 of those as little-endian 32-bit integers. It lies at `offset` in `sequence_id`.
     Sequences count from 0, and all but the last are full.
 
-    `weights` gives sources their share of a sequence; all others share what is left of 1. A source
-    that runs out leaves its room to the rest. Without weights, a source's share is its share of all
-    tokens, so every sequence mirrors the corpus. Sources with too little text for `min_turn_tokens`
-    a sequence then form one queue together, as they would otherwise be cut into crumbs.
+    `weights` gives sources their share of a sequence; all others share what is left of 1, by their
+    sizes. Without weights every sequence thus mirrors the corpus. A source that runs out leaves its
+    room to the rest. One without a weight that earns under `min_turn_tokens` a sequence sends that
+    many at a time, so what it has sent is always within one turn of what it has earned.
 
     A queue is in order of doc_id, so the result doesn't depend on how the input is partitioned. A
-    null text is empty and has only its end id; a null source joins the shared queue; null and
-    repeated ids are packed like any other row. No rows give no pieces.
+    null text is empty and has only its end id, and a long one runs over many sequences. Null is a
+    source of its own; null and repeated ids are packed like any other row; other columns are
+    ignored. No rows give no pieces.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    spark, weights = documents.sparkSession, weights or {}
     spark.conf.set(*SMALL_BATCHES)
     if weights and (min(weights.values()) <= 0 or sum(weights.values()) > 1 + 1e-9):
         raise ValueError("Weights must be positive and add up to at most 1")
-    documents = documents.select(F.col("doc_id").cast("bigint"), "source", "text")
-
-    if weights:
-        sources = sorted(weights)
-    else:
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
-        sizes = documents.groupBy("source").agg(F.sum(size).alias("size")).checkpoint()
-        total = sizes.agg(F.sum("size")).first()[0] or 0
-        # At most sequence_length / min_turn_tokens sources can be this large.
-        large = sizes.dropna().where(F.col("size") >= total * min_turn_tokens / sequence_length)
-        sources = sorted(row.source for row in large.collect())
-    # Queue 0 is the shared one.
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    if min_turn_tokens < 1:
+        raise ValueError("A turn must have at least one token")
 
     encoder = TextEncoder(spark, end_id, tokenizer_path)
     dtype = encoder.dtype
@@ -148,47 +174,40 @@ def pack_documents(
                 .append_column("ids", pa.array(packed, pa.binary()))
             )
 
-    # Ranges spread a large source over many tasks. The checkpoint fixes what each of them holds.
-    order = ["queue", "doc_id", F.xxhash64("source", "text")]
-    queued = (
-        documents.withColumn("queue", F.coalesce(queue, F.lit(0)))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(
-            tokenize, "doc_id bigint, source string, queue bigint, doc_tokens bigint, ids binary"
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["ids"]):
+                yield _cut_pieces(batch[rows], sequence_length, dtype)
+
+    # Writing the tokens fixes the rows' numbers, and lets the schedule read their counts alone.
+    folder = scratch_folder(spark)
+    tokenized = (
+        documents.select(
+            F.col("doc_id").cast("bigint"),
+            F.col("source").cast("string"),
+            F.xxhash64("text").alias("text_hash"),
+            "text",
         )
-        .withColumn("part", F.spark_partition_id())
-        .checkpoint()
+        .mapInArrow(tokenize, TOKENIZED)
+        .withColumn("row", F.monotonically_increasing_id())
     )
-
-    # Sorted by queue, the rows form fewer stretches than there are partitions and queues together.
-    stretches = queued.groupBy("queue", "part").agg(F.sum("doc_tokens"))
-    totals, stretch_starts = np.zeros(len(sources) + 1, np.int64), {}
-    for number, part, tokens in sorted(stretches.collect()):
-        stretch_starts[number, part] = int(totals[number])
-        totals[number] += tokens
-
-    if weights:
-        shares = np.array([1 - sum(weights.values()), *(weights[source] for source in sources)])
-    else:
-        shares = totals / max(totals.sum(), 1)
-    # Every queue earns at least a token a round, so that all of them drain.
-    quanta = np.ceil(np.clip(shares * sequence_length, 1, sequence_length) * 2**FRACTION_BITS)
-    schedule = RoundRobin(totals, quanta.astype(np.int64))
-    shared_starts = spark.sparkContext.broadcast(stretch_starts)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        placed = Counter()
-        for batch in batches:
-            queues = np.unique(batch["queue"].to_numpy(), return_index=True, return_counts=True)
-            for number, first, count in zip(*queues):
-                rows, stretch = batch.slice(first, count), (number, batch["part"][0].as_py())
-                for run in slices(rows["ids"]):
-                    start = shared_starts.value[stretch] + placed[stretch]
-                    yield _cut_pieces(rows[run], start, schedule, sequence_length, dtype)
-                    placed[stretch] += rows[run]["doc_tokens"].sum().as_py()
-
-    return queued.mapInArrow(place, PIECES)
+    tokenized.write.option("parquet.block.size", 16 << 20).parquet(folder)
+    tokenized = spark.read.schema(tokenized.schema).parquet(folder)
+
+    # Inside a struct, null sources are equal.
+    sizes = tokenized.drop("ids").withColumn("source", F.struct("source"))
+    order = ["source", "doc_id", "text_hash", "row"]
+    lined_up = sum_preceding(sizes, order, "doc_tokens", "before").checkpoint()
+    queues = _queues(lined_up, weights, sequence_length, min_turn_tokens)
+    queued = join_lookup(lined_up, queues, ["source"], "inner")
+
+    stretches = (
+        deal_turns(queued.withColumn("first", F.col("before") - F.col("queue")))
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "place"))).alias("stretches"))
+    )
+    return tokenized.join(stretches.hint("merge"), "row").mapInArrow(cut, PIECES)
 
 
 def assemble_sequences(

@@ -1,11 +1,9 @@
 """Encoding, packing and token files against the tokenizer itself and a plain round-robin loop."""
 
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +12,7 @@ from tokenizers import Tokenizer
 
 from statlake.llm import encoding
 from statlake.llm.encoding import TextEncoder
-from statlake.llm.packing import FRACTION_BITS, RoundRobin, assemble_sequences, pack_documents
+from statlake.llm.packing import assemble_sequences, deal_turns, pack_documents
 from statlake.llm.token_files import (
     TokenFileReader,
     read_token_files,
@@ -25,6 +23,8 @@ from statlake.llm.token_files import (
 )
 from tests.llm.texts import prose, table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 WITH_SOURCES = "doc_id bigint, source string, text string"
 ODD_TEXTS = [
     None,
@@ -44,10 +44,10 @@ def ids_of(tokenizer: Tokenizer, text: str | None, end_id: int) -> list[int]:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_ids_of_whole_texts(spark, monkeypatch, name):
+def test_the_encoder_gives_the_ids_of_whole_texts(spark, tokenizer_dir, monkeypatch, name):
     monkeypatch.setattr(encoding, "LOOKUP_BYTES", 2_000)
     monkeypatch.setattr(encoding, "MEMORY_BYTES", 20_000)
-    rng, path = random.Random(0), str(Path(os.environ["TOKENIZER_DIR"], name))
+    rng, path = random.Random(0), str(tokenizer_dir / name)
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, 50)) for _ in range(40))] * 2
     texts += ["".join(rng.choices("aZ'st1é\u0301.<|> \n\r\x0b\x85\x01", k=60)) for _ in range(300)]
 
@@ -58,23 +58,52 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, monkeypatch, name):
     assert found == [ids_of(tokenizer, text, 9) for text in texts]
 
 
-def test_the_schedule_is_that_of_a_deficit_round_robin_loop():
-    totals, quanta = [500, 0, 37, 900], [int(q * 2**FRACTION_BITS) for q in (7.3, 1, 1.9, 5.8)]
-    places, deficits, position = [[] for _ in totals], [0] * len(totals), 0
-    while position < sum(totals):
-        for queue, quantum in enumerate(quanta):
+def test_the_schedule_is_that_of_a_deficit_round_robin_loop(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr("statlake.llm.packing.ROUNDS_PER_EPOCH", 7)
+    # Per queue: its tokens, quantum, turn and first deficit.
+    queues = [(500, 7.25, 7.25, 0.0), (37, 0.375, 4.0, 1.5), (900, 5.875, 5.875, 0.0), (3, 0.125, 3.0, 2.0)]
+    places, position = [[] for _ in queues], 0
+    deficits = [deficit for *_, deficit in queues]
+    while position < sum(total for total, *_ in queues):
+        for queue, (total, quantum, turn, _) in enumerate(queues):
             deficits[queue] += quantum
-            while deficits[queue] >= 2**FRACTION_BITS and len(places[queue]) < totals[queue]:
-                deficits[queue] -= 2**FRACTION_BITS
-                places[queue].append(position)
-                position += 1
-
-    schedule = RoundRobin(np.array(totals), np.array(quanta))
-    for queue, start, stop in [(0, 0, 500), (0, 123, 124), (2, 5, 37), (3, 333, 900)]:
-        in_queue, in_output = schedule.turns(queue, start, stop)
-        tokens = np.arange(start, stop)
-        turn = np.searchsorted(in_queue, tokens, "right") - 1
-        assert (in_output[turn] + tokens - in_queue[turn]).tolist() == places[queue][start:stop]
+            left = total - len(places[queue])
+            if deficits[queue] >= min(turn, left):
+                sent = min(int(deficits[queue] if turn == quantum else turn), left)
+                places[queue] += range(position, position + sent)
+                deficits[queue], position = deficits[queue] - sent, position + sent
+
+    rows = [
+        (1000 * queue + first, 1000 * queue, first, min(33, settings[0] - first), *settings)
+        for queue, settings in enumerate(queues)
+        for first in range(0, settings[0], 33)
+    ]
+    names = ["row", "queue", "first", "doc_tokens", "total", "quantum", "turn", "deficit"]
+    dealt = {row + start: place for row, start, place in deal_turns(spark.createDataFrame(rows, names)).collect()}
+    for queue, expected in enumerate(places):
+        found = [dealt[1000 * queue]]
+        for token in range(1, len(expected)):
+            found.append(dealt.get(1000 * queue + token, found[-1] + 1))
+        assert found == expected
+
+
+@pytest.mark.parametrize("n_sources", [129, 1000])
+def test_every_small_source_stays_within_a_turn_of_its_share(spark, many_partitions, n_sources):
+    rng = random.Random(5)
+    rows = [(n, f"site {n % n_sources}", " ".join(prose(rng, 30))) for n in range(2 * n_sources)]
+    pieces = pack_documents(table(spark, rows, WITH_SOURCES), sequence_length=256).drop("ids")
+    pieces = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    totals, sent, position = Counter(), Counter(), 0
+    for piece in pieces:
+        totals[piece.source] += piece.length
+    all_tokens = totals.total()
+    for piece in pieces:
+        target = position * totals[piece.source] / all_tokens
+        # The output itself runs a little ahead of the rounds or behind them.
+        assert abs(sent[piece.source] - target) <= 16 + 10
+        sent[piece.source] += piece.length
+        position += piece.length
+    assert len({piece.source for piece in pieces if piece.sequence_id == 20}) >= 16
 
 
 def test_every_token_lies_in_one_piece_of_gapless_sequences(spark, tokenizer, small_batches):
