@@ -1,14 +1,18 @@
 """Finding and masking personal data: known formats first, then whatever stands where they stand.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their formats, and are
-the seeds. The one or two words before an identifier are its patterns. Patterns and identifiers form
-a graph in which each side scores the other, round after round: a pattern is reliable if it mostly
-leads to trusted identifiers, and an identifier is trusted if a reliable pattern leads to it. Thus
-"call me on" is learnt from international numbers, and then finds local ones that no format covers.
+the seeds. So are strings shaped like access keys, but these are reported only where a pattern leads
+to them. An identifier's patterns are the one or two words before it, and the punctuation around it.
+Patterns and identifiers form a graph in which each side scores the other, round after round: a
+pattern is reliable if it mostly leads to trusted identifiers, and an identifier is trusted if a
+reliable pattern leads to it. Thus "call me on" is learnt from international numbers and finds local
+ones, and `token = "_"` is learnt from hexadecimal keys and finds secrets of any shape.
 
 Everything here is built-in expressions; no row leaves the JVM.
 """
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +39,16 @@ CANDIDATE_FORMAT = (
 
 FORMATS = {**SEED_FORMATS, DISCOVERED: CANDIDATE_FORMAT}
 
-BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-CONTEXT_CHARS = 80
+# The shapes of common access keys: 128, 160 or 256 bits in hexadecimal, or a vendor's prefix.
+KEY_SHAPES = (
+    r"\A(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}"
+    r"|AKIA[0-9A-Z]{16}|(?:gh[opsu]_|sk-|xox[bp]-).{20,})\z"
+)
+
+WORD, BETWEEN_WORDS = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
+
+# A frame: a word, punctuation, then a word or an identifier, and the character that follows it.
+FRAME = rf"({WORD})(\s*+{BETWEEN_WORDS}){WORD}(?:[._%+@/-]++{WORD})*+(\S?)"
 
 # Trust falls by this factor with every step away from the seeds, which stops semantic drift.
 DAMPING = 0.9
@@ -72,6 +84,13 @@ def _patterns(previous: Column, last: Column) -> Column:
     return F.array(last, F.concat(previous, F.lit(" "), last))
 
 
+def _frame_patterns(frame: Column) -> Column:
+    """The patterns of a text that starts with a FRAME: `token="_"`, and that without the word."""
+    word, opening, closing = (F.regexp_extract(frame, rf"\A{FRAME}", group) for group in (1, 2, 3))
+    marks = F.concat(F.nullif(F.regexp_replace(opening, r"\s+", ""), F.lit("")), F.lit("_"), closing)
+    return F.array(F.concat(word, marks), marks)
+
+
 def _mentions(documents: DataFrame) -> DataFrame:
     """Every seed, and every candidate that overlaps none, with its place and its patterns."""
     text = F.col("text")
@@ -82,14 +101,17 @@ def _mentions(documents: DataFrame) -> DataFrame:
             F.arrays_zip(
                 F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"),
                 F.split(text, pattern).alias("gap"),
+                F.regexp_extract_all(text, F.lit(rf"{pattern}(?=(\S?))"), 1).alias("closing"),
             ).alias("matches"),
         )
         for kind, pattern in FORMATS.items()
     ]
     value, gap = F.col("match.value"), F.col("match.gap")
-    context = F.array_remove(
-        F.split(F.lower(F.right(gap, F.lit(CONTEXT_CHARS))), BETWEEN_WORDS), ""
-    )
+    # A search from the end of the gap is a search from the start of its reverse.
+    two_words = rf"\A(?:{BETWEEN_WORDS})?(?:{WORD}(?:{BETWEEN_WORDS}{WORD})?)?"
+    lead = F.lower(F.reverse(F.regexp_extract(F.reverse(gap), two_words, 0)))
+    last_word = F.reverse(F.regexp_extract(F.reverse("lead"), rf"\A{BETWEEN_WORDS}{WORD}", 0))
+    frame = F.lower(F.concat(F.nullif(last_word, F.lit("")), value, "match.closing"))
     previous, last = (F.try_element_at("context", F.lit(place)) for place in (-2, -1))
     matches = (
         documents.where(text.rlike("[0-9@]"))
@@ -97,7 +119,8 @@ def _mentions(documents: DataFrame) -> DataFrame:
         .select("row_key", F.inline(F.array(*searches)))
         .select("row_key", "kind", F.posexplode_outer("matches").alias("number", "match"))
         .where(value.isNotNull())
-        .withColumn("context", context)
+        .withColumn("lead", lead)
+        .withColumn("context", F.array_remove(F.split("lead", BETWEEN_WORDS), ""))
         .select(
             "row_key",
             "kind",
@@ -105,7 +128,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
             value.alias("value"),
             (F.length(gap) + F.length(value)).alias("chars"),
             (F.octet_length(gap) + F.length(value)).alias("bytes"),
-            _patterns(previous, last).alias("patterns"),
+            F.concat(_patterns(previous, last), _frame_patterns(frame)).alias("patterns"),
         )
         .distinct()
     )
@@ -134,14 +157,18 @@ def _mentions(documents: DataFrame) -> DataFrame:
             "byte_end",
             "patterns",
             F.lower("value").alias("instance"),
-            is_seed.alias("is_seed"),
+            (is_seed | F.col("value").rlike(KEY_SHAPES)).alias("is_seed"),
         )
         .checkpoint()
     )
 
 
 def _reliable_patterns(
-    documents: DataFrame, mentions: DataFrame, rounds: int, min_support: int, min_confidence: float
+    documents: DataFrame,
+    mentions: DataFrame,
+    rounds: int | None,
+    min_support: int,
+    min_confidence: float,
 ) -> DataFrame:
     """The patterns that reach `min_confidence`, with their `confidence`.
 
@@ -161,10 +188,13 @@ def _reliable_patterns(
     # Catalyst moves a broadcast join below the count; any other join gets one row per pattern.
     words = F.array_remove(F.split(F.lower("text"), BETWEEN_WORDS), "")
     shifted = F.array_prepend("last", F.lit(None).cast("string")).alias("previous")
+    frames = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?=({FRAME})){WORD}|{WORD}"), 1)
+    framed = documents.select(F.explode(F.array_remove(frames, "")).alias("frame"))
     occurrences = (
         documents.select(words.alias("last"))
         .select(F.inline(F.arrays_zip(shifted, "last")))
         .select(F.explode(_patterns(F.col("previous"), F.col("last"))).alias("pattern"))
+        .union(framed.select(F.explode(_frame_patterns(F.col("frame")))))
         .groupBy("pattern")
         .agg(F.count("*").alias("occurrences"))
         .join(supported, "pattern", "left_semi")
@@ -177,7 +207,7 @@ def _reliable_patterns(
 
     trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust"))
     known, score = graph.withColumn("trust", F.lit(None).cast("double")), 0
-    for _ in range(rounds):
+    for _ in islice(count(), rounds):
         reliable = (
             known.groupBy("pattern")
             .agg(
@@ -201,7 +231,10 @@ def _reliable_patterns(
 
 
 def _spans(
-    documents: DataFrame, rounds: int = 5, min_support: int = 5, min_confidence: float = 0.5
+    documents: DataFrame,
+    rounds: int | None = None,
+    min_support: int = 5,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """The `spans` of every `row_key` that has any, by start and then in the order of FORMATS."""
     ensure_checkpoint_dir(documents.sparkSession)
@@ -212,13 +245,13 @@ def _spans(
     rank = F.array_position(F.lit(list(FORMATS)), F.col("kind")).alias("rank")
     span = F.struct("start", rank, "kind", "end", "byte_end")
     discovered = (
-        mentions.where(~F.col("is_seed"))
+        mentions.where(F.col("kind") == DISCOVERED)
         .withColumn("pattern", F.explode(F.array_compact("patterns")))
         .join(reliable, "pattern", "left_semi")
         .drop("pattern")
     )
     return (
-        mentions.where(F.col("is_seed"))
+        mentions.where(F.col("kind") != DISCOVERED)
         .unionByName(discovered)
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
@@ -233,9 +266,10 @@ def find_personal_data(documents: DataFrame, **settings) -> DataFrame:
     15 digits) is dropped without a second try. Seeds of different kinds may overlap; a discovered
     span, of kind `identifier`, overlaps nothing.
 
-    `settings` are `rounds` (5), and what a pattern needs to be reliable: `min_support` distinct
-    trusted identifiers (5) and `min_confidence` (0.5). A null text is empty and has no spans. Rows
-    with null or repeated ids are searched like any other.
+    `settings` are what a pattern needs to be reliable, `min_support` distinct trusted identifiers
+    (5) and `min_confidence` (0.5), and `rounds`, without which scoring goes on until nothing
+    changes. A null text is empty and has no spans, and a long one is searched whole. Rows with null
+    or repeated ids are searched like any other, and other columns are ignored.
     """
     spans = F.transform(
         F.coalesce("spans", F.array()),
@@ -279,8 +313,11 @@ def mask_personal_data(documents: DataFrame, **settings) -> DataFrame:
         "cuts", lambda c: F.concat(piece(c["gap_start"], c["gap_bytes"]), c["tag"])
     )
     masked = F.concat(F.array_join(tagged, ""), piece(F.col("rest"), F.length(text)))
-    return (
-        documents.select(_row_key(), F.struct("*").alias("row"))
+    # Only a text with a digit or an @ can have a span, so the others are not shuffled.
+    may_change = F.col("text").rlike("[0-9@]").eqNullSafe(True)
+    return documents.where(~may_change).union(
+        documents.where(may_change)
+        .select(_row_key(), F.struct("*").alias("row"))
         .join(cuts, "row_key", "left")
         .withColumn("bytes", F.col("row.text").cast("binary"))
         .select(F.col("row").withField("text", F.coalesce(masked, "row.text")).alias("row"))

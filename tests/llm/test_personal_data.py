@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from statlake.llm import personal_data
 from statlake.llm.personal_data import find_personal_data, mask_personal_data, personal_data_spans
+from statlake.sources.folders import ensure_checkpoint_dir
 from tests.llm.texts import prose, table
 
 PLAIN_FORMATS = {
@@ -88,6 +90,59 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_more(spark, monkeypat
     assert discovered() == local_numbers | {"ZX-90210"}
 
 
+def test_a_frame_learnt_from_keys_finds_secrets_of_other_shapes(spark):
+    rng = random.Random(2)
+    # Made-up keys and passwords.
+    keys = [f"{rng.getrandbits(160):040x}" for _ in range(9)]
+    phrases = [f'token = "{key}"' for key in keys[:8]]
+    phrases += ['password = "hunter-2000"', f"{'long' * 40} token{' ' * 99}Tr0ub4dor", keys[8]]
+    phrases += ['version = (build-2000)', 'as in "route-66"']
+    texts = [" ".join([*prose(rng, 5), phrase, *prose(rng, 5)]) for phrase in phrases]
+    rows = find_personal_data(table(spark, enumerate(texts))).collect()
+    found = {texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans}
+    assert found == {*keys[:8], "hunter-2000", "Tr0ub4dor"}
+
+
+def test_pattern_confidences_equal_plain_python(spark):
+    rng = random.Random(3)
+    seeds = [f"{rng.getrandbits(128):032x}" for _ in range(12)]
+    others = [f"code{number}" for number in range(10, 22)]
+    followers = {
+        "key": seeds * 3 + others[:6],
+        "pin": others[:6] * 5 + others[6:9],
+        "tag": others[6:9] * 9 + others[9:],
+        "the": seeds + prose(rng, 60),
+    }
+    texts = [
+        " ".join([rng.choice(["my", "our"]), word, rng.choice(followers[word]), "end"])
+        for word in rng.choices(list(followers), k=400)
+    ]
+
+    occurrences, edges = Counter(), defaultdict(Counter)
+    for words in map(str.split, texts):
+        for at in range(len(words)):
+            for pattern in {words[at], " ".join(words[max(at - 1, 0) : at + 1])}:
+                occurrences[pattern] += 1
+                if at == 1 and words[2] in seeds + others:
+                    edges[pattern][words[2]] += 1
+    trust, expected = dict.fromkeys(seeds, 1.0), {}
+    for _ in range(200):
+        for pattern, instances in edges.items():
+            trusted = [n * trust[own] for own, n in instances.items() if own in trust]
+            if len(trusted) >= 3 and (share := sum(trusted) / (occurrences[pattern] + 1)) >= 0.5:
+                expected[pattern] = share
+        for pattern, confidence in expected.items():
+            for instance in edges[pattern]:
+                trust[instance] = max(trust.get(instance, 0), personal_data.DAMPING * confidence)
+
+    documents = table(spark, enumerate(texts)).select("doc_id", "text")
+    ensure_checkpoint_dir(spark)
+    mentions = personal_data._mentions(documents)
+    found = personal_data._reliable_patterns(documents, mentions, None, 3, 0.5)
+    assert "pin" in expected and "the" not in expected
+    assert dict(found.select("pattern", "confidence").collect()) == pytest.approx(expected, abs=1e-3)
+
+
 def test_masking_changes_only_the_spans(spark):
     cases = [
         (1, "😀 a@b.cd, é 10.0.0.1.", "😀 [EMAIL], é [IP]."),
@@ -117,5 +172,10 @@ def test_the_report_on_generated_documents_needs_no_python(spark, data_root, cap
         spans = seeds_of(document.text)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMATS]
         text = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((document.doc_id, *counts, hashlib.sha256(text.encode()).hexdigest(), text))
+        secrets = re.finditer(r'(?i)token = "([0-9a-f]{40})"', document.text or "")
+        spans = sorted([*spans, *(("identifier", *own.span(1)) for own in secrets)], key=lambda s: s[1])
+        everything = ",".join(":".join(map(str, span)) for span in spans)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((document.doc_id, *counts, digest, everything))
+    assert any("identifier" in row[-1] for row in expected)
     assert sorted(report.collect()) == sorted(expected)
