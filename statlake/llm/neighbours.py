@@ -159,18 +159,14 @@ class Cell:
 
 
 def _usable_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
-    """One row per vec_id, with a vector that has a direction and the commonest length."""
+    """One row per vec_id, with a vector that has a direction."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     vectors = embeddings.where(
         F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0)
     ).select(F.col("vec_id").cast("bigint"), vector, is_query.eqNullSafe(True).alias("is_query"))
-    lengths = vectors.groupBy(F.size(vector).alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    return (
-        vectors.where(F.size(vector) == (commonest.length if commonest else 0))
-        .groupBy("vec_id")
-        .agg(F.min(vector).alias("embedding"), F.max("is_query").alias("is_query"))
+    return vectors.groupBy("vec_id").agg(
+        F.min(vector).alias("embedding"), F.max("is_query").alias("is_query")
     )
 
 
@@ -224,36 +220,19 @@ def _lay_out_cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.nd
     return firsts, -(-sizes // cell_rows)
 
 
-def find_neighbours(
-    embeddings: DataFrame,
-    is_query: Column,
-    *,
-    k: int = 5,
-    recall: float = 0.95,
-    branching: int = 32,
-    leaf_size: int = 64,
-    max_sample: int = 32_768,
-    max_probes: int = 256,
-    cell_rows: int = 4096,
+def _search(
+    vectors: DataFrame,
+    k: int,
+    recall: float,
+    branching: int,
+    leaf_size: int,
+    max_sample: int,
+    max_probes: int,
+    cell_rows: int,
 ) -> DataFrame:
-    """For the rows of `embeddings` (vec_id, embedding) where `is_query`, the `k` nearest others.
-
-    The result is query_id, rank, vec_id and the exact cosine as `score`. Ties go to the smaller id.
-    The tree is fitted on at most `max_sample` vectors, with `leaf_size` of them to a leaf. At most
-    `max_probes` queries are searched exactly to calibrate `recall`; if there are no more than that,
-    the recall is certain. Every vector is indexed, and every query visits enough leaves to find
-    `k`.
-
-    A row takes no part if its id or vector is null, or if the vector is zero, has a null or
-    non-finite component, or hasn't the commonest length. An id with several vectors has the least.
-    """
-    spark = embeddings.sparkSession
-    ensure_checkpoint_dir(spark)
-    vectors = _usable_vectors(embeddings, is_query).checkpoint()
+    """Index equally long vectors, and answer the queries among them."""
     queries = vectors.where(F.col("is_query")).drop("is_query")
-    if (probes := _sample(queries, max_probes)) is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-
+    probes = _sample(queries, max_probes)
     sample = np.unique(_unit(_matrix(_sample(vectors, max_sample)["embedding"])), axis=0)
     tree = KMeansTree.fit(sample, branching, leaf_size)
 
@@ -311,6 +290,42 @@ def find_neighbours(
     return _keep_best(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
+def find_neighbours(
+    embeddings: DataFrame,
+    is_query: Column,
+    *,
+    k: int = 5,
+    recall: float = 0.95,
+    branching: int = 32,
+    leaf_size: int = 64,
+    max_sample: int = 32_768,
+    max_probes: int = 256,
+    cell_rows: int = 4096,
+) -> DataFrame:
+    """For the rows of `embeddings` (vec_id, embedding) where `is_query`, the `k` nearest others.
+
+    The result is query_id, rank, vec_id and the exact cosine as `score`. Ties go to the smaller id.
+    The tree is fitted on at most `max_sample` vectors, with `leaf_size` of them to a leaf. At most
+    `max_probes` queries are searched exactly to calibrate `recall`; if there are no more than that,
+    the recall is certain. Every vector is indexed, and every query visits enough leaves to find
+    `k`.
+
+    A row takes no part if its id or vector is null, or if the vector is zero or has a null or
+    non-finite component. An id with several vectors has the least. Vectors of different lengths
+    have no cosine, so each length is searched apart. Other columns are ignored.
+    """
+    spark = embeddings.sparkSession
+    ensure_checkpoint_dir(spark)
+    vectors = _usable_vectors(embeddings, is_query).checkpoint()
+    settings = k, recall, branching, leaf_size, max_sample, max_probes, cell_rows
+
+    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    found, length = found.limit(0), F.size("embedding")
+    for (own,) in vectors.where(F.col("is_query")).select(length).distinct().collect():
+        found = found.union(_search(vectors.where(length == own), *settings))
+    return found
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all `embeddings` for each one whose vec_id is divisible by 50."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")

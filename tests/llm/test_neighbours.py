@@ -93,3 +93,9 @@ def test_unusable_vectors_take_no_part(spark):
     for few in (rows[:1], rows[1:], []):
         empty = find_neighbours(table(spark, few, VECTORS), is_query)
         assert empty.collect() == [] and empty.dtypes == found.dtypes
+
+
+def test_each_length_is_searched_apart(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0] * 3), (4, [-1.0] * 3)]
+    found = find_neighbours(table(spark, rows, VECTORS), F.col("vec_id").isin(0, 3), k=1)
+    assert sorted(found.collect()) == [(0, 1, 1, 1.0), (3, 1, 4, pytest.approx(-1.0))]
