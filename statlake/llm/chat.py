@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from statlake.llm.words import SMALL_BATCHES, ranges, slices
 from statlake.operators.joins import MAX_BROADCAST_ROWS
@@ -214,10 +215,25 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, 10_000)):
             yield pa.RecordBatch.from_pylist(some, DIGESTS)
 
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.filter(batch["is_split"]).to_struct_array()
+            for rows in digest([batch.filter(pc.invert(batch["is_split"]))]):
+                done = rows.to_struct_array()
+                yield pa.record_batch({"done": done, "left": pa.nulls(len(done), parts.type)})
+            yield pa.record_batch({"done": pa.nulls(len(parts), pa.struct(DIGESTS)), "left": parts})
+
+    # One pass digests the whole conversations and sets the parts aside, so none is formatted twice.
+    ensure_checkpoint_dir(formatted.sparkSession)
+    digests = from_arrow_schema(DIGESTS)
+    formatted = formatted.select(*StructType.fromDDL(FORMATTED).names)
+    both = StructType().add("done", digests).add("left", formatted.schema.toNullable())
+    passed = formatted.mapInArrow(digest_whole, both).checkpoint()
     split = (
-        formatted.where(F.col("is_split"))
+        passed.where(F.isnotnull("left"))
+        .select("left.*")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
+        .mapInArrow(digest, digests)
     )
-    whole = formatted.where(~F.col("is_split"))
-    return whole.unionByName(split).mapInArrow(digest, from_arrow_schema(DIGESTS))
+    return passed.where(F.isnotnull("done")).select("done.*").union(split)

@@ -171,7 +171,8 @@ def find_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Data
     lower case, by their hashes.
 
     Repeats within one doc_id don't count, so neither do repeated rows. Rows without a doc_id take
-    no part, and null or short texts have no passages.
+    no part, null or short texts have no passages, and long ones are searched whole. Other columns
+    are ignored.
     """
     if min_words <= ANCHOR_WORDS:
         raise ValueError(f"A passage must be longer than {ANCHOR_WORDS} words")
@@ -215,6 +216,8 @@ def find_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Data
         documents.join(wanted.hint("shuffle_hash"), "doc_id")
         .withColumn("text_hash", F.xxhash64("text"))
         .mapInArrow(suffixes, SUFFIXES)
+        # Choosing the ranges reads all suffixes, which would otherwise be built twice.
+        .checkpoint()
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(match, WINDOWS)
