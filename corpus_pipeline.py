@@ -6,6 +6,7 @@ DATA_DIR holds `documents`, `labels` and `benchmark` as Parquet. Every stage is
 and read again by the next, so each can be inspected and no failure reaches back beyond one stage.
 """
 
+import random
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,14 @@ from statlake.llm.near_duplicates import drop_near_duplicates
 from statlake.llm.packing import pack_documents
 from statlake.llm.personal_data import mask_personal_data
 from statlake.llm.toxicity import drop_toxic, fit_toxicity_model, is_held_out
-from statlake.sources.folders import scratch_folder
+from statlake.sources.folders import has_match, scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted on their labelled part, takes to be toxic.
 
-    Each row is judged by its text alone. Without labels all rows stay.
+    Each row is judged by its text alone, so repeated rows share their fate, and null or empty texts
+    stay. Without labels all rows stay.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_toxicity_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
@@ -40,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have four fifths of the five-word shingles of a benchmark item.
 
-    Each row is judged by its text alone, and null or short texts stay.
+    Each row is judged by its text alone, and null or empty texts stay.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs, benchmark, threshold=0.8, shingle_words=5)
@@ -52,7 +54,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows into the pieces, with their token ids, of sequences that mirror the sources."""
+    """Cut all rows into the pieces, with their token ids, of sequences that mirror the sources.
+
+    A null text has only its end id, null is a source of its own, and repeated rows are all packed.
+    """
     return pack_documents(docs, sequence_length=2048)
 
 
@@ -69,19 +74,27 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to `documents`, and return the packed pieces.
 
     Each stage goes to a new folder of its name in `output_dir`, or else in the checkpoint folder.
+    A run into the same `output_dir` resumes after the stages that are finished there.
     """
     output_dir = output_dir or scratch_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        if not has_match(spark, f"{folder}/_SUCCESS"):
+            # A write that was stopped leaves only hidden files, unless it was already committing.
+            if has_match(spark, f"{folder}/[^_.]*"):
+                raise FileExistsError(f"{folder} holds files of an unfinished stage")
+            # Under a new attempt number, the tasks that such a write had finished are not committed.
+            attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
+            stage(spark, docs, sf_dir).write.options(**attempt).parquet(folder, mode="append")
+        docs = spark.read.parquet(folder)
     return docs
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate, mask and pack a corpus.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output_dir", help="a new folder for the stages")
+    parser.add_argument("output_dir", help="the folder for the stages")
     arguments = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
     run(builder.getOrCreate(), arguments.data_dir, arguments.output_dir)

@@ -1,9 +1,13 @@
 """The pipeline catches what is planted among made-up documents, and leaves the clean ones alone."""
 
 import random
+import shutil
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import prose, table
@@ -65,6 +69,29 @@ def test_every_stage_drops_just_what_is_planted_for_it(spark, tokenizer, planted
     assert ids == {doc_id: tokenizer.encode(text or "").ids + [1] for doc_id, text in remaining}
 
 
-def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+def test_empty_tables_pass_through_every_stage(spark, tokenizer_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], []))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, output, monkeypatch):
+    folder, calls = write_inputs(spark, tmp_path, [(n, "text") for n in range(9)], [], []), []
+
+    def passing(spark, docs, sf_dir):
+        calls.append("passing")
+        return docs
+
+    def failing_once(spark, docs, sf_dir):
+        calls.append("failing")
+        is_lost = (F.col("doc_id") == 8) & F.lit(calls.count("failing") == 1)
+        return docs.where(F.when(is_lost, F.raise_error("lost")).otherwise(True))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", passing), ("second", failing_once)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, folder, output)
+    # A driver that is killed leaves the output of its finished tasks behind.
+    leftover = Path(output, "second", "_temporary", "0", "task_1")
+    shutil.copytree(Path(output, "first"), leftover, ignore=shutil.ignore_patterns("[._]*"))
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, folder, output).count() == 9
+    assert calls == ["passing", "failing", "failing"]
