@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import AS_OF
 from statlake.functions.replies import parameter, parse_params
 from statlake.operators.joins import join_around_hot_keys
+from statlake.operators.merges import KeyedMerge, KeyedTable
 from statlake.operators.ordering import number_all_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
 
 FAILURE_KEY = ["endpoint_prefix", "id_column", "id_value"]
+FAILURE_LOG = KeyedTable(
+    "failed_api_calls", FAILED_API_CALLS, ["endpoint_prefix", "id_value", "id_column"], mark="id"
+)
 
 # Characters of an error message that are stored, and that a report shows.
 STORED_ERROR_LENGTH = 500
@@ -139,20 +143,21 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_failures(failures: DataFrame, paths: TablePaths) -> DataFrame:
-    """Merge one failure per key into the log, unless its `response_id` has been; return the log.
+def log_failures(failures: DataFrame, paths: TablePaths, batch_no: int | None = None) -> None:
+    """Merge one failure per key into the log, unless its `response_id` has been merged before.
 
     Of stored rows with one key, the latest stays. Stored rows keep their ids, and new ones count
-    on. The ledger is written last, so after a stop the same failures are merged again, to no
-    effect.
+    on. Only the files with these keys are rewritten, and without any change nothing is written.
     """
-    spark = failures.sparkSession
-    ensure_checkpoint_dir(spark)
-    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
-    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+    merge = KeyedMerge(paths, FAILURE_LOG)
     if paths["logged_failures"]:
-        ledger = spark.read.schema("response_id bigint").parquet(*paths["logged_failures"])
+        ledger = paths.spark.read.schema("response_id bigint").parquet(*paths["logged_failures"])
         failures = failures.join(ledger, "response_id", "left_anti")
+    failures = failures.withColumn("has_failed", F.lit(True))
+    keys = failures.unionByName(merge.repeated_keys(), allowMissingColumns=True).checkpoint()
+    if keys.isEmpty() and paths[FAILURE_LOG.name]:
+        return
+    failure_log, failures = merge.stored_rows(keys), keys.where(F.col("has_failed"))
 
     # Both sides meet in one aggregate, which a key that is stored very often cannot overload.
     message = F.substring("error_message", 1, STORED_ERROR_LENGTH).alias("error_message")
@@ -179,29 +184,18 @@ def log_failures(failures: DataFrame, paths: TablePaths) -> DataFrame:
     }
     updated = entries.where(F.isnotnull("old")).select(*FAILURE_KEY, "old.*", "new")
     unlogged = entries.where(F.isnull("old")).select(*FAILURE_KEY, "new.*")
-    next_id = (failure_log.agg(F.max("id")).first()[0] or 0) + 1
+    next_id = (merge.marks().agg(F.max("mark")).first()[0] or 0) + 1
     merged = updated.withColumns(overwritten).unionByName(
         number_all_rows(unlogged, FAILURE_KEY, "id", next_id), allowMissingColumns=True
     )
 
-    target = paths.new_load("failed_api_calls", "snapshot")
-    merged.select(*failure_log.columns).write.parquet(target)
-    merged_responses = entries.select("new.response_id").dropna()
-    merged_responses.write.parquet(paths.new_load("logged_failures", "append"))
-    return spark.read.schema(log_schema).parquet(target)
-
-
-def upsert_failure_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge the requests whose last try failed into the failure log, and return the whole log.
+    rows = merge.clustered(merged.select(*failure_log.columns))
+    ledgers = {"logged_failures": failures.select("response_id").dropna()}
+    merge.commit(rows, failures, ledgers, batch_no)
 
-    A request is logged under its player and season, or else its game, player or team. One without
-    any of these is skipped. Each entry shows its latest failure.
-    """
-    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
-    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
+def final_failures(responses: DataFrame) -> DataFrame:
+    """Per key of the failure log, the latest request among `responses` whose last try failed."""
     # Only the details of failed tries are shuffled.
     prefix = F.lower(F.concat_ws("_", "league_name", "endpoint_name")).alias("endpoint_prefix")
     details = F.struct(prefix, "params", "fetched_at", "response_id", "error_message")
@@ -221,7 +215,7 @@ def upsert_failure_log(
         "team_id": parameter("team_id"),
     }
     first_given = F.coalesce(*(F.when(F.col(name).isNotNull(), F.lit(name)) for name in ids))
-    failures = (
+    return (
         failed_requests.withColumn("parameters", parse_params(F.col("params")))
         .withColumns(ids)
         .withColumn("id_column", first_given)
@@ -232,7 +226,22 @@ def upsert_failure_log(
         .select(*FAILURE_KEY, "latest.*")
         .withColumnRenamed("fetched_at", "failed_at")
     )
-    return log_failures(failures, paths).select(*FAILURE_KEY, "id", "error_message", "failed_at")
+
+
+def upsert_failure_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the requests whose last try failed into the failure log, and return the whole log.
+
+    A request is logged under its player and season, or else its game, player or team. One without
+    any of these is skipped. Each entry shows its latest failure.
+    """
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    log_failures(final_failures(responses), paths)
+
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths.current()["failed_api_calls"])
+    return failure_log.select(*FAILURE_KEY, "id", "error_message", "failed_at")
 
 
 def purge_resolved_failures(

@@ -25,15 +25,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from statlake.analysis import history
 from statlake.calls import failures, traffic
 from statlake.fleet import jobs
 from statlake.functions.catalog import CURRENT_SEASON
-from statlake.ingest import collection, layouts, stacked
-from statlake.masters import tables
+from statlake.ingest import collection, layouts, open_columns, renames, stacked, validation
+from statlake.masters import batches, tables
 from statlake.models import collector, games
 from statlake.plans import backlog, dispatch, requests, workload
-from statlake.quality import coverage, soundness
-from statlake.sources import files, partitions, relational
+from statlake.quality import coverage, dependencies, linkage, shifts, soundness
+from statlake.sources import files, key_index, partitions, relational, retention
 from statlake.sources.folders import TablePaths
 from statlake.sources.schemas import ENDPOINTS
 from statlake.streaming import collection as collection_streams
@@ -43,16 +44,26 @@ JOB_MODULES = [
     files,
     relational,
     partitions,
+    key_index,
+    retention,
     collection,
     stacked,
     layouts,
+    open_columns,
+    renames,
+    validation,
     tables,
+    batches,
     backlog,
     requests,
     dispatch,
     workload,
     coverage,
     soundness,
+    linkage,
+    shifts,
+    dependencies,
+    history,
     failures,
     traffic,
     jobs,

@@ -4,10 +4,14 @@ In these two, the rows of one league, endpoint and dataset make up one endpoint
 what such a table lacks, takes it from the landed replies and writes it as one load. What is missing
 is always derived from what is stored, so a stopped job is simply run again, and a request whose
 calls all failed is asked for again.
+
+What the stored rows cannot show is kept in ledgers that change over along with them:
+`keyless_answers` has every reply ever stored for a request without keys, `refreshed_replies` those
+that a refresh has judged, and `logged_replies` those that the game logs were offered.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,7 @@ from statlake.functions.catalog import (
     CURRENT_SEASON,
     FIRST_SEASON,
     NEXT_SEASON,
+    REQUEST_KEYS,
     planned_keys,
     required_keys,
     season_of,
@@ -33,23 +38,13 @@ from statlake.functions.replies import (
     total_rows,
     typed_rows,
 )
+from statlake.ingest.arrivals import unseen_responses
 from statlake.masters.tables import collect_master_endpoints
 from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
-from statlake.plans.backlog import (
-    ENDPOINT_TABLE,
-    WORK_KEYS,
-    first_requests,
-    open_requests,
-    plan_missing_work,
-)
-from statlake.sources.folders import (
-    TablePaths,
-    ensure_checkpoint_dir,
-    full_schema,
-    may_hold_part,
-    part_name,
-    scratch_folder,
-)
+from statlake.plans.backlog import ENDPOINT_TABLE, first_requests, open_requests, plan_missing_work
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.sources.key_index import keep_index_true
+from statlake.sources.partitions import replace_files
 from statlake.sources.schemas import (
     API_RESPONSES,
     ENDPOINTS,
@@ -60,12 +55,18 @@ from statlake.sources.schemas import (
     MASTER_PLAYERS,
     PLAYER_GAME_LOGS,
 )
+from statlake.sources.stored_files import fetch_paths, file_path
 
 log = logging.getLogger(__name__)
 
 GAME = ["league_name", "game_id"]
 PLAYER_SEASON = ["league_name", "player_id", "season"]
 
+CALL = "league_name string, endpoint_name string, fetched_at timestamp_ntz, response_id bigint"
+REQUEST = ", ".join(f"{key} {data_type}" for key, data_type in REQUEST_KEYS.items())
+REFRESHED_REPLIES = f"{CALL}, refresh string, request struct<{REQUEST}>, is_good boolean"
+LOGGED_REPLIES = f"{CALL}, game_id string, has_rows boolean"
+
 
 def _stacked_rows(answers: DataFrame, columns: list[tuple[str, str]], *kept: str) -> DataFrame:
     """The rows of the answers' `datasets` in a stacked table's typed columns, and any `kept` ones.
@@ -99,7 +100,7 @@ def _requested() -> Column:
     return F.struct(
         *(
             F.when(F.array_contains("keys", key), read_cell(parameter(key), data_type)).alias(key)
-            for key, data_type in WORK_KEYS.items()
+            for key, data_type in REQUEST_KEYS.items()
         )
     )
 
@@ -168,6 +169,7 @@ def collect_game_endpoint(
     rows = _stacked_rows(answers, game_stats.dtypes)
     target = paths.new_load("game_stats", "append")
     rows.sortWithinPartitions("dataset", *GAME).write.parquet(target)
+    keep_index_true(paths, "game_stats")
 
     appended = spark.read.schema(rows.schema).parquet(target)
     return appended.where(F.col("dataset") == "a").select(
@@ -188,22 +190,33 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
     """Append the earliest good reply to each request of `work`; count them and their rows by table.
 
     A reply is good if its first dataset has rows and no dataset is about another player or season
-    than the request. A request that has only such wrong replies enters the failure log.
+    than the request. A request that has only such wrong replies enters the failure log. One without
+    keys stays in every plan, and takes only a reply that is later than all that it has ever had.
     """
     spark = work.sparkSession
     ensure_checkpoint_dir(spark)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
     game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
-    keyed_schema = f"{KEYED_STATS}, source_response bigint"
-    keyed_stats = spark.read.schema(keyed_schema).parquet(*paths["keyed_stats"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
     # Replies are matched to the plan by their parameters, so only bodies that may be needed are
     # parsed. The plan compresses so well that Spark would take it for small and broadcast it.
-    plan = work.select(*ENDPOINT_TABLE, F.struct(*WORK_KEYS).alias("request"))
+    plan = work.select(*ENDPOINT_TABLE, F.struct(*REQUEST_KEYS).alias("request"))
     endpoint_keys = catalog.select("endpoint_name", planned_keys().alias("keys")).dropna()
+    call = F.struct("fetched_at", "response_id")
+    loaded = spark.read.schema(CALL).parquet(*paths["keyless_answers"])
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    # The catalog bounds these marks: there is one per configured league and keyless endpoint.
+    marks = (
+        loaded.join(F.broadcast(leagues), "league_name", "left_semi")
+        .groupBy(*ENDPOINT_TABLE)
+        .agg(F.max(call).alias("last_loaded"))
+    )
     calls = (
         responses.join(F.broadcast(endpoint_keys), "endpoint_name")
+        .join(F.broadcast(marks), ENDPOINT_TABLE, "left")
+        .where(F.isnull("last_loaded") | (call > F.col("last_loaded")) | (F.size("keys") > 0))
         .withColumn("parameters", parse_params(F.col("params")))
         .select(*ENDPOINT_TABLE, _requested().alias("request"), "response_id")
     )
@@ -213,7 +226,6 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
 
     player_id, season = F.col("request.player_id"), F.col("request.season")
     is_good = F.forall("datasets", lambda dataset: _is_about(dataset, player_id, season))
-    call = F.struct("fetched_at", "response_id")
     answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
     outcomes = (
         responses.select("response_id", "fetched_at", "body")
@@ -230,29 +242,31 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
         .checkpoint()
     )
 
-    # A request without keys stays in every plan, so only the stored rows show its answer.
-    keyless = [row.endpoint_name for row in endpoint_keys.where(F.size("keys") == 0).collect()]
-    stored = keyed_stats.where(F.col("endpoint_name").isin(keyless)).select("source_response")
-    answers = (
-        outcomes.where(F.isnotnull("answer"))
-        .select(*plan.columns, "answer.*")
-        .join(stored.distinct(), "source_response", "left_anti")
+    answers = outcomes.where(F.isnotnull("answer")).select(*plan.columns, "answer.*")
+    keyless = (
+        answers.join(F.broadcast(endpoint_keys.where(F.size("keys") == 0)), "endpoint_name")
+        .withColumnRenamed("source_response", "response_id")
+        .select(*loaded.columns)
     )
 
     per_game = F.col("request.game_id").isNotNull()
     for name, stats, belongs in (
         ("game_stats", game_stats, per_game),
-        ("keyed_stats", keyed_stats.drop("source_response"), ~per_game),
+        ("keyed_stats", keyed_stats, ~per_game),
     ):
+        target = paths.new_load(name, "append")
+        if stats is keyed_stats:
+            keyless.write.parquet(paths.new_load("keyless_answers", "append", along_with=target))
         # Rows are filed under the request's keys, and keep their own where it has none.
-        keys = {key: F.coalesce(f"request.{key}", key) for key in WORK_KEYS if key in stats.columns}
+        own_keys = [key for key in REQUEST_KEYS if key in stats.columns]
         (
             _stacked_rows(answers.where(belongs), stats.dtypes, "request", "source_response")
-            .withColumns(keys)
+            .withColumns({key: F.coalesce(f"request.{key}", key) for key in own_keys})
             .drop("request")
             .sortWithinPartitions("endpoint_name", "dataset")
-            .write.parquet(paths.new_load(name, "append"))
+            .write.parquet(target)
         )
+    keep_index_true(paths, "game_stats", "keyed_stats")
 
     if rejected := outcomes.agg(F.sum("rejected")).first()[0]:
         log.warning("Rejected %d replies that were about another player or season", rejected)
@@ -335,8 +349,8 @@ def close_collection_gaps(
     Every step only appends, so no history is lost, and a failure stops the steps after it. Returns,
     per league and endpoint, the open requests before the masters grew and after, how many were
     `answered` with how many rows, and those `remaining` in the new `work_plan`. Requests without
-    keys always remain. A test run answers only the first `max_items` of each league and endpoint;
-    the other options are those of `plan_missing_work`.
+    keys always remain, and each run stores their next answer. A test run answers only the first
+    `max_items` of each league and endpoint; the other options are those of `plan_missing_work`.
     """
     output_dir = output_dir or scratch_folder(spark)
     ensure_checkpoint_dir(spark)
@@ -380,7 +394,8 @@ def load_game_logs(
     Endpoints that need a player's own team are planned from the logs, so a league without any is
     blocked. The lines are the first dataset of `endpoint`. If it is called per game, each game's
     earliest reply counts, and the master supplies season and date. If it is called per season, its
-    rows name their game and date, and each line comes from the earliest reply that has it.
+    rows name their game and date, and each line comes from the earliest reply that has it. No reply
+    is parsed by more than one run.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
@@ -395,23 +410,38 @@ def load_game_logs(
     if league is not None:
         responses = responses.where(F.col("league_name") == league)
     request_key = "game_id" if per_game else "season"
-    replies = (
-        responses.where(is_source)
-        .withColumn("parameters", parse_params(F.col("params")))
+    ledger = spark.read.schema(LOGGED_REPLIES).parquet(*paths["logged_replies"]).where(is_source)
+    line = [*GAME, "player_id"]
+    if (arrived := unseen_responses(responses.where(is_source), ledger)) is None:
+        nothing = game_logs.limit(0).withColumn("league_was_blocked", F.lit(False))
+        return nothing.select(*line, *nothing.drop(*line).columns)
+
+    parsed = (
+        arrived.withColumn("parameters", parse_params(F.col("params")))
         .withColumn("datasets", parse_body(F.col("body")))
         .select(
-            "league_name",
-            parameter(request_key).alias(request_key),
-            F.col("fetched_at").alias("data_collected_date"),
+            *ENDPOINT_TABLE,
+            *(parameter(key).alias(key) for key in ("game_id", "season")),
+            "fetched_at",
             "response_id",
-            F.inline(F.slice("datasets", 1, 1)),
+            F.inline_outer(F.slice("datasets", 1, 1)),
         )
-        .where(F.size("rows") > 0)
+        .withColumn("has_rows", F.array_size("rows") > 0)
+        .checkpoint()
     )
-    in_time = ["data_collected_date", "response_id"]
+    replies = parsed.where(F.col("has_rows"))
     if per_game:
-        earliest = F.min_by(F.struct(*in_time, "headers", "rows"), F.struct(*in_time))
-        replies = replies.groupBy(*GAME).agg(earliest.alias("reply")).select(*GAME, "reply.*")
+        # Earlier runs' replies still compete for being the earliest, but bring no rows again.
+        reply = F.struct("fetched_at", "response_id", "headers", "rows")
+        replies = (
+            replies.unionByName(ledger.where(F.col("has_rows")), allowMissingColumns=True)
+            .groupBy(*GAME)
+            .agg(F.min_by(reply, F.struct("fetched_at", "response_id")).alias("reply"))
+            .select(*GAME, "reply.*")
+        )
+    in_time = ["data_collected_date", "response_id"]
+    replies = replies.withColumnRenamed("fetched_at", "data_collected_date")
+    replies = replies.select("league_name", request_key, *in_time, "headers", "rows")
 
     cells = dict.fromkeys(["player_id", "team_id", "points", "rebounds", "assists"], "bigint")
     cells |= {"time_played": "string"}
@@ -419,7 +449,6 @@ def load_game_logs(
         cells |= {"game_id": "string", "game_date": "date", "minutes_played": "double"}
     clock = F.split(F.regexp_substr("time_played", F.lit(r"\A[0-9]+:[0-9]{2}\z")), ":")
     minutes, seconds = (clock[part].cast("double") for part in (0, 1))
-    line = [*GAME, "player_id"]
     rows = typed_rows(replies, cells).drop("other_cells").dropna(subset=line)
     lines = (
         rows.groupBy(*line)
@@ -441,6 +470,7 @@ def load_game_logs(
     if not per_game:
         derived = {name: F.coalesce(name, fallback) for name, fallback in derived.items()}
     target = paths.new_load("player_game_logs", "append")
+    parsed.select(*ledger.columns).write.parquet(paths.new_load("logged_replies", "append", target))
     new_lines = lines.join(games, GAME, "left").withColumns(derived)
     new_lines.select(*game_logs.columns).write.parquet(target)
     appended = spark.read.schema(PLAYER_GAME_LOGS).parquet(target)
@@ -525,6 +555,7 @@ def collect_player_dashboards(
     timed = items.withColumn("collected_at", F.col("fetched_at"))
     rows = _stacked_rows(timed, keyed_stats.dtypes, "collected_at")
     rows.sortWithinPartitions("dataset").write.parquet(paths.new_load("keyed_stats", "append"))
+    keep_index_true(paths, "keyed_stats")
 
     message = (
         F.when(F.col("outcome") == "invalid", "Invalid player id: not a positive number")
@@ -555,6 +586,123 @@ def collect_player_dashboards(
     )
 
 
+def _replace_keys(
+    paths: TablePaths,
+    incoming: DataFrame,
+    endpoint_keys: DataFrame,
+    is_target: Column,
+    ledgers: Mapping[str, DataFrame],
+) -> None:
+    """Store `incoming` rows in keyed_stats, rewriting only the files with rows that they replace.
+
+    A row that `replaces` takes the place of its request's target rows in all datasets. Any other is
+    stored only if its dataset lacks the request.
+    """
+    spark, key = paths.spark, [*ENDPOINT_TABLE, "request"]
+    declared = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    own_keys = (F.when(F.array_contains("keys", own), F.col(own)).alias(own) for own in REQUEST_KEYS)
+    request = F.when(is_target & F.isnotnull("keys"), F.struct(*own_keys))
+
+    def with_request(rows: DataFrame) -> DataFrame:
+        keyed = rows.join(F.broadcast(endpoint_keys), "endpoint_name", "left")
+        if "game_id" not in rows.columns:
+            keyed = keyed.withColumn("game_id", F.lit(None).cast("string"))
+        return keyed.select(*rows.columns, request.alias("request"))
+
+    called = [name for (name,) in incoming.select("endpoint_name").distinct().collect()]
+    held = (
+        with_request(declared.where(F.col("endpoint_name").isin(called)).select("*", file_path()))
+        .select(*key, "dataset", "file_path")
+        .distinct()
+        .join(incoming.select(*key, "replaces").distinct(), key)
+        .checkpoint()
+    )
+    replaced = held.where(F.col("replaces"))
+    files = fetch_paths(replaced)
+    stored = spark.read.schema(full_schema(spark, KEYED_STATS, files)).parquet(*files)
+    kept = join_around_hot_keys(with_request(stored), replaced.select(*key).distinct(), key, "anti")
+    added = incoming.join(held.where(~F.col("replaces")), [*key, "dataset"], "left_anti")
+
+    # An endpoint's season stays together, so that the next refresh finds its rows in few files.
+    rows = kept.unionByName(added, allowMissingColumns=True).drop("request", "replaces")
+    rows = rows.select(*stored.columns, *rows.drop(*stored.columns).columns)
+    replace_files(paths, "keyed_stats", files, rows.hint("rebalance", "endpoint_name", "season"), ledgers)
+
+
+def _refresh(
+    paths: TablePaths,
+    responses: DataFrame,
+    endpoint_keys: DataFrame,
+    as_of: datetime,
+    policy: str = "replacing",
+    primary_only: bool = False,
+) -> DataFrame:
+    """Apply each request's latest good reply, unless a refresh has had it; return keyed_stats.
+
+    `endpoint_keys` has each endpoint's `keys`. With `primary_only`, only first datasets are read
+    and replaced, and they are not checked against the request.
+    """
+    spark, key = paths.spark, [*ENDPOINT_TABLE, "request"]
+    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
+    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    refresh = F.lit(f"{policy} {'primary' if primary_only else 'all'}")
+    ledger = spark.read.schema(REFRESHED_REPLIES).parquet(*paths["refreshed_replies"])
+    ledger = ledger.where(F.col("refresh") == refresh)
+
+    endpoints = [row.endpoint_name for row in endpoint_keys.collect()]
+    arrived = unseen_responses(responses.where(F.col("endpoint_name").isin(endpoints)), ledger)
+    if arrived is None:
+        return keyed_stats
+
+    player_id, season = F.col("request.player_id"), F.col("request.season")
+    given_keys = sum(F.isnotnull(f"request.{own}").cast("int") for own in REQUEST_KEYS)
+    answers_request = (given_keys == F.size("keys")) & (F.size(F.get("datasets", 0)["rows"]) > 0)
+    is_about_request = F.lit(primary_only) | F.forall(
+        "datasets", lambda dataset: _is_about(dataset, player_id, season, "nullable")
+    )
+    replies = (
+        arrived.join(F.broadcast(endpoint_keys), "endpoint_name")
+        .withColumn("parameters", parse_params(F.col("params")))
+        .withColumn("datasets", parse_body(F.col("body")))
+        .withColumns({"request": _requested(), "refresh": refresh})
+        .withColumn("is_good", F.when(answers_request, is_about_request))
+        .withColumn("datasets", F.slice("datasets", 1, 1) if primary_only else F.col("datasets"))
+        .select(*ledger.columns, "keys", "datasets")
+        .checkpoint()
+    )
+    rejected = replies.where(~F.col("is_good")).groupBy("endpoint_name").count()
+    for endpoint, count in sorted(rejected.collect()):
+        log.warning("%s: %d replies were about another player or season", endpoint, count)
+
+    # Earlier runs' replies still compete for being the latest, but bring no rows again.
+    season_now = season_of(F.lit(as_of.date()), F.coalesce("season_format", F.lit("two_year")))
+    is_running = season.isNull() | start_year(season).eqNullSafe(start_year(season_now))
+    answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
+    answers = (
+        replies.unionByName(ledger, allowMissingColumns=True)
+        .where(F.col("is_good"))
+        .groupBy(*key)
+        .agg(F.max_by(answer, F.struct("fetched_at", "response_id")).alias("answer"))
+        .join(F.broadcast(leagues.select("league_name", "season_format")), "league_name", "left")
+        .select(*key, (is_running & F.lit(policy == "replacing")).alias("replaces"), "answer.*")
+    )
+    own_keys = [own for own in REQUEST_KEYS if own in keyed_stats.columns]
+    incoming = (
+        _stacked_rows(answers, keyed_stats.dtypes, "request", "replaces", "source_response")
+        .withColumns({own: F.coalesce(f"request.{own}", own) for own in own_keys})
+        .checkpoint()
+    )
+
+    keyless = replies.where(F.col("is_good") & (F.size("keys") == 0))
+    ledgers = {
+        "refreshed_replies": replies.select(*ledger.columns),
+        "keyless_answers": keyless.select(*ENDPOINT_TABLE, "fetched_at", "response_id"),
+    }
+    is_target = (F.col("dataset") == "a") | F.lit(not primary_only)
+    _replace_keys(paths, incoming, endpoint_keys, is_target, ledgers)
+    return spark.read.schema(KEYED_STATS).parquet(*paths.current()["keyed_stats"])
+
+
 def apply_refresh_policy(
     spark: SparkSession,
     data_dir: str,
@@ -568,61 +716,18 @@ def apply_refresh_policy(
 
     The totals of the season that a league is in still move, so under the replacing policy the
     latest reply replaces a key's stored rows. Other seasons are final, and only fill keys that have
-    no rows, as all do under the stacking policy. The first run splits keyed_stats into a folder per
-    endpoint, so that later runs rewrite only this endpoint and what has been appended since.
+    no rows, as all do under the stacking policy. Only files with replaced rows are rewritten.
     """
     if policy not in ("replacing", "stacking"):
         raise ValueError("The policy must be replacing or stacking")
-    ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
-    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
-    part = "part=" + spark.range(1).select(part_name(F.lit(endpoint))).first()[0]
-    affected = [path for path in paths["keyed_stats"] if may_hold_part(path, part)]
-    declared = spark.read.schema(KEYED_STATS).parquet(*affected)
-    keyed_stats = spark.read.schema(full_schema(spark, KEYED_STATS, affected)).parquet(*affected)
-
-    season_now = season_of(F.lit(as_of.date()), F.coalesce("season_format", F.lit("two_year")))
-    is_current = start_year(F.col("season")).eqNullSafe(start_year(season_now))
-    answer = F.struct("endpoint_name", "fetched_at", F.slice("datasets", 1, 1).alias("datasets"))
-    latest = (
-        responses.where(F.col("endpoint_name") == endpoint)
-        .withColumn("parameters", parse_params(F.col("params")))
-        .withColumn("datasets", parse_body(F.col("body")))
-        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
-        .groupBy(
-            "league_name",
-            read_cell(parameter("player_id"), "bigint").alias("player_id"),
-            parameter("season").alias("season"),
-        )
-        .agg(F.max_by(answer, F.struct("fetched_at", "response_id")).alias("answer"))
-        .dropna(subset=PLAYER_SEASON)
-        .join(F.broadcast(leagues), "league_name", "left")
-        .select(*PLAYER_SEASON, "answer.*", is_current.alias("is_current"))
-        .checkpoint()
-    )
 
-    is_target = (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")
-    stored = keyed_stats.where(is_target)
-    is_replaced = F.col("is_current") & (policy == "replacing")
-    replacing = latest.where(is_replaced)
-    filling = latest.where(~is_replaced).join(
-        stored.select(*PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti"
-    )
-    added = _stacked_rows(replacing.unionByName(filling), declared.dtypes)
-    kept = join_around_hot_keys(stored, replacing.select(PLAYER_SEASON), PLAYER_SEASON, "left_anti")
-
-    refreshed = (
-        keyed_stats.where(~is_target)
-        .unionByName(kept)
-        .unionByName(added, allowMissingColumns=True)
-        .withColumn("part", part_name(F.col("endpoint_name")))
+    endpoint_keys = spark.range(1, numPartitions=1).select(
+        F.lit(endpoint).alias("endpoint_name"), F.lit(["player_id", "season"]).alias("keys")
     )
-    target = paths.new_load("keyed_stats", part)
-    refreshed.write.partitionBy("part").parquet(target)
-
-    written = spark.read.schema(refreshed.schema).parquet(target)
-    return written.where(is_target & (F.col("part") == part.removeprefix("part="))).select(
+    refreshed = _refresh(paths, responses, endpoint_keys, as_of, policy, primary_only=True)
+    return refreshed.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")).select(
         *PLAYER_SEASON,
         "group_value",
         "games_played",
@@ -646,92 +751,21 @@ def refresh_replacing_endpoints(
     A key is whichever of player, team, season and season type an endpoint requires. Its latest
     good reply replaces its rows in all datasets, if it has no season or the one that its league is
     in at `as_of`. Other seasons are final, and only fill datasets that lack the key. Replies about
-    another player or season are ignored. Each endpoint's part of the table is replaced at once, and
-    one without replies is not touched.
+    another player or season are ignored. All endpoints change over at once. Only files with
+    replaced rows are rewritten, a table in parts stays so, and no reply is parsed by two runs.
     """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
-    paths = TablePaths(spark, data_dir, output_dir)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
-    leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
-    declared = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"]).dtypes
 
     if league is not None:
         responses = responses.where(F.col("league_name") == league)
     if endpoints:
         catalog = catalog.where(F.col("endpoint_name").isin(list(endpoints)))
-    key_names = [key for key in WORK_KEYS if key != "game_id"]
+    key_names = [key for key in REQUEST_KEYS if key != "game_id"]
     replacing = catalog.where(
         (F.col("policy") == "replacing") & F.col("master").isNull() & (F.col("priority") != "None")
     ).select("endpoint_name", F.array_intersect(F.lit(key_names), required_keys()).alias("keys"))
     if unknown := set(endpoints) - {row.endpoint_name for row in replacing.collect()}:
         raise ValueError(f"Not replacing endpoints of the catalog: {', '.join(sorted(unknown))}")
-
-    player_id, season = F.col("request.player_id"), F.col("request.season")
-    given_keys = sum(F.isnotnull(f"request.{key}").cast("int") for key in key_names)
-    is_good = F.forall(
-        "datasets", lambda dataset: _is_about(dataset, player_id, season, "nullable")
-    )
-    season_now = season_of(F.lit(as_of.date()), F.coalesce("season_format", F.lit("two_year")))
-    in_time = F.when(F.col("is_good"), F.struct("fetched_at", "response_id"))
-    answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
-    latest = (
-        responses.join(F.broadcast(replacing), "endpoint_name")
-        .withColumn("parameters", parse_params(F.col("params")))
-        .withColumn("request", _requested())
-        .where(given_keys == F.size("keys"))
-        .withColumn("datasets", parse_body(F.col("body")))
-        .where(F.size(F.get("datasets", 0)["rows"]) > 0)
-        .withColumn("is_good", is_good)
-        .groupBy(*ENDPOINT_TABLE, "keys", "request")
-        .agg(F.max_by(answer, in_time).alias("answer"), F.count_if(~F.col("is_good")).alias("bad"))
-        .join(F.broadcast(leagues.select("league_name", "season_format")), "league_name", "left")
-        .withColumn(
-            "replaces", season.isNull() | start_year(season).eqNullSafe(start_year(season_now))
-        )
-        .checkpoint()
-    )
-    answers = latest.where(F.isnotnull("answer")).select(
-        *ENDPOINT_TABLE, "request", "replaces", "answer.*"
-    )
-    incoming = (
-        _stacked_rows(answers, declared, "request", "replaces", "source_response")
-        .withColumns({key: F.coalesce(f"request.{key}", key) for key in key_names})
-        .drop("request")
-        .checkpoint()
-    )
-
-    # One row for each endpoint of the catalog that has replies.
-    part = part_name(F.col("endpoint_name"))
-    called = latest.groupBy("endpoint_name", part, "keys").agg(F.sum("bad"))
-    for endpoint, own_part, keys, rejected in sorted(called.collect()):
-        if rejected:
-            log.warning("%s: %d replies were about another player or season", endpoint, rejected)
-        paths = TablePaths(spark, data_dir, output_dir)
-        affected = [
-            path for path in paths["keyed_stats"] if may_hold_part(path, f"part={own_part}")
-        ]
-        schema = full_schema(spark, KEYED_STATS, affected)
-        keyed_stats = spark.read.schema(schema).parquet(*affected)
-
-        key, is_own = ["league_name", *keys], F.col("endpoint_name") == endpoint
-        stored = keyed_stats.where(is_own)
-        replacements = incoming.where(is_own & F.col("replaces"))
-        kept = join_around_hot_keys(stored, replacements.select(*key).distinct(), key, "left_anti")
-        fillings = incoming.where(is_own & ~F.col("replaces")).join(
-            stored.select(*key, "dataset").distinct(), [*key, "dataset"], "left_anti"
-        )
-        (
-            keyed_stats.where(~is_own)
-            .unionByName(kept)
-            .unionByName(
-                replacements.unionByName(fillings).drop("replaces"), allowMissingColumns=True
-            )
-            .withColumn("part", part)
-            .write.partitionBy("part")
-            .parquet(paths.new_load("keyed_stats", f"part={own_part}"))
-        )
-
-    refreshed = TablePaths(spark, data_dir, output_dir)["keyed_stats"]
-    return spark.read.schema(KEYED_STATS).parquet(*refreshed)
+    return _refresh(paths, responses, replacing, as_of)

@@ -3,6 +3,8 @@
 Every job takes the difference between what should be collected and what is stored. Stored tables
 hold many rows per key, and one key may hold a large part of a table, so both sides are reduced to
 their distinct keys before they are joined. Null keys never become work.
+
+If the collection has a current key index, the searches ask that instead of the stored tables.
 """
 
 import logging
@@ -16,6 +18,7 @@ from statlake.functions.catalog import (
     FIRST_SEASON,
     MASTER_TABLES,
     NEXT_SEASON,
+    REQUEST_KEYS,
     SEASON_TYPES,
     expects_every_game,
     planned_keys,
@@ -26,6 +29,7 @@ from statlake.functions.catalog import (
 from statlake.operators.joins import flag_games, join_around_hot_keys
 from statlake.operators.ordering import number_rows
 from statlake.sources.folders import TablePaths, scratch_folder
+from statlake.sources.key_index import current_index
 from statlake.sources.schemas import (
     BY_TABLE,
     ENDPOINTS,
@@ -42,13 +46,39 @@ log = logging.getLogger(__name__)
 
 GAME = ["league_name", "game_id"]
 ENDPOINT_TABLE = ["league_name", "endpoint_name"]
-WORK_KEYS = {
-    "game_id": "string",
-    "player_id": "bigint",
-    "team_id": "bigint",
-    "season": "string",
-    "season_type": "string",
-}
+
+
+class StoredKeys:
+    """What the stored tables hold: by the key index if that is current, or else by their rows."""
+
+    def __init__(self, paths: TablePaths) -> None:
+        self._index = current_index(paths)
+        self.game_stats = paths.spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+        self.keyed_stats = paths.spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+
+    def is_indexed(self, endpoints: Sequence[str], keys: Sequence[str]) -> bool:
+        """Whether a search for these endpoints' `keys` reads no stored row."""
+        return self._index is not None and self._index.covers(endpoints, keys)
+
+    def missing(
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str],
+        endpoints: list[str],
+        dataset: str | None = "a",
+    ) -> DataFrame:
+        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset`, or in all."""
+        if self.is_indexed(endpoints, keys):
+            return self._index.missing(wanted, keys, endpoints, dataset)
+
+        counts = F.lit(True) if dataset is None else F.col("dataset") == dataset
+        if list(keys) == ["game_id"]:
+            flagged = flag_games(wanted, endpoints, stored=self.game_stats.where(counts))
+            return flagged.where(~F.col("stored")).drop("stored")
+        request = [*ENDPOINT_TABLE, *keys]
+        stored = self.keyed_stats.where(counts & F.col("endpoint_name").isin(endpoints))
+        grid = wanted.withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+        return grid.join(stored.select(*request).distinct(), request, "left_anti")
 
 
 def missing_games_in_seasons(
@@ -61,7 +91,6 @@ def missing_games_in_seasons(
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
 
     endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
     games = (
@@ -69,11 +98,7 @@ def missing_games_in_seasons(
         .select(*GAME)
         .distinct()
     )
-    return (
-        flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
-        .where(~F.col("stored"))
-        .select("endpoint_name", *GAME)
-    )
+    return StoredKeys(paths).missing(games, ["game_id"], endpoints).select("endpoint_name", *GAME)
 
 
 def missing_games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +109,6 @@ def missing_games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
@@ -99,8 +123,8 @@ def missing_games_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     backlog = (
-        flag_games(games, endpoints, stored=game_stats)
-        .where(~F.col("stored"))
+        StoredKeys(paths)
+        .missing(games, ["game_id"], endpoints, dataset=None)
         .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
         .join(failed, ["endpoint_prefix", "game_id"], "left_anti")
         .select("endpoint_name", *GAME, "game_date")
@@ -253,7 +277,7 @@ def master_rows_without_data(
 
 def _season_holes(
     master: DataFrame,
-    keyed_stats: DataFrame,
+    stored: StoredKeys,
     leagues: DataFrame,
     endpoints: list[str],
     id_column: str,
@@ -263,7 +287,7 @@ def _season_holes(
 
     Each has its `season` and `start_year`, and is `listed` if the master has the id in that season.
     Both sides are reduced to one row per id, with its seasons as a set that the calendar bounds.
-    The grid is generated after the join, and never shuffled.
+    Unless the key index is asked, the grid is generated after the join, and never shuffled.
     """
     entity = ["league_name", id_column]
     in_range = start_year(F.col("season")).between(years.start, years.stop - 1)
@@ -273,33 +297,38 @@ def _season_holes(
         .groupBy(*entity)
         .agg(F.collect_set(listed).alias("listed_in"))
     )
-    held = (
-        keyed_stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
-        .where(in_range)
-        .groupBy(*entity)
-        .agg(F.collect_set(F.struct("endpoint_name", "season")).alias("held"))
-    )
 
     def label(year: Column) -> Column:
         return season_label(year, F.col("season_format"))
 
     all_years = F.lit(list(years)).cast("array<int>")
     calendars = leagues.select("league_name", F.transform(all_years, label).alias("calendar"))
-    own_cells = F.filter("held", lambda cell: cell["endpoint_name"] == F.col("endpoint_name"))
-    holes = F.array_except("calendar", F.coalesce(own_cells["season"], F.array()))
-    return (
-        entities.join(held, entity, "left")
-        .join(F.broadcast(calendars), "league_name")
-        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-        .withColumn("holes", holes)
-        .withColumn("season", F.explode("holes"))
-        .select(
-            "endpoint_name",
-            *entity,
-            "season",
-            F.substring("season", 1, 4).cast("int").alias("start_year"),
-            F.array_contains("listed_in", F.col("season")).alias("listed"),
+    if stored.is_indexed(endpoints, [id_column, "season"]):
+        grid = entities.join(F.broadcast(calendars), "league_name")
+        grid = grid.select(*entities.columns, F.explode("calendar").alias("season"))
+        holes = stored.missing(grid, [id_column, "season"], endpoints)
+    else:
+        held = (
+            stored.keyed_stats.where(F.col("endpoint_name").isin(endpoints))
+            .where((F.col("dataset") == "a") & in_range)
+            .groupBy(*entity)
+            .agg(F.collect_set(F.struct("endpoint_name", "season")).alias("held"))
+        )
+        own_cells = F.filter("held", lambda cell: cell["endpoint_name"] == F.col("endpoint_name"))
+        unheld = F.array_except("calendar", F.coalesce(own_cells["season"], F.array()))
+        holes = (
+            entities.join(held, entity, "left")
+            .join(F.broadcast(calendars), "league_name")
+            .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
+            .withColumn("holes", unheld)
+            .withColumn("season", F.explode("holes"))
         )
+    return holes.select(
+        "endpoint_name",
+        *entity,
+        "season",
+        F.substring("season", 1, 4).cast("int").alias("start_year"),
+        F.array_contains("listed_in", F.col("season")).alias("listed"),
     )
 
 
@@ -315,13 +344,12 @@ def missing_player_seasons(
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
     takes_pair = F.col("required_params") == F.lit(["player_id", "season"])
     chosen = catalog.where(takes_pair & (F.col("priority") != "None"))
     endpoints = [row.endpoint_name for row in chosen.collect()]
     years = range(since_season, until_season + 1)
-    return _season_holes(master_players, keyed_stats, leagues, endpoints, "player_id", years)
+    return _season_holes(master_players, StoredKeys(paths), leagues, endpoints, "player_id", years)
 
 
 def missing_listed_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +360,6 @@ def missing_listed_player_seasons(spark: SparkSession, data_dir: str) -> DataFra
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     takes_pair = F.col("required_params") == F.lit(["player_id", "season"])
@@ -340,18 +367,15 @@ def missing_listed_player_seasons(spark: SparkSession, data_dir: str) -> DataFra
     endpoints = [row.endpoint_name for row in chosen.collect()]
 
     request = ["endpoint_name", "league_name", "player_id", "season"]
-    stored = keyed_stats.where(F.col("endpoint_name").isin(endpoints)).select(*request).distinct()
+    listed = master_players.select("league_name", "player_id", "season").dropna().distinct()
     failed = (
         failure_log.where(F.col("id_column") == "player_season_combinations")
         .select("endpoint_prefix", "id_value", F.lit(True).alias("failed"))
         .distinct()
     )
     return (
-        master_players.select("league_name", "player_id", "season")
-        .dropna()
-        .distinct()
-        .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-        .join(stored, request, "left_anti")
+        StoredKeys(paths)
+        .missing(listed, ["player_id", "season"], endpoints, dataset=None)
         .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
         .withColumn("id_value", F.concat_ws("_", "player_id", "season"))
         .join(failed, ["endpoint_prefix", "id_value"], "left")
@@ -372,7 +396,6 @@ def missing_team_seasons(
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
     chosen = catalog.where(F.col("required_params") == F.lit(["team_id", "season"]))
     endpoints = [row.endpoint_name for row in chosen.collect()]
@@ -385,7 +408,7 @@ def missing_team_seasons(
         .agg(F.count_distinct("game_id").alias("listed_games"))
     )
     return (
-        _season_holes(master_teams, keyed_stats, leagues, endpoints, "team_id", years)
+        _season_holes(master_teams, StoredKeys(paths), leagues, endpoints, "team_id", years)
         .join(played, team_season, "left")
         .fillna({"listed_games": 0})
         .select("endpoint_name", *team_season, "listed_games")
@@ -393,33 +416,25 @@ def missing_team_seasons(
 
 
 def _league_wide_holes(
-    keyed_stats: DataFrame,
+    stored: StoredKeys,
     leagues: DataFrame,
     endpoints: list[str],
     typed_endpoints: list[str],
     years: range,
 ) -> DataFrame:
     """The seasons that league-wide endpoints lack, by season type for the `typed_endpoints`."""
-    is_typed = F.col("endpoint_name").isin(typed_endpoints)
-    wanted = (
-        leagues.withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-        .withColumn("year", F.explode(F.lit(list(years)).cast("array<int>")))
-        .select(
-            "endpoint_name",
-            "league_name",
-            season_label(F.col("year"), F.col("season_format")).alias("season"),
-            F.explode_outer(F.when(is_typed, F.lit(SEASON_TYPES))).alias("season_type"),
-            "league_id",
-        )
+    seasons = leagues.withColumn("year", F.explode(F.lit(list(years)).cast("array<int>"))).select(
+        "league_name",
+        season_label(F.col("year"), F.col("season_format")).alias("season"),
+        "league_id",
     )
-    stored = (
-        keyed_stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
-        .withColumn("season_type", F.when(is_typed, F.col("season_type")))
-        .select(*ENDPOINT_TABLE, "season", "season_type")
-        .distinct()
+    typed_seasons = seasons.withColumn("season_type", F.explode(F.lit(SEASON_TYPES)))
+    others = [endpoint for endpoint in endpoints if endpoint not in typed_endpoints]
+    return (
+        stored.missing(typed_seasons, ["season", "season_type"], typed_endpoints)
+        .unionByName(stored.missing(seasons, ["season"], others), allowMissingColumns=True)
+        .select("endpoint_name", "league_name", "season", "season_type", "league_id")
     )
-    same_request = [wanted[key].eqNullSafe(stored[key]) for key in stored.columns]
-    return wanted.join(stored, same_request, "left_anti")
 
 
 def missing_season_types(
@@ -433,7 +448,6 @@ def missing_season_types(
     paths = TablePaths(spark, data_dir)
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
     league_wide = (
         catalog.where(F.col("master").isNull())
@@ -447,7 +461,7 @@ def missing_season_types(
     by_league_id = [row.endpoint_name for row in league_wide if "league_id" in row.required]
 
     years = range(since_season, until_season + 1)
-    return _league_wide_holes(keyed_stats, leagues, endpoints, typed, years).withColumn(
+    return _league_wide_holes(StoredKeys(paths), leagues, endpoints, typed, years).withColumn(
         "league_id", F.when(F.col("endpoint_name").isin(by_league_id), F.col("league_id"))
     )
 
@@ -469,8 +483,7 @@ def open_requests(
     """
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    stored = StoredKeys(paths)
 
     if league is not None:
         leagues = leagues.where(F.col("league_name") == league)
@@ -494,46 +507,36 @@ def open_requests(
     work = leagues.select(
         "league_name",
         F.explode(keyless).alias("endpoint_name"),
-        *(F.lit(None).cast(data_type).alias(key) for key, data_type in WORK_KEYS.items()),
+        *(F.lit(None).cast(data_type).alias(key) for key, data_type in REQUEST_KEYS.items()),
     )
 
     years = range(since_season, until_season + 1)
     is_configured = F.col("league_name").isin([row.league_name for row in leagues.collect()])
-    is_primary = F.col("dataset") == "a"
     for keys, endpoints in endpoints_by_keys.items():
         if keys[0] == "season":
             typed = endpoints if "season_type" in keys else []
-            missing = _league_wide_holes(keyed_stats, leagues, endpoints, typed, years)
+            missing = _league_wide_holes(stored, leagues, endpoints, typed, years)
             work = work.unionByName(missing, allowMissingColumns=True)
             continue
 
         # Only the game logs know a player's own team.
         table = "player_game_logs" if len(keys) == 3 else MASTER_TABLES[keys[0]]
         listing = spark.read.schema(BY_TABLE[table]).parquet(*paths[table]).where(is_configured)
-        if keys == ("game_id",):
-            if games_in_range:
-                listing = listing.where(
-                    start_year(F.col("season")).between(since_season, until_season)
-                )
-            games = listing.select(*GAME).dropna().distinct()
-            flagged = flag_games(games, endpoints, stored=game_stats.where(is_primary))
-            missing = flagged.where(~F.col("stored"))
-        elif len(keys) == 2:
-            missing = _season_holes(listing, keyed_stats, leagues, endpoints, keys[0], years)
+        if keys == ("game_id",) and games_in_range:
+            listing = listing.where(start_year(F.col("season")).between(since_season, until_season))
+        if len(keys) == 2:
+            missing = _season_holes(listing, stored, leagues, endpoints, keys[0], years)
         else:
             listed = listing.select("league_name", *keys).dropna().distinct()
-            wanted = listed.withColumn("endpoint_name", F.explode(F.lit(endpoints)))
-            stored = keyed_stats.where(is_primary & F.col("endpoint_name").isin(endpoints))
-            stored_keys = stored.select(*wanted.columns).distinct()
-            missing = wanted.join(stored_keys, wanted.columns, "left_anti")
+            missing = stored.missing(listed, keys, endpoints)
         work = work.unionByName(missing, allowMissingColumns=True)
 
-    return work.select(*ENDPOINT_TABLE, *WORK_KEYS)
+    return work.select(*ENDPOINT_TABLE, *REQUEST_KEYS)
 
 
 def first_requests(work: DataFrame, max_items: int) -> DataFrame:
     """What a test run takes of each league's and endpoint's requests: those of the lowest keys."""
-    numbered = number_rows(work, ENDPOINT_TABLE, list(WORK_KEYS), "place")
+    numbered = number_rows(work, ENDPOINT_TABLE, list(REQUEST_KEYS), "place")
     return numbered.where(F.col("place") <= max_items).drop("place")
 
 

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.functions.catalog import AS_OF, season_of, start_year
+from statlake.functions.catalog import AS_OF, REQUEST_KEYS, season_of, start_year
 from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.operators.ordering import number_rows
-from statlake.plans.backlog import ENDPOINT_TABLE, GAME, WORK_KEYS, first_requests, open_requests
+from statlake.plans.backlog import ENDPOINT_TABLE, GAME, first_requests, open_requests
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import ENDPOINTS, JOB_QUEUE, LEAGUES, MASTER_GAMES
 
@@ -62,7 +62,7 @@ def complete_planned_requests(
 
     season_now = season_of(F.lit(as_of.date()), F.col("season_format")).alias("season_now")
     defaults = leagues.select("league_name", "league_id", season_now)
-    values = {key: F.col(key).cast("string") for key in ["league_id", *WORK_KEYS]}
+    values = {key: F.col(key).cast("string") for key in ["league_id", *REQUEST_KEYS]}
     values["season"] = F.coalesce("season", "season_now")
 
     def value_of(param: Column) -> Column:
@@ -203,13 +203,13 @@ def expand_queued_jobs(
     if largest_limit := tests.agg(F.max("selection.limit")).first()[0]:
         within_limit = F.col("place") <= F.col("selection.limit")
         shortlist = (
-            number_rows(requests, cohort, list(WORK_KEYS), "place")
+            number_rows(requests, cohort, list(REQUEST_KEYS), "place")
             .where(F.col("place") <= largest_limit)
             .join(tests, cohort)
             .where(within_limit)
             .drop("place")
         )
-        firsts = number_rows(shortlist, ["job_id"], list(WORK_KEYS), "place").where(within_limit)
+        firsts = number_rows(shortlist, ["job_id"], list(REQUEST_KEYS), "place").where(within_limit)
         covered = covered.unionByName(firsts.select(*covered.columns))
         covered = covered.groupBy(*work.columns).agg(*together)
 

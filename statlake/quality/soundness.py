@@ -6,14 +6,20 @@ carry corrections, so it supersedes all earlier ones. A null time counts as the
 
 from functools import reduce
 from operator import or_
-from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import MASTER_TABLES, season_of, start_year
 from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS
-from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.sources.folders import (
+    TablePaths,
+    ensure_checkpoint_dir,
+    full_schema,
+    part_of,
+    scratch_folder,
+)
+from statlake.sources.key_index import keep_index_true
 from statlake.sources.partitions import with_part
 from statlake.sources.schemas import (
     BY_TABLE,
@@ -238,23 +244,14 @@ def season_totals_from_logs(
     return totals.join(dashboards, PLAYER_SEASON, "left").withColumn("verdict", verdict)
 
 
-def compact_repeated_collections(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
-    """Rewrite game_stats with the distinct rows of each game's latest collection; report each game.
+def latest_collections(
+    game_stats: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """A summary of each stored game's collections, and the distinct rows of its latest one.
 
-    Rows without a game id cannot be told apart, so they are all kept. A game counts as heavy from
-    `hot_key_rows` rows on. A table that is kept in parts stays so.
+    Rows without a game id are in neither. A game counts as heavy from `hot_key_rows` rows on.
     """
-    ensure_checkpoint_dir(spark)
-    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
-    schema = full_schema(spark, GAME_STATS, paths["game_stats"])
-    game_stats = spark.read.schema(schema).parquet(*paths["game_stats"])
-
+    ensure_checkpoint_dir(game_stats.sparkSession)
     stored_game = [*STORED_TABLE, "game_id"]
     identified = game_stats.where(F.col("game_id").isNotNull())
     before = (
@@ -290,12 +287,30 @@ def compact_repeated_collections(
         .where(is_latest)
         .dropDuplicates(content)
     )
-    compacted = (
-        heavy_rows.unionByName(other_rows)
-        .select(*game_stats.columns)
-        .unionByName(game_stats.where(F.col("game_id").isNull()))
-    )
-    if any(basename(path).startswith("part=") for path in paths["game_stats"]):
+    return before, heavy_rows.unionByName(other_rows).select(*game_stats.columns)
+
+
+def compact_repeated_collections(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Rewrite game_stats with the distinct rows of each game's latest collection; report each game.
+
+    Rows without a game id cannot be told apart, so they are all kept. A game counts as heavy from
+    `hot_key_rows` rows on. A table that is kept in parts stays so.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
+    schema = full_schema(spark, GAME_STATS, paths["game_stats"])
+    game_stats = spark.read.schema(schema).parquet(*paths["game_stats"])
+
+    stored_game = [*STORED_TABLE, "game_id"]
+    before, latest = latest_collections(game_stats, hot_key_rows)
+    compacted = latest.unionByName(game_stats.where(F.col("game_id").isNull()))
+    if any(map(part_of, paths["game_stats"])):
         master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
         filed = with_part(compacted.checkpoint(), master_games).hint("rebalance", "part")
         target = paths.new_load("game_stats", "part=")
@@ -304,6 +319,7 @@ def compact_repeated_collections(
     else:
         target = paths.new_load("game_stats", "snapshot")
         compacted.sortWithinPartitions("endpoint_name", "dataset", *GAME).write.parquet(target)
+    keep_index_true(paths, "game_stats")
 
     after = (
         spark.read.schema(schema)

@@ -7,7 +7,6 @@ merges a table's many small loads into a few large files.
 import json
 from collections.abc import Sequence
 from pathlib import Path
-from posixpath import basename
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from statlake.functions.names import dataset_suffix
 from statlake.functions.replies import parse_body
 from statlake.operators.ordering import number_rows
-from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, part_of, scratch_folder
+from statlake.sources.key_index import keep_index_true
 from statlake.sources.partitions import with_part
 from statlake.sources.schemas import (
     API_RESPONSES,
@@ -238,7 +238,7 @@ def compact_table(
         rows = rows.groupBy(*log_keys).agg(last_entry).select("entry.*")
 
     schema, folder_columns = rows.schema, []
-    if any(basename(path).startswith("part=") for path in paths[table]):
+    if any(map(part_of, paths[table])):
         master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
         rows, folder_columns = with_part(rows, master_games), ["part"]
 
@@ -251,4 +251,5 @@ def compact_table(
 
     target = paths.new_load(table, "part=" if folder_columns else "snapshot")
     rows.write.partitionBy(folder_columns).parquet(target)
+    keep_index_true(paths, table)
     return spark.read.schema(schema).parquet(target).drop(*folder_columns)

@@ -45,8 +45,9 @@ BACKFILL_PROGRESS = """
     league_name string, endpoint_name string, missing_at_start bigint, filled bigint,
     tried_only bigint, untouched bigint, batch_id bigint"""
 
+# An entry without an action number says that its batch has restated the whole game.
 LIVE_PLAYS = """
-    league_name string, game_id string, action_number int,
+    league_name string, game_id string, action_number int, batch_id bigint,
     version struct<data_collected_date:timestamp_ntz, points:bigint, team_id:bigint>"""
 LIVE_PLAY_TOTALS = """
     league_name string, game_id string, team_id bigint, plays bigint, points bigint,
@@ -289,23 +290,47 @@ def stream_live_play_totals(
     """Keep running team totals in `live_play_totals`, each play counting once, as last corrected.
 
     A correction can move a play to the other team, so a batch's games are added up anew from
-    `live_plays`. A team that has lost all its plays is logged with none, and not returned.
+    `live_plays`. A team that has lost all its plays is logged with none, and not returned. A game
+    whose stored rows a job has replaced is read again from the table, whatever it had before.
     """
     output_dir = output_dir or scratch_folder(spark)
     checkpoint = f"{output_dir}/checkpoints/live_play_totals"
     paths = TablePaths(spark, data_dir, output_dir)
     game_stats = (
-        spark.readStream.schema(GAME_STATS)
+        spark.readStream.schema(f"{GAME_STATS}, is_correction boolean")
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(paths.arrivals("game_stats", checkpoint))
+        .parquet(paths.arrivals("game_stats", checkpoint, "corrected_games"))
     )
 
     play, side = [*GAME, "action_number"], [*GAME, "team_id"]
+    is_play = (
+        (F.col("endpoint_name") == endpoint)
+        & (F.col("dataset") == "a")
+        & F.isnotnull("game_id")
+        & F.isnotnull("action_number")
+    )
+    version = F.struct("data_collected_date", "points", "team_id").alias("version")
+    stored = TablePaths(spark, data_dir)
+
+    def restated(batch: DataFrame) -> DataFrame:
+        notices = batch.where(F.isnull("action_number"))
+        corrected = notices.select(*GAME).distinct()
+        plays = (
+            batch.sparkSession.read.schema(GAME_STATS)
+            .parquet(*stored["game_stats"])
+            .where(is_play & near_any(corrected, "game_id"))
+            .groupBy(*play)
+            .agg(F.max(version).alias("version"))
+            .join(corrected, GAME, "left_semi")
+        )
+        return batch.join(corrected, GAME, "left_anti").unionByName(notices).unionByName(plays)
 
     def update_totals(batch: DataFrame, batch_id: int) -> None:
         target = paths.new_load("live_plays", "append")
         latest = batch.groupBy(*play).agg(F.max("version").alias("version"))
-        latest.sortWithinPartitions("game_id").write.parquet(target)
+        latest = restated(latest) if stored["corrected_games"] else latest
+        numbered = latest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        numbered.sortWithinPartitions("game_id").write.parquet(target)
 
         games = spark.read.schema(LIVE_PLAYS).parquet(target).select(*GAME)
         nearby = (
@@ -313,10 +338,18 @@ def stream_live_play_totals(
             .parquet(*TablePaths(spark, output_dir)["live_plays"])
             .where(near_any(games, "game_id"))
         )
-        versions = nearby.groupBy(*play, "version.team_id").agg(F.max("version").alias("version"))
-        versions = versions.join(games.distinct(), GAME, "left_semi").persist()
+        versions = (
+            nearby.groupBy(*play, "version.team_id", "batch_id")
+            .agg(F.max("version").alias("version"))
+            .join(games.distinct(), GAME, "left_semi")
+            .persist()
+        )
+        is_notice = F.isnull("action_number")
+        fresh_starts = versions.where(is_notice).groupBy(*GAME).agg(F.max("batch_id").alias("start"))
         current = (
-            versions.groupBy(*play)
+            versions.join(fresh_starts, GAME, "left")
+            .where(~is_notice & (F.isnull("start") | (F.col("batch_id") >= F.col("start"))))
+            .groupBy(*play)
             .agg(F.max("version").alias("version"))
             .select(*play, "version.team_id", "version.points")
         )
@@ -337,9 +370,8 @@ def stream_live_play_totals(
             compact_table(spark, output_dir, output_dir, table="live_plays", cluster_by=["game_id"])
 
     (
-        game_stats.where((F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a"))
-        .dropna(subset=play)
-        .select(*play, F.struct("data_collected_date", "points", "team_id").alias("version"))
+        game_stats.where(is_play | F.col("is_correction"))
+        .select(*play, version)
         .writeStream.foreachBatch(update_totals)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
