@@ -1,4 +1,4 @@
-"""The history of play as clean tables: a line per player and game, and the standings of every day."""
+"""The history of play as clean tables: a line per player and game, and every day's standings."""
 
 import logging
 
@@ -17,6 +17,9 @@ PLAYER = ["league_name", "player_id"]
 BOX_SCORE = "GameBoxBasicV3"
 RATINGS = {"advanced_rating": "GameBoxAdvancedV3", "motion_rating": "GameBoxMotionV3"}
 
+# Of a game's several master rows, the greatest by these columns counts.
+GAME_DETAILS = ["game_date", "home_points", "away_points", "home_team_id", "away_team_id", "season"]
+
 
 def _last(values: Column, count: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
@@ -37,11 +40,11 @@ def with_recent_points(lines: DataFrame, games: int) -> DataFrame:
 
     earlier_months = Window.partitionBy(*PLAYER).orderBy("month").rowsBetween(-games, -1)
     tail = F.array_append("before", F.struct("points"))
-    carried = placed.where(F.col("is_last")).select(
-        *PLAYER, "month", _last(F.flatten(F.collect_list(tail).over(earlier_months)), games).alias("carried")
-    )
+    tails = F.flatten(F.collect_list(tail).over(earlier_months)).alias("carried")
+    carried = placed.where(F.col("is_last")).select(*PLAYER, "month", tails)
+
     scores = F.array_compact(_last(F.concat("carried", "before"), games)["points"])
-    mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, own: total + own), F.size(scores))
+    mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda x, y: x + y), F.size(scores))
     return (
         placed.join(carried, [*PLAYER, "month"])
         .select(*lines.columns, mean.alias("recent_points"))
@@ -64,30 +67,31 @@ def build_player_game_table(
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
 
     endpoint = F.col("endpoint_name")
-    sources = game_stats.where((F.col("dataset") == "a") & endpoint.isin(BOX_SCORE, *RATINGS.values()))
-    _, rows = latest_collections(sources)
+    is_source = (F.col("dataset") == "a") & endpoint.isin(BOX_SCORE, *RATINGS.values())
+    _, rows = latest_collections(game_stats.where(is_source))
+    ratings = {name: F.when(endpoint == own, F.col("rating")) for name, own in RATINGS.items()}
     line = F.struct("points", "rebounds", "assists", "turnovers", "team_id", "time_played")
     lines = (
         rows.dropna(subset="player_id")
         .groupBy(*GAME, "player_id")
         .agg(
             F.max(F.when(endpoint == BOX_SCORE, line)).alias("line"),
-            *(F.max(F.when(endpoint == own, F.col("rating"))).alias(n) for n, own in RATINGS.items()),
+            *(F.max(rating).alias(name) for name, rating in ratings.items()),
         )
         .where(F.isnotnull("line"))
         .select(*GAME, "player_id", "line.*", *RATINGS)
         .checkpoint()
     )
 
-    game = F.struct("game_date", "home_points", "away_points", "home_team_id", "away_team_id", "season")
-    games = master_games.groupBy(*GAME).agg(F.max(game).alias("game"))
+    games = master_games.groupBy(*GAME).agg(F.max(F.struct(*GAME_DETAILS)).alias("game"))
     name = F.max(F.nullif(F.trim("player_name"), F.lit(""))).alias("player_name")
     players = master_players.groupBy(*PLAYER).agg(name, F.lit(True).alias("is_listed"))
     lines = join_around_hot_keys(lines, games, GAME, "left").select("*", "game.game_date")
     lines = with_recent_points(lines.checkpoint(), recent_games)
 
-    team = F.col("team_id")
-    at_home = F.when(team == F.col("game.home_team_id"), True).when(team == F.col("game.away_team_id"), False)
+    is_home = F.col("team_id") == F.col("game.home_team_id")
+    is_away = F.col("team_id") == F.col("game.away_team_id")
+    at_home = F.when(is_home, True).when(is_away, False)
     home, away = F.col("game.home_points"), F.col("game.away_points")
     clock = F.split(F.regexp_substr("time_played", F.lit(r"\A[0-9]+:[0-9]{2}\z")), ":")
 
@@ -127,7 +131,8 @@ def build_player_game_table(
 
     # Spark observes nothing if it finds that there are no rows.
     if written := paths.current()["player_games"]:
-        log.info("%(games)d lines have no master game, and %(players)d no master player", observed.get)
+        message = "%(games)d lines have no master game, and %(players)d no master player"
+        log.info(message, observed.get)
     return spark.read.schema(table.schema).parquet(*written)
 
 
@@ -137,15 +142,14 @@ def build_daily_standings(
     """Replace `daily_standings`: each league's regular-season table after every game day.
 
     A team is in a table from its first game on. A level score is neither a win nor a loss. `streak`
-    is the last run of equal results, negative for losses and 0 after a level score. Teams are placed
-    by their share of wins, then by `point_diff`, and equal ones share a position. Of a game's master
-    rows the greatest counts. Games are reduced to one row per team and day before any window.
+    is the last run of equal results, negative for losses and 0 after a level score. Teams are
+    placed by their share of wins, then by `point_diff`, and equal ones share a position. Of a
+    game's master rows the greatest counts. Windows see only one row per team and day.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
 
-    details = ["game_date", "home_points", "away_points", "home_team_id", "away_team_id", "season"]
     margin = F.col("home_points") - F.col("away_points")
     sides = [
         F.struct(F.col(team).alias("team_id"), own.alias("margin"))
@@ -157,18 +161,22 @@ def build_daily_standings(
         master_games.where(F.col("season_type") == "Regular Season")
         .where(start_year(F.col("season")).isNotNull())
         .where(F.col("home_team_id") != F.col("away_team_id"))
-        .dropna(subset=["game_id", *details])
+        .dropna(subset=["game_id", *GAME_DETAILS])
         .groupBy(*GAME)
-        .agg(F.max(F.struct(*details)).alias("game"))
+        .agg(F.max(F.struct(*GAME_DETAILS)).alias("game"))
         .select(*GAME, "game.*")
-        .select(*season, F.col("game_date").alias("standing_date"), "game_id", F.inline(F.array(*sides)))
+        .withColumnRenamed("game_date", "standing_date")
+        .select(*season, "standing_date", "game_id", F.inline(F.array(*sides)))
         .withColumn("result", F.signum("margin").cast("int"))
         .checkpoint()
     )
 
     # A day's closing run is its games after the last one that ended otherwise.
-    lasts = [F.struct(F.max(F.when(result == own, F.col("game_id"))), F.lit(own)) for own in (-1, 0, 1)]
-    lasts = F.sort_array(F.array(*lasts).cast("array<struct<game_id: string, result: int>>"), asc=False)
+    def last_with(own: int) -> Column:
+        game_id = F.max(F.when(result == own, F.col("game_id")))
+        return F.struct(game_id.alias("game_id"), F.lit(own).alias("result"))
+
+    lasts = F.sort_array(F.array(*map(last_with, (-1, 0, 1))), asc=False)
     endings = results.groupBy(*day).agg(lasts.alias("lasts"))
     broken_by, closing = F.col("lasts")[1]["game_id"], F.col("lasts")[0]["result"]
     days = (
@@ -184,7 +192,9 @@ def build_daily_standings(
     )
 
     so_far = Window.partitionBy(*team).orderBy("standing_date")
-    goes_on = (F.col("run") == F.col("games")) & F.col("closing").eqNullSafe(F.lag("closing").over(so_far))
+    ends_alike = F.col("closing").eqNullSafe(F.lag("closing").over(so_far))
+    goes_on = ends_alike & (F.col("run") == F.col("games"))
+    next_date = F.lead("standing_date").over(so_far)
     totals = {own: F.sum(own).over(so_far) for own in ("games", "wins", "losses", "point_diff")}
     games_before_run = F.max(F.when(~F.col("goes_on"), F.col("games") - F.col("run"))).over(so_far)
     calendars = results.groupBy(*season).agg(F.collect_set("standing_date").alias("calendar"))
@@ -196,7 +206,7 @@ def build_daily_standings(
         F.desc(F.col("wins") / F.col("games")), F.desc("point_diff")
     )
     standings = (
-        days.withColumns({"goes_on": goes_on, "next_date": F.lead("standing_date").over(so_far), **totals})
+        days.withColumns({"goes_on": goes_on, "next_date": next_date, **totals})
         .withColumn("streak", F.col("closing") * (F.col("games") - games_before_run))
         .join(calendars, season)
         .select(

@@ -15,7 +15,8 @@ def unseen_responses(responses: DataFrame, ledger: DataFrame) -> DataFrame | Non
     """
     ensure_checkpoint_dir(responses.sparkSession)
     ids = responses.select("response_id").subtract(ledger.select("response_id")).checkpoint()
-    count, least, greatest = ids.agg(F.count("*"), F.min("response_id"), F.max("response_id")).first()
+    summary = ids.agg(F.count("*"), F.min("response_id"), F.max("response_id"))
+    count, least, greatest = summary.first()
     if not count:
         return None
     return (

@@ -24,6 +24,9 @@ OPEN_ROWS = """
     dataset_pos int, row_pos int, cells variant, surplus_cells variant"""
 TRACING_COLUMNS = ["league_name", "response_id", "fetched_at", "row_pos"]
 
+# How a column is asked for: a header, then maybe an occurrence and a type.
+COLUMN_FORMAT = re.compile(r"(.*?)(?:#(\d+))?(?::(\w+))?", re.DOTALL)
+
 ENVELOPE_TYPE = """struct<
     content: array<struct<
         datasets: array<struct<headers: array<variant>, rows: array<array<variant>>>>>>,
@@ -211,14 +214,15 @@ def read_open_columns(
 
     cells, types = {}, {}
     for column in columns:
-        header, occurrence, data_type = re.fullmatch(r"(.*?)(?:#(\d+))?(?::(\w+))?", column).groups()
+        header, occurrence, data_type = COLUMN_FORMAT.fullmatch(column).groups()
         if data_type not in (None, "string", *CELL_FORMATS):
             raise ValueError(f"The type of {column} must be string or in {', '.join(CELL_FORMATS)}")
         key = re.sub("[^A-Za-z0-9]", "", header).lower()
         key += f"#{int(occurrence)}" if occurrence and int(occurrence) > 1 else ""
         spellings = dict.fromkeys([key, new_names.get(key, key)])
         name = key.replace("#", "_") or "_0"
-        cells[name] = F.coalesce(*(F.variant_get("cells", f'$["{own}"]', "variant") for own in spellings))
+        found = (F.variant_get("cells", f'$["{own}"]', "variant") for own in spellings)
+        cells[name] = F.coalesce(*found)
         types[name] = data_type
 
     if unstated := [name for name in cells if types[name] is None]:

@@ -46,14 +46,16 @@ def _value_shares(datasets: DataFrame, drift: DataFrame) -> DataFrame:
 
     def place(name: Column) -> Column:
         at = F.array_position("names", name).cast("int") - 1
-        return F.struct(name.alias("name"), F.array_contains("old", name).alias("is_old"), at.alias("at"))
+        is_old = F.array_contains("old", name)
+        return F.struct(name.alias("name"), is_old.alias("is_old"), at.alias("at"))
 
     cell = F.get("cells", "at")
     column = [*POSITION, "name", "is_old"]
     counts = (
         join_lookup(datasets, pairable, POSITION, "inner")
         .withColumn("names", F.transform("headers", plain_name))
-        .withColumn("places", F.transform(F.array_intersect(F.concat("old", "new"), "names"), place))
+        .withColumn("drifting", F.array_intersect(F.concat("old", "new"), "names"))
+        .withColumn("places", F.transform("drifting", place))
         .select("*", F.posexplode("rows").alias("row_pos", "cells"))
         .select("*", F.inline("places"))
         .where(cell.isNotNull())
@@ -181,7 +183,9 @@ def with_old_headers(datasets: DataFrame, paths: TablePaths) -> DataFrame:
     def restored(header: Column) -> Column:
         old = F.try_element_at("renames", plain_name(cell_text(header)))
         is_free = ~F.exists("dataset.headers", lambda own: plain_name(own) == old["old_name"])
-        return F.when(old.isNotNull() & is_free, F.concat(F.lit("'"), old["old_header"])).otherwise(header)
+        marked = F.concat(F.lit("'"), old["old_header"])
+        return F.when(old.isNotNull() & is_free, marked).otherwise(header)
 
     dataset = F.col("dataset").withField("headers", F.transform("dataset.headers", restored))
-    return join_lookup(datasets, mappings, POSITION, "left").withColumn("dataset", dataset).drop("renames")
+    matched = join_lookup(datasets, mappings, POSITION, "left")
+    return matched.withColumn("dataset", dataset).drop("renames")

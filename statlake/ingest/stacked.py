@@ -600,8 +600,8 @@ def _replace_keys(
     """
     spark, key = paths.spark, [*ENDPOINT_TABLE, "request"]
     declared = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
-    own_keys = (F.when(F.array_contains("keys", own), F.col(own)).alias(own) for own in REQUEST_KEYS)
-    request = F.when(is_target & F.isnotnull("keys"), F.struct(*own_keys))
+    used = (F.when(F.array_contains("keys", own), F.col(own)).alias(own) for own in REQUEST_KEYS)
+    request = F.when(is_target & F.isnotnull("keys"), F.struct(*used))
 
     def with_request(rows: DataFrame) -> DataFrame:
         keyed = rows.join(F.broadcast(endpoint_keys), "endpoint_name", "left")
@@ -626,7 +626,8 @@ def _replace_keys(
     # An endpoint's season stays together, so that the next refresh finds its rows in few files.
     rows = kept.unionByName(added, allowMissingColumns=True).drop("request", "replaces")
     rows = rows.select(*stored.columns, *rows.drop(*stored.columns).columns)
-    replace_files(paths, "keyed_stats", files, rows.hint("rebalance", "endpoint_name", "season"), ledgers)
+    clustered = rows.hint("rebalance", "endpoint_name", "season")
+    replace_files(paths, "keyed_stats", files, clustered, ledgers)
 
 
 def _refresh(

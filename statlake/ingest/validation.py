@@ -16,7 +16,7 @@ Cells are compared as text. A header that a dataset lacks passes every check, an
 check but `present`.
 
 One pass parses, checks and counts. It writes `validated_replies` as a single load in three parts:
-the `loaded` rows, the `quarantined` ones, and a row of `counts` per dataset, which is also the ledger.
+the `loaded` rows, the `quarantined` ones, and as the ledger a row of `counts` per dataset.
 """
 
 import logging
@@ -39,11 +39,12 @@ log = logging.getLogger(__name__)
 
 ALL_ENDPOINTS = "*"
 ID_COLUMNS = ["game_id", "player_id", "team_id"]
+COUNT_COLUMNS = ["points", "rebounds", "assists"]
 DEFAULT_RULES = {
     "wrong_width": {"check": "width"},
     "missing_id": {"check": "present", "columns": ID_COLUMNS},
     "wrong_request": {"check": "requested", "columns": [*ID_COLUMNS, "season"]},
-    "bad_count": {"check": "pattern", "columns": ["points", "rebounds", "assists"], "pattern": "[0-9]+"},
+    "bad_count": {"check": "pattern", "columns": COUNT_COLUMNS, "pattern": "[0-9]+"},
     "repeated_row": {"check": "unique"},
 }
 
@@ -67,8 +68,8 @@ class Rule:
     min: float = float("-inf")
     max: float = float("inf")
 
-    def is_broken(self, cells: Column, is_repeat: Column, positions: Mapping[str, Column]) -> Column:
-        """Whether a row breaks the rule. `positions` count from 0, and are -1 for absent headers."""
+    def is_broken(self, cells: Column, is_repeat: Column, positions: dict[str, Column]) -> Column:
+        """Whether a row breaks the rule. `positions` count from 0; an absent header has -1."""
         if self.check == "width":
             return F.size(cells) != F.size("headers")
         if self.check == "unique":
@@ -105,8 +106,8 @@ def _rules_by_name(declared: Mapping[str, Mapping]) -> dict[str, dict[str, Rule
 
 def _check_datasets(datasets: DataFrame, rules: Mapping[str, Mapping]) -> DataFrame:
     """Add `checked`: the row_pos, cells and broken_rules of each of a dataset's `rows`."""
-    tested = {name for forms in rules.values() for own in forms.values() if own for name in own.columns}
-    tested = sorted(tested)
+    in_force = (rule for forms in rules.values() for rule in forms.values() if rule)
+    tested = sorted({name for rule in in_force for name in rule.columns})
     positions = {name: F.col("positions")[index] for index, name in enumerate(tested)}
 
     def find(names: Column) -> Column:
@@ -126,7 +127,10 @@ def _check_datasets(datasets: DataFrame, rules: Mapping[str, Mapping]) -> DataFr
             broken.append(F.when(fails, name))
         return row.withField("broken_rules", F.array_compact(F.array(*broken)))
 
-    numbered = F.transform("rows", lambda own, at: F.struct(own.alias("cells"), at.alias("row_pos")))
+    def with_position(cells: Column, position: Column) -> Column:
+        return F.struct(cells.alias("cells"), position.alias("row_pos"))
+
+    numbered = F.transform("rows", with_position)
     prepared = F.struct(
         F.transform(F.array(F.transform("headers", plain_name)), find)[0].alias("positions"),
         F.coalesce(F.sort_array(numbered), F.array()).alias("sorted"),
@@ -152,11 +156,12 @@ def _load(responses: DataFrame, rules: Mapping[str, Mapping], paths: TablePaths)
         breaks = F.filter("checked.broken_rules", lambda own: F.array_contains(own, name))
         return F.size(breaks).cast("bigint")
 
+    names = F.lit(list(rules))
     faulty = F.filter("checked.broken_rules", lambda own: F.size(own) > 0)
     counts = F.struct(
         F.size("checked").cast("bigint").alias("row_count"),
         F.size(faulty).cast("bigint").alias("quarantined"),
-        F.map_from_arrays(F.lit(list(rules)), F.transform(F.lit(list(rules)), count)).alias("by_rule"),
+        F.map_from_arrays(names, F.transform(names, count)).alias("by_rule"),
     )
     is_summary = F.isnull("row_pos")
     part = F.when(is_summary, "counts").when(F.size("broken_rules") > 0, "quarantined")

@@ -67,7 +67,7 @@ class StoredKeys:
         endpoints: list[str],
         dataset: str | None = "a",
     ) -> DataFrame:
-        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset`, or in all."""
+        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset` or in all."""
         if self.is_indexed(endpoints, keys):
             return self._index.missing(wanted, keys, endpoints, dataset)
 

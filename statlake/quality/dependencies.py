@@ -82,7 +82,8 @@ def _neighbour_agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             inside = np.flatnonzero(tables[order[1:]] == tables[order[:-1]])
             _, firsts = np.unique(tables[order[inside]] ^ masks[inside], return_index=True)
             rows = inside[firsts]
-            yield pa.record_batch({"table": batch["table"].take(order[rows]), "agreement": masks[rows]})
+            owners = batch["table"].take(order[rows])
+            yield pa.record_batch({"table": owners, "agreement": masks[rows]})
 
 
 def _fingerprint(column: str) -> Column:
@@ -144,7 +145,8 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
 
     while not (pending := tables.where(F.size("untested") > 0)).isEmpty():
         chosen = F.col("columns")
-        values = (F.when(F.getbit(chosen, F.lit(n)) == 1, F.col(own)) for n, own in enumerate(columns))
+        is_chosen = [F.getbit(chosen, F.lit(number)) == 1 for number in range(len(columns))]
+        values = map(F.when, is_chosen, map(F.col, columns))
         groups = (
             join_lookup(rows, pending.select("table", "untested"), ["table"], "inner")
             .withColumn("columns", F.explode("untested"))

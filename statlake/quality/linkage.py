@@ -71,7 +71,8 @@ def link_game_ids(ids: DataFrame, known: DataFrame) -> DataFrame:
     by_ending = spoilt.where(F.length("ending").between(MIN_ENDING_DIGITS, ID_DIGITS)).join(
         endings, ["league_name", "ending"]
     )
-    is_counted = (F.length("ending") >= MIN_ENDING_DIGITS) & F.col("known").endswith(F.col("ending"))
+    ending = F.col("ending")
+    is_counted = (F.length(ending) >= MIN_ENDING_DIGITS) & F.col("known").endswith(ending)
     by_edit = (
         spoilt.withColumn("known", F.explode(_proper_neighbours(game_id)))
         .where(~is_counted)

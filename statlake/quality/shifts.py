@@ -52,7 +52,8 @@ def best_split(games: np.ndarray, covered: np.ndarray) -> np.ndarray:
     least, last_start = np.zeros(len(borders)), np.zeros(len(borders), int)
     starts = np.array([0])
     for stop in range(1, len(borders)):
-        n, hits = all_before[stop] - all_before[starts], covered_before[stop] - covered_before[starts]
+        n = all_before[stop] - all_before[starts]
+        hits = covered_before[stop] - covered_before[starts]
         costs = least[starts] + _x_log_x(n) - _x_log_x(hits) - _x_log_x(n - hits)
         least[stop], last_start[stop] = costs.min() + penalty, starts[costs.argmin()]
         starts = np.append(starts[costs <= least[stop]], stop)
@@ -87,8 +88,8 @@ def coverage_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each high-priority endpoint's history, per league, into periods of one coverage rate.
 
     A period with covered games is `collected`. One without is `not_started` before the first
-    covered game and an `outage` after it. Chance misses don't pay for a period of their own. Undated
-    games are left out. A task sees one row per game day, so the calendar bounds its work.
+    covered game and an `outage` after it. Chance misses don't pay for a period of their own.
+    Undated games are left out. A task sees one row per game day, so the calendar bounds its work.
     """
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
@@ -118,15 +119,15 @@ def greatest_distances(steps: DataFrame, test: list[str], value: list[str]) -> D
     ranges, so that no task sorts a whole sample, and only the ranges' totals are carried across.
     """
     sliced = with_slices(steps, [*test, *value])
-    earlier_slices = Window.partitionBy(*test).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    across_slices = Window.partitionBy(*test).orderBy("slice")
+    before = (
+        (F.sum(side).over(across_slices) - F.col(side)).alias(f"{side}_before")
+        for side in ("own", "other")
+    )
     carried = (
         sliced.groupBy(*test, "slice")
         .agg(F.sum("own").alias("own"), F.sum("other").alias("other"))
-        .select(
-            *test,
-            "slice",
-            *(F.zeroifnull(F.sum(side).over(earlier_slices)).alias(f"{side}_before") for side in ("own", "other")),
-        )
+        .select(*test, "slice", *before)
         .checkpoint()
     )
     in_slice = Window.partitionBy(*test, "slice").orderBy(*value)

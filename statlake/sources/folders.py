@@ -13,8 +13,8 @@ goes to a new folder `loads/<table>/<number>-<token>-<kind>`, which counts once
 A part is named after an endpoint, or more finely `<endpoint>.<league>.<season>`. The part with the
 empty name is the whole table.
 
-A load can be made *along with* one of another table, whose token it then shares. It counts only once
-that one does, so a table and the ledgers about it change over together.
+A load can be made *along with* one of another table, whose token it then shares. It counts only
+once that one does, so a table and the ledgers about it change over together.
 
 Only one job at a time may write a given table.
 """
@@ -121,7 +121,7 @@ class TablePaths(dict[str, list[str]]):
         return f"{home}/{max(numbers, default=0) + 1:08d}-{token}-{kind}"
 
     def new_patch(self, table: str, replaced: Collection[str]) -> str:
-        """The folder for a load that takes the place of some of a table's files, and of no other."""
+        """The folder for a load that takes the place of just some of a table's files."""
         replaced, listed = set(replaced), []
         opened = {dirname(file) for file in replaced}
         for path in self[table]:

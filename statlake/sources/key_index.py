@@ -1,4 +1,4 @@
-"""An index of the requests that game_stats and keyed_stats hold, so that searches needn't scan them.
+"""An index of the requests that game_stats and keyed_stats hold, which spares searches a scan.
 
 The table `key_index` has a row per league and combination of key values, with the endpoints and
 datasets that hold it. It is bucketed and sorted by that `request`, so a gap search joins it as it
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ class KeyIndex:
     def missing(
         self, wanted: DataFrame, keys: Sequence[str], endpoints: Sequence[str], dataset: str | None
     ) -> DataFrame:
-        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset`, or in all."""
+        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset` or in all."""
         holdings = F.col("holdings")
         if dataset is not None:
             holdings = F.filter(holdings, lambda holding: holding["dataset"] == dataset)
@@ -147,8 +148,8 @@ def _summarise(rows: DataFrame, table: str, shapes: Shapes) -> DataFrame:
 
     requests = [F.lit(None).cast("string")]
     for keys, endpoints in endpoints_by_keys.items():
-        is_keyed = reduce(Column.__and__, map(F.isnotnull, keys))
-        requests.append(F.when(F.col("endpoint_name").isin(endpoints) & is_keyed, request_text(keys)))
+        applies = reduce(and_, map(F.isnotnull, keys), F.col("endpoint_name").isin(endpoints))
+        requests.append(F.when(applies, request_text(keys)))
 
     # Rows are counted by their plain columns first, so that no text is built for each of them.
     columns = ["league_name", "endpoint_name", "dataset", *set().union(*endpoints_by_keys)]
@@ -202,12 +203,14 @@ def _update(paths: TablePaths, until: str | None = None) -> None:
         return
 
     def before(time: str) -> Column:
-        return F.coalesce(F.col("data_collected_date") < F.lit(time).cast("timestamp_ntz"), F.lit(True))
+        collected = F.col("data_collected_date")
+        return collected.isNull() | (collected < F.lit(time).cast("timestamp_ntz"))
 
     added = spark.read.schema(SOURCES).parquet()
     for table, since in steps:
         is_own = (F.col("table_name") == table) & F.col("covered_until").eqNullSafe(since)
-        rows = spark.read.schema(BY_TABLE[table]).parquet(*fetch_paths(files.where(is_pending & is_own)))
+        own_files = fetch_paths(files.where(is_pending & is_own))
+        rows = spark.read.schema(BY_TABLE[table]).parquet(*own_files)
         rows = rows.where(~before(since)) if since else rows
         rows = rows.where(before(until)) if until else rows
         added = added.unionByName(_summarise(rows, table, shapes))
@@ -265,12 +268,13 @@ def _listing(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     given = F.array(*(F.when(F.isnotnull(key), F.lit(key)) for key in REQUEST_KEYS))
     own = F.filter("holdings", lambda holding: holding["endpoint_name"] == F.col("endpoint_name"))
     rows = F.aggregate("own.row_count", F.lit(0).cast("bigint"), lambda total, more: total + more)
+    endpoint_keys = catalog.select("endpoint_name", _own_keys().alias("keys"))
     return (
         entries.select(
             F.inline(F.array(F.from_json("request", f"league_name string, {columns}"))), "holdings"
         )
         .withColumn("endpoint_name", F.explode(F.array_distinct("holdings.endpoint_name")))
-        .join(F.broadcast(catalog.select("endpoint_name", _own_keys().alias("keys"))), "endpoint_name")
+        .join(F.broadcast(endpoint_keys), "endpoint_name")
         .where(F.array_compact(given) == F.col("keys"))
         .withColumn("own", own)
         .select(

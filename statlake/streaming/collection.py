@@ -345,7 +345,8 @@ def stream_live_play_totals(
             .persist()
         )
         is_notice = F.isnull("action_number")
-        fresh_starts = versions.where(is_notice).groupBy(*GAME).agg(F.max("batch_id").alias("start"))
+        notices = versions.where(is_notice)
+        fresh_starts = notices.groupBy(*GAME).agg(F.max("batch_id").alias("start"))
         current = (
             versions.join(fresh_starts, GAME, "left")
             .where(~is_notice & (F.isnull("start") | (F.col("batch_id") >= F.col("start"))))

@@ -81,6 +81,17 @@ def stored(spark, table: str, *folders):
     return spark.read.option("mergeSchema", True).parquet(*paths)
 
 
+def land(folder: str, *responses: dict) -> None:
+    """Add a file of responses to a collection that keeps them in a folder."""
+    name = f"{responses[0]['response_id']}.parquet"
+    write_file(Path(folder, "api_responses.parquet", name), "api_responses", list(responses))
+
+
+def all_files(folder: str) -> set[Path]:
+    """Everything below a folder, to tell whether a job has written anything."""
+    return set(Path(folder).rglob("*"))
+
+
 @contextmanager
 def failing_writes(table: str):
     """Make every write of a table's load fail before it begins."""

@@ -284,8 +284,7 @@ def test_refreshing_totals_twice_changes_nothing_and_spares_the_others(spark, aw
     after = stored(spark, "keyed_stats", awkward_dir, output)
     assert bag(after.where(~is_target).select(*before.columns)) == bag(before.where(~is_target))
     assert bag(after.where(is_target).select(*once.columns)) == bag(once)
-    (rewritten,) = set(TablePaths(spark, awkward_dir, output)["keyed_stats"]) - first_paths
-    assert rewritten.endswith("/part=PlayerClutchDashboard")
+    assert set(TablePaths(spark, awkward_dir, output)["keyed_stats"]) == first_paths
 
 
 def test_the_stacking_policy_replaces_nothing(spark, collection):

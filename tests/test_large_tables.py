@@ -7,19 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.cli import JOB_MODULES, JOBS
+from statlake.ingest import arrivals
 from statlake.operators import joins, ordering
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
 from tests.tables import bag
 
 SIZE_DEPENDENT_JOBS = [
+    "apply_data_retention",
     "apply_refresh_policy",
     "box_score_reconciliation",
+    "build_daily_standings",
+    "build_player_game_table",
     "collect_planned_work",
     "expand_queued_jobs",
     "late_games_lookback",
     "load_game_logs",
+    "load_validated_replies",
     "master_rows_without_data",
+    "match_renamed_columns",
     "missing_games_newest_first",
     "partial_landings",
     "partition_stored_tables",
@@ -29,7 +35,9 @@ SIZE_DEPENDENT_JOBS = [
     "refresh_master_games",
     "refresh_master_players",
     "refresh_replacing_endpoints",
+    "repair_game_ids",
     "schema_drift_report",
+    "season_distribution_shifts",
     "stream_job_tracking",
     "stream_live_play_totals",
     "upsert_failure_log",
@@ -41,7 +49,7 @@ def as_if_large():
     """Within the block, every repeated key is hot and no count allows a broadcast."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", 2)
-        for module in [*JOB_MODULES, ordering]:
+        for module in [*JOB_MODULES, arrivals, joins, ordering]:
             patch.setattr(module, "MAX_BROADCAST_ROWS", -1, raising=False)
         yield
 

@@ -19,12 +19,15 @@ from statlake.sources import partitions
 from statlake.sources.files import compact_table
 from statlake.sources.folders import TablePaths
 from statlake.sources.relational import adopt_tables
+from statlake.streaming.collection import stream_live_play_totals
 from tests.tables import (
     LEAGUES,
     START,
+    all_files,
     bag,
     body,
     endpoint,
+    land,
     response,
     stopped_before_writing,
     stored,
@@ -96,7 +99,7 @@ def test_the_cycle_shortens_the_plan_by_the_good_answers_even_after_a_stop(spark
     )
 
 
-def test_running_the_daily_jobs_again_changes_no_table(spark, folder):
+def test_running_the_daily_jobs_again_adds_only_a_keyless_requests_next_answer(spark, folder):
     def daily_run():
         masters.refresh_master_games(spark, folder, folder, lookback_days=3)
         stacked.collect_planned_work(spark, folder, folder)
@@ -109,7 +112,13 @@ def test_running_the_daily_jobs_again_changes_no_table(spark, folder):
 
     first = daily_run()
     assert first["keyed_stats"].total() == 2 and first["failed_api_calls"].total() == 2
-    assert daily_run() == first
+    second = daily_run()
+    assert {name for name in second if second[name] != first[name]} == {
+        "keyed_stats", "keyless_answers"
+    }
+    stacked.collect_planned_work(spark, folder, folder)
+    keyed = stored(spark, "keyed_stats", folder).select("endpoint_name", "points")
+    assert bag(keyed) == bag([("Splits", 4), ("Almanac", 6), ("Almanac", 7)])
 
 
 def test_daily_jobs_can_be_narrowed_to_a_league_an_endpoint_and_a_test_run(spark, folder):
@@ -423,3 +432,81 @@ def test_compaction_keeps_a_table_in_its_parts(spark, folder, compact, options,
     assert bag(stored(spark, "game_stats", folder).select("game_id", "points")) == bag(
         [("old", 1)] * rows_left + [(None, None)]
     )
+
+
+def test_a_refreshed_total_is_not_joined_by_the_stale_one_again(spark, collection):
+    folder = collection(leagues=LEAGUES[:1], endpoints=[endpoint("Almanac", policy="replacing")])
+
+    def totals_after(job, *numbers):
+        for number in numbers:
+            land(folder, response(number, "Almanac", {}, body((["POINTS"], [[number]]))))
+        job(spark, folder, folder)
+        return sorted(row.points for row in stored(spark, "keyed_stats", folder).collect())
+
+    assert totals_after(stacked.collect_planned_work, 10, 20) == [10]
+    assert totals_after(stacked.refresh_replacing_endpoints) == [20]
+    assert totals_after(stacked.refresh_replacing_endpoints, 15) == [20]
+    assert totals_after(stacked.collect_planned_work, 30) == [20, 30]
+
+
+def test_a_refresh_rewrites_one_part_and_a_rerun_nothing(spark, collection):
+    seasons = ["2023-24", "2024-25", "2025-26"]
+    row = dict(APEX, endpoint_name="Clutch", dataset="a", player_id=7, points=0)
+    box_score = body((["PLAYER_ID", "POINTS"], [[7, 2]]))
+    folder = collection(
+        endpoints=[endpoint("Clutch", "player_id", "season", policy="replacing")],
+        keyed_stats=[dict(row, season=season) for season in seasons],
+        api_responses=[
+            response(1, "Clutch", dict(player_id=7, season=seasons[2]), body((["POINTS"], [[9]]))),
+            response(2, "GameBoxBasicV3", {"game_id": "1"}, box_score),
+        ],
+    )
+    partitions.partition_stored_tables(spark, folder, folder)
+    before = TablePaths(spark, folder)["keyed_stats"]
+    with stopped_before_writing("keyed_stats"):
+        stacked.refresh_replacing_endpoints(spark, folder, folder)
+    table = stacked.refresh_replacing_endpoints(spark, folder, folder)
+    after = TablePaths(spark, folder)["keyed_stats"]
+    assert after[:2] == before[:2] and after[2] != before[2]
+    assert [Path(path).name for path in after] == [Path(path).name for path in before]
+    assert bag(table.select("season", "points")) == bag(zip(seasons, [0, 0, 9]))
+
+    assert stacked.load_game_logs(spark, folder, folder).count() == 1
+    files = all_files(folder)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(stacked, "parse_body")
+        stacked.refresh_replacing_endpoints(spark, folder, folder)
+        stacked.load_game_logs(spark, folder, folder)
+    assert all_files(folder) == files
+
+
+def test_a_stream_sees_the_corrections_in_a_replaced_part(spark, collection, tmp_path):
+    play = dict(APEX, endpoint_name="GamePlaysV3", dataset="a", game_id="1", team_id=1)
+    plays = [dict(play, action_number=n, points=points) for n, points in enumerate([2, 3, 1])]
+    folder = collection(game_stats=[*plays, dict(plays[0], game_id="withdrawn")])
+    assert stream_live_play_totals(spark, folder, folder).count() == 2
+
+    # One play gains a point, one loses two, and one is taken back.
+    source = tmp_path / "corrected.parquet"
+    write_file(source, "game_stats", [dict(plays[0], points=3), dict(plays[1], points=1)])
+    part = dict(table="game_stats", league="Apex", endpoint="GamePlaysV3")
+    partitions.replace_stored_part(spark, folder, folder, source=str(source), **part)
+    assert bag(stream_live_play_totals(spark, folder, folder)) == bag([("Apex", "1", 1, 2, 4, 1)])
+
+
+def test_a_junk_reply_with_thousands_of_headers_evicts_no_column(spark, collection, monkeypatch):
+    monkeypatch.setattr(loader, "TYPED_COLUMNS", 70)
+    good = body((["PLAYER_ID", "POINTS", "PACE"], [[1, 20, 98], [2, 9, 101]]))
+    # A made-up junk reply.
+    junk = body(([f"J{n}" for n in range(5000)], [[], [], [n / 2 for n in range(5000)]]))
+    name = "GameBoxAdvancedV3"
+    folder = collection(endpoints=[endpoint(name, "game_id")])
+    land(folder, *(response(n, name, {"game_id": n}, own) for n, own in enumerate([junk, good])))
+    loader.full_collection_run(spark, folder, folder)
+    table = loader.read_endpoint_table(
+        spark, folder, table_name="apex_gameboxadvancedv3_a", columns=["j4999"]
+    ).select("player_id", "points", "j4999")
+    assert [data_type for _, data_type in table.dtypes] == ["bigint", "bigint", "double"]
+    assert bag(table.dropna("all")) == bag([(1, 20, None), (2, 9, None), (None, None, 2499.5)])
+    evolved = loader.append_evolving_schema(spark, folder).select("player_id", "pace")
+    assert bag(evolved.dropna()) == bag([(1, 98), (2, 101)])
