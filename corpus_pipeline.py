@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             # A write that was stopped leaves only hidden files, unless it was already committing.
             if has_match(spark, f"{folder}/[^_.]*"):
                 raise FileExistsError(f"{folder} holds files of an unfinished stage")
-            # Under a new attempt number, the tasks that such a write had finished are not committed.
+            # Under a new attempt number, that write's finished tasks are not committed.
             attempt = {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
             stage(spark, docs, sf_dir).write.options(**attempt).parquet(folder, mode="append")
         docs = spark.read.parquet(folder)

@@ -87,7 +87,8 @@ def _patterns(previous: Column, last: Column) -> Column:
 def _frame_patterns(frame: Column) -> Column:
     """The patterns of a text that starts with a FRAME: `token="_"`, and that without the word."""
     word, opening, closing = (F.regexp_extract(frame, rf"\A{FRAME}", group) for group in (1, 2, 3))
-    marks = F.concat(F.nullif(F.regexp_replace(opening, r"\s+", ""), F.lit("")), F.lit("_"), closing)
+    opening = F.nullif(F.regexp_replace(opening, r"\s+", ""), F.lit(""))
+    marks = F.concat(opening, F.lit("_"), closing)
     return F.array(F.concat(word, marks), marks)
 
 

@@ -140,7 +140,8 @@ def test_pattern_confidences_equal_plain_python(spark):
     mentions = personal_data._mentions(documents)
     found = personal_data._reliable_patterns(documents, mentions, None, 3, 0.5)
     assert "pin" in expected and "the" not in expected
-    assert dict(found.select("pattern", "confidence").collect()) == pytest.approx(expected, abs=1e-3)
+    confidences = dict(found.select("pattern", "confidence").collect())
+    assert confidences == pytest.approx(expected, abs=1e-3)
 
 
 def test_masking_changes_only_the_spans(spark):
@@ -173,7 +174,8 @@ def test_the_report_on_generated_documents_needs_no_python(spark, data_root, cap
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_FORMATS]
         text = ",".join(":".join(map(str, span)) for span in spans)
         secrets = re.finditer(r'(?i)token = "([0-9a-f]{40})"', document.text or "")
-        spans = sorted([*spans, *(("identifier", *own.span(1)) for own in secrets)], key=lambda s: s[1])
+        spans += [("identifier", *secret.span(1)) for secret in secrets]
+        spans.sort(key=lambda span: span[1])
         everything = ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(text.encode()).hexdigest()
         expected.append((document.doc_id, *counts, digest, everything))

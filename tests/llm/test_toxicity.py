@@ -1,6 +1,8 @@
 """The segment scan against its definition, and the model on held-out and planted texts."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from statlake.llm.toxicity import (
+    PRIOR_COUNTS,
     ChancePassages,
     drop_toxic,
     fit_toxicity_model,
@@ -86,6 +89,44 @@ def test_new_texts_are_told_apart_even_by_words_never_seen(spark, model, family)
     assert all(0 <= row.score <= 1 for row in scores)
 
 
+def test_log_odds_and_scores_equal_plain_python(spark):
+    rng = random.Random(7)
+    # Made-up abuse that is too short to have stems, so that each word stands on its own counts.
+    insults = ["zq", "xw"]
+    texts = [prose(rng, 25) + rng.choices(insults, k=3 * (n % 6 == 0)) for n in range(300)]
+    texts[1].append("zq")
+    for words in texts:
+        rng.shuffle(words)
+    documents = table(spark, enumerate(map(" ".join, texts)))
+    labels = spark.createDataFrame([(n, int(n % 6 == 0)) for n in range(300)], LABELS)
+    model = fit_toxicity_model(documents, labels)
+
+    toxic, clean = Counter(), Counter()
+    for number, words in enumerate(texts):
+        for word, uses in Counter(words).items():
+            (clean if number % 6 else toxic)[word] += 2 - 1 / uses
+    all_toxic, all_clean = toxic.total() + 1, clean.total() + 1
+    log_odds = {}
+    for word in insults:
+        evidence = toxic[word] + PRIOR_COUNTS * all_toxic / (all_toxic + all_clean)
+        share = evidence / (toxic[word] + clean[word] + PRIOR_COUNTS)
+        log_odds[word] = math.log(share / (1 - share) * all_clean / all_toxic)
+    entries = model.lexicon.entries
+    assert dict(zip(entries["form"], entries["log_odds"])) == pytest.approx(log_odds)
+
+    for row in score_toxicity(documents, model).collect():
+        words = texts[row.doc_id]
+        scores = [
+            log_odds[word] / words[: at + 1].count(word)
+            if word in insults
+            else -model.lexicon.word_cost
+            for at, word in enumerate(words)
+        ]
+        evidence = model.chance.evidence(len(words), [score for *_, score in best_first(scores)])
+        margin = model.intercept + model.slope * math.log1p(evidence)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def test_every_toxic_passage_of_a_long_text_is_located(spark, model):
     rng, first, second = random.Random(2), "Zonk bebebe, wuzz zonk", "wuzz! Wuzz dadada zonk"
     text = " ".join([*prose(rng, 100_000), first, *prose(rng, 100_000), second, "😀"])
