@@ -25,6 +25,10 @@ SEPARATOR = "\x01"
 
 WHITE_SPACE_PROBE = " One  two,\tthree's\n\n4.5\r\né\x0b\x0c- six "
 
+# Most words are just Latin letters, and maybe one of these marks at the end.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+MARKS = ".,!?;:"
+
 
 def gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `batch_bytes`."""
@@ -45,6 +49,9 @@ class TextEncoder:
     the folder TOKENIZER_DIR. If the tokenizer drops white space, a text's ids are those of its
     words, so each worker encodes a word once and remembers it. Any other tokenizer is given the
     texts whole. The ids are the same either way.
+
+    Two shortcuts are taken as far as probing the tokenizer shows them to be right: a closing mark
+    is encoded apart from its word, and a word of plain letters goes straight to the subword model.
     """
 
     def __init__(self, spark: SparkSession, end_id: int, tokenizer_path: str | None = None) -> None:
@@ -66,6 +73,35 @@ class TextEncoder:
             token.content.split() == [token.content] for token in added
         )
 
+        reserved = any(token.content.strip(LETTERS + MARKS) == "" for token in added)
+        self._spellings = {} if reserved else self._probe_letters(tokenizer)
+        self._letters = f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else r"\b\B"
+        self._marks = self._probe_marks()
+
+    def _probe_letters(self, tokenizer: Tokenizer) -> dict[int, str]:
+        """How each letter reaches the subword model, if that is the same wherever it stands."""
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+        def pieces(word: str) -> list[str]:
+            normal = normalizer.normalize_str(word) if normalizer else word
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else []
+
+        spellings = {letter: "".join(pieces(letter)) for letter in LETTERS}
+        return {
+            ord(letter): own
+            for letter, own in spellings.items()
+            if pieces(f"{letter}a{letter}{letter}") == [f"{own}a{own}{own}"]
+        }
+
+    def _probe_marks(self) -> dict[str, int]:
+        """The id of each mark that is always a token of its own after a plain letter."""
+        words, marks = [f"a{chr(letter)}" for letter in self._spellings], {}
+        for mark, own in zip(MARKS, self._encode(list(MARKS))):
+            closed = self._encode([word + mark for word in words])
+            if len(own) == 1 and closed == [ids + own for ids in self._encode(words)]:
+                marks[mark] = own[0]
+        return marks
+
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -83,16 +119,32 @@ class TextEncoder:
     def _by_words(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         split = pc.ascii_split_whitespace(texts)
         bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
-        entry_of_word, numbers = self._remember(words.dictionary), words.indices.to_numpy()
-        memory = self._memory.value
+        ids, word_counts = self._look_up(words.dictionary.cast(pa.string()))
+        word_starts, numbers = np.cumsum(word_counts) - word_counts, words.indices.to_numpy()
         for rows in slices(texts):
             own_bounds = bounds[rows.start : rows.stop + 1]
-            entries = entry_of_word[numbers[own_bounds[0] : own_bounds[-1]]]
-            starts = memory.starts[entries]
-            counts = memory.starts[entries + 1] - starts
+            own = numbers[own_bounds[0] : own_bounds[-1]]
+            counts = word_counts[own]
             ids_before = np.concatenate([[0], np.cumsum(counts)])
             ends = ids_before[own_bounds[1:] - own_bounds[0]]
-            yield rows, memory.ids[ranges(starts, counts)], ends
+            yield rows, ids[ranges(word_starts[own], counts)], ends
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, one word after another, and how many each has."""
+        marks = pa.array(list(self._marks), pa.string())
+        mark = pc.index_in(pc.utf8_slice_codeunits(words, -1), value_set=marks)
+        is_closed = pc.and_(mark.is_valid(), pc.match_substring_regex(words, f"^{self._letters}.$"))
+        stems = pc.if_else(is_closed, pc.utf8_slice_codeunits(words, 0, -1), words)
+        stems = stems.dictionary_encode()
+
+        entries = self._remember(stems.dictionary)[stems.indices.to_numpy()]
+        memory, closed = self._memory.value, pc.indices_nonzero(is_closed).to_numpy()
+        counts = memory.starts[entries + 1] - memory.starts[entries]
+        ids = memory.ids[ranges(memory.starts[entries], counts)]
+        mark_ids = np.array(list(self._marks.values()), self.dtype)[mark.take(closed).to_numpy()]
+        ids = np.insert(ids, np.cumsum(counts)[closed], mark_ids)
+        counts[closed] += 1
+        return ids, counts
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of the distinct `words` that are new, and give every word's entry."""
@@ -105,18 +157,32 @@ class TextEncoder:
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
-        new_words = words.filter(pa.array(entries < 0))
-        entries[entries < 0] = len(memory.words) + np.arange(len(new_words))
+        new = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(new), f"^{self._letters}$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
+        entries[new] = len(memory.words) + np.arange(len(new))
+
         ids, starts = [memory.ids], [memory.starts]
-        for first in range(0, len(new_words), WORDS_PER_CALL):
-            new_ids, ends = self._encode_words(new_words.slice(first, WORDS_PER_CALL).to_pylist())
-            ids.append(new_ids)
-            starts.append(starts[-1][-1] + ends)
-        memory.words = pa.concat_arrays([memory.words, new_words])
+        for own, encode in ((plain, self._encode_plain_words), (others, self._encode_words)):
+            strings = words.take(own).to_numpy(zero_copy_only=False).tolist()
+            for first in range(0, len(own), WORDS_PER_CALL):
+                new_ids, ends = encode(strings[first : first + WORDS_PER_CALL])
+                ids.append(new_ids)
+                starts.append(starts[-1][-1] + ends)
+        memory.words = pa.concat_arrays([memory.words, words.take(new)])
         memory.ids, memory.starts = np.concatenate(ids), np.concatenate(starts)
         memory.size = memory.words.nbytes + memory.ids.nbytes + memory.starts.nbytes
         return entries
 
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_words`, without the normalizer and the splitter, which cost the most."""
+        spelt = " ".join(words).translate(self._spellings).split(" ")
+        tokens = list(map(self._memory.value.tokenizer.model.tokenize, spelt))
+        ids = np.array([token.id for token in chain(*tokens)], self.dtype)
+        return ids, np.cumsum([*map(len, tokens)])
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words, and where each word's ids end."""
         if len(self._separator) == 1:

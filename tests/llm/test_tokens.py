@@ -50,6 +50,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, tokenizer_dir, monkeypa
     rng, path = random.Random(0), str(tokenizer_dir / name)
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, 50)) for _ in range(40))] * 2
     texts += ["".join(rng.choices("aZ'st1é\u0301.<|> \n\r\x0b\x85\x01", k=60)) for _ in range(300)]
+    letters = encoding.LETTERS + 10 * encoding.MARKS + 60 * " "
+    texts += ["".join(rng.choices(letters, k=60)) for _ in range(300)]
 
     found, batches = [], pa.table({"text": texts}).to_batches(max_chunksize=3)
     for _, ids, counts in TextEncoder(spark, 9, path).encode(batches):
@@ -61,7 +63,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, tokenizer_dir, monkeypa
 def test_the_schedule_is_that_of_a_deficit_round_robin_loop(spark, monkeypatch, many_partitions):
     monkeypatch.setattr("statlake.llm.packing.ROUNDS_PER_EPOCH", 7)
     # Per queue: its tokens, quantum, turn and first deficit.
-    queues = [(500, 7.25, 7.25, 0.0), (37, 0.375, 4.0, 1.5), (900, 5.875, 5.875, 0.0), (3, 0.125, 3.0, 2.0)]
+    queues = [(500, 7.25, 7.25, 0.0), (37, 0.375, 4.0, 1.5)]
+    queues += [(900, 5.875, 5.875, 0.0), (3, 0.125, 3.0, 2.0)]
     places, position = [[] for _ in queues], 0
     deficits = [deficit for *_, deficit in queues]
     while position < sum(total for total, *_ in queues):
@@ -79,7 +82,8 @@ def test_the_schedule_is_that_of_a_deficit_round_robin_loop(spark, monkeypatch,
         for first in range(0, settings[0], 33)
     ]
     names = ["row", "queue", "first", "doc_tokens", "total", "quantum", "turn", "deficit"]
-    dealt = {row + start: place for row, start, place in deal_turns(spark.createDataFrame(rows, names)).collect()}
+    stretches = deal_turns(spark.createDataFrame(rows, names)).collect()
+    dealt = {row + start: place for row, start, place in stretches}
     for queue, expected in enumerate(places):
         found = [dealt[1000 * queue]]
         for token in range(1, len(expected)):
