@@ -135,7 +135,8 @@ def format_conversations(
     into parts of about `max_bytes`. In order of `section` and `part`, its rows make up the whole.
 
     A null role or text is empty. Rows with a null conv_id are one conversation. Every row is a
-    turn, repeated or not; ties in `turn` go by role and then text, and null turns come last.
+    turn, repeated or not; ties in `turn` go by role and then text, and null turns come last. Other
+    columns are ignored, whatever their names.
     """
     ensure_checkpoint_dir(conversations.sparkSession)
     conversations.sparkSession.conf.set(*SMALL_BATCHES)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.key_filter import KeyFilter
 from statlake.llm.words import GOLDEN, SMALL_BATCHES, Words, mix, slices
 from statlake.operators.joins import MAX_BROADCAST_ROWS
 from statlake.sources.folders import ensure_checkpoint_dir
@@ -326,7 +327,8 @@ def find_near_duplicates(
 
     A text of fewer than `shingle_words` words is a single shingle. Null, empty and blank texts form
     one class. Rows without a doc_id take no part. Rows that share one are one document, for which
-    the text with the smallest MD5 `digest` stands.
+    the text with the smallest MD5 `digest` stands. Long texts are compared whole, and other columns
+    are ignored, whatever their names.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents.sparkSession.conf.set(*SMALL_BATCHES)
@@ -375,6 +377,10 @@ def find_near_duplicates(
     candidates = firsts.join(neighbourhoods, "doc_id", "left_semi")
     if neighbourhoods.count() <= MAX_BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
+    else:
+        # The filter keeps nearly all other texts out of the shuffle.
+        id_hash = F.xxhash64("doc_id")
+        documents = documents.where(KeyFilter(neighbourhoods.select(id_hash)).may_hold(id_hash))
     bags = (
         documents.join(candidates, ["doc_id", "digest"], "left_semi")
         .select("doc_id", "text")

@@ -143,7 +143,8 @@ def write_token_files(
     Each shuffle partition becomes a file, and the files hold ascending ranges of doc_id. A null
     text is empty and has only its end id. Null ids come first; rows with the same id are all
     written, in an order that their texts fix. No rows give a dataset without files. Executors
-    reach `output_dir` through PyArrow, so it may be a mounted folder, HDFS, S3 or GCS.
+    reach `output_dir` through PyArrow, so it may be a mounted folder, HDFS, S3 or GCS. A long text
+    runs over many chunks, and other columns are ignored, whatever their names.
     """
     if plane_bits not in (1, 8):
         raise ValueError("Planes are 1 or 8 bits wide")

@@ -338,7 +338,11 @@ def fit_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """A row for every row of `documents`: doc_id, score, predicted (0 or 1) and its passages."""
+    """A row for every row of `documents`: doc_id, score, predicted (0 or 1) and its passages.
+
+    Long texts are scanned whole, and null or empty ones get the lowest score. Rows with null or
+    repeated ids are scored like any other, and other columns are ignored, whatever their names.
+    """
     return documents.select("doc_id", model.judge(F.col("text")).alias("verdict")).select(
         "doc_id",
         "verdict.score",

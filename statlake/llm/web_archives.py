@@ -231,7 +231,8 @@ def write_archive(
 
     A frame ends with the record that takes it to `frame_bytes`; smaller frames make single records
     cheaper to fetch and compress less well. Records are dated `fetched_at` (UTC), or now. Executors
-    reach `output_dir` through PyArrow, so it may be a mounted folder, HDFS, S3 or GCS.
+    reach `output_dir` through PyArrow, so it may be a mounted folder, HDFS, S3 or GCS. A long page
+    is one record all the same, and other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
