@@ -4,6 +4,9 @@ The table `open_rows` has one fixed schema. A row's cells are a VARIANT object i
 its own JSON kind, under the plain form of its header; the second column of that form is `name#2`,
 and so on. Types are chosen only when columns are read, and each from its own cells. A new header
 therefore rewrites nothing, and a junk reply with thousands of them costs only its own rows.
+
+Each load is read back once, and what its columns hold is appended to `open_columns`. Those figures
+add up, so neither a report nor the choice of a type reads stored rows again.
 """
 
 import re
@@ -13,7 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.names import plain_name
-from statlake.functions.replies import BOOLEAN, CELL_FORMATS, FRACTION, TEXT, WHOLE, read_cell
+from statlake.functions.replies import (
+    BOOLEAN,
+    CELL_FORMATS,
+    FRACTION,
+    TEXT,
+    WHOLE,
+    read_cell,
+    type_for_kinds,
+)
 from statlake.ingest.arrivals import unseen_responses
 from statlake.ingest.renames import COLUMN_RENAMES
 from statlake.sources.folders import TablePaths, scratch_folder
@@ -22,6 +33,10 @@ from statlake.sources.schemas import API_RESPONSES
 OPEN_ROWS = """
     endpoint_name string, league_name string, response_id bigint, fetched_at timestamp_ntz,
     dataset_pos int, row_pos int, cells variant, surplus_cells variant"""
+OPEN_COLUMNS = """
+    endpoint_name string, dataset_pos int, key string, whole_cells bigint, min_whole bigint,
+    max_whole bigint, fraction_cells bigint, max_fraction double, true_cells bigint,
+    false_cells bigint, text_cells bigint, max_text string, other_cells bigint, kinds int"""
 TRACING_COLUMNS = ["league_name", "response_id", "fetched_at", "row_pos"]
 
 # How a column is asked for: a header, then maybe an occurrence and a type.
@@ -80,52 +95,31 @@ def _kind(cell: Column) -> Column:
     return F.coalesce(F.try_element_at(by_type, F.schema_of_variant(cell).substr(1, 3)), F.lit(0))
 
 
-def describe_columns(open_rows: DataFrame) -> DataFrame:
-    """Per endpoint, dataset position and column: its cells of each kind, and their extremes."""
-    kind, key = F.col("kind"), F.split("key", "#")
+def _describe(open_rows: DataFrame) -> DataFrame:
+    """Rows for `open_columns`: each column's cells of each kind, and their extremes."""
+    column, kind = ["endpoint_name", "dataset_pos", "key"], F.col("kind")
+    entries = F.explode(F.col("cells").cast("map<string, variant>")).alias("key", "cell")
+    cells = open_rows.select("*", entries).withColumn("kind", _kind(F.col("cell")))
 
     def of_kind(own: int, data_type: str) -> Column:
         return F.when(kind == own, F.col("cell").cast(data_type))
 
-    return (
-        open_rows.select(
-            "endpoint_name",
-            "dataset_pos",
-            F.explode(F.col("cells").cast("map<string, variant>")).alias("key", "cell"),
-        )
-        .withColumn("kind", _kind(F.col("cell")))
-        .groupBy("endpoint_name", "dataset_pos", "key", of_kind(TEXT, "string").alias("text"))
-        # Texts are grouped by first, since a maximum of texts would make Spark sort all cells.
-        .agg(
-            F.count_if(kind == WHOLE).alias("whole_cells"),
-            F.min(of_kind(WHOLE, "bigint")).alias("min_whole"),
-            F.max(of_kind(WHOLE, "bigint")).alias("max_whole"),
-            F.count_if(kind == FRACTION).alias("fraction_cells"),
-            F.max(of_kind(FRACTION, "double")).alias("max_fraction"),
-            F.count_if(of_kind(BOOLEAN, "boolean")).alias("true_cells"),
-            F.count_if(~of_kind(BOOLEAN, "boolean")).alias("false_cells"),
-            F.count_if(kind == TEXT).alias("text_cells"),
-            F.count_if(kind == 0).alias("other_cells"),
-        )
-        .groupBy(
-            "endpoint_name",
-            "dataset_pos",
-            key[0].alias("column_name"),
-            F.coalesce(F.get(key, 1).cast("int"), F.lit(1)).alias("occurrence"),
-        )
-        .agg(
-            F.sum("whole_cells").alias("whole_cells"),
-            F.min("min_whole").alias("min_whole"),
-            F.max("max_whole").alias("max_whole"),
-            F.sum("fraction_cells").alias("fraction_cells"),
-            F.max("max_fraction").alias("max_fraction"),
-            F.sum("true_cells").alias("true_cells"),
-            F.sum("false_cells").alias("false_cells"),
-            F.sum("text_cells").alias("text_cells"),
-            F.max("text").alias("max_text"),
-            F.sum("other_cells").alias("other_cells"),
-        )
+    figures = cells.groupBy(*column).agg(
+        F.count_if(kind == WHOLE).alias("whole_cells"),
+        F.min(of_kind(WHOLE, "bigint")).alias("min_whole"),
+        F.max(of_kind(WHOLE, "bigint")).alias("max_whole"),
+        F.count_if(kind == FRACTION).alias("fraction_cells"),
+        F.max(of_kind(FRACTION, "double")).alias("max_fraction"),
+        F.count_if(of_kind(BOOLEAN, "boolean")).alias("true_cells"),
+        F.count_if(~of_kind(BOOLEAN, "boolean")).alias("false_cells"),
+        F.count_if(kind == TEXT).alias("text_cells"),
+        F.count_if(kind == 0).alias("other_cells"),
+        F.bit_or(kind).alias("kinds"),
     )
+    # A maximum of texts makes Spark sort what it aggregates, so it gets only the texts.
+    greatest_text = F.max(of_kind(TEXT, "string")).alias("max_text")
+    texts = cells.where(kind == TEXT).groupBy(*column).agg(greatest_text)
+    return figures.unionByName(texts, allowMissingColumns=True)
 
 
 def store_open_ended_columns(
@@ -138,8 +132,8 @@ def store_open_ended_columns(
     """Append every row of the new readable replies to `open_rows`; describe all stored columns.
 
     A short row has null under the headers that it lacks, and cells beyond the headers are kept in
-    `surplus_cells`. The ledger `opened_responses` changes over with the rows, so no response is
-    stored twice. Naming `endpoints` stores and describes only those.
+    `surplus_cells`. The rows, their description and the ledger `opened_responses` change over
+    together, so no response is stored twice. Naming `endpoints` stores and describes only those.
     """
     for setting, value in VARIANT_SETTINGS.items():
         spark.conf.set(setting, value)
@@ -168,20 +162,26 @@ def store_open_ended_columns(
                 surplus.alias("surplus_cells"),
             )
         )
-        target = paths.new_load("open_rows", "append")
+        target = paths.new_load("open_columns", "append")
+        folder = paths.new_load("open_rows", "append", along_with=target)
+        rows.write.parquet(folder)
         entries = responses.select("response_id").subtract(ledger)
         entries.write.parquet(paths.new_load("opened_responses", "append", along_with=target))
-        rows.write.parquet(target)
-
-    stored = spark.read.schema(OPEN_ROWS).parquet(*paths.current()["open_rows"])
-    return describe_columns(stored.where(is_chosen))
-
+        _describe(spark.read.schema(OPEN_ROWS).parquet(folder)).write.parquet(target)
 
-def _narrowest_type(merged_schema: str | None) -> str:
-    """The type for a column whose cells Spark sums up as `merged_schema`. Text holds anything."""
-    if merged_schema in ("BIGINT", "DOUBLE", "BOOLEAN"):
-        return merged_schema.lower()
-    return "double" if (merged_schema or "").startswith("DECIMAL") else "string"
+    described = spark.read.schema(OPEN_COLUMNS).parquet(*paths.current()["open_columns"])
+    key, combined = F.split("key", "#"), {"min": F.min, "max": F.max}
+    figures = described.drop("endpoint_name", "dataset_pos", "key", "kinds").columns
+    return (
+        described.where(is_chosen)
+        .groupBy(
+            "endpoint_name",
+            "dataset_pos",
+            key[0].alias("column_name"),
+            F.coalesce(F.get(key, 1).cast("int"), F.lit(1)).alias("occurrence"),
+        )
+        .agg(*(combined.get(name.partition("_")[0], F.sum)(name).alias(name) for name in figures))
+    )
 
 
 def read_open_columns(
@@ -197,9 +197,9 @@ def read_open_columns(
     """Any columns of one stored endpoint table, typed, with where each row came from.
 
     A column is a header in any spelling, with `#2` for its second occurrence. It gets the narrowest
-    type for all of its cells, unless one is given, as in `points:bigint`; cells that don't have
-    that type's format are then null. With `follow_renames`, a column continues under the new name
-    that `match_renamed_columns` has saved for it.
+    type for all of its cells but nested ones, unless one is given, as in `points:bigint`. Cells
+    that don't have the type's format are null; `string` suits all. With `follow_renames`, a column
+    continues under the new name that `match_renamed_columns` has saved for it.
     """
     paths = TablePaths(spark, data_dir)
     is_own = (F.col("endpoint_name") == endpoint_name) & (F.col("dataset_pos") == dataset_pos)
@@ -212,27 +212,24 @@ def read_open_columns(
         renames = spark.read.schema(COLUMN_RENAMES).parquet(*paths["column_renames"]).where(is_own)
         new_names = dict(renames.select("old_name", "new_name").collect())
 
-    cells, types = {}, {}
+    keys, types = {}, {}
     for column in columns:
         header, occurrence, data_type = COLUMN_FORMAT.fullmatch(column).groups()
         if data_type not in (None, "string", *CELL_FORMATS):
             raise ValueError(f"The type of {column} must be string or in {', '.join(CELL_FORMATS)}")
         key = re.sub("[^A-Za-z0-9]", "", header).lower()
         key += f"#{int(occurrence)}" if occurrence and int(occurrence) > 1 else ""
-        spellings = dict.fromkeys([key, new_names.get(key, key)])
         name = key.replace("#", "_") or "_0"
-        found = (F.variant_get("cells", f'$["{own}"]', "variant") for own in spellings)
-        cells[name] = F.coalesce(*found)
-        types[name] = data_type
+        keys[name], types[name] = list(dict.fromkeys([key, new_names.get(key, key)])), data_type
 
-    if unstated := [name for name in cells if types[name] is None]:
-        # Nested cells count as text, so that their own keys cannot swell the summary.
-        def scalar(cell: Column) -> Column:
-            is_nested = F.schema_of_variant(cell).rlike(r"\A(OBJECT|ARRAY)")
-            return F.when(is_nested, F.lit("").cast("variant")).otherwise(cell)
+    if unstated := [name for name in keys if types[name] is None]:
+        described = spark.read.schema(OPEN_COLUMNS).parquet(*paths["open_columns"]).where(is_own)
+        kinds = (F.when(F.col("key").isin(keys[name]), F.col("kinds")) for name in unstated)
+        found = described.agg(*(type_for_kinds(F.bit_or(own)) for own in kinds)).first()
+        types |= {name: data_type or "string" for name, data_type in zip(unstated, found)}
 
-        found = rows.agg(*(F.schema_of_variant_agg(scalar(cells[name])) for name in unstated))
-        types |= zip(unstated, map(_narrowest_type, found.first()))
+    def value(name: str) -> Column:
+        texts = (F.variant_get("cells", f'$["{key}"]', "string") for key in keys[name])
+        return read_cell(F.coalesce(*texts), types[name]).alias(name)
 
-    values = (read_cell(cells[name].cast("string"), types[name]).alias(name) for name in cells)
-    return rows.select(*TRACING_COLUMNS, *values)
+    return rows.select(*TRACING_COLUMNS, *map(value, keys))

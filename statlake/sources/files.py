@@ -17,7 +17,7 @@ from statlake.functions.replies import parse_body
 from statlake.operators.ordering import number_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, part_of, scratch_folder
 from statlake.sources.key_index import keep_index_true
-from statlake.sources.partitions import with_part
+from statlake.sources.partitions import LARGE_TABLES, with_part
 from statlake.sources.schemas import (
     API_RESPONSES,
     ENDPOINTS,
@@ -25,6 +25,7 @@ from statlake.sources.schemas import (
     MASTER_GAMES,
     QUARANTINED_RESPONSES,
 )
+from statlake.sources.stored_files import file_path
 
 # A landed line that doesn't fit the declared schema is kept whole in `broken_line`.
 LANDED_LINES = f"{API_RESPONSES}, broken_line string"
@@ -231,6 +232,8 @@ def compact_table(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     if not paths[table]:
         raise FileNotFoundError(f"No table {table} in {data_dir}")
+    if table == "key_index":
+        raise ValueError("The key index is always one load, and must stay in its buckets")
     rows = spark.read.option("mergeSchema", True).parquet(*paths[table])
 
     if log_keys:
@@ -238,9 +241,12 @@ def compact_table(
         rows = rows.groupBy(*log_keys).agg(last_entry).select("entry.*")
 
     schema, folder_columns = rows.schema, []
-    if any(map(part_of, paths[table])):
+    if any(map(part_of, paths[table])) and table in LARGE_TABLES:
         master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
         rows, folder_columns = with_part(rows, master_games), ["part"]
+    elif any(map(part_of, paths[table])):
+        own_part = F.regexp_extract(file_path(), r"/part=([^/]*)/[^/]*\z", 1)
+        rows, folder_columns = rows.withColumn("part", own_part), ["part"]
 
     if cluster_by:
         # The hash of the row lets a range end in the middle of a hot key.

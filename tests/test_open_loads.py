@@ -8,6 +8,7 @@ from statlake.ingest.collection import full_collection_run, read_endpoint_table
 from statlake.ingest.open_columns import read_open_columns, store_open_ended_columns
 from statlake.ingest.renames import match_renamed_columns
 from statlake.ingest.validation import load_validated_replies, read_validated_rows
+from statlake.sources.files import compact_table
 from statlake.sources.folders import TablePaths
 from tests.tables import (
     START,
@@ -45,7 +46,7 @@ def test_every_cell_keeps_its_own_kind(spark, collection):
 def test_columns_read_back_typed_beside_a_reply_with_thousands(spark, collection):
     folder, headers = collection(), ["POINTS", "RATING", "JERSEY"]
     land(folder, response(1, "Box", {}, body((headers, [[2**62 + 1, 1.5, "07"], [9, 2, None]]))))
-    with stopped_before_writing("open_rows"):
+    with stopped_before_writing("open_columns"):
         store_open_ended_columns(spark, folder, folder)
     store_open_ended_columns(spark, folder, folder)
     (first_load,) = TablePaths(spark, folder)["open_rows"]
@@ -77,6 +78,7 @@ def test_rows_are_loaded_or_quarantined_once_with_every_broken_rule(spark, colle
         load_validated_replies(spark, folder, folder)
     assert "Loaded 2 rows and quarantined 4" in caplog.text and "1 unreadable" in caplog.text
 
+    compact_table(spark, folder, folder, table="validated_replies")
     report = load_validated_replies(spark, folder, folder)
     assert report.collect() == [("Apex", "Box", 2, 1, 6, 2, 1, 1, 1, 1, 4, 2, False)]
     good = read_validated_rows(spark, folder, endpoint_name="Box")
