@@ -143,21 +143,20 @@ def next_game_batch(
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    stored = StoredKeys(paths)
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     per_game = catalog.where(F.array_contains("required_params", "game_id"))
     endpoints = [row.endpoint_name for row in per_game.collect()]
     games = master_games.where(F.col("game_id").isNotNull()).select(*GAME).distinct()
-    primary = game_stats.where(F.col("dataset") == "a")
+    primary = stored.game_stats.where(F.col("dataset") == "a")
     failed = (
         failure_log.where(F.col("id_column").isin("game_id", "gameid"))
         .select("endpoint_prefix", F.col("id_value").alias("game_id"), F.lit(True).alias("failed"))
         .distinct()
     )
     shortlist = (
-        flag_games(games, endpoints, stored=primary)
-        .where(~F.col("stored"))
+        stored.missing(games, ["game_id"], endpoints)
         .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
         .join(failed, ["endpoint_prefix", "game_id"], "left")
     )
@@ -187,33 +186,17 @@ def missing_players_and_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
     master_teams = spark.read.schema(MASTER_TEAMS).parquet(*paths["master_teams"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
+    stored = StoredKeys(paths)
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
-    single_key = (
-        catalog.where(F.size("required_params") == 1)
-        .select("endpoint_name", F.get("required_params", 0).alias("id_column"))
-        .where(F.col("id_column").isin("player_id", "team_id"))
-    )
-    players = master_players.select("league_name", "player_id", F.lit("player_id"))
-    teams = master_teams.select("league_name", "team_id", F.lit("team_id"))
-    wanted = (
-        players.union(teams)
-        .toDF("league_name", "entity_id", "id_column")
-        .where(F.col("entity_id").isNotNull())
-        .distinct()
-        .join(F.broadcast(single_key), "id_column")
-    )
+    def unstored(master: DataFrame, id_column: str) -> DataFrame:
+        takes_id = catalog.where(F.col("required_params") == F.lit([id_column]))
+        endpoints = [row.endpoint_name for row in takes_id.collect()]
+        wanted = master.select("league_name", id_column).dropna().distinct()
+        missing = stored.missing(wanted, [id_column], endpoints, dataset=None)
+        entity_id = F.col(id_column).alias("entity_id")
+        return missing.select(*ENDPOINT_TABLE, entity_id, F.lit(id_column).alias("id_column"))
 
-    endpoints = [row.endpoint_name for row in single_key.collect()]
-    is_player = F.col("id_column") == "player_id"
-    stored = (
-        keyed_stats.where(F.col("endpoint_name").isin(endpoints))
-        .join(F.broadcast(single_key), "endpoint_name")
-        .withColumn("entity_id", F.when(is_player, F.col("player_id")).otherwise(F.col("team_id")))
-        .select(*ENDPOINT_TABLE, "entity_id")
-        .distinct()
-    )
     failed = (
         failure_log.where(F.col("id_column").isin("player_id", "playerid", "team_id", "teamid"))
         .replace({"playerid": "player_id", "teamid": "team_id"}, subset="id_column")
@@ -222,7 +205,8 @@ def missing_players_and_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     backlog = (
-        wanted.join(stored, stored.columns, "left_anti")
+        unstored(master_players, "player_id")
+        .union(unstored(master_teams, "team_id"))
         .withColumn("endpoint_prefix", F.lower(F.concat_ws("_", *ENDPOINT_TABLE)))
         .withColumn("id_value", F.col("entity_id").cast("string"))
         .join(failed, failed.columns, "left_anti")

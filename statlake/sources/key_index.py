@@ -198,7 +198,8 @@ def _update(paths: TablePaths, until: str | None = None) -> None:
     files = _stored_files(paths).join(known, "file_id", "full").checkpoint()
     is_pending = is_stored & (is_new | (F.isnotnull("covered_until") & F.lit(until is None)))
     steps = files.where(is_pending).select("table_name", "covered_until").distinct().collect()
-    n_removed, stored_bytes = files.agg(F.count_if(~is_stored), F.sum("bytes")).first()
+    sizes = files.agg(F.count_if(~is_stored), F.count_if(is_stored), F.sum("bytes"))
+    n_removed, n_stored, stored_bytes = sizes.first()
     if extends and not steps and not n_removed:
         return
 
@@ -255,6 +256,12 @@ def _update(paths: TablePaths, until: str | None = None) -> None:
     new_layout.write.parquet(paths.new_load("key_index_layout", "snapshot", target))
     _write_bucketed(entries, target, buckets)
 
+    if n_removed > n_stored // 2:
+        # After a large rewrite, most of the saved contributions are those of replaced files.
+        sources = spark.read.schema(SOURCES).parquet(*paths.current()["key_index_sources"])
+        needed = sources.join(covered, "file_id", "left_semi")
+        needed.write.parquet(paths.new_load("key_index_sources", "snapshot"))
+
 
 def keep_index_true(paths: TablePaths, *written_tables: str) -> None:
     """Update the index, if the collection has one, after a job has written some tables."""

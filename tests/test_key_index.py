@@ -41,6 +41,8 @@ def indexed_dir(spark, tmp_path_factory, awkward):
         backlog.plan_missing_work,
         backlog.missing_games_in_seasons,
         backlog.missing_games_newest_first,
+        backlog.next_game_batch,
+        backlog.missing_players_and_teams,
         backlog.missing_player_seasons,
         backlog.missing_listed_player_seasons,
         backlog.missing_season_types,
