@@ -115,28 +115,27 @@ def infer_table_schemas(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
 
-    # A response that was delivered several times has that many times its rows among the cells.
-    cell, row_count = F.get("cells", "column_pos"), F.max("row_count")
-    filled = (F.count(cell) / (F.count("*") / row_count)).cast("bigint")
+    # Only a byte per cell is shuffled, in one row per dataset, to drop repeated deliveries.
+    def kinds_of(row: Column) -> Column:
+        return F.transform(row, lambda cell: cell_kind(cell).cast("tinyint"))
+
+    kind = F.coalesce(F.get("kinds", "column_pos"), F.lit(0))
     columns = (
         responses.withColumn("datasets", parse_body(F.col("body"), marked=True))
         .select("*", F.posexplode("datasets").alias("dataset_pos", "dataset"))
-        .withColumn("names", first_of_each(F.transform("dataset.headers", plain_name)))
-        .withColumn("row_count", F.size("dataset.rows"))
-        .withColumn("cells", F.explode("dataset.rows"))
-        .select("*", F.posexplode("names").alias("column_pos", "column_name"))
-        .where(F.col("column_name").isNotNull())
-        .groupBy("response_id", *POSITION, "column_name")
-        .agg(
-            F.bit_or(cell_kind(cell)).alias("kinds"),
-            filled.alias("filled"),
-            row_count.alias("row_count"),
-        )
+        .withColumn("rows", F.transform("dataset.rows", kinds_of))
+        .select("response_id", *POSITION, "dataset.headers", "rows")
+        .distinct()
+        .withColumn("names", first_of_each(F.transform("headers", plain_name)))
+        .withColumn("kinds", F.explode_outer("rows"))
+        .where(F.isnotnull("kinds"))
+        .select("*", F.posexplode_outer("names").alias("column_pos", "column_name"))
+        .where(F.isnotnull("column_name"))
         .groupBy(*POSITION, "column_name")
         .agg(
-            F.coalesce(type_for_kinds(F.bit_or("kinds")), F.lit("string")).alias("column_type"),
-            F.sum("filled").alias("filled_cells"),
-            F.sum(F.col("row_count") - F.col("filled")).alias("null_cells"),
+            F.coalesce(type_for_kinds(F.bit_or(kind)), F.lit("string")).alias("column_type"),
+            F.count_if(kind > 0).alias("filled_cells"),
+            F.count_if(kind == 0).alias("null_cells"),
         )
     )
 
