@@ -653,6 +653,8 @@ def _refresh(
     endpoints = [row.endpoint_name for row in endpoint_keys.collect()]
     arrived = unseen_responses(responses.where(F.col("endpoint_name").isin(endpoints)), ledger)
     if arrived is None:
+        if not paths["keyed_stats"]:
+            keyed_stats.write.parquet(paths.new_load("keyed_stats", "append"))
         return keyed_stats
 
     player_id, season = F.col("request.player_id"), F.col("request.season")
