@@ -8,8 +8,8 @@ Both libraries report a span of characters for each token, and these are the coa
 too coarse inside a character: A gives all tokens that share it the whole character, and B gives it
 to the last of its byte tokens. There the cuts are refined by the tokens' decoded bytes.
 
-Neither tokenizer merges a word with the white space after it. Texts are therefore cut into such
-*segments*, and a worker aligns each distinct segment once. Texts are never shuffled.
+Neither tokenizer merges a word with the white space or the full stop after it. Texts are therefore
+cut there into *segments*, and a worker aligns each distinct segment once. No text is shuffled.
 """
 
 import hashlib
@@ -38,7 +38,7 @@ LOOKUP_BYTES = 6 << 20
 MEMORY_BYTES = 48 << 20
 
 # Segments are encoded many to a call, after this word, so that none is the start of a text.
-CALL_BYTES = 16 << 10
+CALL_BYTES = 32 << 10
 LEAD = b" a"
 
 # An A id, a B id and a row of a batch each take this many bits of one 64-bit sort key.
@@ -113,6 +113,8 @@ class Aligner:
 
         after_a_word = b"".join(re.findall(rb"(?<=[^\0- ])\s", b"\0".join(b_bytes)))
         self._separators = [byte for byte in b" \n" if byte not in after_a_word]
+        after_a_letter = b"".join(re.findall(rb"(?<=[a-z])[.,]", b"\0".join(b_bytes)))
+        self._marks = [byte for byte in b".," if byte not in after_a_letter]
         splitter = bpe.pre_tokenizer
         splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         if not splits_words or ord(" ") not in self._separators:
@@ -131,26 +133,30 @@ class Aligner:
         for batch in gathered(batches, LOOKUP_BYTES):
             texts = batch["text"].cast(pa.large_binary())
             segments, bounds = self._segments(texts)
-            entries, numbers = self._remember(segments.dictionary), segments.indices.to_numpy()
+            entries, numbers = self._remember(segments.dictionary), segments.indices
+            # A copy of just this batch's entries is small enough to stay in the CPU's cache.
+            used = self._shared.value.known.drop_columns("segment").take(entries)
             for rows in slices(texts):
                 own = bounds[rows.start : rows.stop + 1]
-                own_entries = entries[numbers[own[0] : own[-1]]]
                 columns = {"doc_id": batch["doc_id"][rows]}
                 for name in ("tokens", "group_bytes"):
-                    packed, ends = _joined(self._shared.value.known[name].take(own_entries))
+                    packed, ends = _joined(used[name].take(numbers[own[0] : own[-1]]))
                     columns[name] = _split(packed, ends[own - own[0]]).cast(pa.binary())
                 yield pa.record_batch(columns)
 
     def _segments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of a space and each non-empty text, and those before every text."""
-        spaced = [b" " + text if text else b"" for text in texts.to_pylist()]
+        spaced = [b" " + text if text else b"" for text in texts.to_numpy(zero_copy_only=False)]
         data, bounds = _joined(pa.array(spaced, pa.large_binary()))
-        cuts = np.flatnonzero(np.isin(data, self._separators))
+        cuts = np.flatnonzero(data <= 0x20)
+        cuts = cuts[np.isin(data[cuts], self._separators)]
         # All white space beyond ASCII starts with one of these bytes. Not to cut is always safe.
         last, second, third = (data[np.maximum(cuts - back, 0)] for back in (1, 2, 3))
         follows_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[cuts[follows_word]] = is_cut[bounds] = True
+        closes_word = np.isin(last, self._marks) & (second >= ord("a")) & (second <= ord("z"))
+        is_cut[cuts[closes_word] - 1] = True
         cuts = np.flatnonzero(is_cut)
         return _split(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
@@ -164,11 +170,13 @@ class Aligner:
         entries = np.full(len(segments), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
-        # White space at the end of a text would merge with what follows, so it ends its call.
+        # A mark must come right after LEAD, and nothing may follow white space that ends a text.
         new = segments.filter(pa.array(entries < 0))
-        may_end_blank = pc.match_substring_regex(new, r"(?s)([\x00- ]|\xC2.|[\xE1-\xE3]..)\z")
         stops = {rows.stop for rows in slices(new, CALL_BYTES)}
-        stops = sorted(stops.union(np.flatnonzero(may_end_blank) + 1))
+        for pattern, shift in ((r"\A[.,]", 0), (r"(?s)([\x00- ]|\xC2.|[\xE1-\xE3]..)\z", 1)):
+            places = pc.indices_nonzero(pc.match_substring_regex(new, pattern))
+            stops.update(place + shift for place in places.to_pylist())
+        stops = sorted(stops)
         calls = [self._align_segments(new[start:stop]) for start, stop in zip([0, *stops], stops)]
 
         entries[entries < 0] = len(shared.known) + np.arange(len(new))
