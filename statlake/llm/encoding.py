@@ -1,8 +1,10 @@
 """Turning texts into token ids inside tasks, with a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 from types import SimpleNamespace
 
 import numpy as np
@@ -77,6 +79,7 @@ class TextEncoder:
         self._spellings = {} if reserved else self._probe_letters(tokenizer)
         self._letters = f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else r"\b\B"
         self._marks = self._probe_marks()
+        self._ignores_case = ascii_uppercase.translate(self._spellings) == ascii_lowercase
 
     def _probe_letters(self, tokenizer: Tokenizer) -> dict[int, str]:
         """How each letter reaches the subword model, if that is the same wherever it stands."""
@@ -133,7 +136,11 @@ class TextEncoder:
         """The ids of distinct words, one word after another, and how many each has."""
         marks = pa.array(list(self._marks), pa.string())
         mark = pc.index_in(pc.utf8_slice_codeunits(words, -1), value_set=marks)
-        is_closed = pc.and_(mark.is_valid(), pc.match_substring_regex(words, f"^{self._letters}.$"))
+        closing = "|".join(["", *map(re.escape, self._marks)])
+        is_plain = pc.match_substring_regex(words, f"^{self._letters}({closing})$")
+        if self._ignores_case:
+            words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+        is_closed = pc.and_(is_plain, mark.is_valid())
         stems = pc.if_else(is_closed, pc.utf8_slice_codeunits(words, 0, -1), words)
         stems = stems.dictionary_encode()
 

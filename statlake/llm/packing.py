@@ -32,7 +32,7 @@ ROUNDS_PER_EPOCH = 256
 TOKENIZED = "doc_id bigint, source string, text_hash bigint, doc_tokens bigint, ids binary"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, source string, ids array<int>"
+    "sequence_id bigint, offset bigint, source string"
 )
 
 
@@ -101,7 +101,8 @@ def deal_turns(queued: DataFrame) -> DataFrame:
 
 def _cut_pieces(documents: pa.RecordBatch, length: int, dtype: np.dtype) -> pa.RecordBatch:
     """Cut documents where their `stretches` start, and where one runs over a sequence's end."""
-    ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), dtype).astype("<u4")
+    packed = b"".join(documents["ids"].to_numpy(zero_copy_only=False))
+    ids = np.frombuffer(packed, dtype).astype("<u4")
     doc_tokens, stretches = documents["doc_tokens"].to_numpy(), documents["stretches"]
     doc_starts = np.cumsum(doc_tokens) - doc_tokens
 
@@ -116,11 +117,13 @@ def _cut_pieces(documents: pa.RecordBatch, length: int, dtype: np.dtype) -> pa.R
     document = np.searchsorted(doc_starts, starts, "right") - 1
     turn = np.searchsorted(turn_starts, starts, "right") - 1
     places = turn_places[turn] + starts - turn_starts[turn]
+    view = memoryview(ids)
+    checksums = (zlib.crc32(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist()))
     columns = {
         "doc_id": documents["doc_id"].take(document),
         "start": starts - doc_starts[document],
         "length": stops - starts,
-        "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), stops.tolist())],
+        "ids_crc32": np.fromiter(checksums, np.int64, len(starts)),
         "doc_tokens": doc_tokens[document],
         "sequence_id": places // length,
         "offset": places % length,
@@ -137,13 +140,15 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = 1,
     min_turn_tokens: int = 16,
+    with_ids: bool = True,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Tokenize `documents` (doc_id, source, text) and place every token in exactly one piece.
 
     A piece is `length` tokens of a document from its token `start` on, with their `ids` and the
     CRC-32 of those as little-endian 32-bit integers. It lies at `offset` in `sequence_id`.
-    Sequences count from 0, and all but the last are full.
+    Sequences count from 0, and all but the last are full. Without `with_ids`, only that layout and
+    the checksums are returned.
 
     `weights` gives sources their share of a sequence; all others share what is left of 1, by their
     sizes. Without weights every sequence thus mirrors the corpus. A source that runs out leaves its
@@ -177,7 +182,8 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["ids"]):
-                yield _cut_pieces(batch[rows], sequence_length, dtype)
+                pieces = _cut_pieces(batch[rows], sequence_length, dtype)
+                yield pieces if with_ids else pieces.drop_columns("ids")
 
     # Writing the tokens fixes the rows' numbers, and lets the schedule read their counts alone.
     folder = scratch_folder(spark)
@@ -207,7 +213,8 @@ def pack_documents(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "place"))).alias("stretches"))
     )
-    return tokenized.join(stretches.hint("merge"), "row").mapInArrow(cut, PIECES)
+    schema = f"{PIECES}, ids array<int>" if with_ids else PIECES
+    return tokenized.join(stretches.hint("merge"), "row").mapInArrow(cut, schema)
 
 
 def assemble_sequences(
@@ -238,4 +245,4 @@ def assemble_sequences(
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of `documents` lies in sequences of 2048 tokens that mirror the corpus."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("ids")
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), with_ids=False)
