@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import AS_OF
 from statlake.functions.replies import parameter, parse_params
 from statlake.operators.joins import join_around_hot_keys
-from statlake.operators.merges import KeyedMerge, KeyedTable
+from statlake.operators.merges import Batch, KeyedMerge, KeyedTable
 from statlake.operators.ordering import number_all_rows
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
@@ -143,15 +143,15 @@ def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_failures(failures: DataFrame, paths: TablePaths, batch_no: int | None = None) -> None:
+def log_failures(failures: DataFrame, paths: TablePaths, logged_as: Batch | None = None) -> None:
     """Merge one failure per key into the log, unless its `response_id` has been merged before.
 
     Of stored rows with one key, the latest stays. Stored rows keep their ids, and new ones count
     on. Only the files with these keys are rewritten, and without any change nothing is written.
     """
-    merge = KeyedMerge(paths, FAILURE_LOG)
+    merge = KeyedMerge(paths, FAILURE_LOG, logged_as)
     if paths["logged_failures"]:
-        ledger = paths.spark.read.schema("response_id bigint").parquet(*paths["logged_failures"])
+        ledger = merge.ledger("logged_failures", "response_id bigint")
         failures = failures.join(ledger, "response_id", "left_anti")
     failures = failures.withColumn("has_failed", F.lit(True))
     keys = failures.unionByName(merge.repeated_keys(), allowMissingColumns=True).checkpoint()
@@ -191,7 +191,7 @@ def log_failures(failures: DataFrame, paths: TablePaths, batch_no: int | None =
 
     rows = merge.clustered(merged.select(*failure_log.columns))
     ledgers = {"logged_failures": failures.select("response_id").dropna()}
-    merge.commit(rows, failures, ledgers, batch_no)
+    merge.commit(rows, failures, ledgers)
 
 
 def final_failures(responses: DataFrame) -> DataFrame:

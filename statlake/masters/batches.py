@@ -9,6 +9,7 @@ again, and one that is replayed or empty writes nothing.
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
+from operator import ge, lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from statlake.calls.failures import FAILURE_LOG, final_failures, log_failures
 from statlake.functions.catalog import AS_OF
 from statlake.masters.tables import STAGES, merge_listings
-from statlake.operators.merges import CHANGE_LOG, MERGE_HISTORY
+from statlake.operators.merges import CHANGE_LOG, MERGE_HISTORY, Batch
 from statlake.sources.folders import TablePaths, scratch_folder
 from statlake.sources.schemas import API_RESPONSES
 
@@ -50,17 +51,18 @@ def merge_batch(
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     batch_no = _next_batch_no(paths) if batch_no is None else batch_no
 
-    batch = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
-    if since is not None:
-        batch = batch.where(F.col("fetched_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
-    if until is not None:
-        batch = batch.where(F.col("fetched_at") < F.lit(until.isoformat()).cast("timestamp_ntz"))
+    responses = spark.read.schema(API_RESPONSES).parquet(*paths["api_responses"])
+    for compare, border in ((ge, since), (lt, until)):
+        if border is not None:
+            time = F.lit(border.isoformat()).cast("timestamp_ntz")
+            responses = responses.where(compare(F.col("fetched_at"), time))
 
-    for table in () if batch.isEmpty() else dict.fromkeys(tables):
+    batch = Batch(batch_no, *responses.agg(F.min("response_id"), F.max("response_id")).first())
+    for table in () if batch.first_response is None else dict.fromkeys(tables):
         if table in MASTERS:
-            merge_listings(paths.current(), MASTERS[table], batch, as_of, batch_no=batch_no)
+            merge_listings(paths.current(), MASTERS[table], responses, as_of, logged_as=batch)
         else:
-            log_failures(final_failures(batch), paths.current(), batch_no)
+            log_failures(final_failures(responses), paths.current(), logged_as=batch)
 
     history = spark.read.schema(MERGE_HISTORY).parquet(*paths.current()["merge_history"])
     return history.where(F.col("batch_no") == batch_no)

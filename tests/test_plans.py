@@ -7,11 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from statlake.calls.traffic import rate_limit_usage, weekly_quality_report
 from statlake.ingest.layouts import infer_table_schemas
+from statlake.ingest.open_columns import store_open_ended_columns
+from statlake.ingest.validation import load_validated_replies
 from statlake.models.collector import unusual_response_model
 from statlake.plans import requests
 from statlake.plans.backlog import missing_games_in_seasons, missing_player_seasons
 from statlake.plans.workload import approx_missing_games
 from statlake.quality.coverage import breakdown_samples, partial_landings
+from statlake.quality.linkage import repair_game_ids
 from statlake.quality.soundness import box_score_reconciliation
 
 
@@ -103,3 +106,14 @@ def test_bodies_are_reduced_before_any_shuffle(every_plan_of, query):
 def test_the_summary_is_looked_up_once_per_game(plan_of):
     shuffles = steps(plan_of(approx_missing_games), "Exchange")
     assert shuffles and not any("endpoint_name" in step for step in shuffles)
+
+
+@pytest.mark.parametrize("query", [load_validated_replies, store_open_ended_columns])
+def test_a_load_and_its_report_read_and_parse_each_body_once(every_plan_of, query):
+    plans = every_plan_of(query)
+    assert sum("body:string" in scan for scan in steps(plans, "Scan parquet")) == 1
+    assert len(re.findall(r'"content":\[, [^\n,]*body#', plans)) == 1
+
+
+def test_ids_are_linked_by_equi_joins_alone(every_plan_of):
+    assert not re.search("NestedLoop|Cartesian", every_plan_of(repair_game_ids))
