@@ -7,10 +7,12 @@ again, and one that is replayed or empty writes nothing.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import pairwise
 from operator import ge, lt
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from statlake.calls.failures import FAILURE_LOG, final_failures, log_failures
 from statlake.functions.catalog import AS_OF
 from statlake.masters.tables import STAGES, merge_listings
 from statlake.operators.merges import CHANGE_LOG, MERGE_HISTORY, Batch
-from statlake.sources.folders import TablePaths, scratch_folder
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import API_RESPONSES
 
 MASTERS = {master.table: master for master in STAGES.values()}
@@ -58,11 +60,20 @@ def merge_batch(
             responses = responses.where(compare(F.col("fetched_at"), time))
 
     batch = Batch(batch_no, *responses.agg(F.min("response_id"), F.max("response_id")).first())
-    for table in () if batch.first_response is None else dict.fromkeys(tables):
+
+    def merge(table: str) -> None:
         if table in MASTERS:
-            merge_listings(paths.current(), MASTERS[table], responses, as_of, logged_as=batch)
+            merge_listings(paths, MASTERS[table], responses, as_of, logged_as=batch)
         else:
-            log_failures(final_failures(responses), paths.current(), logged_as=batch)
+            log_failures(final_failures(responses), paths, logged_as=batch)
+
+    if batch.first_response is not None:
+        # A merge is many short steps, and the tables share nothing but logs that only grow.
+        ensure_checkpoint_dir(spark)
+        with ThreadPoolExecutor(len(KEYED_TABLES)) as pool:
+            merges = [pool.submit(inheritable_thread_target(spark)(merge), t) for t in set(tables)]
+        for finished in merges:
+            finished.result()
 
     history = spark.read.schema(MERGE_HISTORY).parquet(*paths.current()["merge_history"])
     return history.where(F.col("batch_no") == batch_no)
