@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, with a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is then filed in one of its leaves. A query
-walks the tree best bin first: a priority queue holds the branches not yet taken, and the most
-promising is always next (Muja and Lowe, 2014). How many leaves to visit is not guessed. A few
-queries are answered exactly, and the visits are widened until they reach the wanted recall.
+The tree is fitted on a bounded sample, and every vector is then filed in one of its leaves. Leaves
+that turn out large grow subtrees, each fitted in a task, so that more rows make more leaves and not
+larger ones. A query walks the tree best bin first: a priority queue holds the branches not yet
+taken, and the most promising is always next (Muja and Lowe, 2014). A few queries are answered
+exactly, and the number of leaves to visit is widened until they reach the wanted recall.
 
 Leaves are packed into cells of bounded size, and each query goes only to the cells of its leaves.
 A task holds one cell and streams the queries past it, so neither side is broadcast or collected.
@@ -25,10 +26,14 @@ from statlake.sources.folders import ensure_checkpoint_dir
 
 QUERIES_PER_PRODUCT = 256
 
+# A leaf grows a subtree once it has this many times the wanted number of rows.
+OVERFULL = 4
+
 # A matrix product may round equal vectors differently, so all this near a cut are scored again.
 ROUNDING = 1e-12
 
 MATCHES = "query_id bigint, vec_id bigint, leaf bigint, score double"
+SUBTREES = "leaf bigint, centroids array<double>, children array<bigint>"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -62,14 +67,16 @@ class KMeansTree:
     leaf_numbers: dict[int, int]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split distinct unit vectors until no leaf has more than `leaf_size` of them."""
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, max_nodes: float = math.inf
+    ) -> "KMeansTree":
+        """Split distinct unit vectors until no leaf has more than `leaf_size`, or nodes run out."""
         rng = np.random.default_rng(0)
         centroids, children, leaf_numbers = [np.zeros(sample.shape[1])], [range(0)], {}
         waiting = [(0, sample)]
         while waiting:
             node, points = waiting.pop()
-            k = min(branching, math.ceil(len(points) / leaf_size))
+            k = min(branching, math.ceil(len(points) / leaf_size), max_nodes - len(centroids))
             found = _spherical_k_means(points, k, rng) if k > 1 else points[:1]
             nearest = np.argmax(points @ found.T, axis=1)
             if len(used := np.unique(nearest)) == 1:
@@ -81,6 +88,23 @@ class KMeansTree:
             children += [range(0)] * len(used)
         return cls(np.array(centroids), children, leaf_numbers)
 
+    def grafted(self, subtrees: pa.Table) -> "KMeansTree":
+        """The tree with each `leaf` replaced by a subtree's `centroids` and `children`."""
+        centroids, children = [self.centroids], list(self.children)
+        node_of_leaf = {leaf: node for node, leaf in self.leaf_numbers.items()}
+        for leaf, own_centroids, own_children in zip(*subtrees.columns):
+            spans = own_children.values.to_numpy().reshape(-1, 2) + len(children) - 1
+            children[node_of_leaf[leaf.as_py()]], *others = (range(*own) for own in spans.tolist())
+            children += others
+            centroids.append(own_centroids.values.to_numpy().reshape(len(spans), -1)[1:])
+
+        leaf_numbers, waiting = {}, [0]
+        while waiting:
+            waiting += children[node := waiting.pop()]
+            if not children[node]:
+                leaf_numbers[node] = len(leaf_numbers)
+        return KMeansTree(np.concatenate(centroids), children, leaf_numbers)
+
     def file(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves, waiting = np.zeros(len(vectors), np.int64), [(0, np.arange(len(vectors)))]
@@ -94,13 +118,17 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, in the order in which a best-bin-first search for `query` visits them."""
+        """All leaves, in the order in which a best-bin-first search for `query` visits them.
+
+        A branch is as far away as the query is from the borders on the way to it: at each node, by
+        how much that child is worse than the best. This compares branches of different depths.
+        """
         queue = [(0.0, 0)]
         while queue:
-            _, node = heapq.heappop(queue)
+            detour, node = heapq.heappop(queue)
             if children := self.children[node]:
                 distances = -self.centroids[children.start : children.stop] @ query
-                for branch in zip(distances.tolist(), children):
+                for branch in zip((detour + distances - distances.min()).tolist(), children):
                     heapq.heappush(queue, branch)
             else:
                 yield self.leaf_numbers[node]
@@ -170,11 +198,15 @@ def _usable_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     )
 
 
+def _draw() -> Column:
+    """A number from 0 to 1 that only a row's vec_id decides."""
+    return F.pmod(F.xxhash64("vec_id"), F.lit(2**40)) / 2**40
+
+
 def _sample(rows: DataFrame, size: int) -> pa.RecordBatch | None:
     """At most `size` rows, chosen by a hash of vec_id. Thinning first keeps the merge small."""
-    chance = F.pmod(F.xxhash64("vec_id"), F.lit(2**40)) / 2**40
-    thinned = rows.where(chance * rows.count() < 2 * size + 100)
-    chosen = thinned.orderBy(chance, "vec_id").limit(size).select("vec_id", "embedding")
+    thinned = rows.where(_draw() * rows.count() < 2 * size + 100)
+    chosen = thinned.orderBy(_draw(), "vec_id").limit(size).select("vec_id", "embedding")
     return next(iter(chosen.toArrow().combine_chunks().to_batches()), None) or None
 
 
@@ -199,8 +231,9 @@ def _calibrate_visits(
     # For every probe and true neighbour, the visit on which the neighbour is found.
     found_on = []
     for query_id, query in zip(probes["vec_id"].to_pylist(), _matrix(probes["embedding"])):
-        visit_of_leaf = np.argsort(list(tree.best_bins(query))) + 1
-        found_on.append(visit_of_leaf[true_leaves.get(query_id, [0])])
+        wanted, in_turn = true_leaves.get(query_id, [0]), enumerate(tree.best_bins(query), 1)
+        reached = ((leaf, visit) for visit, leaf in in_turn if leaf in wanted)
+        found_on.append(list(map(dict(islice(reached, len(set(wanted)))).get, wanted)))
     found_on = np.array(found_on)
 
     for visits in np.unique(found_on):
@@ -220,21 +253,8 @@ def _lay_out_cells(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.nd
     return firsts, -(-sizes // cell_rows)
 
 
-def _search(
-    vectors: DataFrame,
-    k: int,
-    recall: float,
-    branching: int,
-    leaf_size: int,
-    max_sample: int,
-    max_probes: int,
-    cell_rows: int,
-) -> DataFrame:
-    """Index equally long vectors, and answer the queries among them."""
-    queries = vectors.where(F.col("is_query")).drop("is_query")
-    probes = _sample(queries, max_probes)
-    sample = np.unique(_unit(_matrix(_sample(vectors, max_sample)["embedding"])), axis=0)
-    tree = KMeansTree.fit(sample, branching, leaf_size)
+def _file(vectors: DataFrame, tree: KMeansTree) -> tuple[DataFrame, np.ndarray]:
+    """Every vector with its `leaf`, and the size of each leaf."""
 
     @F.arrow_udf("bigint")
     def leaf_of(embedding: pa.Array) -> pa.Array:
@@ -244,8 +264,57 @@ def _search(
     sizes = np.zeros(len(tree.leaf_numbers), np.int64)
     for leaf, count in index.groupBy("leaf").count().collect():
         sizes[leaf] = count
+    return index, sizes
+
+
+def _build_index(
+    vectors: DataFrame, branching: int, leaf_size: int, max_sample: int, max_tree_bytes: int
+) -> tuple[KMeansTree, DataFrame, np.ndarray]:
+    """Fit a tree and deepen it where leaves are overfull; file the vectors and count the leaves."""
+
+    def distinct_units(embeddings: pa.Array) -> np.ndarray:
+        return np.unique(_unit(_matrix(embeddings)), axis=0)
+
+    sample = distinct_units(_sample(vectors, max_sample)["embedding"])
+    tree = KMeansTree.fit(sample, branching, leaf_size)
+    while True:
+        index, sizes = _file(vectors, tree)
+        # The nodes that the tree still has room for are shared among the overfull leaves by size.
+        overfull = np.where(sizes > OVERFULL * leaf_size, sizes, 0)
+        room = max_tree_bytes // sample[0].nbytes - len(tree.children)
+        allowances = overfull * room // max(overfull.sum(), 1)
+        if not (allowances > 2).any():
+            return tree, index, sizes
+
+        def fit_subtree(rows: pa.Table) -> pa.Table:
+            points, leaf = distinct_units(rows["embedding"].combine_chunks()), rows["leaf"][0]
+            nodes = int(allowances[leaf.as_py()])
+            own_size = max(leaf_size, OVERFULL * len(points) // nodes)
+            subtree = KMeansTree.fit(points, branching, own_size, nodes)
+            spans = [edge for own in subtree.children for edge in (own.start, own.stop)]
+            centroids = subtree.centroids.ravel()
+            return pa.table({"leaf": [leaf], "centroids": [centroids], "children": [spans]})
+
+        shares = F.lit(np.where(allowances > 2, max_sample / np.maximum(sizes, 1), 0))
+        drawn = index.where(_draw() < shares[F.col("leaf").cast("int")])
+        subtrees = drawn.groupBy("leaf").applyInArrow(fit_subtree, SUBTREES).toArrow()
+        deeper = tree.grafted(subtrees.sort_by("leaf"))
+        if len(deeper.children) == len(tree.children):
+            return tree, index, sizes
+        tree = deeper
+
+
+def _search(
+    queries: DataFrame,
+    tree: KMeansTree,
+    index: DataFrame,
+    sizes: np.ndarray,
+    k: int,
+    visits: int,
+    cell_rows: int,
+) -> DataFrame:
+    """Send each query to the cells of its first `visits` leaves, and keep its `k` best matches."""
     first_cell, n_cells = _lay_out_cells(sizes, cell_rows)
-    visits = _calibrate_visits(index, tree, probes, k, recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,16 +368,17 @@ def find_neighbours(
     branching: int = 32,
     leaf_size: int = 64,
     max_sample: int = 32_768,
+    max_tree_bytes: int = 64 << 20,
     max_probes: int = 256,
     cell_rows: int = 4096,
 ) -> DataFrame:
     """For the rows of `embeddings` (vec_id, embedding) where `is_query`, the `k` nearest others.
 
     The result is query_id, rank, vec_id and the exact cosine as `score`. Ties go to the smaller id.
-    The tree is fitted on at most `max_sample` vectors, with `leaf_size` of them to a leaf. At most
-    `max_probes` queries are searched exactly to calibrate `recall`; if there are no more than that,
-    the recall is certain. Every vector is indexed, and every query visits enough leaves to find
-    `k`.
+    The tree and each subtree are fitted on about `max_sample` vectors at most. Leaves have about
+    `leaf_size` rows, as long as the centroids, which all tasks get, fit into `max_tree_bytes`. At
+    most `max_probes` queries are searched exactly to calibrate `recall`; if there are no more, the
+    recall is certain. Every vector is indexed, and every query visits enough leaves to find `k`.
 
     A row takes no part if its id or vector is null, or if the vector is zero or has a null or
     non-finite component. An id with several vectors has the least. Vectors of different lengths
@@ -317,12 +387,15 @@ def find_neighbours(
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
     vectors = _usable_vectors(embeddings, is_query).checkpoint()
-    settings = k, recall, branching, leaf_size, max_sample, max_probes, cell_rows
 
     found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     found, length = found.limit(0), F.size("embedding")
     for (own,) in vectors.where(F.col("is_query")).select(length).distinct().collect():
-        found = found.union(_search(vectors.where(length == own), *settings))
+        alike = vectors.where(length == own)
+        queries = alike.where(F.col("is_query")).drop("is_query")
+        tree, index, sizes = _build_index(alike, branching, leaf_size, max_sample, max_tree_bytes)
+        visits = _calibrate_visits(index, tree, _sample(queries, max_probes), k, recall)
+        found = found.union(_search(queries, tree, index, sizes, k, visits, cell_rows))
     return found
 
 

@@ -1,6 +1,7 @@
 """Neighbours from the tree against a search of all vectors."""
 
 import math
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -65,6 +66,26 @@ def test_visits_widen_until_the_recall_is_reached(
     assert shares[0] <= most_visited
 
 
+def test_a_query_meets_no_more_rows_in_a_larger_table_of_clusters(spark, monkeypatch):
+    search, comparisons = neighbours._search, []
+
+    def record_comparisons(queries, tree, index, sizes, k, visits, cell_rows):
+        visited = (list(islice(tree.best_bins(query), visits)) for query in vectors[::50])
+        comparisons.append(np.mean([sizes[leaves].sum() for leaves in visited]))
+        return search(queries, tree, index, sizes, k, visits, cell_rows)
+
+    monkeypatch.setattr(neighbours, "_search", record_comparisons)
+    rng = np.random.default_rng(3)
+    for n_rows in (2_000, 32_000):
+        vectors = np.repeat(rng.normal(size=(n_rows // 20, 16)), 20, axis=0)
+        vectors += 0.02 * rng.normal(size=vectors.shape)
+        embeddings = table(spark, enumerate(vectors.tolist()), VECTORS)
+        is_query = F.col("vec_id") % (n_rows // 100) == 0
+        found = find_neighbours(embeddings, is_query, branching=8, leaf_size=20, max_sample=500)
+        assert recall_of(found.collect(), vectors, range(0, n_rows, n_rows // 100)) >= 0.9
+    assert comparisons[1] < 2 * comparisons[0] < 400
+
+
 def test_generated_embeddings_reach_the_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = sorted(spark.read.parquet(f"{folder}/embeddings.parquet").collect())
