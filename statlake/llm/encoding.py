@@ -18,7 +18,7 @@ from statlake.llm.words import ranges, slices
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Text whose distinct words are looked up together, and the most that a worker remembers.
-LOOKUP_BYTES = 16 << 20
+LOOKUP_BYTES = 8 << 20
 MEMORY_BYTES = 64 << 20
 
 # Words are encoded many to a call, with a control character as a word of its own between them.
