@@ -91,10 +91,19 @@ def _fingerprint(column: str) -> Column:
     return F.xxhash64(F.isnull(column), column)
 
 
-def _constant_columns(columns: list[str]) -> Column:
-    """The set of the columns that have one value in a group. Its buffer has a fixed size."""
-    is_constant = (F.min(_fingerprint(own)) == F.max(_fingerprint(own)) for own in columns)
-    return reduce(add, (own.cast("bigint") * (1 << n) for n, own in enumerate(is_constant)))
+def _constant_columns(dtypes: list[tuple[str, str]], grouped_by: Column) -> Column:
+    """The set of the columns that have one value in a group of rows.
+
+    Texts are compared by their hashes, so that the buffer has a fixed size. It stays empty for the
+    set `grouped_by`, whose columns are constant anyway.
+    """
+    bits = []
+    for number, (name, data_type) in enumerate(dtypes):
+        value = F.xxhash64(name) if data_type == "string" else F.col(name)
+        value = F.when(F.isnotnull(name) & (F.getbit(grouped_by, F.lit(number)) == 0), value)
+        is_constant = F.min(value).eqNullSafe(F.max(value)) & (F.count(value) % F.count("*") == 0)
+        bits.append(is_constant.cast("bigint") * (1 << number))
+    return reduce(add, bits)
 
 
 def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[str]) -> DataFrame:
@@ -107,6 +116,7 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
         raise ValueError(f"At most {MAX_COLUMNS} columns can be searched at once")
     columns, everything = sorted(columns), (1 << len(columns)) - 1
     rows = rows.select(F.struct(*table_columns).alias("table"), *columns).checkpoint()
+    dtypes = rows.drop("table").dtypes
 
     @F.arrow_udf("array<struct<columns bigint, dependent bigint>>")
     def claims(agreements: pa.Array, varying: pa.Array) -> pa.Array:
@@ -132,7 +142,7 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
     no_sets = F.array().cast("array<bigint>")
     tables = (
         rows.groupBy("table")
-        .agg(F.count("*").alias("size"), _constant_columns(columns).alias("constant"))
+        .agg(F.count("*").alias("size"), _constant_columns(dtypes, F.lit(0)).alias("constant"))
         .where(F.col("size") > 1)
         .withColumns({"varying": everything - F.col("constant"), "agreements": F.array("constant")})
         .withColumns({"tested": no_sets, "untested": no_sets})
@@ -151,7 +161,7 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
             join_lookup(rows, pending.select("table", "untested"), ["table"], "inner")
             .withColumn("columns", F.explode("untested"))
             .groupBy("table", chosen, *values)
-            .agg(F.count("*").alias("size"), _constant_columns(columns).alias("agreement"))
+            .agg(F.count("*").alias("size"), _constant_columns(dtypes, chosen).alias("agreement"))
         )
         tables = learn(tables, groups.where(F.col("size") > 1))
 
