@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import start_year
@@ -98,42 +98,32 @@ def build_player_game_table(
     def by_side(if_home: Column, if_away: Column) -> Column:
         return F.when(at_home, if_home).when(~at_home, if_away)
 
-    observed = Observation()
-    table = (
-        join_around_hot_keys(lines, players, PLAYER, "left")
-        .observe(
-            observed,
-            F.count_if(F.isnull("game")).alias("games"),
-            F.count_if(F.isnull("is_listed")).alias("players"),
-        )
-        .select(
-            *GAME,
-            "player_id",
-            "player_name",
-            "team_id",
-            "game_date",
-            "game.season",
-            at_home.alias("at_home"),
-            by_side(F.col("game.away_team_id"), F.col("game.home_team_id")).alias("opponent_id"),
-            by_side(home > away, away > home).alias("won"),
-            (clock[0].cast("double") + clock[1].cast("double") / 60).alias("minutes_played"),
-            "points",
-            "rebounds",
-            "assists",
-            "turnovers",
-            *RATINGS,
-            "recent_points",
-        )
+    lines = join_around_hot_keys(lines, players, PLAYER, "left").checkpoint()
+    unlisted = lines.agg(F.count_if(F.isnull("game")), F.count_if(F.isnull("is_listed"))).first()
+    log.info("%d lines have no master game, and %d no master player", *unlisted)
+
+    table = lines.select(
+        *GAME,
+        "player_id",
+        "player_name",
+        "team_id",
+        "game_date",
+        "game.season",
+        at_home.alias("at_home"),
+        by_side(F.col("game.away_team_id"), F.col("game.home_team_id")).alias("opponent_id"),
+        by_side(home > away, away > home).alias("won"),
+        (clock[0].cast("double") + clock[1].cast("double") / 60).alias("minutes_played"),
+        "points",
+        "rebounds",
+        "assists",
+        "turnovers",
+        *RATINGS,
+        "recent_points",
     )
     part = part_name(F.lit(None), F.col("league_name"), start_year(F.col("season")))
     filed = table.withColumn("part", part).hint("rebalance", "part")
     filed.write.partitionBy("part").parquet(paths.new_load("player_games", "part="))
-
-    # Spark observes nothing if it finds that there are no rows.
-    if written := paths.current()["player_games"]:
-        message = "%(games)d lines have no master game, and %(players)d no master player"
-        log.info(message, observed.get)
-    return spark.read.schema(table.schema).parquet(*written)
+    return spark.read.schema(table.schema).parquet(*paths.current()["player_games"])
 
 
 def build_daily_standings(

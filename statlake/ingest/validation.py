@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import REQUEST_KEYS
@@ -142,7 +142,7 @@ def _check_datasets(datasets: DataFrame, rules: Mapping[str, Mapping]) -> DataFr
 
 
 def _load(responses: DataFrame, rules: Mapping[str, Mapping], paths: TablePaths) -> None:
-    """Write the rows and counts of some responses as one load, and log what it observed."""
+    """Write the rows and counts of some responses as one load, and log the counts."""
     datasets = (
         responses.withColumn("parameters", parse_params(F.col("params")))
         .withColumn("datasets", parse_body(F.col("body")))
@@ -165,7 +165,7 @@ def _load(responses: DataFrame, rules: Mapping[str, Mapping], paths: TablePaths)
     )
     is_summary = F.isnull("row_pos")
     part = F.when(is_summary, "counts").when(F.size("broken_rules") > 0, "quarantined")
-    observed = Observation()
+    target = paths.new_patch("validated_replies", [])
     (
         _check_datasets(datasets, rules)
         .withColumn("counts", counts)
@@ -186,18 +186,16 @@ def _load(responses: DataFrame, rules: Mapping[str, Mapping], paths: TablePaths)
             F.when(is_summary, F.col("counts")).alias("counts"),
             part.otherwise("loaded").alias("part"),
         )
-        .observe(
-            observed,
-            *(F.count_if(F.col("part") == own).alias(own) for own in ("loaded", "quarantined")),
-            F.count_if(~F.col("is_readable")).alias("unreadable"),
-        )
         .write.partitionBy("part")
-        .parquet(paths.new_patch("validated_replies", []))
+        .parquet(target)
     )
-    figures = observed.get
-    log.info("Loaded %d rows and quarantined %d", figures["loaded"], figures["quarantined"])
-    if figures["unreadable"]:
-        log.warning("Skipped %d unreadable bodies", figures["unreadable"])
+
+    written = paths.spark.read.schema(DATASET_COUNTS).parquet(f"{target}/part=counts")
+    totals = F.sum("counts.row_count"), F.sum("counts.quarantined")
+    rows, quarantined, unreadable = written.agg(*totals, F.count_if(~F.col("is_readable"))).first()
+    log.info("Loaded %d rows and quarantined %d", rows - quarantined, quarantined)
+    if unreadable:
+        log.warning("Skipped %d unreadable bodies", unreadable)
 
 
 def _read_part(paths: TablePaths, part: str, schema: str) -> DataFrame:
