@@ -18,8 +18,10 @@ from statlake.functions.replies import parameter, parse_params
 from statlake.operators.joins import join_around_hot_keys
 from statlake.operators.merges import Batch, KeyedMerge, KeyedTable
 from statlake.operators.ordering import number_all_rows
-from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.operators.updates import rewrite_files
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import API_RESPONSES, FAILED_API_CALLS, GAME_STATS, KEYED_STATS
+from statlake.sources.stored_files import file_path
 
 FAILURE_KEY = ["endpoint_prefix", "id_column", "id_value"]
 FAILURE_LOG = KeyedTable(
@@ -249,14 +251,14 @@ def purge_resolved_failures(
 ) -> DataFrame:
     """Clear the log of entries whose id some dataset of the endpoint holds after all.
 
-    Returns every former entry, and whether it was `resolved`.
+    Returns every former entry, and whether it was `resolved`. Only the files that lose an entry
+    are rewritten.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
     game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
     keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
-    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
-    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     table = ["league_name", "endpoint_name"]
     games = game_stats.select(*table, "game_id").distinct()
@@ -278,15 +280,20 @@ def purge_resolved_failures(
 
     # The log spells an id column with or without its underscore.
     id_kind = F.regexp_replace("id_column", r"\A(game|player|team)id\z", "$1_id")
-    entries = failure_log.withColumn("id_kind", id_kind)
+    entries = failure_log.select("id", *FAILURE_KEY, id_kind.alias("id_kind"), file_path())
     marked = (
         join_around_hot_keys(entries, stored, ["endpoint_prefix", "id_kind", "id_value"], "left")
         .fillna({"resolved": False})
         .checkpoint()
     )
 
-    unresolved = marked.where(~F.col("resolved")).select(*failure_log.columns)
-    unresolved.write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+    resolved = marked.where(F.col("resolved"))
+
+    def purge(rows: DataFrame) -> DataFrame:
+        keys = resolved.select(*FAILURE_KEY).distinct()
+        return join_around_hot_keys(rows, keys, FAILURE_KEY, "left_anti")
+
+    rewrite_files(paths, "failed_api_calls", resolved, purge)
     return marked.select("id", *FAILURE_KEY, "resolved")
 
 
@@ -301,18 +308,19 @@ def release_retryable_failures(
     """Take entries with a passing error out of the log, so that their ids are asked for again.
 
     An entry is `released` once it has rested for over `rest_days`, or if its time is unknown. Those
-    whose error is permanent by the narrow list stay. Returns every former entry.
+    whose error is permanent by the narrow list stay. Returns every former entry. Only the files
+    that lose an entry are rewritten.
     """
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
-    log_schema = full_schema(spark, FAILED_API_CALLS, paths["failed_api_calls"])
-    failure_log = spark.read.schema(log_schema).parquet(*paths["failed_api_calls"])
+    failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     rested_since = F.lit((as_of - timedelta(days=rest_days)).isoformat()).cast("timestamp_ntz")
     has_rested = F.col("failed_at").isNull() | (F.col("failed_at") < rested_since)
     is_permanent = _mentions(F.coalesce("error_message", F.lit("")), NARROW_FRAGMENTS)
     is_released = has_rested & ~is_permanent
 
-    failure_log.where(~is_released).write.parquet(paths.new_load("failed_api_calls", "snapshot"))
+    released = failure_log.where(is_released).select(file_path())
+    rewrite_files(paths, "failed_api_calls", released, lambda rows: rows.where(~is_released))
     return failure_log.select("id", *FAILURE_KEY, is_released.alias("released"))
 
 

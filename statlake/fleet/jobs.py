@@ -15,8 +15,10 @@ from statlake.calls.failures import SHOWN_ERROR_LENGTH, STORED_ERROR_LENGTH
 from statlake.functions.catalog import AS_OF, CURRENT_SEASON, FIRST_SEASON, season_shards
 from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.operators.ordering import number_all_rows, with_least_following
-from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, full_schema, scratch_folder
+from statlake.operators.updates import rewrite_files
+from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import ENDPOINTS, JOB_QUEUE, WORKER_LOGS
+from statlake.sources.stored_files import file_path
 
 # How long a worker lets one job run.
 JOB_LIMIT_HOURS = 24
@@ -138,37 +140,38 @@ def reset_stale_jobs(
     timeout_hours: float = JOB_LIMIT_HOURS,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Recover from dead workers: put overdue running jobs back to pending; return the queue."""
+    """Recover from dead workers: put overdue running jobs back to pending; return the queue.
+
+    Only the files with such jobs are rewritten, so the queue's history costs no writing.
+    """
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
-    schema = full_schema(spark, JOB_QUEUE, paths["job_queue"])
-    queue = spark.read.schema(schema).parquet(*paths["job_queue"])
+    queue = spark.read.schema(JOB_QUEUE).parquet(*paths["job_queue"])
 
     deadline = F.lit((as_of - timedelta(hours=timeout_hours)).isoformat()).cast("timestamp_ntz")
-    is_stale = ((F.col("status") == "running") & (F.col("started_at") < deadline)).eqNullSafe(True)
-    updated = queue.withColumns(
-        {
-            "status": F.when(is_stale, "pending").otherwise(F.col("status")),
-            "worker_ip": F.when(~is_stale, F.col("worker_ip")),
-            "started_at": F.when(~is_stale, F.col("started_at")),
-            "was_reset": is_stale,
-            "previous_worker": F.when(is_stale, F.col("worker_ip")),
-        }
-    )
+    is_overdue = (F.col("status") == "running") & (F.col("started_at") < deadline)
+    is_stale = is_overdue.eqNullSafe(True)
+    reset = {
+        "status": F.when(is_stale, "pending").otherwise(F.col("status")),
+        "worker_ip": F.when(~is_stale, F.col("worker_ip")),
+        "started_at": F.when(~is_stale, F.col("started_at")),
+    }
+    overdue = queue.where(is_overdue).select(file_path())
+    rewrite_files(paths, "job_queue", overdue, lambda jobs: jobs.withColumns(reset))
 
-    updated.select(*queue.columns).write.parquet(paths.new_load("job_queue", "snapshot"))
-    return updated.select(
-        "id", "endpoint_name", "status", "worker_ip", "started_at", "was_reset", "previous_worker"
-    )
+    report = {"was_reset": is_stale, "previous_worker": F.when(is_stale, F.col("worker_ip"))}
+    return queue.withColumns(reset | report).select("id", "endpoint_name", *reset, *report)
 
 
 def apply_job_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """End running jobs with the last outcome that their own worker logged; return the queue."""
+    """End running jobs with the last outcome that their own worker logged; return the queue.
+
+    Only the files with such jobs are rewritten, so the queue's history costs no writing.
+    """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
-    schema = full_schema(spark, JOB_QUEUE, paths["job_queue"])
-    queue = spark.read.schema(schema).parquet(*paths["job_queue"])
+    queue = spark.read.schema(JOB_QUEUE).parquet(*paths["job_queue"])
     worker_logs = spark.read.schema(WORKER_LOGS).parquet(*paths["worker_logs"])
 
     outcome = F.col("outcome")
@@ -195,16 +198,18 @@ def apply_job_outcomes(
         name: F.when(F.col("changed"), F.col(f"ending.{name}")).otherwise(F.col(name))
         for name in ("status", "completed_at", "error_message")
     }
-    updated = (
-        queue.join(endings, ["id", "worker_ip"], "left")
-        .withColumn("changed", (F.col("status") == "running") & F.col("ending").isNotNull())
-        .withColumns(ended)
-        .drop("ending")
-        .checkpoint()
-    )
+    claim, is_running = ["id", "worker_ip"], F.col("status") == "running"
+    due = queue.where(is_running).select(*claim, file_path()).join(endings, claim).checkpoint()
+
+    def end(jobs: DataFrame) -> DataFrame:
+        return (
+            jobs.join(due.drop("file_path").distinct(), claim, "left")
+            .withColumn("changed", is_running & F.col("ending").isNotNull())
+            .withColumns(ended)
+        )
 
-    updated.select(*queue.columns).write.parquet(paths.new_load("job_queue", "snapshot"))
-    return updated.select("id", "status", "completed_at", "error_message", "changed")
+    rewrite_files(paths, "job_queue", due, end)
+    return end(queue).select("id", *ended, "changed")
 
 
 def queue_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
