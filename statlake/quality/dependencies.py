@@ -6,12 +6,18 @@ hybrid discovery (Papenbrock and Naumann, 2016), they are first gathered cheaply
 rows within each task. The smallest sets that remain are then tested on all rows. A set that fails
 yields new agreements, and the next level is tested, until all that remain have held.
 
-The result is exact. A set of columns is a bit mask, and all tables are searched together.
+Rows that agree on a set agree on each of its columns. All sets that share a column, their *anchor*,
+are therefore tested after one shuffle by it, within the *clusters* of rows that have one value
+there. Only the rows of a cluster too large for a task are grouped by each set apart.
+
+The result is exact, up to collisions of 64-bit hashes. A set of columns is a bit mask, and all
+tables are searched together.
 """
 
 import sys
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -45,6 +51,9 @@ SEARCHED_COLUMNS = [
 # A task holds a table of all column sets, so their number must stay small.
 MAX_COLUMNS = 16
 
+# The most rows of one cluster that a task holds at once.
+CLUSTER_ROWS = 20_000
+
 # In place of a dependent column's number, this stands for the whole row: the set is a key.
 ROW = -1
 
@@ -71,6 +80,57 @@ def minimal_claims(agreements: list[int], varying: int, n_columns: int) -> list[
     return [*((key, ROW) for key in keys.tolist()), *map(tuple, pairs.tolist())]
 
 
+def choose_anchors(
+    sets: list[int], mean_clusters: list[float], cluster_rows: int
+) -> list[tuple[int, list[int]]]:
+    """Few columns, each with the `sets` that it anchors, given each column's mean cluster size.
+
+    Greedily, the column in most sets is taken of those whose clusters promise to be small enough.
+    """
+    chosen = []
+    while sets:
+        offers = [
+            (max(4 * mean, cluster_rows), -len(own), mean, column, own)
+            for column, mean in enumerate(mean_clusters)
+            if (own := [members for members in sets if members >> column & 1])
+        ]
+        *_, anchor, anchored = min(offers)
+        chosen.append((anchor, anchored))
+        sets = [members for members in sets if not members >> anchor & 1]
+    return chosen
+
+
+def _whole_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in which each `cluster` lies together, cut anew so that none spans two of them."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        clusters = batch["cluster"].to_numpy()
+        if last_start := int(np.argmax(clusters == clusters[-1])):
+            yield batch[:last_start]
+        rest = [batch[last_start:]]
+    yield from rest
+
+
+def _cluster_agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of an anchor's `sets`, all that neighbours among the rows equal in it agree on."""
+    for batch in _whole_clusters(batches):
+        values = batch["fingerprints"].flatten().to_numpy().reshape(len(batch), -1)
+        bits = 1 << np.arange(values.shape[1])
+        factors = np.random.default_rng(0).integers(1 << 62, size=len(bits)) * 2 + 1
+        borders = np.flatnonzero(np.diff(batch["search"].to_numpy())) + 1
+        for start, end in pairwise([0, *borders, len(batch)]):
+            rows, found = values[start:end], []
+            for members in batch["sets"][start].as_py():
+                keys = rows @ np.where(bits & members, factors, 0)
+                order = np.argsort(keys)
+                tied = np.flatnonzero(np.diff(keys[order]) == 0)
+                found.append((rows[order[tied]] == rows[order[tied + 1]]) @ bits)
+            agreements = np.unique(np.concatenate(found))
+            owners = batch["table"].take(np.full(len(agreements), start))
+            yield pa.record_batch({"table": owners, "agreement": agreements})
+
+
 def _neighbour_agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What rows of one `table` agree on when they are neighbours in some order of their batch."""
     for batch in batches:
@@ -106,11 +166,53 @@ def _constant_columns(dtypes: list[tuple[str, str]], grouped_by: Column) -> Colu
     return reduce(add, bits)
 
 
-def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[str]) -> DataFrame:
+def _test_sets(rows: DataFrame, anchors: DataFrame, cluster_rows: int) -> DataFrame:
+    """Agreements per `table` that refute every false claim about the sets of its `anchors`."""
+    columns, dtypes = rows.drop("table").columns, rows.drop("table").dtypes
+    fingerprints = F.array(*map(_fingerprint, columns)).alias("fingerprints")
+    search = F.xxhash64("table", "anchor").alias("search")
+    dealt = (
+        join_lookup(rows, anchors, ["table"], "inner")
+        .select("table", *columns, F.inline("anchors"))
+        .withColumn("cluster", F.xxhash64(search, F.get(fingerprints, "anchor")))
+    )
+    sizes = dealt.groupBy("cluster").count()
+    large = sizes.where(F.col("count") > cluster_rows).select("cluster").checkpoint()
+
+    agreements = (
+        join_lookup(dealt, large, ["cluster"], "left_anti")
+        .repartition("cluster")
+        .select("table", search, "cluster", "sets", fingerprints)
+        .sortWithinPartitions("search", "cluster")
+        .mapInArrow(_cluster_agreements, f"{rows.select('table').schema.toDDL()}, agreement bigint")
+    )
+    if large.isEmpty():
+        return agreements
+
+    chosen = F.col("columns")
+    is_chosen = [F.getbit(chosen, F.lit(number)) == 1 for number in range(len(columns))]
+    return agreements.unionByName(
+        join_lookup(dealt, large, ["cluster"], "left_semi")
+        .withColumn("columns", F.explode("sets"))
+        .groupBy("table", chosen, *map(F.when, is_chosen, map(F.col, columns)))
+        .agg(F.count("*").alias("size"), _constant_columns(dtypes, chosen).alias("agreement"))
+        .where(F.col("size") > 1)
+        .select("table", "agreement")
+    )
+
+
+def find_dependencies(
+    rows: DataFrame,
+    table_columns: list[str],
+    columns: list[str],
+    *,
+    cluster_rows: int = CLUSTER_ROWS,
+) -> DataFrame:
     """The minimal keys and dependencies among `columns`, for each table that `rows` stacks.
 
     A row of the result has the `table_columns`, `kind`, `column_set` and, unless it is a key, the
     `dependent` column. Columns with a single value, and tables with a single row, take no part.
+    `cluster_rows` bounds a task's memory, and doesn't change the result.
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"At most {MAX_COLUMNS} columns can be searched at once")
@@ -124,6 +226,12 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
         claim = pa.struct({"columns": pa.int64(), "dependent": pa.int64()})
         return pa.array([minimal_claims(*own, len(columns)) for own in tables], pa.list_(claim))
 
+    @F.arrow_udf("array<struct<anchor int, sets array<int>>>")
+    def anchors(sets: pa.Array, mean_clusters: pa.Array) -> pa.Array:
+        tables = zip(sets.to_pylist(), mean_clusters.to_pylist())
+        anchor = pa.struct({"anchor": pa.int32(), "sets": pa.list_(pa.int32())})
+        return pa.array([choose_anchors(*own, cluster_rows) for own in tables], pa.list_(anchor))
+
     def learn(tables: DataFrame, evidence: DataFrame) -> DataFrame:
         found = evidence.groupBy("table").agg(F.collect_set("agreement").alias("found"))
         return (
@@ -131,18 +239,25 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
             .select(
                 "table",
                 "varying",
+                "mean_clusters",
                 F.array_union("agreements", F.coalesce("found", F.array())).alias("agreements"),
                 F.array_union("tested", "untested").alias("tested"),
             )
             .withColumn("claims", claims("agreements", "varying"))
             .withColumn("untested", F.array_except("claims.columns", "tested"))
+            .withColumn("anchors", anchors("untested", "mean_clusters"))
             .checkpoint()
         )
 
     no_sets = F.array().cast("array<bigint>")
+    means = (F.count("*") / F.approx_count_distinct(_fingerprint(own), 0.2) for own in columns)
     tables = (
         rows.groupBy("table")
-        .agg(F.count("*").alias("size"), _constant_columns(dtypes, F.lit(0)).alias("constant"))
+        .agg(
+            F.count("*").alias("size"),
+            _constant_columns(dtypes, F.lit(0)).alias("constant"),
+            F.array(*means).alias("mean_clusters"),
+        )
         .where(F.col("size") > 1)
         .withColumns({"varying": everything - F.col("constant"), "agreements": F.array("constant")})
         .withColumns({"tested": no_sets, "untested": no_sets})
@@ -154,16 +269,7 @@ def find_dependencies(rows: DataFrame, table_columns: list[str], columns: list[s
     tables = learn(tables, neighbours)
 
     while not (pending := tables.where(F.size("untested") > 0)).isEmpty():
-        chosen = F.col("columns")
-        is_chosen = [F.getbit(chosen, F.lit(number)) == 1 for number in range(len(columns))]
-        values = map(F.when, is_chosen, map(F.col, columns))
-        groups = (
-            join_lookup(rows, pending.select("table", "untested"), ["table"], "inner")
-            .withColumn("columns", F.explode("untested"))
-            .groupBy("table", chosen, *values)
-            .agg(F.count("*").alias("size"), _constant_columns(dtypes, chosen).alias("agreement"))
-        )
-        tables = learn(tables, groups.where(F.col("size") > 1))
+        tables = learn(tables, _test_sets(rows, pending.select("table", "anchors"), cluster_rows))
 
     names, dependent = F.lit(columns), F.col("dependent").cast("int")
     column_set = F.filter(names, lambda _, number: F.getbit("columns", number) == 1)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statlake.plans.backlog import missing_games_in_seasons
@@ -169,7 +170,8 @@ def test_keys_and_dependencies_equal_brute_force(spark, awkward_dir, data_root,
     assert len(expected) > 100 and bag(discover_table_keys(spark, folder)) == bag(expected)
 
 
-def test_the_search_is_exact_even_if_neighbours_teach_it_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("cluster_rows", [1, 5, 100])
+def test_the_search_is_exact_even_if_neighbours_teach_it_nothing(spark, monkeypatch, cluster_rows):
     def nothing(batches):
         return iter(list(batches)[:0])
 
@@ -181,5 +183,20 @@ def test_the_search_is_exact_even_if_neighbours_teach_it_nothing(spark, monkeypa
     ]
     ensure_checkpoint_dir(spark)
     table = spark.createDataFrame([*rows, dict(rows[0], name="one row")])
-    found = find_dependencies(table, ["name"], columns).drop("name")
+    found = find_dependencies(table, ["name"], columns, cluster_rows=cluster_rows).drop("name")
     assert bag(found) == bag(keys_by_brute_force(rows, columns))
+
+
+def test_sets_share_few_anchors_and_avoid_columns_of_few_values():
+    sets, mean_clusters = [0b0011, 0b0111, 0b1011, 0b1001, 0b0001], [5000.0, 20.0, 1.0, 2.0]
+    assert dependencies.choose_anchors(sets, mean_clusters, cluster_rows=1000) == [
+        (1, [0b0011, 0b0111, 0b1011]),
+        (3, [0b1001]),
+        (0, [0b0001]),
+    ]
+
+
+def test_no_cluster_is_cut_by_the_end_of_a_batch():
+    batches = (pa.record_batch({"cluster": own}) for own in ([1, 2], [2, 2], [2, 3], [4]))
+    whole = [batch["cluster"].to_pylist() for batch in dependencies._whole_clusters(batches)]
+    assert whole == [[1], [2, 2, 2, 2], [3], [4]]
