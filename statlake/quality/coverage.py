@@ -12,6 +12,7 @@ from statlake.functions.catalog import AS_OF, MASTER_TABLES, expects_every_game,
 from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games, join_around_hot_keys
 from statlake.operators.ordering import collapse_runs, with_slices
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir
+from statlake.sources.key_index import flag_stored_games, stored_games
 from statlake.sources.schemas import (
     BY_TABLE,
     ENDPOINTS,
@@ -137,7 +138,6 @@ def coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
 
     endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
     games = (
@@ -148,7 +148,7 @@ def coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
     gaps = F.format_string("gaps (%d%%)", F.floor(100 * F.col("covered") / F.col("universe")))
     return (
-        flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
+        flag_stored_games(paths, games, endpoints)
         .groupBy("endpoint_name", "league_name", "start_year")
         .agg(F.count("*").alias("universe"), F.count_if("stored").alias("covered"))
         .withColumn("missing", F.col("universe") - F.col("covered"))
@@ -198,7 +198,6 @@ def gap_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = TablePaths(spark, data_dir)
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
 
     endpoints = [row.endpoint_name for row in catalog.where(expects_every_game()).collect()]
     order = ["game_date", "game_id"]
@@ -206,7 +205,7 @@ def gap_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         master_games.dropna(subset=order).groupBy(*GAME).agg(F.max("game_date").alias("game_date"))
     )
     sliced = with_slices(games, ["league_name", *order])
-    flagged = flag_games(sliced, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
+    flagged = flag_stored_games(paths, sliced, endpoints)
     return (
         collapse_runs(flagged, ENDPOINT_TABLE, order, "stored")
         .where(~F.col("stored"))
@@ -271,7 +270,6 @@ def collection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     per_game = catalog.where(F.array_contains("required_params", "game_id"))
@@ -289,7 +287,7 @@ def collection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
     listed, stored, logged = F.col("listed"), F.col("stored"), F.col("logged")
     counts = (
-        flag_games(games, endpoints, "full", stored=game_stats, logged=failures)
+        flag_games(games, endpoints, "full", stored=stored_games(paths, endpoints), logged=failures)
         .where(F.col("game_id").isNotNull())
         .groupBy(*ENDPOINT_TABLE)
         .agg(
@@ -321,11 +319,10 @@ def breakdown_samples(
     """
     paths = TablePaths(spark, data_dir)
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     stored = (
-        game_stats.where(F.col("endpoint_name") == endpoint)
+        stored_games(paths, [endpoint])
         .select(*GAME, F.lit("collected").alias("if_stored"))
         .distinct()
     )

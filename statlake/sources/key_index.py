@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import REQUEST_KEYS, planned_keys, required_keys
+from statlake.operators.joins import GAME, flag_games
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
-from statlake.sources.schemas import BY_TABLE, ENDPOINTS
+from statlake.sources.schemas import BY_TABLE, ENDPOINTS, GAME_STATS
 from statlake.sources.stored_files import fetch_paths, file_id, list_files
 
 log = logging.getLogger(__name__)
@@ -106,21 +107,26 @@ class KeyIndex:
         """Whether all of the endpoints are indexed by these key columns."""
         return all(list(keys) in self.shapes.get(endpoint, []) for endpoint in endpoints)
 
-    def missing(
-        self, wanted: DataFrame, keys: Sequence[str], endpoints: Sequence[str], dataset: str | None
-    ) -> DataFrame:
-        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset` or in all."""
+    def holders(self, wanted: DataFrame, keys: Sequence[str], dataset: str | None) -> DataFrame:
+        """The `wanted` rows with `holders`: the endpoints with their keys in `dataset` or any."""
         holdings = F.col("holdings")
         if dataset is not None:
             holdings = F.filter(holdings, lambda holding: holding["dataset"] == dataset)
-        names = F.lit(list(endpoints)).cast("array<string>")
-        lacking = F.coalesce(F.array_except(names, holdings["endpoint_name"]), names)
+        holders = F.coalesce(holdings["endpoint_name"], F.array()).alias("holders")
         return (
             wanted.withColumn("request", request_text(keys))
             .join(self.entries.hint("merge"), "request", "left")
-            .select(*wanted.columns, F.explode(lacking).alias("endpoint_name"))
+            .select(*wanted.columns, holders)
         )
 
+    def missing(
+        self, wanted: DataFrame, keys: Sequence[str], endpoints: Sequence[str], dataset: str | None
+    ) -> DataFrame:
+        """Each `wanted` row once per `endpoint_name` that lacks its keys in `dataset` or in all."""
+        lacking = F.array_except(F.lit(list(endpoints)).cast("array<string>"), "holders")
+        held = self.holders(wanted, keys, dataset)
+        return held.select(*wanted.columns, F.explode(lacking).alias("endpoint_name"))
+
 
 def current_index(paths: TablePaths) -> KeyIndex | None:
     """The saved index, or None if there is none or it doesn't cover just what is stored now."""
@@ -138,6 +144,39 @@ def current_index(paths: TablePaths) -> KeyIndex | None:
     return KeyIndex(_read_bucketed(spark, paths["key_index"][-1], layout.buckets), shapes)
 
 
+def _index_of_games(paths: TablePaths, endpoints: Sequence[str]) -> KeyIndex | None:
+    index = current_index(paths)
+    return index if index is not None and index.covers(endpoints, ["game_id"]) else None
+
+
+def flag_stored_games(paths: TablePaths, games: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    """Each of the distinct `games` per `endpoint_name`, and whether dataset a has it `stored`.
+
+    A current index is joined as it lies. Without one, the stored rows are scanned.
+    """
+    if (index := _index_of_games(paths, endpoints)) is None:
+        game_stats = paths.spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+        return flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
+    return (
+        index.holders(games, ["game_id"], "a")
+        .withColumn("endpoint_name", F.explode(F.lit(list(endpoints)).cast("array<string>")))
+        .withColumn("stored", F.array_contains("holders", F.col("endpoint_name")))
+        .drop("holders")
+    )
+
+
+def stored_games(paths: TablePaths, endpoints: Sequence[str]) -> DataFrame:
+    """The games in any dataset of each `endpoint_name`, with repeats; by the index if current."""
+    if (index := _index_of_games(paths, endpoints)) is None:
+        rows = paths.spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+    else:
+        game = F.inline(F.array(F.from_json("request", "league_name string, game_id string")))
+        holder = F.explode("holdings.endpoint_name")
+        rows = index.entries.select(game, "holdings").withColumn("endpoint_name", holder)
+    is_wanted = F.col("endpoint_name").isin(list(endpoints)) & F.isnotnull("game_id")
+    return rows.where(is_wanted).select("endpoint_name", *GAME)
+
+
 def _summarise(rows: DataFrame, table: str, shapes: Shapes) -> DataFrame:
     """What each file of some stored rows holds, by request, endpoint and dataset."""
     endpoints_by_keys = {}

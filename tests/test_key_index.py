@@ -9,6 +9,7 @@ import pytest
 
 from statlake.ingest.stacked import collect_game_endpoint, refresh_replacing_endpoints
 from statlake.plans import backlog
+from statlake.quality import coverage
 from statlake.sources.folders import TablePaths
 from statlake.sources.key_index import current_index, index_stored_keys, look_up_keys
 from statlake.sqltext import statement_for
@@ -53,6 +54,26 @@ def test_gap_searches_give_the_same_rows_in_a_later_session(spark, indexed_dir,
     assert_matches(rows.dtypes, rows.collect(), statement_for(search), indexed_dir)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        coverage.coverage_by_season,
+        coverage.gap_date_ranges,
+        coverage.collection_breakdown,
+        coverage.breakdown_samples,
+    ],
+)
+def test_coverage_reports_need_no_stored_row(spark, indexed_dir, tmp_path, report):
+    # The copy's file is spoilt in a way that its listing doesn't show.
+    copy = shutil.copytree(indexed_dir, tmp_path / Path(indexed_dir).name)
+    spoilt, original = (Path(folder, "game_stats.parquet") for folder in (copy, indexed_dir))
+    spoilt.write_bytes(bytes(original.stat().st_size))
+    shutil.copystat(original, spoilt)
+
+    rows = report(spark, str(copy))
+    assert_matches(rows.dtypes, rows.collect(), statement_for(report), indexed_dir)
+
+
 def test_no_key_shape_reads_a_stored_row_or_shuffles_the_index(spark, indexed_dir, capsys):
     work = backlog.open_requests(spark, TablePaths(spark, indexed_dir))
     assert not any(re.search("game_stats|keyed_stats", path) for path in work.inputFiles())
