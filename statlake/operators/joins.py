@@ -57,6 +57,7 @@ def join_around_hot_keys(
     how: str,
     *,
     hot_key_rows: int = HOT_KEY_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup that has one row per key, without shuffling the heaviest keys.
 
@@ -64,13 +65,20 @@ def join_around_hot_keys(
     stay spread over the tasks that read them. All other keys take a plain join, in which none is
     both heavy and above a thousandth of the rows. Unlike a salt, this also spreads exact copies,
     and a retried task sends every row to the same place. `how` is inner, left, semi or anti.
+
+    If the lookup's column `counted_in` already says how many rows each key has, they aren't counted
+    again.
     """
     keys = list(keys)
     # Equal keys must hash alike on both sides, even if one side stores them in a narrower type.
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
 
-    heavy = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= hot_key_rows)
+    if counted_in is None:
+        sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    else:
+        sizes = lookup.select(key_hash.alias("key_hash"), F.col(counted_in).alias("count"))
+    heavy = sizes.where(F.col("count") >= hot_key_rows)
     hot_hashes = [row.key_hash for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot_hashes:
         return rows.join(lookup, keys, how)

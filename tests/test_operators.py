@@ -84,11 +84,14 @@ def test_hot_keys_join_like_any_other(spark, how):
     assert bag(joins.join_around_hot_keys(rows, lookup, ["id"], how, hot_key_rows=10)) == expected
 
 
-def test_copies_of_a_hot_key_stay_spread(spark):
+@pytest.mark.parametrize("counted_in", [None, "count"])
+def test_copies_of_a_hot_key_stay_spread(spark, counted_in):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 3000, 1, 6).select(key.alias("key"))
-    lookup = spark.range(-1, 3000).withColumn("key", F.col("id")).hint("merge")
-    joined = joins.join_around_hot_keys(rows, lookup, ["key"], "left", hot_key_rows=100)
+    lookup = rows.groupBy("key").count().hint("merge")
+    joined = joins.join_around_hot_keys(
+        rows, lookup, ["key"], "left", hot_key_rows=100, counted_in=counted_in
+    )
     tasks = Counter(
         row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row[0] < 0
     )
