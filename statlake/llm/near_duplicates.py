@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.key_filter import KeyFilter
 from statlake.llm.words import GOLDEN, SMALL_BATCHES, Words, mix, slices
-from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.sources.folders import ensure_checkpoint_dir
 
 # Similarities are sums of floating-point numbers, and one of exactly the threshold must count.
@@ -36,6 +36,9 @@ BLOCK_SHINGLES = 250_000
 LEAST_SHINGLES = 250
 COLUMNS_PER_PRODUCT = 2048
 
+# A leader's shingles are copied, so that no copy is compared with more documents than about this.
+FOLLOWERS_PER_COPY = 10_000
+
 BUCKET_KEYS = "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>"
 SHINGLE_BAGS = "doc_id bigint, shingles array<bigint>"
 
@@ -187,19 +190,22 @@ def _neighbourhoods(distinct_texts: DataFrame) -> DataFrame:
     central member. The buckets of a family nearly all have one leader, whichever band they are of.
     """
     members = distinct_texts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    # A checkpointed aggregate is joined like a table, so adaptive execution can split a hot key.
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).checkpoint()
     members = (
-        members.join(shared, "bucket")
+        join_around_hot_keys(members, shared, ["bucket"], "inner", counted_in="count")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
         .select("doc_id", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
         .checkpoint()
     )
     standing = F.struct("centrality", F.col("doc_id").alias("leader"))
-    leaders = members.groupBy("bucket").agg(F.max(standing).alias("standing")).checkpoint()
+    leaders = (
+        members.groupBy("bucket")
+        .agg(F.max(standing).alias("standing"), F.count("*").alias("count"))
+        .checkpoint()
+    )
     return (
-        members.join(leaders, "bucket")
+        join_around_hot_keys(members, leaders, ["bucket"], "inner", counted_in="count")
         .select("doc_id", "n_shingles", "standing.leader", "standing.centrality")
         .distinct()
         .checkpoint()
@@ -216,11 +222,17 @@ def _follow_leaders(neighbourhoods: DataFrame, bags: DataFrame, threshold: float
 
     is_similar = similarity("shingles", "leader_shingles") >= threshold - TOLERANCE
     group = F.when(is_similar, F.col("leader")).otherwise(F.col("doc_id"))
-    return (
+    # A leader's centrality is at least the number of its followers.
+    copy_no = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("best.centrality") / FOLLOWERS_PER_COPY))
+    followers = (
         neighbourhoods.groupBy("doc_id")
-        .agg(F.max(F.struct("centrality", "leader"))["leader"].alias("leader"))
-        .join(bags, "doc_id")
-        .join(bags.toDF("leader", "leader_shingles"), "leader")
+        .agg(F.max(F.struct("centrality", "leader")).alias("best"))
+        .select("doc_id", "best.leader", copy_no.alias("copy_no"))
+    )
+    copies = followers.select("leader", "copy_no").distinct()
+    return (
+        followers.join(bags, "doc_id")
+        .join(copies.join(bags.toDF("leader", "leader_shingles"), "leader"), copies.columns)
         .select("doc_id", group.alias("group"))
         .checkpoint()
     )
@@ -238,13 +250,15 @@ def _open_members(
     members = members.withColumn("load", F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
     members = members.checkpoint()
     is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    is_crowded = (F.sum("load") > block_shingles).alias("is_crowded")
     mixed = (
         members.groupBy("leader")
-        .agg(is_mixed, (F.sum("load") > block_shingles).alias("is_crowded"))
+        .agg(is_mixed, is_crowded, F.count("*").alias("count"))
         .where(F.col("is_mixed"))
         .checkpoint()
     )
-    members = members.join(mixed, "leader").checkpoint()
+    members = join_around_hot_keys(members, mixed, ["leader"], "inner", counted_in="count")
+    members = members.drop("count").checkpoint()
     crowded = members.where(F.col("is_crowded"))
     if not (crowd_size := crowded.count()):
         return members
@@ -279,11 +293,16 @@ def _link_groups(
     settled_load = F.col("largest.load")
     layouts = (
         members.groupBy("leader", "group")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.count("*").alias("count"))
         .groupBy("leader")
-        .agg(F.max(F.struct("load", "group")).alias("largest"), F.sum("load").alias("load"))
+        .agg(
+            F.max(F.struct("load", "group")).alias("largest"),
+            F.sum("load").alias("load"),
+            F.sum("count").alias("count"),
+        )
         .select(
             "leader",
+            "count",
             F.col("largest.group").alias("settled_group"),
             F.ceil(settled_load / block_shingles).alias("n_settled"),
             F.ceil((F.col("load") - settled_load) / block_shingles).alias("n_loose"),
@@ -299,7 +318,7 @@ def _link_groups(
     )
     n_partners = F.when(is_settled, n_loose).otherwise(n_loose + n_settled)
     return (
-        members.join(layouts, "leader")
+        join_around_hot_keys(members, layouts, ["leader"], "inner", counted_in="count")
         .select("doc_id", "group", "leader", block.alias("block"), n_partners.alias("n_partners"))
         .join(bags, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
@@ -364,10 +383,11 @@ def find_near_duplicates(
         .select("doc_id", "text.*")
         .checkpoint()
     )
+    first = F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first")
     distinct_texts = (
         sketches.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first"))
-        .select("digest", "first.*")
+        .agg(first, F.count("*").alias("copies"))
+        .select("digest", "copies", "first.*")
         .checkpoint()
     )
     neighbourhoods = _neighbourhoods(distinct_texts)
@@ -394,12 +414,10 @@ def find_near_duplicates(
     links = _link_groups(members, bags, threshold, block_shingles)
     roots = connected_components(groups.toDF("node", "other").unionByName(links))
 
-    classes = firsts.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
-    return (
-        sketches.select("doc_id", "digest")
-        .join(classes, "digest")
-        .select("doc_id", F.coalesce("root", "node").alias("class_id"), "digest")
-    )
+    nodes = distinct_texts.select(F.col("doc_id").alias("node"), "digest", "copies")
+    classes, digests = nodes.join(roots, "node", "left"), sketches.select("doc_id", "digest")
+    classed = join_around_hot_keys(digests, classes, ["digest"], "inner", counted_in="copies")
+    return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"), "digest")
 
 
 def _shingle_bags(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.words import SMALL_BATCHES, Shingles, Words, mix, ranges, slices
+from statlake.operators.joins import join_around_hot_keys
 from statlake.sources.folders import ensure_checkpoint_dir
 
 ANCHOR_WORDS = 8
@@ -201,12 +202,12 @@ def find_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Data
     anchors = documents.mapInArrow(anchor_keys, "doc_id bigint, key bigint").checkpoint()
     shared_keys = (
         anchors.groupBy("key")
-        .agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+        .agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"), F.count("*").alias("count"))
         .where(F.col("is_shared"))
         .checkpoint()
     )
     wanted = (
-        anchors.join(shared_keys, "key", "left_semi")
+        join_around_hot_keys(anchors, shared_keys, ["key"], "left_semi", counted_in="count")
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statlake.llm.words import SMALL_BATCHES
-from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.sources.folders import ensure_checkpoint_dir, folder_uri, scratch_folder
 
 # The Zstandard seekable format: a skippable frame of (compressed, decompressed) sizes and a footer.
@@ -201,11 +201,12 @@ def _responses_and_revisits(pages: DataFrame) -> DataFrame:
         .checkpoint()
     )
     if originals.count() <= MAX_BROADCAST_ROWS:
-        originals = F.broadcast(originals)
+        seen = sightings.join(F.broadcast(originals), "digest")
+    else:
+        seen = join_around_hot_keys(sightings, originals, ["digest"], "inner", counted_in="copies")
     last, block = F.col("count") - 1, F.col("block")
     revisits = (
-        sightings.join(originals, "digest")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(REPEATS_PER_ROW))))
+        seen.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(REPEATS_PER_ROW))))
         .withColumn(
             "repeat", F.explode(F.sequence(block, F.least(block + REPEATS_PER_ROW - 1, last)))
         )
