@@ -19,10 +19,11 @@ def rewrite_files(
     """Put `rewrite` of their rows in the place of the files that are a `file_path` of `changed`.
 
     All of them change over at once, and the other files stay where they are. Without a changed row,
-    nothing is written. A table with Hive-style subfolders is written whole, because a file read
-    alone would lose the columns that its folder's name holds.
+    nothing is written, except that an absent table is created. One with Hive-style subfolders is
+    written whole, because a file read alone would lose the columns that its folder's name holds.
     """
-    if not (files := fetch_paths(changed)):
+    files = fetch_paths(changed)
+    if paths[table] and not files:
         return
     current = set(paths[table])
     if all(file in current or dirname(file) in current for file in files):
