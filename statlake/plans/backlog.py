@@ -29,7 +29,7 @@ from statlake.functions.catalog import (
 from statlake.operators.joins import flag_games, join_around_hot_keys
 from statlake.operators.ordering import number_rows
 from statlake.sources.folders import TablePaths, scratch_folder
-from statlake.sources.key_index import current_index
+from statlake.sources.key_index import current_index, stored_ids
 from statlake.sources.schemas import (
     BY_TABLE,
     ENDPOINTS,
@@ -231,12 +231,8 @@ def master_rows_without_data(
     paths = TablePaths(spark, data_dir)
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
-    game_stats = spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
-    keyed_stats = spark.read.schema(KEYED_STATS).parquet(*paths["keyed_stats"])
 
-    def compare(
-        master: DataFrame, stats: DataFrame, endpoints: list[str], id_column: str
-    ) -> DataFrame:
+    def compare(master: DataFrame, endpoints: list[str], id_column: str) -> DataFrame:
         id_text = F.col(id_column).cast("string").alias("id_value")
         rows = master.select(
             F.explode(F.lit(endpoints).cast("array<string>")).alias("endpoint_name"),
@@ -245,8 +241,8 @@ def master_rows_without_data(
             "season",
         )
         covered = (
-            stats.where(F.col("endpoint_name").isin(endpoints) & (F.col("dataset") == "a"))
-            .where(F.col(id_column).isNotNull())
+            stored_ids(paths, endpoints, id_column)
+            .where(F.col("dataset") == "a")
             .select(*ENDPOINT_TABLE, F.explode(F.array(id_text, F.lit(None))).alias("id_value"))
             .distinct()
             .select(*ENDPOINT_TABLE, F.struct("id_value").alias("id"))
@@ -254,8 +250,8 @@ def master_rows_without_data(
         absent = join_around_hot_keys(rows, covered, covered.columns, "left_anti")
         return absent.select("endpoint_name", "league_name", "id.id_value", "season")
 
-    games = compare(master_games, game_stats, list(game_endpoints), "game_id")
-    players = compare(master_players, keyed_stats, list(player_endpoints), "player_id")
+    games = compare(master_games, list(game_endpoints), "game_id")
+    players = compare(master_players, list(player_endpoints), "player_id")
     return games.unionByName(players)
 
 

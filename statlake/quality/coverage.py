@@ -12,7 +12,7 @@ from statlake.functions.catalog import AS_OF, MASTER_TABLES, expects_every_game,
 from statlake.operators.joins import MAX_BROADCAST_ROWS, flag_games, join_around_hot_keys
 from statlake.operators.ordering import collapse_runs, with_slices
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir
-from statlake.sources.key_index import flag_stored_games, stored_games
+from statlake.sources.key_index import flag_stored_games, stored_ids
 from statlake.sources.schemas import (
     BY_TABLE,
     ENDPOINTS,
@@ -284,10 +284,11 @@ def collection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("id_value", "game_id")
     )
     games = master_games.select(*GAME, F.lit(True).alias("listed")).distinct()
+    held = stored_ids(paths, endpoints, "game_id")
 
     listed, stored, logged = F.col("listed"), F.col("stored"), F.col("logged")
     counts = (
-        flag_games(games, endpoints, "full", stored=stored_games(paths, endpoints), logged=failures)
+        flag_games(games, endpoints, "full", stored=held, logged=failures)
         .where(F.col("game_id").isNotNull())
         .groupBy(*ENDPOINT_TABLE)
         .agg(
@@ -322,7 +323,7 @@ def breakdown_samples(
     failure_log = spark.read.schema(FAILED_API_CALLS).parquet(*paths["failed_api_calls"])
 
     stored = (
-        stored_games(paths, [endpoint])
+        stored_ids(paths, [endpoint], "game_id")
         .select(*GAME, F.lit("collected").alias("if_stored"))
         .distinct()
     )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import REQUEST_KEYS, planned_keys, required_keys
-from statlake.operators.joins import GAME, flag_games
+from statlake.operators.joins import flag_games
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import BY_TABLE, ENDPOINTS, GAME_STATS
 from statlake.sources.stored_files import fetch_paths, file_id, list_files
@@ -144,9 +144,9 @@ def current_index(paths: TablePaths) -> KeyIndex | None:
     return KeyIndex(_read_bucketed(spark, paths["key_index"][-1], layout.buckets), shapes)
 
 
-def _index_of_games(paths: TablePaths, endpoints: Sequence[str]) -> KeyIndex | None:
+def _index_by(paths: TablePaths, endpoints: Sequence[str], id_column: str) -> KeyIndex | None:
     index = current_index(paths)
-    return index if index is not None and index.covers(endpoints, ["game_id"]) else None
+    return index if index is not None and index.covers(endpoints, [id_column]) else None
 
 
 def flag_stored_games(paths: TablePaths, games: DataFrame, endpoints: Sequence[str]) -> DataFrame:
@@ -154,7 +154,7 @@ def flag_stored_games(paths: TablePaths, games: DataFrame, endpoints: Sequence[s
 
     A current index is joined as it lies. Without one, the stored rows are scanned.
     """
-    if (index := _index_of_games(paths, endpoints)) is None:
+    if (index := _index_by(paths, endpoints, "game_id")) is None:
         game_stats = paths.spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
         return flag_games(games, endpoints, stored=game_stats.where(F.col("dataset") == "a"))
     return (
@@ -165,16 +165,20 @@ def flag_stored_games(paths: TablePaths, games: DataFrame, endpoints: Sequence[s
     )
 
 
-def stored_games(paths: TablePaths, endpoints: Sequence[str]) -> DataFrame:
-    """The games in any dataset of each `endpoint_name`, with repeats; by the index if current."""
-    if (index := _index_of_games(paths, endpoints)) is None:
-        rows = paths.spark.read.schema(GAME_STATS).parquet(*paths["game_stats"])
+def stored_ids(paths: TablePaths, endpoints: Sequence[str], id_column: str) -> DataFrame:
+    """The ids that each league, endpoint and dataset holds, with repeats but without null.
+
+    They come from the index if that is current, or else from the stored rows.
+    """
+    if (index := _index_by(paths, endpoints, id_column)) is None:
+        table = "game_stats" if id_column == "game_id" else "keyed_stats"
+        rows = paths.spark.read.schema(BY_TABLE[table]).parquet(*paths[table])
     else:
-        game = F.inline(F.array(F.from_json("request", "league_name string, game_id string")))
-        holder = F.explode("holdings.endpoint_name")
-        rows = index.entries.select(game, "holdings").withColumn("endpoint_name", holder)
-    is_wanted = F.col("endpoint_name").isin(list(endpoints)) & F.isnotnull("game_id")
-    return rows.where(is_wanted).select("endpoint_name", *GAME)
+        key = F.from_json("request", f"league_name string, {id_column} {REQUEST_KEYS[id_column]}")
+        keys = index.entries.select(F.inline(F.array(key)), "holdings")
+        rows = keys.select("league_name", id_column, F.inline("holdings"))
+    is_wanted = F.col("endpoint_name").isin(list(endpoints)) & F.isnotnull(id_column)
+    return rows.where(is_wanted).select("league_name", "endpoint_name", "dataset", id_column)
 
 
 def _summarise(rows: DataFrame, table: str, shapes: Shapes) -> DataFrame:

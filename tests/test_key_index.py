@@ -61,14 +61,16 @@ def test_gap_searches_give_the_same_rows_in_a_later_session(spark, indexed_dir,
         coverage.gap_date_ranges,
         coverage.collection_breakdown,
         coverage.breakdown_samples,
+        backlog.master_rows_without_data,
     ],
 )
 def test_coverage_reports_need_no_stored_row(spark, indexed_dir, tmp_path, report):
-    # The copy's file is spoilt in a way that its listing doesn't show.
+    # The copy's files are spoilt in a way that their listing doesn't show.
     copy = shutil.copytree(indexed_dir, tmp_path / Path(indexed_dir).name)
-    spoilt, original = (Path(folder, "game_stats.parquet") for folder in (copy, indexed_dir))
-    spoilt.write_bytes(bytes(original.stat().st_size))
-    shutil.copystat(original, spoilt)
+    for name in ("game_stats.parquet", "keyed_stats.parquet"):
+        original = Path(indexed_dir, name)
+        (copy / name).write_bytes(bytes(original.stat().st_size))
+        shutil.copystat(original, copy / name)
 
     rows = report(spark, str(copy))
     assert_matches(rows.dtypes, rows.collect(), statement_for(report), indexed_dir)
