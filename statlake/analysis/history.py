@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.catalog import start_year
 from statlake.operators.joins import GAME, join_around_hot_keys
+from statlake.operators.sizing import small_tasks
 from statlake.quality.soundness import latest_collections
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, part_name, scratch_folder
 from statlake.sources.schemas import GAME_STATS, MASTER_GAMES, MASTER_PLAYERS
@@ -71,17 +72,18 @@ def build_player_game_table(
     _, rows = latest_collections(game_stats.where(is_source))
     ratings = {name: F.when(endpoint == own, F.col("rating")) for name, own in RATINGS.items()}
     line = F.struct("points", "rebounds", "assists", "turnovers", "team_id", "time_played")
-    lines = (
-        rows.dropna(subset="player_id")
-        .groupBy(*GAME, "player_id")
-        .agg(
-            F.max(F.when(endpoint == BOX_SCORE, line)).alias("line"),
-            *(F.max(rating).alias(name) for name, rating in ratings.items()),
+    with small_tasks(spark):
+        lines = (
+            rows.dropna(subset="player_id")
+            .groupBy(*GAME, "player_id")
+            .agg(
+                F.max(F.when(endpoint == BOX_SCORE, line)).alias("line"),
+                *(F.max(rating).alias(name) for name, rating in ratings.items()),
+            )
+            .where(F.isnotnull("line"))
+            .select(*GAME, "player_id", "line.*", *RATINGS)
+            .checkpoint()
         )
-        .where(F.isnotnull("line"))
-        .select(*GAME, "player_id", "line.*", *RATINGS)
-        .checkpoint()
-    )
 
     games = master_games.groupBy(*GAME).agg(F.max(F.struct(*GAME_DETAILS)).alias("game"))
     name = F.max(F.nullif(F.trim("player_name"), F.lit(""))).alias("player_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.catalog import MASTER_TABLES, season_of, start_year
 from statlake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS
+from statlake.operators.sizing import small_tasks, spread
 from statlake.sources.folders import (
     TablePaths,
     ensure_checkpoint_dir,
@@ -254,17 +255,19 @@ def latest_collections(
     ensure_checkpoint_dir(game_stats.sparkSession)
     stored_game = [*STORED_TABLE, "game_id"]
     identified = game_stats.where(F.col("game_id").isNotNull())
-    before = (
-        identified.groupBy(*stored_game, "data_collected_date")
-        .count()
-        .groupBy(*stored_game)
-        .agg(
-            F.max("data_collected_date").alias("kept_at"),
-            F.count("*").alias("collections"),
-            F.sum("count").alias("rows_before"),
+    with small_tasks(game_stats.sparkSession):
+        before = (
+            identified.groupBy(*stored_game, "data_collected_date")
+            .count()
+            .groupBy(*stored_game)
+            .agg(
+                F.max("data_collected_date").alias("kept_at"),
+                F.count("*").alias("collections"),
+                F.sum("count").alias("rows_before"),
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
+    n_rows = before.agg(F.sum("rows_before")).first()[0] or 0
 
     # The heaviest games are looked up by broadcast, so that their rows stay spread over the tasks.
     # The others are shuffled once, by game, for both the lookup and the distinct. Of those, only
@@ -281,9 +284,10 @@ def latest_collections(
     heavy_rows = (
         identified.join(F.broadcast(heaviest), stored_game).where(is_latest).dropDuplicates(content)
     )
+    light = identified.join(F.broadcast(heaviest), stored_game, "left_anti")
     other_rows = (
-        identified.join(F.broadcast(heaviest), stored_game, "left_anti")
-        .join(repeated, stored_game, "left")
+        spread(light, stored_game, n_rows)
+        .join(repeated.hint("shuffle_hash"), stored_game, "left")
         .where(is_latest)
         .dropDuplicates(content)
     )
@@ -310,15 +314,16 @@ def compact_repeated_collections(
     stored_game = [*STORED_TABLE, "game_id"]
     before, latest = latest_collections(game_stats, hot_key_rows)
     compacted = latest.unionByName(game_stats.where(F.col("game_id").isNull()))
-    if any(map(part_of, paths["game_stats"])):
-        master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
-        filed = with_part(compacted.checkpoint(), master_games).hint("rebalance", "part")
-        target = paths.new_load("game_stats", "part=")
-        filed = filed.sortWithinPartitions("part", "dataset", "game_id")
-        filed.write.partitionBy("part").parquet(target)
-    else:
-        target = paths.new_load("game_stats", "snapshot")
-        compacted.sortWithinPartitions("endpoint_name", "dataset", *GAME).write.parquet(target)
+    with small_tasks(spark):
+        if any(map(part_of, paths["game_stats"])):
+            master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
+            filed = with_part(compacted.checkpoint(), master_games).hint("rebalance", "part")
+            target = paths.new_load("game_stats", "part=")
+            filed = filed.sortWithinPartitions("part", "dataset", "game_id")
+            filed.write.partitionBy("part").parquet(target)
+        else:
+            target = paths.new_load("game_stats", "snapshot")
+            compacted.sortWithinPartitions("endpoint_name", "dataset", *GAME).write.parquet(target)
     keep_index_true(paths, "game_stats")
 
     after = (
@@ -327,7 +332,10 @@ def compact_repeated_collections(
         .groupBy(*stored_game)
         .agg(F.count("*").alias("rows_after"), F.sum("points").alias("points_after"))
     )
-    return before.join(after, stored_game)
+    n_games = before.count()
+    before, after = (spread(side, stored_game, n_games) for side in (before, after))
+    with small_tasks(spark):
+        return before.join(after, stored_game).checkpoint()
 
 
 def profile_stored_tables(
