@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators.joins import join_lookup
+from statlake.operators.sizing import small_tasks, spread
 from statlake.quality.soundness import STORED_TABLE, latest_collections
 from statlake.sources.folders import TablePaths
 from statlake.sources.schemas import GAME_STATS
@@ -166,13 +167,14 @@ def _constant_columns(dtypes: list[tuple[str, str]], grouped_by: Column) -> Colu
     return reduce(add, bits)
 
 
-def _test_sets(rows: DataFrame, anchors: DataFrame, cluster_rows: int) -> DataFrame:
+def _test_sets(rows: DataFrame, tables: DataFrame, cluster_rows: int) -> DataFrame:
     """Agreements per `table` that refute every false claim about the sets of its `anchors`."""
+    n_dealt = tables.agg(F.sum(F.col("size") * F.size("anchors"))).first()[0]
     columns, dtypes = rows.drop("table").columns, rows.drop("table").dtypes
     fingerprints = F.array(*map(_fingerprint, columns)).alias("fingerprints")
     search = F.xxhash64("table", "anchor").alias("search")
     dealt = (
-        join_lookup(rows, anchors, ["table"], "inner")
+        join_lookup(rows, tables.select("table", "anchors"), ["table"], "inner")
         .select("table", *columns, F.inline("anchors"))
         .withColumn("cluster", F.xxhash64(search, F.get(fingerprints, "anchor")))
     )
@@ -180,8 +182,7 @@ def _test_sets(rows: DataFrame, anchors: DataFrame, cluster_rows: int) -> DataFr
     large = sizes.where(F.col("count") > cluster_rows).select("cluster").checkpoint()
 
     agreements = (
-        join_lookup(dealt, large, ["cluster"], "left_anti")
-        .repartition("cluster")
+        spread(join_lookup(dealt, large, ["cluster"], "left_anti"), ["cluster"], n_dealt)
         .select("table", search, "cluster", "sets", fingerprints)
         .sortWithinPartitions("search", "cluster")
         .mapInArrow(_cluster_agreements, f"{rows.select('table').schema.toDDL()}, agreement bigint")
@@ -238,6 +239,7 @@ def find_dependencies(
             tables.join(found, "table", "left")
             .select(
                 "table",
+                "size",
                 "varying",
                 "mean_clusters",
                 F.array_union("agreements", F.coalesce("found", F.array())).alias("agreements"),
@@ -269,7 +271,7 @@ def find_dependencies(
     tables = learn(tables, neighbours)
 
     while not (pending := tables.where(F.size("untested") > 0)).isEmpty():
-        tables = learn(tables, _test_sets(rows, pending.select("table", "anchors"), cluster_rows))
+        tables = learn(tables, _test_sets(rows, pending, cluster_rows))
 
     names, dependent = F.lit(columns), F.col("dependent").cast("int")
     column_set = F.filter(names, lambda _, number: F.getbit("columns", number) == 1)
@@ -289,4 +291,5 @@ def discover_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     paths = TablePaths(spark, data_dir)
     _, rows = latest_collections(spark.read.schema(GAME_STATS).parquet(*paths["game_stats"]))
-    return find_dependencies(rows, STORED_TABLE, SEARCHED_COLUMNS)
+    with small_tasks(spark):
+        return find_dependencies(rows, STORED_TABLE, SEARCHED_COLUMNS)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import sizing
-from statlake.quality import soundness
+from statlake.quality import dependencies, soundness
+from statlake.sources.folders import ensure_checkpoint_dir
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
 from tests.tables import START, stored
@@ -58,3 +59,19 @@ def test_task_sizes_are_only_lowered_and_come_back_after_a_stop(spark):
         assert session.conf.get(shuffles) == str(sizing.BYTES_PER_TASK)
         raise InterruptedError
     assert (session.conf.get(scans), session.conf.get(shuffles)) == ("1MB", before)
+
+
+def test_key_discovery_deals_clusters_to_tasks_by_their_rows(spark, monkeypatch):
+    search, most = dependencies._cluster_agreements, 2 * ROWS_PER_TASK
+
+    def bounded(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > most:
+            raise MemoryError("too many rows in one task")
+        return search(batches)
+
+    monkeypatch.setattr(dependencies, "_cluster_agreements", bounded)
+    ensure_checkpoint_dir(spark)
+    rows = spark.range(1200).withColumns({"name": F.lit("t"), "rest": F.col("id") % 3})
+    found = dependencies.find_dependencies(rows, ["name"], ["id", "rest"])
+    assert found.collect() == [("t", "key", "id", None)]
