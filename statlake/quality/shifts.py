@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import expects_every_game, start_year
 from statlake.operators.joins import GAME, flag_games, join_around_hot_keys, join_lookup
 from statlake.operators.ordering import with_slices
+from statlake.operators.sizing import small_tasks
 from statlake.quality.soundness import STORED_TABLE, latest_collections
 from statlake.sources.folders import TablePaths
 from statlake.sources.schemas import ENDPOINTS, GAME_STATS, MASTER_GAMES
@@ -163,16 +164,19 @@ def season_distribution_shifts(
         for name, count, measure in figures
     ]
     seasons = master_games.groupBy(*GAME).agg(F.max(start_year(F.col("season"))).alias("year"))
-    rows = rows.select(*STORED_TABLE, "game_id", *COUNT_COLUMNS, *MEASURE_COLUMNS).checkpoint()
+    # Only the games are held for the lookup; their far more numerous rows pass by unsorted.
+    seasons = seasons.dropna().hint("shuffle_hash")
     series, value = [*STORED_TABLE, "column_name"], ["whole", "fraction"]
-    histograms = (
-        join_around_hot_keys(rows, seasons.dropna(), GAME, "inner")
-        .select(*STORED_TABLE, "year", F.inline(F.array(*cells)))
-        .where(F.isnotnull("whole") & (F.abs("fraction") < math.inf))
-        .groupBy(*series, "year", *value)
-        .count()
-        .checkpoint()
-    )
+    with small_tasks(spark):
+        rows = rows.select(*STORED_TABLE, "game_id", *COUNT_COLUMNS, *MEASURE_COLUMNS).checkpoint()
+        histograms = (
+            join_around_hot_keys(rows, seasons, GAME, "inner")
+            .select(*STORED_TABLE, "year", F.inline(F.array(*cells)))
+            .where(F.isnotnull("whole") & (F.abs("fraction") < math.inf))
+            .groupBy(*series, "year", *value)
+            .count()
+            .checkpoint()
+        )
 
     # A sample takes part in two tests: its own, and that of the next season that has a sample.
     in_time = Window.partitionBy(*series).orderBy("year")

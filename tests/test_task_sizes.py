@@ -1,10 +1,12 @@
 """More rows make more tasks instead of larger ones, and change no result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import sizing
-from statlake.quality import dependencies, soundness
+from statlake.quality import dependencies, shifts, soundness
 from statlake.sources.folders import ensure_checkpoint_dir
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
@@ -22,6 +24,25 @@ def tiny_tasks(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The DataFrames that have been checkpointed, with their plans."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        seen.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return seen
+
+
+def master_games(games: int) -> list[dict]:
+    teams = dict(league_name="Apex", home_team_id=1, away_team_id=2, home_points=4, away_points=3)
+    return [dict(teams, game_id=str(game), season=str(2020 + game % 3)) for game in range(games)]
+
+
 def box_scores(games: int) -> list[dict]:
     """Per game, an undated collection and a later one that holds one of its rows twice."""
     box = dict(league_name="Apex", endpoint_name="GameBoxBasicV3", dataset="a", team_id=1)
@@ -75,3 +96,12 @@ def test_key_discovery_deals_clusters_to_tasks_by_their_rows(spark, monkeypatch)
     rows = spark.range(1200).withColumns({"name": F.lit("t"), "rest": F.col("id") % 3})
     found = dependencies.find_dependencies(rows, ["name"], ["id", "rest"])
     assert found.collect() == [("t", "key", "id", None)]
+
+
+def test_stored_rows_get_their_season_without_being_sorted(spark, collection, checkpointed, capsys):
+    folder = collection(game_stats=box_scores(150), master_games=master_games(150))
+    run_checked(spark, shifts.season_distribution_shifts, folder)
+    for rows in checkpointed:
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert "game_id" in plans and not re.search(r"Sort \[.*game_id", plans)
