@@ -1,6 +1,7 @@
 """More rows make more tasks instead of larger ones, and change no result."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from statlake.operators import sizing
 from statlake.quality import dependencies, shifts, soundness
 from statlake.sources.folders import ensure_checkpoint_dir
+from statlake.sources.key_index import index_stored_keys, look_up_keys
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
-from tests.tables import START, stored
+from tests.tables import START, endpoint, stored
 
 ROWS_PER_TASK = 100
 
@@ -105,3 +107,14 @@ def test_stored_rows_get_their_season_without_being_sorted(spark, collection, ch
         rows.explain()
     plans = capsys.readouterr().out
     assert "game_id" in plans and not re.search(r"Sort \[.*game_id", plans)
+
+
+def test_the_index_gains_buckets_as_its_keys_grow(spark, collection):
+    earlier = [dict(row, data_collected_date=None) for row in box_scores(50)]
+    later = [dict(row, data_collected_date=datetime(2027, 1, 1)) for row in box_scores(1200)]
+    catalog = [endpoint("GameBoxBasicV3", "game_id")]
+    folder = collection(endpoints=catalog, game_stats=earlier + later, keyed_stats=[])
+    run_checked(spark, index_stored_keys, folder, folder)
+    assert most_in_a_file(stored(spark, "key_index", folder)) <= 2 * ROWS_PER_TASK
+    found = look_up_keys(spark, folder, league="Apex", keys=["game_id=7", "game_id=700"]).collect()
+    assert {row.game_id: row.row_count for row in found} == {"7": 8, "700": 4}
