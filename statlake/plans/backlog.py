@@ -47,6 +47,10 @@ log = logging.getLogger(__name__)
 GAME = ["league_name", "game_id"]
 ENDPOINT_TABLE = ["league_name", "endpoint_name"]
 
+# A *bundle* is one row for requests that differ only in their season. It has at least one season,
+# which is null where the requests take none. Grids of ids by seasons are most of a plan.
+BUNDLE_KEYS = ["seasons" if key == "season" else key for key in REQUEST_KEYS]
+
 
 class StoredKeys:
     """What the stored tables hold: by the key index if that is current, or else by their rows."""
@@ -255,7 +259,7 @@ def master_rows_without_data(
     return games.unionByName(players)
 
 
-def _season_holes(
+def _season_gaps(
     master: DataFrame,
     stored: StoredKeys,
     leagues: DataFrame,
@@ -263,9 +267,8 @@ def _season_holes(
     id_column: str,
     years: range,
 ) -> DataFrame:
-    """The unstored cells in each endpoint's grid of a master's ids by `years`.
+    """Bundles of the unstored `seasons` in each endpoint's grid of a master's ids by `years`.
 
-    Each has its `season` and `start_year`, and is `listed` if the master has the id in that season.
     Both sides are reduced to one row per id, with its seasons as a set that the calendar bounds.
     Unless the key index is asked, the grid is generated after the join, and never shuffled.
     """
@@ -287,6 +290,7 @@ def _season_holes(
         grid = entities.join(F.broadcast(calendars), "league_name")
         grid = grid.select(*entities.columns, F.explode("calendar").alias("season"))
         holes = stored.missing(grid, [id_column, "season"], endpoints)
+        gaps = holes.withColumn("seasons", F.array("season"))
     else:
         held = (
             stored.keyed_stats.where(F.col("endpoint_name").isin(endpoints))
@@ -296,16 +300,34 @@ def _season_holes(
         )
         own_cells = F.filter("held", lambda cell: cell["endpoint_name"] == F.col("endpoint_name"))
         unheld = F.array_except("calendar", F.coalesce(own_cells["season"], F.array()))
-        holes = (
+        gaps = (
             entities.join(held, entity, "left")
             .join(F.broadcast(calendars), "league_name")
             .withColumn("endpoint_name", F.explode(F.lit(endpoints).cast("array<string>")))
-            .withColumn("holes", unheld)
-            .withColumn("season", F.explode("holes"))
+            # A generator of one row keeps Catalyst from copying this step into the filter.
+            .withColumn("seasons", F.explode(F.array(unheld)))
+            .where(F.size("seasons") > 0)
         )
-    return holes.select(
+    return gaps.select("endpoint_name", *entity, "listed_in", "seasons")
+
+
+def _season_holes(
+    master: DataFrame,
+    stored: StoredKeys,
+    leagues: DataFrame,
+    endpoints: list[str],
+    id_column: str,
+    years: range,
+) -> DataFrame:
+    """The unstored cells in each endpoint's grid of a master's ids by `years`.
+
+    Each has its `season` and `start_year`, and is `listed` if the master has the id in that season.
+    """
+    gaps = _season_gaps(master, stored, leagues, endpoints, id_column, years)
+    return gaps.withColumn("season", F.explode("seasons")).select(
         "endpoint_name",
-        *entity,
+        "league_name",
+        id_column,
         "season",
         F.substring("season", 1, 4).cast("int").alias("start_year"),
         F.array_contains("listed_in", F.col("season")).alias("listed"),
@@ -454,12 +476,15 @@ def open_requests(
     since_season: int = FIRST_SEASON,
     until_season: int = NEXT_SEASON,
     games_in_range: bool = False,
+    *,
+    bundled: bool = False,
 ) -> DataFrame:
     """Every request that a prioritised endpoint still has to make, going by the tables in `paths`.
 
     An endpoint's required parameters decide what its requests range over. Endpoints with the same
     keys share one join, and keys that an endpoint doesn't use are null. The range of seasons
-    applies to games only with `games_in_range`, since some games have no season.
+    applies to games only with `games_in_range`, since some games have no season. If `bundled`, the
+    same requests come as bundles, with a list of `seasons` in place of the season.
     """
     leagues = spark.read.schema(LEAGUES).parquet(*paths["leagues"])
     catalog = spark.read.schema(ENDPOINTS).parquet(*paths["endpoints"])
@@ -488,6 +513,7 @@ def open_requests(
         "league_name",
         F.explode(keyless).alias("endpoint_name"),
         *(F.lit(None).cast(data_type).alias(key) for key, data_type in REQUEST_KEYS.items()),
+        F.lit(None).cast("array<string>").alias("seasons"),
     )
 
     years = range(since_season, until_season + 1)
@@ -505,13 +531,15 @@ def open_requests(
         if keys == ("game_id",) and games_in_range:
             listing = listing.where(start_year(F.col("season")).between(since_season, until_season))
         if len(keys) == 2:
-            missing = _season_holes(listing, stored, leagues, endpoints, keys[0], years)
+            search = _season_gaps if bundled else _season_holes
+            missing = search(listing, stored, leagues, endpoints, keys[0], years)
         else:
             listed = listing.select("league_name", *keys).dropna().distinct()
             missing = stored.missing(listed, keys, endpoints)
         work = work.unionByName(missing, allowMissingColumns=True)
 
-    return work.select(*ENDPOINT_TABLE, *REQUEST_KEYS)
+    work = work.withColumn("seasons", F.coalesce("seasons", F.array("season")))
+    return work.select(*ENDPOINT_TABLE, *(BUNDLE_KEYS if bundled else REQUEST_KEYS))
 
 
 def first_requests(work: DataFrame, max_items: int) -> DataFrame:

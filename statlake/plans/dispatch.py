@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from statlake.functions.catalog import AS_OF, REQUEST_KEYS, season_of, start_year
 from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
 from statlake.operators.ordering import number_rows
-from statlake.plans.backlog import ENDPOINT_TABLE, GAME, first_requests, open_requests
+from statlake.operators.sizing import small_tasks, spread
+from statlake.plans.backlog import BUNDLE_KEYS, ENDPOINT_TABLE, GAME, first_requests, open_requests
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, scratch_folder
 from statlake.sources.schemas import ENDPOINTS, JOB_QUEUE, LEAGUES, MASTER_GAMES
 
@@ -25,6 +26,8 @@ VALUE_OPTIONS = {
 }
 DEFAULT_MAX_ITEMS = 10
 
+COHORT = [*ENDPOINT_TABLE, "cohort"]
+
 
 def complete_planned_requests(
     spark: SparkSession,
@@ -108,6 +111,41 @@ def _job_options(extra_args: Column) -> Column:
     return F.aggregate(words, nothing, read)
 
 
+def _jobs_together(rows: DataFrame, keys: list[str]) -> DataFrame:
+    together = F.min("job_id").alias("job_id"), F.sum("covering_jobs").alias("covering_jobs")
+    return rows.groupBy(*keys).agg(*together)
+
+
+def _covered_requests(bundles: DataFrame, whole_cohorts: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each request that the jobs of its whole cohort or some `tests` cover, with those jobs."""
+    request = [*ENDPOINT_TABLE, *REQUEST_KEYS]
+    columns = [*request, "job_id", "covering_jobs"]
+
+    def unbundled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("season", F.explode("seasons")).select(*columns)
+
+    if not (largest_limit := tests.agg(F.max("selection.limit")).first()[0]):
+        return unbundled(join_around_hot_keys(bundles, whole_cohorts, COHORT, "inner"))
+
+    # A test job's first requests are in the first bundles of each of its cohorts.
+    bundles = number_rows(bundles, COHORT, BUNDLE_KEYS, "place")
+    is_early, limit = F.col("place") <= largest_limit, F.col("selection.limit")
+    early = (
+        bundles.where(is_early)
+        .select("*", F.posexplode(F.sort_array("seasons")).alias("season_pos", "season"))
+        .select(*request, "cohort", (F.col("place") + F.col("season_pos")).alias("best_place"))
+        .checkpoint()
+    )
+    shortlist = early.join(tests, COHORT).where(F.col("best_place") <= limit)
+    numbered = number_rows(shortlist, ["job_id"], list(REQUEST_KEYS), "place")
+    firsts = numbered.where(F.col("place") <= limit).select(*columns)
+
+    # Only the early requests can be covered in both ways, so only they are grouped.
+    covered = join_around_hot_keys(bundles, whole_cohorts, COHORT, "inner")
+    shared = spread(unbundled(covered.where(is_early)).unionByName(firsts), request, early.count())
+    return unbundled(covered.where(~is_early)).unionByName(_jobs_together(shared, request))
+
+
 def expand_queued_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -124,7 +162,8 @@ def expand_queued_jobs(
 
     Thousands of jobs may cover the same million requests, so the two are never paired. Jobs with
     equal options are one *selection*, requests of one table and the same seasons are one *cohort*,
-    and it is these few that are matched.
+    and it is these few that are matched. Requests stay in their bundles until they are written,
+    apart from those that a test job may reach.
     """
     ensure_checkpoint_dir(spark)
     paths = TablePaths(spark, data_dir, output_dir or scratch_folder(spark))
@@ -174,48 +213,32 @@ def expand_queued_jobs(
     # The master may list a game in several seasons, or in none. Other requests have null `years`.
     years = F.sort_array(F.collect_set(start_year(F.col("season")))).alias("years")
     game_years = master_games.groupBy(*GAME).agg(years)
-    work = open_requests(spark, paths).checkpoint()
-    requests = (
-        work.where(F.isnotnull("game_id"))
-        .join(game_years, GAME)
-        .unionByName(work.where(F.isnull("game_id")), allowMissingColumns=True)
-        .select(*work.columns, F.struct("years").alias("cohort"))
-        .checkpoint()
-    )
+    with small_tasks(spark):
+        work = open_requests(spark, paths, bundled=True).checkpoint()
+        requests = (
+            work.where(F.isnotnull("game_id"))
+            .join(game_years, GAME)
+            .unionByName(work.where(F.isnull("game_id")), allowMissingColumns=True)
+            .select(*work.columns, F.struct("years").alias("cohort"))
+            .checkpoint()
+        )
 
-    cohort = [*ENDPOINT_TABLE, "cohort"]
     bounds = F.col("selection.since"), F.col("selection.until")
     in_bounds = F.exists("cohort.years", lambda year: year.between(*bounds))
     is_small = selections.count() <= MAX_BROADCAST_ROWS
     matches = (
-        requests.select(*cohort)
+        requests.select(*COHORT)
         .distinct()
         .join(F.broadcast(selections) if is_small else selections, ENDPOINT_TABLE)
         .where(F.isnull("cohort.years") | ~F.col("selection.has_bounds") | in_bounds)
         .checkpoint()
     )
-    together = F.min("job_id").alias("job_id"), F.sum("covering_jobs").alias("covering_jobs")
-    whole_cohorts = matches.where(F.isnull("selection.limit")).groupBy(*cohort).agg(*together)
-    covered = join_around_hot_keys(requests, whole_cohorts, cohort, "inner").drop("cohort")
-
-    # A test job's first requests are among the first of each of its cohorts.
+    whole_cohorts = _jobs_together(matches.where(F.isnull("selection.limit")), COHORT)
     tests = matches.where(F.isnotnull("selection.limit"))
-    if largest_limit := tests.agg(F.max("selection.limit")).first()[0]:
-        within_limit = F.col("place") <= F.col("selection.limit")
-        shortlist = (
-            number_rows(requests, cohort, list(REQUEST_KEYS), "place")
-            .where(F.col("place") <= largest_limit)
-            .join(tests, cohort)
-            .where(within_limit)
-            .drop("place")
-        )
-        firsts = number_rows(shortlist, ["job_id"], list(REQUEST_KEYS), "place").where(within_limit)
-        covered = covered.unionByName(firsts.select(*covered.columns))
-        covered = covered.groupBy(*work.columns).agg(*together)
-
-    queued_work = covered.select(*work.columns, "job_id", "covering_jobs")
-    target = paths.new_load("queued_work", "snapshot")
-    queued_work.write.parquet(target)
+    with small_tasks(spark):
+        queued_work = _covered_requests(requests, whole_cohorts, tests)
+        target = paths.new_load("queued_work", "snapshot")
+        queued_work.write.parquet(target)
 
     busy = matches.select(*selected, F.lit(True).alias("has_work")).distinct()
     idle = (

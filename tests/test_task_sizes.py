@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import sizing
+from statlake.plans.dispatch import expand_queued_jobs
 from statlake.quality import dependencies, shifts, soundness
 from statlake.sources.folders import ensure_checkpoint_dir
 from statlake.sources.key_index import index_stored_keys, look_up_keys
+from statlake.sources.schemas import BY_TABLE
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
 from tests.tables import START, endpoint, stored
@@ -40,6 +42,20 @@ def checkpointed(spark, monkeypatch):
     return seen
 
 
+def player_season_tables(**others: list[dict]) -> dict[str, list[dict]]:
+    """Forty players, for whom the endpoint Splits lacks every season but one."""
+    apex = dict(league_name="Apex")
+    held = dict(apex, endpoint_name="Splits", dataset="a", season="1997-98")
+    return {
+        **{table: [] for table in BY_TABLE if table != "quarantined_responses"},
+        "leagues": [dict(apex, league_id="03", season_format="two_year", start_year=1996)],
+        "endpoints": [endpoint("Splits", "player_id", "season")],
+        "master_players": [dict(apex, player_id=player) for player in range(40)],
+        "keyed_stats": [dict(held, player_id=player) for player in range(40)],
+        **others,
+    }
+
+
 def master_games(games: int) -> list[dict]:
     teams = dict(league_name="Apex", home_team_id=1, away_team_id=2, home_points=4, away_points=3)
     return [dict(teams, game_id=str(game), season=str(2020 + game % 3)) for game in range(games)]
@@ -118,3 +134,19 @@ def test_the_index_gains_buckets_as_its_keys_grow(spark, collection):
     assert most_in_a_file(stored(spark, "key_index", folder)) <= 2 * ROWS_PER_TASK
     found = look_up_keys(spark, folder, league="Apex", keys=["game_id=7", "game_id=700"]).collect()
     assert {row.game_id: row.row_count for row in found} == {"7": 8, "700": 4}
+
+
+def test_queued_jobs_are_expanded_without_keeping_a_row_per_season(spark, collection, checkpointed):
+    job = dict(endpoint_name="Splits", status="pending")
+    options = ["--test-mode --max-items 2", "--test-mode --max-items 4", None]
+    queue = [dict(job, id=n, extra_args=own) for n, own in enumerate(options)]
+    folder = collection(**player_season_tables(job_queue=queue))
+    work = run_checked(spark, expand_queued_jobs, folder)
+    assert max(rows.count() for rows in checkpointed) <= len(work) / 10
+
+
+def test_a_test_job_may_end_among_a_later_players_seasons(spark, collection):
+    job = dict(id=1, endpoint_name="Splits", status="pending")
+    queue = [dict(job, extra_args="--test-mode --max-items 45")]
+    folder = collection(**player_season_tables(job_queue=queue))
+    assert len(run_checked(spark, expand_queued_jobs, folder)) == 45
