@@ -180,24 +180,11 @@ def box_score_reconciliation(
         .agg(F.max("points").alias("master_points"))
     )
 
-    box_rows = game_stats.where(
-        (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a") & F.isnotnull("game_id")
-    )
-    # Every collection is added up, so that the latest can be picked from one row per game and team.
-    collected = F.col("box.data_collected_date")
-    boxes = (
-        box_rows.distinct()
-        .groupBy(*side, "data_collected_date")
-        .agg(
-            F.count("*").alias("box_rows"),
-            F.coalesce(F.sum("points"), F.lit(0)).alias("box_points"),
-        )
-        .groupBy(*side)
-        .agg(F.max(F.struct("data_collected_date", "box_rows", "box_points")).alias("box"))
-        .withColumn("latest", F.max(collected).over(Window.partitionBy(*GAME)))
-        .where(collected.eqNullSafe(F.col("latest")))
-        .select(*side, "box.box_rows", "box.box_points")
-    )
+    is_box = (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")
+    _, box_rows = latest_collections(game_stats.where(is_box))
+    totals = F.count("*").alias("box_rows"), F.zeroifnull(F.sum("points")).alias("box_points")
+    with small_tasks(spark):
+        boxes = box_rows.groupBy(*side).agg(*totals).checkpoint()
 
     verdict = (
         F.when(F.col("box_rows") == 0, "no_box")

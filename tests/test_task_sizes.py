@@ -150,3 +150,12 @@ def test_a_test_job_may_end_among_a_later_players_seasons(spark, collection):
     queue = [dict(job, extra_args="--test-mode --max-items 45")]
     folder = collection(**player_season_tables(job_queue=queue))
     assert len(run_checked(spark, expand_queued_jobs, folder)) == 45
+
+
+def test_box_scores_are_dealt_to_tasks_by_their_rows(spark, collection, checkpointed, capsys):
+    folder = collection(game_stats=box_scores(300), master_games=master_games(310))
+    sides = run_checked(spark, soundness.box_score_reconciliation, folder)
+    assert {row.verdict for row in sides} == {"match", "differs", "no_box"}
+    for rows in checkpointed:
+        rows.explain()
+    assert re.search(r"hashpartitioning\(.*game_id#\d+, 12\)", capsys.readouterr().out)
