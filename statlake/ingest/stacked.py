@@ -192,6 +192,7 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
     A reply is good if its first dataset has rows and no dataset is about another player or season
     than the request. A request that has only such wrong replies enters the failure log. One without
     keys stays in every plan, and takes only a reply that is later than all that it has ever had.
+    The requests may be bundled.
     """
     spark = work.sparkSession
     ensure_checkpoint_dir(spark)
@@ -202,7 +203,9 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
 
     # Replies are matched to the plan by their parameters, so only bodies that may be needed are
     # parsed. The plan compresses so well that Spark would take it for small and broadcast it.
-    plan = work.select(*ENDPOINT_TABLE, F.struct(*REQUEST_KEYS).alias("request"))
+    seasons = F.col("seasons") if "seasons" in work.columns else F.array("season")
+    bundle = F.struct(*(key for key in REQUEST_KEYS if key != "season"))
+    plan = work.select(*ENDPOINT_TABLE, bundle.alias("bundle"), seasons.alias("seasons"))
     endpoint_keys = catalog.select("endpoint_name", planned_keys().alias("keys")).dropna()
     call = F.struct("fetched_at", "response_id")
     loaded = spark.read.schema(CALL).parquet(*paths["keyless_answers"])
@@ -220,11 +223,20 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
         .withColumn("parameters", parse_params(F.col("params")))
         .select(*ENDPOINT_TABLE, _requested().alias("request"), "response_id")
     )
-    wanted = calls.distinct().join(plan.hint("merge"), plan.columns, "left_semi").checkpoint()
+    player_id, season = F.col("request.player_id"), F.col("request.season")
+    wanted = (
+        calls.distinct()
+        .withColumn("bundle", F.col("request").dropFields("season"))
+        .join(plan.hint("merge"), [*ENDPOINT_TABLE, "bundle"])
+        .where(F.array_contains("seasons", season) | F.get("seasons", 0).eqNullSafe(season))
+        .select(*calls.columns)
+        .distinct()
+        .checkpoint()
+    )
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
-    player_id, season = F.col("request.player_id"), F.col("request.season")
+    request = [*ENDPOINT_TABLE, "request"]
     is_good = F.forall("datasets", lambda dataset: _is_about(dataset, player_id, season))
     answer = F.struct("fetched_at", F.col("response_id").alias("source_response"), "datasets")
     outcomes = (
@@ -233,7 +245,7 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
         .withColumn("datasets", parse_body(F.col("body")))
         .where(F.size(F.get("datasets", 0)["rows"]) > 0)
         .withColumn("is_good", is_good)
-        .groupBy(*plan.columns)
+        .groupBy(*request)
         .agg(
             F.min_by(answer, F.when(F.col("is_good"), call)).alias("answer"),
             F.max(call).alias("last_call"),
@@ -242,7 +254,7 @@ def _store_answers(work: DataFrame, paths: TablePaths) -> DataFrame:
         .checkpoint()
     )
 
-    answers = outcomes.where(F.isnotnull("answer")).select(*plan.columns, "answer.*")
+    answers = outcomes.where(F.isnotnull("answer")).select(*request, "answer.*")
     keyless = (
         answers.join(F.broadcast(endpoint_keys.where(F.size("keys") == 0)), "endpoint_name")
         .withColumnRenamed("source_response", "response_id")
@@ -357,20 +369,22 @@ def close_collection_gaps(
     scope = league, endpoints, since_season, until_season, games_in_range
 
     # Each lookup of the paths sees the tables as they are at that step, and goes on seeing them so.
-    before = open_requests(spark, TablePaths(spark, data_dir, output_dir), *scope)
+    before = open_requests(spark, TablePaths(spark, data_dir, output_dir), *scope, bundled=True)
     collect_master_endpoints(spark, data_dir, output_dir, league=league)
 
     paths = TablePaths(spark, data_dir, output_dir)
-    planned = open_requests(spark, paths, *scope).checkpoint()
+    planned = open_requests(spark, paths, *scope, bundled=not test_mode).checkpoint()
     stored = _store_answers(first_requests(planned, max_items) if test_mode else planned, paths)
 
     paths = TablePaths(spark, data_dir, output_dir)
     target = paths.new_load("work_plan", "snapshot")
-    open_requests(spark, paths, *scope).write.parquet(target)
-    remaining = spark.read.schema(planned.schema).parquet(target)
+    new_plan = open_requests(spark, paths, *scope)
+    new_plan.write.parquet(target)
+    remaining = spark.read.schema(new_plan.schema).parquet(target)
 
     def counted(work: DataFrame, name: str) -> DataFrame:
-        return work.groupBy(*ENDPOINT_TABLE).agg(F.count("*").alias(name))
+        requests = F.sum(F.size("seasons")) if "seasons" in work.columns else F.count("*")
+        return work.groupBy(*ENDPOINT_TABLE).agg(requests.alias(name))
 
     return (
         counted(before, "planned_before")

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from statlake.ingest.stacked import close_collection_gaps
 from statlake.operators import sizing
 from statlake.plans.dispatch import expand_queued_jobs
 from statlake.quality import dependencies, shifts, soundness
@@ -14,7 +15,7 @@ from statlake.sources.key_index import index_stored_keys, look_up_keys
 from statlake.sources.schemas import BY_TABLE
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
-from tests.tables import START, endpoint, stored
+from tests.tables import START, body, endpoint, response, stored
 
 ROWS_PER_TASK = 100
 
@@ -159,3 +160,16 @@ def test_box_scores_are_dealt_to_tasks_by_their_rows(spark, collection, checkpoi
     for rows in checkpointed:
         rows.explain()
     assert re.search(r"hashpartitioning\(.*game_id#\d+, 12\)", capsys.readouterr().out)
+
+
+def test_gaps_are_closed_without_keeping_a_row_per_season(spark, collection, checkpointed):
+    # Two open seasons, one of them twice, then a stored one, none, and an unlisted player.
+    asked = [(3, "1996-97"), *[(3, "2001-02")] * 2, (3, "1997-98"), (4, None), (99, "2001-02")]
+    replies = [
+        response(n, "Splits", {"player_id": player, "season": season}, body((["POINTS"], [[n]])))
+        for n, (player, season) in enumerate(asked)
+    ]
+    folder = collection(**player_season_tables(api_responses=replies))
+    (report,) = run_checked(spark, close_collection_gaps, folder)
+    assert (report.planned, report.answered, report.remaining) == (1200, 2, 1198)
+    assert max(rows.count() for rows in checkpointed) <= 40
