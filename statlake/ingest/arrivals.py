@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators.joins import MAX_BROADCAST_ROWS
+from statlake.operators.sizing import spread
 from statlake.sources.folders import ensure_checkpoint_dir
 
+# The task that gets a response also unpacks it, so it counts as this many rows.
+ROWS_PER_RESPONSE = 20
+
 
 def unseen_responses(responses: DataFrame, ledger: DataFrame) -> DataFrame | None:
     """Each response once whose response_id the `ledger` lacks, or None if there is none.
@@ -19,8 +23,11 @@ def unseen_responses(responses: DataFrame, ledger: DataFrame) -> DataFrame | Non
     count, least, greatest = summary.first()
     if not count:
         return None
-    return (
-        responses.where(F.col("response_id").between(least, greatest))
-        .join(F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids, "response_id", "left_semi")
-        .dropDuplicates(["response_id"])
-    )
+    arrived = responses.where(F.col("response_id").between(least, greatest))
+    key, n_rows = ["response_id"], count * ROWS_PER_RESPONSE
+    if count <= MAX_BROADCAST_ROWS:
+        arrived = spread(arrived.join(F.broadcast(ids), key, "left_semi"), key, n_rows)
+    else:
+        # Catalyst would move a semi join ahead of the spreading, and so shuffle the bodies twice.
+        arrived = spread(arrived, key, n_rows).join(ids.hint("shuffle_hash"), key)
+    return arrived.dropDuplicates(key)

@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from statlake.ingest import arrivals
 from statlake.ingest.stacked import close_collection_gaps
+from statlake.ingest.validation import load_validated_replies
 from statlake.operators import sizing
 from statlake.plans.dispatch import expand_queued_jobs
 from statlake.quality import dependencies, shifts, soundness
@@ -173,3 +175,13 @@ def test_gaps_are_closed_without_keeping_a_row_per_season(spark, collection, che
     (report,) = run_checked(spark, close_collection_gaps, folder)
     assert (report.planned, report.answered, report.remaining) == (1200, 2, 1198)
     assert max(rows.count() for rows in checkpointed) <= 40
+
+
+@pytest.mark.parametrize("max_broadcast", [100_000, -1])
+def test_more_replies_are_checked_by_more_tasks(spark, collection, monkeypatch, max_broadcast):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_ROWS", max_broadcast)
+    reply = body((["POINTS"], [[1], [2], [3], [4], [5], [5], ["x"]]))
+    replies = [response(n, "Box", {}, reply) for n in range(100)]
+    folder = collection(api_responses=replies + replies[:10])
+    run_checked(spark, load_validated_replies, folder, folder)
+    assert most_in_a_file(stored(spark, "validated_replies", folder)) <= ROWS_PER_TASK
