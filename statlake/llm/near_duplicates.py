@@ -14,8 +14,13 @@ No bucket is capped, and none is expanded into its pairs:
 3. In crowds, documents that cannot gain a link drop out, such as those that share only boilerplate.
 4. All comparisons that are still open are made in tiles of bounded size, which report only the
    links that join two groups.
+
+That takes dozens of shuffles, most of them of a few ids per document. Each costs a file for every
+pair of a sending and a receiving task, so all steps but the tiles run in only as many `tasks` as
+the corpus needs, however many partitions the session has.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from statlake.llm.key_filter import KeyFilter
 from statlake.llm.words import GOLDEN, SMALL_BATCHES, Words, mix, slices
 from statlake.operators.joins import MAX_BROADCAST_ROWS, join_around_hot_keys
+from statlake.operators.sizing import tasks_for
 from statlake.sources.folders import ensure_checkpoint_dir
 
 # Similarities are sums of floating-point numbers, and one of exactly the threshold must count.
@@ -39,6 +45,9 @@ COLUMNS_PER_PRODUCT = 2048
 # A leader's shingles are copied, so that no copy is compared with more documents than about this.
 FOLLOWERS_PER_COPY = 10_000
 
+# The share of the corpus that is worth a task of its own.
+SHINGLES_PER_TASK = 2_500_000
+
 BUCKET_KEYS = "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>"
 SHINGLE_BAGS = "doc_id bigint, shingles array<bigint>"
 
@@ -160,18 +169,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     edges = links.where(F.col("node") != F.col("other")).select(*ends).checkpoint()
+    tasks = max(tasks_for(edges.count()), links.sparkSession.sparkContext.defaultParallelism)
+    edges = edges.repartition(tasks).checkpoint()
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     while True:
         both_ways = edges.unionByName(edges.select(root.alias("node"), node.alias("root")))
         nodes = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
-        nodes = nodes.where(least < node).checkpoint()
+        nodes = nodes.where(least < node).coalesce(tasks).checkpoint()
         # In a star, a node with a smaller neighbour has no other.
         if nodes.where(F.col("n") > 1).count() == 0:
             return edges
 
         # Large star: a node hands its larger neighbours to its smallest one.
-        edges = edges.join(nodes.withColumnRenamed("node", "root"), "root", "left").select(
-            "node", F.coalesce(least, root).alias("root")
+        edges = (
+            edges.join(nodes.withColumnRenamed("node", "root"), "root", "left")
+            .select("node", F.coalesce(least, root).alias("root"))
+            .coalesce(tasks)
+            .checkpoint()
         )
         # Small star: a node ties itself and its smaller neighbours to the smallest of them.
         smallest = edges.groupBy("node").agg(F.min("root").alias("least"))
@@ -179,40 +193,49 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges.join(smallest, "node")
             .select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
 
 
-def _neighbourhoods(distinct_texts: DataFrame) -> DataFrame:
+def _neighbourhoods(distinct_texts: DataFrame, tasks: int) -> DataFrame:
     """Merge the shared buckets by `leader`, so that every candidate pair has a leader in common.
 
     A document's centrality is the size of its buckets together, and a bucket's leader is its most
     central member. The buckets of a family nearly all have one leader, whichever band they are of.
     """
     members = distinct_texts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).checkpoint()
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = shared.coalesce(tasks).checkpoint()
     members = (
         join_around_hot_keys(members, shared, ["bucket"], "inner", counted_in="count")
+        .coalesce(tasks)
         .groupBy("doc_id", "n_shingles")
         .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
         .select("doc_id", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
+        .coalesce(tasks)
         .checkpoint()
     )
     standing = F.struct("centrality", F.col("doc_id").alias("leader"))
     leaders = (
         members.groupBy("bucket")
         .agg(F.max(standing).alias("standing"), F.count("*").alias("count"))
+        .coalesce(tasks)
         .checkpoint()
     )
     return (
         join_around_hot_keys(members, leaders, ["bucket"], "inner", counted_in="count")
+        .coalesce(tasks)
         .select("doc_id", "n_shingles", "standing.leader", "standing.centrality")
         .distinct()
+        .coalesce(tasks)
         .checkpoint()
     )
 
 
-def _follow_leaders(neighbourhoods: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+def _follow_leaders(
+    neighbourhoods: DataFrame, bags: DataFrame, threshold: float, tasks: int
+) -> DataFrame:
     """Each document's `group`: its most central leader if they match, or else itself."""
 
     @F.arrow_udf("double")
@@ -228,18 +251,23 @@ def _follow_leaders(neighbourhoods: DataFrame, bags: DataFrame, threshold: float
         neighbourhoods.groupBy("doc_id")
         .agg(F.max(F.struct("centrality", "leader")).alias("best"))
         .select("doc_id", "best.leader", copy_no.alias("copy_no"))
+        .coalesce(tasks)
+        .checkpoint()
     )
-    copies = followers.select("leader", "copy_no").distinct()
+    copies = followers.select("leader", "copy_no").distinct().coalesce(tasks)
+    leader_bags = copies.join(bags.toDF("leader", "leader_shingles"), "leader").coalesce(tasks)
     return (
         followers.join(bags, "doc_id")
-        .join(copies.join(bags.toDF("leader", "leader_shingles"), "leader"), copies.columns)
+        .coalesce(tasks)
+        .join(leader_bags, copies.columns)
+        .coalesce(tasks)
         .select("doc_id", group.alias("group"))
         .checkpoint()
     )
 
 
 def _open_members(
-    members: DataFrame, bags: DataFrame, threshold: float, block_shingles: int
+    members: DataFrame, bags: DataFrame, threshold: float, block_shingles: int, tasks: int
 ) -> DataFrame:
     """The members of neighbourhoods that may still have a link to another group, with their `load`.
 
@@ -248,42 +276,46 @@ def _open_members(
     shingles that any other group has, and to spare them all comparisons.
     """
     members = members.withColumn("load", F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
-    members = members.checkpoint()
+    members = members.coalesce(tasks).checkpoint()
     is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
     is_crowded = (F.sum("load") > block_shingles).alias("is_crowded")
     mixed = (
         members.groupBy("leader")
         .agg(is_mixed, is_crowded, F.count("*").alias("count"))
         .where(F.col("is_mixed"))
+        .coalesce(tasks)
         .checkpoint()
     )
     members = join_around_hot_keys(members, mixed, ["leader"], "inner", counted_in="count")
-    members = members.drop("count").checkpoint()
+    members = members.drop("count").coalesce(tasks).checkpoint()
     crowded = members.where(F.col("is_crowded"))
     if not (crowd_size := crowded.count()):
         return members
 
-    crowd = crowded.select("doc_id", "group").distinct()
+    crowd = crowded.select("doc_id", "group").distinct().coalesce(tasks)
     weights = (
         bags.join(F.broadcast(crowd) if crowd_size <= MAX_BROADCAST_ROWS else crowd, "doc_id")
         .select("doc_id", "group", F.explode("shingles").alias("shingle"))
         .groupBy("doc_id", "group", "shingle")
         .agg((1 + F.log(F.count("*"))).alias("weight"))
+        .coalesce(tasks)
     )
-    widespread = weights.groupBy("shingle").agg(is_mixed).where(F.col("is_mixed")).checkpoint()
+    widespread = weights.groupBy("shingle").agg(is_mixed).where(F.col("is_mixed"))
+    widespread = widespread.coalesce(tasks).checkpoint()
     share = F.sum(F.when(F.col("is_mixed"), F.col("weight"))) / F.sum("weight")
     reachable = (
         weights.join(widespread, "shingle", "left")
+        .coalesce(tasks)
         .groupBy("doc_id")
         .agg(share.alias("share"))
         .where(F.col("share") >= threshold - 2 * TOLERANCE)
     )
-    hopeful = crowded.join(reachable, "doc_id", "left_semi")
+    hopeful = crowded.join(reachable, "doc_id", "left_semi").coalesce(tasks)
     return members.where(~F.col("is_crowded")).unionByName(hopeful).checkpoint()
 
 
 def _link_groups(
-    members: DataFrame, bags: DataFrame, threshold: float, block_shingles: int
+    members: DataFrame, bags: DataFrame, threshold: float, block_shingles: int, tasks: int
 ) -> DataFrame:
     """Compare the members of each neighbourhood that are in different groups, tile by tile.
 
@@ -308,6 +340,7 @@ def _link_groups(
             F.ceil((F.col("load") - settled_load) / block_shingles).alias("n_loose"),
         )
         .where(F.col("n_loose") > 0)
+        .coalesce(tasks)
         .checkpoint()
     )
 
@@ -319,6 +352,7 @@ def _link_groups(
     n_partners = F.when(is_settled, n_loose).otherwise(n_loose + n_settled)
     return (
         join_around_hot_keys(members, layouts, ["leader"], "inner", counted_in="count")
+        .coalesce(tasks)
         .select("doc_id", "group", "leader", block.alias("block"), n_partners.alias("n_partners"))
         .join(bags, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
@@ -383,18 +417,23 @@ def find_near_duplicates(
         .select("doc_id", "text.*")
         .checkpoint()
     )
+    load = sketches.agg(F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))).first()[0] or 1
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(load / (SHINGLES_PER_TASK * cores))
+    sketches = sketches.coalesce(tasks)
     first = F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first")
     distinct_texts = (
         sketches.groupBy("digest")
         .agg(first, F.count("*").alias("copies"))
         .select("digest", "copies", "first.*")
+        .coalesce(tasks)
         .checkpoint()
     )
-    neighbourhoods = _neighbourhoods(distinct_texts)
+    neighbourhoods = _neighbourhoods(distinct_texts, tasks)
 
     # Only documents that share a bucket are shingled again, for verification.
     firsts = distinct_texts.select("doc_id", "digest")
-    candidates = firsts.join(neighbourhoods, "doc_id", "left_semi")
+    candidates = firsts.join(neighbourhoods, "doc_id", "left_semi").coalesce(tasks)
     if neighbourhoods.count() <= MAX_BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     else:
@@ -405,17 +444,20 @@ def find_near_duplicates(
         documents.join(candidates, ["doc_id", "digest"], "left_semi")
         .select("doc_id", "text")
         .dropDuplicates(["doc_id"])
+        .coalesce(tasks)
         .mapInArrow(shingle, SHINGLE_BAGS)
         .checkpoint()
     )
 
-    groups = _follow_leaders(neighbourhoods, bags, threshold)
-    members = _open_members(neighbourhoods.join(groups, "doc_id"), bags, threshold, block_shingles)
-    links = _link_groups(members, bags, threshold, block_shingles)
+    groups = _follow_leaders(neighbourhoods, bags, threshold, tasks)
+    members = neighbourhoods.join(groups, "doc_id")
+    members = _open_members(members, bags, threshold, block_shingles, tasks)
+    links = _link_groups(members, bags, threshold, block_shingles, tasks)
     roots = connected_components(groups.toDF("node", "other").unionByName(links))
 
     nodes = distinct_texts.select(F.col("doc_id").alias("node"), "digest", "copies")
-    classes, digests = nodes.join(roots, "node", "left"), sketches.select("doc_id", "digest")
+    classes = nodes.join(roots, "node", "left").coalesce(tasks).checkpoint()
+    digests = sketches.select("doc_id", "digest")
     classed = join_around_hot_keys(digests, classes, ["digest"], "inner", counted_in="copies")
     return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"), "digest")
 

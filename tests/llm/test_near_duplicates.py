@@ -133,3 +133,25 @@ def test_odd_rows_keep_one_row_a_class_with_all_its_columns(spark):
 
 def test_no_documents_have_no_classes(spark):
     assert find_near_duplicates(table(spark, [])).collect() == []
+
+
+def test_few_documents_take_few_tasks_among_many_partitions(spark, monkeypatch):
+    cores, session = spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(6)
+    base = prose(rng, 100)
+    texts = {n: " ".join(base + prose(rng, 3 * n)) for n in range(12)}
+    documents = table(session, texts.items())
+    checkpoint, widths = type(documents).checkpoint, []
+
+    def recording(rows):
+        saved = checkpoint(rows)
+        widths.append(saved.rdd.getNumPartitions())
+        return saved
+
+    monkeypatch.setattr(type(documents), "checkpoint", recording)
+    found = find_near_duplicates(documents).select("doc_id", "class_id")
+    assert dict(found.collect()) == classes_over_all_pairs(texts)
+    # Only the sketches and the tiles use all of the session's partitions.
+    assert sum(width > 2 * cores for width in widths) <= 2
