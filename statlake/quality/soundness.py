@@ -181,9 +181,10 @@ def box_score_reconciliation(
     )
 
     is_box = (F.col("endpoint_name") == endpoint) & (F.col("dataset") == "a")
-    _, box_rows = latest_collections(game_stats.where(is_box))
     totals = F.count("*").alias("box_rows"), F.zeroifnull(F.sum("points")).alias("box_points")
     with small_tasks(spark):
+        # The box rows are set aside, so that the whole table is scanned only once.
+        _, box_rows = latest_collections(game_stats.where(is_box).checkpoint())
         boxes = box_rows.groupBy(*side).agg(*totals).checkpoint()
 
     verdict = (
