discover_table_keys: test column sets with the game id in place

Symptom: Key discovery wrote and read 469 MB of shuffle for a 37 MB table.
Evidence: 273 MB came from dealing 6.5 million rows out by anchor column, mostly by game_id, by which they already lay together, and 19 MB from counting their clusters.
Fix: Sets with game_id are tested in the task that holds the game, after a check that no other task holds part of it; rows that still move travel without hashes, table names and set lists, and are counted by bucket.
Effect: at 1 GB of input CPU 1684 -> 1671 s, shuffle 4.98 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7835 -> 7620 s, shuffle 30.90 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1481 -> 1332 s, shuffle 3.32 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROWS_PER_TASK = 300_000
 
@@ -25,7 +25,7 @@ def tasks_for(n_rows: int) -> int:
     return math.ceil(n_rows / ROWS_PER_TASK)
 
 
-def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str | Column], n_rows: int) -> DataFrame:
     """Shuffle about `n_rows` rows by `keys` into enough tasks for a join or grouping by those keys.
 
     While one task per core will do, their number is left to Spark.

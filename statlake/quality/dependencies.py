@@ -8,7 +8,8 @@ yields new agreements, and the next level is tested, until all that remain have
 
 Rows that agree on a set agree on each of its columns. All sets that share a column, their *anchor*,
 are therefore tested after one shuffle by it, within the *clusters* of rows that have one value
-there. Only the rows of a cluster too large for a task are grouped by each set apart.
+there. If the rows already lie together by a column, the sets with that column need no shuffle. Only
+the rows of a cluster that no single task holds are grouped by each set apart.
 
 The result is exact, up to collisions of 64-bit hashes. A set of columns is a bit mask, and all
 tables are searched together.
@@ -82,16 +83,17 @@ def minimal_claims(agreements: list[int], varying: int, n_columns: int) -> list[
 
 
 def choose_anchors(
-    sets: list[int], mean_clusters: list[float], cluster_rows: int
+    sets: list[int], mean_clusters: list[float], cluster_rows: int, in_place: int | None = None
 ) -> list[tuple[int, list[int]]]:
     """Few columns, each with the `sets` that it anchors, given each column's mean cluster size.
 
-    Greedily, the column in most sets is taken of those whose clusters promise to be small enough.
+    The column `in_place` costs no shuffle, so it comes first. Then, greedily, the column in most
+    sets is taken of those whose clusters promise to be small enough.
     """
     chosen = []
     while sets:
         offers = [
-            (max(4 * mean, cluster_rows), -len(own), mean, column, own)
+            (column != in_place, max(4 * mean, cluster_rows), -len(own), mean, column, own)
             for column, mean in enumerate(mean_clusters)
             if (own := [members for members in sets if members >> column & 1])
         ]
@@ -167,23 +169,60 @@ def _constant_columns(dtypes: list[tuple[str, str]], grouped_by: Column) -> Colu
     return reduce(add, bits)
 
 
-def _test_sets(rows: DataFrame, tables: DataFrame, cluster_rows: int) -> DataFrame:
-    """Agreements per `table` that refute every false claim about the sets of its `anchors`."""
-    n_dealt = tables.agg(F.sum(F.col("size") * F.size("anchors"))).first()[0]
+def _deal(rows: DataFrame, tables: DataFrame, anchors: Column) -> DataFrame:
+    """Each row once for each of its table's `anchors`, which together name a `search`."""
+    lookup = tables.select("table", "size", anchors.alias("anchors")).where(F.size("anchors") > 0)
+    return (
+        join_lookup(rows, lookup, ["table"], "inner")
+        .select(*rows.columns, "size", F.inline("anchors"))
+        .withColumn("search", F.xxhash64("table", "anchor"))
+    )
+
+
+def _test_sets(
+    rows: DataFrame, tables: DataFrame, cluster_rows: int, in_place: int | None
+) -> DataFrame:
+    """Agreements per `table` that refute every false claim about the sets of its `anchors`.
+
+    The clusters of the anchor `in_place` are tested in the task where they lie.
+    """
     columns, dtypes = rows.drop("table").columns, rows.drop("table").dtypes
-    fingerprints = F.array(*map(_fingerprint, columns)).alias("fingerprints")
-    search = F.xxhash64("table", "anchor").alias("search")
-    dealt = (
-        join_lookup(rows, tables.select("table", "anchors"), ["table"], "inner")
-        .select("table", *columns, F.inline("anchors"))
-        .withColumn("cluster", F.xxhash64(search, F.get(fingerprints, "anchor")))
+    fingerprints = [*map(_fingerprint, columns)]
+    at_anchor = (F.when(F.col("anchor") == number, own) for number, own in enumerate(fingerprints))
+    cluster = F.xxhash64("search", F.coalesce(*at_anchor))
+
+    # Clusters that move are counted in buckets with a tenth of the limit on average, so that few
+    # counts are shuffled. One that stays is a bucket of its own, and is large if it spans tasks.
+    stays = F.col("anchor").eqNullSafe(in_place)
+    n_buckets = F.ceil(10 * F.col("size") / cluster_rows)
+    bucket = F.xxhash64("search", F.when(stays, cluster).otherwise(F.pmod(cluster, n_buckets)))
+    located = rows.withColumn("task", F.spark_partition_id())
+    dealt = _deal(located, tables, F.col("anchors")).withColumn("bucket", bucket)
+    task = F.when(stays, F.col("task"))
+    large = (
+        dealt.groupBy("bucket")
+        .agg(F.count("*").alias("count"), (F.min(task) < F.max(task)).alias("spans_tasks"))
+        .where((F.col("count") > cluster_rows) | F.col("spans_tasks"))
+        .select("bucket")
+        .checkpoint()
     )
-    sizes = dealt.groupBy("cluster").count()
-    large = sizes.where(F.col("count") > cluster_rows).select("cluster").checkpoint()
 
+    def small_clusters(anchors: Column) -> DataFrame:
+        own = _deal(rows, tables, anchors).withColumn("bucket", bucket)
+        return join_lookup(own, large, ["bucket"], "left_anti").select("search", "anchor", *columns)
+
+    # Hashes don't compress, so they are added after the shuffle, as are a search's table and sets.
+    staying = F.filter("anchors", lambda own: own["anchor"].eqNullSafe(in_place))
+    moving = F.array_except("anchors", staying)
+    n_moved = tables.agg(F.sum(F.col("size") * F.size(moving))).first()[0]
+    together = small_clusters(staying).union(spread(small_clusters(moving), [cluster], n_moved))
+    searches = tables.select("table", F.inline("anchors")).select(
+        F.xxhash64("table", "anchor").alias("search"), "table", "sets"
+    )
     agreements = (
-        spread(join_lookup(dealt, large, ["cluster"], "left_anti"), ["cluster"], n_dealt)
-        .select("table", search, "cluster", "sets", fingerprints)
+        join_lookup(together, searches, ["search"], "inner")
+        .withColumns({"cluster": cluster, "fingerprints": F.array(*fingerprints)})
+        .select("table", "search", "cluster", "sets", "fingerprints")
         .sortWithinPartitions("search", "cluster")
         .mapInArrow(_cluster_agreements, f"{rows.select('table').schema.toDDL()}, agreement bigint")
     )
@@ -193,7 +232,7 @@ def _test_sets(rows: DataFrame, tables: DataFrame, cluster_rows: int) -> DataFra
     chosen = F.col("columns")
     is_chosen = [F.getbit(chosen, F.lit(number)) == 1 for number in range(len(columns))]
     return agreements.unionByName(
-        join_lookup(dealt, large, ["cluster"], "left_semi")
+        join_lookup(dealt, large, ["bucket"], "left_semi")
         .withColumn("columns", F.explode("sets"))
         .groupBy("table", chosen, *map(F.when, is_chosen, map(F.col, columns)))
         .agg(F.count("*").alias("size"), _constant_columns(dtypes, chosen).alias("agreement"))
@@ -208,18 +247,21 @@ def find_dependencies(
     columns: list[str],
     *,
     cluster_rows: int = CLUSTER_ROWS,
+    together_by: str | None = None,
 ) -> DataFrame:
     """The minimal keys and dependencies among `columns`, for each table that `rows` stacks.
 
     A row of the result has the `table_columns`, `kind`, `column_set` and, unless it is a key, the
     `dependent` column. Columns with a single value, and tables with a single row, take no part.
-    `cluster_rows` bounds a task's memory, and doesn't change the result.
+    `cluster_rows` bounds a task's memory. `together_by` saves shuffles: it names one of `columns`
+    by which each table's rows are already dealt to small tasks. Neither changes the result.
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"At most {MAX_COLUMNS} columns can be searched at once")
     columns, everything = sorted(columns), (1 << len(columns)) - 1
     rows = rows.select(F.struct(*table_columns).alias("table"), *columns).checkpoint()
     dtypes = rows.drop("table").dtypes
+    in_place = columns.index(together_by) if together_by else None
 
     @F.arrow_udf("array<struct<columns bigint, dependent bigint>>")
     def claims(agreements: pa.Array, varying: pa.Array) -> pa.Array:
@@ -231,7 +273,8 @@ def find_dependencies(
     def anchors(sets: pa.Array, mean_clusters: pa.Array) -> pa.Array:
         tables = zip(sets.to_pylist(), mean_clusters.to_pylist())
         anchor = pa.struct({"anchor": pa.int32(), "sets": pa.list_(pa.int32())})
-        return pa.array([choose_anchors(*own, cluster_rows) for own in tables], pa.list_(anchor))
+        chosen = [choose_anchors(*own, cluster_rows, in_place) for own in tables]
+        return pa.array(chosen, pa.list_(anchor))
 
     def learn(tables: DataFrame, evidence: DataFrame) -> DataFrame:
         found = evidence.groupBy("table").agg(F.collect_set("agreement").alias("found"))
@@ -271,7 +314,7 @@ def find_dependencies(
     tables = learn(tables, neighbours)
 
     while not (pending := tables.where(F.size("untested") > 0)).isEmpty():
-        tables = learn(tables, _test_sets(rows, pending, cluster_rows))
+        tables = learn(tables, _test_sets(rows, pending, cluster_rows, in_place))
 
     names, dependent = F.lit(columns), F.col("dependent").cast("int")
     column_set = F.filter(names, lambda _, number: F.getbit("columns", number) == 1)
@@ -292,4 +335,4 @@ def discover_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = TablePaths(spark, data_dir)
     _, rows = latest_collections(spark.read.schema(GAME_STATS).parquet(*paths["game_stats"]))
     with small_tasks(spark):
-        return find_dependencies(rows, STORED_TABLE, SEARCHED_COLUMNS)
+        return find_dependencies(rows, STORED_TABLE, SEARCHED_COLUMNS, together_by="game_id")
