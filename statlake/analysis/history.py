build_player_game_table: share one shuffle per game and one per player

Symptom: Building the table wrote and read 562 MB of shuffle for 44 MB of input.
Evidence: The stored rows or their lines were shuffled seven times; recent form and player names alone moved the lines three times (71, 94 and 80 MB), each time with the whole master game.
Fix: Unused columns go first; one shuffle by game serves the grouping and the master join, and one by player serves the form and the name. Hot games and players keep their finer shuffles, and no broadcast that the job asks for holds over 1,000 keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1168 -> 811 s, shuffle 4.95 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 394 -> 239 MB; at 6 GB of input CPU 4422 -> 2710 s, shuffle 37.98 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 5.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 805 -> 369 MB; with hot keys, at 1 GB of input CPU 918 -> 866 s, shuffle 3.70 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.92 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 394 -> 239 MB.

@@ -1,14 +1,15 @@
 """The history of play as clean tables: a line per player and game, and every day's standings."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.catalog import start_year
-from statlake.operators.joins import GAME, join_around_hot_keys
-from statlake.operators.sizing import small_tasks
-from statlake.quality.soundness import latest_collections
+from statlake.operators.joins import GAME, HOT_KEY_ROWS, MAX_HOT_KEYS, join_around_hot_keys
+from statlake.operators.sizing import small_tasks, spread
+from statlake.quality.soundness import STORED_TABLE, latest_collections
 from statlake.sources.folders import TablePaths, ensure_checkpoint_dir, part_name, scratch_folder
 from statlake.sources.schemas import GAME_STATS, MASTER_GAMES, MASTER_PLAYERS
 
@@ -26,12 +27,19 @@ def _last(values: Column, count: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
 
-def with_recent_points(lines: DataFrame, games: int) -> DataFrame:
+def with_recent_points(lines: DataFrame, games: int, *, by_month: bool = True) -> DataFrame:
     """Add the mean of the points that each dated line's player made in the `games` before it.
 
     A window sees one month of one player. The last lines of earlier months are carried into it, so
-    that a placeholder id with very many lines is still spread over many tasks.
+    that a placeholder id with very many lines is still spread over many tasks. Without `by_month`
+    it sees a player's whole career, which needs no shuffle if the lines already lie by player.
     """
+    if not by_month:
+        career = Window.partitionBy(*PLAYER).orderBy("game_date", "game_id")
+        # Undated lines sort first, so they take no dated line's place.
+        mean = F.avg(F.when(F.isnotnull("game_date"), F.col("points")))
+        return lines.withColumn("recent_points", mean.over(career.rowsBetween(-games, -1)))
+
     dated = lines.where(F.isnotnull("game_date")).withColumn("month", F.trunc("game_date", "month"))
     in_month = Window.partitionBy(*PLAYER, "month").orderBy("game_date", "game_id")
     # Inside a struct, a line without points still takes one of the places.
@@ -53,6 +61,76 @@ def with_recent_points(lines: DataFrame, games: int) -> DataFrame:
     )
 
 
+def _crowded_games(source: DataFrame, summary: DataFrame) -> DataFrame:
+    """The few games whose latest collections alone make a hot key, with their `count` of rows."""
+    stored_game = [*STORED_TABLE, "game_id"]
+    heaviest = (
+        summary.where(F.col("rows_before") >= HOT_KEY_ROWS)
+        .orderBy(F.desc("rows_before"), *stored_game)
+        .limit(MAX_HOT_KEYS)
+    )
+    return (
+        source.join(F.broadcast(heaviest), stored_game)
+        .where(F.col("data_collected_date").eqNullSafe(F.col("kept_at")))
+        .groupBy(*GAME)
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS)
+    )
+
+
+def _lines_with_games(game_stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Each player's greatest box score line and ratings in a game, with its entry in `games`."""
+    endpoint = F.col("endpoint_name")
+    is_source = (F.col("dataset") == "a") & endpoint.isin(BOX_SCORE, *RATINGS.values())
+    line = F.struct("points", "rebounds", "assists", "turnovers", "team_id", "time_played")
+    line = F.when(endpoint == BOX_SCORE, line).alias("line")
+    source = game_stats.where(is_source).select(
+        *STORED_TABLE, "game_id", "data_collected_date", "player_id", line, "rating"
+    )
+    summary, rows = latest_collections(source)
+    ratings = (F.when(endpoint == own, rows["rating"]).alias(name) for name, own in RATINGS.items())
+    rows = rows.dropna(subset="player_id").select(*GAME, "player_id", "line", *ratings)
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*GAME, "player_id")
+            .agg(*(F.max(name).alias(name) for name in ["line", *RATINGS]))
+            .where(F.isnotnull("line"))
+            .select(*GAME, "player_id", "line.*", *RATINGS)
+        )
+
+    # One shuffle by game serves both the grouping and the join, unless a game would swamp a task.
+    crowded = _crowded_games(source, summary).checkpoint()
+    if crowded.isEmpty():
+        lines = greatest(spread(rows, GAME, summary.agg(F.sum("rows_before")).first()[0] or 0))
+    else:
+        lines = greatest(rows).checkpoint()
+    games = games.join(crowded, GAME, "full")
+    return join_around_hot_keys(lines, games, GAME, "left", counted_in="count")
+
+
+def _with_form_and_names(lines: DataFrame, players: DataFrame, recent_games: int) -> DataFrame:
+    """Add `recent_points` and the entry in `players`, which has every player's `count` of lines.
+
+    One shuffle by player serves both. Only the few ids with too many lines for that go by month.
+    """
+    busiest = (
+        players.where(F.col("count") >= HOT_KEY_ROWS)
+        .orderBy(F.desc("count"), *PLAYER)
+        .limit(MAX_HOT_KEYS)
+    )
+    usual = lines.join(F.broadcast(busiest), PLAYER, "left_anti")
+    usual = spread(usual, PLAYER, players.agg(F.sum("count")).first()[0] or 0)
+    groups = [with_recent_points(usual, recent_games, by_month=False)]
+    if not busiest.isEmpty():
+        busy = lines.join(F.broadcast(busiest), PLAYER, "left_semi")
+        groups.append(with_recent_points(busy, recent_games))
+    return reduce(
+        DataFrame.unionByName,
+        (join_around_hot_keys(own, players, PLAYER, "left", counted_in="count") for own in groups),
+    )
+
+
 def build_player_game_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, recent_games: int = 5
 ) -> DataFrame:
@@ -67,53 +145,51 @@ def build_player_game_table(
     master_games = spark.read.schema(MASTER_GAMES).parquet(*paths["master_games"])
     master_players = spark.read.schema(MASTER_PLAYERS).parquet(*paths["master_players"])
 
-    endpoint = F.col("endpoint_name")
-    is_source = (F.col("dataset") == "a") & endpoint.isin(BOX_SCORE, *RATINGS.values())
-    _, rows = latest_collections(game_stats.where(is_source))
-    ratings = {name: F.when(endpoint == own, F.col("rating")) for name, own in RATINGS.items()}
-    line = F.struct("points", "rebounds", "assists", "turnovers", "team_id", "time_played")
-    with small_tasks(spark):
-        lines = (
-            rows.dropna(subset="player_id")
-            .groupBy(*GAME, "player_id")
-            .agg(
-                F.max(F.when(endpoint == BOX_SCORE, line)).alias("line"),
-                *(F.max(rating).alias(name) for name, rating in ratings.items()),
-            )
-            .where(F.isnotnull("line"))
-            .select(*GAME, "player_id", "line.*", *RATINGS)
-            .checkpoint()
-        )
-
     games = master_games.groupBy(*GAME).agg(F.max(F.struct(*GAME_DETAILS)).alias("game"))
     name = F.max(F.nullif(F.trim("player_name"), F.lit(""))).alias("player_name")
     players = master_players.groupBy(*PLAYER).agg(name, F.lit(True).alias("is_listed"))
-    lines = join_around_hot_keys(lines, games, GAME, "left").select("*", "game.game_date")
-    lines = with_recent_points(lines.checkpoint(), recent_games)
 
     is_home = F.col("team_id") == F.col("game.home_team_id")
     is_away = F.col("team_id") == F.col("game.away_team_id")
     at_home = F.when(is_home, True).when(is_away, False)
     home, away = F.col("game.home_points"), F.col("game.away_points")
     clock = F.split(F.regexp_substr("time_played", F.lit(r"\A[0-9]+:[0-9]{2}\z")), ":")
+    part = part_name(F.lit(None), F.col("league_name"), start_year(F.col("season")))
 
     def by_side(if_home: Column, if_away: Column) -> Column:
         return F.when(at_home, if_home).when(~at_home, if_away)
 
-    lines = join_around_hot_keys(lines, players, PLAYER, "left").checkpoint()
-    unlisted = lines.agg(F.count_if(F.isnull("game")), F.count_if(F.isnull("is_listed"))).first()
-    log.info("%d lines have no master game, and %d no master player", *unlisted)
+    from_game = {
+        "has_game": F.isnotnull("game"),
+        "game_date": F.col("game.game_date"),
+        "season": F.col("game.season"),
+        "at_home": at_home,
+        "opponent_id": by_side(F.col("game.away_team_id"), F.col("game.home_team_id")),
+        "won": by_side(home > away, away > home),
+    }
+    with small_tasks(spark):
+        lines = _lines_with_games(game_stats, games)
+        lines = lines.withColumns(from_game).drop("game", "count").checkpoint()
+        players = (
+            lines.groupBy(*PLAYER)
+            .agg(F.count("*").alias("count"), F.count_if(~F.col("has_game")).alias("without_game"))
+            .join(players, PLAYER, "left")
+            .checkpoint()
+        )
+    without_player = F.when(F.isnull("is_listed"), F.col("count"))
+    unlisted = players.agg(*(F.zeroifnull(F.sum(own)) for own in ("without_game", without_player)))
+    log.info("%d lines have no master game, and %d no master player", *unlisted.first())
 
-    table = lines.select(
+    table = _with_form_and_names(lines, players, recent_games).select(
         *GAME,
         "player_id",
         "player_name",
         "team_id",
         "game_date",
-        "game.season",
-        at_home.alias("at_home"),
-        by_side(F.col("game.away_team_id"), F.col("game.home_team_id")).alias("opponent_id"),
-        by_side(home > away, away > home).alias("won"),
+        "season",
+        "at_home",
+        "opponent_id",
+        "won",
         (clock[0].cast("double") + clock[1].cast("double") / 60).alias("minutes_played"),
         "points",
         "rebounds",
@@ -122,7 +198,6 @@ def build_player_game_table(
         *RATINGS,
         "recent_points",
     )
-    part = part_name(F.lit(None), F.col("league_name"), start_year(F.col("season")))
     filed = table.withColumn("part", part).hint("rebalance", "part")
     filed.write.partitionBy("part").parquet(paths.new_load("player_games", "part="))
     return spark.read.schema(table.schema).parquet(*paths.current()["player_games"])

@@ -2,18 +2,58 @@
 
 import math
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from statlake.analysis import history
 from statlake.operators import joins
 from statlake.quality import dependencies
 from statlake.sources.folders import ensure_checkpoint_dir
+from statlake.sqltext import statement_for
+from tests.oracle import assert_matches
 from tests.tables import START, bag
 from tests.test_discoveries import keys_by_brute_force
 
 BOX = dict(league_name="Apex", endpoint_name="GameBoxBasicV3", dataset="a")
 
+# Shuffles by these keys spread the lines of one game or one player over many tasks.
+FINER_KEYS = {"league_name, game_id, player_id", "league_name, player_id, month"}
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys):
+    """The plans of all that is checkpointed or written, with no table small enough to broadcast."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action, rows_of):
+        def run(owner, *args):
+            rows_of(owner).explain()
+            plans.append(capsys.readouterr().out)
+            return action(owner, *args)
+
+        return run
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+    write = recording(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_keys(plans: list[str]) -> list[str]:
+    """The columns of every shuffle in some plans, from the top down."""
+    plain = re.sub(r"#\d+L?", "", "".join(plans))
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plain)
+
+
+def check_against_statement(spark, job, folder):
+    rows = job(spark, folder)
+    assert_matches(rows.dtypes, rows.collect(), statement_for(job), folder)
+
 
 def test_keys_with_the_game_id_are_tested_without_moving_rows_again(spark, collection, monkeypatch):
     spread, moved = dependencies.spread, []
@@ -58,3 +98,19 @@ def test_keys_are_exact_however_the_rows_really_lie(
         table, ["name"], columns, cluster_rows=cluster_rows, together_by="a"
     )
     assert bag(found.drop("name")) == bag(keys_by_brute_force(rows, columns))
+
+
+def test_player_lines_move_once_by_game_and_once_by_player(spark, awkward_dir, stored_plans):
+    check_against_statement(spark, history.build_player_game_table, awkward_dir)
+    assert not FINER_KEYS & set(shuffle_keys(stored_plans))
+    # The last plan moves the finished rows by part, and before that the lines and the names.
+    assert shuffle_keys(stored_plans[-1:]) == ["part", *["league_name, player_id"] * 2]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_crowded_games_and_busy_players_stay_spread(spark, awkward_dir, stored_plans, monkeypatch):
+    monkeypatch.setattr(history, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(history, "MAX_HOT_KEYS", 4)
+    monkeypatch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", 2)
+    check_against_statement(spark, history.build_player_game_table, awkward_dir)
+    assert FINER_KEYS <= set(shuffle_keys(stored_plans))
