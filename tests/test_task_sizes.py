@@ -4,20 +4,22 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from statlake.ingest import arrivals
 from statlake.ingest.stacked import close_collection_gaps
 from statlake.ingest.validation import load_validated_replies
-from statlake.operators import sizing
+from statlake.operators import joins, sizing
 from statlake.plans.dispatch import expand_queued_jobs
 from statlake.quality import dependencies, shifts, soundness
 from statlake.sources.folders import ensure_checkpoint_dir
 from statlake.sources.key_index import index_stored_keys, look_up_keys
+from statlake.sources.partitions import partition_stored_tables
 from statlake.sources.schemas import BY_TABLE
 from statlake.sqltext import statement_for
 from tests.oracle import assert_matches
-from tests.tables import START, body, endpoint, response, stored
+from tests.tables import START, bag, body, endpoint, response, stored
 
 ROWS_PER_TASK = 100
 
@@ -128,6 +130,34 @@ def test_stored_rows_get_their_season_without_being_sorted(spark, collection, ch
     assert "game_id" in plans and not re.search(r"Sort \[.*game_id", plans)
 
 
+@pytest.mark.parametrize("hot_key_rows", [100_000, 5])
+def test_tables_are_partitioned_in_small_tasks_without_sorting_by_game(
+    spark, collection, output, monkeypatch, capsys, hot_key_rows
+):
+    write, sizes = DataFrameWriter.parquet, set()
+
+    def recording(writer, path):
+        writer._df.explain()
+        sizes.update(map(spark.conf.get, sizing.TASK_SIZE_SETTINGS))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setitem(joins.join_around_hot_keys.__kwdefaults__, "hot_key_rows", hot_key_rows)
+    # Ten games are unlisted, one has three master rows, and both tables have a row without an id.
+    rows, games = box_scores(300), master_games(290)
+    rows += [rows[0], dict(rows[0], game_id=None)]
+    games += [games[0] | odd for odd in ({"season": "2024"}, {"season": None}, {"game_id": None})]
+    folder = collection(game_stats=rows, master_games=games, keyed_stats=[], player_game_logs=[])
+    run_checked(spark, partition_stored_tables, folder, output)
+
+    plans = capsys.readouterr().out
+    assert not re.search(r"Sort \[.*game_id", plans)
+    assert all(re.search(rf"partitioning\(.*{key}#\d+, 13\)", plans) for key in ("game_id", "part"))
+    assert sizes == {str(sizing.BYTES_PER_TASK)}
+    before, after = stored(spark, "game_stats", folder), stored(spark, "game_stats", folder, output)
+    assert bag(after) == bag(before)
+
+
 def test_the_index_gains_buckets_as_its_keys_grow(spark, collection):
     earlier = [dict(row, data_collected_date=None) for row in box_scores(50)]
     later = [dict(row, data_collected_date=datetime(2027, 1, 1)) for row in box_scores(1200)]
